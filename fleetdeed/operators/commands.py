@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.text import all_labels, first_label, tidy_field, trimmed
+from fleetdeed.operators.ordering import without_copies
 from fleetdeed.schemas import METADATA_FIELDS, NAME_FIELDS, UPSERT_FIELDS
 from fleetdeed.settings import READ_ONLY, Settings
 
@@ -27,7 +28,7 @@ def normalize(raw_commands: DataFrame, settings: Settings = READ_ONLY) -> DataFr
     columns = {name: _normal_form(name) for name in fields}
     columns["dealer_code"] = settings.acting_dealer(trimmed("party_number"))
     generated_id = F.concat_ws("-", F.lit("seq"), "seq", F.hex(F.xxhash64("seq")))
-    return raw_commands.dropDuplicates(["seq"]).select(
+    return without_copies(raw_commands, "seq").select(
         "seq",
         "ts",
         *(column.alias(name) for name, column in columns.items()),

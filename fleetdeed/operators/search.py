@@ -33,9 +33,11 @@ MAX_SORT_KEYS = 3
 
 
 def read_requests(requests: DataFrame, settings: Settings = READ_ONLY) -> DataFrame:
-    """Add each request's `viewer`, `form`, `terms`, `term_count` and `error_code`.
+    """Each request's `viewer`, `form`, `term_count`, `error_code`, sort order and `choices`.
 
-    A term is a filter with its values cleaned. Any flat field makes the request's filters moot.
+    Any flat field makes a request's filters moot. `choices` lists the distinct cleaned values of
+    each term, the more selective term first. Searching reads this result several times, so
+    materialise it for a large table.
     """
 
     def flat_term(name: str, column: str) -> Column:
@@ -65,7 +67,10 @@ def read_requests(requests: DataFrame, settings: Settings = READ_ONLY) -> DataFr
             _entries("sort_by").alias("sort_by"),
             _entries("order_by").alias("order_by"),
         )
-        .withColumns({"term_count": F.size("terms"), "error_code": _first_fault()})
+        .withColumns(
+            {"term_count": F.size("terms"), "error_code": _first_fault(), "choices": _choices()}
+        )
+        .drop("terms")
     )
 
 
@@ -275,9 +280,7 @@ def _first_fault() -> Column:
     )
 
 
-def _probes(requests: DataFrame) -> DataFrame:
-    """One row per request and choice of a value for each term; no record can match two."""
-
+def _choices() -> Column:
     def selectivity(term: Column) -> Column:
         return F.array_position(F.lit(list(PROPERTIES)), term.property_name).cast("int")
 
@@ -293,14 +296,19 @@ def _probes(requests: DataFrame) -> DataFrame:
             ),
         )
 
+    ordered = F.array_sort("terms", lambda a, b: F.zeroifnull(selectivity(a) - selectivity(b)))
+    return F.transform(ordered, choices)
+
+
+def _probes(requests: DataFrame) -> DataFrame:
+    """One row per request and choice of a value for each term; no record can match two."""
+
     def key(choice: Column) -> Column:
         return _term_key(choice.property_name, choice.value, F.col("viewer"))
 
-    ordered = F.array_sort("terms", lambda a, b: selectivity(a) - selectivity(b))
     return (
-        requests.withColumn("terms", F.transform(ordered, choices))
-        .withColumn("first", F.explode(F.get("terms", 0)))
-        .withColumn("second", F.explode_outer(F.get("terms", 1)))
+        requests.withColumn("first", F.explode(F.get("choices", 0)))
+        .withColumn("second", F.explode_outer(F.get("choices", 1)))
         .select("request_id", "viewer", "sort_by", "order_by", "first", "second")
         .withColumns({"first_key": key(F.col("first")), "second_key": key(F.col("second"))})
     )

@@ -79,7 +79,7 @@ def throttling_loads(replies: DataFrame) -> DataFrame:
 
 
 def hourly_failures(replies: DataFrame) -> DataFrame:
-    """Attempts and failures per dealer and UTC hour, of a table or a stream."""
+    """Attempts and failures per dealer and UTC hour."""
     flags = {
         "failed": ~is_success(),
         "transient": is_transient(),
@@ -88,7 +88,7 @@ def hourly_failures(replies: DataFrame) -> DataFrame:
     return (
         replies.withColumns(flags)
         .select("reply_id", "party_number", "ts", *flags)
-        .dropDuplicates(["reply_id"])
+        .distinct()
         .groupBy("party_number", F.window("ts", "1 hour").start.alias("hour_start"))
         .agg(
             F.count("*").alias("attempt_count"),

@@ -10,6 +10,7 @@ from fleetdeed.operators.sql_functions import register_lookups
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.settings import HOME_DEALER, READ_ONLY, Settings
 from fleetdeed.sources.results import ResultFolder
+from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.tables import Tables
 
 # The example arguments of the single lookups: a demonstration machine and a national hire fleet.
@@ -31,8 +32,7 @@ def run_searches(
     arguments, see `operators.search.search_once`.
     """
     checked = search.read_requests(requests, settings)
-    if form is not None:
-        checked = checked.where(F.col("form") == form)
+    checked = materialize(checked.where(F.col("form") == form) if form else checked)
     invalid = checked.where(F.isnotnull("error_code")).select("request_id", "form", "error_code")
     ResultFolder(requests.sparkSession, output_dir).write("Invalid Searches", invalid)
     return search.search(checked, registry, master)
@@ -91,7 +91,7 @@ def proxy_search(
     """
     tables, results = Tables(spark, data_dir), ResultFolder(spark, output_dir)
     restricted = search.serial_and_dcn_only(tables["search_requests"])
-    requests = search.read_requests(restricted, Settings(forced_dealer=dealer))
+    requests = materialize(search.read_requests(restricted, Settings(forced_dealer=dealer)))
     matches = search.match_requests(requests, tables["ownership_records"])
     shown = shown_to(F.col("viewer"), matches, tables["assets"], tables.master())
     stored = results.store("Records", shown.select("request_id", *nested(PUBLISHED_PATHS)), "json")

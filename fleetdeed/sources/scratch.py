@@ -37,11 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and continue from the written copy.
 
     This cuts lineage as a checkpoint does. In addition, each later reader scans only its own
-    columns, and joins are planned from the table's true size.
+    columns, and joins are planned from the table's true size. Dictionary encoding would take longer
+    than it saves on a table that is read only a few times.
     """
     spark = rows.sparkSession
     path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
