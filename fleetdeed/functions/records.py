@@ -76,9 +76,9 @@ def report_fields() -> list[Column]:
     return [null_to_blank(name).alias(name) for name in RECORD_FIELDS]
 
 
-def nested(fields: Iterable[str]) -> list[Column]:
-    """Flat columns as the top-level structs of a record. A node without values is null."""
-    return _nodes({PUBLISHED_PATHS[name]: name for name in fields})
+def nested(fields: Iterable[str], sparse: bool = False) -> list[Column]:
+    """Flat columns as the top-level structs of a record. If `sparse`, an empty node is null."""
+    return _nodes({PUBLISHED_PATHS[name]: name for name in fields}, sparse)
 
 
 def flattened(fields: Iterable[str]) -> list[Column]:
@@ -86,7 +86,7 @@ def flattened(fields: Iterable[str]) -> list[Column]:
     return [F.col(PUBLISHED_PATHS[name]).alias(name) for name in fields]
 
 
-def _nodes(leaves: Mapping[str, str]) -> list[Column]:
+def _nodes(leaves: Mapping[str, str], sparse: bool) -> list[Column]:
     branches = defaultdict(dict)
     for path, column in leaves.items():
         head, _, rest = path.partition(".")
@@ -94,8 +94,10 @@ def _nodes(leaves: Mapping[str, str]) -> list[Column]:
     nodes = []
     for head, below in branches.items():
         if "" in below:
-            nodes.append(F.col(below[""]).alias(head))
+            node = F.col(below[""])
         else:
-            has_value = reduce(or_, map(F.isnotnull, below.values()))
-            nodes.append(F.when(has_value, F.struct(*_nodes(below))).alias(head))
+            node = F.struct(*_nodes(below, sparse))
+            if sparse:
+                node = F.when(reduce(or_, map(F.isnotnull, below.values())), node)
+        nodes.append(node.alias(head))
     return nodes

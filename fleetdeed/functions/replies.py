@@ -52,15 +52,21 @@ def is_object(document: Column, path: str = "$") -> Column:
 
 def string_at(document: Column, path: str) -> Column:
     """The JSON string at the path; null for a value of any other type."""
-    text = F.try_variant_get(document, path, "string")
-    return F.when(_json_type(document, path) == "STRING", text)
+    return F.when(_json_type(document, path) == "STRING", text_at(document, path))
 
 
-def scalar_at(document: Column, path: str) -> Column:
-    """The string, number or boolean at the path as text; null for anything else."""
-    text = F.try_variant_get(document, path, "string")
-    # Objects and arrays come out as their JSON, so only text that starts like one needs its type.
-    return F.when(F.left(text, F.lit(1)).isin("{", "["), string_at(document, path)).otherwise(text)
+def text_at(document: Column, path: str) -> Column:
+    """The value at the path as text: a string decoded, anything else as its JSON."""
+    return F.try_variant_get(document, path, "string")
+
+
+def if_scalar(text: Column, document: Column, path: str) -> Column:
+    """The `text_at` a path if it stands for a string, number or boolean; else null.
+
+    Finding a type is slow, so it is done only for text that starts like an object or an array.
+    """
+    looks_nested = text.startswith("{") | text.startswith("[")
+    return F.when(~looks_nested | (_json_type(document, path) == "STRING"), text)
 
 
 def array_at(document: Column, path: str) -> Column:

@@ -52,28 +52,22 @@ def with_evidence(rows: DataFrame, model: DataFrame, contexts: Contexts) -> Data
         rows = rows.withColumn("_value", value).join(known, "_value", "left")
     overall = model.where(F.col("context") == OVERALL).select(F.to_json("evidence")).first()
     as_json = F.lit(overall[0] if overall else None).cast("string")
-    return rows.withColumn(_column(OVERALL), F.from_json(as_json, model.schema["evidence"].dataType))
+    evidence = F.from_json(as_json, model.schema["evidence"].dataType)
+    return rows.withColumn(_column(OVERALL), evidence)
 
 
 def commonest_label(name: str) -> Column:
     """The label with most votes in a context, the least on a tie, without the row's own vote."""
-    return _winner(name).label
+    guess = _best_guess(F.col(_column(name)), F.lit(0))
+    return F.when(guess.doubt < 1, guess.label)
 
 
 def surest_label(names: Sequence[str]) -> Column:
-    """The `commonest_label` of whichever context backs its winner most clearly."""
-    guesses = []
-    for place, name in enumerate([*names, OVERALL]):
-        winner = _winner(name)
-        others = F.col(_column(name)).votes - F.isnotnull("label").cast("int")
-        guess = F.struct(
-            (winner.deficit / (others + 1)).alias("doubt"),
-            F.lit(place).alias("place"),
-            winner.label.alias("label"),
-        )
-        guesses.append(F.when(winner.isNotNull(), guess))
-    # Only the one labelled row of a whole table is left with nothing but its own label.
-    return F.coalesce(F.least(*guesses).label, "label")
+    """The `commonest_label` of the context that backs it most clearly, the earlier on a tie.
+
+    Only the one labelled row of a whole table is left with nothing but its own label.
+    """
+    return F.array_min(F.transform(_all_evidence(names), _best_guess)).label
 
 
 class Moments(NamedTuple):
@@ -84,8 +78,10 @@ class Moments(NamedTuple):
     squares: Column
 
     @classmethod
-    def of(cls, name: str) -> "Moments":
-        evidence, own = F.col(_column(name)), F.zeroifnull("label")
+    def of(cls, evidence: Column | str) -> "Moments":
+        """The moments in a piece of evidence, or in the context of that name."""
+        evidence = F.col(_column(evidence)) if isinstance(evidence, str) else evidence
+        own = F.zeroifnull("label")
         shares = {"size": F.isnotnull("label").cast("int"), "sum": own, "squares": own * own}
         return cls(*(F.zeroifnull(evidence[field] - share) for field, share in shares.items()))
 
@@ -102,12 +98,13 @@ def tightest_mean(names: Sequence[str]) -> Column:
     """The mean label of whichever context varies least. Thin contexts count as varying more."""
     overall = Moments.of(OVERALL)
     prior_variance = F.try_divide(overall.scatter(), overall.size)
-    guesses = []
-    for moments in (*map(Moments.of, names), overall):
-        variance = F.try_divide(moments.scatter() + prior_variance, moments.size)
-        guess = F.struct(variance.alias("variance"), moments.mean().alias("mean"))
-        guesses.append(F.when(moments.size > 0, guess))
-    return F.coalesce(F.least(*guesses)["mean"], "label")
+
+    def guess(evidence: Column) -> Column:
+        moments = Moments.of(evidence)
+        variance = ((moments.scatter() + prior_variance) / moments.size).alias("variance")
+        return F.when(moments.size > 0, F.struct(variance, moments.mean().alias("mean")))
+
+    return F.coalesce(F.array_min(F.transform(_all_evidence(names), guess))["mean"], "label")
 
 
 def pooled_probability(weights: Mapping[str, float]) -> Column:
@@ -133,12 +130,17 @@ def _per_context(examples: DataFrame, contexts: Contexts) -> DataFrame:
     return examples.unpivot("label", values, *_CELL).dropna()
 
 
-def _winner(name: str) -> Column:
-    """A context's leading label and its negated votes; null if only the row's own vote is there."""
-    candidates = []
-    for place in range(2):
-        leader = F.get(F.col(_column(name)).leaders, place)
+def _all_evidence(names: Sequence[str]) -> Column:
+    return F.array(*map(_column, [*names, OVERALL]))
+
+
+def _best_guess(evidence: Column, place: Column) -> Column:
+    """A context's leading label, with a doubt that is 1 if only the row's own vote backs it."""
+    other_votes = evidence.votes - F.isnotnull("label").cast("int")
+
+    def guess(leader: Column) -> Column:
         votes = leader["count"] - leader.label.eqNullSafe(F.col("label")).cast("int")
-        candidate = F.struct((-votes).alias("deficit"), leader.label.alias("label"))
-        candidates.append(F.when(votes > 0, candidate))
-    return F.least(*candidates)
+        doubt = 1 - votes / (other_votes + 1)
+        return F.struct(doubt.alias("doubt"), place.alias("place"), leader.label.alias("label"))
+
+    return F.array_min(F.transform(evidence.leaders, guess))

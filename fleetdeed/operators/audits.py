@@ -12,32 +12,27 @@ from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY
 
 def breaches(records: DataFrame, requests: DataFrame) -> DataFrame:
     """Machines with several owners or open requests, or with claims that lack their other half."""
-    claims = requests.where(is_open()).select(
-        *ASSET_KEY,
-        F.col("to_dealer_code").alias("dealer_code"),
-        F.col("to_dcn").alias("dcn"),
-        F.lit(True).alias("is_request"),
-    )
-    per_key = (
-        records.unionByName(claims, allowMissingColumns=True)
-        .groupBy(*RECORD_KEY)
-        .agg(
-            F.count_if(F.isnull("is_request")).alias("copies"),
-            F.count_if(F.col("status") == "PENDING").alias("pending"),
-            F.count("is_request").alias("requests"),
-        )
-    )
-    copies, pending, waiting = F.col("copies"), F.col("pending"), F.col("requests")
-    per_machine = (
-        per_key.where((copies > 1) | (pending > 0) | (waiting > 0))
+    pending = records.where(F.col("status") == "PENDING").groupBy(*RECORD_KEY)
+    claimant = {"to_dealer_code": "dealer_code", "to_dcn": "dcn"}
+    asking = requests.where(is_open()).withColumnsRenamed(claimant).groupBy(*RECORD_KEY)
+    waiting = F.col("requests")
+    claims = (
+        pending.agg(F.count("*").alias("pending"))
+        .join(asking.agg(F.count("*").alias("requests")), RECORD_KEY, "full")
         .groupBy(*ASSET_KEY)
         .agg(
             F.sum(waiting).alias("requests"),
-            F.sum(F.when(pending == 0, waiting)).alias("lone_requests"),
-            F.sum(F.when(waiting == 0, pending)).alias("lone_records"),
-            F.count_if(copies > 1).alias("repeated_keys"),
+            F.sum(F.when(F.isnull("pending"), waiting)).alias("lone_requests"),
+            F.sum(F.when(waiting.isNull(), F.col("pending"))).alias("lone_records"),
         )
     )
+    repeats = (
+        records.groupBy(*RECORD_KEY)
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(*ASSET_KEY)
+        .agg(F.count("*").alias("repeated_keys"))
+    )
     owners = F.col("owners")
     counts = {
         "MULTIPLE_OWNERS": F.when(owners > 1, owners),
@@ -51,7 +46,8 @@ def breaches(records: DataFrame, requests: DataFrame) -> DataFrame:
         records.where(is_owning())
         .groupBy(*ASSET_KEY)
         .agg(F.count_distinct("ccid").alias("owners"))
-        .join(per_machine, ASSET_KEY, "full")
+        .join(claims, ASSET_KEY, "full")
+        .join(repeats, ASSET_KEY, "full")
         .unpivot(ASSET_KEY, _labelled(counts), "breach", "offender_count")
         .where(F.col("offender_count") > 0)
     )

@@ -24,16 +24,13 @@ def normalize(raw_commands: DataFrame, settings: Settings = READ_ONLY) -> DataFr
 
     A generated tracking id depends on `seq` alone, so a rerun or a retried task gives the same.
     """
-    fields = ("op", "principal", "dealer_code", *UPSERT_FIELDS, "decision", "reason")
-    columns = {name: _normal_form(name) for name in fields}
-    columns["dealer_code"] = settings.acting_dealer(trimmed("party_number"))
+    fields = ("op", "principal", "dealer_code", *UPSERT_FIELDS, "decision", "reason", "tracking_id")
+    dealer = settings.acting_dealer(trimmed("party_number"))
+    values = {name: dealer if name == "dealer_code" else _normal_form(name) for name in fields}
+    tidy = raw_commands.select("seq", "ts", *(value.alias(name) for name, value in values.items()))
     generated_id = F.concat_ws("-", F.lit("seq"), "seq", F.hex(F.xxhash64("seq")))
-    return without_copies(raw_commands, "seq").select(
-        "seq",
-        "ts",
-        *(column.alias(name) for name, column in columns.items()),
-        F.coalesce(trimmed("tracking_id"), generated_id).alias("tracking_id"),
-    )
+    tracking_id = F.coalesce("tracking_id", generated_id)
+    return without_copies(tidy, "seq").withColumn("tracking_id", tracking_id)
 
 
 def request_bodies(commands: DataFrame) -> DataFrame:

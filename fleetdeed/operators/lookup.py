@@ -1,8 +1,8 @@
 """Bulk lookups of serials and customer numbers.
 
-Keys are rows with `key_kind`, `party_number` and `query_key`, in a table or a stream. Both sides
-can be lopsided: a filler is pasted over and over, and a national fleet has one customer number.
-Spark can split only the left side of an outer join, so hits and misses are found separately.
+Keys are rows with `key_kind`, `party_number` and `query_key`. Both sides can be lopsided: a filler
+is pasted over and over, and a national fleet has one customer number. Spark can split only the left
+side of an outer join, so hits and misses are found separately.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from fleetdeed.functions.records import report_fields
 from fleetdeed.functions.text import null_to_blank
-from fleetdeed.operators.joins import lacking_key, skew_join
+from fleetdeed.operators.joins import having_key, lacking_key, skew_join
 from fleetdeed.operators.key_lists import KEY_KINDS, LIST_KEY, key_counts, read_keys
 from fleetdeed.operators.ordering import number_rows
-from fleetdeed.operators.records import live_records, shown_to
+from fleetdeed.operators.records import details_of, live_records, shown_to
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import RECORD_KEY
+from fleetdeed.sources.scratch import materialize
 
 # The notes on the row of a serial, and of a customer number, that matches nothing.
 NO_SERIAL_NOTE = "NOT IN REGISTRY"
@@ -31,30 +32,27 @@ def empty_note(by_dcn: Column) -> Column:
     return F.when(by_dcn, NO_DCN_NOTE).otherwise(NO_SERIAL_NOTE)
 
 
-def hits(keys: DataFrame, records: DataFrame, kinds: Sequence[str] = KEY_KINDS) -> DataFrame:
-    """One row per key and matching live record. `kinds` names the kinds among the keys."""
-    return skew_join(_asked(keys), _offered(records, kinds), _PROBE).withColumn("note", F.lit(""))
-
-
-def misses(keys: DataFrame, records: DataFrame, kinds: Sequence[str] = KEY_KINDS) -> DataFrame:
-    """The keys that match no live record, each with its note."""
-    unmatched = lacking_key(_asked(keys), _offered(records, kinds), _PROBE)
-    return unmatched.withColumn("note", empty_note(F.col("key_kind") == "dcn"))
-
-
 def look_up(
     keys: DataFrame, registry: Registry, master: MasterData, kinds: Sequence[str] = KEY_KINDS
 ) -> DataFrame:
-    """The result sheet: each key with the report columns of its records, or with a note."""
-    found = hits(keys, registry.records, kinds)
-    shown = shown_to(F.col("party_number"), found, registry.assets, master)
-    rows = shown.unionByName(misses(keys, registry.records, kinds), allowMissingColumns=True)
-    return rows.select("list_id", "ordinal", "query_key", *report_fields(), "note")
+    """The result sheet: each key with the report columns of its live records, or with a note.
+
+    `kinds` names the kinds that occur among the keys.
+    """
+    offered = _offered(registry.records, kinds)
+    return _sheet(keys, offered, registry.assets, master)
+
+
+def look_up_few(keys: DataFrame, registry: Registry, master: MasterData) -> DataFrame:
+    """`look_up` for keys that are few beside the registry, which is scanned but not shuffled."""
+    offered = materialize(having_key(_offered(registry.records, KEY_KINDS), _asked(keys), _PROBE))
+    return _sheet(keys, offered, *details_of(offered, registry.assets, master))
 
 
 def sheet_order(keys: DataFrame, records: DataFrame) -> DataFrame:
     """Give each result row its row in its list's sheet, below the header in row 1."""
-    rows = hits(keys, records).unionByName(misses(keys, records), allowMissingColumns=True)
+    offered = _offered(records, KEY_KINDS)
+    rows = _hits(keys, offered).unionByName(_misses(keys, offered), allowMissingColumns=True)
     order = ["ordinal", *RECORD_KEY]
     return number_rows(rows.select(*LIST_KEY, *order, "note"), LIST_KEY, order).select(
         *LIST_KEY,
@@ -65,22 +63,41 @@ def sheet_order(keys: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def tally(cells: DataFrame, records: DataFrame, kinds: Sequence[str] = KEY_KINDS) -> DataFrame:
+def tally(cells: DataFrame, records: DataFrame) -> DataFrame:
     """Count each list's keys and record rows, without producing the rows themselves."""
-    sizes = _offered(records, kinds).groupBy(*_PROBE).agg(F.count("*").alias("matches"))
-    found = (
-        skew_join(_asked(read_keys(cells)), sizes, _PROBE)
-        .groupBy(*LIST_KEY)
-        .agg(F.count("*").alias("found_keys"), F.sum("matches").alias("record_rows"))
-    )
-    counts = key_counts(cells).join(found, LIST_KEY, "left").fillna(0)
-    return counts.select(
-        *LIST_KEY,
-        "processed_keys",
-        "found_keys",
-        (F.col("processed_keys") - F.col("found_keys")).alias("empty_keys"),
-        "record_rows",
+    sizes = _offered(records, KEY_KINDS).groupBy(*_PROBE).agg(F.count("*").alias("matches"))
+    matched = skew_join(_asked(read_keys(cells)), sizes, _PROBE, "left")
+    return _tally(cells, matched.withColumn("matches", F.zeroifnull("matches")))
+
+
+def sheet_tally(cells: DataFrame, sheet: DataFrame, kind: str) -> DataFrame:
+    """The same counts as `tally`, taken from the result sheet of the cells of one kind."""
+    counted = {"key_kind": F.lit(kind), "matches": (F.col("note") == "").cast("int")}
+    return _tally(cells, sheet.withColumns(counted))
+
+
+def _tally(cells: DataFrame, matched: DataFrame) -> DataFrame:
+    counts = matched.groupBy(*LIST_KEY).agg(
+        F.count_if(F.col("matches") == 0).alias("empty_keys"), F.sum("matches").alias("record_rows")
     )
+    found = (F.col("processed_keys") - F.col("empty_keys")).alias("found_keys")
+    lists = key_counts(cells).join(counts, LIST_KEY, "left").fillna(0)
+    return lists.select(*LIST_KEY, "processed_keys", found, "empty_keys", "record_rows")
+
+
+def _hits(keys: DataFrame, offered: DataFrame) -> DataFrame:
+    return skew_join(_asked(keys), offered, _PROBE).withColumn("note", F.lit(""))
+
+
+def _misses(keys: DataFrame, offered: DataFrame) -> DataFrame:
+    unmatched = lacking_key(_asked(keys), offered, _PROBE)
+    return unmatched.withColumn("note", empty_note(F.col("key_kind") == "dcn"))
+
+
+def _sheet(keys: DataFrame, offered: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
+    shown = shown_to(F.col("party_number"), _hits(keys, offered), assets, master)
+    rows = shown.unionByName(_misses(keys, offered), allowMissingColumns=True)
+    return rows.select("list_id", "ordinal", "query_key", *report_fields(), "note")
 
 
 def _asked(keys: DataFrame) -> DataFrame:

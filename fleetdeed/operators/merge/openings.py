@@ -16,8 +16,9 @@ from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY
 
 RECORD_STATE = ["ccid", "ownership_type", "status"]
 
-# Claims are loaded after addressed records, and win where both describe the same account.
-ADDRESSED, CLAIMED = 0, 1
+# The order in which an opening's rows are loaded; of two for the same account, the later wins.
+# The last two are also the places of the two parts of a machine's claims.
+ADDRESSED, OWNING, WAITING = -1, 0, 1
 
 
 def is_claim() -> Column:
@@ -26,7 +27,10 @@ def is_claim() -> Column:
 
 
 def record_events(
-    records: DataFrame, key: Sequence[str], load_order: int, owned_since: Column | None = None
+    records: DataFrame,
+    key: Sequence[str],
+    load_order: Column | int,
+    owned_since: Column | None = None,
 ) -> DataFrame:
     """Records in the columns of an opening."""
     return records.select(
@@ -45,13 +49,13 @@ def claim_events(
     """Claiming records, and requests with their claimant's account, in the same columns."""
     queue = requests.select(
         *key,
-        F.lit(CLAIMED).alias("load_order"),
+        F.lit(WAITING).alias("load_order"),
         F.lit("REQUEST").alias("op"),
         F.col("request_no").alias("seq"),
         "generation",
         *ACCOUNT_KEY,
     )
-    held = record_events(records, key, CLAIMED, owned_since)
+    held = record_events(records, key, F.when(is_owning(), OWNING).otherwise(WAITING), owned_since)
     return held.unionByName(queue, allowMissingColumns=True)
 
 

@@ -95,10 +95,11 @@ class Machine:
                 self._requests.append(Request(event.generation, event.seq, *_account(event)))
         return None
 
-    def claims(self) -> tuple[list[Record], list[Request]]:
-        """All that bears on other accounts' commands: owning and pending records, open requests."""
-        held = (r for r in self._records.values() if r.owning or r.status == "PENDING")
-        return sorted(record._replace(was_owning=False) for record in held), list(self._requests)
+    def claims(self) -> list[tuple[list[Record], list[Request]]]:
+        """All that bears on other accounts' commands, in two parts: who owns, and who waits."""
+        records = sorted(record._replace(was_owning=False) for record in self._records.values())
+        pending = [r._replace(owned_since=None) for r in records if r.status == "PENDING"]
+        return [([r for r in records if r.owning], []), (pending, list(self._requests))]
 
     def _upsert(self, command: Event) -> Verdict:
         target = self._records.get(_account(command))

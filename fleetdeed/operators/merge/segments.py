@@ -6,9 +6,9 @@ At that point every segment starts from what those before it left, which is the
 
 The first segment is right from the start and each pass corrects at least one more, so this always
 ends. It takes few passes in practice, however many segments there are, because a long run of
-commands either replaces a machine's claims or leaves them alone: in the first case the guess is
-forgotten, and in the second the next segment looks further back. See Maleki, Musuvathi and
-Mytkowicz, "Parallelizing Dynamic Programming Through Rank Convergence" (PPoPP 2014).
+commands either replaces a machine's owners, and likewise its queue, or leaves them alone: in the
+first case the guess is forgotten, and in the second the next segment looks further back. See Maleki
+et al., "Parallelizing Dynamic Programming Through Rank Convergence" (PPoPP 2014).
 """
 
 import logging
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from fleetdeed.operators.joins import having_key, lacking_key, skew_join
 from fleetdeed.operators.merge.openings import (
     ADDRESSED,
+    OWNING,
     RECORD_STATE,
+    WAITING,
     claim_events,
     is_claim,
     record_events,
@@ -123,18 +125,20 @@ def _latest_earlier(needs: DataFrame, offers: DataFrame, key: list[str], value:
 
 
 def _inherited_claims(addressed: DataFrame, stored: DataFrame, results: DataFrame) -> DataFrame:
-    """The claims that each segment starts from: all from one source, so that they fit together."""
-    segments = addressed.select(*SEGMENT_KEY).distinct()
-    handovers = results.where(F.isnotnull("handover"))
-    starts = _latest_earlier(segments, handovers, ASSET_KEY, "handover")
+    """The claims that each segment starts from. A part comes whole from one source, so it fits."""
+    part = [*ASSET_KEY, "load_order"]
+    both_parts = F.explode(F.lit([OWNING, WAITING]))
+    needs = addressed.select(*SEGMENT_KEY).distinct().withColumn("load_order", both_parts)
+    offers = results.select(*SEGMENT_KEY, F.posexplode("handover").alias("load_order", "handover"))
+    starts = _latest_earlier(needs, offers, part, "handover")
     handed_over = claim_events(
         starts.select(*SEGMENT_KEY, F.inline("handover.records")),
         starts.select(*SEGMENT_KEY, F.inline("handover.requests")),
         SEGMENT_KEY,
         F.col("owned_since"),
     )
-    from_storage = starts.where(F.isnull("handover")).select(*SEGMENT_KEY)
-    return handed_over.unionByName(skew_join(from_storage, stored, ASSET_KEY))
+    from_storage = starts.where(F.isnull("handover")).select(*part, "segment")
+    return handed_over.unionByName(skew_join(from_storage, stored, part))
 
 
 def _addressed_records(addressed: DataFrame, stored: DataFrame, results: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ _RECORDS = """array<struct<dealer_code string, dcn string, ccid string, ownershi
 _REQUESTS = "array<struct<generation int, request_no bigint, dealer_code string, dcn string>>"
 _VERDICT = f"""error_code string, previous_status string, record_status string,
     may_edit_asset boolean, challenged_dealer string, changed_records {_RECORDS},
-    closed_requests {_REQUESTS}, handover struct<records {_RECORDS}, requests {_REQUESTS}>"""
+    closed_requests {_REQUESTS}, handover array<struct<records {_RECORDS}, requests {_REQUESTS}>>"""
 _ATTEMPTS = "seq bigint, first_error_code string, attempts int, last_error_code string"
 _ROWS_PER_BATCH = 10_000
 
@@ -40,8 +40,8 @@ _ROWS_PER_BATCH = 10_000
 def decide(openings: DataFrame, commands: DataFrame, generation: int) -> DataFrame:
     """Each command with the fields of its `Verdict`.
 
-    A command that `ends_segment` also gets a `handover`: the machine's claims after it, or null if
-    its segment left them as they were.
+    A command that `ends_segment` also gets a `handover`: the parts of the machine's claims after
+    it, each null if the segment left it as it was.
     """
     carried = commands.columns
     verdict_schema = StructType.fromDDL(_VERDICT)
@@ -58,9 +58,9 @@ def decide(openings: DataFrame, commands: DataFrame, generation: int) -> DataFra
                 if ends_segment is not None and opening_claims is None:
                     opening_claims = machine.claims()
                 if verdict := machine.take(event):
-                    claims = machine.claims() if ends_segment else None
+                    handover = _changed(opening_claims, machine.claims()) if ends_segment else None
                     places.append(place)
-                    verdicts.append((*verdict, claims if claims != opening_claims else None))
+                    verdicts.append((*verdict, handover))
             decided = batch.select(carried).take(pa.array(places, pa.int32()))
             columns = decided.columns + pa.array(verdicts, verdict_type).flatten()
             yield pa.record_batch(columns, carried + verdict_schema.names)
@@ -87,6 +87,10 @@ def decide_until_stable(openings: DataFrame, commands: DataFrame, generation: in
     return _over_sorted_events(retry_partition, schema, openings, commands, generation)
 
 
+def _changed(before: list, after: list) -> list:
+    return [None if new == old else new for old, new in zip(before, after)]
+
+
 def _retry(events: Iterator[Event]) -> Iterator[tuple]:
     machine = Machine()
     waiting = ((event, None) for event in events)

@@ -47,8 +47,10 @@ def running(rows: DataFrame, by: Sequence[str], order: Order, **totals: Total) -
         .orderBy(F.desc_nulls_last("_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Each block was written as one file, and gets one task; hashing would pile some blocks up.
     return (
         blocks.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(max(1, len(blocks.inputFiles())), "_block")
         .withColumns({name: total.over(so_far) for name, total in aggregates.items()})
         .where(F.isnull("_carried"))
         .drop("_block", "_carried")

@@ -1,10 +1,13 @@
 """Assembling stored ownership records into the records that a dealer is shown."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.records import PUBLISHED_PATHS, display_name, is_live, visible_dcn
 from fleetdeed.functions.text import blank_to_null
+from fleetdeed.operators.joins import having_key
 from fleetdeed.registry import MasterData
 from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, METADATA_FIELDS, NAME_FIELDS
 
@@ -29,6 +32,17 @@ def describe(rows: DataFrame, assets: DataFrame, master: MasterData) -> DataFram
     )
 
 
+def details_of(
+    records: DataFrame, assets: DataFrame, master: MasterData
+) -> tuple[DataFrame, MasterData]:
+    """The machines and master data narrowed to a few materialised records, to `describe` those.
+
+    An outer join can't send its small side to its large one, and would shuffle both tables whole.
+    """
+    accounts = having_key(master.accounts, records, ACCOUNT_KEY)
+    return having_key(assets, records, ASSET_KEY), replace(master, accounts=accounts)
+
+
 def shown_to(viewer: Column, rows: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
     """Describe records as the dealer `viewer` sees them, with others' customer numbers null."""
     return describe(rows, assets, master).withColumn("dcn", visible_dcn(viewer))

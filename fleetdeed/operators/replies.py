@@ -13,12 +13,13 @@ from fleetdeed.functions.records import PUBLISHED_PATHS, RECORD_PATHS, nested, r
 from fleetdeed.functions.replies import (
     array_at,
     boxed_json,
+    if_scalar,
     is_object,
     is_success,
     is_transient,
     result_message,
-    scalar_at,
     string_at,
+    text_at,
     whole_json,
 )
 from fleetdeed.functions.text import blank_to_null
@@ -84,24 +85,27 @@ def failures(replies: DataFrame) -> DataFrame:
     )
 
 
-def search_shapes(replies: DataFrame) -> DataFrame:
-    """The shape and record count of each answered search; `body` is kept if it has no array."""
+def parsed_searches(replies: DataFrame) -> DataFrame:
+    """Each answered search's `shape` and `record_count`, with its records in one nested schema.
+
+    There is one row per record, from `position` 1, with null for broken nodes. A reply without
+    records has one row at position 0, which keeps the `body` if that held no array at all.
+    """
     document = F.col("document")
-    shape = (
-        F.when(document.isNull(), "malformed")
+    about = {
+        "shape": F.when(document.isNull(), "malformed")
         .when(F.isnull("records"), "no_array")
         .when(array_at(document, ENVELOPED_RECORDS).isNull(), "bare")
-        .otherwise("enveloped")
-    )
+        .otherwise("enveloped"),
+        "record_count": F.array_size("records"),
+        "body": F.when(F.isnull("records"), F.col("body")),
+    }
+    described = _with_records(_answered_searches(replies)).withColumns(about)
     return (
-        _with_records(_answered_searches(replies))
-        .select(
-            "reply_id",
-            shape.alias("shape"),
-            F.array_size("records").alias("record_count"),
-            F.when(F.isnull("records"), F.col("body")).alias("body"),
-        )
+        _records_of(described, PUBLISHED_PATHS, "reply_id", *about)
         .distinct()
+        .withColumn("has_subscription", F.col("has_subscription").try_cast("boolean"))
+        .select("reply_id", *about, "position", *nested(PUBLISHED_PATHS))
     )
 
 
@@ -112,17 +116,6 @@ def flat_records(replies: DataFrame, *carried: str) -> DataFrame:
     return records.where("position > 0").select(*kept, "position", *report_fields()).distinct()
 
 
-def nested_records(replies: DataFrame) -> DataFrame:
-    """Each record in the answered searches in one nested schema, with null for broken nodes."""
-    records = _records_of(_with_records(_answered_searches(replies)), PUBLISHED_PATHS, "reply_id")
-    return (
-        records.where("position > 0")
-        .distinct()
-        .withColumn("has_subscription", F.col("has_subscription").try_cast("boolean"))
-        .select("reply_id", "position", *nested(PUBLISHED_PATHS))
-    )
-
-
 def lookup_runs(replies: DataFrame) -> DataFrame:
     """The lookup result of each call and run, as the run's last attempt left it.
 
@@ -204,9 +197,11 @@ def _with_records(replies: DataFrame) -> DataFrame:
 
 def _records_of(replies: DataFrame, paths: Mapping[str, str], *carried: str) -> DataFrame:
     """One row per record from position 1, or one blank row at 0 for a reply without any."""
-    exploded = replies.select(*carried, F.posexplode_outer("records").alias("place", "record"))
-    return exploded.select(
-        *carried,
-        F.zeroifnull(F.col("place") + 1).alias("position"),
-        *(scalar_at(F.col("record"), f"$.{path}").alias(name) for name, path in paths.items()),
+    record = F.col("record")
+    texts = {name: text_at(record, f"$.{path}") for name, path in paths.items()}
+    scalars = (if_scalar(F.col(name), record, f"$.{paths[name]}").alias(name) for name in texts)
+    return (
+        replies.select(*carried, F.posexplode_outer("records").alias("place", "record"))
+        .withColumns(texts)
+        .select(*carried, F.zeroifnull(F.col("place") + 1).alias("position"), *scalars)
     )

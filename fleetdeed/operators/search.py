@@ -1,121 +1,75 @@
-"""Exact searches on one or two of four fields, answered for a whole table of requests at once.
-
-A request gives its terms as flat fields or as structured filters. `read_requests` brings both to
-one shape, a list of terms, and everything after it treats them alike.
-"""
-
-import json
+"""Exact searches on one or two of four fields, answered for a whole table of requests at once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetdeed.functions.records import RECORD_PATHS, report_fields, visible_dcn
-from fleetdeed.functions.text import blank_to_null, cleaned, first_label, null_to_blank
+from fleetdeed.functions.text import blank_to_null, cleaned, null_to_blank
 from fleetdeed.operators.joins import having_key, skew_join
 from fleetdeed.operators.lookup import NO_SERIAL_NOTE
 from fleetdeed.operators.ordering import number_rows
-from fleetdeed.operators.records import live_records, shown_to
+from fleetdeed.operators.records import details_of, live_records, shown_to
+from fleetdeed.operators.search_requests import (
+    MAX_SORT_KEYS,
+    PROPERTIES,
+    folded_unless,
+    read_requests,
+    single_request,
+)
 from fleetdeed.registry import MasterData, Registry
-from fleetdeed.schemas import RECORD_KEY, TABLE_SCHEMAS
+from fleetdeed.schemas import RECORD_KEY
 from fleetdeed.settings import READ_ONLY, Settings
+from fleetdeed.sources.scratch import materialize
 
-# The properties that can be filtered and sorted on, with their columns, most selective first.
-PROPERTIES = {
-    "serialNumber": "serial_number",
-    "dcn": "dcn",
-    "assetName": "asset_name",
-    "makeCode": "make_code",
-}
-FILTER_TYPE = "stringEquals"
-MAX_TERMS = 2
-MAX_SORT_KEYS = 3
-
-
-def read_requests(requests: DataFrame, settings: Settings = READ_ONLY) -> DataFrame:
-    """Each request's `viewer`, `form`, `term_count`, `error_code`, sort order and `choices`.
-
-    Any flat field makes a request's filters moot. `choices` lists the distinct cleaned values of
-    each term, the more selective term first. Searching reads this result several times, so
-    materialise it for a large table.
-    """
-
-    def flat_term(name: str, column: str) -> Column:
-        term = F.struct(
-            F.lit(FILTER_TYPE).alias("filter_type"),
-            F.lit(name).alias("property_name"),
-            F.array(cleaned(column)).alias("match_values"),
-            F.col("case_sensitive").alias("is_case_sensitive"),
-        )
-        return F.when(cleaned(column).isNotNull(), term)
-
-    def with_clean_values(term: Column) -> Column:
-        return term.withField(
-            "match_values", F.array_compact(F.transform(term.match_values, cleaned))
-        )
-
-    flat_terms = F.array_compact(F.array(*(flat_term(*item) for item in PROPERTIES.items())))
-    is_flat = F.size("flat_terms") > 0
-    filter_terms = F.transform(_entries("filters"), with_clean_values)
-    return (
-        requests.withColumn("flat_terms", flat_terms)
-        .select(
-            "request_id",
-            settings.acting_dealer("party_number").alias("viewer"),
-            F.when(is_flat, "flat").otherwise("filters").alias("form"),
-            F.when(is_flat, F.col("flat_terms")).otherwise(filter_terms).alias("terms"),
-            _entries("sort_by").alias("sort_by"),
-            _entries("order_by").alias("order_by"),
-        )
-        .withColumns(
-            {"term_count": F.size("terms"), "error_code": _first_fault(), "choices": _choices()}
-        )
-        .drop("terms")
-    )
+_FIELDS = list(PROPERTIES.values())
 
 
 def match_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per valid request and live record that passes all its terms.
+    """One row per valid request of `read_requests` and live record that passes all its terms.
 
     Joining on one term and filtering by the other would pair every request for one machine of a
-    large fleet with the whole fleet. So records first learn which second properties are asked
-    together with their values, and then meet the requests on both terms at once.
+    large fleet with the whole fleet. So records first learn which second fields are asked together
+    with their values, and then meet the requests on both terms at once.
     """
     probes = _probes(requests.where(F.isnull("error_code")))
-    leading = probes.agg(F.collect_set("first.property_name")).first()[0]
+    asked = probes.select("first_key", F.col("second.field").alias("second_field")).distinct()
+    first_fields = probes.agg(F.collect_set("first.field")).first()[0]
+
+    def stored(field: str) -> Column:
+        return F.elt(F.col(field) + 1, *_FIELDS)
+
+    def key(field: str) -> Column:
+        return _term_key(F.col(field), stored(field), F.col("dealer_code"))
+
     offered = (
         live_records(records)
-        .withColumn("lead", F.explode(F.lit(sorted(leading)).cast("array<string>")))
-        .where(_stored(F.col("lead"), F.col("dcn")).isNotNull())
-        .withColumn("first_key", _record_key(F.col("lead")))
-        .drop("lead")
+        .withColumn("first_field", F.explode(F.lit(sorted(first_fields)).cast("array<int>")))
+        .where(stored("first_field").isNotNull())
+        .withColumn("first_key", key("first_field"))
     )
-    asked = probes.select("first_key", F.col("second.property_name").alias("also")).distinct()
     candidates = skew_join(offered, asked, ["first_key"])
-    candidates = candidates.withColumn("second_key", _record_key(F.col("also")))
+    candidates = candidates.withColumn("second_key", key("second_field"))
 
     # The keys are hashes of folded text, so the terms themselves have the last word.
     return (
         skew_join(probes, candidates, ["first_key", "second_key"])
         .where(_passes(F.col("first")) & (F.isnull("second") | _passes(F.col("second"))))
-        .drop("first", "second", "first_key", "second_key", "also")
+        .drop("first", "first_field", "first_key", "second", "second_field", "second_key")
     )
 
 
-def search(requests: DataFrame, registry: Registry, master: MasterData) -> DataFrame:
-    """Answer the output of `read_requests`: report columns, numbered in each request's order."""
-    sort_keys, order = {}, []
+def sorted_results(matches: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
+    """The report columns of `match_requests`, numbered in each request's own order."""
+    values, order = {}, []
     for place in range(MAX_SORT_KEYS):
-        # Directions vary by request, so each sort key fills one of two columns.
-        value = _shown(F.get("sort_by", place))
-        descending = F.get("order_by", place).eqNullSafe("DESC")
-        sort_keys[f"rising_{place}"] = F.when(~descending, value)
-        sort_keys[f"falling_{place}"] = F.when(descending, value)
-        order += [F.asc_nulls_last(f"rising_{place}"), F.desc_nulls_last(f"falling_{place}")]
-
-    matches = match_requests(requests, registry.records).withColumns(sort_keys)
-    ranked = number_rows(matches.drop("sort_by", "order_by"), ["request_id"], [*order, *RECORD_KEY])
-    shown = shown_to(F.col("viewer"), ranked, registry.assets, master)
+        # Directions vary by request, so each key sorts twice: falling if it is to, and then rising.
+        key, value = F.get("sort_keys", place), f"sort_value_{place}"
+        values[value] = _shown(key.field)
+        text = blank_to_null(value)
+        order += [F.when(key.descending, text).desc_nulls_last(), text.asc_nulls_last()]
+
+    ranked = number_rows(matches.withColumns(values), ["request_id"], [*order, *RECORD_KEY])
+    shown = shown_to(F.col("viewer"), ranked, assets, master)
     return shown.select("request_id", F.col("position").cast("int"), *report_fields())
 
 
@@ -127,17 +81,13 @@ def search_once(
     For example `serial_number="2AB12345", sort_by=["dcn"]`; filters are dictionaries. Raises
     ValueError, with the error code, if the search is invalid.
     """
-    schema = StructType.fromDDL(TABLE_SCHEMAS["search_requests"])
-    if unknown := set(request) - set(schema.names):
-        raise TypeError(f"Unknown search arguments: {sorted(unknown)}")
-    # A literal row has a known size, so Spark sends it to the records and shuffles none of them.
-    row = F.from_json(F.lit(json.dumps({"request_id": 1} | request)), schema, {"mode": "FAILFAST"})
-    one_row = registry.records.sparkSession.range(1, numPartitions=1)
-    requests = one_row.select(F.inline(F.array(row)))
+    requests = single_request(registry.records.sparkSession, **request)
     checked = read_requests(requests, settings)
     if error_code := checked.first().error_code:
         raise ValueError(f"Invalid search: {error_code}")
-    return trim_to_attributes(search(checked, registry, master), requests).drop("request_id")
+    matches = materialize(match_requests(checked, registry.records))
+    results = sorted_results(matches, *details_of(matches, registry.assets, master))
+    return trim_to_attributes(results, requests).drop("request_id").orderBy("position")
 
 
 def trim_to_attributes(results: DataFrame, requests: DataFrame) -> DataFrame:
@@ -163,14 +113,6 @@ def trim_to_attributes(results: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def serial_and_dcn_only(requests: DataFrame) -> DataFrame:
-    """Requests in the restricted form: a serial, a customer number or both, ignoring case."""
-    ignored = ("asset_name", "make_code", "case_sensitive", "filters", "sort_by", "order_by")
-    return requests.withColumns(
-        {name: F.lit(None).cast(requests.schema[name].dataType) for name in ignored}
-    )
-
-
 def reply_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
     """Each request's status, and how many records, dealers and withheld numbers it matched."""
     per_dealer = matches.groupBy("request_id", "dealer_code").agg(F.count("*").alias("records"))
@@ -244,99 +186,30 @@ def ownership_summaries(
     )
 
 
-def _entries(name: str) -> Column:
-    return F.coalesce(name, F.array())
-
-
-def _is_one_of(value: Column, *allowed: str) -> Column:
-    return F.coalesce(value.isin(*allowed), F.lit(False))
-
-
-def _first_fault() -> Column:
-    def is_sound(term: Column) -> Column:
-        return (
-            _is_one_of(term.filter_type, FILTER_TYPE)
-            & _is_one_of(term.property_name, *PROPERTIES)
-            & F.get(term.match_values, 0).isNotNull()
-        )
-
-    term_count = F.size("terms")
-    first_property = F.lower(F.get("terms", 0).property_name)
-    sound_sort = (
-        (F.size("sort_by") <= MAX_SORT_KEYS)
-        & (F.size("order_by") <= F.size("sort_by"))
-        & F.forall("sort_by", lambda name: _is_one_of(name, *PROPERTIES))
-        & F.forall("order_by", lambda direction: _is_one_of(direction, "ASC", "DESC"))
-    )
-    return first_label(
-        {
-            "NO_FILTER": term_count == 0,
-            "TOO_MANY": term_count > MAX_TERMS,
-            "MAKE_ALONE": (term_count == 1) & (first_property == "makecode"),
-            "BAD_FILTER": ~F.forall("terms", is_sound),
-            "BAD_SORT": ~sound_sort,
-            "PARTY_REQUIRED": F.isnull("viewer"),
-        }
-    )
-
-
-def _choices() -> Column:
-    def selectivity(term: Column) -> Column:
-        return F.array_position(F.lit(list(PROPERTIES)), term.property_name).cast("int")
-
-    def choices(term: Column) -> Column:
-        exact = F.coalesce(term.is_case_sensitive, F.lit(False))
-        values = F.transform(term.match_values, lambda value: _folded_unless(exact, value))
-        return F.transform(
-            F.array_distinct(values),
-            lambda value: F.struct(
-                term.property_name.alias("property_name"),
-                value.alias("value"),
-                exact.alias("exact"),
-            ),
-        )
-
-    ordered = F.array_sort("terms", lambda a, b: F.zeroifnull(selectivity(a) - selectivity(b)))
-    return F.transform(ordered, choices)
-
-
 def _probes(requests: DataFrame) -> DataFrame:
     """One row per request and choice of a value for each term; no record can match two."""
 
     def key(choice: Column) -> Column:
-        return _term_key(choice.property_name, choice.value, F.col("viewer"))
+        return _term_key(choice.field, choice.value, F.col("viewer"))
 
     return (
         requests.withColumn("first", F.explode(F.get("choices", 0)))
         .withColumn("second", F.explode_outer(F.get("choices", 1)))
-        .select("request_id", "viewer", "sort_by", "order_by", "first", "second")
+        .select("request_id", "viewer", "sort_keys", "first", "second")
         .withColumns({"first_key": key(F.col("first")), "second_key": key(F.col("second"))})
     )
 
 
-def _term_key(property_name: Column, value: Column, dealer: Column) -> Column:
-    """A join key for a property's value. A customer number counts only at its own dealer."""
-    return F.xxhash64(property_name, F.lower(value), F.when(property_name == "dcn", dealer))
-
-
-def _record_key(property_name: Column) -> Column:
-    value = _stored(property_name, F.col("dcn"))
-    return _term_key(property_name, value, F.col("dealer_code"))
-
-
-def _stored(property_name: Column, dcn: Column) -> Column:
-    columns = {name: F.col(column) for name, column in PROPERTIES.items()} | {"dcn": dcn}
-    return F.coalesce(*(F.when(property_name == name, value) for name, value in columns.items()))
-
-
-def _shown(property_name: Column) -> Column:
-    """A property as the viewer sees it, so that neither match nor order reveals what is hidden."""
-    return blank_to_null(_stored(property_name, visible_dcn(F.col("viewer"))))
+def _term_key(field: Column, value: Column, dealer: Column) -> Column:
+    """A join key for a field's value. A customer number counts only at its own dealer."""
+    return F.xxhash64(field, F.lower(value), F.when(field == _FIELDS.index("dcn"), dealer))
 
 
-def _folded_unless(exact: Column, text: Column) -> Column:
-    return F.when(exact, text).otherwise(F.lower(text))
+def _shown(field: Column) -> Column:
+    """A field as the viewer sees it, so that neither match nor order reveals what is withheld."""
+    own_dcn = visible_dcn(F.col("viewer"))
+    return F.elt(field + 1, *(own_dcn if name == "dcn" else name for name in _FIELDS))
 
 
 def _passes(choice: Column) -> Column:
-    return _folded_unless(choice.exact, _shown(choice.property_name)) == choice.value
+    return folded_unless(choice.exact, _shown(choice.field)) == choice.value

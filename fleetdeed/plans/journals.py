@@ -48,8 +48,9 @@ def reconcile_proposals(
     come first, so that a record which is about to end doesn't stand in the way of a claim.
     """
     tables = Tables(spark, data_dir)
+    drift = materialize(_compared(tables).where(F.col("verdict") != "MATCH"))
     proposals = materialize(
-        ledger.proposals(_compared(tables), tables["ownership_records"], tables["dealer_customers"])
+        ledger.proposals(drift, tables["ownership_records"], tables["dealer_customers"])
     )
     feed = ledger.as_commands(sequenced(proposals, ["op", *RECORD_KEY]), "challenges_owner")
     ResultFolder(spark, output_dir).write("Proposals", feed, per="party_number")

@@ -48,15 +48,15 @@ def run_lookup(
 
     Stores the result in key order, a tally per list, and an error for each list without keys.
     """
-    cells = _of_kind(cells, kind)
-    stored = ResultFolder(cells.sparkSession, output_dir).store_all(
+    cells, results = _of_kind(cells, kind), ResultFolder(cells.sparkSession, output_dir)
+    sheet = results.store(SHEET_NAMES[kind], _result_sheet(cells, kind, registry, master))
+    results.store_all(
         {
-            SHEET_NAMES[kind]: _result_sheet(cells, kind, registry, master),
-            "Lookup Tally": lookup.tally(cells, registry.records, [kind]),
+            "Lookup Tally": lookup.sheet_tally(cells, sheet, kind),
             "List Errors": key_lists.lists_without_keys(cells),
         }
     )
-    return stored[0]
+    return sheet
 
 
 def batch_lookup_serial(

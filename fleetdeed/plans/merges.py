@@ -13,15 +13,18 @@ from fleetdeed.operators.commands import normalize, of_kind
 from fleetdeed.operators.merge import reports
 from fleetdeed.operators.merge.effects import merge, merge_touched
 from fleetdeed.operators.merge.replay import replay, retry_until_stable
+from fleetdeed.operators.ordering import consecutive_ranges
+from fleetdeed.operators.owners import record_counts
 from fleetdeed.operators.validation import quarantine, screen, valid_only, validate
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
-from fleetdeed.sources.registry_store import commit_registry, stored_registry
+from fleetdeed.sources.registry_store import commit_registry, registry_store, stored_registry
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import materialize
-from fleetdeed.sources.snapshots import Replace, SnapshotStore
+from fleetdeed.sources.snapshots import Replace
 from fleetdeed.sources.tables import Tables
+from fleetdeed.streaming.registry_feed import load_increment, require_writes, seed
 
 
 @dataclass(frozen=True)
@@ -33,11 +36,6 @@ class CommandRun:
     effects: DataFrame
 
 
-def registry_store(results: ResultFolder) -> SnapshotStore:
-    """Where a job keeps its registry snapshots inside its output folder."""
-    return SnapshotStore(results.spark, f"{results.path}/registry")
-
-
 def run_commands(
     raw_commands: DataFrame,
     registry: Registry,
@@ -62,7 +60,8 @@ def run_commands(
     if not settings.writes_enabled:
         return CommandRun(registry, results.store_all(outputs)[0], effects)
     alongside = {table: Replace(rows) for table, rows in outputs.items()}
-    snapshot = commit_registry(registry_store(results), merge(registry, effects), alongside)
+    store = registry_store(results.spark, results.path)
+    snapshot = commit_registry(store, merge(registry, effects), alongside)
     return CommandRun(stored_registry(snapshot), snapshot["outcomes"], effects)
 
 
@@ -143,6 +142,26 @@ def transfer_audit_trail(
     )
 
 
+def load_in_increments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = WRITING,
+    increments: int = 3,
+) -> DataFrame:
+    """Apply the feed in seq ranges, each a snapshot of its own, and return control totals.
+
+    Run again on the same output folder, it skips what was committed and continues from there.
+    """
+    tables = Tables(spark, data_dir)
+    store = registry_store(spark, ResultFolder(spark, output_dir).path)
+    require_writes(settings)
+    seed(store, tables.registry())
+    for commands in consecutive_ranges(tables["commands"], "seq", increments):
+        load_increment(store, commands, tables.master(), settings)
+    return record_counts(store.latest()["records"])
+
+
 def registry_change_feed(
     spark: SparkSession,
     data_dir: str,

@@ -16,12 +16,14 @@ _CALL_ORDER = ["call_id", "position"]
 
 def read_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shape of each answered search. Stores its records, or quarantines a body without any."""
-    log, results = _log(spark, data_dir), ResultFolder(spark, output_dir)
-    shapes, _ = results.store_all(
-        {"Reply Shapes": replies.search_shapes(log), "Records": replies.nested_records(log)}
+    parsed = materialize(replies.parsed_searches(_log(spark, data_dir)))
+    ResultFolder(spark, output_dir).store_all(
+        {
+            "Records": parsed.where("position > 0").drop("shape", "record_count", "body"),
+            "Quarantine": parsed.where("record_count IS NULL").select("reply_id", "shape", "body"),
+        }
     )
-    results.write("Quarantine", shapes.where(F.isnull("record_count")).drop("record_count"))
-    return shapes.drop("body")
+    return parsed.where("position <= 1").select("reply_id", "shape", "record_count")
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import PUBLISHED_PATHS, RECORD_FIELDS, flattened, nested
 from fleetdeed.operators import search
 from fleetdeed.operators.records import published_records, shown_to
+from fleetdeed.operators.search_requests import read_requests, serial_and_dcn_only
 from fleetdeed.operators.sql_functions import register_lookups
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.settings import HOME_DEALER, READ_ONLY, Settings
@@ -31,18 +32,19 @@ def run_searches(
     With `form`, "flat" or "filters", only requests of that form are taken. For one search given as
     arguments, see `operators.search.search_once`.
     """
-    checked = search.read_requests(requests, settings)
+    checked = read_requests(requests, settings)
     checked = materialize(checked.where(F.col("form") == form) if form else checked)
     invalid = checked.where(F.isnotnull("error_code")).select("request_id", "form", "error_code")
     ResultFolder(requests.sparkSession, output_dir).write("Invalid Searches", invalid)
-    return search.search(checked, registry, master)
+    matches = search.match_requests(checked, registry.records)
+    return search.sorted_results(matches, registry.assets, master)
 
 
 def validate_searches(
     spark: SparkSession, data_dir: str, settings: Settings = READ_ONLY
 ) -> DataFrame:
     """Each search's form and number of terms, and the first limit that it breaks."""
-    checked = search.read_requests(Tables(spark, data_dir)["search_requests"], settings)
+    checked = read_requests(Tables(spark, data_dir)["search_requests"], settings)
     return checked.select("request_id", "form", "term_count", "error_code")
 
 
@@ -77,7 +79,8 @@ def select_attributes(
     found = _searches_of_form(tables, "flat", results.path, settings)
     trimmed = search.trim_to_attributes(found, tables["search_requests"])
     key = ["request_id", "position"]
-    stored = results.store("Trimmed Records", trimmed.select(*key, *nested(RECORD_FIELDS)), "json")
+    records = trimmed.select(*key, *nested(RECORD_FIELDS, sparse=True))
+    stored = results.store("Trimmed Records", records, "json")
     return stored.select(*key, *flattened(RECORD_FIELDS))
 
 
@@ -90,16 +93,16 @@ def proxy_search(
     one reply per request with its status, counts and error.
     """
     tables, results = Tables(spark, data_dir), ResultFolder(spark, output_dir)
-    restricted = search.serial_and_dcn_only(tables["search_requests"])
-    requests = materialize(search.read_requests(restricted, Settings(forced_dealer=dealer)))
-    matches = search.match_requests(requests, tables["ownership_records"])
+    restricted = serial_and_dcn_only(tables["search_requests"])
+    requests = materialize(read_requests(restricted, Settings(forced_dealer=dealer)))
+    matches = materialize(search.match_requests(requests, tables["ownership_records"]))
     shown = shown_to(F.col("viewer"), matches, tables["assets"], tables.master())
-    stored = results.store("Records", shown.select("request_id", *nested(PUBLISHED_PATHS)), "json")
-
-    replies = search.reply_counts(requests, stored.select("request_id", *flattened(["dealer_code"])))
     advice = F.when(F.isnotnull("error_code"), "A search needs a serial, a dcn or both.")
-    replies = results.store("Replies", replies.withColumn("error", advice), "json")
-    return replies.drop("error_code", "error")
+    outputs = {
+        "Replies": search.reply_counts(requests, matches).withColumn("error", advice),
+        "Records": shown.select("request_id", *nested(PUBLISHED_PATHS)),
+    }
+    return results.store_all(outputs, "json")[0].drop("error_code", "error")
 
 
 def check_ownership(

@@ -12,12 +12,16 @@ from fleetdeed.operators.ordering import number_rows, sequenced
 from fleetdeed.operators.sheets import ROW_KEY
 from fleetdeed.operators.validation import screen, valid_only
 from fleetdeed.operators.worksheets import sort_worksheets
-from fleetdeed.plans.merges import registry_store
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import UPSERT_FIELDS
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
 from fleetdeed.sources.csv_sheets import read_csv_sheets
-from fleetdeed.sources.registry_store import commit_registry, commit_touched, stored_registry
+from fleetdeed.sources.registry_store import (
+    commit_registry,
+    commit_touched,
+    registry_store,
+    stored_registry,
+)
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.snapshots import Replace
@@ -42,8 +46,8 @@ def run_sheets(
     results, effects = _submit(sheets.bind_rows(sheet_rows), registry, master, settings)
     results = results.withColumn("first_outcome", F.col("outcome"))
     if settings.writes_enabled:
-        alongside = {"results": Replace(results)}
-        snapshot = commit_registry(registry_store(folder), merge(registry, effects), alongside)
+        store = registry_store(folder.spark, folder.path)
+        snapshot = commit_registry(store, merge(registry, effects), {"results": Replace(results)})
         results = snapshot["results"]
     _hand_back(folder, sheet_rows, results)
     return results
@@ -54,7 +58,7 @@ def rerun_sheets(
 ) -> DataFrame:
     """Submit the failed rows of the last run in `output_dir` again, and merge their new results."""
     folder = ResultFolder(sheet_rows.sparkSession, output_dir)
-    store = registry_store(folder)
+    store = registry_store(folder.spark, folder.path)
     parent = store.latest()
     registry, earlier = stored_registry(parent), parent["results"]
 

@@ -25,7 +25,7 @@ class Settings:
     writes_enabled: bool = False
     forced_dealer: str | None = None
     default_dealer: str | None = HOME_DEALER
-    segment_rows: int = 100_000
+    segment_rows: int = 250_000
 
     def __post_init__(self) -> None:
         if self.segment_rows < 1:
@@ -33,8 +33,8 @@ class Settings:
 
     def acting_dealer(self, party_number: Column | str) -> Column:
         """The forced dealer, else the row's own, else the default; null if there is none."""
-        forced, default = (F.lit(code or None) for code in (self.forced_dealer, self.default_dealer))
-        return F.coalesce(forced, blank_to_null(party_number), default)
+        choices = F.lit(self.forced_dealer), party_number, F.lit(self.default_dealer)
+        return F.coalesce(*map(blank_to_null, choices))
 
 
 READ_ONLY = Settings()

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
+
 from fleetdeed.registry import Registry
 from fleetdeed.schemas import ASSET_KEY, RECORD_KEY, REQUEST_KEY
 from fleetdeed.sources.snapshots import Change, Replace, Snapshot, SnapshotStore, Upsert
@@ -9,6 +11,11 @@ from fleetdeed.sources.snapshots import Change, Replace, Snapshot, SnapshotStore
 _KEYS = {"assets": ASSET_KEY, "records": RECORD_KEY, "requests": REQUEST_KEY}
 
 
+def registry_store(spark: SparkSession, folder: str) -> SnapshotStore:
+    """Where the registry snapshots of an output folder or a data folder are kept."""
+    return SnapshotStore(spark, f"{folder}/registry")
+
+
 def stored_registry(snapshot: Snapshot) -> Registry:
     """The registry as of a snapshot."""
     if "records" not in snapshot:

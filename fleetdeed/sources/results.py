@@ -71,6 +71,9 @@ class ResultFolder:
         """Write the rows under a fresh name, and return them as read back."""
         return self.read(self.write(base, rows, file_format, per), rows.schema, file_format)
 
-    def store_all(self, results: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Store several Parquet results at once."""
-        return side_by_side(self.spark, [partial(self.store, *item) for item in results.items()])
+    def store_all(
+        self, results: Mapping[str, DataFrame], file_format: str = "parquet"
+    ) -> list[DataFrame]:
+        """Store several results at once."""
+        stores = [partial(self.store, base, rows, file_format) for base, rows in results.items()]
+        return side_by_side(self.spark, stores)

@@ -1,27 +1,48 @@
 """The input tables of a data folder."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import TABLE_SCHEMAS
+from fleetdeed.sources.registry_store import registry_store, stored_registry
+from fleetdeed.sources.snapshots import Snapshot
+
+_REGISTRY_TABLES = {
+    "assets": "assets",
+    "ownership_records": "records",
+    "transfer_requests": "requests",
+}
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema."""
+    """Reads `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema.
+
+    If registry snapshots have been committed to the folder, the latest stands in for the three
+    registry tables. So jobs see the changes of any merge that had the data folder as its output.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in _REGISTRY_TABLES and self._snapshot.version:
+            return self._snapshot[_REGISTRY_TABLES[table]]
         path = f"{self.folder}/{table}.parquet"
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
+    @cached_property
+    def _snapshot(self) -> Snapshot:
+        return registry_store(self.spark, self.folder).latest()
+
     def registry(self) -> Registry:
         """The machines, ownership records and transfer requests."""
-        return Registry.load(self["assets"], self["ownership_records"], self["transfer_requests"])
+        if self._snapshot.version:
+            return stored_registry(self._snapshot)
+        return Registry.load(*(self[table] for table in _REGISTRY_TABLES))
 
     def master(self) -> MasterData:
         """The manufacturers, dealers and customer accounts."""

@@ -2,6 +2,6 @@
 
 Each `follow_*` function takes streaming DataFrames, such as those of `feeds.read_feed`, and starts
 a query. It stops when it has caught up, or runs on if given an `interval`. Starting it again with
-the same output folder continues where it left off. Repeated rows have no effect, and no row is
+the same store continues where it left off. Repeated rows have no effect, and no row is
 dropped for being late, so neither batch boundaries nor restarts change the result.
 """

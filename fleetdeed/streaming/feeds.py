@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators.joins import having_key
 from fleetdeed.schemas import TABLE_SCHEMAS
@@ -23,12 +23,6 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
-    """Start a query that keeps its progress in its output folder."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
-
-
 def follow(
     feed: DataFrame,
     store: SnapshotStore,
@@ -41,8 +35,9 @@ def follow(
         with temporary_tables(store.spark):
             load(batch)
 
-    writer = feed.writeStream.outputMode("update").foreachBatch(load_batch)
-    return start(writer, store.root, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = feed.writeStream.foreachBatch(load_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{store.root}/progress").start()
 
 
 class Arrivals(NamedTuple):

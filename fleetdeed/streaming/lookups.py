@@ -1,31 +1,30 @@
 """Looking up keys as they arrive, as a live worksheet formula does."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetdeed.functions.records import RECORD_FIELDS
 from fleetdeed.operators.key_lists import filled_cells
-from fleetdeed.operators.lookup import look_up
+from fleetdeed.operators.lookup import look_up_few
 from fleetdeed.registry import MasterData, Registry
-from fleetdeed.streaming.feeds import start
-
-_TEXT_COLUMNS = ["query_key", *RECORD_FIELDS, "note"]
+from fleetdeed.sources.scratch import materialize
+from fleetdeed.sources.snapshots import Append, SnapshotStore
+from fleetdeed.streaming.feeds import follow, new_arrivals
 
 
 def follow_lookups(
     cells: DataFrame,
+    store: SnapshotStore,
     registry: Registry,
     master: MasterData,
-    output_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving cell's result rows to a table. Every filled cell is a key."""
-    results = look_up(filled_cells(cells), registry, master).select("ordinal", *_TEXT_COLUMNS)
-    writer = results.writeStream.format("parquet").option("path", f"{output_dir}/results")
-    return start(writer, output_dir, interval)
+    """Append each arriving cell's rows to the table `results`. Every filled cell is a key."""
 
+    def load(batch: DataFrame) -> None:
+        parent = store.latest()
+        new_cells, high_water = new_arrivals(batch, "ordinal", parent, "results")
+        keys = materialize(filled_cells(new_cells).distinct())
+        results = look_up_few(keys, registry, master).drop("list_id")
+        store.commit(parent, {"results": Append(results)}, high_water=high_water)
 
-def stored_lookups(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The result rows of all batches that `follow_lookups` has completed."""
-    schema = ", ".join(["ordinal bigint", *(f"{name} string" for name in _TEXT_COLUMNS)])
-    return spark.read.schema(schema).parquet(f"{output_dir}/results")
+    return follow(cells, store, load, interval)

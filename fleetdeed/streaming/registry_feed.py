@@ -60,7 +60,7 @@ def load_increment(
     A command that first arrives after a later one was loaded can't take its place in the order any
     more. It is refused as STALE_COMMAND, and not lost.
     """
-    _require_writes(settings)
+    require_writes(settings)
     parent = store.latest()
     registry = stored_registry(parent)
     raw_commands, high_water = new_arrivals(raw_commands, "seq", parent, "outcomes")
@@ -90,7 +90,7 @@ def follow_commands(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Apply arriving commands to a seeded store. First deliveries must come in seq order."""
-    _require_writes(settings)
+    require_writes(settings)
     return follow(
         commands, store, lambda batch: load_increment(store, batch, master, settings), interval
     )
@@ -107,7 +107,7 @@ def follow_journal(
 
     An entry's id is its command's seq, so a store can follow a journal or commands, but not both.
     """
-    _require_writes(settings)
+    require_writes(settings)
 
     def load(batch: DataFrame) -> None:
         load_increment(store, entry_commands(batch), master, settings, check_callers=False)
@@ -115,8 +115,8 @@ def follow_journal(
     return follow(entries, store, load, interval)
 
 
-def _require_writes(settings: Settings) -> None:
-    """Refusing commands one by one would mark them as loaded, and lose them for a later run."""
+def require_writes(settings: Settings) -> None:
+    """Fail unless writes are on. Refusing single commands would count them as loaded for good."""
     if not settings.writes_enabled:
         raise PermissionError("Loading commands needs Settings(writes_enabled=True).")
 

@@ -6,16 +6,15 @@ from pathlib import Path
 import pytest
 
 from fleetdeed.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy import messy_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
@@ -34,6 +33,12 @@ def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    """Small random tables full of colliding keys and odd values."""
+    return messy_folder(tmp_path_factory.mktemp("messy"))
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options until the end of the test."""
