@@ -41,26 +41,23 @@ def decide(openings: DataFrame, commands: DataFrame, generation: int) -> DataFra
     """Each command with the fields of its `Verdict`.
 
     A command that `ends_segment` also gets a `handover`: the parts of the machine's claims after
-    it, each null if the segment left it as it was.
+    it, each null if the segment left it alone.
     """
     carried = commands.columns
     verdict_schema = StructType.fromDDL(_VERDICT)
     verdict_type = to_arrow_type(verdict_schema)
 
     def decide_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = machine = opening_claims = None
+        current = segment = None
         for batch in batches:
             places, verdicts = [], []
             rows = zip(_events(batch), _values(batch["ends_segment"]))
-            for place, ((segment, event), ends_segment) in enumerate(rows):
-                if segment != current:
-                    current, machine, opening_claims = segment, Machine(), None
-                if ends_segment is not None and opening_claims is None:
-                    opening_claims = machine.claims()
-                if verdict := machine.take(event):
-                    handover = _changed(opening_claims, machine.claims()) if ends_segment else None
+            for place, ((key, event), ends_segment) in enumerate(rows):
+                if key != current:
+                    current, segment = key, _Segment()
+                if verdict := segment.take(event, ends_segment):
                     places.append(place)
-                    verdicts.append((*verdict, handover))
+                    verdicts.append(verdict)
             decided = batch.select(carried).take(pa.array(places, pa.int32()))
             columns = decided.columns + pa.array(verdicts, verdict_type).flatten()
             yield pa.record_batch(columns, carried + verdict_schema.names)
@@ -87,8 +84,32 @@ def decide_until_stable(openings: DataFrame, commands: DataFrame, generation: in
     return _over_sorted_events(retry_partition, schema, openings, commands, generation)
 
 
-def _changed(before: list, after: list) -> list:
-    return [None if new == old else new for old, new in zip(before, after)]
+class _Segment:
+    """Decides the events of one segment, and notes what a cut one does to the machine's claims."""
+
+    def __init__(self) -> None:
+        self._machine = Machine()
+        self._opening = None
+        self._gained_owner = self._gained_request = False
+
+    def take(self, event: Event, ends_segment: bool | None) -> tuple | None:
+        """A command's verdict followed by its handover; None for a row of the opening."""
+        if ends_segment is None:
+            verdict = self._machine.take(event)
+            return verdict and (*verdict, None)
+        self._opening = self._opening or self._machine.claims()
+        verdict = self._machine.take(event)
+        self._gained_owner |= any(record.owning for record in verdict.changed_records)
+        self._gained_request |= verdict.record_status == "PENDING"
+        return *verdict, self._handover() if ends_segment else None
+
+    def _handover(self) -> list:
+        # A part that filled and emptied again wasn't left alone: it may well end empty anyhow.
+        gains = self._gained_owner, self._gained_request
+        return [
+            part if part != opening or (gained and not any(part)) else None
+            for opening, part, gained in zip(self._opening, self._machine.claims(), gains)
+        ]
 
 
 def _retry(events: Iterator[Event]) -> Iterator[tuple]:

@@ -7,6 +7,7 @@ import pytest
 
 from fleetdeed.session import build_session
 from tests.messy import messy_folder
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,12 @@ def messy_dir(tmp_path_factory) -> str:
     return messy_folder(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without rows."""
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options until the end of the test."""

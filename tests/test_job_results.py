@@ -9,7 +9,7 @@ import pytest
 from fleetdeed.plans import sql
 from fleetdeed.plans.catalog import JOBS
 from tests import expected
-from tests.support import assert_same_rows, data_folder, picked, rows_of, stated_rows
+from tests.support import assert_same_rows, picked, rows_of, stated_rows
 
 STATED = [name for name in JOBS if Path(sql.__file__).with_name(f"{name}.sql").exists()]
 COMMAND_JOBS = [
@@ -29,11 +29,6 @@ SHEET_JOBS = ["batch_add_update", "rerun_add_update", "annotate_rows", "write_ta
 command_results, sheet_results = cache(expected.command_results), cache(expected.sheet_results)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
