@@ -12,7 +12,7 @@ from fleetdeed.operators.search import search_once
 from fleetdeed.operators.search_requests import PROPERTIES
 from fleetdeed.plans.catalog import JOBS
 from fleetdeed.session import build_session
-from fleetdeed.settings import HOME_DEALER, Settings
+from fleetdeed.settings import HOME_DEALER, Settings, WritesDisabledError
 from fleetdeed.sources.registry_store import registry_store
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import temporary_tables
@@ -39,7 +39,10 @@ _OPTION_TYPES = {str: str, int: int, date: date.fromisoformat, datetime: datetim
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
     args = _parser().parse_args(argv)
-    args.action(args)
+    try:
+        args.action(args)
+    except WritesDisabledError as error:
+        raise SystemExit("This changes the stored registry. Pass --enable-writes.") from error
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -79,10 +82,7 @@ def _search(args: argparse.Namespace) -> None:
 
 
 def _follow(args: argparse.Namespace) -> None:
-    try:
-        _start_stream(build_session(args.master), args).awaitTermination()
-    except PermissionError as error:
-        raise SystemExit("This stream changes the registry. Pass --enable-writes.") from error
+    _start_stream(build_session(args.master), args).awaitTermination()
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -102,7 +102,7 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQue
         case "receipts":
             return reply_log.follow_receipts(*feeds, store, interval)
 
-    registry_feed.require_writes(settings)
+    settings.require_writes()
     store = registry_store(spark, args.output)
     registry_feed.seed(store, tables.registry(), with_inbox=True)
     follow = {"commands": registry_feed.follow_commands, "journal": registry_feed.follow_journal}

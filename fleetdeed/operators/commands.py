@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.text import all_labels, first_label, tidy_field, trimmed
-from fleetdeed.operators.ordering import without_copies
+from fleetdeed.operators.ordering import first_per_key
 from fleetdeed.schemas import METADATA_FIELDS, NAME_FIELDS, UPSERT_FIELDS
 from fleetdeed.settings import READ_ONLY, Settings
 
@@ -30,7 +30,7 @@ def normalize(raw_commands: DataFrame, settings: Settings = READ_ONLY) -> DataFr
     tidy = raw_commands.select("seq", "ts", *(value.alias(name) for name, value in values.items()))
     generated_id = F.concat_ws("-", F.lit("seq"), "seq", F.hex(F.xxhash64("seq")))
     tracking_id = F.coalesce("tracking_id", generated_id)
-    return without_copies(tidy, "seq").withColumn("tracking_id", tracking_id)
+    return first_per_key(tidy, ["seq"]).withColumn("tracking_id", tracking_id)
 
 
 def request_bodies(commands: DataFrame) -> DataFrame:

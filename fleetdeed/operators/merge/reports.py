@@ -11,11 +11,9 @@ from fleetdeed.operators.validation import invalid_only, status_code
 from fleetdeed.schemas import ASSET_KEY, METADATA_FIELDS, NAME_FIELDS, RECORD_KEY
 
 
-def outcomes(checked: DataFrame, effects: DataFrame | None, *carried: str) -> DataFrame:
-    """Exactly one outcome for each checked command. Without effects, none may be valid."""
-    rows = invalid_only(checked).withColumn("record_status", F.lit(None).cast("string"))
-    if effects is not None:
-        rows = rows.unionByName(effects.select(*rows.columns))
+def outcomes(checked: DataFrame, effects: DataFrame, *carried: str) -> DataFrame:
+    """Exactly one outcome for each checked command: its fault, or else its effect."""
+    rows = invalid_only(checked).unionByName(effects, allowMissingColumns=True)
     return rows.select(
         *carried, "outcome", status_code().alias("status_code"), "record_status", "error_code"
     )

@@ -44,11 +44,14 @@ def split_busy(commands: DataFrame, segment_rows: int) -> tuple[DataFrame, DataF
     """
     uncut = {"segment": F.lit(0), "ends_segment": F.lit(None).cast("boolean")}
     sizes = commands.groupBy(*ASSET_KEY).count()
-    busy = sizes.where(F.col("count") > segment_rows).drop("count")
-    if busy.isEmpty():
+    largest = sizes.agg(F.max("count")).first()[0]
+    if largest is None:
+        # Rows that are known to be none spare every join its scan of the registry.
+        return commands.limit(0).withColumns(uncut), None
+    if largest <= segment_rows:
         return commands.withColumns(uncut), None
 
-    busy = materialize(busy)
+    busy = materialize(sizes.where(F.col("count") > segment_rows).drop("count"))
     position = F.col("position")
     cut = {
         "segment": F.floor((position - 1) / segment_rows).cast("int"),

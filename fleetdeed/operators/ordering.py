@@ -64,15 +64,15 @@ def number_rows(
     return running(rows, by, order, **{name: (F.sum, F.lit(1))})
 
 
-def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per id, where rows with the same id are copies of each other.
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each key. Without an order, rows with the same key must be copies.
 
-    Spark keeps one row per id in each task before it shuffles, so a flood of copies does no harm.
+    Spark keeps one row per key in each task before it shuffles, so a flood of copies does no harm.
     This is faster on wide rows than `dropDuplicates`, and unlike `distinct` it reads only the
     columns that are used later.
     """
-    copy_no = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
-    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*(order or key)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def sequenced(rows: DataFrame, order: Order, name: str = "seq") -> DataFrame:

@@ -24,7 +24,7 @@ from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.snapshots import Replace
 from fleetdeed.sources.tables import Tables
-from fleetdeed.streaming.registry_feed import load_increment, require_writes, seed
+from fleetdeed.streaming.registry_feed import load_increment, seed
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,8 @@ def run_commands(
     `quarantine` of invalid commands. With writes off, these three are stored without a snapshot.
     """
     results = ResultFolder(raw_commands.sparkSession, output_dir)
+    store = registry_store(results.spark, results.path)
+    parent = store.latest()
     checked = materialize(screen(normalize(raw_commands, settings), master, settings))
     effects = replay(registry, valid_only(checked), settings)
     outcomes = reports.outcomes(checked, effects, "seq", "op", "tracking_id")
@@ -59,9 +61,16 @@ def run_commands(
     }
     if not settings.writes_enabled:
         return CommandRun(registry, results.store_all(outputs)[0], effects)
-    alongside = {table: Replace(rows) for table, rows in outputs.items()}
-    store = registry_store(results.spark, results.path)
-    snapshot = commit_registry(store, merge(registry, effects), alongside)
+
+    # With the highest seq on record, a stream that follows on won't apply these commands again.
+    highest = F.greatest(F.max("seq"), F.lit(parent.progress.get("high_water")))
+    snapshot = commit_registry(
+        store,
+        parent,
+        merge(registry, effects),
+        {table: Replace(rows) for table, rows in outputs.items()},
+        high_water=checked.agg(highest).first()[0],
+    )
     return CommandRun(stored_registry(snapshot), snapshot["outcomes"], effects)
 
 
@@ -155,7 +164,7 @@ def load_in_increments(
     """
     tables = Tables(spark, data_dir)
     store = registry_store(spark, ResultFolder(spark, output_dir).path)
-    require_writes(settings)
+    settings.require_writes()
     seed(store, tables.registry())
     for commands in consecutive_ranges(tables["commands"], "seq", increments):
         load_increment(store, commands, tables.master(), settings)

@@ -43,12 +43,13 @@ def run_sheets(
     couldn't run.
     """
     folder = ResultFolder(sheet_rows.sparkSession, output_dir)
+    store = registry_store(folder.spark, folder.path)
+    parent = store.latest()
     results, effects = _submit(sheets.bind_rows(sheet_rows), registry, master, settings)
     results = results.withColumn("first_outcome", F.col("outcome"))
     if settings.writes_enabled:
-        store = registry_store(folder.spark, folder.path)
-        snapshot = commit_registry(store, merge(registry, effects), {"results": Replace(results)})
-        results = snapshot["results"]
+        merged = merge(registry, effects)
+        results = commit_registry(store, parent, merged, {"results": Replace(results)})["results"]
     _hand_back(folder, sheet_rows, results)
     return results
 
@@ -95,8 +96,9 @@ def rerun_add_update(
 ) -> DataFrame:
     """Run the sheets and then their failed rows again, which a later row may have made possible."""
     tables, output_dir = Tables(spark, data_dir), ResultFolder(spark, output_dir).path
-    _run(tables, output_dir, settings)
-    results = rerun_sheets(tables["sheet_rows"], tables.master(), output_dir, settings)
+    results = _run(tables, output_dir, settings)
+    if settings.writes_enabled:
+        results = rerun_sheets(tables["sheet_rows"], tables.master(), output_dir, settings)
     return results.select(*ROW_KEY, "first_outcome", "outcome", "error_code")
 
 

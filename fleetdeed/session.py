@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A reply that names a JSON member twice is still read.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A merge has more generated stages than the default cache holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building wide plans.
@@ -24,5 +26,6 @@ def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("fleetdeed").config(map={**RECOMMENDED, **(options or {})})
+    builder = SparkSession.builder.appName("fleetdeed")
+    builder = builder.config(map={**RECOMMENDED, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,6 +10,10 @@ from fleetdeed.functions.text import blank_to_null
 HOME_DEALER = "D000"
 
 
+class WritesDisabledError(PermissionError):
+    """A load that has no use without writes was started with writes off."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """How searches and commands are run.
@@ -31,6 +35,11 @@ class Settings:
         if self.segment_rows < 1:
             raise ValueError("segment_rows must be at least 1")
 
+    def require_writes(self) -> None:
+        """Fail unless writes are on: for loads that would count refused commands as done."""
+        if not self.writes_enabled:
+            raise WritesDisabledError("Loading commands needs Settings(writes_enabled=True).")
+
     def acting_dealer(self, party_number: Column | str) -> Column:
         """The forced dealer, else the row's own, else the default; null if there is none."""
         choices = F.lit(self.forced_dealer), party_number, F.lit(self.default_dealer)

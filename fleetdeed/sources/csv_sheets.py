@@ -7,7 +7,7 @@ from fleetdeed.operators.joins import skew_join
 from fleetdeed.sources.results import SPREADSHEET_CSV
 from fleetdeed.sources.scratch import materialize
 
-_USUAL_WIDTH = 32
+_USUAL_ROOM = 32
 
 
 def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,10 +18,11 @@ def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
     its path. Empty lines aren't rows. Cells can hold line breaks, so a file is streamed by one
     task; its rows are spread again by whatever shuffles them next.
     """
-    rows = _read_cells(spark, folder, _USUAL_WIDTH)
-    width = rows.agg(F.max("width")).first()[0] or 0
-    if width > _USUAL_WIDTH:
-        rows = _read_cells(spark, folder, width)
+    room = _USUAL_ROOM
+    rows = _read_cells(spark, folder, room)
+    while not rows.where(F.isnull("cells")).isEmpty():
+        room *= 4
+        rows = _read_cells(spark, folder, room)
 
     starts = rows.groupBy("file").agg(F.min("line").alias("first_line"))
     number = F.regexp_extract("file", r"/(-?\d+)\.[^./]*$", 1).try_cast("bigint")
@@ -33,19 +34,26 @@ def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_cells(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """Rows cut or padded to a width, with their true `width` where it differs."""
-    names = [f"cell_{place}" for place in range(width)]
-    schema = ", ".join(f"{name} string" for name in (*names, "ragged_row"))
-    rows = spark.read.options(**SPREADSHEET_CSV).csv(
-        folder, schema, columnNameOfCorruptRecord="ragged_row", pathGlobFilter="*.[cC][sS][vV]"
+def _read_cells(spark: SparkSession, folder: str, room: int) -> DataFrame:
+    """The rows with fewer than `room` cells, and null `cells` for the others.
+
+    No such row fits the schema, so Spark also hands over its raw text, which shows its true width.
+    """
+    names = [f"cell_{place}" for place in range(room)]
+    schema = ", ".join(f"{name} string" for name in (*names, "raw"))
+    # Left to guess the line ending, the reader would be misled by a line break in a header cell.
+    rows = spark.read.options(**SPREADSHEET_CSV, lineSep="\n").csv(
+        folder, schema, columnNameOfCorruptRecord="raw", pathGlobFilter="*.[cC][sS][vV]"
     )
-    separators = F.regexp_replace("ragged_row", '"[^"]*"|[^,"]+', "")
+    width = F.length(F.regexp_replace("raw", r'(?<![^,])(?:"[^"]*")++|[^,]+', "")) + 1
+    cells, size = F.array(*names), F.col("width")
+    last = F.element_at(cells, size)
+    unquoted_cr = F.when(F.col("raw").rlike(r'"\r?\n?\z'), "").otherwise("\r")
+    exact = F.array_append(F.slice(cells, 1, size - 1), F.rtrim(last, unquoted_cr))
     return materialize(
-        rows.select(
+        rows.withColumn("width", width).select(
             F.col("_metadata.file_path").alias("file"),
             F.monotonically_increasing_id().alias("line"),
-            F.array(*names).alias("cells"),
-            (F.length(separators) + 1).alias("width"),
+            F.when(size < room, exact).alias("cells"),
         )
     )

@@ -14,12 +14,6 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> set[str]:
-        """The names of the files and folders directly inside."""
-        if not self._fs.exists(self._root):
-            return set()
-        return {entry.getPath().getName() for entry in self._fs.listStatus(self._root)}
-
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))

@@ -9,6 +9,8 @@ from fleetdeed.schemas import ASSET_KEY, RECORD_KEY, REQUEST_KEY
 from fleetdeed.sources.snapshots import Change, Replace, Snapshot, SnapshotStore, Upsert
 
 _KEYS = {"assets": ASSET_KEY, "records": RECORD_KEY, "requests": REQUEST_KEY}
+# These describe one state of the registry, so a commit that doesn't renew them leaves them out.
+_OUTDATED = dict.fromkeys(("inbox", "tally"))
 
 
 def registry_store(spark: SparkSession, folder: str) -> SnapshotStore:
@@ -24,13 +26,16 @@ def stored_registry(snapshot: Snapshot) -> Registry:
 
 
 def commit_registry(
-    store: SnapshotStore, registry: Registry, alongside: Mapping[str, Change] | None = None
+    store: SnapshotStore,
+    parent: Snapshot,
+    registry: Registry,
+    alongside: Mapping[str, Change],
+    **progress: int | None,
 ) -> Snapshot:
     """Store a whole registry as the next snapshot, together with other tables' changes."""
     changes = {table: Replace(getattr(registry, table)) for table in _KEYS}
-    return store.commit(
-        store.latest(), changes | dict(alongside or {}), generation=registry.generation
-    )
+    progress["generation"] = registry.generation
+    return store.commit(parent, {**_OUTDATED, **changes, **alongside}, **progress)
 
 
 def commit_touched(
@@ -42,6 +47,5 @@ def commit_touched(
 ) -> Snapshot:
     """Store just the rows that a merge added or changed, on top of the parent's registry."""
     changes = {table: Upsert(getattr(touched, table), key) for table, key in _KEYS.items()}
-    return store.commit(
-        parent, changes | dict(alongside), generation=touched.generation, **progress
-    )
+    progress["generation"] = touched.generation
+    return store.commit(parent, {**_OUTDATED, **changes, **alongside}, **progress)

@@ -6,20 +6,23 @@ changed or removed, and earlier snapshots stay readable. A store has one writer
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetdeed.operators.joins import replace_rows
+from fleetdeed.operators.ordering import first_per_key
 from fleetdeed.sources.files import Folder
 from fleetdeed.sources.results import side_by_side
 
-# Upserts gather in a patch beside their table, which is rewritten only after this many.
-UPSERTS_PER_REWRITE = 32
+# A table's appends are gathered into one folder, and its upserts written into it, after this many.
+CHANGES_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
@@ -49,13 +52,13 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class _Layout:
-    """Where a table's rows are: in `parts`, except for keys that `patch` holds."""
+    """Where a table's rows are: in `parts`, except for keys in `patches`, where the last wins."""
 
     schema: dict
     parts: Sequence[str]
+    recent_appends: int = 0
     key: Sequence[str] = ()
-    patch: str | None = None
-    upserts: int = 0
+    patches: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -74,24 +77,34 @@ class Snapshot:
     def __getitem__(self, table: str) -> DataFrame:
         layout = self.layouts[table]
         rows = self._read(layout, layout.parts)
-        if layout.patch is None:
+        if not layout.patches:
             return rows
-        return replace_rows(rows, self._read(layout, [layout.patch]), layout.key)
+        replaced = self._read(layout, layout.patches).select(*layout.key)
+        return self._patched(layout).unionByName(rows.join(replaced, [*layout.key], "left_anti"))
 
     def plan(self, table: str, change: Change, part: str) -> tuple[DataFrame, _Layout]:
         """What to write to the folder `part` for a change, and the table's layout afterwards."""
         layout = self.layouts.get(table)
-        rewritten = _Layout(change.rows.schema.jsonValue(), [part])
         if layout is None or isinstance(change, Replace):
-            return change.rows, rewritten
-        if isinstance(change, Append):
-            return change.rows, replace(layout, parts=[*layout.parts, part])
-        if layout.upserts >= UPSERTS_PER_REWRITE:
-            return replace_rows(self[table], change.rows, change.key), rewritten
-        patch = change.rows
-        if layout.patch is not None:
-            patch = replace_rows(self._read(layout, [layout.patch]), patch, change.key)
-        return patch, replace(layout, key=change.key, patch=part, upserts=layout.upserts + 1)
+            return change.rows, _Layout(change.rows.schema.jsonValue(), [part])
+        if isinstance(change, Upsert):
+            if len(layout.patches) < CHANGES_PER_COMPACTION:
+                return change.rows, replace(layout, key=change.key, patches=[*layout.patches, part])
+            rewritten = replace_rows(self[table], change.rows, change.key)
+            return rewritten, _Layout(layout.schema, [part])
+        parts, recent = layout.parts, layout.recent_appends
+        if recent < CHANGES_PER_COMPACTION:
+            return change.rows, replace(layout, parts=[*parts, part], recent_appends=recent + 1)
+        gathered = change.rows.unionByName(self._read(layout, parts[-recent:]))
+        return gathered, replace(layout, parts=[*parts[:-recent], part], recent_appends=0)
+
+    def _patched(self, layout: _Layout) -> DataFrame:
+        patches = [self._read(layout, [patch]) for patch in layout.patches]
+        if len(patches) == 1:
+            return patches[0]
+        numbered = (rows.withColumn("_patch", F.lit(place)) for place, rows in enumerate(patches))
+        latest = first_per_key(reduce(DataFrame.union, numbered), layout.key, F.desc("_patch"))
+        return latest.drop("_patch")
 
     def _read(self, layout: _Layout, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(layout.schema))
@@ -107,9 +120,15 @@ class SnapshotStore:
         self._manifests = Folder(spark, f"{root}/manifests")
 
     def latest(self) -> Snapshot:
-        """The newest complete snapshot."""
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return self.at(max((int(name.removesuffix(".json")) for name in names), default=0))
+        """The newest complete snapshot. Versions have no gaps, so a few probes find it."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifests.has(f"{version}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return self.at(bisect_left(range(1, beyond), True, key=is_missing))
 
     def at(self, version: int) -> Snapshot:
         """The snapshot with this number."""
@@ -120,18 +139,22 @@ class SnapshotStore:
         return Snapshot(self.spark, self.root, version, manifest["progress"], layouts)
 
     def commit(
-        self, parent: Snapshot, changes: Mapping[str, Change], **progress: int | None
+        self, parent: Snapshot, changes: Mapping[str, Change | None], **progress: int | None
     ) -> Snapshot:
         """Publish the snapshot that follows `parent`. What isn't named carries over.
 
-        Raises FileExistsError if another commit has followed `parent` already.
+        A table whose change is None is left out of it. Raises FileExistsError if another commit has
+        followed `parent` already.
         """
         version = parent.version + 1
         folder = f"tables/{version}-{uuid4().hex}"
         layouts, parts = dict(parent.layouts), {}
         for table, change in changes.items():
             part = f"{folder}/{table}"
-            parts[part], layouts[table] = parent.plan(table, change, part)
+            if change is None:
+                layouts.pop(table, None)
+            else:
+                parts[part], layouts[table] = parent.plan(table, change, part)
         self.write_parts(parts)
 
         progress = {**parent.progress, **progress}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetdeed.operators.joins import having_key
+from fleetdeed.operators.joins import having_key, lacking_key
 from fleetdeed.schemas import TABLE_SCHEMAS
 from fleetdeed.sources.scratch import temporary_tables
 from fleetdeed.sources.snapshots import Snapshot, SnapshotStore
@@ -61,4 +61,4 @@ def new_arrivals(batch: DataFrame, id_column: str, snapshot: Snapshot, log: str)
         return Arrivals(batch, highest)
     logged = snapshot[log].select(id_column).where(F.col(id_column) >= lowest)
     repeated = having_key(logged, batch.where(F.col(id_column) <= mark), [id_column])
-    return Arrivals(batch.join(repeated, id_column, "left_anti"), max(mark, highest))
+    return Arrivals(lacking_key(batch, repeated, [id_column]), max(mark, highest))

@@ -39,13 +39,17 @@ INBOX_COLUMNS = [
 
 
 def seed(store: SnapshotStore, registry: Registry, with_inbox: bool = False) -> Snapshot:
-    """Store the registry as the first snapshot, unless the store already has one."""
+    """Store the registry as the first snapshot, unless the store already holds one.
+
+    `with_inbox` adds the transfer inbox, which every later increment then keeps current.
+    """
     latest = store.latest()
-    if latest.version:
-        return latest
-    registry = replace(registry, assets=with_factory_values(registry.assets))
-    alongside = {"inbox": Replace(_inbox(registry))} if with_inbox else {}
-    return commit_registry(store, registry, alongside)
+    if not latest.version:
+        registry = replace(registry, assets=with_factory_values(registry.assets))
+        latest = commit_registry(store, latest, registry, {})
+    if with_inbox and "inbox" not in latest:
+        latest = store.commit(latest, {"inbox": Replace(_inbox(stored_registry(latest)))})
+    return latest
 
 
 def load_increment(
@@ -55,17 +59,17 @@ def load_increment(
     settings: Settings = READ_ONLY,
     check_callers: bool = True,
 ) -> Snapshot:
-    """Apply the commands that the store hasn't seen to its registry. With none, commit nothing.
+    """Apply the commands that the store hasn't seen to its registry. Repeats change nothing.
 
     A command that first arrives after a later one was loaded can't take its place in the order any
     more. It is refused as STALE_COMMAND, and not lost.
     """
-    require_writes(settings)
+    settings.require_writes()
     parent = store.latest()
     registry = stored_registry(parent)
     raw_commands, high_water = new_arrivals(raw_commands, "seq", parent, "outcomes")
     mark = parent.progress.get("high_water")
-    if high_water == mark and raw_commands.isEmpty():
+    if "outcomes" in parent and high_water == mark and raw_commands.isEmpty():
         return parent
 
     with temporary_tables(store.spark):
@@ -90,7 +94,7 @@ def follow_commands(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Apply arriving commands to a seeded store. First deliveries must come in seq order."""
-    require_writes(settings)
+    settings.require_writes()
     return follow(
         commands, store, lambda batch: load_increment(store, batch, master, settings), interval
     )
@@ -107,7 +111,7 @@ def follow_journal(
 
     An entry's id is its command's seq, so a store can follow a journal or commands, but not both.
     """
-    require_writes(settings)
+    settings.require_writes()
 
     def load(batch: DataFrame) -> None:
         load_increment(store, entry_commands(batch), master, settings, check_callers=False)
@@ -115,12 +119,6 @@ def follow_journal(
     return follow(entries, store, load, interval)
 
 
-def require_writes(settings: Settings) -> None:
-    """Fail unless writes are on. Refusing single commands would count them as loaded for good."""
-    if not settings.writes_enabled:
-        raise PermissionError("Loading commands needs Settings(writes_enabled=True).")
-
-
 def _refuse_stale(checked: DataFrame, high_water: int | None) -> DataFrame:
     stale = (F.col("outcome") == "VALID") & (F.col("seq") <= F.lit(high_water))
     refusal = {"outcome": "FAILED", "error_code": "STALE_COMMAND"}

@@ -15,10 +15,10 @@ from fleetdeed.operators.components import component_roots
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.operators.ordering import (
     consecutive_ranges,
+    first_per_key,
     number_rows,
     running,
     sequenced,
-    without_copies,
 )
 from fleetdeed.plans.catalog import JOBS
 from tests.support import tuples_of
@@ -90,7 +90,7 @@ def test_one_key_that_asks_for_a_whole_fleet_is_split(spark, lopsided, tiny_dir)
 
 
 def test_copies_are_dropped_before_the_shuffle(lopsided):
-    single = without_copies(lopsided.select("key", (F.col("key") * 2).alias("value")), "key")
+    single = first_per_key(lopsided.select("key", (F.col("key") * 2).alias("value")), ["key"])
     assert single.count() == 20_001
     assert any("GroupLimit" in line and "Partial" in line for line in plan_of(single).splitlines())
 
