@@ -2,5 +2,5 @@
 
 Every model is a table of counts per *context*, such as "model RB170" or "dealer D007". That makes
 training one aggregation and predicting a few joins, at any size. It also lets a row's own label be
-subtracted exactly, so each prediction is a held-out one, and its quality can be taken at face value.
+subtracted exactly, so each prediction is a held-out one and its measured quality is honest.
 """

@@ -63,7 +63,7 @@ def _is_settled(links: DataFrame) -> bool:
 def _contracted(edges: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges by one star per component within the batch."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = pc.unique(pa.concat_arrays(batch.columns)).sort()
             left, right = (pc.index_in(column, ids).to_numpy() for column in batch.columns)
@@ -77,4 +77,4 @@ def _contracted(edges: DataFrame) -> DataFrame:
             yield pa.record_batch([ids.take(nodes), ids.take(parent[nodes])], batch.schema.names)
 
     links = _oriented(edges)
-    return materialize(links.mapInArrow(contract, links.schema))
+    return materialize(links.mapInArrow(local_stars, links.schema))

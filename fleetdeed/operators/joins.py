@@ -22,7 +22,7 @@ def skew_join(
 
     Inner joins split either side, and other joins the left one, so keep their right side unique.
     """
-    route = F.xxhash64(*on)
+    route = F.hash(*on)
     routed = left.withColumn("_route", route)
     return routed.join(right.withColumn("_route", route), ["_route", *on], how).drop("_route")
 

@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 from fleetdeed.functions.fields import can_create_record
 from fleetdeed.operators.merge import rules
 from fleetdeed.operators.merge.rules import Event, Machine
-from fleetdeed.schemas import ASSET_KEY
 
 # These two modules travel with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(rules)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEGMENT_KEY = [*ASSET_KEY, "segment"]
+# The serial leads, because a sort is fastest when its first column tells most rows apart.
+SEGMENT_KEY = ["serial_number", "make_code", "segment"]
 
 _RECORDS = """array<struct<dealer_code string, dcn string, ccid string, ownership_type string,
     status string, owned_since bigint, was_owning boolean>>"""

@@ -47,8 +47,7 @@ def match_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
         .where(stored("first_field").isNotNull())
         .withColumn("first_key", key("first_field"))
     )
-    candidates = skew_join(offered, asked, ["first_key"])
-    candidates = candidates.withColumn("second_key", key("second_field"))
+    candidates = offered.join(asked, "first_key").withColumn("second_key", key("second_field"))
 
     # The keys are hashes of folded text, so the terms themselves have the last word.
     return (

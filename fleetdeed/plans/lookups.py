@@ -110,8 +110,8 @@ def write_results(
 ) -> DataFrame:
     """Export lookup results as CSV sheets, and count what can be read back from each.
 
-    One sheet is written for each entry of `kinds`. A repeated kind gets a numbered name, as it would
-    in a later run, so nothing that a user may be working with is overwritten.
+    One sheet is written for each entry of `kinds`. A repeated kind gets a numbered name, as it
+    would in a later run, so nothing that a user may be working with is overwritten.
     """
     tables = Tables(spark, data_dir)
     results = ResultFolder(spark, output_dir)

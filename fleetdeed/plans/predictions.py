@@ -67,7 +67,7 @@ def predict_transfer_approval(
     output_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """How likely each recent transfer request is to be approved, so claimants know which to chase."""
+    """How likely each recent transfer request is to be approved, to know which ones to chase."""
     tables = Tables(spark, data_dir)
     inputs = tables["transfer_requests"], tables["assets"], cutoff
     model = propensities.train_approval(*inputs)

@@ -21,7 +21,8 @@ SELECT request_id, position,
        if(holder OR 'ownership.ccid' IN paths, ccid, NULL) AS ccid,
        if(holder OR 'ownership.ccidName' IN paths, ccid_name, NULL) AS ccid_name,
        if(link OR link_path || '.dcnOwnershipType' IN paths
-          OR link_path || '.dcnOwnershipType.code' IN paths, ownership_type, NULL) AS ownership_type,
+          OR link_path || '.dcnOwnershipType.code' IN paths, ownership_type, NULL)
+           AS ownership_type,
        if(link OR link_path || '.dcnRelationStatus' IN paths
           OR link_path || '.dcnRelationStatus.code' IN paths, status, NULL) AS status
 FROM batch_search JOIN chosen USING (request_id)

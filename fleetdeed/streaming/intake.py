@@ -1,7 +1,7 @@
 """Screening an arriving command feed before it reaches the registry.
 
-The store holds `accepted`, the valid commands with their late flag; `quarantine`, the others as they
-were sent; `counts` per dealer and error code; and, as working state, `seen` and `newest`.
+The store holds `accepted`, the valid commands with their late flag; `quarantine`, the others as
+they were sent; `counts` per dealer and error code; and, as working state, `seen` and `newest`.
 """
 
 from pyspark.sql import DataFrame

@@ -1,6 +1,6 @@
 """Keeping a stored registry current from commands or journal entries, increment by increment.
 
-Beside the registry's three tables, the store holds `outcomes`, with one row per command ever loaded,
+Beside the registry's three tables, the store holds `outcomes`, with one row per loaded command,
 `quarantine`, with the invalid ones as they were sent, and optionally the dealers' transfer `inbox`.
 An increment writes only the rows that it changes, and commits all of these tables together.
 """

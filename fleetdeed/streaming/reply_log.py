@@ -33,7 +33,8 @@ def load_failures(store: SnapshotStore, replies: DataFrame) -> Snapshot:
     hours = traffic.hourly_failures(replies)
     if "hours" in parent:
         totals = [F.sum(name).alias(name) for name in hours.columns if name not in key]
-        hours = hours.unionByName(having_key(parent["hours"], hours, key)).groupBy(*key).agg(*totals)
+        earlier = having_key(parent["hours"], hours, key)
+        hours = hours.unionByName(earlier).groupBy(*key).agg(*totals)
     changes = {"hours": Upsert(hours, key), "seen": Append(replies.select("reply_id"))}
     return store.commit(parent, changes, high_water=high_water)
 
@@ -65,7 +66,7 @@ def follow_receipts(
 
 
 def _load_receipts(store: SnapshotStore, events: DataFrame) -> Snapshot:
-    """Judge the batch's commands, and again those earlier ones that its replies may answer."""
+    """Match the batch's commands, and again those earlier ones that its replies may answer."""
     parent = store.latest()
     sent = events.where(F.isnotnull("seq")).drop("reply_id", "status_code")
     answers = events.where(F.isnull("seq")).drop("seq")

@@ -20,10 +20,11 @@ YEARS = [None, "", "2006", "2019", "0000", "06", "２００６", "2006\n", " 199
 FIRMS = [None, "", "--", "AB", "Acme Plant Ltd", "ACME-PLANT ltd.", "Acme Plants Ltd", "Ácme Plant"]
 PROPERTIES = ["dcn", "serialNumber", "assetName", "makeCode"]
 PATHS = ["metadata", "metadata.makeInfo", "metadata.model", "ownership.ccid", "Ownership", "", None]
-HEADERS = ["Serial", " serial_NUMBER", "Make", "Make Code", "Dealer/Make", "D.C.N.", "Type", "Model"]
-HEADERS += ["Year", "P.F. Code", "Custom Name", "Result", "RESULT", "Notes", "", None]
-ODD_BODIES = [None, "", " ", "oops", "502 bad gateway", "null", "17", '"text"', "[]", "{}", "x" * 400]
-ODD_BODIES += ['{"ownershipRecords":[]} trailing', '{"data":{"ownershipRecords":[{', "1,2", "1],[2"]
+HEADERS = ["Serial", " serial_NUMBER", "Make", "Make Code", "Dealer/Make", "D.C.N.", "Type"]
+HEADERS += ["Model", "Year", "P.F. Code", "Custom Name", "Result", "RESULT", "Notes", "", None]
+ODD_BODIES = [None, "", " ", "oops", "502 bad gateway", "null", "17", '"text"', "[]", "{}"]
+ODD_BODIES += ["x" * 400, "1,2", "1],[2"]
+ODD_BODIES += ['{"ownershipRecords":[]} trailing', '{"data":{"ownershipRecords":[{']
 
 
 class _Dice(Random):
@@ -54,7 +55,7 @@ def messy_folder(folder: Path, seed: int = 0) -> str:
     keys = dice.sample([machine | account for machine in machines for account in accounts], 170)
     return data_folder(
         folder,
-        makes=[{"make_code": m, "make_name": m * 2, "strict_serial": m == "AA1"} for m in MAKES[:3]],
+        makes=[dict(make_code=m, make_name=m * 2, strict_serial=m == "AA1") for m in MAKES[:3]],
         dealers=_dealers(),
         dealer_customers=[_account(dice) | key for key in dice.sample(accounts, 18)],
         assets=[_asset(dice) | key for key in dice.sample(machines, 24)],
@@ -77,7 +78,8 @@ def _dealers() -> list[dict]:
     return [
         dict(dealer_code="D000", dealer_name="Nörth", entitled_principals=[None, "svc"])
         | {"dealer_makes": [None, *first]},
-        dict(dealer_code="D001", entitled_principals=["svc"], dealer_makes=shorthands(("AA", "BB2"))),
+        dict(dealer_code="D001", entitled_principals=["svc"])
+        | {"dealer_makes": shorthands(("AA", "BB2"))},
         dict(dealer_code="007", dealer_name="", entitled_principals=["svc", "svc"]),
         dict(dealer_code="D999"),
     ]

@@ -12,6 +12,7 @@ from tests.support import database, sql_rows
 METADATA = ("model", "model_year", "product_family_code", "product_family_name")
 NAMES = ("base_asset_name", "custom_asset_name")
 RECORD_KEY = ("make_code", "serial_number", "dealer_code", "dcn")
+RECORD_VALUES = ("ccid", "ownership_type", "status", *NAMES, "has_subscription")
 
 SHEETS_AS_COMMANDS = f"""
     SELECT row_number() OVER (ORDER BY sheet_id, row_no) AS seq, 'UPSERT' AS op,
@@ -140,7 +141,7 @@ class SerialRegistry:
 
         if target is None:
             target = {name: command[name] for name in RECORD_KEY}
-            target |= dict.fromkeys(("ccid", "ownership_type", "status", *NAMES, "has_subscription"))
+            target |= dict.fromkeys(RECORD_VALUES)
             records[dealer, command["dcn"]] = target
         others = [row for row in self._owners(command) if row is not target]
         rivals = [row for row in others if kind == "OWNED" and row["ccid"] != command["ccid"]]

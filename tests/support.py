@@ -24,7 +24,8 @@ def moment(**since_new_year: float) -> datetime:
 
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """An input table from dictionaries; the columns that they leave out are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def table(spark: SparkSession, name: str, rows: Rows) -> DataFrame:

@@ -5,7 +5,16 @@ from hypothesis import strategies as st
 
 from fleetdeed.operators.merge.rules import Event, Machine
 from fleetdeed.plans import merges
-from tests.small_network import ACCOUNTS, MACHINE, decision, expire, feed, network_folder, record, upsert
+from tests.small_network import (
+    ACCOUNTS,
+    MACHINE,
+    decision,
+    expire,
+    feed,
+    network_folder,
+    record,
+    upsert,
+)
 from tests.support import tuples_of
 
 HISTORY = [

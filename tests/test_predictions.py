@@ -5,7 +5,7 @@ import pytest
 from fleetdeed.plans import predictions
 from tests.support import data_folder, rows_of, sql_rows
 
-LABELLED_YEARS = "FROM assets WHERE regexp_full_match(model_year, '[0-9]{4}') AND model_year > '0000'"
+LABELLED_YEARS = "FROM assets WHERE model_year SIMILAR TO '[0-9]{4}' AND model_year <> '0000'"
 
 # For each job: its baseline's quality in SQL, and the worst quality that is accepted beside that.
 QUALITY = {
@@ -53,25 +53,25 @@ def test_the_model_holds_up_against_its_baseline(spark, sample_dir, tmp_path, na
 
 
 @pytest.mark.parametrize(
-    "name, table, condition, label, other",
+    "name, table, label, other",
     [
-        ("predict_product_family", "assets", "true", "product_family_code", "AAAA"),
-        ("estimate_model_year", "assets", "true", "model_year", "9999"),
-        ("subscription_propensity", "ownership_records", "status = 'ACTIVE'", "has_subscription", None),
-        ("predict_transfer_approval", "transfer_requests", "true", "request_state", "REJECTED"),
+        ("predict_product_family", "assets", "product_family_code", "AAAA"),
+        ("estimate_model_year", "assets", "model_year", "9999"),
+        ("subscription_propensity", "ownership_records", "has_subscription", None),
+        ("predict_transfer_approval", "transfer_requests", "request_state", "REJECTED"),
     ],
 )
 def test_changing_a_rows_label_leaves_its_prediction(
-    spark, messy_dir, tmp_path, name, table, condition, label, other
+    spark, messy_dir, tmp_path, name, table, label, other
 ):
-    inputs = {name: sql_rows(messy_dir, f"FROM {name}") for name in {"assets", table}}
+    inputs = {source: sql_rows(messy_dir, f"FROM {source}") for source in ("assets", table)}
     before = rows_of(getattr(predictions, name)(spark, messy_dir))
     key = [column for column in before[0] if column in inputs[table][0] and column != label]
 
     def prediction(rows: list[dict], row: dict) -> list:
         return [[*found.values()][-1] for found in rows if all(found[k] == row[k] for k in key)]
 
-    candidates = sql_rows(messy_dir, f"FROM {table} WHERE {condition} AND {label} IS NOT NULL")
+    candidates = sql_rows(messy_dir, f"FROM {table} WHERE {label} IS NOT NULL")
     chosen = next(row for row in candidates if row[label] != other and prediction(before, row))
     inputs[table] = [row | {label: other} if row == chosen else row for row in inputs[table]]
     after = rows_of(getattr(predictions, name)(spark, data_folder(tmp_path, **inputs)))

@@ -113,7 +113,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, scattered):
     edges = [*zip(chain, chain[1:]), *spokes, *spokes, ("loop", "loop"), ("é", "z")]
     roots = component_roots(spark.createDataFrame(edges, "a string, b string"))
 
-    wanted = dict.fromkeys(chain, "chain 000") | {node: "spoke 00" for pair in spokes for node in pair}
+    wanted = dict.fromkeys(chain, "chain 000")
+    wanted |= {node: "spoke 00" for pair in spokes for node in pair}
     wanted = {node: root for node, root in wanted.items() if node != root} | {"é": "z"}
     assert tuples_of(roots, "node", "root") == sorted(wanted.items())
 

@@ -26,7 +26,7 @@ def tables(spark, tmp_path_factory):
         for n, key in enumerate(keys)
     ]
     requests = [
-        {"serial_number": SERIAL, "party_number": "WEST", "response_attributes": ["ownership.ccid"]},
+        {"serial_number": SERIAL, "response_attributes": ["ownership.ccid"]},
         {"make_code": "AA1"},
     ]
     data_dir = network_folder(
@@ -56,7 +56,8 @@ def test_cleaning_removes_only_pasted_junk_and_is_idempotent(spark):
         (None, None),
     ]
     rows = spark.createDataFrame(cases, "raw string, wanted string")
-    for once, twice, wanted in rows.select(cleaned("raw"), cleaned(cleaned("raw")), "wanted").collect():
+    results = rows.select(cleaned("raw"), cleaned(cleaned("raw")), "wanted")
+    for once, twice, wanted in results.collect():
         assert once == twice == wanted
 
 
@@ -73,7 +74,10 @@ def test_a_bulk_lookup_stores_its_sheet_in_key_order_with_tally_and_errors(spark
         (14, "Loader", "c", ""),
     ]
     tally = spark.read.parquet(str(tmp_path / "Lookup Tally"))
-    assert tuples_of(tally, *tally.columns) == [(1, "serial", 3, 2, 1, 4), (2, "serial", 0, 0, 0, 0)]
+    assert tuples_of(tally, *tally.columns) == [
+        (1, "serial", 3, 2, 1, 4),
+        (2, "serial", 0, 0, 0, 0),
+    ]
     errors = spark.read.parquet(str(tmp_path / "List Errors"))
     assert tuples_of(errors, "list_id", "error_code") == [(2, "NO_KEYS")]
 
@@ -149,6 +153,7 @@ def test_stored_replies_hold_no_other_dealers_customer_number(spark, tables, tmp
     searches.assemble_records(spark, tables.folder, str(tmp_path), dealer="SOUTH")
     for name in ("Records", "Published Records"):
         links = [row["ownership"]["dealerAssociation"] for row in json_lines(tmp_path / name)]
-        assert {link["dealerCode"]: link.get("dcn") for link in links} == {"NORTH": None, "SOUTH": "c"}
+        shown = {link["dealerCode"]: link.get("dcn") for link in links}
+        assert shown == {"NORTH": None, "SOUTH": "c"}
     refused = [reply for reply in json_lines(tmp_path / "Replies") if "error" in reply]
     assert [(reply["request_id"], reply["status_code"]) for reply in refused] == [(1, 400)]

@@ -144,7 +144,8 @@ def test_drift_in_any_order(stream, tables):
     compared = stated_rows(tables.folder, "reconcile")
     wanted = sql_rows(tables.folder, "SELECT DISTINCT dealer_code FROM dealer_ledger")
     for dealer in wanted:
-        verdicts = [row["verdict"] for row in compared if row["dealer_code"] == dealer["dealer_code"]]
+        code = dealer["dealer_code"]
+        verdicts = [row["verdict"] for row in compared if row["dealer_code"] == code]
         for kind in ("MATCH", "DIFFERS", "LEDGER_ONLY", "REGISTRY_ONLY"):
             dealer[f"{kind.lower()}_count"] = verdicts.count(kind)
         dealer["drift_rate"] = 1 - dealer["match_count"] / len(verdicts) if verdicts else None
@@ -180,8 +181,9 @@ def test_receipts_whichever_side_comes_first(stream, tables):
                 and 0 <= (reply["ts"] - command["ts"]).total_seconds() <= 600
             ]
             last = statuses[-1] if statuses else None
-            receipt = "ACCEPTED" if last in range(200, 300) else "FAILED"
-            wanted.append((command["seq"], len(statuses), last, receipt if statuses else "UNANSWERED"))
+            failure = "FAILED" if statuses else "UNANSWERED"
+            receipt = "ACCEPTED" if last in range(200, 300) else failure
+            wanted.append((command["seq"], len(statuses), last, receipt))
     assert tuples_of(snapshot["receipts"], *snapshot["receipts"].columns) == sorted(wanted)
 
 

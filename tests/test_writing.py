@@ -40,7 +40,8 @@ def test_normalising_fills_tracking_ids_that_are_unique_and_repeatable(spark, me
     generated = [row["tracking_id"] for row in rows if row["tracking_id"] not in supplied]
 
     assert all(generated) and len(set(generated)) == len(generated)
-    blanked = [row | {"tracking_id": None} if row["tracking_id"] in generated else row for row in rows]
+    no_id = {"tracking_id": None}
+    blanked = [row | no_id if row["tracking_id"] in generated else row for row in rows]
     assert_same_rows(blanked, stated)
     assert_same_rows(commands.normalize_commands(spark, messy_dir), rows)
 
@@ -48,7 +49,7 @@ def test_normalising_fills_tracking_ids_that_are_unique_and_repeatable(spark, me
 def test_the_acting_dealer_follows_the_settings(spark, tmp_path):
     data_dir = network_folder(tmp_path, commands=feed(upsert("a"), upsert("a", party_number=" ")))
 
-    def dealers(**settings) -> list[tuple]:
+    def dealers(**settings) -> list[str]:
         result = commands.normalize_commands(spark, data_dir, Settings(**settings))
         return [row.dealer_code for row in result.orderBy("seq").collect()]
 
@@ -126,4 +127,5 @@ def test_approved_proposals_remove_the_drift(spark, tmp_path):
 def test_the_rerun_list_holds_the_keys_that_still_failed(spark, sample_dir, tmp_path):
     failed = replies.rerun_failed(spark, sample_dir, str(tmp_path)).where("outcome = 'failed'")
     keys = read_keys(spark.read.parquet(str(tmp_path / "Rerun Keys")))
-    assert tuples_of(keys, "ordinal", "query_key") == tuples_of(failed, "call_id", "query_key") != []
+    assert not failed.isEmpty()
+    assert tuples_of(keys, "ordinal", "query_key") == tuples_of(failed, "call_id", "query_key")
