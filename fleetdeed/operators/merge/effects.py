@@ -3,40 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.operators.joins import having_key
-from fleetdeed.operators.merge.openings import RECORD_STATE
 from fleetdeed.registry import Registry
-from fleetdeed.schemas import ASSET_KEY, METADATA_FIELDS, NAME_FIELDS, RECORD_KEY, REQUEST_KEY
+from fleetdeed.schemas import (
+    ASSET_KEY,
+    METADATA_FIELDS,
+    NAME_FIELDS,
+    RECORD_KEY,
+    RECORD_STATE,
+    REQUEST_KEY,
+)
 
 
 def merge(registry: Registry, effects: DataFrame) -> Registry:
-    """The registry after the effects. Rows are added or changed, never deleted."""
+    """A registry, or its working set, after the effects. Rows are never deleted."""
     return Registry(
         _merge_assets(registry.assets, effects),
-        _merge_records(registry.records, effects),
+        _overlay(registry.records, record_changes(effects), RECORD_KEY, RECORD_STATE + NAME_FIELDS),
         _merge_requests(registry.requests, effects, registry.generation + 1),
         registry.generation + 1,
     )
 
 
-def merge_touched(registry: Registry, effects: DataFrame) -> Registry:
-    """Just the rows of `merge` that the effects add or change, for an upsert."""
-    touched = Registry(
-        having_key(registry.assets, accepted_upserts(effects), ASSET_KEY),
-        having_key(registry.records, record_changes(effects), RECORD_KEY),
-        having_key(registry.requests, _closures(effects), REQUEST_KEY),
-        registry.generation,
-    )
-    return merge(touched, effects)
-
-
-def merge_machines(registry: Registry, effects: DataFrame) -> Registry:
-    """All the rows of `merge`, changed or not, of just the machines that were commanded."""
-    tables = registry.assets, registry.records, registry.requests
-    narrowed = (having_key(rows, effects, ASSET_KEY) for rows in tables)
-    return merge(Registry(*narrowed, registry.generation), effects)
-
-
 def accepted_upserts(effects: DataFrame) -> DataFrame:
     """The effects of the upserts that succeeded."""
     return effects.where((F.col("op") == "UPSERT") & (F.col("outcome") == "OK"))
@@ -56,30 +43,26 @@ def with_factory_values(assets: DataFrame) -> DataFrame:
     return assets.withColumns({name: F.coalesce(factory[name], name) for name in METADATA_FIELDS})
 
 
-def _last_supplied(name: str, counts: Column | bool = True) -> Column:
-    return F.max_by(name, F.when(F.isnotnull(name) & counts, F.col("seq"))).alias(name)
+def _last_supplied(name: str) -> Column:
+    return F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name)
 
 
-def _overlay(stored: DataFrame, patches: DataFrame, key: list[str]) -> DataFrame:
+def _overlay(stored: DataFrame, edits: DataFrame, key: list[str], fields: list[str]) -> DataFrame:
     """Patch rows by key, field by field; a null leaves a field alone, and a new key adds a row."""
-    fields = [name for name in patches.columns if name not in key]
-    packed = patches.select(*key, F.struct(*fields).alias("patch"))
+    # The serial leads, because a sort is fastest when its first column tells most rows apart.
+    key = sorted(key, key=lambda name: name != "serial_number")
+    patches = edits.groupBy(*key).agg(F.struct(*map(_last_supplied, fields)).alias("patch"))
     return (
-        stored.join(packed, key, "full")
+        stored.join(patches, key, "full")
         .withColumns({name: F.coalesce(F.col("patch")[name], name) for name in fields})
-        .drop("patch")
+        .select(*stored.columns)
     )
 
 
 def _merge_assets(assets: DataFrame, effects: DataFrame) -> DataFrame:
-    edits = (_last_supplied(name, F.col("may_edit_asset")) for name in METADATA_FIELDS)
-    patches = accepted_upserts(effects).groupBy(*ASSET_KEY).agg(*edits)
-    return with_factory_values(_overlay(assets, patches, ASSET_KEY))
-
-
-def _merge_records(records: DataFrame, effects: DataFrame) -> DataFrame:
-    edits = (_last_supplied(name) for name in (*RECORD_STATE, *NAME_FIELDS))
-    return _overlay(records, record_changes(effects).groupBy(*RECORD_KEY).agg(*edits), RECORD_KEY)
+    allowed = {name: F.when(F.col("may_edit_asset"), F.col(name)) for name in METADATA_FIELDS}
+    edits = accepted_upserts(effects).withColumns(allowed)
+    return with_factory_values(_overlay(assets, edits, ASSET_KEY, METADATA_FIELDS))
 
 
 def _closures(effects: DataFrame) -> DataFrame:

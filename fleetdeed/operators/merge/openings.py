@@ -5,6 +5,8 @@ and pending records and its open requests. All other records stay out of the rep
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import is_open, is_owning
 from fleetdeed.operators.joins import having_key
 from fleetdeed.registry import Registry
-from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY
-
-RECORD_STATE = ["ccid", "ownership_type", "status"]
+from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY, RECORD_STATE
+from fleetdeed.sources.results import side_by_side
+from fleetdeed.sources.scratch import materialize
 
 # The order in which an opening's rows are loaded; of two for the same account, the later wins.
 # The last two are also the places of the two parts of a machine's claims.
@@ -26,27 +28,38 @@ def is_claim() -> Column:
     return is_owning() | (F.col("status") == "PENDING")
 
 
-def record_events(
-    records: DataFrame,
-    key: Sequence[str],
-    load_order: Column | int,
-    owned_since: Column | None = None,
+def working_set(registry: Registry, commands: DataFrame) -> Registry:
+    """The part of a registry that valid commands can depend on or change."""
+    claims = having_key(registry.records.where(is_claim()), commands, ASSET_KEY)
+    addressed = having_key(registry.records.where(~is_claim()), commands, RECORD_KEY)
+    return Registry(
+        having_key(registry.assets, commands, ASSET_KEY),
+        claims.unionByName(addressed),
+        having_key(registry.requests.where(is_open()), commands, ASSET_KEY),
+        registry.generation,
+    )
+
+
+def materialized(working: Registry) -> Registry:
+    """A working set whose records and requests can be used often without another registry scan."""
+    writes = [partial(materialize, rows) for rows in (working.records, working.requests)]
+    records, requests = side_by_side(working.records.sparkSession, writes)
+    return replace(working, records=records, requests=requests)
+
+
+def as_events(
+    records: DataFrame, requests: DataFrame, key: Sequence[str], owned_since: Column | None = None
 ) -> DataFrame:
-    """Records in the columns of an opening."""
-    return records.select(
+    """Records, and requests with their claimant's account, as the rows of an opening."""
+    load_order = F.when(is_owning(), OWNING).when(is_claim(), WAITING).otherwise(ADDRESSED)
+    held = records.select(
         *key,
-        F.lit(load_order).alias("load_order"),
+        load_order.alias("load_order"),
         F.lit("RECORD").alias("op"),
         F.lit(owned_since).cast("bigint").alias("seq"),
         *ACCOUNT_KEY,
         *RECORD_STATE,
     )
-
-
-def claim_events(
-    records: DataFrame, requests: DataFrame, key: Sequence[str], owned_since: Column | None = None
-) -> DataFrame:
-    """Claiming records, and requests with their claimant's account, in the same columns."""
     queue = requests.select(
         *key,
         F.lit(WAITING).alias("load_order"),
@@ -55,22 +68,11 @@ def claim_events(
         "generation",
         *ACCOUNT_KEY,
     )
-    held = record_events(records, key, F.when(is_owning(), OWNING).otherwise(WAITING), owned_since)
     return held.unionByName(queue, allowMissingColumns=True)
 
 
-def stored_claims(registry: Registry) -> DataFrame:
-    """The claims of every machine in the registry."""
-    requests = registry.requests.where(is_open()).withColumnsRenamed(
-        {"to_dealer_code": "dealer_code", "to_dcn": "dcn"}
-    )
-    return claim_events(registry.records.where(is_claim()), requests, ASSET_KEY)
-
-
-def stored_openings(registry: Registry, commands: DataFrame) -> DataFrame:
-    """The openings of machines whose commands are all in segment 0."""
-    claims = having_key(stored_claims(registry), commands, ASSET_KEY)
-    addressed = having_key(registry.records.where(~is_claim()), commands, RECORD_KEY)
-    return claims.unionByName(
-        record_events(addressed, ASSET_KEY, ADDRESSED), allowMissingColumns=True
-    ).withColumn("segment", F.lit(0))
+def stored_openings(working: Registry) -> DataFrame:
+    """A working set's rows, as the openings of their machines' first segments."""
+    claimant = {"to_dealer_code": "dealer_code", "to_dcn": "dcn"}
+    requests = working.requests.where(is_open()).withColumnsRenamed(claimant)
+    return as_events(working.records, requests, ASSET_KEY).withColumn("segment", F.lit(0))

@@ -6,9 +6,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.operators.joins import having_key
-from fleetdeed.operators.merge.effects import merge_machines
-from fleetdeed.operators.merge.openings import stored_openings
+from fleetdeed.operators.joins import having_key, lacking_key
+from fleetdeed.operators.merge.effects import merge
+from fleetdeed.operators.merge.openings import materialized, stored_openings, working_set
 from fleetdeed.operators.merge.segments import settle_openings, split_busy
 from fleetdeed.operators.merge.tasks import decide, decide_until_stable
 from fleetdeed.registry import Registry
@@ -23,16 +23,16 @@ def replay(registry: Registry, commands: DataFrame, settings: Settings = READ_ON
     The commands are read several times, so pass stored or materialised ones. The result is
     materialised. The registry itself is not changed; `effects.merge` gives the new one.
     """
-    commands, busy = split_busy(commands, settings.segment_rows)
-    openings = stored_openings(registry, commands)
-    if busy is not None:
-        openings = openings.unionByName(settle_openings(registry, busy))
-        commands = commands.unionByName(busy)
-    decided = decide(openings, commands, registry.generation + 1)
-    outcome = F.when(F.isnull("error_code"), "OK").otherwise("FAILED")
-    return materialize(
-        decided.drop("segment", "ends_segment", "handover").withColumn("outcome", outcome)
-    )
+    return _effects(working_set(registry, commands), commands, settings)
+
+
+def replay_as_patch(
+    registry: Registry, commands: DataFrame, settings: Settings = READ_ONLY
+) -> tuple[DataFrame, Registry]:
+    """The effects of `replay`, and the commands' working set after them, to be upserted."""
+    working = materialized(working_set(registry, commands))
+    effects = _effects(working, commands, settings)
+    return effects, merge(working, effects)
 
 
 def retry_until_stable(
@@ -47,12 +47,12 @@ def retry_until_stable(
     waiting, logs = commands, []
     for passes_made in count():
         ordinary, busy = split_busy(waiting, settings.segment_rows)
-        openings = stored_openings(registry, ordinary)
+        openings = stored_openings(working_set(registry, ordinary))
         finished = decide_until_stable(openings, ordinary, registry.generation + 1)
         logs.append(finished.withColumn("attempts", F.col("attempts") + passes_made))
         if busy is None:
             break
-        effects = replay(registry, busy.select(*commands.columns), settings)
+        effects, registry = replay_as_patch(registry, busy.select(*commands.columns), settings)
         logs.append(
             effects.select(
                 "seq",
@@ -63,9 +63,6 @@ def retry_until_stable(
         )
         failed, succeeded = (effects.where(F.col("outcome") == kind) for kind in ("FAILED", "OK"))
         waiting = having_key(failed, succeeded, ASSET_KEY).select(*commands.columns)
-        after = merge_machines(registry, effects)
-        records, requests = materialize(after.records), materialize(after.requests)
-        registry = Registry(registry.assets, records, requests, after.generation)
 
     last_error = F.max_by("last_error_code", "attempts")
     return (
@@ -78,3 +75,17 @@ def retry_until_stable(
             last_error.alias("last_error_code"),
         )
     )
+
+
+def _effects(working: Registry, commands: DataFrame, settings: Settings) -> DataFrame:
+    commands, busy = split_busy(commands, settings.segment_rows)
+    openings, generation = stored_openings(working), working.generation + 1
+    if busy is not None:
+        settled = settle_openings(openings, busy, generation)
+        openings = lacking_key(openings, busy, ASSET_KEY).unionByName(settled)
+        commands = commands.unionByName(busy)
+    decided = decide(openings, commands, generation)
+    outcome = F.when(F.isnull("error_code"), "OK").otherwise("FAILED")
+    return materialize(
+        decided.drop("segment", "ends_segment", "handover").withColumn("outcome", outcome)
+    )

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import change_kind, is_owning
 from fleetdeed.functions.text import all_labels, first_label
 from fleetdeed.operators.merge.effects import accepted_upserts, record_changes
-from fleetdeed.operators.merge.openings import RECORD_STATE
 from fleetdeed.operators.validation import invalid_only, status_code
-from fleetdeed.schemas import ASSET_KEY, METADATA_FIELDS, NAME_FIELDS, RECORD_KEY
+from fleetdeed.schemas import ASSET_KEY, METADATA_FIELDS, NAME_FIELDS, RECORD_KEY, RECORD_STATE
 
 
 def outcomes(checked: DataFrame, effects: DataFrame, *carried: str) -> DataFrame:

@@ -18,20 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetdeed.operators.joins import having_key, lacking_key, skew_join
-from fleetdeed.operators.merge.openings import (
-    ADDRESSED,
-    OWNING,
-    RECORD_STATE,
-    WAITING,
-    claim_events,
-    is_claim,
-    record_events,
-    stored_claims,
-)
+from fleetdeed.operators.merge.openings import OWNING, WAITING, as_events, is_claim
 from fleetdeed.operators.merge.tasks import SEGMENT_KEY, decide
 from fleetdeed.operators.ordering import number_rows
-from fleetdeed.registry import Registry
-from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY
+from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY, RECORD_STATE
 from fleetdeed.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -64,24 +54,21 @@ def split_busy(commands: DataFrame, segment_rows: int) -> tuple[DataFrame, DataF
     )
 
 
-def settle_openings(registry: Registry, commands: DataFrame) -> DataFrame:
-    """The true opening of every segment of the busy machines' commands."""
+def settle_openings(stored: DataFrame, commands: DataFrame, generation: int) -> DataFrame:
+    """From the stored openings, the true opening of every segment of the busy machines."""
     addressed = materialize(commands.select(*SEGMENT_KEY, *ACCOUNT_KEY).distinct())
-    stored = materialize(having_key(registry.records, addressed, RECORD_KEY))
-    claims = materialize(having_key(stored_claims(registry), addressed, ASSET_KEY))
+    stored = materialize(having_key(stored, addressed, ASSET_KEY))
 
     def results_from(openings: DataFrame, segments: DataFrame) -> DataFrame:
         chosen = (having_key(rows, segments, SEGMENT_KEY) for rows in (openings, commands))
-        return _segment_results(decide(*chosen, registry.generation + 1))
+        return _segment_results(decide(*chosen, generation))
 
     def openings_after(results: DataFrame) -> DataFrame:
-        inherited = _inherited_claims(addressed, claims, results)
-        records = _addressed_records(addressed, stored, results)
-        return materialize(inherited.unionByName(records, allowMissingColumns=True))
+        return materialize(_guessed_openings(addressed, stored, results))
 
     # Before there are results, every segment is guessed to start from the stored rows.
     stale = addressed
-    results = results_from(claims.withColumn("segment", F.lit(0)), stale).limit(0)
+    results = results_from(stored, stale).limit(0)
     openings = openings_after(results)
     for pass_no in count(1):
         kept = lacking_key(results, stale, SEGMENT_KEY)
@@ -127,28 +114,28 @@ def _latest_earlier(needs: DataFrame, offers: DataFrame, key: list[str], value:
     )
 
 
-def _inherited_claims(addressed: DataFrame, stored: DataFrame, results: DataFrame) -> DataFrame:
-    """The claims that each segment starts from. A part comes whole from one source, so it fits."""
+def _guessed_openings(addressed: DataFrame, stored: DataFrame, results: DataFrame) -> DataFrame:
+    """What each segment starts from. Each part of the claims comes whole from one source."""
     part = [*ASSET_KEY, "load_order"]
     both_parts = F.explode(F.lit([OWNING, WAITING]))
     needs = addressed.select(*SEGMENT_KEY).distinct().withColumn("load_order", both_parts)
     offers = results.select(*SEGMENT_KEY, F.posexplode("handover").alias("load_order", "handover"))
     starts = _latest_earlier(needs, offers, part, "handover")
-    handed_over = claim_events(
-        starts.select(*SEGMENT_KEY, F.inline("handover.records")),
-        starts.select(*SEGMENT_KEY, F.inline("handover.requests")),
-        SEGMENT_KEY,
-        F.col("owned_since"),
+    requests = starts.select(*SEGMENT_KEY, F.inline("handover.requests"))
+    records = starts.select(*SEGMENT_KEY, F.inline("handover.records")).unionByName(
+        _addressed_records(addressed, stored, results), allowMissingColumns=True
     )
     from_storage = starts.where(F.isnull("handover")).select(*part, "segment")
-    return handed_over.unionByName(skew_join(from_storage, stored, part))
+    return as_events(records, requests, SEGMENT_KEY, F.col("owned_since")).unionByName(
+        skew_join(from_storage, stored.drop("segment"), part)
+    )
 
 
 def _addressed_records(addressed: DataFrame, stored: DataFrame, results: DataFrame) -> DataFrame:
     """The records that each segment addresses, as they were last left before it."""
     before_all = {"segment": F.lit(-1), "state": F.struct(*RECORD_STATE)}
     versions = results.where(F.isnotnull("dcn")).unionByName(
-        stored.withColumns(before_all), allowMissingColumns=True
+        stored.where(F.col("op") == "RECORD").withColumns(before_all), allowMissingColumns=True
     )
     records = (
         _latest_earlier(addressed, versions, RECORD_KEY, "state")
@@ -157,7 +144,7 @@ def _addressed_records(addressed: DataFrame, stored: DataFrame, results: DataFra
     )
     # Only the inherited claims say who owns or waits; they are loaded over these rows.
     status = F.when(is_claim(), "EXPIRED").otherwise(F.col("status"))
-    return record_events(records.withColumn("status", status), SEGMENT_KEY, ADDRESSED)
+    return records.withColumn("status", status)
 
 
 def _differing_segments(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetdeed.operators.commands import normalize, of_kind
 from fleetdeed.operators.merge import reports
-from fleetdeed.operators.merge.effects import merge, merge_touched
-from fleetdeed.operators.merge.replay import replay, retry_until_stable
+from fleetdeed.operators.merge.effects import merge
+from fleetdeed.operators.merge.replay import replay, replay_as_patch, retry_until_stable
 from fleetdeed.operators.ordering import consecutive_ranges
 from fleetdeed.operators.owners import record_counts
 from fleetdeed.operators.validation import quarantine, screen, valid_only, validate
@@ -179,8 +179,8 @@ def registry_change_feed(
 ) -> DataFrame:
     """The records that the feed changes on balance. Stores them with their old and new values."""
     tables = Tables(spark, data_dir)
-    touched = merge_touched(tables.registry(), _trial_effects(tables, settings))
-    changes = reports.record_differences(tables["ownership_records"], touched.records)
+    _, patch = replay_as_patch(tables.registry(), _valid_commands(tables, settings), settings)
+    changes = reports.record_differences(tables["ownership_records"], patch.records)
     return ResultFolder(spark, output_dir).store("Record Changes", changes).drop("old", "new")
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetdeed.operators import key_lists, sheets
 from fleetdeed.operators.joins import replace_rows
-from fleetdeed.operators.merge.effects import merge, merge_touched
-from fleetdeed.operators.merge.replay import replay
+from fleetdeed.operators.merge.effects import merge
+from fleetdeed.operators.merge.replay import replay, replay_as_patch
 from fleetdeed.operators.merge.reports import outcomes
 from fleetdeed.operators.ordering import number_rows, sequenced
 from fleetdeed.operators.sheets import ROW_KEY
@@ -17,8 +17,8 @@ from fleetdeed.schemas import UPSERT_FIELDS
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
 from fleetdeed.sources.csv_sheets import read_csv_sheets
 from fleetdeed.sources.registry_store import (
+    commit_patch,
     commit_registry,
-    commit_touched,
     registry_store,
     stored_registry,
 )
@@ -45,8 +45,9 @@ def run_sheets(
     folder = ResultFolder(sheet_rows.sparkSession, output_dir)
     store = registry_store(folder.spark, folder.path)
     parent = store.latest()
-    results, effects = _submit(sheets.bind_rows(sheet_rows), registry, master, settings)
-    results = results.withColumn("first_outcome", F.col("outcome"))
+    checked = _checked(sheets.bind_rows(sheet_rows), master, settings)
+    effects = replay(registry, valid_only(checked), settings)
+    results = _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
     if settings.writes_enabled:
         merged = merge(registry, effects)
         results = commit_registry(store, parent, merged, {"results": Replace(results)})["results"]
@@ -64,12 +65,11 @@ def rerun_sheets(
     registry, earlier = stored_registry(parent), parent["results"]
 
     failed = earlier.where(F.col("outcome") == "FAILED").select(*ROW_KEY, "first_outcome")
-    rows = sheets.bind_rows(sheet_rows).join(failed, ROW_KEY)
-    retried, effects = _submit(rows, registry, master, settings, "first_outcome")
-    results = replace_rows(earlier, retried, ROW_KEY)
+    checked = _checked(sheets.bind_rows(sheet_rows).join(failed, ROW_KEY), master, settings)
+    effects, patch = replay_as_patch(registry, valid_only(checked), settings)
+    results = replace_rows(earlier, _results(checked, effects, "first_outcome"), ROW_KEY)
     if settings.writes_enabled:
-        touched = merge_touched(registry, effects)
-        results = commit_touched(store, parent, touched, {"results": Replace(results)})["results"]
+        results = commit_patch(store, parent, patch, {"results": Replace(results)})["results"]
     _hand_back(folder, sheet_rows, results)
     return results
 
@@ -157,16 +157,15 @@ def ingest_workbooks(spark: SparkSession, folder: str, output_dir: str | None =
     )
 
 
-def _submit(
-    rows: DataFrame, registry: Registry, master: MasterData, settings: Settings, *carried: str
-) -> tuple[DataFrame, DataFrame]:
-    """Check and replay bound rows. Gives their results, and the valid ones' effects."""
-    acting = rows.withColumn("dealer_code", settings.acting_dealer("dealer_code"))
+def _checked(bound_rows: DataFrame, master: MasterData, settings: Settings) -> DataFrame:
+    """Sheet rows as screened upserts, whose `seq` follows the order of sheets and rows."""
+    acting = bound_rows.withColumn("dealer_code", settings.acting_dealer("dealer_code"))
     checked = screen(sheets.as_upserts(acting), master, settings, check_callers=False)
-    checked = materialize(sequenced(checked, ROW_KEY))
-    effects = replay(registry, valid_only(checked), settings)
-    results = outcomes(checked, effects, *ROW_KEY, *carried)
-    return results.withColumn("result", sheets.result_text()), effects
+    return materialize(sequenced(checked, ROW_KEY))
+
+
+def _results(checked: DataFrame, effects: DataFrame, *carried: str) -> DataFrame:
+    return outcomes(checked, effects, *ROW_KEY, *carried).withColumn("result", sheets.result_text())
 
 
 def _hand_back(folder: ResultFolder, sheet_rows: DataFrame, results: DataFrame) -> None:
@@ -185,5 +184,5 @@ def _run(tables: Tables, output_dir: str | None, settings: Settings) -> DataFram
 
 
 def _trial_results(tables: Tables, settings: Settings) -> DataFrame:
-    rows = sheets.bind_rows(tables["sheet_rows"])
-    return _submit(rows, tables.registry(), tables.master(), settings)[0]
+    checked = _checked(sheets.bind_rows(tables["sheet_rows"]), tables.master(), settings)
+    return _results(checked, replay(tables.registry(), valid_only(checked), settings))

@@ -10,10 +10,22 @@ WITH asked AS (
     FROM report_records r,
          LATERAL (VALUES ('dcn', dcn), ('serialNumber', serial_number), ('assetName', asset_name),
                          ('makeCode', make_code)) fields(property, stored)
+), candidates AS (
+    -- A make has far too many records to start from, unless a request asks for nothing else.
+    SELECT DISTINCT request_id, record
+    FROM (FROM asked QUALIFY property <> 'makeCode'
+                             OR bool_and(property = 'makeCode') OVER (PARTITION BY request_id)) a
+    JOIN offered o ON a.property = o.property AND lower(given) = lower(stored)
 ), matched AS (
     SELECT request_id, form, term_count, viewer, sort_by, order_by, record
-    FROM asked a JOIN offered o ON a.property = o.property AND lower(given) = lower(stored)
-    WHERE (NOT exact OR given = stored) AND (a.property <> 'dcn' OR record.dealer_code = viewer)
+    FROM (
+        SELECT *, CASE property WHEN 'dcn' THEN if(record.dealer_code = viewer, record.dcn, '')
+                                WHEN 'serialNumber' THEN record.serial_number
+                                WHEN 'assetName' THEN record.asset_name
+                                ELSE record.make_code END AS shown
+        FROM asked JOIN candidates USING (request_id)
+    )
+    WHERE if(exact, given = shown, lower(given) = lower(shown))
     GROUP BY ALL HAVING count(DISTINCT term_id) = term_count
 ), sortable AS (
     SELECT request_id, form, order_by, stored_dcn, record,

@@ -38,14 +38,14 @@ def commit_registry(
     return store.commit(parent, {**_OUTDATED, **changes, **alongside}, **progress)
 
 
-def commit_touched(
+def commit_patch(
     store: SnapshotStore,
     parent: Snapshot,
-    touched: Registry,
+    patch: Registry,
     alongside: Mapping[str, Change],
     **progress: int | None,
 ) -> Snapshot:
-    """Store just the rows that a merge added or changed, on top of the parent's registry."""
-    changes = {table: Upsert(getattr(touched, table), key) for table, key in _KEYS.items()}
-    progress["generation"] = touched.generation
+    """Store just some rows of the registry, which replace or join those of the parent."""
+    changes = {table: Upsert(getattr(patch, table), key) for table, key in _KEYS.items()}
+    progress["generation"] = patch.generation
     return store.commit(parent, {**_OUTDATED, **changes, **alongside}, **progress)

@@ -2,7 +2,7 @@
 
 Beside the registry's three tables, the store holds `outcomes`, with one row per loaded command,
 `quarantine`, with the invalid ones as they were sent, and optionally the dealers' transfer `inbox`.
-An increment writes only the rows that it changes, and commits all of these tables together.
+An increment writes only the records that it works on, and commits all of these tables together.
 """
 
 from dataclasses import replace
@@ -15,14 +15,14 @@ from fleetdeed.operators import transfers
 from fleetdeed.operators.commands import normalize
 from fleetdeed.operators.joins import lacking_key
 from fleetdeed.operators.ledger import entry_commands
-from fleetdeed.operators.merge.effects import merge_machines, merge_touched, with_factory_values
-from fleetdeed.operators.merge.replay import replay
+from fleetdeed.operators.merge.effects import with_factory_values
+from fleetdeed.operators.merge.replay import replay_as_patch
 from fleetdeed.operators.merge.reports import outcomes
 from fleetdeed.operators.validation import quarantine, valid_only, validate
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, Settings
-from fleetdeed.sources.registry_store import commit_registry, commit_touched, stored_registry
+from fleetdeed.sources.registry_store import commit_patch, commit_registry, stored_registry
 from fleetdeed.sources.scratch import materialize, temporary_tables
 from fleetdeed.sources.snapshots import Append, Replace, Snapshot, SnapshotStore
 from fleetdeed.streaming.feeds import follow, new_arrivals
@@ -75,15 +75,15 @@ def load_increment(
     with temporary_tables(store.spark):
         checked = validate(normalize(raw_commands, settings), master, check_callers)
         checked = materialize(_refuse_stale(checked, mark))
-        effects = replay(registry, valid_only(checked), settings)
+        effects, patch = replay_as_patch(registry, valid_only(checked), settings)
         alongside = {
             "outcomes": Append(outcomes(checked, effects, "seq", "op", "tracking_id")),
             "quarantine": Append(quarantine(raw_commands, checked)),
         }
         if "inbox" in parent:
-            alongside["inbox"] = Replace(_updated_inbox(parent["inbox"], registry, effects))
-        touched = merge_touched(registry, effects)
-        return commit_touched(store, parent, touched, alongside, high_water=high_water)
+            untouched = lacking_key(parent["inbox"], effects, ASSET_KEY)
+            alongside["inbox"] = Replace(_inbox(patch).unionByName(untouched))
+        return commit_patch(store, parent, patch, alongside, high_water=high_water)
 
 
 def follow_commands(
@@ -129,10 +129,3 @@ def _refuse_stale(checked: DataFrame, high_water: int | None) -> DataFrame:
 
 def _inbox(registry: Registry) -> DataFrame:
     return transfers.inbox(registry.requests, registry.records).select(*INBOX_COLUMNS)
-
-
-def _updated_inbox(inbox: DataFrame, registry: Registry, effects: DataFrame) -> DataFrame:
-    """The inbox with the rows of the machines that changed made anew."""
-    applied = effects.where(F.col("outcome") == "OK")
-    renewed = _inbox(merge_machines(registry, applied))
-    return renewed.unionByName(lacking_key(inbox, applied, ASSET_KEY))
