@@ -43,7 +43,8 @@ def with_factory_values(assets: DataFrame) -> DataFrame:
     return assets.withColumns({name: F.coalesce(factory[name], name) for name in METADATA_FIELDS})
 
 
-def _last_supplied(name: str) -> Column:
+def last_supplied(name: str) -> Column:
+    """An aggregate: the column's non-null value with the highest seq."""
     return F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name)
 
 
@@ -51,7 +52,7 @@ def _overlay(stored: DataFrame, edits: DataFrame, key: list[str], fields: list[s
     """Patch rows by key, field by field; a null leaves a field alone, and a new key adds a row."""
     # The serial leads, because a sort is fastest when its first column tells most rows apart.
     key = sorted(key, key=lambda name: name != "serial_number")
-    patches = edits.groupBy(*key).agg(F.struct(*map(_last_supplied, fields)).alias("patch"))
+    patches = edits.groupBy(*key).agg(F.struct(*map(last_supplied, fields)).alias("patch"))
     return (
         stored.join(patches, key, "full")
         .withColumns({name: F.coalesce(F.col("patch")[name], name) for name in fields})

@@ -12,12 +12,14 @@ et al., "Parallelizing Dynamic Programming Through Rank Convergence" (PPoPP 2014
 """
 
 import logging
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetdeed.operators.joins import having_key, lacking_key, skew_join
+from fleetdeed.operators.merge.effects import last_supplied
 from fleetdeed.operators.merge.openings import OWNING, WAITING, as_events, is_claim
 from fleetdeed.operators.merge.tasks import SEGMENT_KEY, decide
 from fleetdeed.operators.ordering import number_rows
@@ -26,6 +28,9 @@ from fleetdeed.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# A pass has stalled if it leaves more than this share of its segments to be decided again.
+_STALLED_SHARE = 0.75
+
 
 def split_busy(commands: DataFrame, segment_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the machines that fit one segment from the busy ones, None if there are none.
@@ -34,11 +39,7 @@ def split_busy(commands: DataFrame, segment_rows: int) -> tuple[DataFrame, DataF
     """
     uncut = {"segment": F.lit(0), "ends_segment": F.lit(None).cast("boolean")}
     sizes = commands.groupBy(*ASSET_KEY).count()
-    largest = sizes.agg(F.max("count")).first()[0]
-    if largest is None:
-        # Rows that are known to be none spare every join its scan of the registry.
-        return commands.limit(0).withColumns(uncut), None
-    if largest <= segment_rows:
+    if (sizes.agg(F.max("count")).first()[0] or 0) <= segment_rows:
         return commands.withColumns(uncut), None
 
     busy = materialize(sizes.where(F.col("count") > segment_rows).drop("count"))
@@ -67,7 +68,7 @@ def settle_openings(stored: DataFrame, commands: DataFrame, generation: int) ->
         return materialize(_guessed_openings(addressed, stored, results))
 
     # Before there are results, every segment is guessed to start from the stored rows.
-    stale = addressed
+    stale, backlog = addressed, math.inf
     results = results_from(stored, stale).limit(0)
     openings = openings_after(results)
     for pass_no in count(1):
@@ -75,29 +76,44 @@ def settle_openings(stored: DataFrame, commands: DataFrame, generation: int) ->
         results = materialize(kept.unionByName(results_from(openings, stale)))
         previous, openings = openings, openings_after(results)
         stale = materialize(_differing_segments(previous, openings))
-        if stale.isEmpty():
-            logger.info("The segments of busy machines settled after %d passes", pass_no)
+        earlier_backlog, backlog = backlog, stale.count()
+        logger.info("Pass %d leaves %d segments of busy machines to redo", pass_no, backlog)
+        if backlog == 0:
             return openings
+        if backlog > _STALLED_SHARE * earlier_backlog:
+            # A lasting change creeps forward by one segment a pass, as the results ahead of it keep
+            # each other wrong. Without those results, it reaches all later segments at once.
+            stale, backlog = materialize(_from_first_on(stale, addressed)), math.inf
+            openings = openings_after(lacking_key(results, stale, SEGMENT_KEY))
 
 
 def _segment_results(effects: DataFrame) -> DataFrame:
-    """What each segment leaves: a row per changed record, and one without account for claims."""
+    """What each segment leaves: a row per changed record, and one without account for claims.
+
+    A record's row has only the values that the segment set, so that no guess is passed on.
+    """
     # The appended null element becomes the row without an account.
     parts = F.when(F.isnull("handover"), F.col("changed_records")).otherwise(
         F.concat("changed_records", F.array(F.lit(None)))
     )
+    record = F.col("record")
+    is_target = (F.col("op") == "UPSERT") & (F.col("place") == 0)
+    values = {
+        "ccid": F.when(is_target, F.col("ccid")),
+        "ownership_type": F.when(is_target, F.col("ownership_type")),
+        "status": record.status,
+        "handover": F.when(record.isNull(), F.col("handover")),
+    }
     return (
-        effects.select(*SEGMENT_KEY, "seq", "handover", F.inline(parts))
+        effects.select("*", F.posexplode(parts).alias("place", "record"))
+        .withColumns(values | {name: record[name] for name in ACCOUNT_KEY})
         .groupBy(*SEGMENT_KEY, *ACCOUNT_KEY)
-        .agg(
-            F.max_by(F.struct(*RECORD_STATE), "seq").alias("state"),
-            F.first(F.when(F.isnull("dcn"), F.col("handover"))).alias("handover"),
-        )
+        .agg(*map(last_supplied, values))
     )
 
 
-def _latest_earlier(needs: DataFrame, offers: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Give each need the value of the nearest earlier segment that offers one for its key.
+def _latest_earlier(needs: DataFrame, offers: DataFrame, key: list[str], *values: str) -> DataFrame:
+    """Give a need each value from the nearest earlier segment that offers it for the same key.
 
     The window holds at most two rows per segment, not the commands themselves.
     """
@@ -108,8 +124,8 @@ def _latest_earlier(needs: DataFrame, offers: DataFrame, key: list[str], value:
     )
     return (
         needs.withColumn("is_need", F.lit(True))
-        .unionByName(offers.select(*key, "segment", value), allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+        .unionByName(offers.select(*key, "segment", *values), allowMissingColumns=True)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
         .where("is_need")
     )
 
@@ -133,15 +149,9 @@ def _guessed_openings(addressed: DataFrame, stored: DataFrame, results: DataFram
 
 def _addressed_records(addressed: DataFrame, stored: DataFrame, results: DataFrame) -> DataFrame:
     """The records that each segment addresses, as they were last left before it."""
-    before_all = {"segment": F.lit(-1), "state": F.struct(*RECORD_STATE)}
-    versions = results.where(F.isnotnull("dcn")).unionByName(
-        stored.where(F.col("op") == "RECORD").withColumns(before_all), allowMissingColumns=True
-    )
-    records = (
-        _latest_earlier(addressed, versions, RECORD_KEY, "state")
-        .where(F.isnotnull("state"))
-        .select(*SEGMENT_KEY, *ACCOUNT_KEY, "state.*")
-    )
+    before_all = stored.where(F.col("op") == "RECORD").withColumn("segment", F.lit(-1))
+    versions = results.where(F.isnotnull("dcn")).unionByName(before_all, allowMissingColumns=True)
+    records = _latest_earlier(addressed, versions, RECORD_KEY, *RECORD_STATE).dropna()
     # Only the inherited claims say who owns or waits; they are loaded over these rows.
     status = F.when(is_claim(), "EXPIRED").otherwise(F.col("status"))
     return records.withColumn("status", status)
@@ -150,3 +160,10 @@ def _addressed_records(addressed: DataFrame, stored: DataFrame, results: DataFra
 def _differing_segments(old: DataFrame, new: DataFrame) -> DataFrame:
     on_one_side = old.unionByName(new).groupBy(*old.columns).count().where(F.col("count") == 1)
     return on_one_side.select(*SEGMENT_KEY).distinct()
+
+
+def _from_first_on(stale: DataFrame, addressed: DataFrame) -> DataFrame:
+    """All segments of each machine from its first stale one on."""
+    firsts = stale.groupBy(*ASSET_KEY).agg(F.min("segment").alias("first"))
+    segments = skew_join(addressed.select(*SEGMENT_KEY).distinct(), firsts, ASSET_KEY)
+    return segments.where(F.col("segment") >= F.col("first")).drop("first")

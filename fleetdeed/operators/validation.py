@@ -119,6 +119,11 @@ def valid_only(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("outcome") == "VALID").drop("outcome", "error_code")
 
 
+def admitted(screened: DataFrame, settings: Settings) -> DataFrame:
+    """The valid commands of `screen`. With writes off, Spark is told that there are none."""
+    return valid_only(screened) if settings.writes_enabled else valid_only(screened).limit(0)
+
+
 def invalid_only(checked: DataFrame) -> DataFrame:
     """The commands that were skipped or refused."""
     return checked.where(F.col("outcome") != "VALID")

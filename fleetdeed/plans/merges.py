@@ -15,7 +15,7 @@ from fleetdeed.operators.merge.effects import merge
 from fleetdeed.operators.merge.replay import replay, replay_as_patch, retry_until_stable
 from fleetdeed.operators.ordering import consecutive_ranges
 from fleetdeed.operators.owners import record_counts
-from fleetdeed.operators.validation import quarantine, screen, valid_only, validate
+from fleetdeed.operators.validation import admitted, quarantine, screen, valid_only, validate
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
@@ -52,7 +52,7 @@ def run_commands(
     store = registry_store(results.spark, results.path)
     parent = store.latest()
     checked = materialize(screen(normalize(raw_commands, settings), master, settings))
-    effects = replay(registry, valid_only(checked), settings)
+    effects = replay(registry, admitted(checked, settings), settings)
     outcomes = reports.outcomes(checked, effects, "seq", "op", "tracking_id")
     outputs = {
         "outcomes": outcomes,

@@ -10,7 +10,7 @@ from fleetdeed.operators.merge.replay import replay, replay_as_patch
 from fleetdeed.operators.merge.reports import outcomes
 from fleetdeed.operators.ordering import number_rows, sequenced
 from fleetdeed.operators.sheets import ROW_KEY
-from fleetdeed.operators.validation import screen, valid_only
+from fleetdeed.operators.validation import admitted, screen
 from fleetdeed.operators.worksheets import sort_worksheets
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import UPSERT_FIELDS
@@ -46,7 +46,7 @@ def run_sheets(
     store = registry_store(folder.spark, folder.path)
     parent = store.latest()
     checked = _checked(sheets.bind_rows(sheet_rows), master, settings)
-    effects = replay(registry, valid_only(checked), settings)
+    effects = replay(registry, admitted(checked, settings), settings)
     results = _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
     if settings.writes_enabled:
         merged = merge(registry, effects)
@@ -66,7 +66,7 @@ def rerun_sheets(
 
     failed = earlier.where(F.col("outcome") == "FAILED").select(*ROW_KEY, "first_outcome")
     checked = _checked(sheets.bind_rows(sheet_rows).join(failed, ROW_KEY), master, settings)
-    effects, patch = replay_as_patch(registry, valid_only(checked), settings)
+    effects, patch = replay_as_patch(registry, admitted(checked, settings), settings)
     results = replace_rows(earlier, _results(checked, effects, "first_outcome"), ROW_KEY)
     if settings.writes_enabled:
         results = commit_patch(store, parent, patch, {"results": Replace(results)})["results"]
@@ -185,4 +185,4 @@ def _run(tables: Tables, output_dir: str | None, settings: Settings) -> DataFram
 
 def _trial_results(tables: Tables, settings: Settings) -> DataFrame:
     checked = _checked(sheets.bind_rows(tables["sheet_rows"]), tables.master(), settings)
-    return _results(checked, replay(tables.registry(), valid_only(checked), settings))
+    return _results(checked, replay(tables.registry(), admitted(checked, settings), settings))

@@ -31,8 +31,7 @@ def settle(spark, caplog):
         serial = command_results(data_dir)
         for name, result in results.items():
             assert_same_rows(result, picked(serial[name], result.columns))
-        (message,) = (entry for entry in caplog.records if entry.name.endswith("segments"))
-        return message.args[0]
+        return sum(entry.name.endswith("segments") for entry in caplog.records)
 
     return run
 
@@ -61,6 +60,18 @@ def test_an_owner_that_outlasts_every_segment_is_found_at_once(settle, tmp_path)
     assert settle(data_dir, segment_rows=10) <= 3
 
 
+def test_a_type_that_a_loop_never_repeats_is_found_at_once(settle, tmp_path):
+    history = feed(upsert("a", "rental"), *[expire("a"), upsert("a", None)] * 300)
+    data_dir = network_folder(tmp_path, ownership_records=[record("a", "SOLD")], commands=history)
+    assert settle(data_dir, segment_rows=10) <= 3
+
+
+def test_a_claim_that_changes_a_loop_for_good_costs_a_few_passes(settle, tmp_path):
+    loop = [upsert("a"), expire("a")]
+    history = feed(*loop * 20, upsert("c"), *loop * 300)
+    assert settle(network_folder(tmp_path, commands=history), segment_rows=10) <= 6
+
+
 def test_retries_move_from_distributed_passes_into_one_task(spark, tmp_path):
     data_dir = network_folder(tmp_path, commands=random_history(300))
     result = merges.rerun_until_stable(spark, data_dir, Settings(segment_rows=160))
