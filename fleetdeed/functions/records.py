@@ -1,9 +1,6 @@
 """What an ownership record means, and its flat and nested forms."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,7 +75,28 @@ def report_fields() -> list[Column]:
 
 def nested(fields: Iterable[str], sparse: bool = False) -> list[Column]:
     """Flat columns as the top-level structs of a record. If `sparse`, an empty node is null."""
-    return _nodes({PUBLISHED_PATHS[name]: name for name in fields}, sparse)
+
+    def build(name: str, node: dict | str) -> Column:
+        if isinstance(node, str):
+            return F.col(node).alias(name)
+        value = F.struct(*(build(*member) for member in node.items()))
+        if sparse:
+            value = F.when(F.coalesce(*_leaves(node)).isNotNull(), value)
+        return value.alias(name)
+
+    return [build(*member) for member in _tree(fields).items()]
+
+
+def nested_text_type(fields: Iterable[str]) -> str:
+    """The type of a nested record in which all these fields are text."""
+
+    def describe(node: dict | str) -> str:
+        if isinstance(node, str):
+            return "string"
+        members = ", ".join(f"{name} {describe(member)}" for name, member in node.items())
+        return f"struct<{members}>"
+
+    return describe(_tree(fields))
 
 
 def flattened(fields: Iterable[str]) -> list[Column]:
@@ -86,18 +104,19 @@ def flattened(fields: Iterable[str]) -> list[Column]:
     return [F.col(PUBLISHED_PATHS[name]).alias(name) for name in fields]
 
 
-def _nodes(leaves: Mapping[str, str], sparse: bool) -> list[Column]:
-    branches = defaultdict(dict)
-    for path, column in leaves.items():
-        head, _, rest = path.partition(".")
-        branches[head][rest] = column
-    nodes = []
-    for head, below in branches.items():
-        if "" in below:
-            node = F.col(below[""])
-        else:
-            node = F.struct(*_nodes(below, sparse))
-            if sparse:
-                node = F.when(reduce(or_, map(F.isnotnull, below.values())), node)
-        nodes.append(node.alias(head))
-    return nodes
+def _tree(fields: Iterable[str]) -> dict:
+    """The fields' paths as dictionaries within dictionaries, with the field names as leaves."""
+    root = {}
+    for name in fields:
+        *branches, leaf = PUBLISHED_PATHS[name].split(".")
+        node = root
+        for branch in branches:
+            node = node.setdefault(branch, {})
+        node[leaf] = name
+    return root
+
+
+def _leaves(node: dict | str) -> list[str]:
+    if isinstance(node, str):
+        return [node]
+    return [leaf for member in node.values() for leaf in _leaves(member)]

@@ -41,10 +41,6 @@ def whole_json(boxed: Column | str, text: Column | str) -> Column:
     return F.when(sealed, F.try_variant_get(boxed, "$[0]", "variant"))
 
 
-def _json_type(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-
-
 def is_object(document: Column, path: str = "$") -> Column:
     """Whether a JSON object stands at the path. Never null."""
     return F.try_variant_get(document, path, "map<string,variant>").isNotNull()
@@ -52,26 +48,16 @@ def is_object(document: Column, path: str = "$") -> Column:
 
 def string_at(document: Column, path: str) -> Column:
     """The JSON string at the path; null for a value of any other type."""
-    return F.when(_json_type(document, path) == "STRING", text_at(document, path))
-
-
-def text_at(document: Column, path: str) -> Column:
-    """The value at the path as text: a string decoded, anything else as its JSON."""
-    return F.try_variant_get(document, path, "string")
+    return F.when(_is_string(document, path), F.try_variant_get(document, path, "string"))
 
 
-def if_scalar(text: Column, document: Column, path: str) -> Column:
-    """The `text_at` a path if it stands for a string, number or boolean; else null.
+def if_scalar(text: Column, document: Column, path: Column) -> Column:
+    """The text read from a path if it stands for a string, number or boolean; else null.
 
-    Finding a type is slow, so it is done only for text that starts like an object or an array.
+    Objects and arrays read as their JSON, so only text that starts like one needs its type checked.
     """
     looks_nested = text.startswith("{") | text.startswith("[")
-    return F.when(~looks_nested | (_json_type(document, path) == "STRING"), text)
-
-
-def array_at(document: Column, path: str) -> Column:
-    """The elements of the JSON array at the path; null if no array stands there."""
-    return F.try_variant_get(document, path, "array<variant>")
+    return F.when(~looks_nested | _is_string(document, path), text)
 
 
 def is_success(status_code: str = "status_code") -> Column:
@@ -110,6 +96,10 @@ def result_message(document: Column) -> Column:
     return F.when(route == "search", search).otherwise(write)
 
 
+def _is_string(document: Column, path: Column | str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
+
+
 def _error_detail(document: Column) -> Column:
     code = F.concat(string_at(document, "$.error.code"), F.lit(" "))
     stated = F.concat_ws("", code, string_at(document, "$.error.description"))

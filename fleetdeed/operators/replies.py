@@ -4,14 +4,14 @@ Rows can be logged twice, and bodies are by far their largest part. Most operato
 a body to what they need first, and drop the copies afterwards, so that no body is shuffled.
 """
 
-from collections.abc import Mapping
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.functions.records import PUBLISHED_PATHS, RECORD_PATHS, nested, report_fields
+from fleetdeed.functions.records import PUBLISHED_PATHS, nested, nested_text_type, report_fields
 from fleetdeed.functions.replies import (
-    array_at,
     boxed_json,
     if_scalar,
     is_object,
@@ -19,7 +19,6 @@ from fleetdeed.functions.replies import (
     is_transient,
     result_message,
     string_at,
-    text_at,
     whole_json,
 )
 from fleetdeed.functions.text import blank_to_null
@@ -73,6 +72,8 @@ def envelopes(replies: DataFrame) -> DataFrame:
 def messages(replies: DataFrame) -> DataFrame:
     """The short message that a sheet user would see for each reply."""
     message = result_message(F.col("document"))
+    # An answered search has no message, so its body, the largest kind, isn't parsed.
+    replies = replies.withColumn("body", F.when(~_is_answered_search(), F.col("body")))
     return _parsed(replies).select("reply_id", message.alias("message")).distinct()
 
 
@@ -95,14 +96,14 @@ def parsed_searches(replies: DataFrame) -> DataFrame:
     about = {
         "shape": F.when(document.isNull(), "malformed")
         .when(F.isnull("records"), "no_array")
-        .when(array_at(document, ENVELOPED_RECORDS).isNull(), "bare")
+        .when(F.col("records_at") == BARE_RECORDS, "bare")
         .otherwise("enveloped"),
         "record_count": F.array_size("records"),
         "body": F.when(F.isnull("records"), F.col("body")),
     }
-    described = _with_records(_answered_searches(replies)).withColumns(about)
+    described = _with_records(replies.where(_is_answered_search())).withColumns(about)
     return (
-        _records_of(described, PUBLISHED_PATHS, "reply_id", *about)
+        _records_of(described, "reply_id", *about)
         .distinct()
         .withColumn("has_subscription", F.col("has_subscription").try_cast("boolean"))
         .select("reply_id", *about, "position", *nested(PUBLISHED_PATHS))
@@ -112,7 +113,7 @@ def parsed_searches(replies: DataFrame) -> DataFrame:
 def flat_records(replies: DataFrame, *carried: str) -> DataFrame:
     """The report columns of each record in the answered searches. A broken node reads as ''."""
     kept = ["reply_id", *carried]
-    records = _records_of(_with_records(_answered_searches(replies)), RECORD_PATHS, *kept)
+    records = _records_of(_with_records(replies.where(_is_answered_search())), *kept)
     return records.where("position > 0").select(*kept, "position", *report_fields()).distinct()
 
 
@@ -137,7 +138,7 @@ def lookup_runs(replies: DataFrame) -> DataFrame:
         .when(size == 0, empty_note(F.isnull("serial_number")))
         .otherwise(F.concat(F.lit(LOOKUP_FAILED), complaint)),
     }
-    rows = _records_of(final.withColumns(judged), RECORD_PATHS, "call_id", "run_no", *judged)
+    rows = _records_of(final.withColumns(judged), "call_id", "run_no", *judged)
     return rows.select(
         "call_id", "position", "run_no", "query_key", "outcome", *report_fields(), "note"
     )
@@ -180,8 +181,8 @@ def lookup_counts(results: DataFrame) -> DataFrame:
     )
 
 
-def _answered_searches(replies: DataFrame) -> DataFrame:
-    return replies.where((F.col("route") == "search") & (F.col("status_code") == 200))
+def _is_answered_search() -> Column:
+    return (F.col("route") == "search") & (F.col("status_code") == 200)
 
 
 def _parsed(replies: DataFrame) -> DataFrame:
@@ -190,18 +191,34 @@ def _parsed(replies: DataFrame) -> DataFrame:
 
 
 def _with_records(replies: DataFrame) -> DataFrame:
-    document = F.col("document")
-    records = F.coalesce(array_at(document, ENVELOPED_RECORDS), array_at(document, BARE_RECORDS))
-    return _parsed(replies).withColumn("records", F.when(F.col("status_code") == 200, records))
+    """Add the `records` of a 200 reply, converted in one go, and the path where they stood."""
 
+    def records_at(path: str) -> Column:
+        records = F.try_variant_get("document", path, f"array<{nested_text_type(PUBLISHED_PATHS)}>")
+        return F.when(F.col("status_code") == 200, records)
 
-def _records_of(replies: DataFrame, paths: Mapping[str, str], *carried: str) -> DataFrame:
-    """One row per record from position 1, or one blank row at 0 for a reply without any."""
-    record = F.col("record")
-    texts = {name: text_at(record, f"$.{path}") for name, path in paths.items()}
-    scalars = (if_scalar(F.col(name), record, f"$.{paths[name]}").alias(name) for name in texts)
-    return (
-        replies.select(*carried, F.posexplode_outer("records").alias("place", "record"))
-        .withColumns(texts)
-        .select(*carried, F.zeroifnull(F.col("place") + 1).alias("position"), *scalars)
+    found = {
+        "records": F.coalesce("records", records_at(BARE_RECORDS)),
+        "records_at": F.when(F.isnull("records"), BARE_RECORDS).otherwise(ENVELOPED_RECORDS),
+    }
+    return _parsed(replies).withColumn("records", records_at(ENVELOPED_RECORDS)).withColumns(found)
+
+
+def _records_of(replies: DataFrame, *carried: str) -> DataFrame:
+    """One flat row per record from position 1, or one blank row at 0 for a reply without any."""
+
+    def field_values(record: Column, place: Column) -> Column:
+        def checked(text: Column, path: Column) -> Column:
+            full_path = F.format_string("%s[%d].%s", "records_at", place, path)
+            return if_scalar(text, F.col("document"), full_path)
+
+        paths = list(PUBLISHED_PATHS.values())
+        texts = F.array(*(reduce(getitem, path.split("."), record) for path in paths))
+        return F.zip_with(texts, F.lit(paths), checked)
+
+    records = F.posexplode_outer(F.transform("records", field_values))
+    return replies.select(*carried, records.alias("place", "fields")).select(
+        *carried,
+        F.zeroifnull(F.col("place") + 1).alias("position"),
+        *(F.get("fields", place).alias(name) for place, name in enumerate(PUBLISHED_PATHS)),
     )

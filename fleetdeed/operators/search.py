@@ -59,15 +59,17 @@ def match_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 def sorted_results(matches: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
     """The report columns of `match_requests`, numbered in each request's own order."""
-    values, order = {}, []
+    order = []
     for place in range(MAX_SORT_KEYS):
-        # Directions vary by request, so each key sorts twice: falling if it is to, and then rising.
-        key, value = F.get("sort_keys", place), f"sort_value_{place}"
-        values[value] = _shown(key.field)
-        text = blank_to_null(value)
-        order += [F.when(key.descending, text).desc_nulls_last(), text.asc_nulls_last()]
+        # Directions vary by request, so each sort key fills one of two columns.
+        key, rising, falling = F.get("sort_keys", place), f"rising_{place}", f"falling_{place}"
+        value = F.col(rising)
+        matches = matches.withColumn(rising, blank_to_null(_shown(key.field))).withColumns(
+            {rising: F.when(~key.descending, value), falling: F.when(key.descending, value)}
+        )
+        order += [F.asc_nulls_last(rising), F.desc_nulls_last(falling)]
 
-    ranked = number_rows(matches.withColumns(values), ["request_id"], [*order, *RECORD_KEY])
+    ranked = number_rows(matches.drop("sort_keys"), ["request_id"], [*order, *RECORD_KEY])
     shown = shown_to(F.col("viewer"), ranked, assets, master)
     return shown.select("request_id", F.col("position").cast("int"), *report_fields())
 
