@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.records import RECORD_PATHS, report_fields, visible_dcn
-from fleetdeed.functions.text import blank_to_null, cleaned, null_to_blank
-from fleetdeed.operators.joins import having_key, skew_join
-from fleetdeed.operators.lookup import NO_SERIAL_NOTE
+from fleetdeed.functions.text import blank_to_null
+from fleetdeed.operators.joins import skew_join
 from fleetdeed.operators.ordering import number_rows
 from fleetdeed.operators.records import details_of, live_records, shown_to
 from fleetdeed.operators.search_requests import (
@@ -22,39 +21,25 @@ from fleetdeed.settings import READ_ONLY, Settings
 from fleetdeed.sources.scratch import materialize
 
 _FIELDS = list(PROPERTIES.values())
+# The values of two terms are paired only if one has at most this many. Else each is matched alone.
+_SHORT_LIST = 16
 
 
 def match_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per valid request of `read_requests` and live record that passes all its terms.
-
-    Joining on one term and filtering by the other would pair every request for one machine of a
-    large fleet with the whole fleet. So records first learn which second fields are asked together
-    with their values, and then meet the requests on both terms at once.
-    """
-    probes = _probes(requests.where(F.isnull("error_code")))
-    asked = probes.select("first_key", F.col("second.field").alias("second_field")).distinct()
-    first_fields = probes.agg(F.collect_set("first.field")).first()[0]
-
-    def stored(field: str) -> Column:
-        return F.elt(F.col(field) + 1, *_FIELDS)
-
-    def key(field: str) -> Column:
-        return _term_key(F.col(field), stored(field), F.col("dealer_code"))
-
-    offered = (
-        live_records(records)
-        .withColumn("first_field", F.explode(F.lit(sorted(first_fields)).cast("array<int>")))
-        .where(stored("first_field").isNotNull())
-        .withColumn("first_key", key("first_field"))
+    """One row per valid request of `read_requests` and live record that passes all its terms."""
+    valid = requests.where(F.isnull("error_code"))
+    has_long_lists = (F.size("choices") > 1) & F.forall(
+        "choices", lambda values: F.size(values) > _SHORT_LIST
     )
-    candidates = offered.join(asked, "first_key").withColumn("second_key", key("second_field"))
-
-    # The keys are hashes of folded text, so the terms themselves have the last word.
-    return (
-        skew_join(probes, candidates, ["first_key", "second_key"])
-        .where(_passes(F.col("first")) & (F.isnull("second") | _passes(F.col("second"))))
-        .drop("first", "first_field", "first_key", "second", "second_field", "second_key")
+    matches = _matches(valid.where(~has_long_lists), records)
+    unwieldy = valid.where(has_long_lists)
+    if unwieldy.isEmpty():
+        return matches
+    by_first, by_second = (
+        _matches(unwieldy.withColumn("choices", F.slice("choices", term, 1)), records)
+        for term in (1, 2)
     )
+    return matches.unionByName(by_first.join(by_second, ["request_id", *RECORD_KEY], "left_semi"))
 
 
 def sorted_results(matches: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
@@ -134,56 +119,36 @@ def reply_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def ownership_summaries(
-    requests: DataFrame, records: DataFrame, dealers: DataFrame, settings: Settings = READ_ONLY
-) -> DataFrame:
-    """A text for each request with a serial: how many records it has, and a line for each.
+def _matches(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Join requests and records on both terms at once.
 
-    Equal lines are counted before they are gathered, so a list holds at most one entry per dealer,
-    type and status, however many records a serial has.
+    Joining on one term and filtering by the other would pair every request for one machine of a
+    large fleet with the whole fleet. So records first learn which second fields are asked together
+    with their values, and are keyed by those too.
     """
-    ask = ["serial_key", "at_dealer", "dcn_key"]
-    serial, dcn = cleaned("serial_number"), cleaned("dcn")
-    at_dealer = F.when(dcn.isNull(), "").otherwise(settings.acting_dealer("party_number"))
-    asked = requests.where(serial.isNotNull()).select(
-        "request_id",
-        serial.alias("serial"),
-        F.lower(serial).alias("serial_key"),
-        at_dealer.alias("at_dealer"),
-        null_to_blank(F.lower(dcn)).alias("dcn_key"),
-    )
-    anywhere = F.struct(F.lit("").alias("at_dealer"), F.lit("").alias("dcn_key"))
-    at_account = F.struct(F.col("dealer_code").alias("at_dealer"), F.lower("dcn").alias("dcn_key"))
-    offered = live_records(records).select(
-        F.lower("serial_number").alias("serial_key"),
-        F.inline(F.array_distinct(F.array(anywhere, at_account))),
-        "dealer_code",
-        "ownership_type",
-        "status",
-    )
-    line = F.format_string(
-        "\r\n - %s (%s)  %s / %s",
-        null_to_blank("dealer_name"),
-        "dealer_code",
-        "ownership_type",
-        "status",
-    )
-    lines = F.sort_array(F.collect_list(F.struct(line.alias("line"), "copies")))
-    listing = F.transform(lines, lambda entry: F.repeat(entry.line, entry.copies.cast("int")))
-    answers = (
-        having_key(offered, asked, ask)
-        .groupBy(*ask, "dealer_code", "ownership_type", "status")
-        .agg(F.count("*").alias("copies"))
-        .join(dealers.select("dealer_code", "dealer_name"), "dealer_code", "left")
-        .groupBy(*ask)
-        .agg(F.sum("copies").alias("records"), F.array_join(listing, "").alias("listing"))
-    )
-    summary = F.coalesce(
-        F.concat("records", F.lit(" record(s):"), "listing"),
-        F.concat(F.lit(f"{NO_SERIAL_NOTE} - no ownership records for "), "serial"),
+    probes = _probes(requests)
+    asked = probes.select("first_key", F.col("second.field").alias("second_field")).distinct()
+    first_fields = probes.agg(F.collect_set("first.field")).first()[0]
+
+    def stored(field: str) -> Column:
+        return F.elt(F.col(field) + 1, *_FIELDS)
+
+    def key(field: str) -> Column:
+        return _term_key(F.col(field), stored(field), F.col("dealer_code"))
+
+    offered = (
+        live_records(records)
+        .withColumn("first_field", F.explode(F.lit(sorted(first_fields)).cast("array<int>")))
+        .where(stored("first_field").isNotNull())
+        .withColumn("first_key", key("first_field"))
     )
-    return skew_join(asked, answers, ask, "left").select(
-        "request_id", F.zeroifnull("records").alias("record_count"), summary.alias("summary")
+    candidates = offered.join(asked, "first_key").withColumn("second_key", key("second_field"))
+
+    # The keys are hashes of folded text, so the terms themselves have the last word.
+    return (
+        skew_join(probes, candidates, ["first_key", "second_key"])
+        .where(_passes(F.col("first")) & (F.isnull("second") | _passes(F.col("second"))))
+        .drop("first", "first_field", "first_key", "second", "second_field", "second_key")
     )
 
 

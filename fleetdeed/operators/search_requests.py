@@ -99,11 +99,12 @@ def _field(property_name: Column) -> Column:
 def _choices(term: Column) -> Column:
     field, exact = _field(term.property_name), term.is_case_sensitive.eqNullSafe(True)
 
-    def choice(text: Column) -> Column:
-        value = folded_unless(exact, text)
+    def choice(value: Column) -> Column:
         return F.struct(field.alias("field"), value.alias("value"), exact.alias("exact"))
 
-    return F.array_distinct(F.transform(term.match_values, choice))
+    # Repeats are dropped from the plain texts: among structs, Spark would compare every pair.
+    values = F.transform(term.match_values, lambda text: folded_unless(exact, text))
+    return F.transform(F.array_distinct(values), choice)
 
 
 def _sort_key(property_name: Column, direction: Column) -> Column:

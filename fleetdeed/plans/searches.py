@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.records import PUBLISHED_PATHS, RECORD_FIELDS, flattened, nested
-from fleetdeed.operators import search
+from fleetdeed.operators import search, summaries
 from fleetdeed.operators.records import published_records, shown_to
 from fleetdeed.operators.search_requests import read_requests, serial_and_dcn_only
 from fleetdeed.operators.sql_functions import register_lookups
@@ -110,7 +110,7 @@ def check_ownership(
 ) -> DataFrame:
     """A few lines of text on who holds each asked serial, to read before changing anything."""
     tables = Tables(spark, data_dir)
-    return search.ownership_summaries(
+    return summaries.ownership_summaries(
         tables["search_requests"], tables["ownership_records"], tables["dealers"], settings
     )
 

@@ -46,9 +46,10 @@ def seed(store: SnapshotStore, registry: Registry, with_inbox: bool = False) ->
     latest = store.latest()
     if not latest.version:
         registry = replace(registry, assets=with_factory_values(registry.assets))
-        latest = commit_registry(store, latest, registry, {})
+        alongside = {"inbox": Replace(_inbox(registry))} if with_inbox else {}
+        return commit_registry(store, latest, registry, alongside)
     if with_inbox and "inbox" not in latest:
-        latest = store.commit(latest, {"inbox": Replace(_inbox(stored_registry(latest)))})
+        return store.commit(latest, {"inbox": Replace(_inbox(stored_registry(latest)))})
     return latest
 
 

@@ -83,6 +83,12 @@ def test_a_bulk_lookup_stores_its_sheet_in_key_order_with_tally_and_errors(spark
 
 
 NAME_FILTER = {"filter_type": "stringEquals", "property_name": "assetName"}
+DCN_FILTER = {"filter_type": "stringEquals", "property_name": "dcn"}
+FILLERS = [str(number) for number in range(20_000)]
+LONG_FILTERS = [
+    NAME_FILTER | {"match_values": ["Bertha", "Loader", *FILLERS]},
+    DCN_FILTER | {"match_values": ["a", "c", *FILLERS]},
+]
 
 
 @pytest.mark.parametrize(
@@ -93,6 +99,7 @@ NAME_FILTER = {"filter_type": "stringEquals", "property_name": "assetName"}
             {"serial_number": SERIAL, "party_number": "SOUTH", "sort_by": ["dcn"]},
             [(1, "SOUTH", "c"), (2, "NORTH", "")],
         ),
+        (Settings(default_dealer="NORTH"), {"filters": LONG_FILTERS}, [(1, "NORTH", "a")]),
         (Settings(forced_dealer="NORTH"), {"dcn": "c", "party_number": "SOUTH"}, []),
         (
             Settings(default_dealer="SOUTH"),
