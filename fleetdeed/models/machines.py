@@ -41,7 +41,7 @@ def train_family(assets: DataFrame) -> DataFrame:
 
 
 def predict_family(assets: DataFrame, model: DataFrame) -> DataFrame:
-    """A family for each of the machines that the model was trained on, ignoring its own."""
+    """A family for each machine. One that has a family must be among those trained on."""
     return _classified(_labelled(assets, _family()), model, _family_contexts(), "model", *ASSET_KEY)
 
 
@@ -51,7 +51,7 @@ def train_year(assets: DataFrame) -> DataFrame:
 
 
 def predict_year(assets: DataFrame, model: DataFrame) -> DataFrame:
-    """A year for each of the machines that the model was trained on, ignoring its own."""
+    """A year for each machine. One that has a year must be among those trained on."""
     examples, contexts = _labelled(assets, known_year()), _year_contexts()
     # The median keeps one counter per distinct year, of which there are under 10,000.
     median = examples.agg(F.median("label")).first()[0]

@@ -43,9 +43,11 @@ def look_up(
     return _sheet(keys, offered, registry.assets, master)
 
 
-def look_up_few(keys: DataFrame, registry: Registry, master: MasterData) -> DataFrame:
+def look_up_few(
+    keys: DataFrame, registry: Registry, master: MasterData, kinds: Sequence[str] = KEY_KINDS
+) -> DataFrame:
     """`look_up` for keys that are few beside the registry, which is scanned but not shuffled."""
-    offered = materialize(having_key(_offered(registry.records, KEY_KINDS), _asked(keys), _PROBE))
+    offered = materialize(having_key(_offered(registry.records, kinds), _asked(keys), _PROBE))
     return _sheet(keys, offered, *details_of(offered, registry.assets, master))
 
 

@@ -6,13 +6,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.operators.joins import having_key, lacking_key
-from fleetdeed.operators.merge.effects import merge
+from fleetdeed.operators.joins import having_key, lacking_key, replace_rows
+from fleetdeed.operators.merge.effects import merge, with_factory_values
 from fleetdeed.operators.merge.openings import materialized, stored_openings, working_set
 from fleetdeed.operators.merge.segments import settle_openings, split_busy
 from fleetdeed.operators.merge.tasks import decide, decide_until_stable
 from fleetdeed.registry import Registry
-from fleetdeed.schemas import ASSET_KEY
+from fleetdeed.schemas import ASSET_KEY, RECORD_KEY, REQUEST_KEY
 from fleetdeed.settings import READ_ONLY, Settings
 from fleetdeed.sources.scratch import materialize
 
@@ -35,6 +35,22 @@ def replay_as_patch(
     return effects, merge(working, effects)
 
 
+def replay_and_merge(
+    registry: Registry, commands: DataFrame, settings: Settings = READ_ONLY
+) -> tuple[DataFrame, Registry]:
+    """The effects of `replay`, and the whole registry after them, unshuffled if they are few."""
+    if not registry.dwarfs(commands):
+        effects = replay(registry, commands, settings)
+        return effects, merge(registry, effects)
+    effects, patch = replay_as_patch(registry, commands, settings)
+    return effects, Registry(
+        replace_rows(with_factory_values(registry.assets), materialize(patch.assets), ASSET_KEY),
+        replace_rows(registry.records, materialize(patch.records), RECORD_KEY),
+        replace_rows(registry.requests, materialize(patch.requests), REQUEST_KEY),
+        patch.generation,
+    )
+
+
 def retry_until_stable(
     registry: Registry, commands: DataFrame, settings: Settings = READ_ONLY
 ) -> DataFrame:

@@ -59,6 +59,15 @@ def sorted_results(matches: DataFrame, assets: DataFrame, master: MasterData) ->
     return shown.select("request_id", F.col("position").cast("int"), *report_fields())
 
 
+def answer(requests: DataFrame, registry: Registry, master: MasterData) -> DataFrame:
+    """The `sorted_results` of the output of `read_requests`."""
+    matches = match_requests(requests, registry.records)
+    if not registry.dwarfs(requests):
+        return sorted_results(matches, registry.assets, master)
+    matches = materialize(matches)
+    return sorted_results(matches, *details_of(matches, registry.assets, master))
+
+
 def search_once(
     registry: Registry, master: MasterData, settings: Settings = READ_ONLY, **request
 ) -> DataFrame:
@@ -68,11 +77,10 @@ def search_once(
     ValueError, with the error code, if the search is invalid.
     """
     requests = single_request(registry.records.sparkSession, **request)
-    checked = read_requests(requests, settings)
+    checked = materialize(read_requests(requests, settings))
     if error_code := checked.first().error_code:
         raise ValueError(f"Invalid search: {error_code}")
-    matches = materialize(match_requests(checked, registry.records))
-    results = sorted_results(matches, *details_of(matches, registry.assets, master))
+    results = answer(checked, registry, master)
     return trim_to_attributes(results, requests).drop("request_id").orderBy("position")
 
 

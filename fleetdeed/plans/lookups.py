@@ -177,5 +177,5 @@ def _serial_keys(tables: Tables) -> DataFrame:
 
 
 def _result_sheet(cells: DataFrame, kind: str, registry: Registry, master: MasterData) -> DataFrame:
-    rows = lookup.look_up(key_lists.read_keys(cells), registry, master, [kind])
-    return rows.orderBy(*_SHEET_ORDER)
+    look_up = lookup.look_up_few if registry.dwarfs(cells) else lookup.look_up
+    return look_up(key_lists.read_keys(cells), registry, master, [kind]).orderBy(*_SHEET_ORDER)

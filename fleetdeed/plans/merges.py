@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from fleetdeed.operators.commands import normalize, of_kind
 from fleetdeed.operators.merge import reports
-from fleetdeed.operators.merge.effects import merge
-from fleetdeed.operators.merge.replay import replay, replay_as_patch, retry_until_stable
+from fleetdeed.operators.merge.replay import (
+    replay,
+    replay_and_merge,
+    replay_as_patch,
+    retry_until_stable,
+)
 from fleetdeed.operators.ordering import consecutive_ranges
 from fleetdeed.operators.owners import record_counts
 from fleetdeed.operators.validation import admitted, quarantine, screen, valid_only, validate
@@ -52,7 +56,7 @@ def run_commands(
     store = registry_store(results.spark, results.path)
     parent = store.latest()
     checked = materialize(screen(normalize(raw_commands, settings), master, settings))
-    effects = replay(registry, admitted(checked, settings), settings)
+    effects, merged = replay_and_merge(registry, admitted(checked, settings), settings)
     outcomes = reports.outcomes(checked, effects, "seq", "op", "tracking_id")
     outputs = {
         "outcomes": outcomes,
@@ -67,7 +71,7 @@ def run_commands(
     snapshot = commit_registry(
         store,
         parent,
-        merge(registry, effects),
+        merged,
         {table: Replace(rows) for table, rows in outputs.items()},
         high_water=checked.agg(highest).first()[0],
     )

@@ -36,8 +36,7 @@ def run_searches(
     checked = materialize(checked.where(F.col("form") == form) if form else checked)
     invalid = checked.where(F.isnotnull("error_code")).select("request_id", "form", "error_code")
     ResultFolder(requests.sparkSession, output_dir).write("Invalid Searches", invalid)
-    matches = search.match_requests(checked, registry.records)
-    return search.sorted_results(matches, registry.assets, master)
+    return search.answer(checked, registry, master)
 
 
 def validate_searches(

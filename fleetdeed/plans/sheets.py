@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetdeed.operators import key_lists, sheets
 from fleetdeed.operators.joins import replace_rows
-from fleetdeed.operators.merge.effects import merge
-from fleetdeed.operators.merge.replay import replay, replay_as_patch
+from fleetdeed.operators.merge.replay import replay, replay_and_merge, replay_as_patch
 from fleetdeed.operators.merge.reports import outcomes
 from fleetdeed.operators.ordering import number_rows, sequenced
 from fleetdeed.operators.sheets import ROW_KEY
@@ -46,10 +45,9 @@ def run_sheets(
     store = registry_store(folder.spark, folder.path)
     parent = store.latest()
     checked = _checked(sheets.bind_rows(sheet_rows), master, settings)
-    effects = replay(registry, admitted(checked, settings), settings)
+    effects, merged = replay_and_merge(registry, admitted(checked, settings), settings)
     results = _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
     if settings.writes_enabled:
-        merged = merge(registry, effects)
         results = commit_registry(store, parent, merged, {"results": Replace(results)})["results"]
     _hand_back(folder, sheet_rows, results)
     return results

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows count as few if there are more than this many machines for each of them.
+_MACHINES_PER_ROW = 100
+
 
 @dataclass(frozen=True)
 class MasterData:
@@ -42,3 +45,7 @@ class Registry:
             }
         )
         return cls(assets, records, tracked)
+
+    def dwarfs(self, rows: DataFrame) -> bool:
+        """Whether keys or commands are so few that picking out their records beats a shuffle."""
+        return 0 < rows.count() * _MACHINES_PER_ROW < self.assets.count()

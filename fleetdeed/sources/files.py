@@ -14,6 +14,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, for tools that don't know the cluster's defaults."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))

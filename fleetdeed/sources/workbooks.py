@@ -25,8 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS = "file string, worksheet string, row_no int, cells array<string>, error string"
 _ROWS_PER_BATCH = 10_000
-_DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError)
-# How the format writes a character that XML can't hold.
+_ARCHIVE_DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError)
+_CONTENT_DAMAGE = (ElementTree.ParseError, LookupError, ValueError)
+_MAX_COLUMNS = 16_384
+# How the format writes a UTF-16 unit that XML can't hold.
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
@@ -65,14 +67,14 @@ def _rows(path: str, content: bytes) -> Iterator[tuple]:
                 for row in _elements(archive, part, "row"):
                     row_no = int(row.get("r", row_no + 1))
                     yield path, worksheet, row_no, _cells(row, strings), None
-    except _DAMAGE as damage:
+    except (*_ARCHIVE_DAMAGE, *_CONTENT_DAMAGE) as damage:
         yield path, None, None, None, repr(damage)
 
 
 def _worksheets(archive: ZipFile) -> Iterator[tuple[str, str]]:
     """Each worksheet's name, and the name of its part in the archive."""
     links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    targets = {link.get("Id"): link.get("Target") for link in links}
+    targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
     for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
         (target,) = (targets[value] for name, value in sheet.items() if name.endswith("}id"))
         part = target[1:] if target.startswith("/") else f"xl/{target}"
@@ -94,6 +96,8 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> list[str | None]:
         column = 0
         for letter in cell.get("r", "").rstrip("0123456789"):
             column = 26 * column + ord(letter) - ord("A") + 1
+        if column > _MAX_COLUMNS:
+            raise ValueError(f"No worksheet has a cell {cell.get('r')}")
         cells += [None] * (column - 1 - len(cells))
         kind, value = cell.get("t"), cell.findtext("{*}v")
         if kind == "s" and value:
@@ -107,4 +111,5 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> list[str | None]:
 def _text(item: ElementTree.Element) -> str:
     runs = (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t"))
     text = "".join(run.text or "" for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    units = _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -53,6 +53,7 @@ def messy_folder(folder: Path, seed: int = 0) -> str:
     machines = [{"make_code": m, "serial_number": s} for m in MAKES for s in SERIALS]
     accounts = [{"dealer_code": dealer, "dcn": dcn} for dealer in DEALERS for dcn in DCNS]
     keys = dice.sample([machine | account for machine in machines for account in accounts], 170)
+    heading_only = dict(ordinal=-1, list_id=-1, key_kind="dcn", party_number="007", raw_key="DCN")
     return data_folder(
         folder,
         makes=[dict(make_code=m, make_name=m * 2, strict_serial=m == "AA1") for m in MAKES[:3]],
@@ -63,7 +64,7 @@ def messy_folder(folder: Path, seed: int = 0) -> str:
         transfer_requests=[_request(dice, n, dice.choice(keys)) for n in range(-3, 45)],
         commands=dice.redelivered([_command(dice, n * 2**53 + 1) for n in range(-9, 900)]),
         sheet_rows=[row for sheet_id in range(12) for row in _sheet(dice, sheet_id)],
-        lookup_keys=[_cell(dice, ordinal) for ordinal in range(120)],
+        lookup_keys=[heading_only, *(_cell(dice, ordinal) for ordinal in range(120))],
         search_requests=[_search(dice, request_id) for request_id in range(300)],
         responses=dice.redelivered([_reply(dice, reply_id) for reply_id in range(400)]),
         dealer_ledger=dice.redelivered([_entry(dice, entry_id) for entry_id in range(300)]),

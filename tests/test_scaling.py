@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from fleetdeed import Registry, Tables
 from fleetdeed.operators import key_lists, lookup
+from fleetdeed.operators.commands import normalize
 from fleetdeed.operators.components import component_roots
 from fleetdeed.operators.joins import skew_join
+from fleetdeed.operators.merge.replay import replay_and_merge
 from fleetdeed.operators.ordering import (
     consecutive_ranges,
     first_per_key,
@@ -20,8 +22,12 @@ from fleetdeed.operators.ordering import (
     running,
     sequenced,
 )
+from fleetdeed.operators.validation import valid_only, validate
 from fleetdeed.plans.catalog import JOBS
-from tests.support import tuples_of
+from fleetdeed.schemas import TABLE_SCHEMAS
+from fleetdeed.sources.scratch import materialize
+from tests.serial_registry import SerialRegistry, checked_commands
+from tests.support import assert_same_rows, data_folder, picked, sql_rows, stated_rows, tuples_of
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -89,6 +95,36 @@ def test_one_key_that_asks_for_a_whole_fleet_is_split(spark, lopsided, tiny_dir)
     assert any("skew=true" in line and "Inner" in line for line in plan.splitlines())
 
 
+@pytest.fixture(scope="module")
+def dwarfed_dir(sample_dir, tmp_path_factory):
+    """The sample registry, with only a handful of keys, searches and commands."""
+    tables = {name: sql_rows(sample_dir, f"FROM {name}") for name in TABLE_SCHEMAS}
+    for name in ("lookup_keys", "search_requests", "commands"):
+        tables[name] = Random(3).sample(tables[name], 40)
+    return data_folder(tmp_path_factory.mktemp("dwarfed"), **tables)
+
+
+@pytest.mark.parametrize("name", ["batch_lookup_serial", "batch_lookup_dcn", "batch_search"])
+def test_a_handful_of_keys_get_the_same_rows(spark, dwarfed_dir, name):
+    assert_same_rows(JOBS[name](spark, dwarfed_dir), stated_rows(dwarfed_dir, name))
+
+
+def test_a_handful_of_commands_change_the_registry_without_shuffling_it(spark, dwarfed_dir):
+    tables, serial = Tables(spark, dwarfed_dir), SerialRegistry(dwarfed_dir)
+    serial.apply(checked_commands(dwarfed_dir))
+    commands = materialize(valid_only(validate(normalize(tables["commands"]), tables.master())))
+    _, merged = replay_and_merge(tables.registry(), commands)
+
+    trail = merged.requests.select("transfer_id", "opened_seq", "request_state", "closed_seq")
+    for result, wanted in (
+        (merged.assets.drop("factory"), serial.assets()),
+        (merged.records, serial.records()),
+        (trail, serial.requests()),
+    ):
+        assert_same_rows(result, picked(wanted, result.columns))
+        assert "partitioning" not in plan_of(result)
+
+
 def test_copies_are_dropped_before_the_shuffle(lopsided):
     single = first_per_key(lopsided.select("key", (F.col("key") * 2).alias("value")), ["key"])
     assert single.count() == 20_001
