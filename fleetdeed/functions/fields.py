@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetdeed.error_codes import YEAR_INVALID
 from fleetdeed.schemas import NEW_RECORD_FIELDS
 
 # The terms on which a customer can hold a machine.
@@ -39,7 +40,7 @@ def field_faults() -> dict[str, Column]:
     return {
         "serial_number": F.when(~sound_serial, "BAD_SERIAL"),
         "ownership_type": F.when(~F.col("ownership_type").isin(*OWNERSHIP_TYPES), "BAD_TYPE"),
-        "model_year": F.when(~F.col("model_year").rlike(YEAR), "400.216"),
+        "model_year": F.when(~F.col("model_year").rlike(YEAR), YEAR_INVALID),
         **{name: F.when(F.length(name) > most, "TOO_LONG") for name, most in MAX_LENGTHS.items()},
     }
 

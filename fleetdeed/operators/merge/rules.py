@@ -7,8 +7,7 @@ and the queue of open transfer requests. Names, metadata and reasons are merged
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-# The error code for a claim or edit that has to wait for an open transfer request.
-TRANSFER_PENDING = "400.218"
+from fleetdeed.error_codes import TRANSFER_PENDING
 
 
 class Event(NamedTuple):

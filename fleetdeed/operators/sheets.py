@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetdeed.error_codes import DCN_MISSING
 from fleetdeed.functions.text import null_to_blank, tidy_field
 from fleetdeed.operators.merge.reports import outcome_counts
-from fleetdeed.operators.validation import DCN_MISSING
 
 # The accepted headers of each field once normalised, in order of preference.
 HEADER_ALIASES = {

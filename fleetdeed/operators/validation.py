@@ -3,6 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetdeed.error_codes import (
+    ACCOUNT_UNUSABLE,
+    DCN_MISSING,
+    MAKE_MISSING,
+    MAKE_UNKNOWN,
+    NOT_ENTITLED,
+    SHORTHAND_UNKNOWN,
+    WRITES_DISABLED,
+)
 from fleetdeed.functions.fields import field_faults
 from fleetdeed.functions.text import first_label
 from fleetdeed.operators.commands import ROUTES
@@ -10,15 +19,6 @@ from fleetdeed.registry import MasterData
 from fleetdeed.schemas import ACCOUNT_KEY
 from fleetdeed.settings import Settings
 
-# The registry's numbered error codes. Faults without a number go by a descriptive code.
-MAKE_MISSING = "400.202"
-DCN_MISSING = "400.204"
-SHORTHAND_UNKNOWN = "400.208"
-MAKE_UNKNOWN = "400.209"
-ACCOUNT_UNUSABLE = "400.210"
-NOT_ENTITLED = "403.113"
-WRITES_DISABLED = "writes_disabled"
-
 _FORBIDDEN = (NOT_ENTITLED, WRITES_DISABLED, "NOT_OWNER")
 
 

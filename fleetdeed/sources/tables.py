@@ -4,9 +4,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import TABLE_SCHEMAS
+from fleetdeed.sources.files import Folder
 from fleetdeed.sources.registry_store import registry_store, stored_registry
 from fleetdeed.sources.snapshots import Snapshot
 
@@ -34,16 +36,24 @@ class Tables:
         path = f"{self.folder}/{table}.parquet"
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
-    @cached_property
-    def _snapshot(self) -> Snapshot:
-        return registry_store(self.spark, self.folder).latest()
-
     def registry(self) -> Registry:
         """The machines, ownership records and transfer requests."""
         if self._snapshot.version:
             return stored_registry(self._snapshot)
-        return Registry.load(*(self[table] for table in _REGISTRY_TABLES))
+        return Registry.load(*map(self._if_needed, _REGISTRY_TABLES))
 
     def master(self) -> MasterData:
         """The manufacturers, dealers and customer accounts."""
-        return MasterData(self["makes"], self["dealers"], self["dealer_customers"])
+        return MasterData(*map(self._if_needed, ("makes", "dealers", "dealer_customers")))
+
+    @cached_property
+    def _snapshot(self) -> Snapshot:
+        return registry_store(self.spark, self.folder).latest()
+
+    def _if_needed(self, table: str) -> DataFrame:
+        """A table whose absence fails only the jobs that come to read it."""
+        if Folder(self.spark, self.folder).has(f"{table}.parquet"):
+            return self[table]
+        complaint = F.raise_error(F.lit(f"{self.folder} has no table {table}"))
+        schema = f"array<struct<{TABLE_SCHEMAS[table]}>>"
+        return self.spark.range(1).select(F.inline(complaint.cast(schema)))

@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from fleetdeed.cli import main
+from fleetdeed.cli import STREAMS, main
 from fleetdeed.plans.catalog import JOBS
 from fleetdeed.sources.registry_store import registry_store
+from fleetdeed.sources.snapshots import SnapshotStore
 from tests.small_network import MACHINE, feed, network_folder, record, upsert
 from tests.support import arrow_table, tuples_of
 
@@ -58,3 +59,22 @@ def test_following_commands(spark, run, tmp_path):
     run("follow", "commands", "--feed", str(tmp_path), "--enable-writes")
     inbox = registry_store(spark, str(tmp_path / "out")).latest()["inbox"]
     assert tuples_of(inbox, "dealer_code", "side") == [("NORTH", "RECEIVED"), ("SOUTH", "SENT")]
+
+
+@pytest.mark.parametrize(
+    "stream, folder, table",
+    [
+        ("journal", "registry", "outcomes"),
+        ("intake", "intake", "counts"),
+        ("lookups", "lookups", "results"),
+        ("drift", "drift", "scorecard"),
+        ("failures", "failures", "hours"),
+        ("receipts", "receipts", "receipts"),
+    ],
+)
+def test_the_other_streams_commit_their_tables(spark, run, tmp_path, stream, folder, table):
+    for name in STREAMS[stream]:
+        (tmp_path / name).mkdir()
+        pq.write_table(arrow_table(name, []), tmp_path / name / "1.parquet")
+    run("follow", stream, "--feed", str(tmp_path), "--enable-writes")
+    assert table in SnapshotStore(spark, str(tmp_path / "out" / folder)).latest()

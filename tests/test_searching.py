@@ -48,6 +48,7 @@ def json_lines(folder: Path) -> list[dict]:
 
 
 def test_cleaning_removes_only_pasted_junk_and_is_idempotent(spark):
+    # These garbled identifiers are made up for the test.
     cases = [
         ("\N{BOM}\N{NBSP}A\N{ZWSP}\N{ZWNJ}\N{ZWJ}B\tC-1\r\n", "AB C-1"),
         ("A\r\nb", "A  b"),
