@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from fleetdeed.functions.records import is_live
 from fleetdeed.functions.text import all_labels, tidy_field, trimmed
-from fleetdeed.operators.joins import having_key
 from fleetdeed.operators.owners import with_rival_count
 from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY, TABLE_SCHEMAS
+from fleetdeed.sources.scratch import materialize
 
 COMPARED_FIELDS = ["ownership_type", "model", "model_year"]
 ADDING_MOVEMENTS = ("SALE", "DELIVERY", "CORRECTION")
@@ -74,7 +74,9 @@ def compare(held: DataFrame, records: DataFrame, assets: DataFrame) -> DataFrame
 
 def reconciliation(ledger: DataFrame, records: DataFrame, assets: DataFrame) -> DataFrame:
     """`compare` the journals' positions with the records of the dealers that keep a journal."""
-    return compare(positions(ledger), having_key(records, ledger, ["dealer_code"]), assets)
+    # Written down, the dealers are seen to be few, and the records aren't shuffled to meet them.
+    dealers = materialize(ledger.select("dealer_code").distinct())
+    return compare(positions(ledger), records.join(dealers, "dealer_code", "left_semi"), assets)
 
 
 def proposals(compared: DataFrame, records: DataFrame, accounts: DataFrame) -> DataFrame:

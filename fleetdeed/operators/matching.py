@@ -18,6 +18,7 @@ MIN_NAME_SIMILARITY = 0.7
 # Keeps a product such as 0.7 * 10 on the safe side of a whole number.
 _SLACK = 1e-9
 _NAME = ["dealer_code", "name"]
+_BUCKET = ["dealer_code", "gram"]
 
 
 def serials_one_slip_away(keys: DataFrame, records: DataFrame) -> DataFrame:
@@ -114,34 +115,30 @@ def _trigrams(name: str) -> Column:
 
 
 def _nearest_names(names: DataFrame, threshold: float) -> DataFrame:
-    """The best account for each name without a dcn, by prefix and position filtering.
+    """The most similar account for each name without a dcn.
 
     With trigrams sorted rarest first, two similar names must share one of their first few, early
     enough for the rest to make up the overlap (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", WWW 2008). Common trigrams, such as those of "ltd", never join.
+    Duplicate Detection", WWW 2008). Common trigrams, such as those of "ltd", never join. Each bit
+    in which two masks differ is a trigram that isn't shared, which rules out nearly all other pairs
+    before they leave the join.
     """
-    grams = names.withColumn("grams", _trigrams("name")).select(
-        *_NAME, "dcn", F.size("grams").alias("size"), F.explode("grams").alias("gram")
-    )
-    bucket = ["dealer_code", "gram"]
-    rarest_first = Window.partitionBy(*_NAME).orderBy("count", "gram")
-    leading = materialize(
-        skew_join(grams, grams.groupBy(*bucket).agg(F.count("dcn").alias("count")), bucket)
-        .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where(F.col("rest") >= threshold * F.col("size") - _SLACK)
-    )
-    asked = leading.where(F.isnull("dcn")).select(*bucket, "name", "size", "rest")
+    leading = materialize(_leading_trigrams(names, threshold))
+    traits = ("name", "size", "rest", "mask")
+    asked = leading.where(F.isnull("dcn")).select(*_BUCKET, *traits)
     offered = leading.where(F.isnotnull("dcn")).select(
-        *bucket, "dcn", *(F.col(name).alias(f"other_{name}") for name in ("name", "size", "rest"))
+        *_BUCKET, "dcn", *(F.col(name).alias(f"other_{name}") for name in traits)
     )
-    needed = threshold / (1 + threshold) * (F.col("size") + F.col("other_size")) - _SLACK
+    sizes = F.col("size") + F.col("other_size")
+    unshared = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
+    most_shared = F.least("rest", "other_rest", (sizes - unshared) / 2)
     shared = F.size(F.array_intersect(_trigrams("name"), _trigrams("other_name")))
     return (
-        asked.join(offered, bucket)
-        .where(F.least("rest", "other_rest") >= needed)
+        asked.join(offered, _BUCKET)
+        .where(most_shared >= threshold / (1 + threshold) * sizes - _SLACK)
         .select(*_NAME, "size", "other_name", "other_size", "dcn")
         .distinct()
-        .withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+        .withColumn("similarity", shared / (sizes - shared))
         .groupBy(*_NAME)
         .agg(
             F.min_by("dcn", F.struct(-F.col("similarity"), "dcn")).alias("dcn"),
@@ -149,3 +146,19 @@ def _nearest_names(names: DataFrame, threshold: float) -> DataFrame:
         )
         .where(F.col("similarity") >= threshold)
     )
+
+
+def _leading_trigrams(names: DataFrame, threshold: float) -> DataFrame:
+    """Each name's rarest trigrams, with how many are left from there on and a bit mask of all."""
+    grams = names.withColumn("grams", _trigrams("name")).select(
+        *_NAME, "dcn", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+    )
+    frequencies = grams.groupBy(*_BUCKET).agg(F.count("dcn").alias("frequency"))
+    name = Window.partitionBy(*_NAME)
+    place = F.row_number().over(name.orderBy("frequency", "gram"))
+    mask = F.bit_or(F.expr("shiftleft(1L, pmod(hash(gram), 64))")).over(name)
+    return (
+        skew_join(grams, frequencies, _BUCKET)
+        .withColumns({"rest": F.col("size") - place + 1, "mask": mask})
+        .where(F.col("rest") >= threshold * F.col("size") - _SLACK)
+    )

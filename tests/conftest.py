@@ -35,13 +35,13 @@ def tiny_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory) -> str:
+def messy_dir(spark, tmp_path_factory) -> str:
     """Small random tables full of colliding keys and odd values."""
     return messy_folder(tmp_path_factory.mktemp("messy"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     """Tables without rows."""
     return data_folder(tmp_path_factory.mktemp("empty"))
 

@@ -96,7 +96,7 @@ def test_one_key_that_asks_for_a_whole_fleet_is_split(spark, lopsided, tiny_dir)
 
 
 @pytest.fixture(scope="module")
-def dwarfed_dir(sample_dir, tmp_path_factory):
+def dwarfed_dir(spark, sample_dir, tmp_path_factory):
     """The sample registry, with only a handful of keys, searches and commands."""
     tables = {name: sql_rows(sample_dir, f"FROM {name}") for name in TABLE_SCHEMAS}
     for name in ("lookup_keys", "search_requests", "commands"):
