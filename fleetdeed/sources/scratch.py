@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetdeed.sources.files import TemporaryFolder
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,3 +60,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folder.reset(token)
         folder.remove()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not when it next collects garbage.
+
+    For a chain of large steps that each store their result: disk use is then that of one step.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
