@@ -35,6 +35,8 @@ _INTERCEPT = 2 << _HASH_BITS
 SLOTS = _INTERCEPT + 1
 # About the value of a telling word, so that the intercept keeps pace with those.
 _INTERCEPT_VALUE = 3.0
+# The log odds of every text when nothing has been learnt.
+_UNTRAINED = -5.0
 
 
 def hashed_features(text: str, max_skip: int) -> np.ndarray:
@@ -122,7 +124,9 @@ class ToxicityModel:
         return restore(scored, score=score, predicted=(score >= threshold).cast("int"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
     Only their texts become features. The result doesn't depend on partitioning. Unless both classes
@@ -136,9 +140,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
                 if (size := text.as_buffer().size) <= room:
                     examples.append((text.as_py(), label))
                     room -= size
-        weights = _learnt_weights(examples, training)
-        slots = np.flatnonzero(weights)
-        yield pa.record_batch({"slot": slots, "weight": weights[slots]})
+        if len({label for _, label in examples}) == 2:
+            weights = _learnt_weights(examples, training)
+            slots = np.flatnonzero(weights)
+            yield pa.record_batch({"slot": slots, "weight": weights[slots]})
 
     model = (
         labelled_sample(docs, labels, "toxic", training.max_rows)
@@ -147,13 +152,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         .mapInArrow(learn, "slot long, weight double")
         .toArrow()
     )
+    if not len(model):
+        return ToxicityModel(np.array([_INTERCEPT]), np.array([_UNTRAINED]), training.max_skip)
     return ToxicityModel(model["slot"].to_numpy(), model["weight"].to_numpy(), training.max_skip)
 
 
 def _learnt_weights(examples: Sequence[tuple[str, int]], training: Training) -> np.ndarray:
     """One weight per slot, to be summed over the slots of a text."""
-    if len({label for _, label in examples}) < 2:
-        return _dense(([_INTERCEPT], [-5.0]))
     values = _feature_values(examples, training)
     learner = FtrlProximal(SLOTS, training)
     for _ in range(training.epochs):
