@@ -1,9 +1,12 @@
 """What the corpus operators share: keeping callers' columns, Python steps and bounded samples."""
 
 from collections.abc import Callable, Iterator
+from math import ceil
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -59,6 +62,14 @@ def per_row(function: Callable, result_type: str, *arguments: Column) -> Column:
     return F.arrow_udf(apply, spark_type)(F.struct(*fields))
 
 
+def byte_ranges(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """The starts and lengths of even runs of whole texts, each of about `limit` bytes at most."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    runs = (ends - 1) * ceil(ends[-1] / limit) // ends[-1]
+    _, starts, lengths = np.unique(runs, return_index=True, return_counts=True)
+    return zip(starts, lengths)
+
+
 def once_per_worker(spark: SparkSession, build: Callable, data: Any) -> Callable[[], Any]:
     """Broadcast data of a bounded size. In a task, the returned function gives `build(data)`.
 

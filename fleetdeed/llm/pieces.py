@@ -4,18 +4,18 @@ Texts are cut by the streaming search in `viterbi`. The `sentencepiece` library
 model's normalisation rules. The ids are those that the library itself would give.
 """
 
-import re
 import struct
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetdeed.llm.frames import once_per_worker, per_row, whole_text, with_fields
-from fleetdeed.llm.viterbi import StreamingViterbi
+from fleetdeed.llm.frames import byte_ranges, once_per_worker, per_row, whole_text, with_fields
+from fleetdeed.llm.viterbi import NO_PIECE, StreamingViterbi
 
 # The character that stands for a space in pieces, and the text that an unknown id decodes to.
 _SPACE = "▁"
@@ -24,9 +24,7 @@ _UNKNOWN_TEXT = " ⁇ "
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_WHOLE = re.compile(".+", re.DOTALL)
-_REMEMBERED_CHARACTERS = 1 << 22
+_BYTES_AT_ONCE = 4 << 20
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -37,12 +35,18 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """
     tokenizer = _shared_tokenizer(docs.sparkSession, model_file)
 
-    def encode(text: str) -> tuple:
-        ids = tokenizer().encode(text)
-        return ids, len(ids), tokenizer().decode(ids) == text
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start, length in byte_ranges(batch, _BYTES_AT_ONCE):
+                texts = batch.slice(start, length).to_pylist()
+                ids = tokenizer().encode(texts)
+                decoded = (tokenizer().decode(each.values.to_numpy()) for each in ids)
+                restored = pa.array([text == other for text, other in zip(texts, decoded)])
+                fields = [ids, ids.value_lengths().cast(pa.int64()), restored]
+                yield pa.StructArray.from_arrays(fields, ["ids", "n_ids", "round_trip"])
 
-    encoded = per_row(encode, "ids array<int>, n_ids long, round_trip boolean", whole_text())
-    return with_fields(docs, encoded)
+    encoder = F.arrow_udf(encode, "ids array<int>, n_ids long, round_trip boolean")
+    return with_fields(docs, encoder(whole_text()))
 
 
 def decode_ids(rows: DataFrame, model_file: str) -> DataFrame:
@@ -60,7 +64,7 @@ def decode_ids(rows: DataFrame, model_file: str) -> DataFrame:
     return with_fields(rows, per_row(decode, "text string", F.col("ids")))
 
 
-def _shared_tokenizer(spark: SparkSession, model_file: str):
+def _shared_tokenizer(spark: SparkSession, model_file: str) -> Callable[[], "PieceTokenizer"]:
     with open(model_file, "rb") as file:
         model = file.read()
     _read_model(model)
@@ -72,22 +76,63 @@ class PieceTokenizer:
 
     def __init__(self, model: bytes):
         pieces, is_bpe = _read_model(model)
-        scores = {text: score for text, score, kind in pieces if kind == _NORMAL}
+        known = {
+            text.replace(_SPACE, " "): (number, score)
+            for number, (text, score, kind) in enumerate(pieces)
+            if kind == _NORMAL
+        }
+        self._search = StreamingViterbi({text: score for text, (_, score) in known.items()}, is_bpe)
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
         self._adds_space = self._normalize("a").startswith(_SPACE)
-        self._unknown = [kind for _, _, kind in pieces].index(_UNKNOWN)
+        self._spans_words = any(" " in text.lstrip(" ") for text in known)
         self._kinds = np.array([kind for _, _, kind in pieces])
         self._surfaces = np.array([_surface(text, kind) for text, _, kind in pieces], object)
-        # Where no piece reaches across a word's end, all paths meet there. Words are then searched
-        # one by one, and a word that comes again costs only a look-up.
-        self._units = _WORD if all(map(_WORD.fullmatch, scores)) else _WHOLE
-        self._encodings = _Encodings(StreamingViterbi(scores, is_bpe), _PieceIds(pieces))
-
-    def encode(self, text: str) -> np.ndarray:
-        """A text's ids. Characters outside the model are spelt in bytes, if it has byte pieces."""
-        units = self._units.findall(self._normalize(text))
-        ids = np.frombuffer(b"".join(map(self._encodings.__getitem__, units)), np.intc)
-        return ids[(ids != self._unknown) | (np.diff(ids, prepend=-1) != 0)]
+        (self._unknown,) = np.flatnonzero(self._kinds == _UNKNOWN)
+        self._byte_ids = sorted(np.flatnonzero(self._kinds == _BYTE), key=self._surfaces.item)
+        self._node_ids = np.array([known.get(text, [self._unknown])[0] for text in self._search.nodes])
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """Each text's ids.
+
+        Where no piece reaches across the end of a word, all paths meet there. Each distinct word is
+        then a stream of its own, and is searched once.
+        """
+        normal = [self._normalize(text).replace(_SPACE, " ").encode() for text in texts]
+        data = b"".join(normal)
+        text_starts = np.cumsum([0, *map(len, normal)])
+        starts_stream = np.zeros(len(data) + 1, bool)
+        if not self._spans_words:
+            is_space = np.frombuffer(data, np.uint8) == ord(" ")
+            starts_stream[1:-1] = is_space[1:] & ~is_space[:-1]
+        starts_stream[text_starts] = True
+        starts = np.flatnonzero(starts_stream)
+
+        buffers = pa.py_buffer(starts), pa.py_buffer(data)
+        streams = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
+        ids = self._encode_streams(streams.dictionary).take(streams.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(starts.searchsorted(text_starts)), ids.values)
+
+    def _encode_streams(self, streams: pa.Array) -> pa.ListArray:
+        """An unknown character is spelt in bytes; without byte pieces, a run of them is one id."""
+        text = "".join(streams.to_numpy(zero_copy_only=False))
+        codes = np.frombuffer(text.encode("utf-32"), np.uint32)[1:]
+        ends = self._search.cut(codes, pc.utf8_length(streams).to_numpy())
+
+        data = np.frombuffer(text.encode(), np.uint8)
+        starts = np.append(0, np.cumsum(pc.binary_length(streams)))
+        begins_character = data & 0xC0 != 0x80
+        ends = ends[np.cumsum(begins_character) - 1]
+        ids, kept = self._node_ids[ends], begins_character & (ends != NO_PIECE)
+        unknown = (ends != NO_PIECE) & (ids == self._unknown)
+        if self._byte_ids:
+            ids[unknown] = np.take(self._byte_ids, data[unknown])
+            kept |= unknown
+        else:
+            continues_run = unknown & np.roll(unknown, 1)
+            continues_run[starts[:-1]] = False
+            kept &= ~continues_run
+        places = np.flatnonzero(kept)
+        return pa.ListArray.from_arrays(places.searchsorted(starts), ids[places].astype(np.int32))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids. Control pieces leave no trace, and stray bytes become U+FFFD."""
@@ -99,39 +144,6 @@ class PieceTokenizer:
         return text.removeprefix(" ") if was_prefixed else text
 
 
-class _PieceIds(dict):
-    """The ids, as machine integers, of each piece and of any other character."""
-
-    def __init__(self, pieces: list[tuple[str, float, int]]):
-        by_kind = {kind: {} for kind in (_NORMAL, _UNKNOWN, _CONTROL, _BYTE)}
-        for number, (text, _, kind) in enumerate(pieces):
-            by_kind[kind][text] = array("i", [number]).tobytes()
-        super().__init__(by_kind[_NORMAL])
-        self._bytes, (self._unknown,) = by_kind[_BYTE], by_kind[_UNKNOWN].values()
-
-    def __missing__(self, character: str) -> bytes:
-        if not self._bytes:
-            return self._unknown
-        return b"".join(self._bytes[f"<0x{byte:02X}>"] for byte in character.encode())
-
-
-class _Encodings(dict):
-    """The ids of any word, searched for once. When it is full, half of it is forgotten."""
-
-    def __init__(self, search: StreamingViterbi, piece_ids: _PieceIds):
-        super().__init__()
-        self._search, self._piece_ids, self._characters = search, piece_ids, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._characters > _REMEMBERED_CHARACTERS:
-            # Common words come early, so the latest are the ones to forget.
-            while self._characters > _REMEMBERED_CHARACTERS // 2:
-                self._characters -= len(self.popitem()[0])
-        self._characters += len(word)
-        self[word] = ids = b"".join(map(self._piece_ids.__getitem__, self._search.pieces(word)))
-        return ids
-
-
 def _surface(text: str, kind: int) -> bytes:
     if kind == _BYTE:
         return bytes([int(text[1:-1], 16)])

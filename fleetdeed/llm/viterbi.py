@@ -1,8 +1,9 @@
-"""Cutting a stream of characters into SentencePiece pieces with a streaming Viterbi search.
+"""Cutting streams of characters into SentencePiece pieces with a streaming Viterbi search.
 
 The search keeps the best path to each of the last few boundaries, as many as the longest piece has
 characters. Once the paths that can still be extended all run through one boundary, the pieces
-before it are final: they are committed and forgotten.
+before it are final: they are committed and forgotten. Many streams advance in step, one character
+at a time, so that every operation of the search works on a whole array of them.
 
 A unigram model scores a path by its pieces' log probabilities. A BPE model has merge ranks instead,
 and adding those up would give other pieces than the model was trained with. But a sequence is a
@@ -12,72 +13,178 @@ BPE encoding.
 """
 
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice, pairwise
 from math import inf
 
+import numpy as np
+import pandas as pd
+
+NO_PIECE = -1
+
+# The node of the empty text. It starts a stream, and stands for a character that no piece has.
+_ROOT = 0
+_CODE_POINTS = 0x110000
 # How much less likely than the rarest piece a character outside a unigram model's pieces is.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_MOVES, _REMEMBERED_STEPS = 1 << 16, 1 << 18
+_MOST_TABLE_ENTRIES = 1 << 19
+# With fewer streams than this left, arrays are slower than following each stream on its own.
+_FEWEST_IN_STEP = 64
 
-# A boundary is a list: its position, and its best path's score, last piece and previous boundary.
+# A boundary of a single stream is a list: its position, and its best path's score, last piece and
+# previous boundary.
 _POSITION, _SCORE, _PIECE, _BACK = range(4)
 
 
+class _Table(dict):
+    """The values of a function of integers, each worked out when it is first needed."""
+
+    def __init__(self, function: Callable[[int], float], dtype: type):
+        super().__init__()
+        self._function, self._dtype = function, dtype
+
+    def __missing__(self, key: int) -> float:
+        if len(self) >= _MOST_TABLE_ENTRIES:
+            self.clear()
+        self[key] = value = self._function(key)
+        return value
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        places, distinct = pd.factorize(keys)
+        return np.fromiter(map(self.__getitem__, distinct.tolist()), self._dtype)[places]
+
+
 class StreamingViterbi:
-    """The search for one model's pieces and their `scores`, which are merge ranks if `is_bpe`."""
+    """The search for one model's pieces and their `scores`, which are merge ranks if `is_bpe`.
+
+    Pieces are given as places in `nodes`, the list of all pieces, their beginnings and characters.
+    Any single character can be a piece, even if the model doesn't know it.
+    """
 
     def __init__(self, scores: Mapping[str, float], is_bpe: bool):
+        beginnings = {piece[:length] for piece in scores for length in range(len(piece) + 1)}
+        self.nodes = sorted(beginnings.union(*scores))
+        self._number = {text: node for node, text in enumerate(self.nodes)}
         self._scores = scores
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._longest = max(map(len, scores))
-        self._beginnings = {piece[:length] for piece in scores for length in range(len(piece))}
-        self._move = lru_cache(_REMEMBERED_MOVES)(self._match)
-        self._step = lru_cache(_REMEMBERED_STEPS)(self._bpe_step if is_bpe else self._unigram_step)
-
-    def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield the best path's pieces as they become final. An unknown character is a piece too.
+        self._window = max(map(len, scores))
+        self._sizes = [max(len(text), 1) for text in self.nodes]
+        # The longest piece that a node ends with, and the next shorter one that a piece ends with.
+        self._longest = [self._ending(text) if text else _ROOT for text in self.nodes]
+        self._shorter = [self._ending(text[1:]) for text in self.nodes]
+        self._moves = _Table(self._move, np.int64)
+        self._steps = _Table(self._bpe_step if is_bpe else self._unigram_step, np.float64)
+
+    def cut(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For the code points of consecutive streams: the piece that each ends, or `NO_PIECE`."""
+        ends = np.full(len(codes), NO_PIECE, np.int32)
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        for start, length in zip(starts[:_FEWEST_IN_STEP], lengths):
+            for position, piece in self.follow(memoryview(codes[start : start + length])):
+                ends[start + position - 1] = piece
+        self._advance_in_step(codes, starts[_FEWEST_IN_STEP:], lengths[_FEWEST_IN_STEP:], ends)
+        return ends
+
+    def follow(self, codes: Iterable[int]) -> Iterator[tuple[int, int]]:
+        """Yield the end and the piece of each step of one stream's best path, as it becomes final.
 
         Paths are tested for convergence each time the window has turned over, and at the end.
         """
-        move, step, longest = self._move, self._step, self._longest
-        window = deque([[0, 0.0, "", None]], longest)
-        unfinished = ""
-        for position, character in enumerate(characters, 1):
-            unfinished, endings = move(unfinished + character)
-            best, best_score = [position, -inf, character, window[-1]], -inf
-            for piece in endings:
-                before = window[-len(piece)]
-                score = before[_SCORE] + step(before[_PIECE], piece)
-                if score > best_score:
-                    best, best_score = [position, score, piece, before], score
-                    if score == 0:
-                        break
+        window, node = deque([[0, 0.0, _ROOT, None]], self._window), _ROOT
+        for position, code in enumerate(codes, 1):
+            node = self._moves[node * _CODE_POINTS + code]
+            piece, best = self._longest[node], [position, -inf]
+            while piece != NO_PIECE and best[_SCORE] != 0:
+                before = window[-self._sizes[piece]]
+                score = before[_SCORE] + self._steps[before[_PIECE] * len(self.nodes) + piece]
+                if score > best[_SCORE]:
+                    best = [position, score, piece, before]
+                piece = self._shorter[piece]
             window.append(best)
-            if position % longest == 0:
-                survivors = islice(reversed(window), len(unfinished) + 1)
+            if position % self._window == 0:
+                survivors = islice(reversed(window), self._sizes[node] + 1)
                 yield from _commit(_meeting_point(survivors))
         yield from _commit(window[-1])
 
-    def _match(self, recent: str) -> tuple[str, list[str]]:
-        """The longest end of a text that a piece may continue, and the pieces that it ends with."""
-        ends = [recent[start:] for start in range(len(recent) + 1)]
-        unfinished = next(end for end in ends if end in self._beginnings)
-        return unfinished, [end for end in ends if end in self._scores or len(end) == 1]
-
-    def _unigram_step(self, _previous: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score)
-
-    def _bpe_step(self, previous: str, piece: str) -> float:
-        """0 if merging the characters of both pieces, best and leftmost first, gives just them."""
-        symbols = list(previous + piece)
+    def _advance_in_step(
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ends: np.ndarray
+    ) -> None:
+        """`follow` for many streams at once, longest first. Commits go to `ends`."""
+        sizes, longest, shorter = map(np.array, (self._sizes, self._longest, self._shorter))
+        scores = np.zeros((self._window, len(starts)))
+        pieces = np.full(scores.shape, _ROOT, np.int32)
+        backpointers = _Backpointers(starts, sizes, ends)
+        nodes = np.full(len(starts), _ROOT)
+        for position in range(1, lengths.max(initial=0) + 1):
+            streams = np.flatnonzero(lengths[: len(nodes)] >= position)
+            last = starts[streams] + position - 1
+            nodes = self._moves.take(nodes[streams] * _CODE_POINTS + codes[last])
+            best, best_piece, piece = np.full(len(nodes), -inf), nodes.copy(), longest[nodes]
+            while len(streams):
+                before = (position - sizes[piece]) % self._window, streams
+                pairs = pieces[before].astype(np.int64) * len(self.nodes) + piece
+                score = scores[before] + self._steps.take(pairs)
+                better = score > best[streams]
+                best[streams[better]], best_piece[streams[better]] = score[better], piece[better]
+                undecided = (shorter[piece] != NO_PIECE) & (score != 0)
+                streams, piece = streams[undecided], shorter[piece[undecided]]
+            newest = position % self._window, slice(len(nodes))
+            scores[newest], pieces[newest], backpointers.pieces[last] = best, best_piece, best_piece
+            if position % self._window == 0:
+                backpointers.commit(backpointers.meeting_points(last, sizes[nodes]))
+        backpointers.commit(starts + lengths - 1)
+
+    def _ending(self, text: str) -> int:
+        while len(text) > 1 and text not in self._scores:
+            text = text[1:]
+        return self._number[text] if text else NO_PIECE
+
+    def _move(self, key: int) -> int:
+        """From a node and the next code point, the longest end of both that is a node."""
+        node, code = divmod(key, _CODE_POINTS)
+        text = self.nodes[node] + chr(code)
+        while text not in self._number:
+            text = text[1:]
+        return self._number[text]
+
+    def _unigram_step(self, pair: int) -> float:
+        return self._scores.get(self.nodes[pair % len(self.nodes)], self._unknown_score)
+
+    def _bpe_step(self, pair: int) -> float:
+        """0 if merging the characters of two pieces, best and leftmost first, gives just them."""
+        neighbours = [self.nodes[node] for node in divmod(pair, len(self.nodes)) if node != _ROOT]
+        symbols = list("".join(neighbours))
         while ranks := [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]:
             if (best := max(ranks)) == -inf:
                 break
             place = ranks.index(best)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return 0.0 if symbols in ([previous, piece], [piece]) else -inf
+        return 0.0 if symbols == neighbours else -inf
+
+
+class _Backpointers:
+    """The open paths of streams in step. A boundary goes by the index of the character before it."""
+
+    def __init__(self, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray):
+        self.pieces = np.zeros_like(ends)
+        self._committed, self._sizes, self._ends = starts - 1, sizes, ends
+
+    def meeting_points(self, newest: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """For the first streams, where the paths to all boundaries within reach come together."""
+        paths = newest - np.minimum(np.arange(reach.max() + 1)[:, None], reach)
+        while (ahead := paths > paths.min(axis=0)).any():
+            paths[ahead] -= self._sizes[self.pieces[paths[ahead]]]
+        return paths[0]
+
+    def commit(self, boundaries: np.ndarray) -> None:
+        """For the first streams, make final the paths from their last commits to these boundaries."""
+        at, stop = boundaries, self._committed[: len(boundaries)]
+        while (is_open := at > stop).any():
+            at, stop = at[is_open], stop[is_open]
+            self._ends[at] = self.pieces[at]
+            at = at - self._sizes[self.pieces[at]]
+        self._committed[: len(boundaries)] = boundaries
 
 
 def _meeting_point(boundaries: Iterable[list]) -> list:
@@ -89,11 +196,11 @@ def _meeting_point(boundaries: Iterable[list]) -> list:
     return paths.popitem()[1]
 
 
-def _commit(boundary: list) -> Iterator[str]:
-    """The pieces that lead to a boundary from the last commit. It then becomes the paths' start."""
-    pieces, current = [], boundary
+def _commit(boundary: list) -> Iterator[tuple[int, int]]:
+    """The steps that lead to a boundary from the last commit. It then becomes the paths' start."""
+    steps, current = [], boundary
     while current[_BACK]:
-        pieces.append(current[_PIECE])
+        steps.append((current[_POSITION], current[_PIECE]))
         current = current[_BACK]
     boundary[_BACK] = None
-    return reversed(pieces)
+    return reversed(steps)
