@@ -70,6 +70,21 @@ def byte_ranges(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     return zip(starts, lengths)
 
 
+def full_batches(
+    batches: Iterator[pa.RecordBatch], enough: int = 1 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Put small batches together until they hold more than `enough` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > enough:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def once_per_worker(spark: SparkSession, build: Callable, data: Any) -> Callable[[], Any]:
     """Broadcast data of a bounded size. In a task, the returned function gives `build(data)`.
 

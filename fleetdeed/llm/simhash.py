@@ -8,6 +8,7 @@ family of near copies never turns into all of its pairs. No link is missed.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.frames import per_row, restore, stash, whole_text
+from fleetdeed.llm.frames import full_batches, per_row, restore, stash, whole_text
 from fleetdeed.llm.golay import MAX_DISTANCE, fuzzy_keys
 from fleetdeed.operators.components import component_roots
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.operators.ordering import first_per_key
-from fleetdeed.sources.scratch import materialize
+from fleetdeed.sources.scratch import materialize, materialize_with
 
 _SHINGLE_SEED = 42
 # About so many fingerprints of a full slice are looked at to tell that its bucket is crowded.
 _SEEN_PER_SLICE = 32
+# A fingerprint becomes dozens of keys, so those tasks mustn't be sized by the bytes that they read.
+_FINGERPRINTS_PER_TASK = 30_000
+_LINKS = "node long, root long"
 
 
 @dataclass(frozen=True)
@@ -36,11 +40,13 @@ class SimHash:
         max_distance: In how many bits linked fingerprints differ at most; up to 3.
         slice_rows: A bucket with more fingerprints is cut into slices of about this size, which
             meet pairwise in different tasks. It affects the balance of work, never the result.
+        links_per_task: How many links a task merges in memory. It too leaves the result alone.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     slice_rows: int = 1024
+    links_per_task: int = 1_000_000
 
     def __post_init__(self):
         if not 0 <= self.max_distance <= MAX_DISTANCE:
@@ -83,28 +89,52 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     identity = F.struct(
         F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("content")
     )
-    keepers = _grouped(docs, identity, simhash).groupBy("group").agg(F.min("member").alias("member"))
+    members = _grouped(docs, identity, simhash)
+    keepers = members.groupBy("group").agg(F.min("member").alias("member"))
     distinct_rows = first_per_key(stash(docs, member=identity), ["member"])
     return restore(distinct_rows.join(keepers, "member", "left_semi"))
 
 
-def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """Pairs that connect distinct values of `fingerprint` just as all their links would."""
+def linked_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Each `fingerprint` with the least that a chain of links reaches, its `root`, if another."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in full_batches(batches, simhash.links_per_task):
+            forest = _Forest(np.concatenate(batch.columns))
+            forest.link(np.arange(len(batch)), np.arange(len(batch)) + len(batch))
+            yield forest.stars()
+
+    distinct, tasks = _sized(fingerprints.select("fingerprint").distinct(), _FINGERPRINTS_PER_TASK)
+    links, tasks = _sized(_spanning_links(distinct, tasks, simhash), simhash.links_per_task)
+    stars = materialize(links.coalesce(tasks).mapInArrow(contract, _LINKS))
+    # The stars of different tasks can still touch each other.
+    return (component_roots(stars) if tasks > 1 else stars).toDF("fingerprint", "root")
+
+
+def _sized(rows: DataFrame, rows_per_task: int) -> tuple[DataFrame, int]:
+    """The rows materialised, and how many tasks they call for."""
+    stored, totals = materialize_with(rows, count=F.count("*"))
+    return stored, max(1, ceil(totals["count"] / rows_per_task))
+
+
+def _spanning_links(fingerprints: DataFrame, tasks: int, simhash: SimHash) -> DataFrame:
+    """Pairs that connect the fingerprints just as all their links would."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, members in _whole_cells(batches):
-            yield pa.record_batch(_forest(cells, members, simhash.max_distance), ["node", "root"])
+            yield _verified(cells, members, simhash.max_distance)
 
     slices = F.coalesce("slices", F.lit(1))
     own, other = F.pmod(F.hash("fingerprint"), slices), F.col("other_slice")
     cell = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
+    keyed = _keyed(fingerprints.repartition(tasks))
     return (
-        skew_join(_keyed(fingerprints), _crowded(fingerprints, simhash.slice_rows), ["key"], "left")
+        skew_join(keyed, _crowded(fingerprints, simhash.slice_rows), ["key"], "left")
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select(F.when(slices > 1, cell).otherwise(F.col("key")).alias("cell"), "fingerprint")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(verify, "node long, root long")
+        .mapInArrow(verify, _LINKS)
     )
 
 
@@ -112,10 +142,7 @@ def _grouped(docs: DataFrame, member: Column, simhash: SimHash) -> DataFrame:
     """Each row's `member` value, its `fingerprint`, and the least one it reaches, its `group`."""
     fingerprint = per_row(simhash.fingerprint, "long", whole_text().cast("binary"))
     members = materialize(docs.select(member.alias("member"), fingerprint.alias("fingerprint")))
-    # A fingerprint becomes dozens of keys, so the tasks mustn't be sized by the bytes they read.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = members.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
-    roots = component_roots(spanning_links(distinct, simhash)).toDF("fingerprint", "root")
+    roots = linked_fingerprints(members, simhash)
     return skew_join(members, roots, ["fingerprint"], "left").select(
         "member", "fingerprint", F.coalesce("root", "fingerprint").alias("group")
     )
@@ -151,21 +178,33 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
-def _forest(cells: np.ndarray, members: np.ndarray, max_distance: int) -> list[np.ndarray]:
+def _verified(cells: np.ndarray, members: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Compare the members of each cell, and tie every linked one to the least that it reaches."""
-    nodes, node_of = np.unique(members, return_inverse=True)
-    root = np.arange(len(nodes))
-    bits = members.view(np.uint64)
+    forest, bits = _Forest(members), members.view(np.uint64)
     cell_end = np.searchsorted(cells, cells, side="right")
     rows, gap = np.arange(len(cells)), 1
     while len(rows := rows[rows + gap < cell_end[rows]]):
         linked = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= max_distance]
-        left, right = node_of[linked], node_of[linked + gap]
+        forest.link(linked, linked + gap)
+        gap += 1
+    return forest.stars()
+
+
+class _Forest:
+    """The components of some fingerprints, which are linked by their places in an array."""
+
+    def __init__(self, fingerprints: np.ndarray):
+        self._nodes, self._node_at = np.unique(fingerprints, return_inverse=True)
+        self._root = np.arange(len(self._nodes))
+
+    def link(self, places: np.ndarray, other_places: np.ndarray) -> None:
+        root, left, right = self._root, self._node_at[places], self._node_at[other_places]
         while (root[left] != root[right]).any():
             ends = root[left], root[right]
             np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
             while (root != root[root]).any():
-                root = root[root]
-        gap += 1
-    tied = root != np.arange(len(nodes))
-    return [nodes[tied], nodes[root[tied]]]
+                root[:] = root[root]
+
+    def stars(self) -> pa.RecordBatch:
+        tied = self._root != np.arange(len(self._nodes))
+        return pa.record_batch({"node": self._nodes[tied], "root": self._nodes[self._root[tied]]})
