@@ -1,7 +1,14 @@
 """Equipment-ownership data work on Spark: who holds which machine, through which dealer."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.settings import Settings
 from fleetdeed.sources.tables import Tables
 
 __all__ = ["MasterData", "Registry", "Settings", "Tables"]
+
+# Task code travels with its tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

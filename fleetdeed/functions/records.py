@@ -87,18 +87,6 @@ def nested(fields: Iterable[str], sparse: bool = False) -> list[Column]:
     return [build(*member) for member in _tree(fields).items()]
 
 
-def nested_text_type(fields: Iterable[str]) -> str:
-    """The type of a nested record in which all these fields are text."""
-
-    def describe(node: dict | str) -> str:
-        if isinstance(node, str):
-            return "string"
-        members = ", ".join(f"{name} {describe(member)}" for name, member in node.items())
-        return f"struct<{members}>"
-
-    return describe(_tree(fields))
-
-
 def flattened(fields: Iterable[str]) -> list[Column]:
     """The inverse of `nested`."""
     return [F.col(PUBLISHED_PATHS[name]).alias(name) for name in fields]

@@ -24,42 +24,6 @@ QUOTED_BODY_CHARS = 200
 SEARCH_DETAIL_CHARS = 300
 
 
-def boxed_json(text: Column | str) -> Column:
-    """Parse text for `whole_json`. Select this as a column of its own, so that it runs once.
-
-    Spark's parser stops after the first value, and would take "502 bad gateway" for a number. The
-    text is therefore parsed inside an array that ends with its own hash: only a text that is one
-    value and nothing else lets the parser reach that hash in second place.
-    """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-
-def whole_json(boxed: Column | str, text: Column | str) -> Column:
-    """The variant inside `boxed_json(text)`; null unless the whole text is valid JSON."""
-    sealed = F.try_variant_get(boxed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(sealed, F.try_variant_get(boxed, "$[0]", "variant"))
-
-
-def is_object(document: Column, path: str = "$") -> Column:
-    """Whether a JSON object stands at the path. Never null."""
-    return F.try_variant_get(document, path, "map<string,variant>").isNotNull()
-
-
-def string_at(document: Column, path: str) -> Column:
-    """The JSON string at the path; null for a value of any other type."""
-    return F.when(_is_string(document, path), F.try_variant_get(document, path, "string"))
-
-
-def if_scalar(text: Column, document: Column, path: Column) -> Column:
-    """The text read from a path if it stands for a string, number or boolean; else null.
-
-    Objects and arrays read as their JSON, so only text that starts like one needs its type checked.
-    """
-    looks_nested = text.startswith("{") | text.startswith("[")
-    return F.when(~looks_nested | _is_string(document, path), text)
-
-
 def is_success(status_code: str = "status_code") -> Column:
     """Whether a reply came back with a 2xx status. Never null."""
     return F.coalesce(F.col(status_code).between(200, 299), F.lit(False))
@@ -76,18 +40,18 @@ def is_transient() -> Column:
     return F.coalesce(by_status, by_phrase, F.lit(False))
 
 
-def result_message(document: Column) -> Column:
-    """The line that a sheet user sees for a reply; null for a search that was answered."""
+def result_message(summary: Column) -> Column:
+    """From a reply and its `body_summary`, a sheet user's line; null for an answered search."""
     status, route = F.col("status_code"), F.col("route")
     transport_error = null_to_blank("transport_error")
-    detail = _error_detail(document)
+    detail = _error_detail(summary)
 
     search = F.when(status.isNull(), transport_error).when(
         status != 200,
         F.format_string("API %d: %s", status, F.left(detail, F.lit(SEARCH_DETAIL_CHARS))),
     )
     accepted = (status == 200) | (status == F.when(route == "ownership", 201).otherwise(204))
-    record_status = blank_to_null(string_at(document, "$.data.status"))
+    record_status = blank_to_null(summary.record_status)
     write = (
         F.when(status.isNull(), F.concat(F.lit("FAILED: "), transport_error))
         .when(accepted, F.concat_ws(" - ", F.format_string("OK (%d)", status), record_status))
@@ -96,12 +60,8 @@ def result_message(document: Column) -> Column:
     return F.when(route == "search", search).otherwise(write)
 
 
-def _is_string(document: Column, path: Column | str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
-
-
-def _error_detail(document: Column) -> Column:
-    code = F.concat(string_at(document, "$.error.code"), F.lit(" "))
-    stated = F.concat_ws("", code, string_at(document, "$.error.description"))
+def _error_detail(summary: Column) -> Column:
+    code = F.concat(summary.error_code, F.lit(" "))
+    stated = F.concat_ws("", code, summary.error_description)
     quoted = F.left(null_to_blank("body"), F.lit(QUOTED_BODY_CHARS))
     return F.when(F.trim(stated) != "", stated).otherwise(quoted)

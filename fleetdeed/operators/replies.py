@@ -4,29 +4,14 @@ Rows can be logged twice, and bodies are by far their largest part. Most operato
 a body to what they need first, and drop the copies afterwards, so that no body is shuffled.
 """
 
-from functools import reduce
-from operator import getitem
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.functions.records import PUBLISHED_PATHS, nested, nested_text_type, report_fields
-from fleetdeed.functions.replies import (
-    boxed_json,
-    if_scalar,
-    is_object,
-    is_success,
-    is_transient,
-    result_message,
-    string_at,
-    whole_json,
-)
+from fleetdeed.functions.records import PUBLISHED_PATHS, RECORD_FIELDS, nested, report_fields
+from fleetdeed.functions.replies import is_success, is_transient, result_message
 from fleetdeed.functions.text import blank_to_null
 from fleetdeed.operators.lookup import empty_note
-
-# Where a search reply keeps its records: inside an envelope, or at the top.
-ENVELOPED_RECORDS = "$.data.ownershipRecords"
-BARE_RECORDS = "$.ownershipRecords"
+from fleetdeed.sources.reply_bodies import body_records, body_summary
 
 # How the note of a failed lookup starts, and how it goes on if a 200 had no record array.
 LOOKUP_FAILED = "LOOKUP FAILED: "
@@ -35,27 +20,26 @@ UNEXPECTED_RESPONSE = "unexpected response"
 
 def envelopes(replies: DataFrame) -> DataFrame:
     """Each reply in one shape: success flag, tracking id, kind of data or structured error."""
-    document, status, body = F.col("document"), F.col("status_code"), blank_to_null("body")
+    summary, status, body = F.col("summary"), F.col("status_code"), blank_to_null("body")
     ok = is_success()
 
     def error_member(name: str) -> Column:
-        inner, outer = string_at(document, f"$.error.{name}"), string_at(document, f"$.{name}")
-        return F.when(is_object(document, "$.error"), inner).otherwise(outer)
+        return F.when(summary.has_error_object, summary[f"error_{name}"]).otherwise(summary[name])
 
     data_kind = (
         F.when((status == 204) | body.isNull(), "none")
-        .when(document.isNotNull(), "json")
+        .when(summary.is_json, "json")
         .otherwise("text")
     )
     error_code = F.when(status.isNull(), "network_error").otherwise(error_member("code"))
     description = (
         F.when(status.isNull(), F.col("transport_error"))
-        .when(is_object(document), error_member("description"))
+        .when(summary.is_object, error_member("description"))
         .otherwise(body)
     )
     echoed_id = F.when(status.isNotNull(), F.col("reply_tracking_id"))
     return (
-        _parsed(replies)
+        replies.withColumn("summary", body_summary(F.col("body")))
         .select(
             "reply_id",
             ok.alias("ok"),
@@ -71,10 +55,7 @@ def envelopes(replies: DataFrame) -> DataFrame:
 
 def messages(replies: DataFrame) -> DataFrame:
     """The short message that a sheet user would see for each reply."""
-    message = result_message(F.col("document"))
-    # An answered search has no message, so its body, the largest kind, isn't parsed.
-    replies = replies.withColumn("body", F.when(~_is_answered_search(), F.col("body")))
-    return _parsed(replies).select("reply_id", message.alias("message")).distinct()
+    return _with_message(replies).select("reply_id", "message").distinct()
 
 
 def failures(replies: DataFrame) -> DataFrame:
@@ -92,18 +73,10 @@ def parsed_searches(replies: DataFrame) -> DataFrame:
     There is one row per record, from `position` 1, with null for broken nodes. A reply without
     records has one row at position 0, which keeps the `body` if that held no array at all.
     """
-    document = F.col("document")
-    about = {
-        "shape": F.when(document.isNull(), "malformed")
-        .when(F.isnull("records"), "no_array")
-        .when(F.col("records_at") == BARE_RECORDS, "bare")
-        .otherwise("enveloped"),
-        "record_count": F.array_size("records"),
-        "body": F.when(F.isnull("records"), F.col("body")),
-    }
-    described = _with_records(replies.where(_is_answered_search())).withColumns(about)
+    bodies = replies.where(_is_answered_search()).select("reply_id", "body")
+    about = "shape", "record_count", F.col("unusable_body").alias("body")
     return (
-        _records_of(described, "reply_id", *about)
+        body_records(bodies, list(PUBLISHED_PATHS))
         .distinct()
         .withColumn("has_subscription", F.col("has_subscription").try_cast("boolean"))
         .select("reply_id", *about, "position", *nested(PUBLISHED_PATHS))
@@ -113,8 +86,9 @@ def parsed_searches(replies: DataFrame) -> DataFrame:
 def flat_records(replies: DataFrame, *carried: str) -> DataFrame:
     """The report columns of each record in the answered searches. A broken node reads as ''."""
     kept = ["reply_id", *carried]
-    records = _records_of(_with_records(replies.where(_is_answered_search())), *kept)
-    return records.where("position > 0").select(*kept, "position", *report_fields()).distinct()
+    bodies = replies.where(_is_answered_search()).select(*kept, "body")
+    records = body_records(bodies, RECORD_FIELDS).where("position > 0")
+    return records.select(*kept, "position", *report_fields()).distinct()
 
 
 def lookup_runs(replies: DataFrame) -> DataFrame:
@@ -123,22 +97,28 @@ def lookup_runs(replies: DataFrame) -> DataFrame:
     A failed call is never shown as empty: "nobody holds it" and "we couldn't ask" differ.
     """
     attempt = F.struct("route", "serial_number", "dcn", "status_code", "body", "transport_error")
-    final = _with_records(
+    final = _with_message(
         replies.where(F.col("route") == "search")
         .groupBy("call_id", "run_no")
         .agg(F.max_by(attempt, "reply_id").alias("last"))
         .select("call_id", "run_no", "last.*")
     )
-    size = F.array_size("records")
-    complaint = F.coalesce(result_message(F.col("document")), F.lit(UNEXPECTED_RESPONSE))
+    bodies = final.select(
+        "call_id",
+        "run_no",
+        "message",
+        F.coalesce("serial_number", "dcn").alias("query_key"),
+        F.isnull("serial_number").alias("by_dcn"),
+        F.when(_is_answered_search(), F.col("body")).alias("body"),
+    )
+    size, complaint = F.col("record_count"), F.coalesce("message", F.lit(UNEXPECTED_RESPONSE))
     judged = {
-        "query_key": F.coalesce("serial_number", "dcn"),
         "outcome": F.when(size > 0, "found").when(size == 0, "empty").otherwise("failed"),
         "note": F.when(size > 0, "")
-        .when(size == 0, empty_note(F.isnull("serial_number")))
+        .when(size == 0, empty_note(F.col("by_dcn")))
         .otherwise(F.concat(F.lit(LOOKUP_FAILED), complaint)),
     }
-    rows = _records_of(final.withColumns(judged), "call_id", "run_no", *judged)
+    rows = body_records(bodies, RECORD_FIELDS).withColumns(judged)
     return rows.select(
         "call_id", "position", "run_no", "query_key", "outcome", *report_fields(), "note"
     )
@@ -185,40 +165,8 @@ def _is_answered_search() -> Column:
     return (F.col("route") == "search") & (F.col("status_code") == 200)
 
 
-def _parsed(replies: DataFrame) -> DataFrame:
-    boxed = replies.withColumn("document", boxed_json("body"))
-    return boxed.withColumn("document", whole_json("document", "body"))
-
-
-def _with_records(replies: DataFrame) -> DataFrame:
-    """Add the `records` of a 200 reply, converted in one go, and the path where they stood."""
-
-    def records_at(path: str) -> Column:
-        records = F.try_variant_get("document", path, f"array<{nested_text_type(PUBLISHED_PATHS)}>")
-        return F.when(F.col("status_code") == 200, records)
-
-    found = {
-        "records": F.coalesce("records", records_at(BARE_RECORDS)),
-        "records_at": F.when(F.isnull("records"), BARE_RECORDS).otherwise(ENVELOPED_RECORDS),
-    }
-    return _parsed(replies).withColumn("records", records_at(ENVELOPED_RECORDS)).withColumns(found)
-
-
-def _records_of(replies: DataFrame, *carried: str) -> DataFrame:
-    """One flat row per record from position 1, or one blank row at 0 for a reply without any."""
-
-    def field_values(record: Column, place: Column) -> Column:
-        def checked(text: Column, path: Column) -> Column:
-            full_path = F.format_string("%s[%d].%s", "records_at", place, path)
-            return if_scalar(text, F.col("document"), full_path)
-
-        paths = list(PUBLISHED_PATHS.values())
-        texts = F.array(*(reduce(getitem, path.split("."), record) for path in paths))
-        return F.zip_with(texts, F.lit(paths), checked)
-
-    records = F.posexplode_outer(F.transform("records", field_values))
-    return replies.select(*carried, records.alias("place", "fields")).select(
-        *carried,
-        F.zeroifnull(F.col("place") + 1).alias("position"),
-        *(F.get("fields", place).alias(name) for place, name in enumerate(PUBLISHED_PATHS)),
-    )
+def _with_message(replies: DataFrame) -> DataFrame:
+    # An answered search has no message, so its body, the largest kind, isn't parsed.
+    summary = body_summary(F.when(~_is_answered_search(), F.col("body")))
+    summarised = replies.withColumn("summary", summary)
+    return summarised.withColumn("message", result_message(F.col("summary")))

@@ -11,8 +11,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A reply that names a JSON member twice is still read.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A merge has more generated stages than the default cache holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building wide plans.
