@@ -2,58 +2,98 @@
 
     SELECT * FROM lookup_serial('2AB12345', 'D007');
     SELECT * FROM lookup_dcn('0012345', 'D007');
-    SELECT f.*, o.ccid
-    FROM fleet f LEFT JOIN LATERAL search_ownership(f.serial, f.make, f.dealer) o;
 
-They are plain SQL, which Spark inlines: literal arguments become a filter on the records, and
-another table's columns become a join.
+These give the report columns. For a whole table of machines, `search_ownership` gives each record's
+own columns, and views supply whichever details are wanted for the matches:
+
+    SELECT f.unit, o.ccid, m.model, a.ccid_name
+    FROM fleet f
+    JOIN LATERAL search_ownership(f.serial, f.make, f.dealer) o
+    LEFT JOIN machine_details m USING (make_code, serial_number)
+    LEFT JOIN account_details a USING (account_key);
+
+All are plain SQL, which Spark inlines: literal arguments become filters, and another table's
+columns become a join. Prefer an inner join to a left one: only then can Spark split a serial that
+very many records share.
 """
 
 from pyspark.sql import functions as F
 
-from fleetdeed.functions.records import RECORD_FIELDS, report_fields
+from fleetdeed.functions.records import RECORD_FIELDS
 from fleetdeed.functions.text import INVISIBLE, SPACE_LIKE
-from fleetdeed.operators.records import describe, live_records
+from fleetdeed.operators.records import live_records
 from fleetdeed.registry import MasterData, Registry
+from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, METADATA_FIELDS
 
-_VIEW = "searchable_records"
+REPORT_COLUMNS = ", ".join(f"coalesce({name}, '') AS {name}" for name in RECORD_FIELDS)
+
+# Details are narrowed by their keys' hashes modulo this, which bounds what is broadcast.
+_HASH_SLOTS = 1 << 20
 
 
 def register_lookups(registry: Registry, master: MasterData) -> None:
-    """Define `lookup_serial`, `lookup_dcn` and `search_ownership` in the registry's session."""
-    records = live_records(registry.records).withColumns(
-        {
-            "serial_key": F.lower("serial_number"),
-            "make_key": F.lower("make_code"),
-            "dcn_key": F.lower("dcn"),
-            "holder": F.col("dealer_code"),
-        }
-    )
-    describe(records, registry.assets, master).select(
-        "serial_key", "make_key", "dcn_key", "holder", *report_fields()
-    ).createOrReplaceTempView(_VIEW)
-
-    by_serial = f"serial_key = {_folded('asked_serial')}"
+    """Define the three functions and the views of details in the registry's session."""
+    # Identifies an account without showing its customer number, which may be withheld.
+    account_key = F.sha2(F.to_json(F.array(*ACCOUNT_KEY)), 256).alias("account_key")
+    views = {
+        "searchable_records": live_records(registry.records).select("*", account_key),
+        "machine_details": registry.assets.select(*ASSET_KEY, *METADATA_FIELDS),
+        "account_details": master.accounts.select(account_key, "dcn_name", "ccid_name"),
+        "make_details": master.makes.select("make_code", "make_name"),
+        "dealer_details": master.dealers.select("dealer_code", "dealer_name"),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+
+    by_serial = f"lower(serial_number) = {_folded('asked_serial')}"
+    by_make = f"coalesce(lower(make_code) = {_folded('asked_make')}, true)"
+    by_dcn = f"lower(dcn) = {_folded('asked_dcn')} AND dealer_code = acting_dealer"
     functions = {
-        "lookup_serial(asked_serial STRING, acting_dealer STRING)": by_serial,
-        "lookup_dcn(asked_dcn STRING, acting_dealer STRING)": (
-            f"dcn_key = {_folded('asked_dcn')} AND holder = acting_dealer"
-        ),
+        "lookup_serial(asked_serial STRING, acting_dealer STRING)": _report(by_serial),
+        "lookup_dcn(asked_dcn STRING, acting_dealer STRING)": _report(by_dcn),
         "search_ownership(asked_serial STRING, asked_make STRING, acting_dealer STRING)": (
-            f"{by_serial} AND coalesce(make_key = {_folded('asked_make')}, true)"
+            _matches(f"{by_serial} AND {by_make}")
         ),
     }
-    columns = ", ".join(
-        "if(holder = acting_dealer, dcn, '') AS dcn" if name == "dcn" else name
-        for name in RECORD_FIELDS
-    )
-    for signature, condition in functions.items():
-        records.sparkSession.sql(
+    for signature, query in functions.items():
+        registry.records.sparkSession.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE READS SQL DATA "
-            f"RETURN SELECT {columns} FROM {_VIEW} WHERE {condition}"
+            f"RETURN {query}"
         )
 
 
+def detail_joins(machines: str = "machine_details", accounts: str = "account_details") -> str:
+    """SQL that adds to rows of `search_ownership` all that `REPORT_COLUMNS` needs."""
+    return f"""
+        LEFT JOIN {machines} USING (make_code, serial_number)
+        LEFT JOIN {accounts} USING (account_key)
+        LEFT JOIN make_details USING (make_code)
+        LEFT JOIN dealer_details USING (dealer_code)"""
+
+
+def _matches(condition: str) -> str:
+    return f"""
+        SELECT serial_number, make_code, asset_name, dealer_code,
+               if(dealer_code = acting_dealer, dcn, '') AS dcn,
+               ccid, ownership_type, status, account_key
+        FROM searchable_records WHERE {condition}"""
+
+
+def _report(condition: str) -> str:
+    """The matches with their details, which are narrowed in their scans and not shuffled whole."""
+
+    def narrowed(view: str, key: str) -> str:
+        slot = f"pmod(hash({key}), {_HASH_SLOTS})"
+        slots = f"SELECT DISTINCT {slot} AS slot FROM searchable_records WHERE {condition}"
+        return f"""(
+            SELECT /*+ BROADCAST(wanted) */ *
+            FROM {view} SEMI JOIN ({slots}) wanted ON {slot} = slot)"""
+
+    machines = narrowed("machine_details", "make_code, serial_number")
+    joins = detail_joins(machines, narrowed("account_details", "account_key"))
+    return f"SELECT {REPORT_COLUMNS} FROM ({_matches(condition)}) {joins}"
+
+
 def _folded(argument: str) -> str:
     """SQL for an argument once cleaned and lower-cased."""
     junk, spaces = SPACE_LIKE + INVISIBLE, " " * len(SPACE_LIKE)

@@ -7,8 +7,9 @@ from fleetdeed.functions.records import PUBLISHED_PATHS, RECORD_FIELDS, flattene
 from fleetdeed.operators import search, summaries
 from fleetdeed.operators.records import published_records, shown_to
 from fleetdeed.operators.search_requests import read_requests, serial_and_dcn_only
-from fleetdeed.operators.sql_functions import register_lookups
+from fleetdeed.operators.sql_functions import REPORT_COLUMNS, detail_joins, register_lookups
 from fleetdeed.registry import MasterData, Registry
+from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import HOME_DEALER, READ_ONLY, Settings
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import materialize
@@ -147,15 +148,21 @@ def sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal entry joined, in SQL, to what its dealer finds by searching for the machine."""
     tables = Tables(spark, data_dir)
     _register(tables)
-    columns = ", ".join(f"coalesce(found.{name}, '') AS {name}" for name in RECORD_FIELDS)
+    entries = tables["dealer_ledger"].select("entry_id", *ASSET_KEY, "dealer_code").distinct()
     return spark.sql(
         f"""
-        SELECT entry.entry_id, found.status IS NOT NULL AS is_found, {columns}
-        FROM (SELECT DISTINCT entry_id, serial_number, make_code, dealer_code FROM {{ledger}}) entry
-        LEFT JOIN LATERAL
-            search_ownership(entry.serial_number, entry.make_code, entry.dealer_code) found
+        WITH hits AS (
+            SELECT entry.entry_id, found.*
+            FROM {{entries}} entry
+            JOIN LATERAL
+                search_ownership(entry.serial_number, entry.make_code, entry.dealer_code) found
+        )
+        SELECT entry_id, true AS is_found, {REPORT_COLUMNS} FROM hits {detail_joins()}
+        UNION ALL
+        SELECT entry_id, false, {", ".join(["''"] * len(RECORD_FIELDS))}
+        FROM {{entries}} ANTI JOIN (SELECT DISTINCT entry_id FROM hits) USING (entry_id)
         """,
-        ledger=tables["dealer_ledger"],
+        entries=entries,
     )
 
 
