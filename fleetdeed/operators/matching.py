@@ -3,7 +3,7 @@
 All three are exact, and none compares every value with every other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.fields import SERIAL_LENGTHS
@@ -19,6 +19,9 @@ MIN_NAME_SIMILARITY = 0.7
 _SLACK = 1e-9
 _NAME = ["dealer_code", "name"]
 _BUCKET = ["dealer_code", "gram"]
+# Up to so many trigrams, a name's signatures have three of them, and up to twice as many two.
+# Longer names have too many combinations, and are too rare to need them.
+_SHORT_NAME = 28
 
 
 def serials_one_slip_away(keys: DataFrame, records: DataFrame) -> DataFrame:
@@ -94,6 +97,25 @@ def accounts_by_name(
     return skew_join(entries, matches, _NAME).select("entry_id", "dealer_code", "dcn", "similarity")
 
 
+def name_signatures(names: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The join keys of names without a `dcn`, and of those with one. Similar names share one.
+
+    The asking name's size decides how many trigrams make a `signature`, so an account's name offers
+    signatures of every width that a similar name can have.
+    """
+
+    def width(size: Column) -> Column:
+        affordable = F.when(size <= _SHORT_NAME, 3).when(size <= 2 * _SHORT_NAME, 2).otherwise(1)
+        return F.least(affordable, _least_overlap(size, threshold))
+
+    ranked, size = materialize(_ranked_trigrams(names)), F.col("size")
+    sizes = F.sequence(_least_overlap(size, threshold), (size / threshold + _SLACK).cast("int"))
+    widths = F.explode(F.array_distinct(F.transform(sizes, width)))
+    asked = ranked.where(F.isnull("dcn")).withColumn("width", width(size))
+    offered = ranked.where(F.isnotnull("dcn")).withColumn("width", widths)
+    return _signatures(asked, threshold), _signatures(offered, threshold)
+
+
 def customer_groups(accounts: DataFrame) -> DataFrame:
     """Group customers that are linked, directly or through others, by accounts of the same name."""
     customers = accounts.where(F.isnotnull("ccid"))
@@ -117,24 +139,23 @@ def _trigrams(name: str) -> Column:
 def _nearest_names(names: DataFrame, threshold: float) -> DataFrame:
     """The most similar account for each name without a dcn.
 
-    With trigrams sorted rarest first, two similar names must share one of their first few, early
-    enough for the rest to make up the overlap (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", WWW 2008). Common trigrams, such as those of "ltd", never join. Each bit
-    in which two masks differ is a trigram that isn't shared, which rules out nearly all other pairs
-    before they leave the join.
+    With trigrams sorted rarest first, two similar names must share three of their first few (Wang
+    et al., "Can We Beat the Prefix Filtering?", SIGMOD 2012). Names meet only on such a triple,
+    which unrelated ones hardly ever share, however many a dealer has. Each bit in which two masks
+    differ is a trigram that isn't shared, which rules out most other pairs inside the join.
     """
-    leading = materialize(_leading_trigrams(names, threshold))
-    traits = ("name", "size", "rest", "mask")
-    asked = leading.where(F.isnull("dcn")).select(*_BUCKET, *traits)
-    offered = leading.where(F.isnotnull("dcn")).select(
-        *_BUCKET, "dcn", *(F.col(name).alias(f"other_{name}") for name in traits)
+    asked, offered = name_signatures(names, threshold)
+    traits = ("name", "size", "mask")
+    asked = asked.select("signature", "dealer_code", *traits)
+    offered = offered.select(
+        "signature", "dealer_code", "dcn", *(F.col(name).alias(f"other_{name}") for name in traits)
     )
     sizes = F.col("size") + F.col("other_size")
     unshared = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
-    most_shared = F.least("rest", "other_rest", (sizes - unshared) / 2)
+    most_shared = F.least("size", "other_size", (sizes - unshared) / 2)
     shared = F.size(F.array_intersect(_trigrams("name"), _trigrams("other_name")))
     return (
-        asked.join(offered, _BUCKET)
+        asked.join(offered, ["signature", "dealer_code"])
         .where(most_shared >= threshold / (1 + threshold) * sizes - _SLACK)
         .select(*_NAME, "size", "other_name", "other_size", "dcn")
         .distinct()
@@ -148,17 +169,33 @@ def _nearest_names(names: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _leading_trigrams(names: DataFrame, threshold: float) -> DataFrame:
-    """Each name's rarest trigrams, with how many are left from there on and a bit mask of all."""
-    grams = names.withColumn("grams", _trigrams("name")).select(
-        *_NAME, "dcn", F.size("grams").alias("size"), F.explode("grams").alias("gram")
-    )
+def _ranked_trigrams(names: DataFrame) -> DataFrame:
+    """Each name's `grams`, rarest at its dealer first, with their `size` and a bit `mask`."""
+    grams = names.withColumn("gram", F.explode(_trigrams("name")))
     frequencies = grams.groupBy(*_BUCKET).agg(F.count("dcn").alias("frequency"))
-    name = Window.partitionBy(*_NAME)
-    place = F.row_number().over(name.orderBy("frequency", "gram"))
-    mask = F.bit_or(F.expr("shiftleft(1L, pmod(hash(gram), 64))")).over(name)
     return (
         skew_join(grams, frequencies, _BUCKET)
-        .withColumns({"rest": F.col("size") - place + 1, "mask": mask})
-        .where(F.col("rest") >= threshold * F.col("size") - _SLACK)
+        .groupBy(*_NAME, "dcn")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "gram"))).gram.alias("grams"),
+            F.count("*").cast("int").alias("size"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(hash(gram), 64))")).alias("mask"),
+        )
     )
+
+
+def _signatures(names: DataFrame, threshold: float) -> DataFrame:
+    """Every choice of `width` trigrams that can be the first ones shared with a similar name."""
+    may_skip = F.col("size") - _least_overlap(F.col("size"), threshold)
+    rows = names.withColumns({"skipped": F.lit(0), "signature": F.col("width")})
+    for place in range(3):
+        is_chosen, skipped = place < F.col("width"), F.col("skipped")
+        further = F.sequence(skipped, F.when(is_chosen, may_skip).otherwise(skipped))
+        gram = F.when(is_chosen, F.get("grams", place + skipped))
+        rows = rows.withColumn("skipped", F.explode(further))
+        rows = rows.withColumn("signature", F.xxhash64("signature", gram))
+    return rows
+
+
+def _least_overlap(size: Column, threshold: float) -> Column:
+    return F.ceil(threshold * size - _SLACK).cast("int")
