@@ -1,55 +1,88 @@
 """The models beat their baselines on held-out rows, and never see a row's own label."""
 
+from operator import eq
+from statistics import fmean
+
 import pytest
 
 from fleetdeed.plans import predictions
-from tests.support import data_folder, rows_of, sql_rows
-
-LABELLED_YEARS = "FROM assets WHERE model_year SIMILAR TO '[0-9]{4}' AND model_year <> '0000'"
+from tests.support import data_folder, database, rows_of, sql_rows
 
-# For each job: its baseline's quality in SQL, and the worst quality that is accepted beside that.
+# For each job: SQL over its `returned` rows that gives each one's `truth`, `model` and `baseline`
+# guess; how a guess is measured; and the worst mean that is accepted beside the baseline's.
 QUALITY = {
     "predict_product_family": (
         """
         WITH labelled AS (SELECT *, product_family_code AS family FROM assets WHERE family <> '')
-        SELECT avg((family = coalesce(
+        SELECT family AS truth, predicted_family_code AS model, coalesce(
             (SELECT family FROM labelled o WHERE o.model = a.model AND o <> a
              GROUP BY ALL ORDER BY count(*) DESC, family LIMIT 1),
-            (SELECT mode(family) FROM labelled)))::INT) AS baseline
-        FROM labelled a""",
+            (SELECT mode(family) FROM labelled)) AS baseline
+        FROM labelled a JOIN returned USING (make_code, serial_number)""",
+        eq,
         lambda model, baseline: model > max(baseline, 0.9),
     ),
     "estimate_model_year": (
-        f"""
-        SELECT avg(abs(model_year::INT - (SELECT median(model_year::INT) {LABELLED_YEARS})))
-            AS baseline {LABELLED_YEARS}""",
+        """
+        SELECT model_year::INT AS truth, estimated_year AS model, median(truth) OVER () AS baseline
+        FROM assets JOIN returned USING (make_code, serial_number)
+        WHERE model_year SIMILAR TO '[0-9]{4}' AND model_year <> '0000'""",
+        lambda guess, truth: abs(guess - truth),
         lambda model, baseline: model < 0.4 * baseline,
     ),
     "subscription_propensity": (
         """
-        SELECT avg(miss * miss) AS baseline
-        FROM (SELECT has_subscription::INT AS flag,
-                     flag - avg(flag) OVER (PARTITION BY ownership_type) AS miss
-              FROM ownership_records WHERE status <> 'EXPIRED')""",
+        SELECT r.has_subscription::INT AS truth, score AS model,
+               avg(truth) OVER (PARTITION BY ownership_type) AS baseline
+        FROM ownership_records r JOIN returned USING (make_code, serial_number, dealer_code, dcn)
+        WHERE truth IS NOT NULL""",
+        lambda guess, truth: (guess - truth) ** 2,
         lambda model, baseline: model < 0.9 * baseline,
     ),
-    "predict_make": (None, lambda model, baseline: model > max(baseline - 0.02, 0.7)),
-    "predict_transfer_approval": (None, lambda model, baseline: model < baseline),
+    "predict_make": (
+        """
+        SELECT truth, predicted_make AS model, coalesce(
+            (SELECT make_code FROM assets a
+             WHERE lower(a.serial_number[:2]) = lower(r.serial_number[:2])
+             GROUP BY ALL ORDER BY count(*) DESC, make_code LIMIT 1),
+            (SELECT mode(make_code) FROM assets)) AS baseline
+        FROM returned r
+        JOIN (SELECT DISTINCT entry_id, trim(make_code, ' ') AS truth FROM dealer_ledger)
+            USING (entry_id)
+        WHERE truth IN (SELECT make_code FROM assets)""",
+        eq,
+        lambda model, baseline: model > max(baseline - 0.02, 0.7),
+    ),
+    "predict_transfer_approval": (
+        """
+        WITH decided AS (
+            SELECT *, (request_state = 'APPROVED')::INT AS truth FROM transfer_requests
+            WHERE request_state IN ('APPROVED', 'REJECTED'))
+        SELECT truth, score AS model,
+            (SELECT (count(*) FILTER (o.truth = 1) + 1) / (count(*) + 2) FROM decided o
+             WHERE o.from_dealer_code IS NOT DISTINCT FROM d.from_dealer_code
+               AND o.opened_at < '2024-07-01 00:00:00+00' AND o.closed_at < '2024-07-01 00:00:00+00'
+            ) AS baseline
+        FROM decided d JOIN returned USING (transfer_id)""",
+        lambda guess, truth: (guess - truth) ** 2,
+        lambda model, baseline: model < baseline,
+    ),
 }
 
 
 @pytest.mark.parametrize("name", QUALITY)
-def test_the_model_holds_up_against_its_baseline(spark, sample_dir, tmp_path, name):
-    rows = rows_of(getattr(predictions, name)(spark, sample_dir, str(tmp_path)))
-    assert all(list(row.values())[-1] is not None for row in rows)
+def test_the_returned_rows_hold_up_against_the_baseline(spark, sample_dir, tmp_path, name):
+    returned = getattr(predictions, name)(spark, sample_dir, str(tmp_path)).toArrow()
+    assert returned.columns[-1].null_count == 0
+
+    query, measure, is_good = QUALITY[name]
+    rows = database(sample_dir).register("returned", returned).sql(query).fetchall()
+    model, baseline = (fmean(measure(row[guess], row[0]) for row in rows) for guess in (1, 2))
+    assert len(rows) >= 100 and is_good(model, baseline), (model, baseline)
 
     (report,) = spark.read.parquet(str(tmp_path / "Quality")).collect()
-    baseline_sql, is_good = QUALITY[name]
-    assert report.measured_rows >= 100
-    assert is_good(report.model, report.baseline), report
-    if baseline_sql:
-        (stated,) = sql_rows(sample_dir, baseline_sql)
-        assert report.baseline == pytest.approx(stated["baseline"], rel=0.01)
+    assert (report.measured_rows, report.model) == (len(rows), pytest.approx(model))
+    assert report.baseline == pytest.approx(baseline, rel=0.01)
 
 
 @pytest.mark.parametrize(
