@@ -25,6 +25,7 @@ from fleetdeed.streaming.feeds import read_feed
 STREAMS = {
     "lookups": ["lookup_keys"],
     "commands": ["commands"],
+    "deliveries": ["command_deliveries"],
     "journal": ["dealer_ledger"],
     "intake": ["commands"],
     "drift": ["dealer_ledger"],
@@ -88,7 +89,7 @@ def _follow(args: argparse.Namespace) -> None:
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     tables, settings, interval = Tables(spark, args.data), _settings(args), args.interval
     feeds = [read_feed(spark, f"{args.feed}/{table}", table) for table in STREAMS[args.stream]]
-    store = SnapshotStore(spark, f"{args.output}/{args.stream}")
+    store = SnapshotStore(spark, f"{args.output}/{args.stream}", args.keep_snapshots)
     match args.stream:
         case "lookups":
             registry, master = tables.registry(), tables.master()
@@ -103,10 +104,11 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQue
             return reply_log.follow_receipts(*feeds, store, interval)
 
     settings.require_writes()
-    store = registry_store(spark, args.output)
+    store = registry_store(spark, args.output, args.keep_snapshots)
     registry_feed.seed(store, tables.registry(), with_inbox=True)
-    follow = {"commands": registry_feed.follow_commands, "journal": registry_feed.follow_journal}
-    return follow[args.stream](*feeds, store, tables.master(), settings, interval)
+    is_journal = args.stream == "journal"
+    follow = registry_feed.follow_journal if is_journal else registry_feed.follow_commands
+    return follow(*feeds, store, tables.master(), settings, interval)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -146,4 +148,5 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--feed", required=True, help="where files arrive, in a folder per table")
     follow.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
+    follow.add_argument("--keep-snapshots", type=int, help="remove this run's older snapshots")
     return parser

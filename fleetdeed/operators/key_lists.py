@@ -31,6 +31,17 @@ def read_keys(cells: DataFrame) -> DataFrame:
     return filled_cells(cells).join(headings, ["ordinal", *LIST_KEY], "left_anti")
 
 
+def keys_and_blanks(cells: DataFrame) -> DataFrame:
+    """`read_keys`, with headings and blanks left in as null keys, so that no list goes missing."""
+    headings = _lists(cells).where("has_heading").select(*LIST_KEY, "ordinal", "has_heading")
+    return (
+        _cleaned_cells(cells)
+        .join(headings, ["ordinal", *LIST_KEY], "left")
+        .withColumn("query_key", F.when(F.isnull("has_heading"), F.col("query_key")))
+        .drop("has_heading")
+    )
+
+
 def numbered_keys(cells: DataFrame) -> DataFrame:
     """The keys of each list with their position in it, from 1."""
     return number_rows(read_keys(cells), LIST_KEY, ["ordinal"]).select(
@@ -44,9 +55,9 @@ def key_counts(cells: DataFrame) -> DataFrame:
     return _lists(cells).select(*LIST_KEY, keys.alias("processed_keys"))
 
 
-def lists_without_keys(cells: DataFrame) -> DataFrame:
-    """An error row for each list that holds nothing to look up."""
-    empty = key_counts(cells).where(F.col("processed_keys") == 0)
+def lists_without_keys(counts: DataFrame) -> DataFrame:
+    """From `key_counts` or a tally, an error row for each list that holds nothing to look up."""
+    empty = counts.where(F.col("processed_keys") == 0)
     return empty.select(*LIST_KEY, F.lit("NO_KEYS").alias("error_code"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import report_fields
 from fleetdeed.functions.text import null_to_blank
 from fleetdeed.operators.joins import having_key, lacking_key, skew_join
-from fleetdeed.operators.key_lists import KEY_KINDS, LIST_KEY, key_counts, read_keys
+from fleetdeed.operators.key_lists import KEY_KINDS, LIST_KEY, keys_and_blanks
 from fleetdeed.operators.ordering import number_rows
 from fleetdeed.operators.records import details_of, live_records, shown_to
 from fleetdeed.registry import MasterData, Registry
@@ -24,6 +24,9 @@ from fleetdeed.sources.scratch import materialize
 NO_SERIAL_NOTE = "NOT IN REGISTRY"
 NO_DCN_NOTE = "NO ACTIVE RECORDS"
 
+# The order of a list's result rows.
+ROW_ORDER = ["ordinal", "make_code", "serial_number", "dealer_code", "stored_dcn"]
+
 _PROBE = ["folded_key", "key_kind", "scope"]
 
 
@@ -37,7 +40,8 @@ def look_up(
 ) -> DataFrame:
     """The result sheet: each key with the report columns of its live records, or with a note.
 
-    `kinds` names the kinds that occur among the keys.
+    `kinds` names the kinds that occur among the keys. The column `stored_dcn` is there to sort
+    by `ROW_ORDER`. It isn't masked, so drop it before a dealer sees the rows.
     """
     offered = _offered(registry.records, kinds)
     return _sheet(keys, offered, registry.assets, master)
@@ -68,23 +72,27 @@ def sheet_order(keys: DataFrame, records: DataFrame) -> DataFrame:
 def tally(cells: DataFrame, records: DataFrame) -> DataFrame:
     """Count each list's keys and record rows, without producing the rows themselves."""
     sizes = _offered(records, KEY_KINDS).groupBy(*_PROBE).agg(F.count("*").alias("matches"))
-    matched = skew_join(_asked(read_keys(cells)), sizes, _PROBE, "left")
-    return _tally(cells, matched.withColumn("matches", F.zeroifnull("matches")))
+    keys = keys_and_blanks(cells)
+    matched = skew_join(_asked(keys.dropna(subset="query_key")), sizes, _PROBE, "left")
+    return _tally(keys, matched.withColumn("matches", F.zeroifnull("matches")))
 
 
-def sheet_tally(cells: DataFrame, sheet: DataFrame, kind: str) -> DataFrame:
-    """The same counts as `tally`, taken from the result sheet of the cells of one kind."""
-    counted = {"key_kind": F.lit(kind), "matches": (F.col("note") == "").cast("int")}
-    return _tally(cells, sheet.withColumns(counted))
+def sheet_tally(keys: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The same counts as `tally`, from `keys_and_blanks` and their result sheet."""
+    return _tally(keys, sheet.withColumn("matches", (F.col("note") == "").cast("int")))
 
 
-def _tally(cells: DataFrame, matched: DataFrame) -> DataFrame:
-    counts = matched.groupBy(*LIST_KEY).agg(
-        F.count_if(F.col("matches") == 0).alias("empty_keys"), F.sum("matches").alias("record_rows")
+def _tally(keys: DataFrame, matched: DataFrame) -> DataFrame:
+    both = keys.select(*LIST_KEY, "query_key").unionByName(
+        matched.select(*LIST_KEY, "matches"), allowMissingColumns=True
+    )
+    processed, empty = F.count("query_key"), F.count_if(F.col("matches") == 0)
+    return both.groupBy(*LIST_KEY).agg(
+        processed.alias("processed_keys"),
+        (processed - empty).alias("found_keys"),
+        empty.alias("empty_keys"),
+        F.zeroifnull(F.sum("matches")).alias("record_rows"),
     )
-    found = (F.col("processed_keys") - F.col("empty_keys")).alias("found_keys")
-    lists = key_counts(cells).join(counts, LIST_KEY, "left").fillna(0)
-    return lists.select(*LIST_KEY, "processed_keys", found, "empty_keys", "record_rows")
 
 
 def _hits(keys: DataFrame, offered: DataFrame) -> DataFrame:
@@ -97,9 +105,10 @@ def _misses(keys: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _sheet(keys: DataFrame, offered: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
-    shown = shown_to(F.col("party_number"), _hits(keys, offered), assets, master)
+    hits = _hits(keys, offered).withColumn("stored_dcn", F.col("dcn"))
+    shown = shown_to(F.col("party_number"), hits, assets, master)
     rows = shown.unionByName(_misses(keys, offered), allowMissingColumns=True)
-    return rows.select("list_id", "ordinal", "query_key", *report_fields(), "note")
+    return rows.select(*LIST_KEY, "ordinal", "query_key", *report_fields(), "note", "stored_dcn")
 
 
 def _asked(keys: DataFrame) -> DataFrame:

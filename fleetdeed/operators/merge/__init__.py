@@ -6,6 +6,7 @@ wrong: claim, approve, claim differs from claim, claim, approve. The work has th
 1. `replay` shuffles commands by machine, together with the few stored rows that they can depend on.
    A machine with very many commands is spread over many tasks by `segments`.
 2. `rules` decides each command in order. It is the only step that runs in Python, and yields the
-   *effects*: each command with its verdict and the status changes that it caused.
+   *effects*: each command with its verdict and the status changes that it caused. A feed of
+   nothing but expires needs no order, and `expires` gives its effects by joins.
 3. `effects` and `reports` turn these into the new tables, by aggregates and joins.
 """

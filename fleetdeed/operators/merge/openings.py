@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import is_open, is_owning
 from fleetdeed.operators.joins import having_key
 from fleetdeed.registry import Registry
-from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY, RECORD_STATE
+from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_STATE
 from fleetdeed.sources.results import side_by_side
 from fleetdeed.sources.scratch import materialize
 
@@ -29,12 +29,14 @@ def is_claim() -> Column:
 
 
 def working_set(registry: Registry, commands: DataFrame) -> Registry:
-    """The part of a registry that valid commands can depend on or change."""
-    claims = having_key(registry.records.where(is_claim()), commands, ASSET_KEY)
-    addressed = having_key(registry.records.where(~is_claim()), commands, RECORD_KEY)
+    """The part of a registry that valid commands can depend on or change, in one scan of each."""
+    # A claim answers to any command for its machine, and another record only to its own account.
+    anyone, account = F.array().cast("array<string>"), F.array(*ACCOUNT_KEY)
+    offered = registry.records.withColumn("asker", F.when(is_claim(), anyone).otherwise(account))
+    asked = commands.withColumn("asker", F.explode(F.array(anyone, account)))
     return Registry(
         having_key(registry.assets, commands, ASSET_KEY),
-        claims.unionByName(addressed),
+        having_key(offered, asked, [*ASSET_KEY, "asker"]).select(*registry.records.columns),
         having_key(registry.requests.where(is_open()), commands, ASSET_KEY),
         registry.generation,
     )

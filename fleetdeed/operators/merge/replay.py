@@ -2,47 +2,80 @@
 
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.operators.joins import having_key, lacking_key, replace_rows
 from fleetdeed.operators.merge.effects import merge, with_factory_values
+from fleetdeed.operators.merge.expires import settle_expires
 from fleetdeed.operators.merge.openings import materialized, stored_openings, working_set
-from fleetdeed.operators.merge.segments import settle_openings, split_busy
+from fleetdeed.operators.merge.segments import settle_segments, split_busy, uncut
 from fleetdeed.operators.merge.tasks import decide, decide_until_stable
 from fleetdeed.registry import Registry
 from fleetdeed.schemas import ASSET_KEY, RECORD_KEY, REQUEST_KEY
 from fleetdeed.settings import READ_ONLY, Settings
-from fleetdeed.sources.scratch import materialize
+from fleetdeed.sources.scratch import materialize, materialize_with
 
 
-def replay(registry: Registry, commands: DataFrame, settings: Settings = READ_ONLY) -> DataFrame:
+class Profile(NamedTuple):
+    """The number and kind of a feed's valid commands, which choose the plan, and its last seq."""
+
+    count: int
+    only_expires: bool
+    highest_seq: int | None
+
+
+def profiled(checked: DataFrame) -> tuple[DataFrame, Profile]:
+    """Materialise checked commands, and take their profile in passing."""
+    is_valid = F.col("outcome") == "VALID"
+    stored, observed = materialize_with(
+        checked,
+        count=F.count_if(is_valid),
+        only_expires=F.count_if(is_valid & (F.col("op") != "EXPIRE")) == 0,
+        highest_seq=F.max("seq"),
+    )
+    return stored, Profile(**observed)
+
+
+def replay(
+    registry: Registry,
+    commands: DataFrame,
+    settings: Settings = READ_ONLY,
+    profile: Profile | None = None,
+) -> DataFrame:
     """The effects of valid commands: each with its `outcome` and the fields of its `Verdict`.
 
     The commands are read several times, so pass stored or materialised ones. The result is
     materialised. The registry itself is not changed; `effects.merge` gives the new one.
     """
-    return _effects(working_set(registry, commands), commands, settings)
+    return _effects(working_set(registry, commands), commands, settings, profile)
 
 
 def replay_as_patch(
-    registry: Registry, commands: DataFrame, settings: Settings = READ_ONLY
+    registry: Registry,
+    commands: DataFrame,
+    settings: Settings = READ_ONLY,
+    profile: Profile | None = None,
 ) -> tuple[DataFrame, Registry]:
     """The effects of `replay`, and the commands' working set after them, to be upserted."""
     working = materialized(working_set(registry, commands))
-    effects = _effects(working, commands, settings)
+    effects = _effects(working, commands, settings, profile)
     return effects, merge(working, effects)
 
 
 def replay_and_merge(
-    registry: Registry, commands: DataFrame, settings: Settings = READ_ONLY
+    registry: Registry,
+    commands: DataFrame,
+    settings: Settings = READ_ONLY,
+    profile: Profile | None = None,
 ) -> tuple[DataFrame, Registry]:
     """The effects of `replay`, and the whole registry after them, unshuffled if they are few."""
-    if not registry.dwarfs(commands):
-        effects = replay(registry, commands, settings)
+    if not registry.dwarfs(profile.count if profile else commands.count()):
+        effects = replay(registry, commands, settings, profile)
         return effects, merge(registry, effects)
-    effects, patch = replay_as_patch(registry, commands, settings)
+    effects, patch = replay_as_patch(registry, commands, settings, profile)
     return effects, Registry(
         replace_rows(with_factory_values(registry.assets), materialize(patch.assets), ASSET_KEY),
         replace_rows(registry.records, materialize(patch.records), RECORD_KEY),
@@ -93,15 +126,23 @@ def retry_until_stable(
     )
 
 
-def _effects(working: Registry, commands: DataFrame, settings: Settings) -> DataFrame:
-    commands, busy = split_busy(commands, settings.segment_rows)
+def _effects(
+    working: Registry, commands: DataFrame, settings: Settings, profile: Profile | None
+) -> DataFrame:
+    if profile and profile.only_expires:
+        decided = settle_expires(working, commands)
+    elif profile and profile.count <= settings.segment_rows:
+        decided = _decided_in_order(working, uncut(commands), None)
+    else:
+        decided = _decided_in_order(working, *split_busy(commands, settings.segment_rows))
+    outcome = F.when(F.isnull("error_code"), "OK").otherwise("FAILED")
+    return materialize(decided.withColumn("outcome", outcome))
+
+
+def _decided_in_order(working: Registry, commands: DataFrame, busy: DataFrame | None) -> DataFrame:
     openings, generation = stored_openings(working), working.generation + 1
     if busy is not None:
-        settled = settle_openings(openings, busy, generation)
+        settled, busy = settle_segments(openings, busy, generation)
         openings = lacking_key(openings, busy, ASSET_KEY).unionByName(settled)
         commands = commands.unionByName(busy)
-    decided = decide(openings, commands, generation)
-    outcome = F.when(F.isnull("error_code"), "OK").otherwise("FAILED")
-    return materialize(
-        decided.drop("segment", "ends_segment", "handover").withColumn("outcome", outcome)
-    )
+    return decide(openings, commands, generation).drop("segment", "ends_segment", "handover")

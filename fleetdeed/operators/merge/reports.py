@@ -22,7 +22,7 @@ def outcome_counts() -> list[Column]:
     """Aggregates that count `outcomes`: in all, by outcome, and the claims left pending."""
     outcome = F.col("outcome")
     return [
-        F.count("*").alias("processed_rows"),
+        F.count(outcome).alias("processed_rows"),
         F.count_if(outcome == "OK").alias("ok_rows"),
         F.count_if(outcome == "FAILED").alias("failed_rows"),
         F.count_if(outcome == "SKIPPED").alias("skipped_rows"),

@@ -9,11 +9,13 @@ ends. It takes few passes in practice, however many segments there are, because
 commands either replaces a machine's owners, and likewise its queue, or leaves them alone: in the
 first case the guess is forgotten, and in the second the next segment looks further back. See Maleki
 et al., "Parallelizing Dynamic Programming Through Rank Convergence" (PPoPP 2014).
+
+A history in which every segment depends on the one before can't be spread at all. After a fixed
+number of passes, what is left of it streams through one task, so the work is always linear.
 """
 
 import logging
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,12 @@ logger = logging.getLogger(__name__)
 
 # A pass has stalled if it leaves more than this share of its segments to be decided again.
 _STALLED_SHARE = 0.75
+MAX_PASSES = 6
+
+
+def uncut(commands: DataFrame) -> DataFrame:
+    """Commands as one segment for each machine."""
+    return commands.withColumns({"segment": F.lit(0), "ends_segment": F.lit(None).cast("boolean")})
 
 
 def split_busy(commands: DataFrame, segment_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -37,10 +45,9 @@ def split_busy(commands: DataFrame, segment_rows: int) -> tuple[DataFrame, DataF
 
     Both parts gain `segment` and `ends_segment`, which is null for a machine that isn't cut.
     """
-    uncut = {"segment": F.lit(0), "ends_segment": F.lit(None).cast("boolean")}
     sizes = commands.groupBy(*ASSET_KEY).count()
     if (sizes.agg(F.max("count")).first()[0] or 0) <= segment_rows:
-        return commands.withColumns(uncut), None
+        return uncut(commands), None
 
     busy = materialize(sizes.where(F.col("count") > segment_rows).drop("count"))
     position = F.col("position")
@@ -50,13 +57,15 @@ def split_busy(commands: DataFrame, segment_rows: int) -> tuple[DataFrame, DataF
     }
     numbered = number_rows(commands.join(busy, ASSET_KEY, "left_semi"), ASSET_KEY, ["seq"])
     return (
-        commands.join(busy, ASSET_KEY, "left_anti").withColumns(uncut),
+        uncut(commands.join(busy, ASSET_KEY, "left_anti")),
         materialize(numbered.withColumns(cut).drop("position")),
     )
 
 
-def settle_openings(stored: DataFrame, commands: DataFrame, generation: int) -> DataFrame:
-    """From the stored openings, the true opening of every segment of the busy machines."""
+def settle_segments(
+    stored: DataFrame, commands: DataFrame, generation: int
+) -> tuple[DataFrame, DataFrame]:
+    """From the stored openings, the true opening of every segment, and the commands in those."""
     addressed = materialize(commands.select(*SEGMENT_KEY, *ACCOUNT_KEY).distinct())
     stored = materialize(having_key(stored, addressed, ASSET_KEY))
 
@@ -71,7 +80,7 @@ def settle_openings(stored: DataFrame, commands: DataFrame, generation: int) ->
     stale, backlog = addressed, math.inf
     results = results_from(stored, stale).limit(0)
     openings = openings_after(results)
-    for pass_no in count(1):
+    for pass_no in range(1, MAX_PASSES + 1):
         kept = lacking_key(results, stale, SEGMENT_KEY)
         results = materialize(kept.unionByName(results_from(openings, stale)))
         previous, openings = openings, openings_after(results)
@@ -79,13 +88,18 @@ def settle_openings(stored: DataFrame, commands: DataFrame, generation: int) ->
         earlier_backlog, backlog = backlog, stale.count()
         logger.info("Pass %d leaves %d segments of busy machines to redo", pass_no, backlog)
         if backlog == 0:
-            return openings
+            return openings, commands
         if backlog > _STALLED_SHARE * earlier_backlog:
             # A lasting change creeps forward by one segment a pass, as the results ahead of it keep
             # each other wrong. Without those results, it reaches all later segments at once.
             stale, backlog = materialize(_from_first_on(stale, addressed)), math.inf
             openings = openings_after(lacking_key(results, stale, SEGMENT_KEY))
 
+    commands = _with_first_stale(commands, stale, "left")
+    commands = commands.withColumn("segment", F.least("segment", "first")).drop("first")
+    addressed = commands.select(*SEGMENT_KEY, *ACCOUNT_KEY).distinct()
+    return openings_after(results), commands
+
 
 def _segment_results(effects: DataFrame) -> DataFrame:
     """What each segment leaves: a row per changed record, and one without account for claims.
@@ -164,6 +178,10 @@ def _differing_segments(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _from_first_on(stale: DataFrame, addressed: DataFrame) -> DataFrame:
     """All segments of each machine from its first stale one on."""
-    firsts = stale.groupBy(*ASSET_KEY).agg(F.min("segment").alias("first"))
-    segments = skew_join(addressed.select(*SEGMENT_KEY).distinct(), firsts, ASSET_KEY)
+    segments = _with_first_stale(addressed.select(*SEGMENT_KEY).distinct(), stale, "inner")
     return segments.where(F.col("segment") >= F.col("first")).drop("first")
+
+
+def _with_first_stale(rows: DataFrame, stale: DataFrame, how: str) -> DataFrame:
+    firsts = stale.groupBy(*ASSET_KEY).agg(F.min("segment").alias("first"))
+    return skew_join(rows, firsts, ASSET_KEY, how)

@@ -4,35 +4,37 @@ A *segment* is a run of one machine's commands; most machines have a single one.
 the rows that it starts from. Tasks stream through their segments and hold one machine at a time.
 """
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain, count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fleetdeed.functions.fields import can_create_record
-from fleetdeed.operators.merge import rules
 from fleetdeed.operators.merge.rules import Event, Machine
 
-# These two modules travel with the task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(rules)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The serial leads, because a sort is fastest when its first column tells most rows apart.
 SEGMENT_KEY = ["serial_number", "make_code", "segment"]
+_DECIDING = [*SEGMENT_KEY, *Event._fields]
 
 _RECORDS = """array<struct<dealer_code string, dcn string, ccid string, ownership_type string,
     status string, owned_since bigint, was_owning boolean>>"""
 _REQUESTS = "array<struct<generation int, request_no bigint, dealer_code string, dcn string>>"
-_VERDICT = f"""error_code string, previous_status string, record_status string,
-    may_edit_asset boolean, challenged_dealer string, changed_records {_RECORDS},
-    closed_requests {_REQUESTS}, handover array<struct<records {_RECORDS}, requests {_REQUESTS}>>"""
+# The fields of a `Verdict`, with their types.
+VERDICT = {
+    "error_code": "string",
+    "previous_status": "string",
+    "record_status": "string",
+    "may_edit_asset": "boolean",
+    "challenged_dealer": "string",
+    "changed_records": _RECORDS,
+    "closed_requests": _REQUESTS,
+}
+_HANDOVER = f"handover array<struct<records {_RECORDS}, requests {_REQUESTS}>>"
 _ATTEMPTS = "seq bigint, first_error_code string, attempts int, last_error_code string"
 _ROWS_PER_BATCH = 10_000
 
@@ -41,29 +43,30 @@ def decide(openings: DataFrame, commands: DataFrame, generation: int) -> DataFra
     """Each command with the fields of its `Verdict`.
 
     A command that `ends_segment` also gets a `handover`: the parts of the machine's claims after
-    it, each null if the segment left it alone.
+    it, each null if the segment left it alone. Only the columns that the rules read go to Python;
+    the others wait in the JVM for their verdicts.
     """
-    carried = commands.columns
-    verdict_schema = StructType.fromDDL(_VERDICT)
-    verdict_type = to_arrow_type(verdict_schema)
+    schema = StructType.fromDDL(", ".join([*map(" ".join, VERDICT.items()), _HANDOVER]))
+    verdict_type = to_arrow_type(schema)
 
-    def decide_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decide_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         current = segment = None
-        for batch in batches:
-            places, verdicts = [], []
-            rows = zip(_events(batch), _values(batch["ends_segment"]))
-            for place, ((key, event), ends_segment) in enumerate(rows):
+        for batch in map(pa.RecordBatch.from_struct_array, batches):
+            verdicts = []
+            for (key, event), ends_segment in zip(_events(batch), _values(batch["ends_segment"])):
                 if key != current:
                     current, segment = key, _Segment()
-                if verdict := segment.take(event, ends_segment):
-                    places.append(place)
-                    verdicts.append(verdict)
-            decided = batch.select(carried).take(pa.array(places, pa.int32()))
-            columns = decided.columns + pa.array(verdicts, verdict_type).flatten()
-            yield pa.record_batch(columns, carried + verdict_schema.names)
+                verdicts.append(segment.take(event, ends_segment))
+            yield pa.array(verdicts, verdict_type)
 
-    schema = StructType(commands.schema.toNullable().fields + verdict_schema.fields)
-    return _over_sorted_events(decide_partition, schema, openings, commands, generation)
+    # A verdict depends on the rows before it, so Spark mustn't drop the sort or filter earlier.
+    verdict = F.arrow_udf(decide_partition, schema).asNondeterministic()
+    return (
+        _sorted_events(openings, commands, generation)
+        .withColumn("verdict", verdict(F.struct(*_DECIDING, "ends_segment")))
+        .where(F.isnotnull("verdict"))
+        .select(*commands.columns, "verdict.*")
+    )
 
 
 def decide_until_stable(openings: DataFrame, commands: DataFrame, generation: int) -> DataFrame:
@@ -81,7 +84,8 @@ def decide_until_stable(openings: DataFrame, commands: DataFrame, generation: in
         while batch := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
 
-    return _over_sorted_events(retry_partition, schema, openings, commands, generation)
+    events = _sorted_events(openings, commands, generation)
+    return events.select(*_DECIDING).mapInArrow(retry_partition, schema)
 
 
 class _Segment:
@@ -130,13 +134,11 @@ def _retry(events: Iterator[Event]) -> Iterator[tuple]:
         waiting = [(event, first_error) for event, first_error, _ in failed]
 
 
-def _over_sorted_events(
-    task: Callable, schema: StructType, openings: DataFrame, commands: DataFrame, generation: int
-) -> DataFrame:
+def _sorted_events(openings: DataFrame, commands: DataFrame, generation: int) -> DataFrame:
     extras = {"generation": F.lit(generation), "can_create": can_create_record()}
     events = commands.withColumns(extras).unionByName(openings, allowMissingColumns=True)
     order = [*SEGMENT_KEY, F.asc_nulls_last("load_order"), "generation", "seq"]
-    return events.repartition(*SEGMENT_KEY).sortWithinPartitions(*order).mapInArrow(task, schema)
+    return events.repartition(*SEGMENT_KEY).sortWithinPartitions(*order)
 
 
 def _events(batch: pa.RecordBatch) -> Iterator[tuple[tuple, Event]]:

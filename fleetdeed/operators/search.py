@@ -1,6 +1,8 @@
 """Exact searches on one or two of four fields, answered for a whole table of requests at once."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.records import RECORD_PATHS, report_fields, visible_dcn
@@ -27,19 +29,7 @@ _SHORT_LIST = 16
 
 def match_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """One row per valid request of `read_requests` and live record that passes all its terms."""
-    valid = requests.where(F.isnull("error_code"))
-    has_long_lists = (F.size("choices") > 1) & F.forall(
-        "choices", lambda values: F.size(values) > _SHORT_LIST
-    )
-    matches = _matches(valid.where(~has_long_lists), records)
-    unwieldy = valid.where(has_long_lists)
-    if unwieldy.isEmpty():
-        return matches
-    by_first, by_second = (
-        _matches(unwieldy.withColumn("choices", F.slice("choices", term, 1)), records)
-        for term in (1, 2)
-    )
-    return matches.unionByName(by_first.join(by_second, ["request_id", *RECORD_KEY], "left_semi"))
+    return _planned_matches(requests, records, _overview(requests))
 
 
 def sorted_results(matches: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
@@ -61,8 +51,9 @@ def sorted_results(matches: DataFrame, assets: DataFrame, master: MasterData) ->
 
 def answer(requests: DataFrame, registry: Registry, master: MasterData) -> DataFrame:
     """The `sorted_results` of the output of `read_requests`."""
-    matches = match_requests(requests, registry.records)
-    if not registry.dwarfs(requests):
+    overview = _overview(requests)
+    matches = _planned_matches(requests, registry.records, overview)
+    if not registry.dwarfs(overview.requests):
         return sorted_results(matches, registry.assets, master)
     matches = materialize(matches)
     return sorted_results(matches, *details_of(matches, registry.assets, master))
@@ -127,7 +118,39 @@ def reply_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _matches(requests: DataFrame, records: DataFrame) -> DataFrame:
+def _has_long_lists() -> Column:
+    return (F.size("choices") > 1) & F.forall("choices", lambda term: F.size(term) > _SHORT_LIST)
+
+
+def _overview(requests: DataFrame) -> Row:
+    """All that shapes the plan: the valid requests' number, leading fields and any long lists."""
+    leading = F.when(_has_long_lists(), F.col("choices")).otherwise(F.slice("choices", 1, 1))
+    fields = F.transform(leading, lambda term: F.get(term, 0).field)
+    return (
+        requests.where(F.isnull("error_code"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.array_distinct(F.array_compact(F.flatten(F.collect_set(fields)))).alias("fields"),
+            F.bool_or(_has_long_lists()).alias("has_long_lists"),
+        )
+        .first()
+    )
+
+
+def _planned_matches(requests: DataFrame, records: DataFrame, overview: Row) -> DataFrame:
+    valid = requests.where(F.isnull("error_code"))
+    match = partial(_matches, records=records, first_fields=sorted(overview.fields))
+    if not overview.has_long_lists:
+        return match(valid)
+    unwieldy = valid.where(_has_long_lists())
+    by_first, by_second = (
+        match(unwieldy.withColumn("choices", F.slice("choices", term, 1))) for term in (1, 2)
+    )
+    by_both = by_first.join(by_second, ["request_id", *RECORD_KEY], "left_semi")
+    return match(valid.where(~_has_long_lists())).unionByName(by_both)
+
+
+def _matches(requests: DataFrame, records: DataFrame, first_fields: list[int]) -> DataFrame:
     """Join requests and records on both terms at once.
 
     Joining on one term and filtering by the other would pair every request for one machine of a
@@ -136,7 +159,6 @@ def _matches(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     probes = _probes(requests)
     asked = probes.select("first_key", F.col("second.field").alias("second_field")).distinct()
-    first_fields = probes.agg(F.collect_set("first.field")).first()[0]
 
     def stored(field: str) -> Column:
         return F.elt(F.col(field) + 1, *_FIELDS)
@@ -146,7 +168,7 @@ def _matches(requests: DataFrame, records: DataFrame) -> DataFrame:
 
     offered = (
         live_records(records)
-        .withColumn("first_field", F.explode(F.lit(sorted(first_fields)).cast("array<int>")))
+        .withColumn("first_field", F.explode(F.lit(first_fields).cast("array<int>")))
         .where(stored("first_field").isNotNull())
         .withColumn("first_key", key("first_field"))
     )

@@ -5,6 +5,7 @@ reduced to column numbers and joined to the sheet's rows, so no sheet is ever he
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ HEADER_ALIASES = {
 # The characters that don't count in a header.
 HEADER_NOISE = " _-/."
 RESULT_HEADER = "Result"
+NO_SERIAL_COLUMN = "NO_SERIAL_COLUMN"
 
 # The results shown for a row without a customer number, and for one without a single make.
 SKIPPED_FOR_DCN = "SKIPPED: Serial and DCN are required."
@@ -38,24 +40,28 @@ SKIPPED_FOR_MAKE = "SKIPPED: provide Make Code or Dealer Make Code."
 ROW_KEY = ["sheet_id", "row_no"]
 
 
-def layouts(sheet_rows: DataFrame) -> DataFrame:
-    """For each sheet with a serial column, where its fields and its results are, from 1."""
+def header_rows(rows: DataFrame) -> DataFrame:
+    """Each row 1 with its normalised `headers`, and in `column_of` each field's column, if any."""
+    headers = F.transform("cells", lambda cell: F.translate(F.lower(cell), HEADER_NOISE, ""))
+    columns = (_column_of(aliases).alias(name) for name, aliases in HEADER_ALIASES.items())
+    first_rows = rows.where(F.col("row_no") == 1).withColumn("headers", headers)
+    return first_rows.withColumn("column_of", F.struct(*columns))
 
-    def column_of(aliases: Sequence[str]) -> Column:
-        places = (F.nullifzero(F.array_position("headers", alias)) for alias in aliases)
-        return F.coalesce(*places).cast("int")
 
-    headers = F.transform("cells", lambda cell: F.translate(F.lower(cell), HEADER_NOISE, ""))
-    last_filled = F.array_max(F.transform("cells", lambda cell, at: F.when(cell != "", at + 1)))
-    columns = (column_of(aliases).alias(name) for name, aliases in HEADER_ALIASES.items())
-    result_column = column_of([RESULT_HEADER.lower()])
+def last_filled_column() -> Column:
+    """The column of a row's last cell that isn't null or empty."""
+    return F.array_max(F.transform("cells", lambda cell, place: F.when(cell != "", place + 1)))
+
+
+def layouts(sheet_rows: DataFrame) -> DataFrame:
+    """For each sheet with a serial column, where its fields and its results are, from 1."""
+    result_column = _column_of([RESULT_HEADER.lower()])
     return (
-        sheet_rows.where(F.col("row_no") == 1)
-        .withColumn("headers", headers)
+        header_rows(sheet_rows)
         .select(
             "sheet_id",
-            F.struct(*columns).alias("column_of"),
-            F.coalesce(result_column, last_filled + 1).alias("result_column"),
+            "column_of",
+            F.coalesce(result_column, last_filled_column() + 1).alias("result_column"),
             result_column.isNull().alias("adds_result_column"),
         )
         .where(F.isnotnull("column_of.serial_number"))
@@ -66,7 +72,7 @@ def unreadable_sheets(sheet_rows: DataFrame, *carried: str) -> DataFrame:
     """An error row for each sheet without a header row or without a serial column."""
     sheets = sheet_rows.select("sheet_id", *carried).distinct()
     unbound = sheets.join(layouts(sheet_rows), "sheet_id", "left_anti")
-    return unbound.withColumn("error_code", F.lit("NO_SERIAL_COLUMN"))
+    return unbound.withColumn("error_code", F.lit(NO_SERIAL_COLUMN))
 
 
 def bind_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -132,17 +138,20 @@ def annotate(sheet_rows: DataFrame, results: DataFrame) -> DataFrame:
 
 def tally(sheet_rows: DataFrame, results: DataFrame) -> DataFrame:
     """Count each sheet's rows by outcome, and say why a sheet couldn't run."""
-    counts = results.groupBy("sheet_id").agg(*outcome_counts())
+    parts = (
+        sheet_rows.select("sheet_id"),
+        layouts(sheet_rows).select("sheet_id", "result_column"),
+        results.select("sheet_id", "outcome", "record_status"),
+    )
     state = (
-        F.when(F.isnull("result_column"), "NO_SERIAL_COLUMN")
-        .when(F.isnull("processed_rows"), "NO_ROWS")
+        F.when(F.count("result_column") == 0, NO_SERIAL_COLUMN)
+        .when(F.count("outcome") == 0, "NO_ROWS")
         .otherwise("RUN")
     )
-    return (
-        sheet_rows.select("sheet_id")
-        .distinct()
-        .join(layouts(sheet_rows), "sheet_id", "left")
-        .join(counts, "sheet_id", "left")
-        .select("sheet_id", state.alias("sheet_state"), *counts.columns[1:])
-        .fillna(0)
-    )
+    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return everything.groupBy("sheet_id").agg(state.alias("sheet_state"), *outcome_counts())
+
+
+def _column_of(aliases: Sequence[str]) -> Column:
+    places = (F.nullifzero(F.array_position("headers", alias)) for alias in aliases)
+    return F.coalesce(*places).cast("int")

@@ -1,50 +1,121 @@
-"""Sorting the worksheets of dealers' workbooks into key lists and add/update sheets."""
+"""Sorting the worksheets of dealers' files into key lists and add/update sheets."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.functions.text import cleaned
+from fleetdeed.functions.text import first_label
 from fleetdeed.operators.joins import skew_join
+from fleetdeed.operators.key_lists import KEY_KINDS
+from fleetdeed.operators.sheets import HEADER_ALIASES, header_rows
+from fleetdeed.sources.uploads import Uploads
+
+ADD_UPDATE, UNKNOWN = "add_update", "unknown"
+
+# A list often has one more known column beside its keys, such as a make. Two more make a sheet.
+_FEWEST_ADD_UPDATE_FIELDS = 3
+
+
+def filled_cells(rows: DataFrame) -> DataFrame:
+    """One row per filled cell, with its `cell_text` or, for an error, its `cell_error`."""
+    column_no = F.col("place") + 1
+    is_error = F.array_contains("error_columns", column_no)
+    return (
+        rows.select("*", F.posexplode("cells").alias("place", "cell"))
+        .where(F.col("cell") != "")
+        .select(
+            *rows.drop("cells", "error_columns").columns,
+            column_no.alias("column_no"),
+            F.when(~is_error, F.col("cell")).alias("cell_text"),
+            F.when(is_error, F.col("cell")).alias("cell_error"),
+        )
+    )
 
 
-class Worksheets(NamedTuple):
-    """Workbook rows as inputs of the bulk jobs, each still with its `file` and `worksheet`."""
+def classify(uploads: Uploads) -> DataFrame:
+    """Each readable file with the `sheet_kind` of its active worksheet, and any `key_column`.
 
-    key_cells: DataFrame
-    sheet_rows: DataFrame
-    damaged_files: DataFrame
+    A column that the sender chose makes it a list of the chosen kind. Otherwise row 1 decides: a
+    header for the serial and for two more fields make an add/update sheet. With fewer known headers
+    it is a list of serials or, failing that, of customer numbers. Anything else is `unknown`.
+    """
+    header = header_rows(uploads.rows.where("is_active")).select("file_id", "column_of")
+    columns = F.col("column_of")
+    headed = {"serial": columns.serial_number, "dcn": columns.dcn}
+    known_headers = F.size(F.array_compact(F.array(*(columns[name] for name in HEADER_ALIASES))))
+    is_wide = known_headers >= _FEWEST_ADD_UPDATE_FIELDS
+
+    chosen = F.when(F.col("key_kind").isin(*KEY_KINDS), F.col("key_kind"))
+    by_headers = first_label(
+        {
+            ADD_UPDATE: is_wide & headed["serial"].isNotNull(),
+            UNKNOWN: is_wide,
+            **{kind: column.isNotNull() for kind, column in headed.items()},
+        }
+    )
+    kind = F.coalesce(chosen, by_headers)
+    key_column = F.coalesce(
+        F.when(chosen.isNotNull() & (F.col("key_column") > 0), F.col("key_column")),
+        *(F.when(kind == name, column) for name, column in headed.items()),
+    )
+    is_usable = (kind == ADD_UPDATE) | key_column.isNotNull()
+    return (
+        uploads.files.join(uploads.unreadable, "file_id", "left_anti")
+        .join(header, "file_id", "left")
+        .select(
+            "file_id",
+            "dealer_code",
+            "file_name",
+            F.when(is_usable, kind).otherwise(UNKNOWN).alias("sheet_kind"),
+            key_column.alias("key_column"),
+        )
+    )
 
 
-def sort_worksheets(rows: DataFrame) -> Worksheets:
-    """Split the output of `read_workbooks`. Nothing is taken from a damaged file.
+def key_cells(uploads: Uploads, kinds: DataFrame) -> DataFrame:
+    """The key column of each list as pasted cells, whose `ordinal` is their row's number.
 
-    A worksheet that fills only its first column is a key list: of customer numbers if its name or
-    its first filled cell says "dcn", else of serials. Any wider one is an add/update sheet.
+    An error cell is blank. Every list also has a blank cell at 0, so that an empty one is noticed.
     """
-    damaged = rows.where(F.isnotnull("error")).select("file", "error")
-    sound = rows.join(damaged, "file", "left_anti")
-
-    first_cell = F.get("cells", 0)
-    fills_more = F.array_join(F.slice("cells", 2, F.size("cells")), "") != ""
-    heading = F.min_by(first_cell, F.when(cleaned(first_cell).isNotNull(), F.col("row_no")))
-    title = F.lower(F.concat_ws(" ", F.first("worksheet"), heading))
-    kinds = sound.groupBy("sheet_id").agg(
-        F.bool_or(fills_more).alias("is_wide"),
-        F.when(title.contains("dcn"), "dcn").otherwise("serial").alias("key_kind"),
-    )
-    sorted_rows = skew_join(sound, kinds, ["sheet_id"])
-    key_cells = sorted_rows.where(~F.col("is_wide")).select(
-        "file",
-        "worksheet",
-        F.col("row_no").cast("bigint").alias("ordinal"),
-        F.col("sheet_id").alias("list_id"),
-        "key_kind",
+    lists = kinds.where(F.col("sheet_kind").isin(*KEY_KINDS))
+    cells = _active_rows(uploads, lists).unionByName(lists, allowMissingColumns=True)
+    return cells.select(
+        F.zeroifnull("row_no").cast("bigint").alias("ordinal"),
+        F.col("file_id").alias("list_id"),
+        F.col("sheet_kind").alias("key_kind"),
         F.col("dealer_code").alias("party_number"),
-        first_cell.alias("raw_key"),
+        F.try_element_at(_without_errors(), F.col("key_column")).alias("raw_key"),
     )
-    sheet_rows = sorted_rows.where("is_wide").select(
-        "file", "worksheet", "sheet_id", "row_no", "dealer_code", "cells"
+
+
+def add_update_rows(uploads: Uploads, kinds: DataFrame, show_errors: bool = False) -> DataFrame:
+    """The add/update sheets as sheet rows. An error cell is blank, unless its code is to show."""
+    cells = F.col("cells") if show_errors else _without_errors()
+    return _active_rows(uploads, kinds.where(F.col("sheet_kind") == ADD_UPDATE)).select(
+        F.col("file_id").alias("sheet_id"), "row_no", "dealer_code", cells.alias("cells")
+    )
+
+
+def problems(uploads: Uploads, kinds: DataFrame | None = None) -> DataFrame:
+    """What senders need to know: unreadable files, error cells, and files of no known kind."""
+    place = F.format_string("sheet %d, row %d, column %d", "sheet_no", "row_no", "column_no")
+    faulty_rows = uploads.rows.where(F.size("error_columns") > 0)
+    errors = filled_cells(faulty_rows).dropna(subset="cell_error")
+    found = uploads.unreadable.select("file_id", F.lit("UNREADABLE_FILE"), "damage").union(
+        errors.select("file_id", F.lit("ERROR_CELL"), F.concat_ws(" at ", "cell_error", place))
+    )
+    if kinds is not None:
+        unknown = kinds.where(F.col("sheet_kind") == UNKNOWN)
+        advice = "No column was chosen, and row 1 has no header for the serial or the DCN."
+        found = found.union(unknown.select("file_id", F.lit("UNKNOWN_FILE"), F.lit(advice)))
+    senders = uploads.files.select("file_id", "dealer_code", "file_name")
+    return senders.join(found.toDF("file_id", "error_code", "detail"), "file_id")
+
+
+def _active_rows(uploads: Uploads, kinds: DataFrame) -> DataFrame:
+    return skew_join(uploads.rows.where("is_active"), kinds, ["file_id"])
+
+
+def _without_errors() -> Column:
+    return F.transform(
+        "cells", lambda cell, place: F.when(~F.array_contains("error_columns", place + 1), cell)
     )
-    return Worksheets(key_cells, sheet_rows, damaged)

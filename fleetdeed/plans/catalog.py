@@ -15,9 +15,21 @@ from fleetdeed.plans import (
     reports,
     searches,
     sheets,
+    uploads,
 )
 
-_MODULES = (lookups, searches, commands, merges, sheets, replies, journals, reports, predictions)
+_MODULES = (
+    lookups,
+    searches,
+    commands,
+    merges,
+    sheets,
+    uploads,
+    replies,
+    journals,
+    reports,
+    predictions,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

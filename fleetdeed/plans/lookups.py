@@ -1,5 +1,6 @@
 """Jobs on pasted lists of serials and customer numbers."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import RECORD_FIELDS
 from fleetdeed.operators import key_lists, lookup, matching, sketches
 from fleetdeed.registry import MasterData, Registry
-from fleetdeed.schemas import RECORD_KEY
 from fleetdeed.sources.results import ResultFolder, side_by_side
+from fleetdeed.sources.scratch import materialize, materialize_with
 from fleetdeed.sources.tables import Tables
 
 # For each kind of key, the base name of its result sheet and the header of its key column.
@@ -34,7 +35,20 @@ SHEET_HEADERS = [
     "Note",
 ]
 
-_SHEET_ORDER = ["list_id", "ordinal", *RECORD_KEY]
+
+def result_rows(
+    cells: DataFrame, kinds: Sequence[str], registry: Registry, master: MasterData
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `lookup.look_up` for some lists, materialised but unsorted, and their tally."""
+    cleaned, totals = materialize_with(key_lists.keys_and_blanks(cells), keys=F.count("query_key"))
+    look_up = lookup.look_up_few if registry.dwarfs(totals["keys"]) else lookup.look_up
+    rows = materialize(look_up(cleaned.dropna(subset="query_key"), registry, master, kinds))
+    return rows, lookup.sheet_tally(cleaned, rows)
+
+
+def store_tally(results: ResultFolder, tally: DataFrame) -> None:
+    """Store a lookup's tally, and an error for each list without keys."""
+    results.write("List Errors", key_lists.lists_without_keys(results.store("Lookup Tally", tally)))
 
 
 def run_lookup(
@@ -49,13 +63,9 @@ def run_lookup(
     Stores the result in key order, a tally per list, and an error for each list without keys.
     """
     cells, results = _of_kind(cells, kind), ResultFolder(cells.sparkSession, output_dir)
-    sheet = results.store(SHEET_NAMES[kind], _result_sheet(cells, kind, registry, master))
-    results.store_all(
-        {
-            "Lookup Tally": lookup.sheet_tally(cells, sheet, kind),
-            "List Errors": key_lists.lists_without_keys(cells),
-        }
-    )
+    rows, tally = result_rows(cells, [kind], registry, master)
+    store_sheet = partial(results.store, SHEET_NAMES[kind], _sorted_sheet(rows))
+    sheet, _ = side_by_side(results.spark, [store_sheet, partial(store_tally, results, tally)])
     return sheet
 
 
@@ -85,7 +95,8 @@ def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_key_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The keys of each pasted list, numbered. Stores an error for each list that has none."""
     cells = Tables(spark, data_dir)["lookup_keys"]
-    ResultFolder(spark, output_dir).write("List Errors", key_lists.lists_without_keys(cells))
+    errors = key_lists.lists_without_keys(key_lists.key_counts(cells))
+    ResultFolder(spark, output_dir).write("List Errors", errors)
     return key_lists.numbered_keys(cells)
 
 
@@ -120,8 +131,8 @@ def write_results(
         cells = _of_kind(tables["lookup_keys"], kind)
         headers = [KEY_HEADERS[kind], *SHEET_HEADERS]
         renaming = dict(zip(["query_key", *RECORD_FIELDS, "note"], headers, strict=True))
-        sheet = _result_sheet(cells, kind, tables.registry(), tables.master())
-        sheet = sheet.withColumnsRenamed(renaming)
+        rows, _ = result_rows(cells, [kind], tables.registry(), tables.master())
+        sheet = _sorted_sheet(rows).withColumnsRenamed(renaming)
         names = [results.write(SHEET_NAMES[kind], sheet, "csv") for _ in range(kinds.count(kind))]
         return [
             results.read(name, sheet.schema, "csv").select(
@@ -176,6 +187,5 @@ def _serial_keys(tables: Tables) -> DataFrame:
     return key_lists.read_keys(_of_kind(tables["lookup_keys"], "serial"))
 
 
-def _result_sheet(cells: DataFrame, kind: str, registry: Registry, master: MasterData) -> DataFrame:
-    look_up = lookup.look_up_few if registry.dwarfs(cells) else lookup.look_up
-    return look_up(key_lists.read_keys(cells), registry, master, [kind]).orderBy(*_SHEET_ORDER)
+def _sorted_sheet(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("list_id", *lookup.ROW_ORDER).drop("key_kind", "stored_dcn")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetdeed.operators.commands import normalize, of_kind
 from fleetdeed.operators.merge import reports
 from fleetdeed.operators.merge.replay import (
+    profiled,
     replay,
     replay_and_merge,
     replay_as_patch,
@@ -23,11 +24,18 @@ from fleetdeed.operators.validation import admitted, quarantine, screen, valid_o
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
-from fleetdeed.sources.registry_store import commit_registry, registry_store, stored_registry
+from fleetdeed.sources.registry_store import (
+    commit_registry,
+    continued_registry,
+    registry_store,
+    stored_registry,
+)
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.snapshots import Replace
 from fleetdeed.sources.tables import Tables
+from fleetdeed.streaming.feeds import new_arrivals
+from fleetdeed.streaming.outcome_log import log_entries, logged_outcomes, refuse_overtaken
 from fleetdeed.streaming.registry_feed import load_increment, seed
 
 
@@ -49,33 +57,33 @@ def run_commands(
 ) -> CommandRun:
     """Apply a feed in seq order. A failed command neither stops nor undoes the others.
 
-    The new registry is committed as one snapshot, with the `outcomes`, their `tally` and the
-    `quarantine` of invalid commands. With writes off, these three are stored without a snapshot.
+    The new registry is committed as one snapshot, with the run's `tally` and its additions to the
+    logs `outcomes` and `quarantine`. With writes off, these three are stored without a snapshot.
+
+    If the output folder holds a registry already, the run continues from that, as a stream would. A
+    seq that is in its log is not applied again, and keeps the outcome that it had.
     """
     results = ResultFolder(raw_commands.sparkSession, output_dir)
-    store = registry_store(results.spark, results.path)
-    parent = store.latest()
-    checked = materialize(screen(normalize(raw_commands, settings), master, settings))
-    effects, merged = replay_and_merge(registry, admitted(checked, settings), settings)
-    outcomes = reports.outcomes(checked, effects, "seq", "op", "tracking_id")
-    outputs = {
-        "outcomes": outcomes,
-        "tally": outcomes.agg(*reports.outcome_counts()),
-        "quarantine": quarantine(raw_commands, checked),
-    }
     if not settings.writes_enabled:
-        return CommandRun(registry, results.store_all(outputs)[0], effects)
+        return _refuse_all(raw_commands, registry, master, results, settings)
 
-    # With the highest seq on record, a stream that follows on won't apply these commands again.
-    highest = F.greatest(F.max("seq"), F.lit(parent.progress.get("high_water")))
+    store = registry_store(results.spark, results.path)
+    parent = store.latest()
+    is_first = "outcomes" not in parent
+    fresh = raw_commands if is_first else new_arrivals(raw_commands, "seq", parent, "outcomes").rows
+    checked = validate(normalize(fresh, settings), master)
+    checked, profile = profiled(refuse_overtaken(checked, fresh, parent))
+    registry = continued_registry(parent, registry)
+    effects, merged = replay_and_merge(registry, valid_only(checked), settings, profile)
+
+    logs = log_entries(fresh, checked, effects)
+    tally = Replace(logs["outcomes"].rows.agg(*reports.outcome_counts()))
+    marks = {profile.highest_seq, parent.progress.get("high_water")} - {None}
     snapshot = commit_registry(
-        store,
-        parent,
-        merged,
-        {table: Replace(rows) for table, rows in outputs.items()},
-        high_water=checked.agg(highest).first()[0],
+        store, parent, merged, logs | {"tally": tally}, high_water=max(marks, default=None)
     )
-    return CommandRun(stored_registry(snapshot), snapshot["outcomes"], effects)
+    outcomes = logged_outcomes(snapshot, None if is_first else raw_commands)
+    return CommandRun(stored_registry(snapshot), outcomes, effects)
 
 
 def apply_commands(
@@ -211,6 +219,24 @@ def rerun_until_stable(
     return retry_until_stable(tables.registry(), _valid_commands(tables, settings), settings)
 
 
+def _refuse_all(
+    raw_commands: DataFrame,
+    registry: Registry,
+    master: MasterData,
+    results: ResultFolder,
+    settings: Settings,
+) -> CommandRun:
+    checked, profile = profiled(screen(normalize(raw_commands, settings), master, settings))
+    effects = replay(registry, admitted(checked, settings), settings, profile)
+    outcomes = reports.outcomes(checked, effects, "seq", "op", "tracking_id")
+    outputs = {
+        "outcomes": outcomes,
+        "tally": outcomes.agg(*reports.outcome_counts()),
+        "quarantine": quarantine(raw_commands, checked),
+    }
+    return CommandRun(registry, results.store_all(outputs)[0], effects)
+
+
 def _run(
     tables: Tables, output_dir: str | None, settings: Settings, op: str | None = None
 ) -> CommandRun:

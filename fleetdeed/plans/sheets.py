@@ -1,16 +1,23 @@
-"""Jobs on dealers' add/update sheets, from a table of cells, CSV files or workbooks."""
+"""Jobs on dealers' add/update sheets, from a table of cells or a folder of CSV files."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeed.operators import key_lists, sheets
+from fleetdeed.operators import sheets
 from fleetdeed.operators.joins import replace_rows
-from fleetdeed.operators.merge.replay import replay, replay_and_merge, replay_as_patch
+from fleetdeed.operators.merge.replay import (
+    Profile,
+    profiled,
+    replay,
+    replay_and_merge,
+    replay_as_patch,
+)
 from fleetdeed.operators.merge.reports import outcomes
 from fleetdeed.operators.ordering import number_rows, sequenced
 from fleetdeed.operators.sheets import ROW_KEY
 from fleetdeed.operators.validation import admitted, screen
-from fleetdeed.operators.worksheets import sort_worksheets
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import UPSERT_FIELDS
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
@@ -18,37 +25,48 @@ from fleetdeed.sources.csv_sheets import read_csv_sheets
 from fleetdeed.sources.registry_store import (
     commit_patch,
     commit_registry,
+    continued_registry,
     registry_store,
     stored_registry,
 )
-from fleetdeed.sources.results import ResultFolder
-from fleetdeed.sources.scratch import materialize
+from fleetdeed.sources.results import ResultFolder, side_by_side
 from fleetdeed.sources.snapshots import Replace
 from fleetdeed.sources.tables import Tables
-from fleetdeed.sources.workbooks import read_workbooks
 
 
-def run_sheets(
+def apply_sheets(
     sheet_rows: DataFrame,
     registry: Registry,
     master: MasterData,
-    output_dir: str | None = None,
+    output_dir: str,
     settings: Settings = READ_ONLY,
 ) -> DataFrame:
     """Apply all sheets' rows in sheet and row order, and return each row's result.
 
-    If the settings enable writes, the new registry is committed together with the `results`. Either
-    way, the sheets are stored with their Result column filled, beside a tally and the sheets that
-    couldn't run.
+    If the settings enable writes, the new registry is committed together with the `results`. If the
+    output folder holds a registry already, the run continues from that.
     """
-    folder = ResultFolder(sheet_rows.sparkSession, output_dir)
-    store = registry_store(folder.spark, folder.path)
+    store = registry_store(sheet_rows.sparkSession, output_dir)
     parent = store.latest()
-    checked = _checked(sheets.bind_rows(sheet_rows), master, settings)
-    effects, merged = replay_and_merge(registry, admitted(checked, settings), settings)
+    checked, profile = _checked(sheets.bind_rows(sheet_rows), master, settings)
+    registry = continued_registry(parent, registry)
+    effects, merged = replay_and_merge(registry, admitted(checked, settings), settings, profile)
     results = _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
-    if settings.writes_enabled:
-        results = commit_registry(store, parent, merged, {"results": Replace(results)})["results"]
+    if not settings.writes_enabled:
+        return results
+    return commit_registry(store, parent, merged, {"results": Replace(results)})["results"]
+
+
+def run_sheets(
+    sheet_rows: DataFrame,
+    registry: Registry,
+    master: MasterData,
+    output_dir: str | None = None,
+    settings: Settings = READ_ONLY,
+) -> DataFrame:
+    """`apply_sheets`, which also stores the sheets with their results, a tally and any errors."""
+    folder = ResultFolder(sheet_rows.sparkSession, output_dir)
+    results = apply_sheets(sheet_rows, registry, master, folder.path, settings)
     _hand_back(folder, sheet_rows, results)
     return results
 
@@ -63,8 +81,9 @@ def rerun_sheets(
     registry, earlier = stored_registry(parent), parent["results"]
 
     failed = earlier.where(F.col("outcome") == "FAILED").select(*ROW_KEY, "first_outcome")
-    checked = _checked(sheets.bind_rows(sheet_rows).join(failed, ROW_KEY), master, settings)
-    effects, patch = replay_as_patch(registry, admitted(checked, settings), settings)
+    failed_rows = sheets.bind_rows(sheet_rows).join(failed, ROW_KEY)
+    checked, profile = _checked(failed_rows, master, settings)
+    effects, patch = replay_as_patch(registry, admitted(checked, settings), settings, profile)
     results = replace_rows(earlier, _results(checked, effects, "first_outcome"), ROW_KEY)
     if settings.writes_enabled:
         results = commit_patch(store, parent, patch, {"results": Replace(results)})["results"]
@@ -118,48 +137,22 @@ def write_tally(spark: SparkSession, data_dir: str, settings: Settings = WRITING
 
 def ingest_csv_sheets(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """A folder of CSV sheets as numbered add/update rows. Stores which files can't be read."""
-    sheet_rows = read_csv_sheets(spark, folder)
-    unreadable = sheets.unreadable_sheets(sheet_rows, "file")
-    ResultFolder(spark, output_dir).write("Sheet Errors", unreadable)
+    sheet_rows, renumbered = read_csv_sheets(spark, folder)
+    errors = sheets.unreadable_sheets(sheet_rows, "file").unionByName(
+        renumbered.withColumn("error_code", F.lit("SHEET_ID_TAKEN"))
+    )
+    ResultFolder(spark, output_dir).write("Sheet Errors", errors)
     numbered = number_rows(sheets.bind_rows(sheet_rows.drop("file")), ["sheet_id"], ["row_no"])
     return numbered.select("sheet_id", F.col("position").cast("int"), *UPSERT_FIELDS)
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """The lookup keys and add/update rows in a folder with one subfolder of workbooks per dealer.
-
-    `content` is "serial" or "dcn" for a key, which stands in the column of its kind, and "upsert"
-    for an add/update row. Stores the damaged files and the worksheets without a serial column.
-    """
-    worksheets = sort_worksheets(materialize(read_workbooks(spark, folder)))
-    ResultFolder(spark, output_dir).store_all(
-        {
-            "Damaged Files": worksheets.damaged_files,
-            "Sheet Errors": sheets.unreadable_sheets(worksheets.sheet_rows, "file", "worksheet"),
-        }
-    )
-    kind, key = F.col("key_kind"), F.col("query_key")
-    keys = key_lists.read_keys(worksheets.key_cells).withColumns(
-        {
-            "dealer_code": F.col("party_number"),
-            "row_no": F.col("ordinal").cast("int"),
-            "content": kind,
-            "serial_number": F.when(kind == "serial", key),
-            "dcn": F.when(kind == "dcn", key),
-        }
-    )
-    upserts = sheets.bind_rows(worksheets.sheet_rows).withColumn("content", F.lit("upsert"))
-    workbook = F.substring_index("file", "/", -1).alias("workbook")
-    return upserts.unionByName(keys, allowMissingColumns=True).select(
-        "dealer_code", workbook, "worksheet", "row_no", "content", *UPSERT_FIELDS
-    )
-
-
-def _checked(bound_rows: DataFrame, master: MasterData, settings: Settings) -> DataFrame:
+def _checked(
+    bound_rows: DataFrame, master: MasterData, settings: Settings
+) -> tuple[DataFrame, Profile]:
     """Sheet rows as screened upserts, whose `seq` follows the order of sheets and rows."""
     acting = bound_rows.withColumn("dealer_code", settings.acting_dealer("dealer_code"))
     checked = screen(sheets.as_upserts(acting), master, settings, check_callers=False)
-    return materialize(sequenced(checked, ROW_KEY))
+    return profiled(sequenced(checked, ROW_KEY))
 
 
 def _results(checked: DataFrame, effects: DataFrame, *carried: str) -> DataFrame:
@@ -167,13 +160,13 @@ def _results(checked: DataFrame, effects: DataFrame, *carried: str) -> DataFrame
 
 
 def _hand_back(folder: ResultFolder, sheet_rows: DataFrame, results: DataFrame) -> None:
-    folder.store_all(
-        {
-            "Annotated Sheets": sheets.annotate(sheet_rows, results).orderBy(*ROW_KEY),
-            "Sheet Tally": sheets.tally(sheet_rows, results),
-            "Sheet Errors": sheets.unreadable_sheets(sheet_rows),
-        }
-    )
+    def store_tally() -> None:
+        tally = folder.store("Sheet Tally", sheets.tally(sheet_rows, results))
+        unreadable = tally.where(F.col("sheet_state") == sheets.NO_SERIAL_COLUMN)
+        folder.write("Sheet Errors", unreadable.selectExpr("sheet_id", "sheet_state AS error_code"))
+
+    annotated = sheets.annotate(sheet_rows, results).orderBy(*ROW_KEY)
+    side_by_side(folder.spark, [partial(folder.write, "Annotated Sheets", annotated), store_tally])
 
 
 def _run(tables: Tables, output_dir: str | None, settings: Settings) -> DataFrame:
@@ -182,5 +175,6 @@ def _run(tables: Tables, output_dir: str | None, settings: Settings) -> DataFram
 
 
 def _trial_results(tables: Tables, settings: Settings) -> DataFrame:
-    checked = _checked(sheets.bind_rows(tables["sheet_rows"]), tables.master(), settings)
-    return _results(checked, replay(tables.registry(), admitted(checked, settings), settings))
+    checked, profile = _checked(sheets.bind_rows(tables["sheet_rows"]), tables.master(), settings)
+    effects = replay(tables.registry(), admitted(checked, settings), settings, profile)
+    return _results(checked, effects)

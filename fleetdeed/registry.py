@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows count as few if there are more than this many machines for each of them.
-_MACHINES_PER_ROW = 100
+# Rows count as few if for each of them the machines take this many bytes, as about a hundred do.
+_ASSET_BYTES_PER_ROW = 1200
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class Registry:
         )
         return cls(assets, records, tracked)
 
-    def dwarfs(self, rows: DataFrame) -> bool:
-        """Whether keys or commands are so few that picking out their records beats a shuffle."""
-        return 0 < rows.count() * _MACHINES_PER_ROW < self.assets.count()
+    def dwarfs(self, row_count: int) -> bool:
+        """Whether keys or commands are so few that picking out their records beats a shuffle.
+
+        This chooses a plan and never affects a result, so the size of the files is measure enough.
+        """
+        asset_bytes = self.assets._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return 0 < row_count * _ASSET_BYTES_PER_ROW < int(str(asset_bytes))

@@ -57,4 +57,8 @@ TABLE_SCHEMAS = {
         entry_id bigint, booked_at timestamp,
         {_text("dealer_code", "movement", *ASSET_KEY, "dcn", "customer_name")},
         {_text("ownership_type", "model", "model_year")}""",
+    "dealer_files": f"""
+        file_id bigint, {_text("dealer_code", "file_name", "key_kind")}, key_column int,
+        content binary""",
 }
+TABLE_SCHEMAS["command_deliveries"] = f"delivery_id bigint, {TABLE_SCHEMAS['commands']}"

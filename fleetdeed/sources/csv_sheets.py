@@ -1,6 +1,9 @@
 """Reading a folder of CSV sheets, each with headers and a width of its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetdeed.operators.joins import skew_join
@@ -10,31 +13,50 @@ from fleetdeed.sources.scratch import materialize
 _USUAL_ROOM = 32
 
 
-def read_csv_sheets(spark: SparkSession, folder: str) -> DataFrame:
+class CsvSheets(NamedTuple):
+    """A folder's rows, and the `sheet_id` and `file` of each file whose number another one has."""
+
+    rows: DataFrame
+    renumbered: DataFrame
+
+
+def read_csv_sheets(spark: SparkSession, folder: str) -> CsvSheets:
     """Each row of each UTF-8 file: `file`, `sheet_id`, `row_no` and its `cells` as text.
 
     The header is read as row 1, because Spark's header handling would rename doubled headers and
-    hold all files to one layout. `sheet_id` is the file's name if that is a number, else a hash of
-    its path. Empty lines aren't rows. Cells can hold line breaks, so a file is streamed by one
-    task; its rows are spread again by whatever shuffles them next.
-    """
-    room = _USUAL_ROOM
-    rows = _read_cells(spark, folder, room)
-    while not rows.where(F.isnull("cells")).isEmpty():
-        room *= 4
-        rows = _read_cells(spark, folder, room)
+    hold all files to one layout. Empty lines aren't rows. Cells can hold line breaks, so a file is
+    streamed by one task; its rows are spread again by whatever shuffles them next.
 
-    starts = rows.groupBy("file").agg(F.min("line").alias("first_line"))
+    `sheet_id` is the file's name if that is a number. If several spell the same number, as 1.csv
+    and 01.csv do, the shortest path has it. Any other file's id is a hash of its path.
+    """
+    rows = _read_rows(spark, folder)
     number = F.regexp_extract("file", r"/(-?\d+)\.[^./]*$", 1).try_cast("bigint")
-    return skew_join(rows, starts, ["file"]).select(
-        "file",
-        F.coalesce(number, F.xxhash64("file")).alias("sheet_id"),
-        (F.col("line") - F.col("first_line") + 1).cast("int").alias("row_no"),
-        "cells",
+    wanted, hashed = F.coalesce(number, F.xxhash64("file")), F.xxhash64("file")
+    namesakes = Window.partitionBy(wanted).orderBy(F.length("file"), "file")
+    sheet_id = F.when(F.row_number().over(namesakes) == 1, wanted).otherwise(hashed)
+    starts = rows.groupBy("file").agg(F.min("line").alias("first_line"))
+    files = starts.withColumn("sheet_id", sheet_id)
+    row_no = (F.col("line") - F.col("first_line") + 1).cast("int").alias("row_no")
+    return CsvSheets(
+        skew_join(rows, files, ["file"]).select("file", "sheet_id", row_no, "cells"),
+        files.where(F.col("sheet_id") != wanted).select("sheet_id", "file"),
     )
 
 
-def _read_cells(spark: SparkSession, folder: str, room: int) -> DataFrame:
+def _read_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file's rows. Only a file with a row that didn't fit is read again, with more room."""
+    parts, room, is_wanted = [], _USUAL_ROOM, F.lit(True)
+    while True:
+        rows = _read_cells(spark, folder, room, is_wanted)
+        too_wide = rows.where(F.isnull("cells")).agg(F.collect_set("file")).first()[0]
+        parts.append(rows.where(~F.col("file").isin(too_wide)))
+        if not too_wide:
+            return reduce(DataFrame.union, parts)
+        room, is_wanted = 4 * room, F.col("_metadata.file_path").isin(too_wide)
+
+
+def _read_cells(spark: SparkSession, folder: str, room: int, is_wanted: Column) -> DataFrame:
     """The rows with fewer than `room` cells, and null `cells` for the others.
 
     No such row fits the schema, so Spark also hands over its raw text, which shows its true width.
@@ -51,7 +73,9 @@ def _read_cells(spark: SparkSession, folder: str, room: int) -> DataFrame:
     unquoted_cr = F.when(F.col("raw").rlike(r'"\r?\n?\z'), "").otherwise("\r")
     exact = F.array_append(F.slice(cells, 1, size - 1), F.rtrim(last, unquoted_cr))
     return materialize(
-        rows.withColumn("width", width).select(
+        rows.where(is_wanted)
+        .withColumn("width", width)
+        .select(
             F.col("_metadata.file_path").alias("file"),
             F.monotonically_increasing_id().alias("line"),
             F.when(size < room, exact).alias("cells"),

@@ -22,6 +22,14 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of the files and folders inside."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._root)]
+
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))
@@ -48,8 +56,9 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new folder under `parent` with a random name: the only kind that can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/temporary-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str = "temporary"):
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._fs.mkdirs(self._root)
 
     def remove(self) -> None:

@@ -2,27 +2,36 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetdeed.registry import Registry
 from fleetdeed.schemas import ASSET_KEY, RECORD_KEY, REQUEST_KEY
 from fleetdeed.sources.snapshots import Change, Replace, Snapshot, SnapshotStore, Upsert
 
-_KEYS = {"assets": ASSET_KEY, "records": RECORD_KEY, "requests": REQUEST_KEY}
+# All that concerns one machine is stored in the same bucket of each table.
+BY_MACHINE = "serial_number"
+
+_KEYS = {"assets": ASSET_KEY, "records": RECORD_KEY, "requests": [*ASSET_KEY, *REQUEST_KEY]}
 # These describe one state of the registry, so a commit that doesn't renew them leaves them out.
 _OUTDATED = dict.fromkeys(("inbox", "tally"))
 
 
-def registry_store(spark: SparkSession, folder: str) -> SnapshotStore:
+def registry_store(spark: SparkSession, folder: str, keep: int | None = None) -> SnapshotStore:
     """Where the registry snapshots of an output folder or a data folder are kept."""
-    return SnapshotStore(spark, f"{folder}/registry")
+    return SnapshotStore(spark, f"{folder}/registry", keep)
 
 
-def stored_registry(snapshot: Snapshot) -> Registry:
-    """The registry as of a snapshot."""
+def stored_registry(snapshot: Snapshot, near: DataFrame | None = None) -> Registry:
+    """The registry as of a snapshot, or just the buckets that hold the machines of some rows."""
     if "records" not in snapshot:
         raise FileNotFoundError(f"No registry has been committed to {snapshot.root}")
-    return Registry(*(snapshot[table] for table in _KEYS), snapshot.progress["generation"])
+    tables = (snapshot[table] if near is None else snapshot.near(table, near) for table in _KEYS)
+    return Registry(*tables, snapshot.progress["generation"])
+
+
+def continued_registry(snapshot: Snapshot, initial: Registry) -> Registry:
+    """What a run starts from: the stored registry, so that no earlier change is lost, if any."""
+    return stored_registry(snapshot) if snapshot.version else initial
 
 
 def commit_registry(
@@ -46,6 +55,6 @@ def commit_patch(
     **progress: int | None,
 ) -> Snapshot:
     """Store just some rows of the registry, which replace or join those of the parent."""
-    changes = {table: Upsert(getattr(patch, table), key) for table, key in _KEYS.items()}
+    changes = {name: Upsert(getattr(patch, name), key, BY_MACHINE) for name, key in _KEYS.items()}
     progress["generation"] = patch.generation
     return store.commit(parent, {**_OUTDATED, **changes, **alongside}, **progress)

@@ -2,27 +2,33 @@
 
 A commit writes new table folders and then publishes one small manifest that names them. Readers
 go by manifests alone, so the files of a run that stopped halfway are never seen. Files are never
-changed or removed, and earlier snapshots stay readable. A store has one writer at a time.
+changed. A store has one writer at a time.
+
+A table that takes upserts is split into hash buckets as it grows. A batch reads only the buckets of
+its own keys and adds a patch to those, and each bucket is compacted on its own.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetdeed.operators.joins import replace_rows
-from fleetdeed.operators.ordering import first_per_key
-from fleetdeed.sources.files import Folder
+from fleetdeed.sources.files import Folder, TemporaryFolder
 from fleetdeed.sources.results import side_by_side
 
-# A table's appends are gathered into one folder, and its upserts written into it, after this many.
+# A table's appends are gathered into one folder, and a bucket's patches written into it, after this
+# many.
 CHANGES_PER_COMPACTION = 16
+# A table is split into buckets of this size whenever they have grown to twice as much.
+BUCKET_BYTES = 16 << 20
+
+_BUCKET, _CLEARED = "bucket_no", "is_cleared"
 
 
 @dataclass(frozen=True)
@@ -41,10 +47,17 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows take the place of the table's rows with the same key, which is never null."""
+    """These rows take the place of all the table's rows with the same key, which is never null.
+
+    Attributes:
+        by: SQL over the key's columns. Rows with equal values share a bucket.
+        cleared: Further keys, which lose their rows even if they get no new ones.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    by: str
+    cleared: DataFrame | None = None
 
 
 Change = Replace | Append | Upsert
@@ -52,13 +65,24 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class _Layout:
-    """Where a table's rows are: in `parts`, except for keys in `patches`, where the last wins."""
+    """Where a table's rows are: in `parts`, oldest first, each with the buckets that it holds.
+
+    In a table with a `key`, a bucket's later parts are patches, and a key's last part wins.
+    """
 
     schema: dict
-    parts: Sequence[str]
+    parts: Mapping[str, Sequence[int]] = field(default_factory=dict)
     recent_appends: int = 0
     key: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    by: str = ""
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(F.expr(self.by)), self.buckets)
+
+    def without(self, buckets: Collection[int]) -> "_Layout":
+        parts = {part: [b for b in held if b not in buckets] for part, held in self.parts.items()}
+        return replace(self, parts={part: held for part, held in parts.items() if held})
 
 
 @dataclass(frozen=True)
@@ -76,48 +100,97 @@ class Snapshot:
 
     def __getitem__(self, table: str) -> DataFrame:
         layout = self.layouts[table]
-        rows = self._read(layout, layout.parts)
-        if not layout.patches:
-            return rows
-        replaced = self._read(layout, layout.patches).select(*layout.key)
-        return self._patched(layout).unionByName(rows.join(replaced, [*layout.key], "left_anti"))
-
-    def plan(self, table: str, change: Change, part: str) -> tuple[DataFrame, _Layout]:
-        """What to write to the folder `part` for a change, and the table's layout afterwards."""
+        return self._rows(layout, range(layout.buckets))
+
+    def near(self, table: str, keys: DataFrame) -> DataFrame:
+        """Only those buckets of a table that hold the keys, which need the columns of its `by`."""
+        layout = self.layouts[table]
+        if layout.buckets == 1:
+            return self[table]
+        return self._rows(layout, set(keys.agg(F.collect_set(layout.bucket())).first()[0]))
+
+    def plan(self, table: str, change: Change) -> tuple[DataFrame, _Layout]:
+        """What to write as a new part for a change, and the layout that this part will join."""
         layout = self.layouts.get(table)
         if layout is None or isinstance(change, Replace):
-            return change.rows, _Layout(change.rows.schema.jsonValue(), [part])
+            return change.rows, _Layout(change.rows.schema.jsonValue())
         if isinstance(change, Upsert):
-            if len(layout.patches) < CHANGES_PER_COMPACTION:
-                return change.rows, replace(layout, key=change.key, patches=[*layout.patches, part])
-            rewritten = replace_rows(self[table], change.rows, change.key)
-            return rewritten, _Layout(layout.schema, [part])
-        parts, recent = layout.parts, layout.recent_appends
+            rows, layout = self._plan_upsert(replace(layout, key=change.key, by=change.by), change)
+            return rows.withColumn(_BUCKET, layout.bucket()) if layout.buckets > 1 else rows, layout
+        parts, recent = list(layout.parts), layout.recent_appends
         if recent < CHANGES_PER_COMPACTION:
-            return change.rows, replace(layout, parts=[*parts, part], recent_appends=recent + 1)
-        gathered = change.rows.unionByName(self._read(layout, parts[-recent:]))
-        return gathered, replace(layout, parts=[*parts[:-recent], part], recent_appends=0)
-
-    def _patched(self, layout: _Layout) -> DataFrame:
-        patches = [self._read(layout, [patch]) for patch in layout.patches]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = (rows.withColumn("_patch", F.lit(place)) for place, rows in enumerate(patches))
-        latest = first_per_key(reduce(DataFrame.union, numbered), layout.key, F.desc("_patch"))
-        return latest.drop("_patch")
-
-    def _read(self, layout: _Layout, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
-        return reader.parquet(*(f"{self.root}/{part}" for part in parts))
+            return change.rows, replace(layout, recent_appends=recent + 1)
+        gathered = change.rows.unionByName(self._read(layout, parts[-recent:]).drop(_CLEARED))
+        return gathered, _Layout(layout.schema, dict.fromkeys(parts[:-recent], [0]))
+
+    def _plan_upsert(self, layout: _Layout, change: Upsert) -> tuple[DataFrame, _Layout]:
+        """The patch, with the whole of any buckets that are due to be compacted or split."""
+        patch, key = change.rows, list(change.key)
+        if change.cleared is not None:
+            markers = change.cleared.select(key).distinct().withColumn(_CLEARED, F.lit(True))
+            patch = patch.unionByName(markers, allowMissingColumns=True)
+
+        depths = Counter(bucket for held in layout.parts.values() for bucket in held)
+        due = {bucket for bucket, depth in depths.items() if depth > CHANGES_PER_COMPACTION}
+        buckets = self._size(layout) // BUCKET_BYTES
+        if buckets >= 2 * layout.buckets:
+            due = set(depths)
+        else:
+            buckets = layout.buckets
+        if due:
+            kept = self._rows(layout, due).join(patch.select(key), key, "left_anti")
+            patch = patch.unionByName(kept, allowMissingColumns=True)
+        return patch, replace(layout.without(due), buckets=buckets)
+
+    def _size(self, layout: _Layout) -> int:
+        """A table's bytes, estimated from the first parts of a few buckets."""
+        measured = range(min(layout.buckets, 8))
+        bases, *_ = self._levels(layout, measured)
+        size = sum(Folder(self.spark, f"{self.root}/{folder}").size() for folder in bases)
+        return size * layout.buckets // len(measured)
+
+    def _levels(self, layout: _Layout, buckets: Collection[int]) -> list[list[str]]:
+        """The folders of some buckets: their first parts, their first patches, and so on."""
+        levels, depths = defaultdict(list), Counter()
+        for part, held in layout.parts.items():
+            for bucket in (bucket for bucket in held if bucket in buckets):
+                folder = f"{part}/{_BUCKET}={bucket}" if layout.buckets > 1 else part
+                levels[depths[bucket]].append(folder)
+                depths[bucket] += bool(layout.key)
+        return list(levels.values()) or [[]]
+
+    def _rows(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
+        rows, *patches = (self._read(layout, level) for level in self._levels(layout, buckets))
+        if patches:
+            numbered = (patch.withColumn("_level", F.lit(n)) for n, patch in enumerate(patches))
+            latest = every = reduce(DataFrame.union, numbered)
+            if len(patches) > 1:
+                age = F.rank().over(Window.partitionBy(*layout.key).orderBy(F.desc("_level")))
+                latest = every.withColumn("_level", age).where("_level = 1")
+            unpatched = rows.join(every.select(*layout.key), [*layout.key], "left_anti")
+            rows = latest.drop("_level").unionByName(unpatched)
+        return rows.where(F.isnull(_CLEARED)).drop(_CLEARED)
+
+    def _read(self, layout: _Layout, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(layout.schema).add(_CLEARED, "boolean")
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
 
 class SnapshotStore:
-    """A folder of numbered snapshots."""
+    """A folder of numbered snapshots.
+
+    All of them stay readable, unless `keep` says how many must. Then each commit removes the files
+    that only older snapshots use, as far as this very object wrote them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("At least the latest snapshot must be kept.")
         self.spark = spark
         self.root = str(root)
+        self._keep = keep
         self._manifests = Folder(spark, f"{root}/manifests")
+        self._own_folders: list[TemporaryFolder] = []
 
     def latest(self) -> Snapshot:
         """The newest complete snapshot. Versions have no gaps, so a few probes find it."""
@@ -147,25 +220,50 @@ class SnapshotStore:
         followed `parent` already.
         """
         version = parent.version + 1
-        folder = f"tables/{version}-{uuid4().hex}"
-        layouts, parts = dict(parent.layouts), {}
+        layouts, parts, tables = dict(parent.layouts), {}, {}
         for table, change in changes.items():
-            part = f"{folder}/{table}"
             if change is None:
                 layouts.pop(table, None)
-            else:
-                parts[part], layouts[table] = parent.plan(table, change, part)
+                continue
+            folder = TemporaryFolder(self.spark, f"{self.root}/tables", str(version))
+            self._own_folders.append(folder)
+            tables[table] = part = f"tables/{folder.name}/{table}"
+            parts[part], layouts[table] = parent.plan(table, change)
         self.write_parts(parts)
+        for table, part in tables.items():
+            held = self._buckets_in(part) if layouts[table].buckets > 1 else [0]
+            layouts[table] = replace(layouts[table], parts={**layouts[table].parts, part: held})
 
         progress = {**parent.progress, **progress}
-        tables = {table: asdict(layout) for table, layout in layouts.items()}
-        manifest = json.dumps({"progress": progress, "tables": tables})
+        described = {table: asdict(layout) for table, layout in layouts.items()}
+        manifest = json.dumps({"progress": progress, "tables": described})
         self._manifests.publish_text(f"{version}.json", manifest)
+        self._remove_unused(version)
         return Snapshot(self.spark, self.root, version, progress, layouts)
 
     def write_parts(self, parts: Mapping[str, DataFrame]) -> None:
         """Write table folders, which no reader sees until a manifest names them."""
-        side_by_side(
-            self.spark,
-            [partial(rows.write.parquet, f"{self.root}/{part}") for part, rows in parts.items()],
-        )
+
+        def write(part: str, rows: DataFrame) -> None:
+            writer = rows.write
+            if _BUCKET in rows.columns:
+                writer = rows.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+            writer.parquet(f"{self.root}/{part}")
+
+        side_by_side(self.spark, [partial(write, part, rows) for part, rows in parts.items()])
+
+    def _buckets_in(self, part: str) -> list[int]:
+        names = (name.partition("=") for name in Folder(self.spark, f"{self.root}/{part}").names())
+        return sorted(int(number) for column, _, number in names if column == _BUCKET)
+
+    def _remove_unused(self, latest: int) -> None:
+        if self._keep is None:
+            self._own_folders.clear()
+            return
+        kept = (self.at(version) for version in range(latest, max(latest - self._keep, 0), -1))
+        layouts = (layout for snapshot in kept for layout in snapshot.layouts.values())
+        in_use = {part.split("/")[1] for layout in layouts for part in layout.parts}
+        for folder in self._own_folders:
+            if folder.name not in in_use:
+                folder.remove()
+        self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]

@@ -1,115 +1,113 @@
-"""Reading the cells of spreadsheet workbooks (.xlsx and .xlsm), for which Spark has no source.
+"""The rows of one spreadsheet workbook (.xlsx or .xlsm), for which Spark has no source.
 
 A workbook is a zip archive of XML, which the format limits to about a million rows per worksheet.
-Spark spreads the files over its tasks, and each task streams their rows out as text.
+Its rows are streamed; only the archive and its shared strings are held in memory.
 """
 
 import io
+import posixpath
 import re
-import sys
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from decimal import Decimal
+from typing import NamedTuple
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+SIGNATURE = b"PK\x03\x04"
+# What reading a broken archive, or broken content in one, can raise.
+DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError, SyntaxError, LookupError, ValueError)
 
-# This module travels with the task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_ROWS = "file string, worksheet string, row_no int, cells array<string>, error string"
-_ROWS_PER_BATCH = 10_000
-_ARCHIVE_DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError)
-_CONTENT_DAMAGE = (ElementTree.ParseError, LookupError, ValueError)
 _MAX_COLUMNS = 16_384
+# Spreadsheets show and compare numbers at this many significant digits, but store more.
+_DIGITS = 15
 # How the format writes a UTF-16 unit that XML can't hold.
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
+_ADDRESS = re.compile(r"([A-Z]*)(\d*)")
+
+
+class SheetRow(NamedTuple):
+    """A row's cells as text, from column 1. Those in `error_columns` hold an error's code."""
+
+    sheet_no: int
+    sheet_name: str
+    is_active: bool
+    row_no: int
+    cells: list[str | None]
+    error_columns: list[int]
+
+
+def workbook_rows(content: bytes) -> Iterator[SheetRow]:
+    """The stored rows of every worksheet, in tab order. Formulas give their saved results."""
+    with ZipFile(io.BytesIO(content)) as archive:
+        workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+        targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
+        view = workbook.find("{*}bookViews/{*}workbookView")
+        active_tab = 0 if view is None else int(view.get("activeTab", 0))
+        shared = [name for name in archive.namelist() if name.lower() == "xl/sharedstrings.xml"]
+        strings = [_text(item) for part in shared for item in _elements(archive, part, "si")]
+
+        for tab, sheet in enumerate(workbook.iterfind("{*}sheets/{*}sheet")):
+            (target,) = (targets[value] for name, value in sheet.items() if name.endswith("}id"))
+            part, row_no = posixpath.normpath(posixpath.join("/xl", target))[1:], 0
+            for row in _elements(archive, part, "row"):
+                row_no = _stated_row_no(row) or row_no + 1
+                cells = _cells(row, strings)
+                yield SheetRow(tab + 1, sheet.get("name", ""), tab == active_tab, row_no, *cells)
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each worksheet row under `<folder>/<dealer code>/`, with its `cells` as text.
-
-    `sheet_id` is a hash of the file's path and the worksheet's name. A damaged file doesn't stop
-    the others: it gives a row with an `error`, after any rows that could still be read.
-    """
-    schema = StructType.fromDDL(_ROWS)
-    row_type = to_arrow_type(schema)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(*batch.columns))
-        rows = (row for path, content in files for row in _rows(path.as_py(), content.as_py()))
-        while batch := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
-
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.xls[xm]", recursiveFileLookup=True
-    )
-    return (
-        files.select("path", "content")
-        .mapInArrow(unpack, schema)
-        .withColumn("sheet_id", F.xxhash64("file", "worksheet"))
-        .withColumn("dealer_code", F.split_part("file", F.lit("/"), F.lit(-2)))
-    )
-
-
-def _rows(path: str, content: bytes) -> Iterator[tuple]:
-    try:
-        with ZipFile(io.BytesIO(content)) as archive:
-            strings = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
-            for worksheet, part in _worksheets(archive):
-                row_no = 0
-                for row in _elements(archive, part, "row"):
-                    row_no = int(row.get("r", row_no + 1))
-                    yield path, worksheet, row_no, _cells(row, strings), None
-    except (*_ARCHIVE_DAMAGE, *_CONTENT_DAMAGE) as damage:
-        yield path, None, None, None, repr(damage)
-
-
-def _worksheets(archive: ZipFile) -> Iterator[tuple[str, str]]:
-    """Each worksheet's name, and the name of its part in the archive."""
-    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
-    for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
-        (target,) = (targets[value] for name, value in sheet.items() if name.endswith("}id"))
-        part = target[1:] if target.startswith("/") else f"xl/{target}"
-        yield sheet.get("name"), archive.getinfo(part).filename
-
-
-def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    if part in archive.namelist():
-        with archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.rpartition("}")[2] == tag:
-                    yield element
-                    element.clear()
-
-
-def _cells(row: ElementTree.Element, strings: list[str]) -> list[str | None]:
-    cells = []
+def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+
+def _stated_row_no(row: Element) -> int:
+    address = next((each.get("r") for each in (row, *row) if each.get("r")), "")
+    return int(_ADDRESS.match(address)[2] or 0)
+
+
+def _cells(row: Element, strings: list[str]) -> tuple[list[str | None], list[int]]:
+    """A row's values, and its error columns. A cell without an address follows the one before."""
+    cells, error_columns = [], []
     for cell in row.iterfind("{*}c"):
         column = 0
-        for letter in cell.get("r", "").rstrip("0123456789"):
+        for letter in _ADDRESS.match(cell.get("r", ""))[1]:
             column = 26 * column + ord(letter) - ord("A") + 1
         if column > _MAX_COLUMNS:
             raise ValueError(f"No worksheet has a cell {cell.get('r')}")
         cells += [None] * (column - 1 - len(cells))
-        kind, value = cell.get("t"), cell.findtext("{*}v")
-        if kind == "s" and value:
-            value = strings[int(value)]
-        elif (inline := cell.find("{*}is")) is not None:
-            value = _text(inline)
-        cells.append(value)
-    return cells
+        cells.append(_value(cell, strings))
+        if cell.get("t") == "e" and cells[-1]:
+            error_columns.append(len(cells))
+    return cells, error_columns
+
+
+def _value(cell: Element, strings: list[str]) -> str | None:
+    if (inline := cell.find("{*}is")) is not None:
+        return _text(inline)
+    if not (stored := cell.findtext("{*}v")):
+        return None
+    match cell.get("t", "n"):
+        case "s":
+            return strings[int(stored)]
+        case "b":
+            return str(stored in ("1", "true"))
+        case "n":
+            return format(Decimal(f"{float(stored):z.{_DIGITS}g}"), "f")
+    return _unescaped(stored)
+
+
+def _text(item: Element) -> str:
+    """A string's formatted runs, joined. Its phonetic guides aren't part of it."""
+    runs = (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t"))
+    return _unescaped(*(run.text or "" for run in runs))
 
 
-def _text(item: ElementTree.Element) -> str:
-    runs = (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t"))
-    text = "".join(run.text or "" for run in runs)
-    units = _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
-    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+def _unescaped(*runs: str) -> str:
+    units = (_ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), run) for run in runs)
+    return "".join(units).encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

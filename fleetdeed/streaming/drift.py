@@ -35,7 +35,7 @@ def load_entries(store: SnapshotStore, ledger: DataFrame, registry: Registry) ->
     counts = ledger.select("dealer_code").distinct()
     changes = {}
     if parent.version:
-        replaced = materialize(having_key(parent["positions"], entries, RECORD_KEY))
+        replaced = materialize(having_key(parent.near("positions", entries), entries, RECORD_KEY))
         entries = entries.unionByName(replaced.drop("verdict"))
         for earlier in (parent["scorecard"], _counted(replaced, -1)):
             counts = counts.unionByName(earlier, allowMissingColumns=True)
@@ -46,7 +46,7 @@ def load_entries(store: SnapshotStore, ledger: DataFrame, registry: Registry) ->
 
     positions = materialize(_judged(entries, registry))
     counts = counts.unionByName(_counted(positions, 1), allowMissingColumns=True)
-    changes["positions"] = Upsert(positions, RECORD_KEY)
+    changes["positions"] = Upsert(positions, RECORD_KEY, by="serial_number")
     changes["scorecard"] = Replace(_scorecard(counts, live_records))
     return store.commit(parent, changes)
 

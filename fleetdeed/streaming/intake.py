@@ -61,7 +61,7 @@ def load_intake(
         "quarantine": Append(quarantine(raw_commands, checked)),
         "counts": Replace(counts.groupBy("dealer_code", "error_code").agg(*totals)),
         "seen": Append(checked.select("seq")),
-        "newest": Upsert(newest, _SERIAL),
+        "newest": Upsert(newest, _SERIAL, by="serial_number"),
     }
     return store.commit(parent, changes, high_water=high_water)
 
@@ -70,7 +70,7 @@ def _flag_late(commands: DataFrame, parent: Snapshot) -> DataFrame:
     """A command is late if one that arrived before it, for the same serial, was sent after it."""
     commands = running(commands, _SERIAL, ["seq"], newest=(F.max, F.col("ts")))
     if "newest" in parent:
-        earlier = having_key(parent["newest"], commands, _SERIAL)
+        earlier = having_key(parent.near("newest", commands), commands, _SERIAL)
         commands = skew_join(commands, earlier, _SERIAL, "left")
         commands = commands.withColumn("newest", F.greatest("newest", "so_far")).drop("so_far")
     overtaken = F.isnotnull("serial_number") & (F.col("newest") > F.col("ts"))

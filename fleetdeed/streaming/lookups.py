@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetdeed.operators.key_lists import filled_cells
+from fleetdeed.operators.key_lists import LIST_KEY, filled_cells
 from fleetdeed.operators.lookup import look_up_few
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.sources.scratch import materialize
@@ -24,7 +24,7 @@ def follow_lookups(
         parent = store.latest()
         new_cells, high_water = new_arrivals(batch, "ordinal", parent, "results")
         keys = materialize(filled_cells(new_cells).distinct())
-        results = look_up_few(keys, registry, master).drop("list_id")
+        results = look_up_few(keys, registry, master).drop(*LIST_KEY, "stored_dcn")
         store.commit(parent, {"results": Append(results)}, high_water=high_water)
 
     return follow(cells, store, load, interval)

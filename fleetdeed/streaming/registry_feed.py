@@ -2,30 +2,34 @@
 
 Beside the registry's three tables, the store holds `outcomes`, with one row per loaded command,
 `quarantine`, with the invalid ones as they were sent, and optionally the dealers' transfer `inbox`.
-An increment writes only the records that it works on, and commits all of these tables together.
+An increment reads only the buckets of its own machines, writes only the rows that it works on, and
+commits all of these tables together.
 """
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators import transfers
 from fleetdeed.operators.commands import normalize
-from fleetdeed.operators.joins import lacking_key
 from fleetdeed.operators.ledger import entry_commands
 from fleetdeed.operators.merge.effects import with_factory_values
-from fleetdeed.operators.merge.replay import replay_as_patch
-from fleetdeed.operators.merge.reports import outcomes
-from fleetdeed.operators.validation import quarantine, valid_only, validate
+from fleetdeed.operators.merge.replay import profiled, replay_as_patch
+from fleetdeed.operators.validation import valid_only, validate
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, Settings
-from fleetdeed.sources.registry_store import commit_patch, commit_registry, stored_registry
-from fleetdeed.sources.scratch import materialize, temporary_tables
-from fleetdeed.sources.snapshots import Append, Replace, Snapshot, SnapshotStore
-from fleetdeed.streaming.feeds import follow, new_arrivals
+from fleetdeed.sources.registry_store import (
+    BY_MACHINE,
+    commit_patch,
+    commit_registry,
+    stored_registry,
+)
+from fleetdeed.sources.scratch import temporary_tables
+from fleetdeed.sources.snapshots import Replace, Snapshot, SnapshotStore, Upsert
+from fleetdeed.streaming.feeds import first_deliveries, follow, new_arrivals
+from fleetdeed.streaming.outcome_log import log_entries, refuse_overtaken
 
 INBOX_COLUMNS = [
     "transfer_id",
@@ -62,12 +66,11 @@ def load_increment(
 ) -> Snapshot:
     """Apply the commands that the store hasn't seen to its registry. Repeats change nothing.
 
-    A command that first arrives after a later one was loaded can't take its place in the order any
-    more. It is refused as STALE_COMMAND, and not lost.
+    A command that first arrives after a later one for the same machine can't take its place in the
+    order any more. It is refused as STALE_COMMAND, and not lost.
     """
     settings.require_writes()
     parent = store.latest()
-    registry = stored_registry(parent)
     raw_commands, high_water = new_arrivals(raw_commands, "seq", parent, "outcomes")
     mark = parent.progress.get("high_water")
     if "outcomes" in parent and high_water == mark and raw_commands.isEmpty():
@@ -75,15 +78,13 @@ def load_increment(
 
     with temporary_tables(store.spark):
         checked = validate(normalize(raw_commands, settings), master, check_callers)
-        checked = materialize(_refuse_stale(checked, mark))
-        effects, patch = replay_as_patch(registry, valid_only(checked), settings)
-        alongside = {
-            "outcomes": Append(outcomes(checked, effects, "seq", "op", "tracking_id")),
-            "quarantine": Append(quarantine(raw_commands, checked)),
-        }
+        checked, profile = profiled(refuse_overtaken(checked, raw_commands, parent))
+        valid = valid_only(checked)
+        effects, patch = replay_as_patch(stored_registry(parent, valid), valid, settings, profile)
+        alongside = log_entries(raw_commands, checked, effects)
         if "inbox" in parent:
-            untouched = lacking_key(parent["inbox"], effects, ASSET_KEY)
-            alongside["inbox"] = Replace(_inbox(patch).unionByName(untouched))
+            renewed = _inbox(patch)
+            alongside["inbox"] = Upsert(renewed, ASSET_KEY, BY_MACHINE, cleared=patch.requests)
         return commit_patch(store, parent, patch, alongside, high_water=high_water)
 
 
@@ -94,11 +95,18 @@ def follow_commands(
     settings: Settings = READ_ONLY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Apply arriving commands to a seeded store. First deliveries must come in seq order."""
+    """Apply arriving commands to a seeded store.
+
+    A feed that can arrive out of order needs a `delivery_id` that rises with arrival. It decides
+    which commands came too late, wherever the batches are cut.
+    """
     settings.require_writes()
-    return follow(
-        commands, store, lambda batch: load_increment(store, batch, master, settings), interval
-    )
+
+    def load(batch: DataFrame) -> None:
+        has_order = "delivery_id" in batch.columns
+        load_increment(store, first_deliveries(batch) if has_order else batch, master, settings)
+
+    return follow(commands, store, load, interval)
 
 
 def follow_journal(
@@ -120,13 +128,5 @@ def follow_journal(
     return follow(entries, store, load, interval)
 
 
-def _refuse_stale(checked: DataFrame, high_water: int | None) -> DataFrame:
-    stale = (F.col("outcome") == "VALID") & (F.col("seq") <= F.lit(high_water))
-    refusal = {"outcome": "FAILED", "error_code": "STALE_COMMAND"}
-    return checked.withColumns(
-        {name: F.when(stale, value).otherwise(F.col(name)) for name, value in refusal.items()}
-    )
-
-
 def _inbox(registry: Registry) -> DataFrame:
     return transfers.inbox(registry.requests, registry.records).select(*INBOX_COLUMNS)

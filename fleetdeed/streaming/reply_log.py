@@ -12,6 +12,8 @@ from fleetdeed.sources.snapshots import Append, Snapshot, SnapshotStore, Upsert
 from fleetdeed.streaming.feeds import follow, new_arrivals
 
 _SLOT = ["tracking_id", "slot"]
+# Commands that were sent at about the same time keep their receipts in the same bucket.
+_SEQ_RANGE = "seq div 100000"
 
 
 def follow_failures(
@@ -33,9 +35,12 @@ def load_failures(store: SnapshotStore, replies: DataFrame) -> Snapshot:
     hours = traffic.hourly_failures(replies)
     if "hours" in parent:
         totals = [F.sum(name).alias(name) for name in hours.columns if name not in key]
-        earlier = having_key(parent["hours"], hours, key)
+        earlier = having_key(parent.near("hours", hours), hours, key)
         hours = hours.unionByName(earlier).groupBy(*key).agg(*totals)
-    changes = {"hours": Upsert(hours, key), "seen": Append(replies.select("reply_id"))}
+    changes = {
+        "hours": Upsert(hours, key, by="hour_start"),
+        "seen": Append(replies.select("reply_id")),
+    }
     return store.commit(parent, changes, high_water=high_water)
 
 
@@ -47,9 +52,9 @@ def load_mirror(store: SnapshotStore, replies: DataFrame) -> Snapshot:
         rows = mirror.sightings(replies)
         if "mirror" in parent:
             rows = materialize(rows)
-            rows = rows.unionByName(having_key(parent["mirror"], rows, RECORD_KEY))
+            rows = rows.unionByName(having_key(parent.near("mirror", rows), rows, RECORD_KEY))
         changes = {
-            "mirror": Upsert(mirror.combine(rows), RECORD_KEY),
+            "mirror": Upsert(mirror.combine(rows), RECORD_KEY, by="serial_number"),
             "seen": Append(replies.select("reply_id")),
         }
         return store.commit(parent, changes, high_water=high_water)
@@ -66,20 +71,27 @@ def follow_receipts(
 
 
 def _load_receipts(store: SnapshotStore, events: DataFrame) -> Snapshot:
-    """Match the batch's commands, and again those earlier ones that its replies may answer."""
+    """Match the batch's commands, and again those earlier ones that its replies may answer.
+
+    Both sides are stored by time slot, so a batch reads only the slots around its own events.
+    """
     parent = store.latest()
+    events = events.withColumn("slot", traffic.reply_slot())
     sent = events.where(F.isnotnull("seq")).drop("reply_id", "status_code")
     answers = events.where(F.isnull("seq")).drop("seq")
-    changes = {"sent": Append(sent), "answers": Append(answers)}
+    changes = {
+        "sent": Upsert(sent, ["slot", "seq"], by="slot"),
+        "answers": Upsert(answers, ["slot", "reply_id"], by="slot"),
+    }
     if parent.version:
-        sent = materialize(sent.unionByName(_near(parent["sent"], answers, -1)))
-        answers = answers.unionByName(_near(parent["answers"], sent, 1))
-    changes["receipts"] = Upsert(traffic.receipts(sent, answers), ["seq"])
-    return store.commit(parent, changes)
+        sent = materialize(sent.unionByName(_near(parent, "sent", answers, -1)))
+        answers = answers.unionByName(_near(parent, "answers", sent, 1))
+    receipts = traffic.receipts(sent.drop("slot"), answers.drop("slot"))
+    return store.commit(parent, changes | {"receipts": Upsert(receipts, ["seq"], by=_SEQ_RANGE)})
 
 
-def _near(stored: DataFrame, events: DataFrame, offset: int) -> DataFrame:
+def _near(parent: Snapshot, table: str, events: DataFrame, offset: int) -> DataFrame:
     """The stored rows that share a tracking id with an event, in its slot or the one beside it."""
     slots = F.explode(F.array(traffic.reply_slot(), traffic.reply_slot(offset)))
     wanted = events.select("tracking_id", slots.alias("slot"))
-    return having_key(stored.withColumn("slot", traffic.reply_slot()), wanted, _SLOT).drop("slot")
+    return having_key(parent.near(table, wanted), wanted, _SLOT)

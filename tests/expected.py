@@ -2,6 +2,7 @@
 
 from fleetdeed.plans.sql import statement
 from tests.serial_registry import (
+    FIRST_DELIVERIES,
     NAMES,
     RECORD_KEY,
     SHEETS_AS_COMMANDS,
@@ -33,6 +34,21 @@ def command_results(data_dir: str) -> dict[str, list[dict]]:
     }
 
 
+def delivery_outcomes(data_dir: str, registry: SerialRegistry) -> list[dict]:
+    """Apply the deliveries one by one as they arrived, refusing those that were overtaken."""
+    commands = {row["seq"]: row for row in checked_commands(data_dir, FIRST_DELIVERIES)}
+    newest, outcomes = {}, []
+    for delivery in sql_rows(data_dir, f"{FIRST_DELIVERIES} ORDER BY delivery_id"):
+        seq, command = delivery["seq"], commands[delivery["seq"]] | {"overtaken_by": None}
+        if not (command["skipped_for"] or command["failed_for"]):
+            machine = command["make_code"], command["serial_number"]
+            newest[machine] = max(seq, newest.get(machine, seq))
+            if newest[machine] > seq:
+                command |= {"failed_for": "STALE_COMMAND", "overtaken_by": newest[machine]}
+        outcomes += registry.apply([command])
+    return outcomes
+
+
 def sheet_results(data_dir: str) -> dict[str, list[dict]]:
     """The rows of each job on the add/update sheets, by its name, possibly with further columns."""
     commands, registry = checked_commands(data_dir, SHEETS_AS_COMMANDS), SerialRegistry(data_dir)

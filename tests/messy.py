@@ -68,9 +68,16 @@ def messy_folder(folder: Path, seed: int = 0) -> str:
         search_requests=[_search(dice, request_id) for request_id in range(300)],
         responses=dice.redelivered([_reply(dice, reply_id) for reply_id in range(400)]),
         dealer_ledger=dice.redelivered([_entry(dice, entry_id) for entry_id in range(300)]),
+        command_deliveries=[_delivery(dice, delivery_id) for delivery_id in range(500)],
     )
 
 
+def _delivery(dice: _Dice, delivery_id: int) -> dict:
+    """A command that is at times late, or comes under a seq that has been delivered already."""
+    seq = 2 * delivery_id - dice.choice([0, 0, 0, 0, 2, 3, 41, 600, 601])
+    return _command(dice, seq) | {"delivery_id": delivery_id}
+
+
 def _dealers() -> list[dict]:
     def shorthands(*pairs: tuple) -> list[dict]:
         return [{"dealer_make_code": short, "make_code": make} for short, make in pairs]

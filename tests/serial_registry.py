@@ -23,14 +23,17 @@ JOURNAL_AS_COMMANDS = """
            CASE WHEN upper(trim(movement, ' ')) IN ('SALE', 'DELIVERY', 'CORRECTION') THEN 'UPSERT'
                 WHEN upper(trim(movement, ' ')) = 'RETURN' THEN 'EXPIRE' END AS op
     FROM dealer_ledger"""
+FIRST_DELIVERIES = """
+    FROM command_deliveries QUALIFY delivery_id = min(delivery_id) OVER (PARTITION BY seq)"""
 
 
-def checked_commands(data_dir: str, trusted_feed: str | None = None) -> list[dict]:
-    """The commands as validated in SQL, or those of another feed whose callers aren't checked."""
+def checked_commands(data_dir: str, other_feed: str | None = None) -> list[dict]:
+    """The commands as validated in SQL, or another feed's. Sheets and journals name no caller."""
     connection, query = database(data_dir), statement("checked_commands")
-    if trusted_feed:
-        feed = f"(FROM commands LIMIT 0) UNION ALL BY NAME ({trusted_feed})"
+    if other_feed:
+        feed = f"(FROM commands LIMIT 0) UNION ALL BY NAME ({other_feed})"
         connection.sql(f"CREATE TABLE feed AS {feed}; CREATE OR REPLACE VIEW commands AS FROM feed")
+    if other_feed in (SHEETS_AS_COMMANDS, JOURNAL_AS_COMMANDS):
         query = query.replace("WHEN e.principal IS NULL", "WHEN false")
     return connection.sql(f"{query} ORDER BY seq").to_arrow_table().to_pylist()
 

@@ -7,9 +7,19 @@ import pytest
 
 from fleetdeed import Settings, Tables
 from fleetdeed.operators.merge.reports import ownership_periods
+from fleetdeed.operators.merge.segments import MAX_PASSES
 from fleetdeed.plans import merges
 from tests.expected import command_results
-from tests.small_network import ACCOUNTS, decision, expire, feed, network_folder, record, upsert
+from tests.small_network import (
+    ACCOUNTS,
+    MACHINE,
+    decision,
+    expire,
+    feed,
+    network_folder,
+    record,
+    upsert,
+)
 from tests.support import assert_same_rows, picked
 
 
@@ -72,6 +82,17 @@ def test_a_claim_that_changes_a_loop_for_good_costs_a_few_passes(settle, tmp_pat
     assert settle(network_folder(tmp_path, commands=history), segment_rows=10) <= 6
 
 
+def test_a_history_that_never_forgets_ends_after_a_fixed_number_of_passes(settle, tmp_path):
+    claim = MACHINE | {"to_dealer_code": "SOUTH", "to_dcn": "c", "request_state": "PENDING"}
+    data_dir = network_folder(
+        tmp_path,
+        ownership_records=[record("a")],
+        transfer_requests=[claim | {"transfer_id": number} for number in range(290)],
+        commands=feed(*[decision("NORTH", "REJECTED", "one by one")] * 300, upsert("d")),
+    )
+    assert settle(data_dir, segment_rows=10) == MAX_PASSES
+
+
 def test_retries_move_from_distributed_passes_into_one_task(spark, tmp_path):
     data_dir = network_folder(tmp_path, commands=random_history(300))
     result = merges.rerun_until_stable(spark, data_dir, Settings(segment_rows=160))

@@ -4,17 +4,24 @@ from collections import Counter
 from itertools import accumulate, groupby
 from operator import itemgetter
 from random import Random
+from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed import Registry, Tables
 from fleetdeed.operators import key_lists, lookup
-from fleetdeed.operators.commands import normalize
+from fleetdeed.operators.commands import normalize, of_kind
 from fleetdeed.operators.components import component_roots
 from fleetdeed.operators.joins import skew_join
+from fleetdeed.operators.matching import name_signatures
+from fleetdeed.operators.merge.expires import settle_expires
+from fleetdeed.operators.merge.openings import stored_openings
 from fleetdeed.operators.merge.replay import replay_and_merge
+from fleetdeed.operators.merge.segments import uncut
+from fleetdeed.operators.merge.tasks import decide
 from fleetdeed.operators.ordering import (
     consecutive_ranges,
     first_per_key,
@@ -27,7 +34,17 @@ from fleetdeed.plans.catalog import JOBS
 from fleetdeed.schemas import TABLE_SCHEMAS
 from fleetdeed.sources.scratch import materialize
 from tests.serial_registry import SerialRegistry, checked_commands
-from tests.support import assert_same_rows, data_folder, picked, sql_rows, stated_rows, tuples_of
+from tests.small_network import MACHINE, network_folder, record
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    picked,
+    rows_of,
+    sql_rows,
+    stated_rows,
+    table,
+    tuples_of,
+)
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -95,6 +112,76 @@ def test_one_key_that_asks_for_a_whole_fleet_is_split(spark, lopsided, tiny_dir)
     assert any("skew=true" in line and "Inner" in line for line in plan.splitlines())
 
 
+def test_a_search_from_sql_splits_a_serial_that_a_third_of_the_records_share(
+    spark, lopsided, tmp_path
+):
+    dice = Random(8)
+    serials = [MACHINE["serial_number"] if n % 3 == 0 else f"S{n}" for n in range(9000)]
+    records = [record("a", serial_number=s) | {"dcn": dice.randbytes(8).hex()} for s in serials]
+    entries = [MACHINE | {"entry_id": 1, "dealer_code": "NORTH"}]
+    data_dir = network_folder(tmp_path, dealer_ledger=entries)
+    path = f"{data_dir}/ownership_records.parquet"
+    table(spark, "ownership_records", records).repartition(8).write.parquet(path, "overwrite")
+
+    result = JOBS["sql_search"](spark, data_dir)
+    assert any("skew=true" in line and "Inner" in line for line in plan_of(result).splitlines())
+    assert len(result.collect()) == 3000
+
+
+@pytest.mark.parametrize("name", ["lookup_serial", "lookup_dcn"])
+def test_a_single_lookup_narrows_its_details_before_any_shuffle(spark, tiny_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    steps = JOBS[name](spark, tiny_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    for details in ("assets.parquet", "dealer_customers.parquet"):
+        (scan,) = (place for place, step in enumerate(steps) if details in step)
+        above = next(step for step in steps[scan::-1] if "Join" in step or "Exchange" in step)
+        assert "BroadcastHashJoin" in above and "LeftSemi" in above
+
+
+def test_names_that_meet_in_the_join_grow_in_step_with_a_dealers_names(spark):
+    def meetings(accounts: int) -> int:
+        dice = Random(accounts)
+        known = ["".join(dice.choices(ascii_lowercase, k=14)) + "ltd" for _ in range(accounts)]
+        misspelt = [f"{name[:5]}{name[6:]}" for name in known[::10]]
+        dcns = [*known, *[None] * len(misspelt)]
+        names = spark.createDataFrame(pa.table({"name": known + misspelt, "dcn": dcns}))
+        asked, offered = name_signatures(names.withColumn("dealer_code", F.lit("D000")), 0.7)
+        met = asked.select("signature", "name").join(offered.drop("name"), "signature")
+        return met.select("name", "dcn").distinct().count()
+
+    assert 200 <= (few := meetings(2000)) and meetings(8000) < 5 * few
+
+
+def test_names_of_any_length_find_their_best_account(spark, tmp_path):
+    dice = Random(9)
+    known = ["".join(dice.choices("abcdefgh", k=length)) for length in range(3, 100)]
+    typed = [name[:cut] + "x" * more for name in known for cut, more in ((-1, 0), (-9, 0), (99, 2))]
+    accounts = [
+        {"dealer_code": "D", "dcn": name, "dcn_name": name, "is_active": True} for name in known
+    ]
+    ledger = [
+        {"dealer_code": "D", "entry_id": n, "customer_name": name} for n, name in enumerate(typed)
+    ]
+    data_dir = data_folder(tmp_path, dealer_customers=accounts, dealer_ledger=ledger)
+    wanted = stated_rows(data_dir, "match_customer_names")
+    assert len(wanted) > 200
+    assert_same_rows(JOBS["match_customer_names"](spark, data_dir), wanted)
+
+
+def test_expires_are_settled_by_joins_just_as_the_rules_would(spark, messy_dir):
+    tables = Tables(spark, messy_dir)
+    checked = validate(normalize(of_kind(tables["commands"], "EXPIRE")), tables.master())
+    commands, registry = materialize(valid_only(checked)), tables.registry()
+    by_joins = settle_expires(registry, commands)
+    by_rules = decide(stored_openings(registry), uncut(commands), generation=1)
+
+    assert_same_rows(by_joins, rows_of(by_rules.select(*by_joins.columns)))
+    assert "Arrow" not in plan_of(by_joins) and "Python" not in plan_of(by_joins)
+    (sent,) = (line for line in plan_of(by_rules).splitlines() if "ArrowEvalPython" in line)
+    assert not [name for name in ("reason", "asset_name", "tracking_id", "family") if name in sent]
+
+
 @pytest.fixture(scope="module")
 def dwarfed_dir(spark, sample_dir, tmp_path_factory):
     """The sample registry, with only a handful of keys, searches and commands."""

@@ -165,3 +165,13 @@ def test_stored_replies_hold_no_other_dealers_customer_number(spark, tables, tmp
         assert shown == {"NORTH": None, "SOUTH": "c"}
     refused = [reply for reply in json_lines(tmp_path / "Replies") if "error" in reply]
     assert [(reply["request_id"], reply["status_code"]) for reply in refused] == [(1, 400)]
+
+
+def test_withheld_customer_numbers_still_order_the_stored_sheet(spark, tmp_path):
+    numbers = [f"{n * 7 % 20:02}" for n in range(20)]
+    records = [record("c", "RENTAL", ccid=number) | {"dcn": number} for number in numbers]
+    key = dict(ordinal=1, list_id=1, key_kind="serial", party_number="NORTH", raw_key=SERIAL)
+    data_dir = network_folder(tmp_path, ownership_records=records, lookup_keys=[key])
+    sheet = lookups.batch_lookup_serial(spark, data_dir).select("dcn", "ccid", "_metadata")
+    stored = sheet.orderBy("_metadata.file_name", "_metadata.row_index").collect()
+    assert [(row.dcn, row.ccid) for row in stored] == [("", number) for number in sorted(numbers)]

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,15 +13,19 @@ from pyspark.errors import StreamingQueryException
 from fleetdeed import Tables
 from fleetdeed.plans import merges
 from fleetdeed.settings import WRITING
+from fleetdeed.sources import snapshots
 from fleetdeed.sources.registry_store import registry_store
 from fleetdeed.sources.snapshots import Snapshot, SnapshotStore
 from fleetdeed.streaming import drift, intake, lookups, registry_feed, reply_log
 from fleetdeed.streaming.feeds import read_feed
+from fleetdeed.streaming.outcome_log import logged_outcomes
+from tests.expected import delivery_outcomes
 from tests.serial_registry import JOURNAL_AS_COMMANDS, SerialRegistry, checked_commands
-from tests.small_network import expire, feed, network_folder, upsert
+from tests.small_network import MACHINE, decision, expire, feed, network_folder, record, upsert
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    moment,
     picked,
     sql_rows,
     stated_rows,
@@ -98,7 +103,7 @@ def test_commands_keep_registry_and_inbox_current(stream, tables, store):
     serial = SerialRegistry(tables.folder)
     outcomes = serial.apply(checked_commands(tables.folder))
     assert snapshot.version == 3
-    assert_holds(snapshot["outcomes"].drop("tracking_id"), outcomes)
+    assert_holds(logged_outcomes(snapshot).drop("tracking_id"), outcomes)
     assert_holds(snapshot["quarantine"], [row for row in outcomes if not row["valid"]], "seq")
     assert_holds(snapshot["assets"].drop("factory"), serial.assets())
     assert_holds(snapshot["records"], serial.records())
@@ -107,6 +112,19 @@ def test_commands_keep_registry_and_inbox_current(stream, tables, store):
     assert_holds(snapshot["inbox"], serial.inbox())
 
 
+def test_late_commands_are_refused_only_if_overtaken_on_their_machine(stream, tables, store):
+    registry_feed.seed(store, tables.registry())
+    follow = partial(registry_feed.follow_commands, master=tables.master(), settings=WRITING)
+    snapshot = stream(follow, command_deliveries="delivery_id")
+
+    serial = SerialRegistry(tables.folder)
+    outcomes = delivery_outcomes(tables.folder, serial)
+    assert sum(row["overtaken_by"] is not None for row in outcomes) > 5
+    assert_holds(snapshot["outcomes"].drop("tracking_id", "machine"), outcomes)
+    assert_holds(snapshot["quarantine"], [row for row in outcomes if not row["valid"]], "seq")
+    assert_holds(snapshot["records"], serial.records())
+
+
 def test_journal_entries_become_commands(stream, tables, store):
     registry_feed.seed(store, tables.registry())
     follow = partial(registry_feed.follow_journal, master=tables.master(), settings=WRITING)
@@ -114,7 +132,7 @@ def test_journal_entries_become_commands(stream, tables, store):
 
     serial = SerialRegistry(tables.folder)
     outcomes = serial.apply(checked_commands(tables.folder, JOURNAL_AS_COMMANDS))
-    assert_holds(snapshot["outcomes"].drop("tracking_id"), outcomes)
+    assert_holds(logged_outcomes(snapshot).drop("tracking_id"), outcomes)
     assert_holds(snapshot["records"], serial.records())
 
 
@@ -217,3 +235,93 @@ def test_a_load_resumes_and_refuses_a_command_that_missed_its_place(spark, tmp_p
     outcomes = registry_feed.load_increment(store, whole_feed, master, WRITING)["outcomes"]
     codes = [code for _, code in tuples_of(outcomes, "seq", "error_code")]
     assert codes == [None, None, "STALE_COMMAND", None]
+
+
+def test_streams_and_batch_runs_share_one_log_of_outcomes(spark, tmp_path):
+    history = feed(upsert("a"), expire("a"), upsert("c"), upsert("b", model_year="06"))
+    tables = Tables(spark, network_folder(tmp_path))
+    store, master = registry_store(spark, str(tmp_path)), tables.master()
+    registry_feed.seed(store, tables.registry())
+
+    registry_feed.load_increment(store, table(spark, "commands", history[:2]), master, WRITING)
+    overlapping = table(spark, "commands", [history[0], *history[2:]])
+    run = merges.run_commands(overlapping, tables.registry(), master, str(tmp_path), WRITING)
+    assert tuples_of(run.outcomes, "seq", "outcome") == [(1, "OK"), (3, "OK"), (4, "FAILED")]
+    latest = registry_feed.load_increment(store, table(spark, "commands", history), master, WRITING)
+
+    assert latest.version == 3
+    codes = [code for _, code in tuples_of(latest["outcomes"], "seq", "error_code")]
+    assert codes == [None, None, None, "400.216"]
+    assert tuples_of(latest["quarantine"], "seq") == [(4,)]
+    assert tuples_of(latest["records"], "dcn", "status") == [("a", "EXPIRED"), ("c", "ACTIVE")]
+
+
+@pytest.fixture
+def bucket_use(store, monkeypatch):
+    """Runs a load on a store of small buckets, and tells how many of each table it touched."""
+    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 2000)
+
+    def run(load: Callable[[], Snapshot], *tables: str) -> dict[str, int]:
+        # Files this small are mostly footer, which mustn't count as growth once they are split.
+        monkeypatch.undo()
+        parent = store.latest()
+        with patch.object(Snapshot, "_read", autospec=True, side_effect=Snapshot._read) as read:
+            layouts = load().layouts
+        folders = {folder for call in read.call_args_list for folder in call.args[2]}
+        used = {}
+        for name in tables:
+            assert layouts[name].buckets >= 5
+            buckets = {int(f.rpartition("=")[2]) for f in folders if f"/{name}" in f}
+            new_parts = layouts[name].parts.keys() - parent.layouts[name].parts.keys()
+            used[name] = len(buckets.union(*(layouts[name].parts[part] for part in new_parts)))
+        return used
+
+    return run
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_buckets(spark, store, bucket_use, tmp_path):
+    serials = [MACHINE["serial_number"], *(f"{n * 7919:08}" for n in range(2000))]
+    claim = {"to_dealer_code": "WEST", "to_dcn": "d", "request_state": "PENDING"}
+    data_dir = network_folder(
+        tmp_path,
+        assets=[MACHINE | {"serial_number": serial} for serial in serials],
+        ownership_records=[record("a", serial_number=serial) for serial in serials],
+        transfer_requests=[
+            MACHINE | claim | {"serial_number": serial, "transfer_id": number}
+            for number, serial in enumerate(serials[1:])
+        ],
+    )
+    tables = Tables(spark, data_dir)
+    registry_feed.seed(store, tables.registry(), with_inbox=True)
+    claiming, rejecting = (
+        partial(registry_feed.load_increment, store, batch, tables.master(), WRITING)
+        for command in feed(upsert("c"), decision("NORTH", "REJECTED", "ours"))
+        for batch in [table(spark, "commands", [command])]
+    )
+
+    assert claiming()["inbox"].count() == 2 * len(serials)
+    used = bucket_use(rejecting, "assets", "records", "requests", "inbox")
+    assert set(used.values()) == {1}
+    assert store.latest()["inbox"].count() == 2 * len(serials) - 2
+
+
+def test_a_late_reply_reads_only_the_slots_around_it(spark, store, bucket_use, tmp_path):
+    def deliver(name: str, commands: list[dict], replies: list[dict]) -> Snapshot:
+        feeds = {"commands": commands, "responses": replies}
+        for feed_name, rows in feeds.items():
+            (tmp_path / feed_name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(feed_name, rows), tmp_path / feed_name / f"{name}.parquet")
+        streams = (read_feed(spark, str(tmp_path / feed_name), feed_name) for feed_name in feeds)
+        reply_log.follow_receipts(*streams, store).awaitTermination()
+        return store.latest()
+
+    sent = [{"seq": n, "ts": moment(hours=n), "tracking_id": f"t{n}"} for n in range(1000)]
+    replies = [
+        {"reply_id": n, "ts": moment(hours=n), "request_tracking_id": f"t{n}", "route": "expire"}
+        for n in range(1000)
+    ]
+    deliver("most", sent, replies[2:])
+    deliver("late", [], replies[1:2])
+    used = bucket_use(partial(deliver, "later", [], replies[:1]), "sent", "answers")
+    assert max(used.values()) <= 2
+    assert store.latest()["receipts"].where("reply_count = 1").count() == 1000

@@ -79,7 +79,7 @@ def test_a_run_commits_everything_together_and_the_next_continues_from_it(spark,
     assert tuples_of(snapshot["requests"], "from_dealer_code", "to_dcn") == [("NORTH", "c")]
 
     current = Tables(spark, tables.folder)
-    approval = table(spark, "commands", feed(decision("NORTH", "APPROVED")))
+    approval = table(spark, "commands", feed(decision("NORTH", "APPROVED"), first_seq=4))
     merges.run_commands(approval, current.registry(), current.master(), tables.folder, WRITING)
     assert tuples_of(reports.current_owner(spark, tables.folder), "ccid") == [("C3",)]
     assert spark.read.parquet(f"{tables.folder}/ownership_records.parquet").isEmpty()
