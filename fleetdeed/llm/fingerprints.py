@@ -55,9 +55,11 @@ class PrefixHashes:
     def same_span(self, start: int, other: "PrefixHashes", other_start: int, length: int) -> bool:
         """Whether two spans, which must lie inside their texts, are equal."""
         for each, mine, theirs in zip(_POLYNOMIALS, self._sums, other._sums):
+            # Each difference is the span's hash times the power at its start, so cross-multiply.
             left = mine.item(start + length) - mine.item(start)
             right = theirs.item(other_start + length) - theirs.item(other_start)
-            if (left * each.powers.item(other_start) - right * each.powers.item(start)) % each.prime:
+            gap = left * each.powers.item(other_start) - right * each.powers.item(start)
+            if gap % each.prime:
                 return False
         return True
 
@@ -115,8 +117,7 @@ def compare_spans(docs: DataFrame, probes: DataFrame) -> DataFrame:
     document is missing. Of rows that share a doc_id, the first by text stands for the document.
     """
     texts = first_per_key(docs.select("doc_id", whole_text().alias("text")), ["doc_id"], "text")
-    asked = ["left_id", "right_id", "left_start", "right_start", "length"]
-    rows = stash(probes, **{name: F.col(name) for name in asked})
+    rows = stash(probes, "left_id", "right_id", "left_start", "right_start", "length")
     for side in ("left", "right"):
         rows = skew_join(rows, texts.toDF(f"{side}_id", side), [f"{side}_id"], "left")
 

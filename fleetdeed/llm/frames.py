@@ -23,10 +23,10 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def stash(rows: DataFrame, **working: Column) -> DataFrame:
+def stash(rows: DataFrame, *copied: str, **working: Column) -> DataFrame:
     """Working columns, with the caller's set aside in a struct `row`, so that no name can clash."""
     named = (column.alias(name) for name, column in working.items())
-    return rows.select(F.struct("*").alias("row"), *named)
+    return rows.select(F.struct("*").alias("row"), *copied, *named)
 
 
 def restore(rows: DataFrame, **outputs: Column) -> DataFrame:

@@ -5,7 +5,9 @@ lang, source), `labels` (doc_id, quality, toxic), `pages` (page_id, url, html) a
 (vec_id, embedding).
 
 Jobs take `(spark, data_dir)` and report on a whole table. Stages take `(spark, docs, data_dir)` and
-act on the documents that they are given, so that they can be chained.
+act on the documents that they are given, so that they can be chained. A stage passes on any further
+columns unchanged, whatever their names, accepts nulls in every column, and gives no rows for none.
+Classifiers learn from the folder's documents and labels, not from those given to the stage.
 """
 
 import os
@@ -69,11 +71,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(table(spark, data_dir, "documents"), SIMHASH)
 
 
-def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_likelihood(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every document's log10 probability under a model that holds out a seventh of them."""
     held_out = _held_out(folds=7)
-    docs, folder = table(spark, data_dir, "documents"), new_folder(spark, "language-model")
-    _, scores = fit_and_score(docs, ~held_out, folder, NGRAM_ORDER)
+    folder = folder or new_folder(spark, "language-model")
+    _, scores = fit_and_score(table(spark, data_dir, "documents"), ~held_out, folder, NGRAM_ORDER)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 
@@ -104,33 +106,48 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: drop the documents that the quality classifier rejects, and those without words."""
+    """Stage: drop the documents that the quality classifier rejects.
+
+    Null and empty texts go. Copies of a row share their fate.
+    """
     classifier = fit_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
-    weighed = stash(docs, source=F.col("source"), lang=F.col("lang"), evidence=classifier.evidence())
+    weighed = stash(docs, "source", "lang", evidence=classifier.evidence())
     return restore(_pooled_by_source(weighed, classifier.base_log_odds).where("keep"))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: drop the documents that the toxicity model flags."""
+    """Stage: drop the documents that the toxicity model flags.
+
+    Null and empty texts score as texts without a known word do. Copies of a row share their fate.
+    """
     model = fit_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
-    return restore(model.score(stash(docs, text=F.col("text"))).where(F.col("predicted") == 0))
+    return restore(model.score(stash(docs, "text")).where(F.col("predicted") == 0))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: of each group of near duplicates, keep the document with the smallest doc_id."""
+    """Stage: of each group of near duplicates, keep the document with the smallest doc_id.
+
+    Null and empty texts are one group. Of the copies of a row, one stays at most.
+    """
     return drop_near_duplicates(docs, SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: give each document as often as the recipe uses it, which may be never or twice."""
-    needed = {name: F.col(name) for name in ("doc_id", "text", "lang", "source")}
-    return restore(mix(_with_domain(stash(docs, **needed)), RECIPE))
+    """Stage: give each document as often as the recipe uses it, which may be never or twice.
+
+    Null and empty texts go. A null source is one more web source, and a null language one more
+    language. Copies of a row share their fate.
+    """
+    return restore(mix(_with_domain(stash(docs, "doc_id", "text", "lang", "source")), RECIPE))
 
 
 def tokenize(
     spark: SparkSession, docs: DataFrame, data_dir: str, model_file: str | None = None
 ) -> DataFrame:
-    """Stage: replace each text by its ids. The model is by default in the folder TOKENIZER_DIR."""
+    """Stage: replace each `text` by its `ids`, `n_ids` and `round_trip`.
+
+    Every row stays; a null or empty text has no ids. The default model is in TOKENIZER_DIR.
+    """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return encode_texts(docs, model_file).drop("text")
 

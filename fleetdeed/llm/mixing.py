@@ -72,12 +72,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     if tokens is None:
         tokens = F.regexp_count("text", F.lit(r"\S+"))
     names = (F.coalesce(F.col(level).cast("string"), F.lit("")) for level in recipe.levels)
-    rows = stash(
-        docs,
-        leaf=F.array(*names),
-        doc_id=F.col("doc_id"),
-        tokens=F.greatest(tokens.cast("long"), F.lit(0)),
-    )
+    rows = stash(docs, "doc_id", leaf=F.array(*names), tokens=F.zeroifnull(tokens.cast("long")))
     sizes = materialize(rows.drop("row")).where(F.col("tokens") > 0)
     supply = sizes.groupBy("leaf").agg(F.sum("tokens").alias("supply"))
     plan = _reading_plan(sizes, leaf_budgets(supply, recipe), recipe.seed)
@@ -116,7 +111,8 @@ def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
         )
         budgets = _share_out(children.join(budgets.toDF("parent", "shared"), "parent"))
     budget = F.coalesce(F.round("budget").cast("long"), F.lit(0)).alias("budget")
-    return leaves.join(budgets.toDF("leaf", "budget"), "leaf", "left").select(leaf, "supply", budget)
+    budgeted = leaves.join(budgets.toDF("leaf", "budget"), "leaf", "left")
+    return budgeted.select(leaf, "supply", budget)
 
 
 def _share_out(children: DataFrame) -> DataFrame:

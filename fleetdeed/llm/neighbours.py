@@ -42,7 +42,7 @@ class IndexOptions:
         k: How many neighbours a search returns.
         target_recall: Searches probe as many lists as it takes to reach this on the sample.
         significance: The margin of the hypothesis test. At 2.1 it wrongly abandons well under 1%.
-        sample_rows, sample_values: Bounds on the sample that the lists are fitted and calibrated on.
+        sample_rows, sample_values: Bounds on the sample that lists are fitted and calibrated on.
         part_values: A list is cut into parts of about so many numbers, each scanned on its own.
     """
 
@@ -210,7 +210,7 @@ class _Part:
         return np.full(len(best), query_id), self._ids[alive[best]], distances[best]
 
     def _plausible_distance(self, query: np.ndarray, radius: float, seen: int) -> float:
-        """How far a vector within the radius may seem in the first dimensions, rounding included."""
+        """How far a vector within the radius may seem in the first dimensions, with rounding."""
         share = sqrt(seen / len(query)) * (1 + self._options.significance / sqrt(seen))
         rounding = _PRECISION * (sqrt(query @ query) + radius) + _SMALLEST
         return radius * min(share, 1.0) + rounding
@@ -220,7 +220,7 @@ class _Part:
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
-    """The rows that take part, once each. Without a dimension, those of any length, with repeats."""
+    """The rows that take part, once each. Without a dimension: of any length, with repeats."""
     finite = F.forall("embedding", lambda value: F.abs(value) < inf)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)

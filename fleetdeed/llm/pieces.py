@@ -76,20 +76,21 @@ class PieceTokenizer:
 
     def __init__(self, model: bytes):
         pieces, is_bpe = _read_model(model)
-        known = {
-            text.replace(_SPACE, " "): (number, score)
-            for number, (text, score, kind) in enumerate(pieces)
+        ids = {
+            text.replace(_SPACE, " "): number
+            for number, (text, _, kind) in enumerate(pieces)
             if kind == _NORMAL
         }
-        self._search = StreamingViterbi({text: score for text, (_, score) in known.items()}, is_bpe)
+        scores = [score for _, score, _ in pieces]
+        self._search = StreamingViterbi({text: scores[ids[text]] for text in ids}, is_bpe)
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
         self._adds_space = self._normalize("a").startswith(_SPACE)
-        self._spans_words = any(" " in text.lstrip(" ") for text in known)
+        self._spans_words = any(" " in text.lstrip(" ") for text in ids)
         self._kinds = np.array([kind for _, _, kind in pieces])
         self._surfaces = np.array([_surface(text, kind) for text, _, kind in pieces], object)
         (self._unknown,) = np.flatnonzero(self._kinds == _UNKNOWN)
         self._byte_ids = sorted(np.flatnonzero(self._kinds == _BYTE), key=self._surfaces.item)
-        self._node_ids = np.array([known.get(text, [self._unknown])[0] for text in self._search.nodes])
+        self._node_ids = np.array([ids.get(text, self._unknown) for text in self._search.nodes])
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """Each text's ids.
@@ -110,7 +111,8 @@ class PieceTokenizer:
         buffers = pa.py_buffer(starts), pa.py_buffer(data)
         streams = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
         ids = self._encode_streams(streams.dictionary).take(streams.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(starts.searchsorted(text_starts)), ids.values)
+        first_streams = starts.searchsorted(text_starts)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_streams), ids.values)
 
     def _encode_streams(self, streams: pa.Array) -> pa.ListArray:
         """An unknown character is spelt in bytes; without byte pieces, a run of them is one id."""

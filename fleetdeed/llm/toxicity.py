@@ -101,7 +101,7 @@ class FtrlProximal:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The slots whose weights aren't zero. There are never more than `SLOTS`, and mostly hundreds."""
+    """The slots whose weights aren't zero: never more than `SLOTS`, and mostly hundreds."""
 
     slots: np.ndarray
     weights: np.ndarray

@@ -58,7 +58,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.array_position(F.lit(ACTIONS), F.col("action")).desc(),
         F.desc_nulls_first("expires_at"),
     )
-    # Going back in time, each event first reads the date left by its successor, then leaves its own.
+    # Going back in time, each event reads the date left by its successor, then leaves its own.
     steps = events.withColumn("leaves_date", F.explode(F.lit([False, True])))
     followed = running(
         steps,

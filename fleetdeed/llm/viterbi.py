@@ -164,7 +164,7 @@ class StreamingViterbi:
 
 
 class _Backpointers:
-    """The open paths of streams in step. A boundary goes by the index of the character before it."""
+    """The open paths of streams in step. A boundary is the index of the character before it."""
 
     def __init__(self, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray):
         self.pieces = np.zeros_like(ends)
@@ -178,7 +178,7 @@ class _Backpointers:
         return paths[0]
 
     def commit(self, boundaries: np.ndarray) -> None:
-        """For the first streams, make final the paths from their last commits to these boundaries."""
+        """For the first streams, make final the paths from the last commit to these boundaries."""
         at, stop = boundaries, self._committed[: len(boundaries)]
         while (is_open := at > stop).any():
             at, stop = at[is_open], stop[is_open]

@@ -209,7 +209,7 @@ def _record(capture: dict, date: str) -> bytes:
 
 
 def _dictionary(records: list[bytes], layout: ArchiveFormat) -> bytes:
-    """Train on the records. A few are repeated, and none stand for an empty page, as it needs many."""
+    """Train on the records, or on an empty page. The trainer needs many, so a few are repeated."""
     records = records or [_record({"page_id": 0, "url": None, "payload": b"", "digest": ""}, "")]
     samples = records * -(-_FEWEST_SAMPLES // len(records))
     trained = zstandard.train_dictionary(layout.dictionary_bytes, samples, level=layout.level)

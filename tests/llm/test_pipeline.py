@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fleetdeed.llm.jobs import table
 from fleetdeed.sources.scratch import materialize
-from tests.llm.corpus import frame, odd_documents
+from tests.llm.corpus import DOCS, frame, odd_documents
 from tests.support import rows_of, tuples_of
 
 CLASHING = "row", "evidence", "keep", "score", "member", "domain", "epoch"
@@ -63,6 +63,23 @@ def test_every_use_of_a_document_is_tokenized(outputs):
     assert all(row["round_trip"] and row["ids"] for row in outputs["tokenizing"])
 
 
+@pytest.mark.parametrize(
+    "name, wanted",
+    [
+        ("quality", [None, 1003, 1004, 1004]),
+        ("toxicity", [None, 1000, 1001, 1002, 1003, 1004, 1004]),
+        ("near_duplicates", [None, 1000, 1003, 1004]),
+        ("mixing", [None, 1003, 1004, 1004]),
+        ("tokenizing", [None, 1000, 1001, 1002, 1003, 1004, 1004]),
+    ],
+)
+def test_each_stage_on_blank_texts_repeats_and_nulls(spark, sample_dir, name, wanted):
+    rows = [(*doc, None, None) for doc in odd_documents(1000) if doc[0] not in (1005, 1006)]
+    docs = frame(spark, rows, f"{DOCS}, lang string, source string", *CLASHING)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    assert tuples_of(result, "doc_id", *CLASHING) == [(doc_id, *CLASHING) for doc_id in wanted]
+
+
 def test_empty_tables_go_through(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

@@ -1,6 +1,5 @@
 """The learner against the published update, and the model on held-out texts."""
 
-from dataclasses import replace
 from math import copysign, exp, sqrt
 from random import Random
 
@@ -63,16 +62,19 @@ def test_held_out_words_and_gapped_phrases_are_caught_by_few_weights(spark, mode
 def test_odd_rows_are_scored_whole_and_without_a_shuffle(spark, model):
     rows = [*odd_documents(), (1, f"{LONG_TEXT} blorp")]
     scored = rows_of(model.score(frame(spark, rows, DOCS, "row", "SCORE")))
-    assert len(scored) == len(rows) and list(scored[0]) == ["doc_id", "text", "row", "score", "predicted"]
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["doc_id"] == 1) for row in scored)
+    assert len(scored) == len(rows)
+    for row in scored:
+        assert list(row) == ["doc_id", "text", "row", "score", "predicted"]
+        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["doc_id"] == 1)
     plan = plan_text(model.score(spark.range(1).selectExpr("string(id) AS text")))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_a_bounded_sample_gives_the_same_model_under_any_partitioning(labelled, model):
     docs, labels = labelled
-    bounded = replace(Training(), max_rows=400)
-    first, second = (fit_toxicity(docs.repartition(n), labels.repartition(n), bounded) for n in (1, 5))
+    bounded = Training(max_rows=400)
+    first = fit_toxicity(docs.coalesce(1), labels.coalesce(1), bounded)
+    second = fit_toxicity(docs.repartition(5), labels.repartition(5), bounded)
     assert first.weights.tolist() == second.weights.tolist() != model.weights.tolist()
 
 

@@ -12,12 +12,12 @@ from tests.llm.corpus import LONG_TEXT, frame, prose
 from tests.support import assert_same_rows, rows_of, tuples_of
 
 SCHEMA = "page_id long, url string, html string"
-LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n🚜" * 5
+RECORD_LIKE = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n🚜" * 5
 PAGES = [
-    *((n, f"http://a.example/{n}", f"<html><p>{prose(n % 150, 40)}</p></html>") for n in range(200)),
+    *((n, f"http://a.example/{n}", f"<html>{prose(n % 150, 40)}</html>") for n in range(200)),
     (300, None, None),
     (301, "", ""),
-    (302, "http://a.example/é b\r\nWARC-Type: revisit", LOOKS_LIKE_A_RECORD),
+    (302, "http://a.example/é b\r\nWARC-Type: revisit", RECORD_LIKE),
     *[(303, "http://a.example/long", LONG_TEXT)] * 2,
     *((page_id, "http://a.example/99", "é" * 49 + "x") for page_id in (304, 305)),
     *((page_id, "http://a.example/100", "é" * 50) for page_id in (307, None, 306)),
@@ -28,7 +28,8 @@ PAGES = [
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "archives"
     pages = frame(spark, PAGES, SCHEMA, "digest", "original", "size")
-    return folder, rows_of(write_archives(pages, str(folder), ArchiveFormat(file_bytes=8000, dictionary_bytes=4000)))
+    small_files = ArchiveFormat(file_bytes=8000, dictionary_bytes=4000)
+    return folder, rows_of(write_archives(pages, str(folder), small_files))
 
 
 def test_reading_back_finds_every_page_and_follows_revisits(spark, archive):
@@ -48,7 +49,7 @@ def test_reading_back_finds_every_page_and_follows_revisits(spark, archive):
     assert_same_rows(inventory(records), [expected(*page) for page in PAGES])
     assert tuples_of(records.where("page_id IN (300, 302, 307)"), "page_id", "url", "payload") == [
         (300, "about:blank", b""),
-        (302, "http://a.example/%C3%A9%20b%0D%0AWARC-Type:%20revisit", LOOKS_LIKE_A_RECORD.encode()),
+        (302, "http://a.example/%C3%A9%20b%0D%0AWARC-Type:%20revisit", RECORD_LIKE.encode()),
         (307, "http://a.example/100", b""),
     ]
 
