@@ -122,7 +122,7 @@ def receipts(sent: DataFrame, answers: DataFrame) -> DataFrame:
     A client that reuses one tracking id would make a join pair all its commands with all its
     replies. Instead, time is cut into slots as long as the reply window. A command's window is then
     the rest of its own slot and the start of the next, and both are running totals: one backwards
-    from the end of a slot, one forwards from its start.
+    from the end of a slot, one forwards from its start. A receipt names its command's `slot`.
     """
     into_slot = F.unix_micros("ts") - reply_slot()
 
@@ -155,6 +155,7 @@ def receipts(sent: DataFrame, answers: DataFrame) -> DataFrame:
         .agg(
             F.sum("replies").alias("reply_count"),
             F.max("last").status_code.alias("last_status_code"),
+            F.min("slot").alias("slot"),
         )
         .withColumn("receipt", receipt)
     )

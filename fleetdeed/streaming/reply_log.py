@@ -12,8 +12,6 @@ from fleetdeed.sources.snapshots import Append, Snapshot, SnapshotStore, Upsert
 from fleetdeed.streaming.feeds import follow, new_arrivals
 
 _SLOT = ["tracking_id", "slot"]
-# Commands that were sent at about the same time keep their receipts in the same bucket.
-_SEQ_RANGE = "seq div 100000"
 
 
 def follow_failures(
@@ -73,7 +71,7 @@ def follow_receipts(
 def _load_receipts(store: SnapshotStore, events: DataFrame) -> Snapshot:
     """Match the batch's commands, and again those earlier ones that its replies may answer.
 
-    Both sides are stored by time slot, so a batch reads only the slots around its own events.
+    All three tables are stored by time slot, so a batch touches only the slots around its own events.
     """
     parent = store.latest()
     events = events.withColumn("slot", traffic.reply_slot())
@@ -87,7 +85,8 @@ def _load_receipts(store: SnapshotStore, events: DataFrame) -> Snapshot:
         sent = materialize(sent.unionByName(_near(parent, "sent", answers, -1)))
         answers = answers.unionByName(_near(parent, "answers", sent, 1))
     receipts = traffic.receipts(sent.drop("slot"), answers.drop("slot"))
-    return store.commit(parent, changes | {"receipts": Upsert(receipts, ["seq"], by=_SEQ_RANGE)})
+    changes["receipts"] = Upsert(receipts, ["slot", "seq"], by="slot")
+    return store.commit(parent, changes)
 
 
 def _near(parent: Snapshot, table: str, events: DataFrame, offset: int) -> DataFrame:

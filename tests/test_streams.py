@@ -202,7 +202,8 @@ def test_receipts_whichever_side_comes_first(stream, tables):
             failure = "FAILED" if statuses else "UNANSWERED"
             receipt = "ACCEPTED" if last in range(200, 300) else failure
             wanted.append((command["seq"], len(statuses), last, receipt))
-    assert tuples_of(snapshot["receipts"], *snapshot["receipts"].columns) == sorted(wanted)
+    receipts = snapshot["receipts"].drop("slot")
+    assert tuples_of(receipts, *receipts.columns) == sorted(wanted)
 
 
 def test_the_mirror_is_the_same_in_any_order_of_loads(tables, store):
