@@ -17,7 +17,7 @@ Work is sharded by the hash of whole n-grams, so a frequent context burdens no t
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from math import ceil, log10
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.packets import PACKETS, deal, deal_all, gather, gather_totals, pack, totals
+from fleetdeed.llm.packets import PACKETS, Batches, Dealt, Route, Sharding, meet, pack, totals
 from fleetdeed.llm.word_ids import (
     END,
     START,
@@ -39,7 +39,6 @@ from fleetdeed.llm.word_ids import (
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.sources.scratch import materialize, new_folder, shuffles_released, temporary_tables
 
-ROWS_PER_SHARD = 1_000_000
 _ROWS_PER_BATCH = 1 << 16
 
 # Counts above this are taken as reliable, as Katz suggests.
@@ -59,7 +58,7 @@ class KatzModel:
     spark: SparkSession
     folder: str
     order: int
-    rows_per_shard: int = ROWS_PER_SHARD
+    sharding: Sharding = Sharding()
 
     def table(self, name: str, order: int | None = None) -> DataFrame:
         """The vocabulary, or one order of the probabilities or backoffs."""
@@ -74,10 +73,6 @@ class KatzModel:
         """The training counts of the words."""
         return WordCounts.of(self.table("vocabulary"))
 
-    def shards(self, tokens: int = 0) -> int:
-        """Into how many parts n-grams are dealt, to hold the model's or so many others."""
-        return max(1, ceil(max(tokens, self.word_counts.tokens) / self.rows_per_shard))
-
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of `docs` (`doc_id`, `text`); other columns are ignored.
 
@@ -90,7 +85,7 @@ class KatzModel:
 
 
 def fit_and_score(
-    docs: DataFrame, training: Column, folder: str, order: int, rows_per_shard: int = ROWS_PER_SHARD
+    docs: DataFrame, training: Column, folder: str, order: int, sharding: Sharding = Sharding()
 ) -> tuple[KatzModel, DataFrame]:
     """Learn a model from the rows where `training` is true, and store it in a new folder.
 
@@ -99,7 +94,7 @@ def fit_and_score(
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
-    model = KatzModel(docs.sparkSession, folder, order, rows_per_shard)
+    model = KatzModel(docs.sparkSession, folder, order, sharding)
     corpus = _encoded(model, docs, training)
     _estimate_unigrams(model)
     for length in range(2, order + 1):
@@ -139,7 +134,7 @@ def _encoded(model: KatzModel, docs: DataFrame, training: Column | None = None)
         blocks = cut_blocks(docs, F.lit(False) if training is None else training)
         if training is not None:
             _store(count_words(blocks), model.path("vocabulary"))
-        encoded = encode_blocks(blocks, model.table("vocabulary"))
+        encoded = encode_blocks(blocks, model.table("vocabulary"), model.sharding)
         return _store(encoded, new_folder(model.spark, "word-ids"))
 
 
@@ -185,23 +180,23 @@ def _estimate_ngrams(model: KatzModel, corpus: DataFrame, order: int) -> None:
 
 def _ngram_counts(model: KatzModel, corpus: DataFrame, order: int) -> DataFrame:
     """Each training n-gram with its `count`, `first_word_count` and `last_word_count`."""
-    words, shards, word_counts = _words(order), model.shards(), model.word_counts
+    words, word_counts = _words(order), model.word_counts
+    route = Route([*words, "count"], words, word_counts.tokens, model.sharding)
     ends = model.table("vocabulary").where(F.col("word") == END).first()
     documents = ends["count"] if ends else 0
 
-    def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_in_blocks(batches: Batches) -> Batches:
         for block in Block.each(batches):
-            ngrams = pa.table([*block.ngrams(order), np.ones_like(block.ids)], [*words, "count"])
-            training = ngrams.filter(block.per_token(block.training))
-            yield deal(totals(training, words, "count"), words, shards)
+            ngrams = pa.table([*block.ngrams(order), np.ones_like(block.ids)], route.columns)
+            yield route.deal(totals(ngrams.filter(block.per_token(block.training)), words))
 
-    def count_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = gather_totals(batches, words, "count").sort_by([(w, "ascending") for w in words])
+    def count_in_shard(batches: Batches) -> Batches:
+        counts = route.gather_totals(batches).sort_by([(w, "ascending") for w in words])
         yield pa.record_batch({"packet": [pack([column.to_numpy() for column in counts.columns])]})
 
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_rows(batches: Batches) -> Batches:
         for packet in (packet for batch in batches for packet in batch["packet"]):
-            counts = gather([packet], [*words, "count"])
+            counts = route.gather([packet])
             first, last = counts[words[0]].to_numpy(), counts[words[-1]].to_numpy()
             first_count = np.where(first == START, documents, word_counts[first])
             counts = counts.append_column("first_word_count", pa.array(first_count))
@@ -209,7 +204,7 @@ def _ngram_counts(model: KatzModel, corpus: DataFrame, order: int) -> DataFrame:
             yield from counts.to_batches(_ROWS_PER_BATCH)
 
     packed = materialize(
-        corpus.mapInArrow(count_in_blocks, PACKETS)
+        route.deliver(corpus.mapInArrow(count_in_blocks, PACKETS))
         .groupBy("shard")
         .applyInArrow(count_in_shard, "packet binary")
     )
@@ -219,26 +214,26 @@ def _ngram_counts(model: KatzModel, corpus: DataFrame, order: int) -> DataFrame:
 
 def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
     """Ask for every token's n-gram, then order by order for whatever had to back off."""
-    order, words = model.order, _words(model.order)
     tokens = corpus.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0]
-    shards = model.shards(tokens or 0)
+    routes = _Routes(max(tokens or 0, model.word_counts.tokens), model.sharding)
+    order = model.order
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Batches) -> Iterator[pa.Table]:
         for block in Block.each(batches):
             asker = [block.per_token(block.serials), np.full_like(block.ids, _PROBABILITY)]
-            questions = pa.table([*asker, *block.ngrams(order)], ["serial", "asks", *words])
-            yield deal(questions, ["asks", *words], shards)
+            yield pa.table([*asker, *block.ngrams(order)], routes.questions(order).columns)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from gather_totals(batches, ["serial"], "units").to_batches()
+    def add_up(batches: Batches) -> Batches:
+        yield from routes.sums().gather_totals(batches).to_batches()
 
-    questions, answers = corpus.mapInArrow(ask, PACKETS), []
+    questions, answers = routes.questions(order).send(corpus, ask), []
     with shuffles_released(model.spark):
         for length in range(order, 0, -1):
-            results = materialize(_look_up(model, questions, length, shards))
+            results = materialize(_look_up(model, questions, length, routes))
             answers.append(results.where("answered"))
-            questions = results.where("NOT answered").drop("answered")
-    sums = reduce(DataFrame.union, answers).groupBy("shard")
+            still_open = routes.questions(length - 1).deliver(results.where("NOT answered"))
+            questions = Dealt(packets=still_open, sizes=still_open)
+    sums = routes.sums().deliver(reduce(DataFrame.union, answers)).groupBy("shard")
     return (
         _unigram_statistics(corpus, model.word_counts)
         .join(sums.applyInArrow(add_up, "serial long, units long"), "serial")
@@ -247,49 +242,52 @@ def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(model: KatzModel, questions: DataFrame, order: int, shards: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Routes:
+    """The three kinds of rows that scoring moves. A question and its entry have the same key."""
+
+    tokens: int
+    sharding: Sharding
+
+    def questions(self, order: int) -> Route:
+        key = ["asks", *_words(order)]
+        return Route(["serial", *key], key, self.tokens, self.sharding)
+
+    def entries(self, order: int) -> Route:
+        key = ["asks", *_words(order)]
+        return Route([*key, "units"], key, self.tokens, self.sharding)
+
+    def sums(self) -> Route:
+        return Route(["serial", "units"], ["serial"], self.tokens, self.sharding)
+
+
+def _look_up(model: KatzModel, questions: Dealt, order: int, routes: _Routes) -> DataFrame:
     """One step of Katz's recursion, on packets of questions about n-grams of one order.
 
     What the tables hold is `answered`, as sums per document. A probability that they lack becomes
     two questions for the next order: its context's backoff weight, and the shorter probability. A
     backoff weight that they lack is 1.
     """
-    words, shorter = _words(order), _words(order - 1)
-    key = ["asks", *words]
+    words, entries, onward = _words(order), routes.entries(order), routes.questions(order - 1)
 
     def answer(packets: pa.Table) -> pa.Table:
-        known = gather(packets["entries"].drop_null(), [*key, "units"])
-        wanted = gather(packets["questions"].drop_null(), ["serial", *key])
-        found = wanted.join(known, key, use_threads=False)
-        sums = totals(found.select(["serial", "units"]).drop_null(), ["serial"], "units")
-        results = [_marked(deal(sums, ["serial"], shards), answered=True)]
+        wanted = routes.questions(order).gather(packets["questions"])
+        found = wanted.join(entries.gather(packets["entries"]), entries.key, use_threads=False)
+        sums = totals(found.select(["serial", "units"]).drop_null(), ["serial"])
+        results = [_marked(routes.sums().deal(sums), answered=True)]
         missed = found.filter(pc.field("units").is_null() & (pc.field("asks") == _PROBABILITY))
         for asks, about in ((_BACKOFF, words[:-1]), (_PROBABILITY, words[1:])):
-            onward = missed.select(["serial", *about]).rename_columns(["serial", *shorter])
-            onward = onward.add_column(1, "asks", pa.repeat(asks, len(onward)))
-            results.append(_marked(deal(onward, ["asks", *shorter], shards), answered=False))
+            asker = [missed["serial"], pa.repeat(asks, len(missed))]
+            shorter = pa.table([*asker, *missed.select(about).columns], onward.columns)
+            results.append(_marked(onward.deal(shorter), answered=False))
         return pa.Table.from_batches(results)
 
     table = model.table("probabilities", order).withColumn("asks", F.lit(_PROBABILITY))
     if order < model.order:
-        table = table.unionByName(model.table("backoffs", order).withColumn("asks", F.lit(_BACKOFF)))
+        backoffs = model.table("backoffs", order).withColumn("asks", F.lit(_BACKOFF))
+        table = table.unionByName(backoffs)
     units = F.rint(F.col("log10") / _LOG_UNIT).cast("long").alias("units")
-    entries = table.select(*key, units).mapInArrow(lambda rows: deal_all(rows, key, shards), PACKETS)
-
-    # A shard with a very frequent n-gram is copied, and its questions are spread over the copies.
-    needed = F.greatest(F.round(F.sum("rows") / model.rows_per_shard).cast("int"), F.lit(1))
-    copies = materialize(questions.groupBy("shard").agg(needed.alias("copies")))
-    asked = skew_join(questions, copies, ["shard"]).select(
-        "shard",
-        F.pmod(F.hash("packet"), F.col("copies")).alias("copy"),
-        F.col("packet").alias("questions"),
-    )
-    stored = skew_join(entries, copies, ["shard"]).select(
-        "shard",
-        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
-        F.col("packet").alias("entries"),
-    )
-    together = asked.unionByName(stored, allowMissingColumns=True).groupBy("shard", "copy")
+    together = meet(questions, entries.send(table.select(*entries.key, units)), model.sharding)
     return together.applyInArrow(answer, f"{PACKETS}, answered boolean")
 
 
@@ -301,7 +299,7 @@ def _unigram_statistics(corpus: DataFrame, word_counts: WordCounts) -> DataFrame
     """What a document's `serial` number stands for, and what its word counts alone say of it."""
     log_total = log10(word_counts.tokens + word_counts.words.sum() + 1)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Batches) -> Batches:
         for block in Block.each(batches):
             counts = word_counts[block.ids]
             yield pa.record_batch(

@@ -5,17 +5,169 @@ the size of the text. So a task groups its rows by the shard that they go to, an
 group column by column. Spark then shuffles one row per packet, at a few bytes per token.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-PACKETS = "shard int, rows long, packet binary"
+from fleetdeed.llm.frames import full_batches
+from fleetdeed.operators.joins import skew_join
+from fleetdeed.sources.scratch import materialize
+
+Batches = Iterator[pa.RecordBatch]
+Table = pa.Table | pa.RecordBatch
+
+PACKETS = "shard long, rows long, packet binary"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FEW_VALUES = 256
-_ROWS_IN_MEMORY = 1 << 20
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """How work is cut up. It never changes a result.
+
+    Attributes:
+        rows_per_shard: About how many rows a task holds at a time.
+        fan_out: Into how many packets a task cuts its rows at most, so that they stay full. More
+            shards than that are reached in several shuffles, each to a narrower range of them.
+    """
+
+    rows_per_shard: int = 1_000_000
+    fan_out: int = 1024
+
+
+class Dealt(NamedTuple):
+    """Packets, and a cheaper way than making them to learn how many `rows` each `shard` gets."""
+
+    packets: DataFrame
+    sizes: DataFrame
+
+
+class Route:
+    """The way of about so many `rows` to the shards that their `key` hashes to.
+
+    With `by_value`, the key is one column, and each of its values ends up as a shard of its own.
+    """
+
+    def __init__(
+        self,
+        columns: Sequence[str],
+        key: Sequence[str],
+        rows: int,
+        sharding: Sharding,
+        by_value: bool = False,
+    ):
+        self.columns, self.key = list(columns), list(key)
+        self._sharding, self._by_value = sharding, by_value
+        self._shards = rows // sharding.rows_per_shard + 1
+        # How many shards a packet is bound for, from the first shuffle to the last.
+        self._ranges = [1]
+        while self._ranges[0] * sharding.fan_out < self._shards:
+            self._ranges.insert(0, self._ranges[0] * sharding.fan_out)
+
+    def deal(self, table: Table) -> pa.RecordBatch:
+        """In a task: a table as `PACKETS`, to be passed to `deliver`."""
+        return self._split(table, self._ranges[0])
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        """Cut dealt packets further, if need be, until each is for a single shard."""
+        for wide, narrow in zip(self._ranges, self._ranges[1:]):
+            parts = packets.withColumn("part", F.pmod(F.hash("packet"), wide))
+            packets = parts.groupBy("shard", "part").applyInArrow(self._resplit(narrow), PACKETS)
+        return packets
+
+    def send(
+        self, rows: DataFrame, tables: Callable[[Batches], Iterator[Table]] = full_batches
+    ) -> Dealt:
+        """Deal and deliver each task's rows, or the tables that a function makes of them."""
+
+        def packets(batches: Batches) -> Batches:
+            return map(self.deal, tables(batches))
+
+        def sizes(batches: Batches) -> Batches:
+            for table in tables(batches):
+                used, counts = np.unique(self._destinations(table, 1), return_counts=True)
+                yield pa.record_batch({"shard": used.astype(np.int64), "rows": counts})
+
+        dealt = rows.mapInArrow(packets, PACKETS)
+        return Dealt(self.deliver(dealt), rows.mapInArrow(sizes, "shard long, rows long"))
+
+    def gather(self, packets: Iterable[pa.BinaryScalar]) -> pa.Table:
+        """In a task: the rows of some packets as one table. Nulls are skipped."""
+        width = len(self.columns)
+        parts = [unpack(packet.as_py(), width) for packet in packets if packet.is_valid]
+        return pa.table(list(np.hstack([np.empty((width, 0), np.int64), *parts])), self.columns)
+
+    def gather_totals(self, batches: Batches) -> pa.Table:
+        """In a task: `totals` over a shard's packets, in memory that follows its distinct keys."""
+        summed = self.gather([])
+        for rows in self._unpacked(batches):
+            summed = totals(pa.concat_tables([summed, pa.table(rows)]), self.key)
+        return summed
+
+    def _unpacked(self, batches: Batches) -> Batches:
+        packets = (packet.as_py() for batch in batches for packet in batch["packet"])
+        columns = (list(unpack(packet, len(self.columns))) for packet in packets)
+        tables = (pa.record_batch(each, self.columns) for each in columns)
+        return full_batches(tables, self._sharding.rows_per_shard)
+
+    def _resplit(self, shards_per_packet: int) -> Callable[[Batches], Batches]:
+        def resplit(batches: Batches) -> Batches:
+            return (self._split(rows, shards_per_packet) for rows in self._unpacked(batches))
+
+        return resplit
+
+    def _split(self, table: Table, shards_per_packet: int) -> pa.RecordBatch:
+        destinations = self._destinations(table, shards_per_packet)
+        order = np.argsort(destinations, kind="stable")
+        used, starts, sizes = np.unique(destinations[order], return_index=True, return_counts=True)
+        columns = [table[name].to_numpy() for name in self.columns]
+        groups = (order[start : start + size] for start, size in zip(starts, sizes))
+        packets = pa.array([pack([each[rows] for each in columns]) for rows in groups], "binary")
+        return pa.record_batch({"shard": used.astype(np.int64), "rows": sizes, "packet": packets})
+
+    def _destinations(self, table: Table, shards_per_packet: int) -> np.ndarray:
+        if self._by_value and shards_per_packet == 1:
+            return table[self.key[0]].to_numpy()
+        mixed = np.zeros(len(table), np.uint64)
+        for name in self.key:
+            mixed = (mixed + table[name].to_numpy().astype(np.uint64)) * _MULTIPLIER
+            mixed ^= mixed >> 32
+        return (mixed % self._shards // shards_per_packet).astype(np.min_scalar_type(self._shards))
+
+
+def meet(questions: Dealt, entries: Dealt, sharding: Sharding) -> GroupedData:
+    """Groups of packets, as `questions` or as `entries`, each with all the entries of its shard.
+
+    A shard that is asked far more often than its share, for a very frequent key, is copied, and its
+    questions are spread over the copies.
+    """
+    needed = F.greatest(F.round(F.sum("rows") / sharding.rows_per_shard).cast("int"), F.lit(1))
+    copies = materialize(questions.sizes.groupBy("shard").agg(needed.alias("copies")))
+    asked = skew_join(questions.packets, copies, ["shard"]).select(
+        "shard",
+        F.pmod(F.hash("packet"), F.col("copies")).alias("copy"),
+        F.col("packet").alias("questions"),
+    )
+    stored = skew_join(entries.packets, copies, ["shard"]).select(
+        "shard",
+        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
+        F.col("packet").alias("entries"),
+    )
+    return asked.unionByName(stored, allowMissingColumns=True).groupBy("shard", "copy")
+
+
+def totals(table: pa.Table, key: Sequence[str]) -> pa.Table:
+    """A table of a key and a last column, with that column summed for each key."""
+    value = table.column_names[-1]
+    summed = table.group_by(key, use_threads=False).aggregate([(value, "sum")])
+    return summed.select([*key, f"{value}_sum"]).rename_columns([*key, value])
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -35,58 +187,3 @@ def unpack(packet: bytes, width: int) -> np.ndarray:
     """The `width` columns that were packed."""
     planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(width, 8, -1)
     return planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-
-
-def deal(table: pa.Table | pa.RecordBatch, key: Sequence[str], shards: int) -> pa.RecordBatch:
-    """A table of integers as `PACKETS`, one for each shard that its keys hash to."""
-    mixed = np.zeros(len(table), np.uint64)
-    for name in key:
-        mixed = (mixed + table[name].to_numpy().astype(np.uint64)) * _MULTIPLIER
-        mixed ^= mixed >> 32
-    homes = (mixed % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    used, starts, sizes = np.unique(homes[order], return_index=True, return_counts=True)
-    columns = [column.to_numpy() for column in table.columns]
-    groups = (order[start : start + size] for start, size in zip(starts, sizes))
-    packets = [pack([column[rows] for column in columns]) for rows in groups]
-    return pa.record_batch(
-        {"shard": used.astype(np.int32), "rows": sizes, "packet": pa.array(packets, pa.binary())}
-    )
-
-
-def deal_all(
-    batches: Iterator[pa.RecordBatch], key: Sequence[str], shards: int
-) -> Iterator[pa.RecordBatch]:
-    """`deal` for a stream of small batches, many at a time so that the packets fill up."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows > _ROWS_IN_MEMORY:
-            yield deal(pa.concat_batches(held), key, shards)
-            held, rows = [], 0
-    if held:
-        yield deal(pa.concat_batches(held), key, shards)
-
-
-def gather(packets: Iterable[pa.BinaryScalar], names: Sequence[str]) -> pa.Table:
-    """The rows of some packets as one table."""
-    parts = [unpack(packet.as_py(), len(names)) for packet in packets]
-    return pa.table(list(np.hstack([np.empty((len(names), 0), np.int64), *parts])), list(names))
-
-
-def totals(table: pa.Table, key: Sequence[str], value: str) -> pa.Table:
-    """The sum of a column for each key."""
-    summed = table.group_by(key, use_threads=False).aggregate([(value, "sum")])
-    return summed.select([*key, f"{value}_sum"]).rename_columns([*key, value])
-
-
-def gather_totals(batches: Iterator[pa.RecordBatch], key: Sequence[str], value: str) -> pa.Table:
-    """`totals` over a shard's packets, in memory that follows the distinct keys, not the rows."""
-    parts, unfolded = [], 0
-    for packet in (packet for batch in batches for packet in batch["packet"]):
-        parts.append(gather([packet], [*key, value]))
-        unfolded += len(parts[-1])
-        if unfolded > _ROWS_IN_MEMORY:
-            parts, unfolded = [totals(pa.concat_tables(parts), key, value)], 0
-    return totals(pa.concat_tables(parts).combine_chunks(), key, value)

@@ -1,9 +1,9 @@
 """A corpus as blocks of word ids, against a vocabulary of any size.
 
 Words are runs of bytes between ASCII white space, with A-Z lower-cased, and every text gets one
-more token that ends it. Each block looks up its distinct words by a join, so the vocabulary is
-never broadcast. Ids rise as counts fall, which makes common words cheap to store and lets a task
-tell a word's count from its id alone.
+more token that ends it. Each block looks up its distinct words by a join on their 64-bit hashes, so
+the vocabulary is never broadcast. Ids rise as counts fall, which makes common words cheap to store
+and lets a task tell a word's count from its id alone.
 """
 
 from collections.abc import Iterator
@@ -11,13 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.frames import whole_text
-from fleetdeed.llm.packets import pack, unpack
-from fleetdeed.operators.joins import skew_join
+from fleetdeed.llm.frames import byte_ranges, whole_text
+from fleetdeed.llm.packets import PACKETS, Batches, Route, Sharding, meet, pack, unpack
 from fleetdeed.operators.ordering import number_rows
 from fleetdeed.sources.scratch import materialize
 
@@ -26,8 +24,6 @@ UNKNOWN, START, FIRST_WORD = 0, 1, 2
 END = "<end of text>"
 
 _BLOCK_BYTES = 6 << 20
-# A word's place in its block and its id share one number on their way back to the block.
-_ID_BITS = 38
 
 
 def cut_blocks(docs: DataFrame, training: Column) -> DataFrame:
@@ -37,12 +33,9 @@ def cut_blocks(docs: DataFrame, training: Column) -> DataFrame:
     its `tokens` as places in that list. Its documents have consecutive serial numbers from `block`.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
-            blocks = (ends - 1) * -(-ends[-1] // _BLOCK_BYTES) // ends[-1]
-            _, starts, sizes = np.unique(blocks, return_index=True, return_counts=True)
-            for start, size in zip(starts, sizes):
+            for start, size in byte_ranges(batch["text"], _BLOCK_BYTES):
                 yield _tokenized(batch.slice(start, size))
 
     rows = docs.select(
@@ -95,28 +88,48 @@ def count_words(blocks: DataFrame) -> DataFrame:
     return ranked.select("word", (F.col("rank") - 1 + FIRST_WORD).alias("id"), "count")
 
 
-def encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, sharding: Sharding) -> DataFrame:
     """Blocks whose `tokens` are ids of the vocabulary, or `UNKNOWN`."""
-
-    def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-            found = row["found"].flatten().to_numpy()
+    rows = max(blocks.agg(F.sum(F.size("counts"))).first()[0] or 0, vocabulary.count())
+    questions = Route(["word", "block", "place"], ["word"], rows, sharding)
+    entries = Route(["word", "id"], ["word"], rows, sharding)
+    answers = Route(["block", "place", "id"], ["block"], rows, sharding, by_value=True)
+
+    def ask(batches: Batches) -> Iterator[pa.Table]:
+        for row in _single_rows(batches):
+            words = row["words"].flatten()
+            block = pa.repeat(row["block"][0], len(words))
+            yield pa.table([words, block, np.arange(len(words))], questions.columns)
+
+    def answer(packets: pa.Table) -> pa.Table:
+        wanted, known = questions.gather(packets["questions"]), entries.gather(packets["entries"])
+        found = wanted.join(known, "word", join_type="inner", use_threads=False)
+        return pa.table(answers.deal(found))
+
+    def translate(batches: Batches) -> Batches:
+        for row in _single_rows(batches):
+            found = answers.gather(row["found"].flatten())
             places = unpack(row["tokens"][0].as_py(), 1)
             ids = np.full(places.max() + 1, UNKNOWN)
-            ids[found >> _ID_BITS] = found & (1 << _ID_BITS) - 1
+            ids[found["place"].to_numpy()] = found["id"].to_numpy()
             yield row.drop_columns(["tokens", "found"]).append_column("tokens", [pack(ids[places])])
 
-    asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    place_and_id = F.shiftleft(F.col("place").cast("long"), _ID_BITS) + F.col("id")
+    hashed = blocks.select("block", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    hashed_vocabulary = vocabulary.select(F.xxhash64("word").alias("word"), "id")
+    together = meet(questions.send(hashed, ask), entries.send(hashed_vocabulary), sharding)
     found = (
-        skew_join(asked, vocabulary.select("word", "id"), ["word"])
-        .groupBy("block")
-        .agg(F.collect_list(place_and_id).alias("found"))
+        answers.deliver(together.applyInArrow(answer, PACKETS))
+        .groupBy(F.col("shard").alias("block"))
+        .agg(F.collect_list("packet").alias("found"))
     )
     bodies = blocks.drop("words", "counts")
     return bodies.join(found, "block", "left").mapInArrow(translate, bodies.schema)
 
 
+def _single_rows(batches: Batches) -> Batches:
+    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+
+
 @dataclass(frozen=True)
 class Block:
     """An encoded block inside a task. `ids` has a value per token, the others one per document."""
@@ -128,9 +141,9 @@ class Block:
     ids: np.ndarray
 
     @staticmethod
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator["Block"]:
+    def each(batches: Batches) -> Iterator["Block"]:
         """The blocks of some batches, one at a time."""
-        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+        for row in _single_rows(batches):
             lengths = row["lengths"].flatten().to_numpy()
             yield Block(
                 row["block"][0].as_py() + np.arange(len(lengths)),
