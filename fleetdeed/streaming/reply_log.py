@@ -71,7 +71,7 @@ def follow_receipts(
 def _load_receipts(store: SnapshotStore, events: DataFrame) -> Snapshot:
     """Match the batch's commands, and again those earlier ones that its replies may answer.
 
-    All three tables are stored by time slot, so a batch touches only the slots around its own events.
+    All three tables are stored by time slot, so a batch touches only those around its own events.
     """
     parent = store.latest()
     events = events.withColumn("slot", traffic.reply_slot())
