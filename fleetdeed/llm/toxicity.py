@@ -39,15 +39,20 @@ _INTERCEPT_VALUE = 3.0
 _UNTRAINED = -5.0
 
 
-def hashed_features(text: str, max_skip: int) -> np.ndarray:
-    """The distinct slots of a text's words, its bigrams, and pairs up to `max_skip` words apart."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall(text.lower())), np.uint64)
+def word_hashes(text: str) -> bytes:
+    """A text's words, without case or punctuation, as eight bytes each."""
+    return b"".join(map(xxhash.xxh3_64_digest, _WORD.findall(text.lower())))
+
+
+def hashed_features(hashes: bytes, max_skip: int) -> np.ndarray:
+    """The distinct slots of some words, their bigrams, and pairs up to `max_skip` words apart."""
+    words = np.frombuffer(hashes, ">u8").astype(np.uint64)
     slots = [words >> 64 - _HASH_BITS, np.array([_INTERCEPT], np.uint64)]
     for gap in range(1, max_skip + 2):
         pairs = (words[:-gap] * _MULTIPLIER + words[gap:] + np.uint64(gap > 1)) * _MULTIPLIER
         slots.append(_FIRST_PAIR + (pairs >> 64 - _HASH_BITS))
     ordered = np.sort(np.concatenate(slots).astype(np.int32))
-    return ordered[np.diff(ordered, prepend=-1) > 0]
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])].astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -81,22 +86,25 @@ class FtrlProximal:
 
     def __init__(self, size: int, training: Training):
         self._training = training
-        self._evidence = np.zeros(size)
-        self._gradient_norm = np.zeros(size)
+        # Each slot's evidence and the norm of its gradients, side by side for a single fetch.
+        self._state = np.zeros((size, 2))
 
-    def weights(self, slots: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def weights(self) -> np.ndarray:
         """The current weights, which follow from the state in closed form."""
-        t, evidence = self._training, self._evidence[slots]
-        inertia = (t.beta + self._gradient_norm[slots]) / t.alpha + t.l2
-        return (evidence.clip(-t.l1, t.l1) - evidence) / inertia
+        return self._weights(*self._state.T)
 
     def learn(self, slots: np.ndarray, values: np.ndarray, label: int) -> None:
         """Update on one example, whose slots must be distinct."""
-        weights, norm = self.weights(slots), self._gradient_norm[slots]
+        evidence, norm = self._state.take(slots, axis=0).T
+        weights = self._weights(evidence, norm)
         gradient = (_logistic(weights @ values) - label) * values
         new_norm = np.sqrt(norm * norm + gradient * gradient)
-        self._evidence[slots] += gradient - (new_norm - norm) / self._training.alpha * weights
-        self._gradient_norm[slots] = new_norm
+        pull = (new_norm - norm) / self._training.alpha * weights
+        self._state[slots, 0], self._state[slots, 1] = evidence + gradient - pull, new_norm
+
+    def _weights(self, evidence: np.ndarray, norm: np.ndarray) -> np.ndarray:
+        t = self._training
+        return (evidence.clip(-t.l1, t.l1) - evidence) / ((t.beta + norm) / t.alpha + t.l2)
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,7 +125,7 @@ class ToxicityModel:
         max_skip = self.max_skip
 
         def probability(text: str) -> float:
-            return _logistic(weights()[hashed_features(text, max_skip)].sum())
+            return _logistic(weights()[hashed_features(word_hashes(text), max_skip)].sum())
 
         scored = stash(docs, score=per_row(probability, "double", whole_text()))
         score = F.col("score")
@@ -136,17 +144,19 @@ def fit_toxicity(
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, room = [], training.max_bytes
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                if (size := text.as_buffer().size) <= room:
-                    examples.append((text.as_py(), label))
-                    room -= size
+            for example in (row.as_py() for row in batch.to_struct_array()):
+                if example["size"] <= room:
+                    examples.append((example["words"], example["label"]))
+                    room -= example["size"]
         if len({label for _, label in examples}) == 2:
             weights = _learnt_weights(examples, training)
             slots = np.flatnonzero(weights)
             yield pa.record_batch({"slot": slots, "weight": weights[slots]})
 
+    words = per_row(word_hashes, "binary", F.col("text"))
     model = (
         labelled_sample(docs, labels, "toxic", training.max_rows)
+        .select("doc_id", "label", F.octet_length("text").alias("size"), words.alias("words"))
         .repartition(1)
         .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
         .mapInArrow(learn, "slot long, weight double")
@@ -157,25 +167,25 @@ def fit_toxicity(
     return ToxicityModel(model["slot"].to_numpy(), model["weight"].to_numpy(), training.max_skip)
 
 
-def _learnt_weights(examples: Sequence[tuple[str, int]], training: Training) -> np.ndarray:
+def _learnt_weights(examples: Sequence[tuple[bytes, int]], training: Training) -> np.ndarray:
     """One weight per slot, to be summed over the slots of a text."""
     values = _feature_values(examples, training)
     learner = FtrlProximal(SLOTS, training)
     for _ in range(training.epochs):
-        for text, label in examples:
-            slots = hashed_features(text, training.max_skip)
+        for words, label in examples:
+            slots = hashed_features(words, training.max_skip)
             learner.learn(slots, values[slots], label)
     return learner.weights() * values
 
 
-def _feature_values(examples: Sequence[tuple[str, int]], training: Training) -> np.ndarray:
+def _feature_values(examples: Sequence[tuple[bytes, int]], training: Training) -> np.ndarray:
     """What each feature counts for when present: its log-count ratio (Wang and Manning, 2012).
 
     This lets two insults stand out among a long text's thousands of harmless features.
     """
     counts = np.zeros((2, SLOTS), np.int32)
-    for text, label in examples:
-        counts[label, hashed_features(text, training.max_skip)] += 1
+    for words, label in examples:
+        counts[label, hashed_features(words, training.max_skip)] += 1
     clean, toxic = (row / (row.sum() / counts.sum()) + training.smoothing for row in counts)
     values = np.log(toxic / clean)
     values[_FIRST_PAIR:] *= training.pair_scale
