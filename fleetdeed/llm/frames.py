@@ -16,6 +16,7 @@ from fleetdeed.operators.joins import having_key
 from fleetdeed.operators.ordering import first_per_key
 
 _ROWS_AT_ONCE = 256
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -46,8 +47,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return restore(stashed, **{name: F.col("result")[name] for name in names})
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes at a time, unless it sets a limit of its own.
+
+    By default a batch of texts takes up to 64 MB, several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def per_row(function: Callable, result_type: str, *arguments: Column) -> Column:
     """Call a function on each row, holding only a few rows as Python objects at a time."""
+    send_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetdeed.llm.frames import byte_ranges, once_per_worker, per_row, whole_text, with_fields
+from fleetdeed.llm.frames import (
+    byte_ranges,
+    once_per_worker,
+    per_row,
+    send_small_batches,
+    whole_text,
+    with_fields,
+)
 from fleetdeed.llm.viterbi import NO_PIECE, StreamingViterbi
 
 # The character that stands for a space in pieces, and the text that an unknown id decodes to.
@@ -24,7 +31,7 @@ _UNKNOWN_TEXT = " ⁇ "
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -33,6 +40,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     A null or empty text has no ids, and counts as restored. Rows are independent, so repeats give
     repeats. The new columns replace those of the same names.
     """
+    send_small_batches(docs.sparkSession)
     tokenizer = _shared_tokenizer(docs.sparkSession, model_file)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

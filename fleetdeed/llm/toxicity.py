@@ -40,14 +40,14 @@ _UNTRAINED = -5.0
 
 
 def word_hashes(text: str) -> bytes:
-    """A text's words, without case or punctuation, as eight bytes each."""
-    return b"".join(map(xxhash.xxh3_64_digest, _WORD.findall(text.lower())))
+    """A text's words, without case or punctuation, as four bytes each."""
+    return b"".join(map(xxhash.xxh32_digest, _WORD.findall(text.lower())))
 
 
 def hashed_features(hashes: bytes, max_skip: int) -> np.ndarray:
     """The distinct slots of some words, their bigrams, and pairs up to `max_skip` words apart."""
-    words = np.frombuffer(hashes, ">u8").astype(np.uint64)
-    slots = [words >> 64 - _HASH_BITS, np.array([_INTERCEPT], np.uint64)]
+    words = np.frombuffer(hashes, ">u4").astype(np.uint64)
+    slots = [words >> 32 - _HASH_BITS, np.array([_INTERCEPT], np.uint64)]
     for gap in range(1, max_skip + 2):
         pairs = (words[:-gap] * _MULTIPLIER + words[gap:] + np.uint64(gap > 1)) * _MULTIPLIER
         slots.append(_FIRST_PAIR + (pairs >> 64 - _HASH_BITS))
