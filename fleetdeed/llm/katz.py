@@ -14,7 +14,7 @@ The model is a folder of Parquet tables, of any size:
 Work is sharded by the hash of whole n-grams, so a frequent context burdens no task.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from math import log10
@@ -138,16 +138,15 @@ def _encoded(model: KatzModel, docs: DataFrame, training: Column | None = None)
         return _store(encoded, new_folder(model.spark, "word-ids"))
 
 
-def _discounting(counts: DataFrame) -> Callable[[Column], Column]:
-    """From the `count` of every n-gram of one order, the rule for what remains of a count."""
-    rare = counts.where(F.col("count") <= _LARGEST_DISCOUNTED + 1)
-    kept = good_turing(dict(rare.groupBy("count").agg(F.count("*")).collect()))
-    return lambda n: F.when(n > len(kept), n - _RESERVE).otherwise(F.lit(kept)[n.cast("int") - 1])
+def _kept(count: str, count_of_counts: Mapping[int, int]) -> Column:
+    """What remains of a count, among n-grams of one order with these counts of counts."""
+    n, kept = F.col(count), good_turing(count_of_counts)
+    return F.when(n > len(kept), n - _RESERVE).otherwise(F.lit(kept)[n.cast("int") - 1])
 
 
 def _estimate_unigrams(model: KatzModel) -> None:
     vocabulary, tokens = model.table("vocabulary"), model.word_counts.tokens
-    kept = _discounting(vocabulary)(F.col("count"))
+    kept = _kept("count", model.word_counts.count_of_counts)
     known = vocabulary.select(F.col("id").alias("w1"), F.log10(kept / tokens).alias("log10"))
     left_over = F.coalesce(F.sum((F.col("count") - kept) / tokens), F.lit(1.0))
     unknown = vocabulary.agg(F.log10(left_over).alias("log10")).withColumn("w1", F.lit(UNKNOWN))
@@ -157,11 +156,11 @@ def _estimate_unigrams(model: KatzModel) -> None:
 def _estimate_ngrams(model: KatzModel, corpus: DataFrame, order: int) -> None:
     """Store the probabilities of one order, and the backoff weights of its contexts."""
     words, context = _words(order), _words(order - 1)
-    counts = _ngram_counts(model, corpus, order)
+    counts, count_of_counts = _ngram_counts(model, corpus, order)
     # Each n-gram needs the `total` of its context, and its probability after a `shorter` one.
     if order == 2:
         # Both follow from word counts, which the ids tell, so bigrams need no join.
-        kept_of_word = _discounting(model.table("vocabulary"))(F.col("last_word_count"))
+        kept_of_word = _kept("last_word_count", model.word_counts.count_of_counts)
         shorter = kept_of_word / model.word_counts.tokens
         ngrams = counts.withColumns({"total": F.col("first_word_count"), "shorter": shorter})
     else:
@@ -170,7 +169,7 @@ def _estimate_ngrams(model: KatzModel, corpus: DataFrame, order: int) -> None:
         ngrams = skew_join(skew_join(counts, context_totals, context), suffixes, words[1:])
         ngrams = ngrams.withColumn("shorter", F.pow(10, "log10"))
 
-    kept = _discounting(counts)(F.col("count"))
+    kept = _kept("count", count_of_counts)
     probability = F.log10(kept / F.col("total")).alias("log10")
     _store(ngrams.select(*words, probability), model.path("probabilities", order))
     freed = F.sum((F.col("count") - kept) / F.col("total"))
@@ -178,8 +177,13 @@ def _estimate_ngrams(model: KatzModel, corpus: DataFrame, order: int) -> None:
     _store(weights, model.path("backoffs", order - 1))
 
 
-def _ngram_counts(model: KatzModel, corpus: DataFrame, order: int) -> DataFrame:
-    """Each training n-gram with its `count`, `first_word_count` and `last_word_count`."""
+def _ngram_counts(
+    model: KatzModel, corpus: DataFrame, order: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """Each training n-gram with its `count`, `first_word_count` and `last_word_count`.
+
+    Beside them comes how many n-grams have each of the low counts that Good-Turing needs.
+    """
     words, word_counts = _words(order), model.word_counts
     route = Route([*words, "count"], words, word_counts.tokens, model.sharding)
     ends = model.table("vocabulary").where(F.col("word") == END).first()
@@ -191,8 +195,11 @@ def _ngram_counts(model: KatzModel, corpus: DataFrame, order: int) -> DataFrame:
             yield route.deal(totals(ngrams.filter(block.per_token(block.training)), words))
 
     def count_in_shard(batches: Batches) -> Batches:
-        counts = route.gather_totals(batches).sort_by([(w, "ascending") for w in words])
-        yield pa.record_batch({"packet": [pack([column.to_numpy() for column in counts.columns])]})
+        columns = [column.to_numpy() for column in route.gather_totals(batches).columns]
+        by_first_word = np.argsort(columns[0])
+        packet = pack([column[by_first_word] for column in columns])
+        low_counts = columns[-1][columns[-1] <= _LARGEST_DISCOUNTED + 1]
+        yield pa.record_batch({"packet": [packet], "with_count": [np.bincount(low_counts)]})
 
     def as_rows(batches: Batches) -> Batches:
         for packet in (packet for batch in batches for packet in batch["packet"]):
@@ -206,10 +213,12 @@ def _ngram_counts(model: KatzModel, corpus: DataFrame, order: int) -> DataFrame:
     packed = materialize(
         route.deliver(corpus.mapInArrow(count_in_blocks, PACKETS))
         .groupBy("shard")
-        .applyInArrow(count_in_shard, "packet binary")
+        .applyInArrow(count_in_shard, "packet binary, with_count array<long>")
     )
     columns = [*words, "count", "first_word_count", "last_word_count"]
-    return packed.mapInArrow(as_rows, ", ".join(f"{name} long" for name in columns))
+    counts = packed.mapInArrow(as_rows, ", ".join(f"{name} long" for name in columns))
+    histogram = packed.select(F.posexplode("with_count").alias("count", "ngrams"))
+    return counts, dict(histogram.groupBy("count").sum("ngrams").collect())
 
 
 def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ PACKETS = "shard long, rows long, packet binary"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FEW_VALUES = 256
+# To keep cores busy, a small corpus gets so many shards, as long as each has so many rows.
+_FEW_SHARDS, _FEW_ROWS = 48, 25_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class Route:
     ):
         self.columns, self.key = list(columns), list(key)
         self._sharding, self._by_value = sharding, by_value
-        self._shards = rows // sharding.rows_per_shard + 1
+        self._shards = 1 + max(rows // sharding.rows_per_shard, min(rows // _FEW_ROWS, _FEW_SHARDS))
         # How many shards a packet is bound for, from the first shuffle to the last.
         self._ranges = [1]
         while self._ranges[0] * sharding.fan_out < self._shards:
@@ -127,8 +129,8 @@ class Route:
         destinations = self._destinations(table, shards_per_packet)
         order = np.argsort(destinations, kind="stable")
         used, starts, sizes = np.unique(destinations[order], return_index=True, return_counts=True)
-        columns = [table[name].to_numpy() for name in self.columns]
-        groups = (order[start : start + size] for start, size in zip(starts, sizes))
+        columns = [table[name].to_numpy().take(order) for name in self.columns]
+        groups = map(slice, starts, starts + sizes)
         packets = pa.array([pack([each[rows] for each in columns]) for rows in groups], "binary")
         return pa.record_batch({"shard": used.astype(np.int64), "rows": sizes, "packet": packets})
 
@@ -137,9 +139,10 @@ class Route:
             return table[self.key[0]].to_numpy()
         mixed = np.zeros(len(table), np.uint64)
         for name in self.key:
-            mixed = (mixed + table[name].to_numpy().astype(np.uint64)) * _MULTIPLIER
-            mixed ^= mixed >> 32
-        return (mixed % self._shards // shards_per_packet).astype(np.min_scalar_type(self._shards))
+            mixed += np.asarray(table[name], np.int64).view(np.uint64)
+            mixed *= _MULTIPLIER
+        shard = (mixed >> 32) * self._shards >> 32
+        return shard.astype(np.min_scalar_type(self._shards)) // shards_per_packet
 
 
 def meet(questions: Dealt, entries: Dealt, sharding: Sharding) -> GroupedData:
@@ -171,13 +174,19 @@ def totals(table: pa.Table, key: Sequence[str]) -> pa.Table:
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress integer columns of one length. Bytes of equal significance are coded together."""
+    """Compress integer columns of one length, which isn't 0.
+
+    Bytes of equal significance are coded together. Most are the same in all rows, so a packet holds
+    its length, its first row, a mask of the bits that vary, and only the bytes that do.
+    """
     values = np.ascontiguousarray(columns, "<i8")
-    planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1).copy()
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    parts = []
-    for plane in planes.reshape(8 * len(values), -1):
-        parts.append(stream.compress(plane))
+    varying = np.bitwise_or.reduce(values, axis=1) ^ np.bitwise_and.reduce(values, axis=1)
+    head = np.array([values.shape[1], *values[:, 0], *varying], "<i8")
+    planes = _varying_planes(values, varying)
+    stream = zstandard.ZstdCompressor(1).compressobj(size=head.nbytes + sum(map(len, planes)))
+    parts = [stream.compress(head)]
+    for plane in planes:
+        parts.append(stream.compress(plane.copy()))
         if len(plane) > _FEW_VALUES:
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
@@ -185,5 +194,18 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 
 def unpack(packet: bytes, width: int) -> np.ndarray:
     """The `width` columns that were packed."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(width, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    content = zstandard.decompress(packet)
+    head = np.frombuffer(content, "<i8", 1 + 2 * width)
+    first_row, varying = head[1:].reshape(2, width)
+    values = np.empty((width, head[0]), "<i8")
+    values[:] = first_row[:, None]
+    stored = np.frombuffer(content, np.uint8)[head.nbytes :].reshape(-1, head[0])
+    for plane, plane_bytes in zip(_varying_planes(values, varying), stored):
+        plane[:] = plane_bytes
+    return values
+
+
+def _varying_planes(values: np.ndarray, varying: np.ndarray) -> list[np.ndarray]:
+    """For each byte of each column that the mask marks, a view of that byte in all rows."""
+    marked = np.flatnonzero(varying.astype("<i8").view(np.uint8)).tolist()
+    return [values.view(np.uint8)[byte // 8, byte % 8 :: 8] for byte in marked]

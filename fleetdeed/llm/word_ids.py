@@ -195,6 +195,11 @@ class WordCounts:
         """The number of training tokens."""
         return int(self.counts @ self.words)
 
+    @property
+    def count_of_counts(self) -> dict[int, int]:
+        """How many words have each count."""
+        return dict(zip(self.counts.tolist(), self.words.tolist()))
+
     def __getitem__(self, ids: np.ndarray) -> np.ndarray:
         """The count of each id; 0 for `UNKNOWN` and `START`."""
         first_ids = FIRST_WORD + np.cumsum(self.words) - self.words
