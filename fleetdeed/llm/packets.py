@@ -78,10 +78,17 @@ class Route:
         return self._split(table, self._ranges[0])
 
     def deliver(self, packets: DataFrame) -> DataFrame:
-        """Cut dealt packets further, if need be, until each is for a single shard."""
+        """Cut dealt packets further, if need be, until each is for a single shard.
+
+        Later shuffles spread packets by their hash, so a task that runs again after an executor is
+        lost must cut the very same ones. It therefore reads its input sorted, not as fetched.
+        """
         for wide, narrow in zip(self._ranges, self._ranges[1:]):
-            parts = packets.withColumn("part", F.pmod(F.hash("packet"), wide))
-            packets = parts.groupBy("shard", "part").applyInArrow(self._resplit(narrow), PACKETS)
+            packets = (
+                packets.repartition("shard", F.pmod(F.hash("packet"), wide))
+                .sortWithinPartitions("shard", "packet")
+                .mapInArrow(self._resplit(narrow), PACKETS)
+            )
         return packets
 
     def send(
