@@ -80,13 +80,18 @@ def write_archives(
     """Write a record for each row of `pages` (`page_id`, `url`, `html`) to a new folder.
 
     Returns the index, which is stored last, as `_index`: each record's `page_id`, `file`, `offset`
-    and `length`. A task that runs again replaces its own files with equal ones.
+    and `length`. A task that runs again replaces its own files with equal ones. A folder that holds
+    anything raises FileExistsError, so that no earlier archive is replaced or mixed in.
 
     Of pages with equal payloads, that with the smallest page_id is the response and the others
     revisit it. Null html is an empty payload. A null URL is written as `about:blank`; spaces,
     controls and non-ASCII in URLs are percent-encoded. A repeated row gives its record twice. A
     page without an id is never revisited. Other columns are ignored, and no rows give no files.
     """
+    target = Folder(pages.sparkSession, folder)
+    if target.has(".") and target.names():
+        raise FileExistsError(f"{folder} isn't empty.")
+
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(
         "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
@@ -106,8 +111,7 @@ def write_archives(
         captures.where(is_small), "page_id", layout.sample_records, summary.where(is_small).count()
     )
     records = [_record(capture, date) for capture in sample.toArrow().to_pylist()]
-    uri = Folder(pages.sparkSession, folder).uri()
-    writer = _Writer(uri, _dictionary(records, layout), date, layout)
+    writer = _Writer(target.uri(), _dictionary(records, layout), date, layout)
 
     index = (
         skew_join(captures, originals, ["digest"], "left")

@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 import zstandard
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from fleetdeed.llm.warc import ArchiveFormat, inventory, read_archives, write_archives
 from tests.llm.corpus import LONG_TEXT, frame, prose
@@ -87,5 +87,13 @@ def test_a_cut_off_file_is_not_read_as_a_shorter_one(spark, archive, tmp_path):
 def test_too_few_pages_to_learn_from_and_a_folder_that_is_taken(spark, tmp_path, pages):
     write_archives(frame(spark, pages, SCHEMA), str(tmp_path))
     assert inventory(read_archives(spark, str(tmp_path))).count() == len(pages)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         write_archives(frame(spark, pages, SCHEMA), str(tmp_path))
+
+
+def test_archives_without_an_index_are_not_replaced(spark, tmp_path):
+    earlier = tmp_path / "part-00000-000.warc.zst"
+    earlier.write_bytes(b"earlier")
+    with pytest.raises(FileExistsError):
+        write_archives(frame(spark, PAGES, SCHEMA), str(tmp_path))
+    assert earlier.read_bytes() == b"earlier"
