@@ -44,14 +44,18 @@ def positions(ledger: DataFrame) -> DataFrame:
     return held.select(*RECORD_KEY, "entry_id", *COMPARED_FIELDS)
 
 
-def compare(held: DataFrame, records: DataFrame, assets: DataFrame) -> DataFrame:
-    """Pair positions with live records by key, adding `verdict` and `differing_fields`."""
-    registered = (
+def registered_fields(records: DataFrame, assets: DataFrame) -> DataFrame:
+    """Each live record's key and, as `registered`, the fields that journals are compared on."""
+    return (
         records.where(is_live())
         .join(assets, ASSET_KEY, "left")
         .select(*RECORD_KEY, F.struct(*COMPARED_FIELDS).alias("registered"))
     )
 
+
+def compare(held: DataFrame, registered: DataFrame) -> DataFrame:
+    """Pair positions with `registered_fields` by key, adding `verdict` and `differing_fields`."""
+
     def differs(name: str) -> Column:
         ours, theirs = trimmed(name), trimmed(F.col("registered")[name])
         return ~F.lower(ours).eqNullSafe(F.lower(theirs))
@@ -76,7 +80,8 @@ def reconciliation(ledger: DataFrame, records: DataFrame, assets: DataFrame) ->
     """`compare` the journals' positions with the records of the dealers that keep a journal."""
     # Written down, the dealers are seen to be few, and the records aren't shuffled to meet them.
     dealers = materialize(ledger.select("dealer_code").distinct())
-    return compare(positions(ledger), records.join(dealers, "dealer_code", "left_semi"), assets)
+    their_records = records.join(dealers, "dealer_code", "left_semi")
+    return compare(positions(ledger), registered_fields(their_records, assets))
 
 
 def proposals(compared: DataFrame, records: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetdeed.sources.scratch import stored_bytes
+
 # Rows count as few if for each of them the machines take this many bytes, as about a hundred do.
 _ASSET_BYTES_PER_ROW = 1200
 
@@ -51,5 +53,4 @@ class Registry:
 
         This chooses a plan and never affects a result, so the size of the files is measure enough.
         """
-        asset_bytes = self.assets._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return 0 < row_count * _ASSET_BYTES_PER_ROW < int(str(asset_bytes))
+        return 0 < row_count * _ASSET_BYTES_PER_ROW < stored_bytes(self.assets)

@@ -54,6 +54,11 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """About how many bytes a table takes in its files. This runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialised inside the block when it ends.

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from fleetdeed.sources.files import Folder, TemporaryFolder
 from fleetdeed.sources.results import side_by_side
+from fleetdeed.sources.scratch import materialize, stored_bytes
 
 # A table's appends are gathered into one folder, and a bucket's patches written into it, after this
 # many.
@@ -36,6 +37,14 @@ class Replace:
     """The table is these rows from now on."""
 
     rows: DataFrame
+    by: str = ""
+    buckets: int = 1
+
+    @classmethod
+    def in_buckets(cls, rows: DataFrame, by: str) -> "Replace":
+        """For a table that batches only look things up in: materialised, and split at once."""
+        stored = materialize(rows)
+        return cls(stored, by, max(1, stored_bytes(stored) // BUCKET_BYTES))
 
 
 @dataclass(frozen=True)
@@ -80,6 +89,9 @@ class _Layout:
     def bucket(self) -> Column:
         return F.pmod(F.hash(F.expr(self.by)), self.buckets)
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self.bucket()) if self.buckets > 1 else rows
+
     def without(self, buckets: Collection[int]) -> "_Layout":
         parts = {part: [b for b in held if b not in buckets] for part, held in self.parts.items()}
         return replace(self, parts={part: held for part, held in parts.items() if held})
@@ -111,12 +123,15 @@ class Snapshot:
 
     def plan(self, table: str, change: Change) -> tuple[DataFrame, _Layout]:
         """What to write as a new part for a change, and the layout that this part will join."""
+        if isinstance(change, Replace):
+            layout = _Layout(change.rows.schema.jsonValue(), by=change.by, buckets=change.buckets)
+            return layout.placed(change.rows), layout
         layout = self.layouts.get(table)
-        if layout is None or isinstance(change, Replace):
+        if layout is None:
             return change.rows, _Layout(change.rows.schema.jsonValue())
         if isinstance(change, Upsert):
             rows, layout = self._plan_upsert(replace(layout, key=change.key, by=change.by), change)
-            return rows.withColumn(_BUCKET, layout.bucket()) if layout.buckets > 1 else rows, layout
+            return layout.placed(rows), layout
         parts, recent = list(layout.parts), layout.recent_appends
         if recent < CHANGES_PER_COMPACTION:
             return change.rows, replace(layout, recent_appends=recent + 1)

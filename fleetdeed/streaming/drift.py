@@ -1,19 +1,20 @@
 """A drift scorecard per dealer, kept current as journal entries arrive in any order.
 
 The store holds the `scorecard`; the latest entry and verdict of each record key in `positions`,
-returns included, so that an older entry can't revive one; and each dealer's `live_records` count.
-A batch compares only its own keys with the registry, and moves the counts by the difference.
+returns included, so that an older entry can't revive one; and, from the first batch on, the compared
+fields of the registry as `registered` and each dealer's `live_records` count. A later batch reads
+only the buckets of its own keys, and moves the counts by the difference.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetdeed.functions.records import is_live
 from fleetdeed.operators.joins import having_key
-from fleetdeed.operators.ledger import compare, latest_entries, tidy_entries
+from fleetdeed.operators.ledger import compare, latest_entries, registered_fields, tidy_entries
 from fleetdeed.registry import Registry
-from fleetdeed.schemas import ASSET_KEY, RECORD_KEY
+from fleetdeed.schemas import RECORD_KEY
+from fleetdeed.sources.registry_store import BY_MACHINE
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.snapshots import Replace, Snapshot, SnapshotStore, Upsert
 from fleetdeed.streaming.feeds import follow
@@ -35,28 +36,29 @@ def load_entries(store: SnapshotStore, ledger: DataFrame, registry: Registry) ->
     counts = ledger.select("dealer_code").distinct()
     changes = {}
     if parent.version:
+        registered = parent.near("registered", entries)
         replaced = materialize(having_key(parent.near("positions", entries), entries, RECORD_KEY))
         entries = entries.unionByName(replaced.drop("verdict"))
         for earlier in (parent["scorecard"], _counted(replaced, -1)):
             counts = counts.unionByName(earlier, allowMissingColumns=True)
         live_records = parent["live_records"]
     else:
-        live_records = registry.records.where(is_live()).groupBy("dealer_code").count()
-        changes["live_records"] = Replace(live_records)
+        copy = Replace.in_buckets(registered_fields(registry.records, registry.assets), BY_MACHINE)
+        registered, live_records = copy.rows, copy.rows.groupBy("dealer_code").count()
+        changes.update(registered=copy, live_records=Replace(live_records))
 
-    positions = materialize(_judged(entries, registry))
+    positions = materialize(_judged(entries, registered))
     counts = counts.unionByName(_counted(positions, 1), allowMissingColumns=True)
-    changes["positions"] = Upsert(positions, RECORD_KEY, by="serial_number")
+    changes["positions"] = Upsert(positions, RECORD_KEY, BY_MACHINE)
     changes["scorecard"] = Replace(_scorecard(counts, live_records))
     return store.commit(parent, changes)
 
 
-def _judged(entries: DataFrame, registry: Registry) -> DataFrame:
+def _judged(entries: DataFrame, registered: DataFrame) -> DataFrame:
     """The latest entry of each key, with its verdict unless it is a return."""
-    records = having_key(registry.records, entries, RECORD_KEY)
-    assets = having_key(registry.assets, entries, ASSET_KEY)
+    compared = compare(latest_entries(entries), having_key(registered, entries, RECORD_KEY))
     verdict = F.when(F.col("is_held"), F.col("verdict")).alias("verdict")
-    return compare(latest_entries(entries), records, assets).select(*entries.columns, verdict)
+    return compared.select(*entries.columns, verdict)
 
 
 def _counted(positions: DataFrame, sign: int) -> DataFrame:

@@ -306,6 +306,21 @@ def test_a_small_batch_reads_and_writes_only_its_own_buckets(spark, store, bucke
     assert store.latest()["inbox"].count() == 2 * len(serials) - 2
 
 
+def test_a_late_entry_reads_one_bucket_and_not_the_registry(spark, store, bucket_use, tmp_path):
+    records = [record("a", serial_number=f"{n * 7919:08}") for n in range(3000)]
+    entries = [row | {"entry_id": n, "movement": "SALE"} for n, row in enumerate(records)]
+    registry = Tables(spark, network_folder(tmp_path, ownership_records=records)).registry()
+    for piece in (entries[2:], entries[1:2]):
+        drift.load_entries(store, table(spark, "dealer_ledger", piece), registry)
+
+    unreadable = Tables(spark, str(tmp_path / "nowhere")).registry()
+    late = table(spark, "dealer_ledger", entries[:1])
+    load = partial(drift.load_entries, store, late, unreadable)
+    assert bucket_use(load, "registered", "positions") == {"registered": 1, "positions": 1}
+    counts = tuples_of(store.latest()["scorecard"], "match_count", "registry_only_count")
+    assert counts == [(len(records), 0)]
+
+
 def test_a_late_reply_reads_only_the_slots_around_it(spark, store, bucket_use, tmp_path):
     def deliver(name: str, commands: list[dict], replies: list[dict]) -> Snapshot:
         feeds = {"commands": commands, "responses": replies}
