@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeed.operators import anomalies, commands, preflight, validation
+from fleetdeed.operators import anomalies, churn, commands, preflight, validation
 from fleetdeed.schemas import NEW_RECORD_FIELDS, RECORD_KEY
 from fleetdeed.settings import READ_ONLY, Settings
 from fleetdeed.sources.results import ResultFolder
@@ -114,6 +114,23 @@ def unusual_claims(spark: SparkSession, data_dir: str, settings: Settings = READ
     return anomalies.rank_unusual(resolved, tables.registry())
 
 
+def write_loops(spark: SparkSession, data_dir: str, settings: Settings = READ_ONLY) -> DataFrame:
+    """When a caller was stuck writing to one machine, so that it can be stopped or mended."""
+    tables = Tables(spark, data_dir)
+    sent = commands.normalize(commands.first_deliveries(tables["command_deliveries"]), settings)
+    return churn.write_loops(validation.resolve_makes(sent, tables.master()))
+
+
+def contested_machines(
+    spark: SparkSession, data_dir: str, settings: Settings = READ_ONLY
+) -> DataFrame:
+    """The machines that customers keep claiming from each other, for someone to settle by hand."""
+    tables = Tables(spark, data_dir)
+    upserts = commands.of_kind(commands.first_deliveries(tables["command_deliveries"]), "UPSERT")
+    checked = validation.validate(commands.normalize(upserts, settings), tables.master())
+    return churn.contested_machines(validation.valid_only(checked))
+
+
 def _feed(tables: Tables, settings: Settings) -> DataFrame:
     return commands.normalize(tables["commands"], settings)
 

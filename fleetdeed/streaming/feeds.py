@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators.joins import having_key, lacking_key
-from fleetdeed.operators.ordering import first_per_key
 from fleetdeed.schemas import TABLE_SCHEMAS
 from fleetdeed.sources.scratch import temporary_tables
 from fleetdeed.sources.snapshots import Snapshot, SnapshotStore
@@ -63,8 +62,3 @@ def new_arrivals(batch: DataFrame, id_column: str, snapshot: Snapshot, log: str)
     logged = snapshot[log].select(id_column).where(F.col(id_column) >= lowest)
     repeated = having_key(logged, batch.where(F.col(id_column) <= mark), [id_column])
     return Arrivals(lacking_key(batch, repeated, [id_column]), max(mark, highest))
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Of commands that carry a `delivery_id`, each as it first arrived; a repeat may differ."""
-    return first_per_key(deliveries, ["seq"], "delivery_id")

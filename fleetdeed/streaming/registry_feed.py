@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators import transfers
-from fleetdeed.operators.commands import normalize
+from fleetdeed.operators.commands import first_deliveries, normalize
 from fleetdeed.operators.ledger import entry_commands
 from fleetdeed.operators.merge.effects import with_factory_values
 from fleetdeed.operators.merge.replay import profiled, replay_as_patch
@@ -28,7 +28,7 @@ from fleetdeed.sources.registry_store import (
 )
 from fleetdeed.sources.scratch import temporary_tables
 from fleetdeed.sources.snapshots import Replace, Snapshot, SnapshotStore, Upsert
-from fleetdeed.streaming.feeds import first_deliveries, follow, new_arrivals
+from fleetdeed.streaming.feeds import follow, new_arrivals
 from fleetdeed.streaming.outcome_log import log_entries, refuse_overtaken
 
 INBOX_COLUMNS = [
