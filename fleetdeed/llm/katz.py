@@ -3,7 +3,8 @@
 An n-gram that was seen gets its count, discounted by Good-Turing, over the count of its context.
 Any other gets the probability of its last word after a shorter context, times the context's backoff
 weight, which is set so that every distribution sums to exactly one. What the unigrams leave over is
-the probability of the unknown word. Every n-gram is kept, however rare.
+shared evenly among the words that were never seen, whose number is estimated. Given to each of them
+whole, it would make gibberish likelier than prose. Every n-gram is kept, however rare.
 
 The model is a folder of Parquet tables, of any size:
 
@@ -119,6 +120,12 @@ def good_turing(count_of_counts: Mapping[int, int]) -> list[float]:
     return [0.5]
 
 
+def unseen_words(count_of_counts: Mapping[int, int]) -> int:
+    """How many words the training texts missed, by Chao's bias-corrected estimate; at least 1."""
+    once, twice = count_of_counts.get(1, 0), count_of_counts.get(2, 0)
+    return max(1, once * (once - 1) // (2 * (twice + 1)))
+
+
 def _words(order: int) -> list[str]:
     return [f"w{place}" for place in range(1, order + 1)]
 
@@ -149,7 +156,8 @@ def _estimate_unigrams(model: KatzModel) -> None:
     kept = _kept("count", model.word_counts.count_of_counts)
     known = vocabulary.select(F.col("id").alias("w1"), F.log10(kept / tokens).alias("log10"))
     left_over = F.coalesce(F.sum((F.col("count") - kept) / tokens), F.lit(1.0))
-    unknown = vocabulary.agg(F.log10(left_over).alias("log10")).withColumn("w1", F.lit(UNKNOWN))
+    share = left_over / unseen_words(model.word_counts.count_of_counts)
+    unknown = vocabulary.agg(F.log10(share).alias("log10")).withColumn("w1", F.lit(UNKNOWN))
     _store(known.unionByName(unknown), model.path("probabilities", 1))
 
 

@@ -2,15 +2,16 @@
 
 from collections import Counter, defaultdict
 from functools import cache
-from math import log10
+from math import comb, log10
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.katz import KatzModel, fit_and_score, good_turing
+from fleetdeed.llm.katz import KatzModel, fit_and_score, good_turing, unseen_words
 from fleetdeed.llm.packets import Route, Sharding
+from fleetdeed.llm.word_ids import UNKNOWN
 from tests.llm.corpus import DOCS, frame, odd_documents, prose
 from tests.support import rows_of
 
@@ -35,12 +36,15 @@ class PlainKatz:
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
         self.totals = {context: sum(seen.values()) for context, seen in self.followers.items()}
+        with_count = Counter(self.followers[()].values())
+        self.unseen = comb(with_count[1], 2) // (with_count[2] + 1) or 1
 
     @cache
     def probability(self, context: tuple, word) -> float:
         if count := self.followers[context].get(word):
             return self.kept[len(context) + 1].get(count, count - 0.01) / self.totals[context]
-        return self.backoff(context) * (self.probability(context[1:], word) if context else 1)
+        shorter = self.probability(context[1:], word) if context else 1 / self.unseen
+        return self.backoff(context) * shorter
 
     @cache
     def backoff(self, context: tuple) -> float:
@@ -88,7 +92,7 @@ def test_scores_follow_the_recursion_over_hot_and_odd_rows(spark, tmp_path, orde
     plain = PlainKatz([text for doc_id, text in rows if doc_id and doc_id % 5], order)
     assert_scores(scores, plain, rows)
     for context in {ngram[:-1] for ngram in ngrams("la la la unseen one", order)}:
-        words = [*plain.followers[()], b"unseen"]
+        words = [*plain.followers[()], *(b"unseen%d" % n for n in range(plain.unseen))]
         assert sum(plain.probability(context, word) for word in words) == pytest.approx(1)
     followers = (seen for context, seen in plain.followers.items() if len(context) == order - 1)
     assert model.table("probabilities", order).count() == sum(map(len, followers))
@@ -102,6 +106,25 @@ def test_a_stored_model_scores_other_documents(spark, tmp_path):
     assert_scores(scores, PlainKatz(texts, 1), others)
 
 
+def test_gibberish_is_less_likely_than_prose_and_the_stored_model_sums_to_one(spark, tmp_path):
+    texts = [prose(n, 60) + "".join(f" name{n}.{i}" for i in range(8)) for n in range(100)]
+    model, _ = fit_and_score(frame(spark, list(enumerate(texts))), F.lit(True), str(tmp_path), 2)
+    # Nonsense made up for the test, as long as the prose beside it.
+    others = [(1, prose(777, 60)), (2, " ".join(f"zq{n}xj" for n in range(60)))]
+    fluent, gibberish = rows_of(model.score(frame(spark, others)).orderBy("doc_id"))
+    assert gibberish["score"] < 2 * fluent["score"]
+
+    def stored(name: str, order: int) -> dict[tuple, float]:
+        return {row[:-1]: 10**row.log10 for row in model.table(name, order).collect()}
+
+    unigrams, bigrams = stored("probabilities", 1), stored("probabilities", 2)
+    unigrams[(UNKNOWN,)] *= unseen_words(model.word_counts.count_of_counts)
+    assert sum(unigrams.values()) == pytest.approx(1)
+    for context, weight in stored("backoffs", 1).items():
+        chances = (bigrams.get(context + word, weight * alone) for word, alone in unigrams.items())
+        assert sum(chances) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, None)]])
 def test_a_model_that_has_seen_nothing(spark, tmp_path, rows):
     _, scores = fit_and_score(frame(spark, rows), F.lit(False), str(tmp_path), order=2)
