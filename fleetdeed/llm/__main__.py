@@ -14,6 +14,9 @@ JOBS = {
     jobs.score_toxicity: None,
     jobs.score_likelihood: "language_model",
     jobs.group_near_duplicates: None,
+    jobs.group_similar_texts: None,
+    jobs.collapse_repetitions: None,
+    jobs.publish_manifest: None,
     jobs.mix_documents: None,
     jobs.tokenize_documents: None,
     jobs.archive_pages: "archives",

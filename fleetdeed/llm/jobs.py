@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, over a folder of tables.
 
 The folder holds `<table>.parquet` for whichever of these a job reads: `documents` (doc_id, text,
-lang, source), `labels` (doc_id, quality, toxic), `pages` (page_id, url, html) and `embeddings`
-(vec_id, embedding).
+lang, source, n_chars), `labels` (doc_id, quality, toxic), `pages` (page_id, url, html) and
+`embeddings` (vec_id, embedding).
 
 Jobs take `(spark, data_dir)` and report on a whole table. Stages take `(spark, docs, data_dir)` and
 act on the documents that they are given, so that they can be chained. A stage passes on any further
@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from fleetdeed.llm.frames import restore, stash
 from fleetdeed.llm.katz import fit_and_score
+from fleetdeed.llm.merkle import build_manifest, leaf_digest
+from fleetdeed.llm.minhash import MinHash, near_duplicate_classes
 from fleetdeed.llm.mixing import ANY, Recipe, mix
 from fleetdeed.llm.neighbours import build_index
+from fleetdeed.llm.periodic_runs import RunRule, collapse_runs
 from fleetdeed.llm.pieces import encode_texts
 from fleetdeed.llm.quality import fit_quality, pool_evidence
 from fleetdeed.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
@@ -27,8 +30,12 @@ from fleetdeed.llm.warc import inventory, read_archives, write_archives
 from fleetdeed.sources.scratch import materialize, new_folder
 
 SIMHASH = SimHash(shingle_words=3, max_distance=3)
+MINHASH = MinHash(shingle_words=3, min_percent=85)
+RUN_RULE = RunRule(min_exponent=4, min_length=6)
 NGRAM_ORDER = 2
 PIECE_MODEL = "piece_bpe_32k.model"
+# The fields of a document that its leaf in the manifest covers, in order.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # The domain of each curated source; every other source is web text.
 DOMAINS = {
@@ -105,6 +112,22 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def collapse_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's periodic runs of words, and its text with each of them said once."""
+    return collapse_runs(table(spark, data_dir, "documents"), RUN_RULE).drop("text")
+
+
+def publish_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle leaf and proof, its language's subroot and the corpus's root."""
+    docs = table(spark, data_dir, "documents")
+    return build_manifest(docs, leaf_digest(*MANIFEST_FIELDS), group="lang", order="doc_id")
+
+
+def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of MinHash near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(table(spark, data_dir, "documents"), MINHASH)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stage: drop the documents that the quality classifier rejects.
 
