@@ -13,13 +13,14 @@ it is built-in expressions.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.llm.frames import restore
 from fleetdeed.operators.ordering import number_rows
-from fleetdeed.sources.scratch import materialize, materialize_with
+from fleetdeed.sources.scratch import materialize_with
 
 # For each level, from the leaf up, the digests that stand before and after the proven node.
 _PROOF = "array<struct<before array<string>, after array<string>>>"
@@ -42,6 +43,11 @@ class TreeShape:
         if self.fan_out < 2 or self.block_levels < 1:
             raise ValueError("A tree needs a fan-out of 2 or more, and a level in each block.")
 
+    def levels_for(self, nodes: int) -> int:
+        """How many levels the next tier spans, above trees of at most so many nodes."""
+        height = next(levels for levels in count(1) if self.fan_out**levels >= nodes)
+        return min(height, self.block_levels)
+
 
 def leaf_digest(*fields: Column | str) -> Column:
     """The SHA-256 of a row's fields, each as its byte count, ':' and its text, or '-' if null.
@@ -97,13 +103,14 @@ def build_manifest(
         F.col(order).alias("order"),
         F.struct(leaf.alias("digest"), kept).alias("node"),
     )
-    groups = _Forest.grown(materialize(leaves), shape)
+    leaves, seen = materialize_with(leaves, rows=F.count("*"))
+    groups = _Forest.grown(leaves, seen["rows"], shape)
     subroots = groups.roots().select(
         F.lit(0).alias("tree"),
         F.col("tree").alias("order"),
         F.struct("digest", "tree").alias("node"),
     )
-    top = _Forest.grown(subroots, shape)
+    top = _Forest.grown(subroots, groups.size, shape)
 
     no_steps = F.array().cast(_PROOF).alias("proof")
     root = top.roots().select("tree", F.col("digest").alias("root"), no_steps)
@@ -117,52 +124,62 @@ def build_manifest(
 
 @dataclass(frozen=True)
 class _Forest:
-    """Trees as stored tiers, lowest first. A tier has a nested `node` per `tree` and `rank`."""
+    """So many trees as stored tiers, lowest first, each with the number of levels that it spans.
+
+    A tier has a nested `node` for each `tree` and `rank`.
+    """
 
-    tiers: list[DataFrame]
-    shape: TreeShape
+    size: int
+    tiers: list[tuple[DataFrame, int]]
+    fan_out: int
 
     @staticmethod
-    def grown(leaves: DataFrame, shape: TreeShape) -> "_Forest":
-        """From each leaf's `tree`, its `order` there, and a `node` that starts with its digest."""
+    def grown(leaves: DataFrame, width: int, shape: TreeShape) -> "_Forest":
+        """From each leaf's `tree`, its `order` there, and a `node` that starts with its digest.
+
+        No tree has more than `width` leaves.
+        """
         numbered = number_rows(leaves, ["tree"], ["order", "node.digest"])
         nodes, tiers = numbered.withColumn("rank", F.col("position") - 1), []
         while True:
-            nodes, seen = materialize_with(_rolled_up(nodes, shape), last_rank=F.max("rank"))
-            tiers.append(nodes)
+            levels = shape.levels_for(width)
+            blocks = _rolled_up(nodes, levels, shape.fan_out)
+            blocks, seen = materialize_with(blocks, rows=F.count("*"), last_rank=F.max("rank"))
+            tiers.append((blocks, levels))
             if not seen["last_rank"]:
-                return _Forest(tiers, shape)
-            nodes = nodes.withColumn("node", F.struct("node.digest"))
+                return _Forest(seen["rows"], tiers, shape.fan_out)
+            nodes, width = blocks.withColumn("node", F.struct("node.digest")), seen["last_rank"] + 1
 
     def roots(self) -> DataFrame:
         """Each `tree` with its `digest`."""
-        return self.tiers[-1].select("tree", "node.digest")
+        top, _ = self.tiers[-1]
+        return top.select("tree", "node.digest")
 
     def proven_leaves(self, roots: DataFrame) -> DataFrame:
         """Hand the columns of each tree's row down to its leaves, and lengthen their `proof`."""
         inherited = roots.drop("tree").columns
         nodes = roots.withColumn("rank", F.lit(0))
-        for tier in reversed(self.tiers):
+        for tier, levels in reversed(self.tiers):
             # A block meets its row from above in the shuffle, so neither is ever copied.
             both = tier.unionByName(nodes.drop("node"), allowMissingColumns=True)
             filled = (F.first(name, ignorenulls=True).alias(name) for name in ("node", *inherited))
             nodes = both.groupBy("tree", "rank").agg(*filled)
-            for _ in range(self.shape.block_levels):
-                nodes = _children(nodes, self.shape.fan_out)
+            for _ in range(levels):
+                nodes = _children(nodes, self.fan_out)
         return nodes
 
 
-def _rolled_up(nodes: DataFrame, shape: TreeShape) -> DataFrame:
+def _rolled_up(nodes: DataFrame, levels: int, fan_out: int) -> DataFrame:
     """One nested node per block. The blocks are shuffled once, for all of their levels."""
-    digits = [f"digit_{level}" for level in range(shape.block_levels)]
+    digits = [f"digit_{level}" for level in range(levels)]
 
     def rank_at(level: int) -> Column:
-        return F.expr(f"rank DIV {shape.fan_out**level}")
+        return F.expr(f"rank DIV {fan_out**level}")
 
     nodes = nodes.select(
         "tree",
         rank_at(len(digits)).alias("block"),
-        *((rank_at(level) % shape.fan_out).alias(name) for level, name in enumerate(digits)),
+        *((rank_at(level) % fan_out).alias(name) for level, name in enumerate(digits)),
         "node",
     ).repartition("tree", "block")
     for level, digit in enumerate(digits):
