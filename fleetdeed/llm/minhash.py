@@ -10,8 +10,10 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 1. Copies of a text collapse into one node.
 2. Each candidate is compared with its *anchor*, the most typical text in any of its buckets. That
    joins a family of near copies with one comparison for each member.
-3. In the buckets that still hold several components, every text is compared with those of the
-   other components, in blocks of bounded size. So no link between candidates is lost.
+3. From the buckets that still hold several components go the texts that have too many shingles all
+   to themselves to link there, as do those that merely quote a common passage.
+4. The others are compared with all texts of the other components, in blocks of bounded size. So no
+   link between candidates is lost.
 """
 
 from collections.abc import Iterator
@@ -29,7 +31,7 @@ from fleetdeed.llm.frames import whole_text
 from fleetdeed.llm.shingles import half_keys, shingle_sets
 from fleetdeed.llm.words import offsets, per_chunk
 from fleetdeed.operators.components import component_roots
-from fleetdeed.operators.joins import skew_join
+from fleetdeed.operators.joins import having_key, skew_join
 from fleetdeed.operators.ordering import first_per_key
 from fleetdeed.sources.scratch import materialize, materialize_with, shuffles_released
 
@@ -196,7 +198,7 @@ def _components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFr
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "root"])
 
     further, seen = materialize_with(
-        open_comparisons(members, _with_group(sets, roots), minhash.shelf_shingles)
+        open_comparisons(members, _with_group(sets, roots), minhash)
         .join(sets.select("node", "shingles"), "node")
         .repartition("shelf")
         .sortWithinPartitions("shelf", "visits")
@@ -207,7 +209,7 @@ def _components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFr
     return component_roots(roots.union(further)) if seen["links"] else roots
 
 
-def open_comparisons(members: DataFrame, nodes: DataFrame, shelf_shingles: int) -> DataFrame:
+def open_comparisons(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Which nodes are put on which `shelf`, and which node `visits` it to be compared with them.
 
     Nodes with one anchor share shelves of bounded size, so two nodes meet once however many buckets
@@ -215,19 +217,24 @@ def open_comparisons(members: DataFrame, nodes: DataFrame, shelf_shingles: int)
     a pass over its shelves, and its own members are not compared at all.
     """
     sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
-    needed = F.ceil(F.sum("n_shingles") / shelf_shingles).alias("shelves")
+    needed = F.ceil(F.sum("n_shingles") / minhash.shelf_shingles).alias("shelves")
     placed = skew_join(nodes, nodes.groupBy("anchor").agg(needed), ["anchor"])
     placed = skew_join(placed, sizes, ["group"]).select(
         "node",
+        "n_shingles",
         F.struct("size", "group").alias("standing"),
         F.xxhash64("anchor", F.pmod(F.hash("node"), F.col("shelves"))).alias("shelf"),
     )
     ranked = members.select("key", "node").join(materialize(placed), "node")
-    extremes = F.min("standing").alias("low"), F.max("standing").alias("top")
-    unsettled = ranked.groupBy("key").agg(*extremes).where("low < top")
-    mixed = materialize(skew_join(ranked, unsettled, ["key"]))
+    buckets = ranked.groupBy("key").agg(
+        F.min("standing").alias("low"),
+        F.max("standing").alias("top"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    mixed = materialize(skew_join(ranked, buckets.where("low < top"), ["key"]))
+    hopeful = materialize(_within_reach(mixed, nodes, minhash))
 
-    shelved, visitors = mixed.where("standing > low"), mixed.where("standing < top")
+    shelved, visitors = hopeful.where("standing > low"), hopeful.where("standing < top")
     shelves = shelved.groupBy("key", "shelf").agg(F.max("standing").alias("best"))
     visits = skew_join(visitors.drop("shelf"), shelves, ["key"]).where("standing < best")
 
@@ -237,6 +244,25 @@ def open_comparisons(members: DataFrame, nodes: DataFrame, shelf_shingles: int)
     return listed(shelved, False).union(listed(visits, True)).distinct()
 
 
+def _within_reach(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would link with their bucket's `smallest` set, if it had all they share.
+
+    No other can link with anything in that bucket, since a larger set would need to share more.
+    """
+    private = (
+        having_key(nodes, members, ["node"])
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    size = F.col("n_shingles")
+    could_link = minhash.links(size - F.zeroifnull("private"), size, F.col("smallest"))
+    return members.join(private, "node", "left").where(could_link)
+
+
 def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     group = F.coalesce("root", "node")
     return nodes.join(roots, "node", "left").withColumn("group", group).drop("root")

@@ -76,19 +76,21 @@ def test_odd_rows_the_exact_threshold_and_clashing_names(spark, scattered):
     assert near_duplicate_classes(docs.limit(0)).isEmpty()
 
 
-def test_a_family_of_near_copies_needs_no_comparisons_beyond_its_anchor(spark):
+def test_a_family_and_the_texts_that_quote_it_are_not_compared_pair_by_pair(spark):
     texts = [prose(5, 200), *(edited(prose(5, 200), 4, n) for n in range(1500))]
-    stray, planned = edited(texts[0], 14, -1), []
+    strays = [edited(texts[0], 14, -n) for n in range(1, 500)]
+    strays.append(" ".join(texts[0].split()[:160]))
+    planned = []
 
     def recorded(*arguments, plan=minhash.open_comparisons):
         planned.append(plan(*arguments))
         return planned[0]
 
     with patch.object(minhash, "open_comparisons", recorded):
-        docs = frame(spark, list(enumerate([*texts, stray])))
+        docs = frame(spark, list(enumerate([*texts, *strays])))
         classes = near_duplicate_classes(docs, jobs.MINHASH)
-    assert tuples_of(classes.where("kept"), "doc_id") == [(0,), (len(texts),)]
-    assert planned[0].where("visits").count() == planned[0].select("shelf").distinct().count() < 9
+    assert classes.where("kept").count() == 1 + len(strays)
+    assert 0 < planned[0].where("visits").count() < 20
 
 
 def test_half_keys_agree_as_often_as_the_similarity_predicts():
