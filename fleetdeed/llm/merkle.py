@@ -103,8 +103,8 @@ def build_manifest(
         F.col(order).alias("order"),
         F.struct(leaf.alias("digest"), kept).alias("node"),
     )
-    leaves, seen = materialize_with(leaves, rows=F.count("*"))
-    groups = _Forest.grown(leaves, seen["rows"], shape)
+    leaves, seen = materialize_with(leaves, size=F.count("*"))
+    groups = _Forest.grown(leaves, seen["size"], shape)
     subroots = groups.roots().select(
         F.lit(0).alias("tree"),
         F.col("tree").alias("order"),
@@ -144,10 +144,10 @@ class _Forest:
         while True:
             levels = shape.levels_for(width)
             blocks = _rolled_up(nodes, levels, shape.fan_out)
-            blocks, seen = materialize_with(blocks, rows=F.count("*"), last_rank=F.max("rank"))
+            blocks, seen = materialize_with(blocks, size=F.count("*"), last_rank=F.max("rank"))
             tiers.append((blocks, levels))
             if not seen["last_rank"]:
-                return _Forest(seen["rows"], tiers, shape.fan_out)
+                return _Forest(seen["size"], tiers, shape.fan_out)
             nodes, width = blocks.withColumn("node", F.struct("node.digest")), seen["last_rank"] + 1
 
     def roots(self) -> DataFrame:
