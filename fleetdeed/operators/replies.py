@@ -4,6 +4,8 @@ Rows can be logged twice, and bodies are by far their largest part. Most operato
 a body to what they need first, and drop the copies afterwards, so that no body is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from fleetdeed.sources.reply_bodies import body_records, body_summary
 LOOKUP_FAILED = "LOOKUP FAILED: "
 UNEXPECTED_RESPONSE = "unexpected response"
 
+# Repeated replies are known by their ids modulo this, which bounds what is broadcast.
+_ID_SLOTS = 1 << 22
+
 
 def envelopes(replies: DataFrame) -> DataFrame:
     """Each reply in one shape: success flag, tracking id, kind of data or structured error."""
@@ -76,8 +81,7 @@ def parsed_searches(replies: DataFrame) -> DataFrame:
     bodies = replies.where(_is_answered_search()).select("reply_id", "body")
     about = "shape", "record_count", F.col("unusable_body").alias("body")
     return (
-        body_records(bodies, list(PUBLISHED_PATHS))
-        .distinct()
+        _records_once(bodies, list(PUBLISHED_PATHS))
         .withColumn("has_subscription", F.col("has_subscription").try_cast("boolean"))
         .select("reply_id", *about, "position", *nested(PUBLISHED_PATHS))
     )
@@ -87,8 +91,8 @@ def flat_records(replies: DataFrame, *carried: str) -> DataFrame:
     """The report columns of each record in the answered searches. A broken node reads as ''."""
     kept = ["reply_id", *carried]
     bodies = replies.where(_is_answered_search()).select(*kept, "body")
-    records = body_records(bodies, RECORD_FIELDS).where("position > 0")
-    return records.select(*kept, "position", *report_fields()).distinct()
+    records = _records_once(bodies, RECORD_FIELDS).where("position > 0")
+    return records.select(*kept, "position", *report_fields())
 
 
 def lookup_runs(replies: DataFrame) -> DataFrame:
@@ -161,6 +165,18 @@ def lookup_counts(results: DataFrame) -> DataFrame:
     )
 
 
+def _records_once(bodies: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """`body_records` without copies. Only those of replies that may be repeated are shuffled."""
+    slotted = bodies.withColumn("slot", F.pmod("reply_id", _ID_SLOTS))
+    repeated = slotted.groupBy("slot", "reply_id").count().where("count > 1")
+    slots = F.broadcast(repeated.select("slot").distinct())
+    single, doubtful = (
+        body_records(slotted.join(slots, "slot", how).drop("slot"), fields)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(doubtful.distinct())
+
+
 def _is_answered_search() -> Column:
     return (F.col("route") == "search") & (F.col("status_code") == 200)
 

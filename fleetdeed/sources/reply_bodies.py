@@ -3,14 +3,14 @@
 Spark's own JSON functions won't do here. They cap a value at 128 MiB, which a national fleet's
 reply exceeds; they respell numbers, so that model 3.10 becomes 3.1; and whether they accept a
 repeated member depends on the session. This parser keeps a number's text, lets the last of
-repeated members win, and holds just a body's text and one of its records at a time.
+repeated members win, and reads a body in one pass. Of its records it keeps just the wanted fields.
 
-A body counts as JSON only if all of it is one value. Thousands of levels of nesting don't count.
+A body counts as JSON only if all of it is one value, which may be nested to any depth.
 """
 
 import json
+import marshal
 import re
-from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
@@ -33,7 +33,10 @@ _QUOTED_PATHS = {
 }
 # Where a search reply keeps its records, in order of preference.
 _RECORD_ARRAYS = {"enveloped": ("data", "ownershipRecords"), "bare": ("ownershipRecords",)}
+# No member that is ever read lies deeper than this in a record or a body.
+_USED_DEPTH = max(path.count(".") + 1 for path in PUBLISHED_PATHS.values())
 
+_CLOSERS = {"{": "}", "[": "]"}
 _SPACE = re.compile(r"[ \t\r\n]*")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _ROWS_PER_BATCH = 10_000
@@ -76,10 +79,10 @@ def body_records(replies: DataFrame, fields: Sequence[str]) -> DataFrame:
     added_type, paths = to_arrow_type(added), [PUBLISHED_PATHS[name].split(".") for name in fields]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _Parser()
+        parser = _Parser(paths)
         for batch in batches:
             bodies = enumerate(batch["body"])
-            rows = ((at, row) for at, text in bodies for row in parser.records(text.as_py(), paths))
+            rows = ((at, row) for at, text in bodies for row in parser.records(text.as_py()))
             while some := list(islice(rows, _ROWS_PER_BATCH)):
                 places, values = zip(*some)
                 columns = batch.select(carried.names).take(pa.array(places)).columns
@@ -89,70 +92,114 @@ def body_records(replies: DataFrame, fields: Sequence[str]) -> DataFrame:
     return replies.mapInArrow(explode, StructType(carried.fields + added.fields))
 
 
+class _Records(list[bytes]):
+    """A record array as the packed fields of each element, which take less room than its text."""
+
+
 class _Parser:
-    """Reads numbers as the bytes of their text, and record arrays as their elements' positions."""
+    """Reads numbers as the bytes of their text, and record arrays as the fields at some paths."""
 
-    def __init__(self) -> None:
+    def __init__(self, paths: Sequence[Sequence[str]] = ()) -> None:
         numbers = {"parse_int": str.encode, "parse_float": str.encode}
-        self._value = json.JSONDecoder(**numbers, parse_constant=_refuse).raw_decode
-        holder = {"ownershipRecords": self._element_starts}
+        self._decode = json.JSONDecoder(**numbers, parse_constant=_refuse).raw_decode
+        holder = {"ownershipRecords": self._record_array}
         self._body = partial(self._object, holder | {"data": partial(self._object, holder)})
+        self._width, self._places = len(paths), {}
+        for place, (*branches, leaf) in enumerate(paths):
+            node = self._places
+            for branch in branches:
+                node = node.setdefault(branch, {})
+            node[leaf] = place
 
     def summary(self, text: str | None) -> tuple:
         is_json, document = self._document(text)
         flags = is_json, isinstance(document, dict), isinstance(_at(document, ["error"]), dict)
         return *flags, *(_at(document, path, str) for path in _QUOTED_PATHS.values())
 
-    def records(self, text: str | None, paths: Sequence[Sequence[str]]) -> Iterator[tuple]:
+    def records(self, text: str | None) -> Iterator[tuple]:
         is_json, document = self._document(text)
-        no_fields = [None] * len(paths)
+        no_fields = [None] * self._width
         for shape, array_path in _RECORD_ARRAYS.items():
-            if (starts := _at(document, array_path, array)) is not None:
+            if (records := _at(document, array_path, _Records)) is not None:
                 break
         else:
             yield "no_array" if is_json else "malformed", None, 0, text, *no_fields
             return
-        if not starts:
+        if not records:
             yield shape, 0, 0, None, *no_fields
-        for position, start in enumerate(starts, 1):
-            record, _ = self._value(text, start)
-            yield shape, len(starts), position, None, *[_text_at(record, path) for path in paths]
+        for position, fields in enumerate(records, 1):
+            yield shape, len(records), position, None, *marshal.loads(fields)
 
     def _document(self, text: str | None) -> tuple[bool, object]:
         """Whether a text is JSON, and if so its value."""
         text = text or ""
         try:
             value, end = self._body(text, _skip_space(text, 0))
-        except (ValueError, RecursionError):
+        except ValueError:
             return False, None
         return (True, value) if _skip_space(text, end) == len(text) else (False, None)
 
-    def _object(self, readers: Mapping[str, _Reader], text: str, at: int) -> tuple[object, int]:
+    def _value(self, text: str, at: int, depth: int = _USED_DEPTH) -> tuple[object, int]:
+        """Any value. Of one that is too deep to decode at once, only the outer objects are kept."""
+        try:
+            return self._decode(text, at)
+        except RecursionError:
+            if depth and text.startswith("{", at):
+                return self._object({}, text, at, depth - 1)
+            return [], self._end_of(text, at)
+
+    def _object(
+        self, readers: Mapping[str, _Reader], text: str, at: int, depth: int = _USED_DEPTH
+    ) -> tuple[object, int]:
         """Any value; if it is an object, some of its members have readers of their own."""
         if not text.startswith("{", at):
             return self._value(text, at)
-        members = {}
+        members, read_other = {}, partial(self._value, depth=depth)
 
         def read_member(start: int) -> int:
-            name, end = self._value(text, start)
-            if not isinstance(name, str):
-                _refuse(name)
-            members[name], end = readers.get(name, self._value)(text, _after(":", text, end))
+            name, start = self._member_name(text, start)
+            members[name], end = readers.get(name, read_other)(text, start)
             return end
 
         return members, _read_items(text, at, "}", read_member)
 
-    def _element_starts(self, text: str, at: int) -> tuple[object, int]:
-        """Any value; if it is an array, where each element starts. They are checked, not kept."""
+    def _record_array(self, text: str, at: int) -> tuple[object, int]:
+        """Any value; if it is an array, its `_Records`."""
         if not text.startswith("[", at):
             return self._value(text, at)
-        starts = array("q")
+        records = _Records()
 
-        def check_element(start: int) -> int:
-            starts.append(start)
-            return self._value(text, start)[1]
+        def read_record(start: int) -> int:
+            (record, end), fields = self._value(text, start), [None] * self._width
+            _pick(record, self._places, fields)
+            records.append(marshal.dumps(fields))
+            return end
 
-        return starts, _read_items(text, at, "]", check_element)
+        return records, _read_items(text, at, "]", read_record)
+
+    def _member_name(self, text: str, at: int) -> tuple[str, int]:
+        """A member's name, and where its value starts."""
+        if not text.startswith('"', at):
+            _refuse(text[at : at + 1])
+        name, end = self._decode(text, at)
+        return name, _after(":", text, end)
+
+    def _end_of(self, text: str, at: int) -> int:
+        """Check a value without recursion and without keeping it, and tell where it ends."""
+        unclosed = []
+        while True:
+            closer = _CLOSERS.get(text[at : at + 1])
+            at = _skip_space(text, at + 1 if closer else self._decode(text, at)[1])
+            if closer:
+                unclosed.append(closer)
+            if not closer or text.startswith(closer, at):
+                while unclosed and text.startswith(unclosed[-1], at):
+                    at = _after(unclosed.pop(), text, at)
+                if not unclosed:
+                    return at
+                at = _after(",", text, at)
+            if unclosed[-1] == "}":
+                _, at = self._member_name(text, at)
 
 
 def _as_arrow(rows: Sequence[tuple], row_type: pa.DataType) -> pa.Array:
@@ -200,6 +247,15 @@ def _at(value: object, path: Sequence[str], kinds: type | tuple[type, ...] = obj
     return value if isinstance(value, kinds) else None
 
 
-def _text_at(record: object, path: Sequence[str]) -> str | bytes | None:
-    scalar = _at(record, path, (str, bytes, bool))
-    return json.dumps(scalar) if isinstance(scalar, bool) else scalar
+def _pick(node: object, places: dict, fields: list) -> None:
+    """Put the scalars that a tree of member names leads to at the places that it ends in."""
+    if not isinstance(node, dict):
+        return
+    for name, place in places.items():
+        value = node.get(name)
+        if isinstance(place, dict):
+            _pick(value, place, fields)
+        elif isinstance(value, (str, bytes)):
+            fields[place] = value
+        elif isinstance(value, bool):
+            fields[place] = "true" if value else "false"
