@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, make a single search, or follow a feed."""
+"""The command line: list the jobs, run one, make a search, follow a feed or compact a store."""
 
 import argparse
 import inspect
@@ -13,7 +13,8 @@ from fleetdeed.operators.search_requests import PROPERTIES
 from fleetdeed.plans.catalog import JOBS
 from fleetdeed.session import build_session
 from fleetdeed.settings import HOME_DEALER, Settings, WritesDisabledError
-from fleetdeed.sources.registry_store import registry_store
+from fleetdeed.sources.lookup_table import lookup_store
+from fleetdeed.sources.registry_store import compact, registry_store
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import temporary_tables
 from fleetdeed.sources.snapshots import SnapshotStore
@@ -86,14 +87,19 @@ def _follow(args: argparse.Namespace) -> None:
     _start_stream(build_session(args.master), args).awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    snapshot = compact(SnapshotStore(build_session(args.master), args.store))
+    print(f"{args.store} is at version {snapshot.version}")
+
+
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     tables, settings, interval = Tables(spark, args.data), _settings(args), args.interval
     feeds = [read_feed(spark, f"{args.feed}/{table}", table) for table in STREAMS[args.stream]]
     store = SnapshotStore(spark, f"{args.output}/{args.stream}", args.keep_snapshots)
     match args.stream:
         case "lookups":
-            registry, master = tables.registry(), tables.master()
-            return lookups.follow_lookups(*feeds, store, registry, master, interval)
+            source = lookup_store(tables, args.output)
+            return lookups.follow_lookups(*feeds, store, source, interval)
         case "intake":
             return intake.follow_intake(*feeds, store, tables.master(), settings, interval)
         case "drift":
@@ -149,4 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--feed", required=True, help="where files arrive, in a folder per table")
     follow.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
     follow.add_argument("--keep-snapshots", type=int, help="remove this run's older snapshots")
+
+    compaction = actions.add_parser("compact", help="fold all patches of a store into its tables")
+    compaction.set_defaults(action=_compact)
+    compaction.add_argument("store", help="such as OUT/registry; no run may be writing to it")
+    compaction.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     return parser

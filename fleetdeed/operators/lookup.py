@@ -6,18 +6,21 @@ side of an outer join, so hits and misses are found separately.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.functions.records import report_fields
+from fleetdeed.functions.records import report_fields, visible_dcn
 from fleetdeed.functions.text import null_to_blank
+from fleetdeed.operators.history import ever_stored, live_records_then
 from fleetdeed.operators.joins import having_key, lacking_key, skew_join
 from fleetdeed.operators.key_lists import KEY_KINDS, LIST_KEY, keys_and_blanks
 from fleetdeed.operators.ordering import number_rows
-from fleetdeed.operators.records import details_of, live_records, shown_to
+from fleetdeed.operators.records import describe, details_of, live_records
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import RECORD_KEY
+from fleetdeed.sources.lookup_table import LookupTable
 from fleetdeed.sources.scratch import materialize
 
 # The notes on the row of a serial, and of a customer number, that matches nothing.
@@ -44,7 +47,7 @@ def look_up(
     by `ROW_ORDER`. It isn't masked, so drop it before a dealer sees the rows.
     """
     offered = _offered(registry.records, kinds)
-    return _sheet(keys, offered, registry.assets, master)
+    return _sheet(describe(_hits(keys, offered), registry.assets, master), _misses(keys, offered))
 
 
 def look_up_few(
@@ -52,7 +55,34 @@ def look_up_few(
 ) -> DataFrame:
     """`look_up` for keys that are few beside the registry, which is scanned but not shuffled."""
     offered = materialize(having_key(_offered(registry.records, kinds), _asked(keys), _PROBE))
-    return _sheet(keys, offered, *details_of(offered, registry.assets, master))
+    details = details_of(offered, registry.assets, master)
+    return _sheet(describe(_hits(keys, offered), *details), _misses(keys, offered))
+
+
+def look_up_stored(keys: DataFrame, table: LookupTable) -> DataFrame:
+    """`look_up` in the lookup table, of which only the keys' own part is read, and only once."""
+
+    def of_kind(kind: str) -> DataFrame:
+        found = table.under(kind, keys.where(F.col("key_kind") == kind))
+        return _probed(found, [kind])
+
+    found = reduce(DataFrame.union, map(of_kind, KEY_KINDS))
+    offered = materialize(having_key(found, _asked(keys), _PROBE))
+    return _sheet(_hits(keys, offered), _misses(keys, offered))
+
+
+def look_up_during(
+    keys: DataFrame, before: Registry, effects: DataFrame, master: MasterData
+) -> DataFrame:
+    """`look_up` between the commands of a run, whose effects have a `list_id` as well.
+
+    A list sees the registry as the commands with a lower list_id, and no others, left it.
+    """
+    probe = [*_PROBE, "list_id"]
+    known = _probed(ever_stored(before.records, effects), KEY_KINDS)
+    asked = materialize(skew_join(_asked(keys).select(probe).distinct(), known, _PROBE))
+    offered = materialize(live_records_then(asked, effects, before.assets, master, "list_id"))
+    return _sheet(_hits(keys, offered, probe), _misses(keys, offered, probe))
 
 
 def sheet_order(keys: DataFrame, records: DataFrame) -> DataFrame:
@@ -95,19 +125,18 @@ def _tally(keys: DataFrame, matched: DataFrame) -> DataFrame:
     )
 
 
-def _hits(keys: DataFrame, offered: DataFrame) -> DataFrame:
-    return skew_join(_asked(keys), offered, _PROBE).withColumn("note", F.lit(""))
+def _hits(keys: DataFrame, offered: DataFrame, probe: Sequence[str] = _PROBE) -> DataFrame:
+    return skew_join(_asked(keys), offered, probe).withColumn("note", F.lit(""))
 
 
-def _misses(keys: DataFrame, offered: DataFrame) -> DataFrame:
-    unmatched = lacking_key(_asked(keys), offered, _PROBE)
+def _misses(keys: DataFrame, offered: DataFrame, probe: Sequence[str] = _PROBE) -> DataFrame:
+    unmatched = lacking_key(_asked(keys), offered, probe)
     return unmatched.withColumn("note", empty_note(F.col("key_kind") == "dcn"))
 
 
-def _sheet(keys: DataFrame, offered: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
-    hits = _hits(keys, offered).withColumn("stored_dcn", F.col("dcn"))
-    shown = shown_to(F.col("party_number"), hits, assets, master)
-    rows = shown.unionByName(_misses(keys, offered), allowMissingColumns=True)
+def _sheet(hits: DataFrame, misses: DataFrame) -> DataFrame:
+    masked = {"stored_dcn": F.col("dcn"), "dcn": visible_dcn(F.col("party_number"))}
+    rows = hits.withColumns(masked).unionByName(misses, allowMissingColumns=True)
     return rows.select(*LIST_KEY, "ordinal", "query_key", *report_fields(), "note", "stored_dcn")
 
 
@@ -116,8 +145,12 @@ def _asked(keys: DataFrame) -> DataFrame:
 
 
 def _offered(records: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Each live record once for every kind of key that can ask for it."""
-    per_kind = live_records(records).withColumn("key_kind", F.explode(F.lit(list(kinds))))
+    return _probed(live_records(records), kinds)
+
+
+def _probed(records: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Each record once for every kind of key that can ask for it."""
+    per_kind = records.withColumn("key_kind", F.explode(F.lit(list(kinds))))
     key = F.when(F.col("key_kind") == "dcn", F.col("dcn")).otherwise(F.col("serial_number"))
     return _with_probe(per_kind, key, "dealer_code")
 

@@ -29,12 +29,18 @@ def accepted_upserts(effects: DataFrame) -> DataFrame:
     return effects.where((F.col("op") == "UPSERT") & (F.col("outcome") == "OK"))
 
 
-def record_changes(effects: DataFrame) -> DataFrame:
+def record_changes(effects: DataFrame, *carried: str) -> DataFrame:
     """One row per command and record that it wrote, with the names it supplied for that record."""
     exploded = effects.select("*", F.posexplode("changed_records").alias("place", "record"))
     is_target = (F.col("op") == "UPSERT") & (F.col("place") == 0)
     names = (F.when(is_target, F.col(name)).alias(name) for name in NAME_FIELDS)
-    return exploded.select("seq", "ts", *ASSET_KEY, "record.*", *names)
+    return exploded.select("seq", "ts", *carried, *ASSET_KEY, "record.*", *names)
+
+
+def asset_edits(effects: DataFrame) -> DataFrame:
+    """The accepted upserts, with null for the metadata that their dealers may not change."""
+    allowed = {name: F.when(F.col("may_edit_asset"), F.col(name)) for name in METADATA_FIELDS}
+    return accepted_upserts(effects).withColumns(allowed)
 
 
 def with_factory_values(assets: DataFrame) -> DataFrame:
@@ -61,9 +67,7 @@ def _overlay(stored: DataFrame, edits: DataFrame, key: list[str], fields: list[s
 
 
 def _merge_assets(assets: DataFrame, effects: DataFrame) -> DataFrame:
-    allowed = {name: F.when(F.col("may_edit_asset"), F.col(name)) for name in METADATA_FIELDS}
-    edits = accepted_upserts(effects).withColumns(allowed)
-    return with_factory_values(_overlay(assets, edits, ASSET_KEY, METADATA_FIELDS))
+    return with_factory_values(_overlay(assets, asset_edits(effects), ASSET_KEY, METADATA_FIELDS))
 
 
 def _closures(effects: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ and pending records and its open requests. All other records stay out of the rep
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -42,11 +41,11 @@ def working_set(registry: Registry, commands: DataFrame) -> Registry:
     )
 
 
-def materialized(working: Registry) -> Registry:
-    """A working set whose records and requests can be used often without another registry scan."""
-    writes = [partial(materialize, rows) for rows in (working.records, working.requests)]
-    records, requests = side_by_side(working.records.sparkSession, writes)
-    return replace(working, records=records, requests=requests)
+def materialized(registry: Registry) -> Registry:
+    """Part of a registry, written down so that it can be used often without another scan."""
+    tables = registry.assets, registry.records, registry.requests
+    writes = [partial(materialize, rows) for rows in tables]
+    return Registry(*side_by_side(registry.records.sparkSession, writes), registry.generation)
 
 
 def as_events(

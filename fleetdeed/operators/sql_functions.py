@@ -3,8 +3,9 @@
     SELECT * FROM lookup_serial('2AB12345', 'D007');
     SELECT * FROM lookup_dcn('0012345', 'D007');
 
-These give the report columns. For a whole table of machines, `search_ownership` gives each record's
-own columns, and views supply whichever details are wanted for the matches:
+These give the report columns, from the lookup table: the key becomes a filter on its one scan.
+For a whole table of machines, `search_ownership` gives each record's own columns, and views supply
+whichever details are wanted for the matches:
 
     SELECT f.unit, o.ccid, m.model, a.ccid_name
     FROM fleet f
@@ -17,6 +18,7 @@ columns become a join. Prefer an inner join to a left one: only then can Spark s
 very many records share.
 """
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fleetdeed.functions.records import RECORD_FIELDS
@@ -24,15 +26,39 @@ from fleetdeed.functions.text import INVISIBLE, SPACE_LIKE
 from fleetdeed.operators.records import live_records
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, METADATA_FIELDS
+from fleetdeed.sources.lookup_table import LookupTable
 
 REPORT_COLUMNS = ", ".join(f"coalesce({name}, '') AS {name}" for name in RECORD_FIELDS)
-
-# Details are narrowed by their keys' hashes modulo this, which bounds what is broadcast.
-_HASH_SLOTS = 1 << 20
-
-
-def register_lookups(registry: Registry, master: MasterData) -> None:
-    """Define the three functions and the views of details in the registry's session."""
+# Adds to rows of `search_ownership` all that `REPORT_COLUMNS` needs.
+DETAIL_JOINS = """
+    LEFT JOIN machine_details USING (make_code, serial_number)
+    LEFT JOIN account_details USING (account_key)
+    LEFT JOIN make_details USING (make_code)
+    LEFT JOIN dealer_details USING (dealer_code)"""
+
+_VISIBLE_DCN = "if(dealer_code = acting_dealer, dcn, '') AS dcn"
+
+
+def register_lookups(table: LookupTable) -> None:
+    """Define `lookup_serial` and `lookup_dcn` in the table's session, on its snapshot."""
+    table.records("serial").createOrReplaceTempView("records_by_serial")
+    table.records("dcn").createOrReplaceTempView("records_by_account")
+    shown = ", ".join(_VISIBLE_DCN if name == "dcn" else name for name in RECORD_FIELDS)
+    _define(
+        table.snapshot.spark,
+        "lookup_serial(asked_serial STRING, acting_dealer STRING)",
+        f"SELECT {shown} FROM records_by_serial WHERE serial_key = {_folded('asked_serial')}",
+    )
+    _define(
+        table.snapshot.spark,
+        "lookup_dcn(asked_dcn STRING, acting_dealer STRING)",
+        f"""SELECT {shown} FROM records_by_account
+            WHERE dcn_key = {_folded("asked_dcn")} AND dealer_code = acting_dealer""",
+    )
+
+
+def register_search(registry: Registry, master: MasterData) -> None:
+    """Define `search_ownership` and the views of details in the registry's session."""
     # Identifies an account without showing its customer number, which may be withheld.
     account_key = F.sha2(F.to_json(F.array(*ACCOUNT_KEY)), 256).alias("account_key")
     views = {
@@ -44,54 +70,22 @@ def register_lookups(registry: Registry, master: MasterData) -> None:
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-
-    by_serial = f"lower(serial_number) = {_folded('asked_serial')}"
-    by_make = f"coalesce(lower(make_code) = {_folded('asked_make')}, true)"
-    by_dcn = f"lower(dcn) = {_folded('asked_dcn')} AND dealer_code = acting_dealer"
-    functions = {
-        "lookup_serial(asked_serial STRING, acting_dealer STRING)": _report(by_serial),
-        "lookup_dcn(asked_dcn STRING, acting_dealer STRING)": _report(by_dcn),
-        "search_ownership(asked_serial STRING, asked_make STRING, acting_dealer STRING)": (
-            _matches(f"{by_serial} AND {by_make}")
-        ),
-    }
-    for signature, query in functions.items():
-        registry.records.sparkSession.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE READS SQL DATA "
-            f"RETURN {query}"
-        )
-
-
-def detail_joins(machines: str = "machine_details", accounts: str = "account_details") -> str:
-    """SQL that adds to rows of `search_ownership` all that `REPORT_COLUMNS` needs."""
-    return f"""
-        LEFT JOIN {machines} USING (make_code, serial_number)
-        LEFT JOIN {accounts} USING (account_key)
-        LEFT JOIN make_details USING (make_code)
-        LEFT JOIN dealer_details USING (dealer_code)"""
-
-
-def _matches(condition: str) -> str:
-    return f"""
-        SELECT serial_number, make_code, asset_name, dealer_code,
-               if(dealer_code = acting_dealer, dcn, '') AS dcn,
-               ccid, ownership_type, status, account_key
-        FROM searchable_records WHERE {condition}"""
-
-
-def _report(condition: str) -> str:
-    """The matches with their details, which are narrowed in their scans and not shuffled whole."""
-
-    def narrowed(view: str, key: str) -> str:
-        slot = f"pmod(hash({key}), {_HASH_SLOTS})"
-        slots = f"SELECT DISTINCT {slot} AS slot FROM searchable_records WHERE {condition}"
-        return f"""(
-            SELECT /*+ BROADCAST(wanted) */ *
-            FROM {view} SEMI JOIN ({slots}) wanted ON {slot} = slot)"""
-
-    machines = narrowed("machine_details", "make_code, serial_number")
-    joins = detail_joins(machines, narrowed("account_details", "account_key"))
-    return f"SELECT {REPORT_COLUMNS} FROM ({_matches(condition)}) {joins}"
+    _define(
+        registry.records.sparkSession,
+        "search_ownership(asked_serial STRING, asked_make STRING, acting_dealer STRING)",
+        f"""SELECT serial_number, make_code, asset_name, dealer_code, {_VISIBLE_DCN},
+                   ccid, ownership_type, status, account_key
+            FROM searchable_records
+            WHERE lower(serial_number) = {_folded("asked_serial")}
+              AND coalesce(lower(make_code) = {_folded("asked_make")}, true)""",
+    )
+
+
+def _define(spark: SparkSession, signature: str, query: str) -> None:
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE READS SQL DATA "
+        f"RETURN {query}"
+    )
 
 
 def _folded(argument: str) -> str:

@@ -1,18 +1,31 @@
-"""Sorting the worksheets of dealers' files into key lists and add/update sheets."""
+"""Sorting the worksheets of dealers' files into key lists and add/update sheets.
+
+A sender can state what a file is for, in an optional column `purpose`: "lookup" or "write".
+Choosing a `key_kind` states a lookup too, and a worksheet named `WRITE_SHEET` a write. Headers can
+show that a file is an add/update sheet, but never that it is meant to be written.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.functions.text import first_label
+from fleetdeed.functions.text import first_label, trimmed
 from fleetdeed.operators.joins import skew_join
-from fleetdeed.operators.key_lists import KEY_KINDS
-from fleetdeed.operators.sheets import HEADER_ALIASES, header_rows
-from fleetdeed.sources.uploads import Uploads
+from fleetdeed.operators.key_lists import KEY_KINDS, key_counts, lists_without_keys, read_keys
+from fleetdeed.operators.sheets import NO_SERIAL_COLUMN, bind_rows, header_rows
+from fleetdeed.schemas import METADATA_FIELDS, NAME_FIELDS, UPSERT_FIELDS
+from fleetdeed.sources.uploads import LOOKUP, WRITE, Uploads
 
 ADD_UPDATE, UNKNOWN = "add_update", "unknown"
+# The name, in any case, of the worksheet by which a workbook asks to be written.
+WRITE_SHEET = "Batch Add-Update"
 
-# A list often has one more known column beside its keys, such as a make. Two more make a sheet.
-_FEWEST_ADD_UPDATE_FIELDS = 3
+UNREADABLE_FILE, NO_KEY_COLUMN, BAD_PURPOSE = "UNREADABLE_FILE", "NO_KEY_COLUMN", "BAD_PURPOSE"
+_ADVICE = {
+    NO_SERIAL_COLUMN: "Row 1 of the add/update sheet has no header Serial or Serial Number.",
+    NO_KEY_COLUMN: "No column of serials or DCNs was chosen, and none has a header that says so.",
+    BAD_PURPOSE: f"The purpose must be '{LOOKUP}', or '{WRITE}' without a kind of key.",
+    "NO_KEYS": "The column of keys is empty.",
+}
 
 
 def filled_cells(rows: DataFrame) -> DataFrame:
@@ -32,41 +45,60 @@ def filled_cells(rows: DataFrame) -> DataFrame:
 
 
 def classify(uploads: Uploads) -> DataFrame:
-    """Each readable file with the `sheet_kind` of its active worksheet, and any `key_column`.
+    """Each readable file with its `sheet_kind`, and the `sheet_no` and any `key_column` to read.
 
-    A column that the sender chose makes it a list of the chosen kind. Otherwise row 1 decides: a
-    header for the serial and for two more fields make an add/update sheet. With fewer known headers
-    it is a list of serials or, failing that, of customer numbers. Anything else is `unknown`.
-    """
-    header = header_rows(uploads.rows.where("is_active")).select("file_id", "column_of")
-    columns = F.col("column_of")
-    headed = {"serial": columns.serial_number, "dcn": columns.dcn}
-    known_headers = F.size(F.array_compact(F.array(*(columns[name] for name in HEADER_ALIASES))))
-    is_wide = known_headers >= _FEWEST_ADD_UPDATE_FIELDS
+    The first of these that fits decides.
+
+    1. With a chosen `key_kind`, the active worksheet is such a list. Unless a column was chosen as
+       well, the keys are in that of the first cell that contains the kind's name.
+    2. Unless a lookup was stated, `WRITE_SHEET` is an add/update sheet. Without one, so is the
+       active worksheet if a write was stated, or if it has headers for the DCN, a make and a value.
+    3. The active worksheet is a list of what stands under its header for the serial, else the DCN.
 
+    A stated write `is_confirmed`. A file that can't be used is `unknown`, and `fault` says why.
+    """
     chosen = F.when(F.col("key_kind").isin(*KEY_KINDS), F.col("key_kind"))
-    by_headers = first_label(
+    purpose = F.lower(trimmed("purpose"))
+    stated = F.coalesce(
+        purpose, first_label({LOOKUP: chosen.isNotNull(), WRITE: F.isnotnull("named")})
+    )
+    active = F.col("active")
+    target = F.coalesce("named", active)
+
+    def binds(*fields: str) -> Column:
+        return F.coalesce(*(active.column_of[name] for name in fields)).isNotNull()
+
+    has_values = binds("ownership_type", *METADATA_FIELDS, *NAME_FIELDS)
+    looks_like_sheet = binds("dcn") & binds("make_code", "dealer_make_code") & has_values
+    is_sheet = F.coalesce(stated == WRITE, looks_like_sheet)
+    headed = first_label({"serial": binds("serial_number"), "dcn": binds("dcn")})
+    key_column = (
+        F.when(chosen.isNull(), F.coalesce(active.column_of.serial_number, active.column_of.dcn))
+        .when(F.isnull("key_column"), F.col("heading.column_no"))
+        .when(F.col("key_column") > 0, F.col("key_column"))
+    )
+    fault = first_label(
         {
-            ADD_UPDATE: is_wide & headed["serial"].isNotNull(),
-            UNKNOWN: is_wide,
-            **{kind: column.isNotNull() for kind, column in headed.items()},
+            BAD_PURPOSE: (purpose != LOOKUP) & ((purpose != WRITE) | chosen.isNotNull()),
+            NO_SERIAL_COLUMN: is_sheet & target.column_of.serial_number.isNull(),
+            NO_KEY_COLUMN: ~is_sheet & key_column.isNull(),
         }
     )
-    kind = F.coalesce(chosen, by_headers)
-    key_column = F.coalesce(
-        F.when(chosen.isNotNull() & (F.col("key_column") > 0), F.col("key_column")),
-        *(F.when(kind == name, column) for name, column in headed.items()),
-    )
-    is_usable = (kind == ADD_UPDATE) | key_column.isNotNull()
+    kind = F.when(fault.isNotNull(), UNKNOWN).when(is_sheet, ADD_UPDATE)
+    unplaced = uploads.files.where(chosen.isNotNull() & F.isnull("key_column"))
     return (
         uploads.files.join(uploads.unreadable, "file_id", "left_anti")
-        .join(header, "file_id", "left")
+        .join(_leading_sheets(uploads), "file_id", "left")
+        .join(_headings(uploads, unplaced), "file_id", "left")
         .select(
             "file_id",
             "dealer_code",
             "file_name",
-            F.when(is_usable, kind).otherwise(UNKNOWN).alias("sheet_kind"),
-            key_column.alias("key_column"),
+            F.coalesce(kind, chosen, headed).alias("sheet_kind"),
+            F.when(is_sheet, target.sheet_no).otherwise(active.sheet_no).alias("sheet_no"),
+            F.when(kind.isNull(), key_column).alias("key_column"),
+            (fault.isNull() & stated.eqNullSafe(WRITE)).alias("is_confirmed"),
+            fault.alias("fault"),
         )
     )
 
@@ -76,10 +108,8 @@ def key_cells(uploads: Uploads, kinds: DataFrame) -> DataFrame:
 
     An error cell is blank. Every list also has a blank cell at 0, so that an empty one is noticed.
     """
-    lists = kinds.where(F.col("sheet_kind").isin(*KEY_KINDS))
-    cells = _active_rows(uploads, lists).unionByName(lists, allowMissingColumns=True)
-    return cells.select(
-        F.zeroifnull("row_no").cast("bigint").alias("ordinal"),
+    return _chosen_rows(uploads, kinds.where(F.col("sheet_kind").isin(*KEY_KINDS))).select(
+        F.col("row_no").cast("bigint").alias("ordinal"),
         F.col("file_id").alias("list_id"),
         F.col("sheet_kind").alias("key_kind"),
         F.col("dealer_code").alias("party_number"),
@@ -90,29 +120,68 @@ def key_cells(uploads: Uploads, kinds: DataFrame) -> DataFrame:
 def add_update_rows(uploads: Uploads, kinds: DataFrame, show_errors: bool = False) -> DataFrame:
     """The add/update sheets as sheet rows. An error cell is blank, unless its code is to show."""
     cells = F.col("cells") if show_errors else _without_errors()
-    return _active_rows(uploads, kinds.where(F.col("sheet_kind") == ADD_UPDATE)).select(
-        F.col("file_id").alias("sheet_id"), "row_no", "dealer_code", cells.alias("cells")
+    return (
+        _chosen_rows(uploads, kinds.where(F.col("sheet_kind") == ADD_UPDATE))
+        .where(F.col("row_no") > 0)
+        .select(F.col("file_id").alias("sheet_id"), "row_no", "dealer_code", cells.alias("cells"))
+    )
+
+
+def keys_and_upserts(uploads: Uploads, kinds: DataFrame) -> DataFrame:
+    """What the usable files hold: a row for each key, as `query_key`, and for each add/update."""
+    keys = read_keys(key_cells(uploads, kinds))
+    keys = keys.selectExpr("list_id AS sheet_id", "int(ordinal) AS row_no", "query_key")
+    upserts = bind_rows(add_update_rows(uploads, kinds)).drop("dealer_code")
+    rows = upserts.unionByName(keys, allowMissingColumns=True)
+    return skew_join(rows.withColumnRenamed("sheet_id", "file_id"), kinds, ["file_id"]).select(
+        "file_id", "row_no", "sheet_no", "sheet_kind", "dealer_code", "query_key", *UPSERT_FIELDS
     )
 
 
 def problems(uploads: Uploads, kinds: DataFrame | None = None) -> DataFrame:
-    """What senders need to know: unreadable files, error cells, and files of no known kind."""
+    """What senders need to know: unreadable files, error cells, and why a file can't be used."""
     place = F.format_string("sheet %d, row %d, column %d", "sheet_no", "row_no", "column_no")
     faulty_rows = uploads.rows.where(F.size("error_columns") > 0)
     errors = filled_cells(faulty_rows).dropna(subset="cell_error")
-    found = uploads.unreadable.select("file_id", F.lit("UNREADABLE_FILE"), "damage").union(
+    found = uploads.unreadable.select("file_id", F.lit(UNREADABLE_FILE), "damage").union(
         errors.select("file_id", F.lit("ERROR_CELL"), F.concat_ws(" at ", "cell_error", place))
     )
     if kinds is not None:
-        unknown = kinds.where(F.col("sheet_kind") == UNKNOWN)
-        advice = "No column was chosen, and row 1 has no header for the serial or the DCN."
-        found = found.union(unknown.select("file_id", F.lit("UNKNOWN_FILE"), F.lit(advice)))
+        empty = lists_without_keys(key_counts(key_cells(uploads, kinds))).drop("key_kind")
+        unusable = kinds.select("file_id", "fault").dropna().union(empty)
+        advice = first_label({text: F.col("fault") == code for code, text in _ADVICE.items()})
+        found = found.union(unusable.withColumn("advice", advice))
     senders = uploads.files.select("file_id", "dealer_code", "file_name")
     return senders.join(found.toDF("file_id", "error_code", "detail"), "file_id")
 
 
-def _active_rows(uploads: Uploads, kinds: DataFrame) -> DataFrame:
-    return skew_join(uploads.rows.where("is_active"), kinds, ["file_id"])
+def _leading_sheets(uploads: Uploads) -> DataFrame:
+    """Per file, the number and headers of the `active` worksheet and the one `named` to write."""
+    marked = {"active": F.col("is_active"), "named": F.lower("sheet_name") == WRITE_SHEET.lower()}
+    rows = uploads.rows.where(marked["active"] | marked["named"])
+    headers = header_rows(rows.withColumn("cells", _without_errors()))
+    sheet = F.struct("sheet_no", "column_of")
+    return (
+        rows.where(F.col("row_no") == 0)
+        .join(headers.select("file_id", "sheet_no", "column_of"), ["file_id", "sheet_no"], "left")
+        .groupBy("file_id")
+        .agg(*(F.min(F.when(holds, sheet)).alias(name) for name, holds in marked.items()))
+    )
+
+
+def _headings(uploads: Uploads, files: DataFrame) -> DataFrame:
+    """For some files, the `heading`: the first active cell that contains their kind of key."""
+    active = uploads.rows.where("is_active")
+    cells = filled_cells(skew_join(active, files.select("file_id", "key_kind"), ["file_id"]))
+    return (
+        cells.where(F.lower("cell_text").contains(F.col("key_kind")))
+        .groupBy("file_id")
+        .agg(F.min(F.struct("row_no", "column_no")).alias("heading"))
+    )
+
+
+def _chosen_rows(uploads: Uploads, kinds: DataFrame) -> DataFrame:
+    return skew_join(uploads.rows, kinds, ["file_id", "sheet_no"])
 
 
 def _without_errors() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import RECORD_FIELDS
 from fleetdeed.operators import key_lists, lookup, matching, sketches
 from fleetdeed.registry import MasterData, Registry
+from fleetdeed.sources.lookup_table import LookupTable, kept_lookup_table
 from fleetdeed.sources.results import ResultFolder, side_by_side
 from fleetdeed.sources.scratch import materialize, materialize_with
 from fleetdeed.sources.tables import Tables
@@ -37,12 +38,21 @@ SHEET_HEADERS = [
 
 
 def result_rows(
-    cells: DataFrame, kinds: Sequence[str], registry: Registry, master: MasterData
+    cells: DataFrame,
+    kinds: Sequence[str],
+    registry: Registry,
+    master: MasterData,
+    table: LookupTable | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of `lookup.look_up` for some lists, materialised but unsorted, and their tally."""
+    """The rows of `lookup.look_up` for some lists, materialised but unsorted, and their tally.
+
+    If the registry has a lookup `table`, only that is read.
+    """
     cleaned, totals = materialize_with(key_lists.keys_and_blanks(cells), keys=F.count("query_key"))
     look_up = lookup.look_up_few if registry.dwarfs(totals["keys"]) else lookup.look_up
-    rows = materialize(look_up(cleaned.dropna(subset="query_key"), registry, master, kinds))
+    keys = cleaned.dropna(subset="query_key")
+    found = lookup.look_up_stored(keys, table) if table else look_up(keys, registry, master, kinds)
+    rows = materialize(found)
     return rows, lookup.sheet_tally(cleaned, rows)
 
 
@@ -57,13 +67,14 @@ def run_lookup(
     registry: Registry,
     master: MasterData,
     output_dir: str | None = None,
+    table: LookupTable | None = None,
 ) -> DataFrame:
     """Look up the lists of one kind, "serial" or "dcn", and return the stored result.
 
     Stores the result in key order, a tally per list, and an error for each list without keys.
     """
     cells, results = _of_kind(cells, kind), ResultFolder(cells.sparkSession, output_dir)
-    rows, tally = result_rows(cells, [kind], registry, master)
+    rows, tally = result_rows(cells, [kind], registry, master, table)
     store_sheet = partial(results.store, SHEET_NAMES[kind], _sorted_sheet(rows))
     sheet, _ = side_by_side(results.spark, [store_sheet, partial(store_tally, results, tally)])
     return sheet
@@ -73,18 +84,14 @@ def batch_lookup_serial(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Who holds each machine in the pasted lists of serials, at any dealer."""
-    tables = Tables(spark, data_dir)
-    cells = tables["lookup_keys"]
-    return run_lookup(cells, "serial", tables.registry(), tables.master(), output_dir)
+    return _run(Tables(spark, data_dir), "serial", output_dir)
 
 
 def batch_lookup_dcn(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """All machines of each customer number in the pasted lists, at the asking dealer."""
-    tables = Tables(spark, data_dir)
-    cells = tables["lookup_keys"]
-    return run_lookup(cells, "dcn", tables.registry(), tables.master(), output_dir)
+    return _run(Tables(spark, data_dir), "dcn", output_dir)
 
 
 def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +184,11 @@ def serial_prefilter(
     return sketches.screen_keys(_serial_keys(tables).select("ordinal", "query_key"), stored)
 
 
+def _run(tables: Tables, kind: str, output_dir: str | None) -> DataFrame:
+    registry, master, table = tables.registry(), tables.master(), kept_lookup_table(tables)
+    return run_lookup(tables["lookup_keys"], kind, registry, master, output_dir, table)
+
+
 def _of_kind(cells: DataFrame, kind: str) -> DataFrame:
     if kind not in key_lists.KEY_KINDS:
         raise ValueError(f"The kind of key must be one of {key_lists.KEY_KINDS}, not {kind!r}")

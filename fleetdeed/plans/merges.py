@@ -5,48 +5,45 @@ enable them by default, as they leave that folder alone and write a new registry
 """
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdeed.operators.commands import normalize, of_kind
 from fleetdeed.operators.merge import reports
-from fleetdeed.operators.merge.replay import (
-    profiled,
-    replay,
-    replay_and_merge,
-    replay_as_patch,
-    retry_until_stable,
-)
+from fleetdeed.operators.merge.replay import profiled, replay, replay_as_patch, retry_until_stable
 from fleetdeed.operators.ordering import consecutive_ranges
 from fleetdeed.operators.owners import record_counts
 from fleetdeed.operators.validation import admitted, quarantine, screen, valid_only, validate
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
-from fleetdeed.sources.registry_store import (
-    commit_registry,
-    continued_registry,
-    registry_store,
-    stored_registry,
-)
-from fleetdeed.sources.results import ResultFolder
+from fleetdeed.sources import lookup_table
+from fleetdeed.sources.lookup_table import LookupTable
+from fleetdeed.sources.registry_store import registry_store, stored_registry
+from fleetdeed.sources.results import ResultFolder, side_by_side
 from fleetdeed.sources.scratch import materialize
-from fleetdeed.sources.snapshots import Replace
+from fleetdeed.sources.snapshots import Replace, Snapshot
 from fleetdeed.sources.tables import Tables
 from fleetdeed.streaming.feeds import new_arrivals
 from fleetdeed.streaming.outcome_log import log_entries, logged_outcomes, refuse_overtaken
-from fleetdeed.streaming.registry_feed import load_increment, seed
+from fleetdeed.streaming.registry_feed import commit_patch, load_increment, replay_stored, seed
 
 
 @dataclass(frozen=True)
 class CommandRun:
-    """What a run left: the registry, every command's outcome, and the valid ones' effects."""
+    """What a run left: a snapshot or the given registry, each outcome, and the valid effects."""
 
-    registry: Registry
+    state: Snapshot | Registry
     outcomes: DataFrame
     effects: DataFrame
 
+    @cached_property
+    def registry(self) -> Registry:
+        """The registry after the run."""
+        return self.state if isinstance(self.state, Registry) else stored_registry(self.state)
+
 
 def run_commands(
     raw_commands: DataFrame,
@@ -57,11 +54,12 @@ def run_commands(
 ) -> CommandRun:
     """Apply a feed in seq order. A failed command neither stops nor undoes the others.
 
-    The new registry is committed as one snapshot, with the run's `tally` and its additions to the
-    logs `outcomes` and `quarantine`. With writes off, these three are stored without a snapshot.
+    The changes are committed as one snapshot, with the run's `tally` and its additions to the logs
+    `outcomes` and `quarantine`. With writes off, these three are stored without a snapshot.
 
-    If the output folder holds a registry already, the run continues from that, as a stream would. A
-    seq that is in its log is not applied again, and keeps the outcome that it had.
+    The first run on an output folder stores the given registry there, in buckets. Every run then
+    reads and writes only the rows of its own machines, and later ones continue where it left off,
+    as a stream would. A seq that is in the log is not applied again, and keeps its outcome.
     """
     results = ResultFolder(raw_commands.sparkSession, output_dir)
     if not settings.writes_enabled:
@@ -72,18 +70,18 @@ def run_commands(
     is_first = "outcomes" not in parent
     fresh = raw_commands if is_first else new_arrivals(raw_commands, "seq", parent, "outcomes").rows
     checked = validate(normalize(fresh, settings), master)
-    checked, profile = profiled(refuse_overtaken(checked, fresh, parent))
-    registry = continued_registry(parent, registry)
-    effects, merged = replay_and_merge(registry, valid_only(checked), settings, profile)
+    check = partial(profiled, refuse_overtaken(checked, fresh, parent))
+    parent, (checked, profile) = side_by_side(store.spark, [partial(seed, store, registry), check])
+    effects, patch = replay_stored(parent, valid_only(checked), settings, profile)
 
     logs = log_entries(fresh, checked, effects)
     tally = Replace(logs["outcomes"].rows.agg(*reports.outcome_counts()))
     marks = {profile.highest_seq, parent.progress.get("high_water")} - {None}
-    snapshot = commit_registry(
-        store, parent, merged, logs | {"tally": tally}, high_water=max(marks, default=None)
+    snapshot = commit_patch(
+        store, parent, patch, master, logs | {"tally": tally}, high_water=max(marks, default=None)
     )
     outcomes = logged_outcomes(snapshot, None if is_first else raw_commands)
-    return CommandRun(stored_registry(snapshot), outcomes, effects)
+    return CommandRun(snapshot, outcomes, effects)
 
 
 def apply_commands(
@@ -174,13 +172,44 @@ def load_in_increments(
 
     Run again on the same output folder, it skips what was committed and continues from there.
     """
+    loaded = _load_ranges(Tables(spark, data_dir), output_dir, settings, increments)
+    return record_counts(loaded["records"])
+
+
+def refresh_lookup_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = WRITING,
+    increments: int = 3,
+) -> DataFrame:
+    """Store the live records as a lookup table, and keep it current through the feed's ranges.
+
+    Returns the table as read back at the end. With the data folder as the output folder, the single
+    lookups and the lookup stream use it from then on.
+    """
+    tables = Tables(spark, data_dir)
+    loaded = _load_ranges(tables, output_dir, settings, increments, with_lookups=True)
+    return LookupTable(loaded).records()
+
+
+def rebuild_lookup_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the stored lookup table anew, as is due when makes, dealers or customers are renamed.
+
+    No command is applied. Returns how many live records, machines and accounts each dealer has.
+    """
     tables = Tables(spark, data_dir)
     store = registry_store(spark, ResultFolder(spark, output_dir).path)
-    settings.require_writes()
-    seed(store, tables.registry())
-    for commands in consecutive_ranges(tables["commands"], "seq", increments):
-        load_increment(store, commands, tables.master(), settings)
-    return record_counts(store.latest()["records"])
+    parent = seed(store, tables.registry())
+    rebuilt = store.commit(parent, lookup_table.built(stored_registry(parent), tables.master()))
+    by_dealer = LookupTable(rebuilt).records("dcn").groupBy("dealer_code", "dealer_name")
+    return by_dealer.agg(
+        F.count("*").alias("live_records"),
+        F.count_distinct(*ASSET_KEY).alias("machines"),
+        F.count_distinct("dcn").alias("accounts"),
+    )
 
 
 def registry_change_feed(
@@ -244,6 +273,22 @@ def _run(
     return run_commands(feed, tables.registry(), tables.master(), output_dir, settings)
 
 
+def _load_ranges(
+    tables: Tables,
+    output_dir: str | None,
+    settings: Settings,
+    increments: int,
+    with_lookups: bool = False,
+) -> Snapshot:
+    settings.require_writes()
+    store = registry_store(tables.spark, ResultFolder(tables.spark, output_dir).path)
+    master = tables.master()
+    seed(store, tables.registry(), lookups_from=master if with_lookups else None)
+    for commands in consecutive_ranges(tables["commands"], "seq", increments):
+        load_increment(store, commands, master, settings)
+    return store.latest()
+
+
 def _valid_commands(tables: Tables, settings: Settings) -> DataFrame:
     checked = validate(normalize(tables["commands"], settings), tables.master())
     return materialize(valid_only(checked))

@@ -7,10 +7,16 @@ from fleetdeed.functions.records import PUBLISHED_PATHS, RECORD_FIELDS, flattene
 from fleetdeed.operators import search, summaries
 from fleetdeed.operators.records import published_records, shown_to
 from fleetdeed.operators.search_requests import read_requests, serial_and_dcn_only
-from fleetdeed.operators.sql_functions import REPORT_COLUMNS, detail_joins, register_lookups
+from fleetdeed.operators.sql_functions import (
+    DETAIL_JOINS,
+    REPORT_COLUMNS,
+    register_lookups,
+    register_search,
+)
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import HOME_DEALER, READ_ONLY, Settings
+from fleetdeed.sources.lookup_table import LookupTable, lookup_store
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.tables import Tables
@@ -129,25 +135,40 @@ def assemble_records(
 
 
 def lookup_serial(
-    spark: SparkSession, data_dir: str, serial: str = EXAMPLE_SERIAL, dealer: str = HOME_DEALER
+    spark: SparkSession,
+    data_dir: str,
+    serial: str = EXAMPLE_SERIAL,
+    dealer: str = HOME_DEALER,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The records of one serial, through the SQL table function of the same name."""
-    _register(Tables(spark, data_dir))
+    """The records of one serial, through the SQL table function of the same name.
+
+    It reads a few pages of the lookup table. If the data folder keeps none, the first lookup builds
+    one in the output folder, and later ones use that.
+    """
+    register_lookups(LookupTable(lookup_store(Tables(spark, data_dir), output_dir).latest()))
     return spark.sql("SELECT * FROM lookup_serial(?, ?)", [serial, dealer])
 
 
 def lookup_dcn(
-    spark: SparkSession, data_dir: str, dcn: str = EXAMPLE_DCN, dealer: str = HOME_DEALER
+    spark: SparkSession,
+    data_dir: str,
+    dcn: str = EXAMPLE_DCN,
+    dealer: str = HOME_DEALER,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The records of one customer number, through the SQL table function of the same name."""
-    _register(Tables(spark, data_dir))
+    """The records of one customer number, through the SQL table function of the same name.
+
+    It reads that account's rows of the same lookup table as `lookup_serial`.
+    """
+    register_lookups(LookupTable(lookup_store(Tables(spark, data_dir), output_dir).latest()))
     return spark.sql("SELECT * FROM lookup_dcn(?, ?)", [dcn, dealer])
 
 
 def sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal entry joined, in SQL, to what its dealer finds by searching for the machine."""
     tables = Tables(spark, data_dir)
-    _register(tables)
+    register_search(tables.registry(), tables.master())
     entries = tables["dealer_ledger"].select("entry_id", *ASSET_KEY, "dealer_code").distinct()
     return spark.sql(
         f"""
@@ -157,7 +178,7 @@ def sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
             JOIN LATERAL
                 search_ownership(entry.serial_number, entry.make_code, entry.dealer_code) found
         )
-        SELECT entry_id, true AS is_found, {REPORT_COLUMNS} FROM hits {detail_joins()}
+        SELECT entry_id, true AS is_found, {REPORT_COLUMNS} FROM hits {DETAIL_JOINS}
         UNION ALL
         SELECT entry_id, false, {", ".join(["''"] * len(RECORD_FIELDS))}
         FROM {{entries}} ANTI JOIN (SELECT DISTINCT entry_id FROM hits) USING (entry_id)
@@ -166,10 +187,6 @@ def sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _register(tables: Tables) -> None:
-    register_lookups(tables.registry(), tables.master())
-
-
 def _searches_of_form(
     tables: Tables, form: str, output_dir: str | None, settings: Settings
 ) -> DataFrame:

@@ -1,19 +1,14 @@
 """Jobs on dealers' add/update sheets, from a table of cells or a folder of CSV files."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdeed.operators import sheets
 from fleetdeed.operators.joins import replace_rows
-from fleetdeed.operators.merge.replay import (
-    Profile,
-    profiled,
-    replay,
-    replay_and_merge,
-    replay_as_patch,
-)
+from fleetdeed.operators.merge.replay import Profile, profiled, replay
 from fleetdeed.operators.merge.reports import outcomes
 from fleetdeed.operators.ordering import number_rows, sequenced
 from fleetdeed.operators.sheets import ROW_KEY
@@ -22,16 +17,19 @@ from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import UPSERT_FIELDS
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
 from fleetdeed.sources.csv_sheets import read_csv_sheets
-from fleetdeed.sources.registry_store import (
-    commit_patch,
-    commit_registry,
-    continued_registry,
-    registry_store,
-    stored_registry,
-)
+from fleetdeed.sources.registry_store import registry_store
 from fleetdeed.sources.results import ResultFolder, side_by_side
-from fleetdeed.sources.snapshots import Replace
+from fleetdeed.sources.snapshots import Replace, Snapshot
 from fleetdeed.sources.tables import Tables
+from fleetdeed.streaming.registry_feed import commit_patch, replay_stored, seed
+
+
+class SheetRun(NamedTuple):
+    """Each row's result, the effects of the admitted rows, and the snapshot before them."""
+
+    results: DataFrame
+    effects: DataFrame
+    parent: Snapshot
 
 
 def apply_sheets(
@@ -40,21 +38,23 @@ def apply_sheets(
     master: MasterData,
     output_dir: str,
     settings: Settings = READ_ONLY,
-) -> DataFrame:
-    """Apply all sheets' rows in sheet and row order, and return each row's result.
+) -> SheetRun:
+    """Apply all sheets' rows in sheet and row order.
 
-    If the settings enable writes, the new registry is committed together with the `results`. If the
-    output folder holds a registry already, the run continues from that.
+    If the settings enable writes, the changes are committed together with the `results`: to the
+    registry in the output folder, which the first run there stores from the given one.
     """
     store = registry_store(sheet_rows.sparkSession, output_dir)
-    parent = store.latest()
-    checked, profile = _checked(sheets.bind_rows(sheet_rows), master, settings)
-    registry = continued_registry(parent, registry)
-    effects, merged = replay_and_merge(registry, admitted(checked, settings), settings, profile)
-    results = _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
+    check = partial(_checked, sheets.bind_rows(sheet_rows), master, settings)
     if not settings.writes_enabled:
-        return results
-    return commit_registry(store, parent, merged, {"results": Replace(results)})["results"]
+        checked, profile = check()
+        effects = replay(registry, admitted(checked, settings), settings, profile)
+        return SheetRun(_first_results(checked, effects), effects, store.latest())
+
+    parent, (checked, profile) = side_by_side(store.spark, [partial(seed, store, registry), check])
+    effects, patch = replay_stored(parent, admitted(checked, settings), settings, profile)
+    results = {"results": Replace(_first_results(checked, effects))}
+    return SheetRun(commit_patch(store, parent, patch, master, results)["results"], effects, parent)
 
 
 def run_sheets(
@@ -66,7 +66,7 @@ def run_sheets(
 ) -> DataFrame:
     """`apply_sheets`, which also stores the sheets with their results, a tally and any errors."""
     folder = ResultFolder(sheet_rows.sparkSession, output_dir)
-    results = apply_sheets(sheet_rows, registry, master, folder.path, settings)
+    results = apply_sheets(sheet_rows, registry, master, folder.path, settings).results
     _hand_back(folder, sheet_rows, results)
     return results
 
@@ -78,15 +78,18 @@ def rerun_sheets(
     folder = ResultFolder(sheet_rows.sparkSession, output_dir)
     store = registry_store(folder.spark, folder.path)
     parent = store.latest()
-    registry, earlier = stored_registry(parent), parent["results"]
+    if "results" not in parent:
+        raise FileNotFoundError(f"No sheets have been run in {output_dir}")
+    earlier = parent["results"]
 
     failed = earlier.where(F.col("outcome") == "FAILED").select(*ROW_KEY, "first_outcome")
     failed_rows = sheets.bind_rows(sheet_rows).join(failed, ROW_KEY)
     checked, profile = _checked(failed_rows, master, settings)
-    effects, patch = replay_as_patch(registry, admitted(checked, settings), settings, profile)
+    effects, patch = replay_stored(parent, admitted(checked, settings), settings, profile)
     results = replace_rows(earlier, _results(checked, effects, "first_outcome"), ROW_KEY)
     if settings.writes_enabled:
-        results = commit_patch(store, parent, patch, {"results": Replace(results)})["results"]
+        committed = commit_patch(store, parent, patch, master, {"results": Replace(results)})
+        results = committed["results"]
     _hand_back(folder, sheet_rows, results)
     return results
 
@@ -159,6 +162,10 @@ def _results(checked: DataFrame, effects: DataFrame, *carried: str) -> DataFrame
     return outcomes(checked, effects, *ROW_KEY, *carried).withColumn("result", sheets.result_text())
 
 
+def _first_results(checked: DataFrame, effects: DataFrame) -> DataFrame:
+    return _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
+
+
 def _hand_back(folder: ResultFolder, sheet_rows: DataFrame, results: DataFrame) -> None:
     def store_tally() -> None:
         tally = folder.store("Sheet Tally", sheets.tally(sheet_rows, results))

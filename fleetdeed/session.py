@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from fleetdeed.sources.bucketed import FEW_KEYS
+
 RECOMMENDED = {
     # Hot join keys are split at run time, and join strategies follow measured sizes.
     "spark.sql.adaptive.enabled": "true",
@@ -11,6 +13,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Longer lists of keys are checked only against their range, which skips no pages.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(FEW_KEYS),
     # A merge has more generated stages than the default cache holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building wide plans.

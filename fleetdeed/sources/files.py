@@ -18,6 +18,10 @@ class Folder:
         """The folder's full address, for tools that don't know the cluster's defaults."""
         return self._fs.makeQualified(self._root).toUri().toString()
 
+    def full_path(self) -> str:
+        """The same address as Spark's catalog takes it, without percent escapes."""
+        return self._fs.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))
@@ -26,9 +30,14 @@ class Folder:
         """The names of the files and folders inside."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._root)]
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._fs.getContentSummary(self._root).getLength()
+    def size(self, name: str) -> int:
+        """The bytes in a file inside, or in all files under a folder inside."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def modified(self, name: str) -> int:
+        """When a file inside was last written; for a folder, the newest thing directly in it."""
+        entries = self._fs.listStatus(self._child(name))
+        return max((entry.getModificationTime() for entry in entries), default=0)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

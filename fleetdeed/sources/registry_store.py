@@ -1,19 +1,17 @@
 """Keeping a registry in a snapshot store."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetdeed.registry import Registry
 from fleetdeed.schemas import ASSET_KEY, RECORD_KEY, REQUEST_KEY
-from fleetdeed.sources.snapshots import Change, Replace, Snapshot, SnapshotStore, Upsert
+from fleetdeed.sources.bucketed import Keys
+from fleetdeed.sources.scratch import input_bytes
+from fleetdeed.sources.snapshots import Replace, Snapshot, SnapshotStore, Upsert
 
 # All that concerns one machine is stored in the same bucket of each table.
 BY_MACHINE = "serial_number"
 
 _KEYS = {"assets": ASSET_KEY, "records": RECORD_KEY, "requests": [*ASSET_KEY, *REQUEST_KEY]}
-# These describe one state of the registry, so a commit that doesn't renew them leaves them out.
-_OUTDATED = dict.fromkeys(("inbox", "tally"))
 
 
 def registry_store(spark: SparkSession, folder: str, keep: int | None = None) -> SnapshotStore:
@@ -22,39 +20,36 @@ def registry_store(spark: SparkSession, folder: str, keep: int | None = None) ->
 
 
 def stored_registry(snapshot: Snapshot, near: DataFrame | None = None) -> Registry:
-    """The registry as of a snapshot, or just the buckets that hold the machines of some rows."""
+    """The registry as of a snapshot, or just what it holds under the serials of some rows."""
     if "records" not in snapshot:
         raise FileNotFoundError(f"No registry has been committed to {snapshot.root}")
-    tables = (snapshot[table] if near is None else snapshot.near(table, near) for table in _KEYS)
+    serials = None if near is None else Keys(near, BY_MACHINE)
+    tables = (snapshot.near(table, serials) if serials else snapshot[table] for table in _KEYS)
     return Registry(*tables, snapshot.progress["generation"])
 
 
-def continued_registry(snapshot: Snapshot, initial: Registry) -> Registry:
-    """What a run starts from: the stored registry, so that no earlier change is lost, if any."""
-    return stored_registry(snapshot) if snapshot.version else initial
-
-
-def commit_registry(
-    store: SnapshotStore,
-    parent: Snapshot,
-    registry: Registry,
-    alongside: Mapping[str, Change],
-    **progress: int | None,
-) -> Snapshot:
-    """Store a whole registry as the next snapshot, together with other tables' changes."""
-    changes = {table: Replace(getattr(registry, table)) for table in _KEYS}
-    progress["generation"] = registry.generation
-    return store.commit(parent, {**_OUTDATED, **changes, **alongside}, **progress)
-
-
-def commit_patch(
-    store: SnapshotStore,
-    parent: Snapshot,
-    patch: Registry,
-    alongside: Mapping[str, Change],
-    **progress: int | None,
-) -> Snapshot:
-    """Store just some rows of the registry, which replace or join those of the parent."""
-    changes = {name: Upsert(getattr(patch, name), key, BY_MACHINE) for name, key in _KEYS.items()}
-    progress["generation"] = patch.generation
-    return store.commit(parent, {**_OUTDATED, **changes, **alongside}, **progress)
+def as_tables(registry: Registry) -> dict[str, Replace]:
+    """The changes that store a whole registry, with the same buckets for all three tables."""
+    size = input_bytes(registry.records)
+    return {
+        name: Replace(getattr(registry, name), key, BY_MACHINE, size) for name, key in _KEYS.items()
+    }
+
+
+def as_patches(patch: Registry) -> dict[str, Upsert]:
+    """The changes by which some rows of a registry replace or join the stored ones."""
+    return {name: Upsert(getattr(patch, name), key, BY_MACHINE) for name, key in _KEYS.items()}
+
+
+def compact(store: SnapshotStore) -> Snapshot:
+    """Write every table with a key anew, with its patches folded in and buckets to suit its size.
+
+    Commits do that only slice by slice. After a run that changed much of the registry, doing it at
+    once spares the reports on whole tables from merging a large patch each time.
+    """
+    latest = store.latest()
+    patched = {name: table for name, table in latest.layouts.items() if table.key and table.recent}
+    changes = {name: Replace(latest[name], table.key, table.by) for name, table in patched.items()}
+    if "records" in patched:
+        changes |= as_tables(stored_registry(latest))
+    return store.commit(latest, changes) if changes else latest

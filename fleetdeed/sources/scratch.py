@@ -12,6 +12,8 @@ from fleetdeed.sources.files import TemporaryFolder
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What Spark assumes of a source that it can't measure.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +61,16 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The bytes of all the files that a table is computed from. This runs no job.
+
+    Unlike `stored_bytes`, it stays a fair guess for the result of joins by key.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialised inside the block when it ends.

@@ -4,47 +4,49 @@ A commit writes new table folders and then publishes one small manifest that nam
 go by manifests alone, so the files of a run that stopped halfway are never seen. Files are never
 changed. A store has one writer at a time.
 
-A table that takes upserts is split into hash buckets as it grows. A batch reads only the buckets of
-its own keys and adds a patch to those, and each bucket is compacted on its own.
+A table with a key consists of a few bucketed Spark tables: its base, and a patch for each recent
+upsert. Now and then a commit gathers the patches, and once they are worth it folds them into one
+slice of the base. No commit rewrites more than that slice.
 """
 
 import json
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetdeed.sources import bucketed
+from fleetdeed.sources.bucketed import BUCKET, BucketedTable, Keys
 from fleetdeed.sources.files import Folder, TemporaryFolder
 from fleetdeed.sources.results import side_by_side
-from fleetdeed.sources.scratch import materialize, stored_bytes
+from fleetdeed.sources.scratch import input_bytes
 
-# A table's appends are gathered into one folder, and a bucket's patches written into it, after this
-# many.
-CHANGES_PER_COMPACTION = 16
-# A table is split into buckets of this size whenever they have grown to twice as much.
-BUCKET_BYTES = 16 << 20
+# A table's recent appends or patches are gathered into one part when there are this many.
+CHANGES_PER_COMPACTION = 8
+# Patches are worth folding in once they have this share of the size of the base.
+FOLDED_SHARE = 1 / 32
 
-_BUCKET, _CLEARED = "bucket_no", "is_cleared"
+# A slice is the buckets with one remainder, so a base has at least as many buckets as slices.
+_SLICES = tuple(range(8))
+_CLEARED = "is_cleared"
 
 
 @dataclass(frozen=True)
 class Replace:
-    """The table is these rows from now on."""
+    """The table is these rows from now on. With a `key` and `by`, it can take an `Upsert`.
+
+    Tables that give the same `size` get the same buckets; by default it is estimated.
+    """
 
     rows: DataFrame
+    key: Sequence[str] = ()
     by: str = ""
-    buckets: int = 1
-
-    @classmethod
-    def in_buckets(cls, rows: DataFrame, by: str) -> "Replace":
-        """For a table that batches only look things up in: materialised, and split at once."""
-        stored = materialize(rows)
-        return cls(stored, by, max(1, stored_bytes(stored) // BUCKET_BYTES))
+    size: int | None = None
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class Upsert:
     """These rows take the place of all the table's rows with the same key, which is never null.
 
     Attributes:
-        by: SQL over the key's columns. Rows with equal values share a bucket.
+        by: The column of the key by which rows are stored and found.
         cleared: Further keys, which lose their rows even if they get no new ones.
     """
 
@@ -72,29 +74,29 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
+class _Part(NamedTuple):
+    """A folder of rows. Only the buckets in its `slices` still count."""
+
+    folder: str
+    slices: Sequence[int] = _SLICES
+    buckets: int = 0
+    slice_bytes: int = 0
+    is_lopsided: bool = False
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """Where a table's rows are: in `parts`, oldest first, each with the buckets that it holds.
-
-    In a table with a `key`, a bucket's later parts are patches, and a key's last part wins.
-    """
+    """A table's parts, oldest first. With a `key`, the recent ones are patches; the last wins."""
 
     schema: dict
-    parts: Mapping[str, Sequence[int]] = field(default_factory=dict)
-    recent_appends: int = 0
     key: Sequence[str] = ()
     by: str = ""
-    buckets: int = 1
-
-    def bucket(self) -> Column:
-        return F.pmod(F.hash(F.expr(self.by)), self.buckets)
-
-    def placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self.bucket()) if self.buckets > 1 else rows
+    base: Sequence[_Part] = ()
+    recent: Sequence[_Part] = ()
 
-    def without(self, buckets: Collection[int]) -> "_Layout":
-        parts = {part: [b for b in held if b not in buckets] for part, held in self.parts.items()}
-        return replace(self, parts={part: held for part, held in parts.items() if held})
+    @classmethod
+    def parsed(cls, base: list, recent: list, **described) -> "_Layout":
+        return cls(**described, base=[*map(_Part._make, base)], recent=[*map(_Part._make, recent)])
 
 
 @dataclass(frozen=True)
@@ -111,84 +113,43 @@ class Snapshot:
         return table in self.layouts
 
     def __getitem__(self, table: str) -> DataFrame:
-        layout = self.layouts[table]
-        return self._rows(layout, range(layout.buckets))
+        return self.read(self.layouts[table])
 
-    def near(self, table: str, keys: DataFrame) -> DataFrame:
-        """Only those buckets of a table that hold the keys, which need the columns of its `by`."""
+    def near(self, table: str, keys: DataFrame | Keys) -> DataFrame:
+        """Only those rows of a table whose column `by` holds one of the keys' values of it."""
         layout = self.layouts[table]
-        if layout.buckets == 1:
-            return self[table]
-        return self._rows(layout, set(keys.agg(F.collect_set(layout.bucket())).first()[0]))
-
-    def plan(self, table: str, change: Change) -> tuple[DataFrame, _Layout]:
-        """What to write as a new part for a change, and the layout that this part will join."""
-        if isinstance(change, Replace):
-            layout = _Layout(change.rows.schema.jsonValue(), by=change.by, buckets=change.buckets)
-            return layout.placed(change.rows), layout
-        layout = self.layouts.get(table)
-        if layout is None:
-            return change.rows, _Layout(change.rows.schema.jsonValue())
-        if isinstance(change, Upsert):
-            rows, layout = self._plan_upsert(replace(layout, key=change.key, by=change.by), change)
-            return layout.placed(rows), layout
-        parts, recent = list(layout.parts), layout.recent_appends
-        if recent < CHANGES_PER_COMPACTION:
-            return change.rows, replace(layout, recent_appends=recent + 1)
-        gathered = change.rows.unionByName(self._read(layout, parts[-recent:]).drop(_CLEARED))
-        return gathered, _Layout(layout.schema, dict.fromkeys(parts[:-recent], [0]))
-
-    def _plan_upsert(self, layout: _Layout, change: Upsert) -> tuple[DataFrame, _Layout]:
-        """The patch, with the whole of any buckets that are due to be compacted or split."""
-        patch, key = change.rows, list(change.key)
-        if change.cleared is not None:
-            markers = change.cleared.select(key).distinct().withColumn(_CLEARED, F.lit(True))
-            patch = patch.unionByName(markers, allowMissingColumns=True)
-
-        depths = Counter(bucket for held in layout.parts.values() for bucket in held)
-        due = {bucket for bucket, depth in depths.items() if depth > CHANGES_PER_COMPACTION}
-        buckets = self._size(layout) // BUCKET_BYTES
-        if buckets >= 2 * layout.buckets:
-            due = set(depths)
-        else:
-            buckets = layout.buckets
-        if due:
-            kept = self._rows(layout, due).join(patch.select(key), key, "left_anti")
-            patch = patch.unionByName(kept, allowMissingColumns=True)
-        return patch, replace(layout.without(due), buckets=buckets)
-
-    def _size(self, layout: _Layout) -> int:
-        """A table's bytes, estimated from the first parts of a few buckets."""
-        measured = range(min(layout.buckets, 8))
-        bases, *_ = self._levels(layout, measured)
-        size = sum(Folder(self.spark, f"{self.root}/{folder}").size() for folder in bases)
-        return size * layout.buckets // len(measured)
-
-    def _levels(self, layout: _Layout, buckets: Collection[int]) -> list[list[str]]:
-        """The folders of some buckets: their first parts, their first patches, and so on."""
-        levels, depths = defaultdict(list), Counter()
-        for part, held in layout.parts.items():
-            for bucket in (bucket for bucket in held if bucket in buckets):
-                folder = f"{part}/{_BUCKET}={bucket}" if layout.buckets > 1 else part
-                levels[depths[bucket]].append(folder)
-                depths[bucket] += bool(layout.key)
-        return list(levels.values()) or [[]]
-
-    def _rows(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
-        rows, *patches = (self._read(layout, level) for level in self._levels(layout, buckets))
-        if patches:
-            numbered = (patch.withColumn("_level", F.lit(n)) for n, patch in enumerate(patches))
-            latest = every = reduce(DataFrame.union, numbered)
-            if len(patches) > 1:
-                age = F.rank().over(Window.partitionBy(*layout.key).orderBy(F.desc("_level")))
-                latest = every.withColumn("_level", age).where("_level = 1")
-            unpatched = rows.join(every.select(*layout.key), [*layout.key], "left_anti")
-            rows = latest.drop("_level").unionByName(unpatched)
-        return rows.where(F.isnull(_CLEARED)).drop(_CLEARED)
-
-    def _read(self, layout: _Layout, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(layout.schema).add(_CLEARED, "boolean")
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
+        return self.read(layout, keys if isinstance(keys, Keys) else Keys(keys, layout.by))
+
+    def read(self, layout: _Layout, keys: Keys | None = None, markers: bool = False) -> DataFrame:
+        """The rows that some parts add up to; on request with those that mark cleared keys."""
+        schema, key = StructType.fromJson(layout.schema), list(layout.key)
+        if not key:
+            folders = (f"{self.root}/{part.folder}" for part in (*layout.base, *layout.recent))
+            return self.spark.read.schema(schema).parquet(*folders)
+
+        def read_part(age: int, part: _Part) -> DataFrame:
+            table = self.table(layout, part)
+            rows = table.having(keys, part.is_lopsided) if keys else table.rows()
+            counts = (F.col(BUCKET) % len(_SLICES)).isin(*part.slices)
+            return rows.where(counts).select(*table.schema.names, F.lit(age).alias("_age"))
+
+        def together(parts: Sequence[_Part]) -> DataFrame:
+            return reduce(DataFrame.union, map(read_part, range(len(parts), 0, -1), parts))
+
+        rows = patches = together(layout.recent or layout.base)
+        if len(layout.recent) > 1:
+            age = F.rank().over(Window.partitionBy(key).orderBy("_age"))
+            rows = patches.withColumn("_age", age).where("_age = 1")
+        if layout.recent and layout.base:
+            rows = rows.unionByName(together(layout.base).join(patches.select(key), key, "anti"))
+        rows = rows.drop("_age")
+        return rows if markers else rows.where(F.isnull(_CLEARED)).drop(_CLEARED)
+
+    def table(self, layout: _Layout, part: _Part) -> BucketedTable:
+        """One part of a table with a key."""
+        schema, path = StructType.fromJson(layout.schema), f"{self.root}/{part.folder}"
+        schema.add(_CLEARED, "boolean")
+        return BucketedTable(self.spark, path, schema, layout.by, part.buckets)
 
 
 class SnapshotStore:
@@ -201,9 +162,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         if keep is not None and keep < 1:
             raise ValueError("At least the latest snapshot must be kept.")
-        self.spark = spark
-        self.root = str(root)
-        self._keep = keep
+        self.spark, self.root, self._keep = spark, str(root), keep
         self._manifests = Folder(spark, f"{root}/manifests")
         self._own_folders: list[TemporaryFolder] = []
 
@@ -223,7 +182,7 @@ class SnapshotStore:
         if version == 0:
             return Snapshot(self.spark, self.root)
         manifest = json.loads(self._manifests.read_text(f"{version}.json"))
-        layouts = {table: _Layout(**layout) for table, layout in manifest["tables"].items()}
+        layouts = {name: _Layout.parsed(**layout) for name, layout in manifest["tables"].items()}
         return Snapshot(self.spark, self.root, version, manifest["progress"], layouts)
 
     def commit(
@@ -234,51 +193,72 @@ class SnapshotStore:
         A table whose change is None is left out of it. Raises FileExistsError if another commit has
         followed `parent` already.
         """
-        version = parent.version + 1
-        layouts, parts, tables = dict(parent.layouts), {}, {}
-        for table, change in changes.items():
-            if change is None:
-                layouts.pop(table, None)
-                continue
-            folder = TemporaryFolder(self.spark, f"{self.root}/tables", str(version))
-            self._own_folders.append(folder)
-            tables[table] = part = f"tables/{folder.name}/{table}"
-            parts[part], layouts[table] = parent.plan(table, change)
-        self.write_parts(parts)
-        for table, part in tables.items():
-            held = self._buckets_in(part) if layouts[table].buckets > 1 else [0]
-            layouts[table] = replace(layouts[table], parts={**layouts[table].parts, part: held})
-
-        progress = {**parent.progress, **progress}
+        made = {name: partial(self._changed, parent, name, c) for name, c in changes.items() if c}
+        layouts = {name: layout for name, layout in parent.layouts.items() if name not in changes}
+        layouts |= zip(made, side_by_side(self.spark, made.values()))
+
+        version, progress = parent.version + 1, {**parent.progress, **progress}
         described = {table: asdict(layout) for table, layout in layouts.items()}
         manifest = json.dumps({"progress": progress, "tables": described})
         self._manifests.publish_text(f"{version}.json", manifest)
         self._remove_unused(version)
         return Snapshot(self.spark, self.root, version, progress, layouts)
 
-    def write_parts(self, parts: Mapping[str, DataFrame]) -> None:
-        """Write table folders, which no reader sees until a manifest names them."""
-
-        def write(part: str, rows: DataFrame) -> None:
-            writer = rows.write
-            if _BUCKET in rows.columns:
-                writer = rows.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-            writer.parquet(f"{self.root}/{part}")
-
-        side_by_side(self.spark, [partial(write, part, rows) for part, rows in parts.items()])
-
-    def _buckets_in(self, part: str) -> list[int]:
-        names = (name.partition("=") for name in Folder(self.spark, f"{self.root}/{part}").names())
-        return sorted(int(number) for column, _, number in names if column == _BUCKET)
+    def write_part(
+        self, table: str, layout: _Layout, rows: DataFrame, size: int | None = None, slices=_SLICES
+    ) -> _Part:
+        """Write a folder that no reader sees until a manifest names it, bucketed to suit `size`."""
+        self._own_folders.append(folder := TemporaryFolder(self.spark, self.root, table))
+        part = _Part(f"{folder.name}/rows", slices)
+        if not layout.key:
+            rows.write.parquet(f"{self.root}/{part.folder}")
+            return part
+        fewest = 1 if layout.base and slices == _SLICES else len(_SLICES)
+        part = part._replace(buckets=max(bucketed.bucket_count(size or input_bytes(rows)), fewest))
+        stored = self.at(0).table(layout, part)
+        written, is_lopsided = stored.write(rows.to(stored.schema.toNullable()), layout.key)
+        return part._replace(slice_bytes=written // len(slices), is_lopsided=is_lopsided)
+
+    def _changed(self, parent: Snapshot, table: str, change: Change) -> _Layout:
+        rows, layout = change.rows, parent.layouts.get(table)
+        if layout is None or isinstance(change, Replace):
+            keyed = () if isinstance(change, Append) else (change.key, change.by)
+            layout, size = _Layout(rows.schema.jsonValue(), *keyed), getattr(change, "size", None)
+            return replace(layout, base=[self.write_part(table, layout, rows, size)])
+        if isinstance(change, Upsert) != bool(layout.key):
+            raise ValueError(f"{table} takes upserts if it has a key, and appends if it has none.")
+        if layout.key and change.cleared is not None:
+            markers = change.cleared.select(*layout.key, F.lit(True).alias(_CLEARED)).distinct()
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        if len(layout.recent) >= CHANGES_PER_COMPACTION:
+            layout = self._compacted(parent, table, layout)
+        return replace(layout, recent=[*layout.recent, self.write_part(table, layout, rows)])
+
+    def _compacted(self, parent: Snapshot, table: str, layout: _Layout) -> _Layout:
+        write = partial(self.write_part, table, layout)
+        gathered = parent.read(replace(layout, base=[]), markers=True)
+        if not layout.key:
+            return replace(layout, base=[*layout.base, write(gathered)], recent=[])
+        (oldest, *others), patched = layout.base, sum(part.slice_bytes for part in layout.recent)
+        if patched < FOLDED_SHARE * oldest.slice_bytes:
+            return replace(layout, recent=[write(gathered)])
+
+        due, *later = oldest.slices
+        is_due = bucketed.bucket_of(layout.by, len(_SLICES)) == due
+        rows = parent.read(replace(layout, base=[oldest._replace(slices=[due])])).where(is_due)
+        folded = write(rows, len(_SLICES) * (oldest.slice_bytes + patched), [due])
+        base = [part for part in (oldest._replace(slices=later), *others, folded) if part.slices]
+        return replace(layout, base=base, recent=[write(gathered.where(~is_due))])
 
     def _remove_unused(self, latest: int) -> None:
         if self._keep is None:
             self._own_folders.clear()
             return
         kept = (self.at(version) for version in range(latest, max(latest - self._keep, 0), -1))
-        layouts = (layout for snapshot in kept for layout in snapshot.layouts.values())
-        in_use = {part.split("/")[1] for layout in layouts for part in layout.parts}
+        tables = (layout for snapshot in kept for layout in snapshot.layouts.values())
+        in_use = {part.folder.split("/")[0] for t in tables for part in (*t.base, *t.recent)}
         for folder in self._own_folders:
             if folder.name not in in_use:
+                bucketed.unregister(self.spark, f"{folder.path}/rows")
                 folder.remove()
         self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]

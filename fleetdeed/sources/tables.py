@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _REGISTRY_TABLES = {
     "ownership_records": "records",
     "transfer_requests": "requests",
 }
+_MASTER_TABLES = ("makes", "dealers", "dealer_customers")
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,14 @@ class Tables:
 
     def master(self) -> MasterData:
         """The manufacturers, dealers and customer accounts."""
-        return MasterData(*map(self._if_needed, ("makes", "dealers", "dealer_customers")))
+        return MasterData(*map(self._if_needed, _MASTER_TABLES))
+
+    def stamp(self) -> str:
+        """A short text that changes whenever the registry or the master data do."""
+        folder = Folder(self.spark, self.folder)
+        names = (f"{table}.parquet" for table in (*_REGISTRY_TABLES, *_MASTER_TABLES))
+        files = [(folder.size(name), folder.modified(name)) for name in names if folder.has(name)]
+        return sha256(repr((folder.uri(), self._snapshot.version, files)).encode()).hexdigest()[:16]
 
     @cached_property
     def _snapshot(self) -> Snapshot:

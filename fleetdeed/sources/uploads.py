@@ -2,12 +2,13 @@
 
 Neither format can be split, so Spark spreads the files over its tasks, and each task streams their
 rows out as text. Whatever shuffles the rows next spreads those of a large file again.
+Whatever goes wrong with one file makes that file unreadable, and leaves the others alone.
 """
 
 import csv
 import io
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from uuid import uuid4
@@ -25,9 +26,15 @@ from fleetdeed.sources.files import Folder
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.workbooks import SheetRow
 
+# The purposes that a sender can state for a file.
+LOOKUP, WRITE = "lookup", "write"
+# Spark and Arrow can't hold a file, or the text of one row, of much more than this.
+MAX_FILE_BYTES, MAX_ROW_CHARACTERS = 1 << 30, 1 << 28
+
 _ROWS = """file_id bigint, damage string, sheet_no int, sheet_name string, is_active boolean,
     row_no int, cells array<string>, error_columns array<int>"""
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH, _CHARACTERS_PER_BATCH = 10_000, 1 << 24
+_DAMAGE_CHARACTERS = 500
 _UPLOAD_NAMES = "*.{[cC][sS][vV],[xX][lL][sS][xXmM]}"
 
 
@@ -35,8 +42,9 @@ class Uploads(NamedTuple):
     """Files as they were read.
 
     Attributes:
-        files: The given rows, without their content.
-        rows: Each row with a filled cell, as `file_id` and the fields of a `SheetRow`.
+        files: The given rows, without their content but with a `purpose`, if only a null one.
+        rows: Each row with a filled cell, as `file_id` and the fields of a `SheetRow`. Every
+            worksheet, an empty one too, also has a row 0 without cells.
         unreadable: The `file_id` and `damage` of the files that are missing or broken. Nothing is
             taken from those.
     """
@@ -49,15 +57,22 @@ class Uploads(NamedTuple):
 def upload_folder(
     spark: SparkSession, folder: str, key_kind: str | None = None, key_column: int | None = None
 ) -> DataFrame:
-    """The files under `<folder>/<dealer code>/` as a table like `dealer_files`, oldest first."""
-    found = spark.read.load(
-        folder, "binaryFile", pathGlobFilter=_UPLOAD_NAMES, recursiveFileLookup=True
-    )
+    """The files under `<folder>/<dealer code>/` as a table like `dealer_files`, oldest first.
+
+    A dealer states a file's `purpose` by putting it in a subfolder `lookup` or `write`. A file that
+    is too large to load, or has gone by the time it is read, has no content.
+    """
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=_UPLOAD_NAMES, **options)
     listing = found.select("modificationTime", "path")
     ids = number_rows(listing, [], listing.columns, "file_id").select("path", "file_id")
-    return found.join(materialize(ids), "path").select(
+    parent, above = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-2, -3))
+    is_stated = parent.isin(LOOKUP, WRITE)
+    loadable = found.where(F.col("length") <= MAX_FILE_BYTES)
+    return loadable.join(materialize(ids), "path", "right").select(
         "file_id",
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("dealer_code"),
+        F.when(is_stated, above).otherwise(parent).alias("dealer_code"),
+        F.when(is_stated, parent).alias("purpose"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(key_kind).cast("string").alias("key_kind"),
         F.lit(key_column).cast("int").alias("key_column"),
@@ -76,12 +91,14 @@ def read_uploads(files: DataFrame) -> Uploads:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = (file for batch in batches for file in zip(*batch.columns))
         rows = chain.from_iterable(_rows(id_.as_py(), content.as_py()) for id_, content in each)
-        while batch := list(islice(rows, _ROWS_PER_BATCH)):
+        for batch in _batched(rows):
             yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
 
     rows = materialize(files.select("file_id", "content").mapInArrow(unpack, schema))
     unreadable = rows.where(F.isnotnull("damage")).select("file_id", "damage")
     sound = rows.drop("damage").join(unreadable, "file_id", "left_anti")
+    if "purpose" not in files.columns:
+        files = files.withColumn("purpose", F.lit(None).cast("string"))
     return Uploads(files.drop("content"), sound, unreadable)
 
 
@@ -95,10 +112,8 @@ def write_csv(stream: BinaryIO, rows: Iterable[dict]) -> None:
             written = row["row_no"]
 
 
-def write_files(
-    rows: DataFrame, folder: str, write: Callable[[BinaryIO, Iterable[dict]], None] = write_csv
-) -> None:
-    """Stream the rows of each `file`, in the order of `row_no`, to that name in a new folder.
+def write_files(rows: DataFrame, folder: str) -> None:
+    """Stream the rows of each `file`, in the order of `row_no`, to a CSV file in a new folder.
 
     Spark's own writers can neither name files nor vary their columns. These are written through
     Arrow's file systems; each gets its name when it is whole, and a retried task replaces its own.
@@ -113,7 +128,7 @@ def write_files(
             path, draft = f"{root}/{name}", f"{root}/_draft-{uuid4().hex}"
             storage.create_dir(path.rpartition("/")[0])
             with storage.open_output_stream(draft) as stream:
-                write(stream, file_rows)
+                write_csv(stream, file_rows)
             storage.move(draft, path)
             yield pa.record_batch({"file": [name]})
 
@@ -121,17 +136,35 @@ def write_files(
     ordered.mapInArrow(write_partition, "file string").write.parquet(f"{folder}/_files")
 
 
-def _rows(file_id: int, content: bytes | None) -> Iterator[tuple]:
-    """A file's filled rows. If it turns out to be broken, a last row tells the damage."""
+def _rows(file_id: int, content: bytes | None) -> Iterator[tuple[tuple, int]]:
+    """A file's rows with their sizes. If it turns out to be broken, a last row tells the damage.
+
+    Archives, decompressors and XML parsers each fail in ways of their own, so any error counts.
+    """
     try:
         if content is None:
-            raise ValueError("The file has no content")
+            raise ValueError("The file has no content, or is too large to load")
         is_workbook = content.startswith(workbooks.SIGNATURE)
         for row in workbooks.workbook_rows(content) if is_workbook else _csv_rows(content):
-            if any(row.cells):
-                yield file_id, None, *row
-    except (*workbooks.DAMAGE, csv.Error) as damage:
-        yield file_id, repr(damage), *[None] * len(SheetRow._fields)
+            characters = sum(map(len, filter(None, row.cells)))
+            if characters > MAX_ROW_CHARACTERS:
+                raise ValueError(f"Row {row.row_no} has {characters} characters")
+            if characters or row.row_no == 0:
+                yield (file_id, None, *row), characters + len(row.cells) + len(row.sheet_name)
+    except Exception as damage:
+        yield (file_id, repr(damage)[:_DAMAGE_CHARACTERS], *[None] * len(SheetRow._fields)), 0
+
+
+def _batched(sized_rows: Iterable[tuple[tuple, int]]) -> Iterator[list[tuple]]:
+    batch, total = [], 0
+    for row, size in sized_rows:
+        batch.append(row)
+        total += size
+        if len(batch) == _ROWS_PER_BATCH or total > _CHARACTERS_PER_BATCH:
+            yield batch
+            batch, total = [], 0
+    if batch:
+        yield batch
 
 
 def _csv_rows(content: bytes) -> Iterator[SheetRow]:
@@ -140,5 +173,5 @@ def _csv_rows(content: bytes) -> Iterator[SheetRow]:
     except UnicodeDecodeError:
         text = content.decode("cp1252", "replace")
     csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    for row_no, cells in enumerate(csv.reader(io.StringIO(text, newline="")), 1):
+    for row_no, cells in enumerate(chain([[]], csv.reader(io.StringIO(text, newline="")))):
         yield SheetRow(1, "", True, row_no, cells, [])

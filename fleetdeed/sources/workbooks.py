@@ -1,25 +1,26 @@
 """The rows of one spreadsheet workbook (.xlsx or .xlsm), for which Spark has no source.
 
 A workbook is a zip archive of XML, which the format limits to about a million rows per worksheet.
-Its rows are streamed; only the archive and its shared strings are held in memory.
+Its rows are streamed; only the archive and its shared strings are held in memory. Anyone can send
+one, so what the format rules out raises an error, as does an archive made to exhaust memory.
 """
 
 import io
 import posixpath
 import re
-import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, ZipFile
 
 SIGNATURE = b"PK\x03\x04"
-# What reading a broken archive, or broken content in one, can raise.
-DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError, SyntaxError, LookupError, ValueError)
 
-_MAX_COLUMNS = 16_384
+# The size of a worksheet.
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+# Real workbooks unpack to some twenty times their size. None is larger than both of these.
+_IMPLAUSIBLE_RATIO, _IMPLAUSIBLE_BYTES = 200, 128 << 20
 # Spreadsheets show and compare numbers at this many significant digits, but store more.
 _DIGITS = 15
 # How the format writes a UTF-16 unit that XML can't hold.
@@ -39,8 +40,12 @@ class SheetRow(NamedTuple):
 
 
 def workbook_rows(content: bytes) -> Iterator[SheetRow]:
-    """The stored rows of every worksheet, in tab order. Formulas give their saved results."""
+    """Every worksheet in tab order: an empty row 0, then its stored rows.
+
+    Formulas give their saved results.
+    """
     with ZipFile(io.BytesIO(content)) as archive:
+        _check_packing(archive, len(content))
         workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
@@ -51,11 +56,20 @@ def workbook_rows(content: bytes) -> Iterator[SheetRow]:
 
         for tab, sheet in enumerate(workbook.iterfind("{*}sheets/{*}sheet")):
             (target,) = (targets[value] for name, value in sheet.items() if name.endswith("}id"))
-            part, row_no = posixpath.normpath(posixpath.join("/xl", target))[1:], 0
-            for row in _elements(archive, part, "row"):
-                row_no = _stated_row_no(row) or row_no + 1
-                cells = _cells(row, strings)
-                yield SheetRow(tab + 1, sheet.get("name", ""), tab == active_tab, row_no, *cells)
+            part = posixpath.normpath(posixpath.join("/xl", target))[1:]
+            about = tab + 1, sheet.get("name", ""), tab == active_tab
+            yield SheetRow(*about, 0, [], [])
+            for row_no, row in _numbered(_elements(archive, part, "row")):
+                yield SheetRow(*about, row_no, *_cells(row, strings))
+
+
+def _check_packing(archive: ZipFile, packed_bytes: int) -> None:
+    parts = archive.infolist()
+    if any(part.compress_type not in (ZIP_STORED, ZIP_DEFLATED) for part in parts):
+        raise ValueError("A part is compressed in a way that workbooks never are")
+    unpacked_bytes = sum(part.file_size for part in parts)
+    if unpacked_bytes > max(_IMPLAUSIBLE_RATIO * packed_bytes, _IMPLAUSIBLE_BYTES):
+        raise ValueError(f"{packed_bytes} bytes claim to unpack to {unpacked_bytes}")
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
@@ -66,25 +80,32 @@ def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
-def _stated_row_no(row: Element) -> int:
-    address = next((each.get("r") for each in (row, *row) if each.get("r")), "")
-    return int(_ADDRESS.match(address)[2] or 0)
+def _numbered(rows: Iterator[Element]) -> Iterator[tuple[int, Element]]:
+    """Rows with their numbers. One that states none, nor do its cells, follows the last."""
+    row_no, taken = 0, set()
+    for row in rows:
+        address = next((each.get("r") for each in (row, *row) if each.get("r")), "")
+        row_no = int(_ADDRESS.match(address)[2] or 0) or row_no + 1
+        if row_no > _MAX_ROWS or row_no in taken:
+            raise ValueError(f"Row {row_no} lies outside the worksheet, or is there twice")
+        taken.add(row_no)
+        yield row_no, row
 
 
 def _cells(row: Element, strings: list[str]) -> tuple[list[str | None], list[int]]:
     """A row's values, and its error columns. A cell without an address follows the one before."""
-    cells, error_columns = [], []
+    values, error_columns, column = {}, [], 0
     for cell in row.iterfind("{*}c"):
-        column = 0
+        stated = 0
         for letter in _ADDRESS.match(cell.get("r", ""))[1]:
-            column = 26 * column + ord(letter) - ord("A") + 1
-        if column > _MAX_COLUMNS:
-            raise ValueError(f"No worksheet has a cell {cell.get('r')}")
-        cells += [None] * (column - 1 - len(cells))
-        cells.append(_value(cell, strings))
-        if cell.get("t") == "e" and cells[-1]:
-            error_columns.append(len(cells))
-    return cells, error_columns
+            stated = min(26 * stated + ord(letter) - ord("A") + 1, _MAX_COLUMNS + 1)
+        column = stated or column + 1
+        if column > _MAX_COLUMNS or column in values:
+            raise ValueError(f"Cell {cell.get('r')} lies outside the worksheet, or is there twice")
+        values[column] = _value(cell, strings)
+        if cell.get("t") == "e" and values[column]:
+            error_columns.append(column)
+    return [values.get(place + 1) for place in range(max(values, default=0))], error_columns
 
 
 def _value(cell: Element, strings: list[str]) -> str | None:
@@ -94,6 +115,8 @@ def _value(cell: Element, strings: list[str]) -> str | None:
         return None
     match cell.get("t", "n"):
         case "s":
+            if not 0 <= int(stored) < len(strings):
+                raise ValueError(f"There is no shared string {stored}")
             return strings[int(stored)]
         case "b":
             return str(stored in ("1", "true"))

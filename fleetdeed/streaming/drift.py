@@ -1,9 +1,9 @@
 """A drift scorecard per dealer, kept current as journal entries arrive in any order.
 
 The store holds the `scorecard`; the latest entry and verdict of each record key in `positions`,
-returns included, so that an older entry can't revive one; and, from the first batch on, the compared
-fields of the registry as `registered` and each dealer's `live_records` count. A later batch reads
-only the buckets of its own keys, and moves the counts by the difference.
+returns included, so that an older entry can't revive one; and, from the first batch on, the
+compared fields of the registry as `registered` and each dealer's `live_records` count. A later
+batch reads only the rows of its own serials, and moves the counts by the difference.
 """
 
 from pyspark.sql import DataFrame
@@ -43,9 +43,10 @@ def load_entries(store: SnapshotStore, ledger: DataFrame, registry: Registry) ->
             counts = counts.unionByName(earlier, allowMissingColumns=True)
         live_records = parent["live_records"]
     else:
-        copy = Replace.in_buckets(registered_fields(registry.records, registry.assets), BY_MACHINE)
-        registered, live_records = copy.rows, copy.rows.groupBy("dealer_code").count()
-        changes.update(registered=copy, live_records=Replace(live_records))
+        registered = materialize(registered_fields(registry.records, registry.assets))
+        live_records = registered.groupBy("dealer_code").count()
+        changes["registered"] = Replace(registered, RECORD_KEY, BY_MACHINE)
+        changes["live_records"] = Replace(live_records)
 
     positions = materialize(_judged(entries, registered))
     counts = counts.unionByName(_counted(positions, 1), allowMissingColumns=True)

@@ -4,27 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators.key_lists import LIST_KEY, filled_cells
-from fleetdeed.operators.lookup import look_up_few
-from fleetdeed.registry import MasterData, Registry
+from fleetdeed.operators.lookup import look_up_stored
+from fleetdeed.sources.lookup_table import LookupTable
 from fleetdeed.sources.scratch import materialize
-from fleetdeed.sources.snapshots import Append, SnapshotStore
+from fleetdeed.sources.snapshots import Append, Snapshot, SnapshotStore
 from fleetdeed.streaming.feeds import follow, new_arrivals
 
 
 def follow_lookups(
-    cells: DataFrame,
-    store: SnapshotStore,
-    registry: Registry,
-    master: MasterData,
-    interval: str | None = None,
+    cells: DataFrame, store: SnapshotStore, source: SnapshotStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving cell's rows to the table `results`. Every filled cell is a key."""
+    """Append each arriving cell's rows to the table `results`. Every filled cell is a key.
+
+    `source` holds the lookup table. Each batch reads its own keys' rows from the latest snapshot,
+    so it sees what command runs have committed meanwhile.
+    """
 
     def load(batch: DataFrame) -> None:
-        parent = store.latest()
-        new_cells, high_water = new_arrivals(batch, "ordinal", parent, "results")
-        keys = materialize(filled_cells(new_cells).distinct())
-        results = look_up_few(keys, registry, master).drop(*LIST_KEY, "stored_dcn")
-        store.commit(parent, {"results": Append(results)}, high_water=high_water)
+        load_lookups(store, batch, LookupTable(source.latest()))
 
     return follow(cells, store, load, interval)
+
+
+def load_lookups(store: SnapshotStore, cells: DataFrame, table: LookupTable) -> Snapshot:
+    """Look up the cells that the store hasn't answered yet."""
+    parent = store.latest()
+    new_cells, high_water = new_arrivals(cells, "ordinal", parent, "results")
+    keys = materialize(filled_cells(new_cells).distinct())
+    results = look_up_stored(keys, table).drop(*LIST_KEY, "stored_dcn")
+    return store.commit(parent, {"results": Append(results)}, high_water=high_water)

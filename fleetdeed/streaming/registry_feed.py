@@ -1,11 +1,12 @@
 """Keeping a stored registry current from commands or journal entries, increment by increment.
 
 Beside the registry's three tables, the store holds `outcomes`, with one row per loaded command,
-`quarantine`, with the invalid ones as they were sent, and optionally the dealers' transfer `inbox`.
-An increment reads only the buckets of its own machines, writes only the rows that it works on, and
-commits all of these tables together.
+`quarantine`, with the invalid ones as they were sent, and optionally the dealers' transfer `inbox`
+and the lookup table. An increment reads only the rows of its own serials, writes only the rows that
+it works on, and commits all of these tables together. Batch runs take the same steps.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,19 +16,17 @@ from fleetdeed.operators import transfers
 from fleetdeed.operators.commands import first_deliveries, normalize
 from fleetdeed.operators.ledger import entry_commands
 from fleetdeed.operators.merge.effects import with_factory_values
-from fleetdeed.operators.merge.replay import profiled, replay_as_patch
+from fleetdeed.operators.merge.openings import materialized
+from fleetdeed.operators.merge.replay import Profile, profiled, replay_as_patch
 from fleetdeed.operators.validation import valid_only, validate
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, Settings
-from fleetdeed.sources.registry_store import (
-    BY_MACHINE,
-    commit_patch,
-    commit_registry,
-    stored_registry,
-)
+from fleetdeed.sources import lookup_table
+from fleetdeed.sources.lookup_table import LookupTable
+from fleetdeed.sources.registry_store import BY_MACHINE, as_patches, as_tables, stored_registry
 from fleetdeed.sources.scratch import temporary_tables
-from fleetdeed.sources.snapshots import Replace, Snapshot, SnapshotStore, Upsert
+from fleetdeed.sources.snapshots import Change, Replace, Snapshot, SnapshotStore, Upsert
 from fleetdeed.streaming.feeds import follow, new_arrivals
 from fleetdeed.streaming.outcome_log import log_entries, refuse_overtaken
 
@@ -42,19 +41,66 @@ INBOX_COLUMNS = [
 ]
 
 
-def seed(store: SnapshotStore, registry: Registry, with_inbox: bool = False) -> Snapshot:
+def seed(
+    store: SnapshotStore,
+    registry: Registry,
+    with_inbox: bool = False,
+    lookups_from: MasterData | None = None,
+) -> Snapshot:
     """Store the registry as the first snapshot, unless the store already holds one.
 
-    `with_inbox` adds the transfer inbox, which every later increment then keeps current.
+    `with_inbox` adds the transfer inbox, and `lookups_from` the lookup table with the names in that
+    master data, if the store lacks them. Every later run or increment then keeps them current.
     """
-    latest = store.latest()
+    latest, changes = store.latest(), {}
+    wants_inbox = with_inbox and "inbox" not in latest
+    wants_lookups = lookups_from is not None and not LookupTable.is_in(latest)
     if not latest.version:
         registry = replace(registry, assets=with_factory_values(registry.assets))
-        alongside = {"inbox": Replace(_inbox(registry))} if with_inbox else {}
-        return commit_registry(store, latest, registry, alongside)
-    if with_inbox and "inbox" not in latest:
-        return store.commit(latest, {"inbox": Replace(_inbox(stored_registry(latest)))})
-    return latest
+        changes = as_tables(registry)
+    elif wants_inbox or wants_lookups:
+        registry = stored_registry(latest)
+    else:
+        return latest
+
+    with temporary_tables(store.spark):
+        if wants_inbox:
+            changes["inbox"] = Replace(_inbox(registry), ASSET_KEY, BY_MACHINE)
+        if wants_lookups:
+            changes |= lookup_table.built(registry, lookups_from)
+        return store.commit(latest, changes, generation=registry.generation)
+
+
+def replay_stored(
+    parent: Snapshot, commands: DataFrame, settings: Settings, profile: Profile
+) -> tuple[DataFrame, Registry]:
+    """The effects of valid commands on a stored registry, and the patch that they make to it.
+
+    The commands' serials go to the registry's buckets, so only their own machines' rows move.
+    """
+    return replay_as_patch(stored_registry(parent, commands), commands, settings, profile)
+
+
+def commit_patch(
+    store: SnapshotStore,
+    parent: Snapshot,
+    patch: Registry,
+    master: MasterData,
+    alongside: Mapping[str, Change],
+    **progress: int | None,
+) -> Snapshot:
+    """Store a patch, together with what it changes in the inbox and the lookup table, if any.
+
+    A run's `tally` isn't carried over to the next snapshot.
+    """
+    derived: dict[str, Change | None] = {"tally": None}
+    if LookupTable.is_in(parent):
+        patch = materialized(patch)
+        derived |= lookup_table.refreshed(parent, patch, master)
+    if "inbox" in parent:
+        derived["inbox"] = Upsert(_inbox(patch), ASSET_KEY, BY_MACHINE, cleared=patch.requests)
+    changes = {**as_patches(patch), **derived, **alongside}
+    return store.commit(parent, changes, generation=patch.generation, **progress)
 
 
 def load_increment(
@@ -79,13 +125,9 @@ def load_increment(
     with temporary_tables(store.spark):
         checked = validate(normalize(raw_commands, settings), master, check_callers)
         checked, profile = profiled(refuse_overtaken(checked, raw_commands, parent))
-        valid = valid_only(checked)
-        effects, patch = replay_as_patch(stored_registry(parent, valid), valid, settings, profile)
-        alongside = log_entries(raw_commands, checked, effects)
-        if "inbox" in parent:
-            renewed = _inbox(patch)
-            alongside["inbox"] = Upsert(renewed, ASSET_KEY, BY_MACHINE, cleared=patch.requests)
-        return commit_patch(store, parent, patch, alongside, high_water=high_water)
+        effects, patch = replay_stored(parent, valid_only(checked), settings, profile)
+        logs = log_entries(raw_commands, checked, effects)
+        return commit_patch(store, parent, patch, master, logs, high_water=high_water)
 
 
 def follow_commands(
