@@ -1,5 +1,8 @@
 """The results of the jobs that change the registry, worked out with the brute-force registry."""
 
+from functools import cache
+
+from fleetdeed.functions.records import RECORD_FIELDS
 from fleetdeed.plans.sql import statement
 from tests.serial_registry import (
     FIRST_DELIVERIES,
@@ -24,6 +27,7 @@ def command_results(data_dir: str) -> dict[str, list[dict]]:
         "apply_commands": registry.apply(commands),
         "registry_after_commands": registry.records(),
         "guard_metadata": registry.assets(),
+        "refresh_lookup_table": lookup_rows(data_dir, registry),
         "transfer_audit_trail": registry.requests(),
         "ownership_history": registry.periods,
         "registry_change_feed": _differences(SerialRegistry(data_dir), registry),
@@ -34,6 +38,21 @@ def command_results(data_dir: str) -> dict[str, list[dict]]:
     }
 
 
+def lookup_rows(data_dir: str, registry: SerialRegistry) -> list[dict]:
+    """The registry's live records with their folded keys and all report columns."""
+    machines = {(row["make_code"], row["serial_number"]): row for row in registry.assets()}
+    rows = []
+    for record in (row for row in registry.records() if row["status"] in ("ACTIVE", "PENDING")):
+        make, serial, dealer, dcn = map(record.get, RECORD_KEY)
+        known = machines.get((make, serial), {}) | _keyed(data_dir, "makes", 1).get((make,), {})
+        known |= _keyed(data_dir, "dealers", 1).get((dealer,), {})
+        known |= _keyed(data_dir, "dealer_customers", 2).get((dealer, dcn), {}) | record
+        known["asset_name"] = record["custom_asset_name"] or record["base_asset_name"]
+        keys = {"serial_key": serial.lower(), "dcn_key": dcn.lower()}
+        rows.append(keys | {name: known.get(name) or "" for name in RECORD_FIELDS})
+    return rows
+
+
 def delivery_outcomes(data_dir: str, registry: SerialRegistry) -> list[dict]:
     """Apply the deliveries one by one as they arrived, refusing those that were overtaken."""
     commands = {row["seq"]: row for row in checked_commands(data_dir, FIRST_DELIVERIES)}
@@ -69,6 +88,11 @@ def sheet_results(data_dir: str) -> dict[str, list[dict]]:
     }
 
 
+@cache
+def _keyed(data_dir: str, table: str, key_columns: int) -> dict[tuple, dict]:
+    return {tuple(row.values())[:key_columns]: row for row in sql_rows(data_dir, f"FROM {table}")}
+
+
 def _differences(before: SerialRegistry, after: SerialRegistry) -> list[dict]:
     stored = {tuple(map(row.get, RECORD_KEY)): row for row in before.records()}
     rows = []

@@ -25,6 +25,19 @@ def network_folder(folder: Path, **tables: Rows) -> str:
     return data_folder(folder / "data", **(master | tables))
 
 
+def large_network_folder(folder: Path, size: int, records: Rows = (), assets: Rows = ()) -> str:
+    """The network with so many more machines. Account a has a third, small ones the rest."""
+    machines = [MACHINE | {"serial_number": nth_serial(n)} for n in range(size)]
+    owned = record("a")
+    held = [owned | m | {"dcn": f"K{n // 12}" if n % 3 else "a"} for n, m in enumerate(machines)]
+    tables = {"assets": [*machines, *assets], "ownership_records": [*held, *records]}
+    return network_folder(folder, **tables)
+
+
+def nth_serial(n: int) -> str:
+    return f"X{n * 7919 % 10**7:07}"
+
+
 def record(dcn: str, ownership_type: str = "OWNED", status: str = "ACTIVE", **fields) -> dict:
     dealer, ccid = ACCOUNTS[dcn]
     row = {"dealer_code": dealer, "dcn": dcn, "ccid": ccid, "ownership_type": ownership_type}

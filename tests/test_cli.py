@@ -61,6 +61,16 @@ def test_following_commands(spark, run, tmp_path):
     assert tuples_of(inbox, "dealer_code", "side") == [("NORTH", "RECEIVED"), ("SOUTH", "SENT")]
 
 
+def test_compaction_folds_the_patches_in_and_then_has_nothing_to_do(spark, run, tmp_path):
+    run("run", "apply_commands", "--enable-writes")
+    store = registry_store(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        main(["compact", store.root])
+    latest = store.latest()
+    assert latest.version == 3 and not latest.layouts["records"].recent
+    assert tuples_of(latest["records"], "dcn", "status") == [("a", "ACTIVE"), ("c", "PENDING")]
+
+
 @pytest.mark.parametrize(
     "stream, folder, table",
     [

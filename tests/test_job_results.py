@@ -23,6 +23,7 @@ COMMAND_JOBS = [
     "registry_change_feed",
     "ownership_history",
     "rerun_until_stable",
+    "refresh_lookup_table",
 ]
 SHEET_JOBS = ["batch_add_update", "rerun_add_update", "annotate_rows", "write_tally"]
 

@@ -1,6 +1,7 @@
 """Reply bodies with results written out by hand. All bodies are made up for the tests."""
 
 import json
+from unittest.mock import Mock
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetdeed.operators import replies
 from fleetdeed.sources.reply_bodies import _Parser
 from tests.support import table, tuples_of
+from tests.work import Work
 
 ONE = '[{"metadata":{"serialNumber":"S1"}}]'
 
@@ -56,6 +58,55 @@ def test_a_body_is_json_just_if_a_plain_parser_says_so(parts):
         assert _Parser().summary(text)[0]
 
 
+FRAGMENTS = st.lists(st.sampled_from([*"{}[],: 1", '"a"', '"a":', '{"a":', "{}", "[]", "[1"]))
+VALUES = st.recursive(st.none(), lambda some: st.lists(some) | st.dictionaries(st.text('"]'), some))
+
+
+@given(FRAGMENTS | VALUES.map(json.dumps))
+def test_a_value_is_skipped_just_if_a_plain_parser_reads_it(parts):
+    def outcome(read) -> bool:
+        try:
+            return read() == len(text)
+        except ValueError:
+            return False
+
+    text = "".join(parts).strip()
+    plainly = outcome(lambda: json.JSONDecoder().raw_decode(text)[1])
+    assert outcome(lambda: _Parser()._end_of(text, 0)) == plainly
+
+
+def test_no_depth_of_nesting_costs_a_record(spark):
+    deep = '{"x": [' * 30_000 + "1" + "]}" * 30_000
+    association = f'{{"x":{deep},"dcnRelationStatus":{{"x":{deep},"code":"ACTIVE"}}}}'
+    record = f'{{"metadata":{{"model":{deep},"serialNumber":"S1"}},'
+    record += f'"ownership":{{"dealerAssociation":{association}}}}}'
+    bodies = [
+        f'{{"extra":{deep},"data":{{"ownershipRecords":{ONE},"extra":[{deep}]}}}}',
+        f'{{"ownershipRecords":[{record},[{deep}]]}}',
+        f'{{"ownershipRecords":{ONE},"extra":{deep.replace("1", "1,")}}}',
+    ]
+    flat = replies.flat_records(log(spark, *bodies))
+    assert tuples_of(flat, "reply_id", "position", "serial_number", "model", "status") == [
+        (0, 1, "S1", "", ""),
+        (1, 1, "S1", "", "ACTIVE"),
+        (1, 2, "", "", ""),
+    ]
+
+
+def test_each_record_is_decoded_once():
+    parser = _Parser([["metadata", "serialNumber"]])
+    parser._decode = Mock(wraps=parser._decode)
+    rows = list(parser.records('{"ownershipRecords":[%s]}' % ",".join([ONE[1:-1]] * 100)))
+    assert [row[-1] for row in rows] == ["S1"] * 100
+    assert parser._decode.call_count == 1 + 100
+
+
+def test_only_the_records_of_repeated_replies_are_shuffled(spark):
+    once = log(spark, *['{"ownershipRecords":[%s]}' % ",".join(["{}"] * 100)] * 50)
+    work = Work(replies.flat_records(once.union(once.where("reply_id = 7"))))
+    assert work.rows_out == 5000 and work.rows_shuffled() < 300
+
+
 def test_a_field_keeps_its_spelling_and_a_broken_one_spares_its_siblings(spark):
     models = {text: text for text in ("3.10", "2e3", "1.5e-7", "-0", "9" * 5000, "true")}
     models |= {'" \\u00e9\\n{"': " é\n{", '"\\ud83d\\ude9c \\ud83d"': "🚜 �"}

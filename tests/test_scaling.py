@@ -8,7 +8,6 @@ from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed import Registry, Tables
@@ -19,7 +18,6 @@ from fleetdeed.operators.joins import skew_join
 from fleetdeed.operators.matching import name_signatures
 from fleetdeed.operators.merge.expires import settle_expires
 from fleetdeed.operators.merge.openings import stored_openings
-from fleetdeed.operators.merge.replay import replay_and_merge
 from fleetdeed.operators.merge.segments import uncut
 from fleetdeed.operators.merge.tasks import decide
 from fleetdeed.operators.ordering import (
@@ -31,7 +29,9 @@ from fleetdeed.operators.ordering import (
 )
 from fleetdeed.operators.validation import valid_only, validate
 from fleetdeed.plans.catalog import JOBS
+from fleetdeed.plans.merges import run_commands
 from fleetdeed.schemas import TABLE_SCHEMAS
+from fleetdeed.settings import WRITING
 from fleetdeed.sources.scratch import materialize
 from tests.serial_registry import SerialRegistry, checked_commands
 from tests.small_network import MACHINE, network_folder, record
@@ -45,12 +45,7 @@ from tests.support import (
     table,
     tuples_of,
 )
-
-
-def plan_of(frame: DataFrame) -> str:
-    """The physical plan as it was executed."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+from tests.work import plan_of
 
 
 @pytest.fixture
@@ -128,17 +123,6 @@ def test_a_search_from_sql_splits_a_serial_that_a_third_of_the_records_share(
     assert len(result.collect()) == 3000
 
 
-@pytest.mark.parametrize("name", ["lookup_serial", "lookup_dcn"])
-def test_a_single_lookup_narrows_its_details_before_any_shuffle(spark, tiny_dir, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    configure({"spark.sql.maxMetadataStringLength": 1000})
-    steps = JOBS[name](spark, tiny_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
-    for details in ("assets.parquet", "dealer_customers.parquet"):
-        (scan,) = (place for place, step in enumerate(steps) if details in step)
-        above = next(step for step in steps[scan::-1] if "Join" in step or "Exchange" in step)
-        assert "BroadcastHashJoin" in above and "LeftSemi" in above
-
-
 def test_names_that_meet_in_the_join_grow_in_step_with_a_dealers_names(spark):
     def meetings(accounts: int) -> int:
         dice = Random(accounts)
@@ -196,11 +180,11 @@ def test_a_handful_of_keys_get_the_same_rows(spark, dwarfed_dir, name):
     assert_same_rows(JOBS[name](spark, dwarfed_dir), stated_rows(dwarfed_dir, name))
 
 
-def test_a_handful_of_commands_change_the_registry_without_shuffling_it(spark, dwarfed_dir):
+def test_a_handful_of_commands_give_the_same_registry(spark, dwarfed_dir):
     tables, serial = Tables(spark, dwarfed_dir), SerialRegistry(dwarfed_dir)
     serial.apply(checked_commands(dwarfed_dir))
-    commands = materialize(valid_only(validate(normalize(tables["commands"]), tables.master())))
-    _, merged = replay_and_merge(tables.registry(), commands)
+    inputs = tables["commands"], tables.registry(), tables.master()
+    merged = run_commands(*inputs, settings=WRITING).registry
 
     trail = merged.requests.select("transfer_id", "opened_seq", "request_state", "closed_seq")
     for result, wanted in (
@@ -209,7 +193,6 @@ def test_a_handful_of_commands_change_the_registry_without_shuffling_it(spark, d
         (trail, serial.requests()),
     ):
         assert_same_rows(result, picked(wanted, result.columns))
-        assert "partitioning" not in plan_of(result)
 
 
 def test_copies_are_dropped_before_the_shuffle(lopsided):

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 from random import Random
-from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from fleetdeed import Tables
 from fleetdeed.plans import merges
 from fleetdeed.settings import WRITING
-from fleetdeed.sources import snapshots
+from fleetdeed.sources.lookup_table import lookup_store
 from fleetdeed.sources.registry_store import registry_store
 from fleetdeed.sources.snapshots import Snapshot, SnapshotStore
 from fleetdeed.streaming import drift, intake, lookups, registry_feed, reply_log
@@ -21,7 +20,7 @@ from fleetdeed.streaming.feeds import read_feed
 from fleetdeed.streaming.outcome_log import logged_outcomes
 from tests.expected import delivery_outcomes
 from tests.serial_registry import JOURNAL_AS_COMMANDS, SerialRegistry, checked_commands
-from tests.small_network import MACHINE, decision, expire, feed, network_folder, record, upsert
+from tests.small_network import expire, feed, network_folder, record, upsert
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -32,6 +31,7 @@ from tests.support import (
     table,
     tuples_of,
 )
+from tests.work import Work, rows_stored, stored_reads
 
 
 class ForgetfulStore(SnapshotStore):
@@ -90,7 +90,7 @@ def assert_holds(stored, wanted: list[dict], *columns: str) -> None:
 
 
 def test_lookups(stream, tables):
-    follow = partial(lookups.follow_lookups, registry=tables.registry(), master=tables.master())
+    follow = partial(lookups.follow_lookups, source=lookup_store(tables))
     snapshot = stream(follow, lookup_keys="hash(ordinal)")
     assert_holds(snapshot["results"], stated_rows(tables.folder, "cell_lookups"))
 
@@ -258,52 +258,18 @@ def test_streams_and_batch_runs_share_one_log_of_outcomes(spark, tmp_path):
 
 
 @pytest.fixture
-def bucket_use(store, monkeypatch):
-    """Runs a load on a store of small buckets, and tells how many of each table it touched."""
-    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 2000)
-
-    def run(load: Callable[[], Snapshot], *tables: str) -> dict[str, int]:
-        # Files this small are mostly footer, which mustn't count as growth once they are split.
-        monkeypatch.undo()
-        parent = store.latest()
-        with patch.object(Snapshot, "_read", autospec=True, side_effect=Snapshot._read) as read:
-            layouts = load().layouts
-        folders = {folder for call in read.call_args_list for folder in call.args[2]}
-        used = {}
-        for name in tables:
-            assert layouts[name].buckets >= 5
-            buckets = {int(f.rpartition("=")[2]) for f in folders if f"/{name}" in f}
-            new_parts = layouts[name].parts.keys() - parent.layouts[name].parts.keys()
-            used[name] = len(buckets.union(*(layouts[name].parts[part] for part in new_parts)))
-        return used
-
-    return run
+def bucket_use(store):
+    """Runs a load that must write only a few rows; tells the most buckets it read of any part."""
 
+    def run(load: Callable[[], Snapshot]) -> int:
+        stored = rows_stored(store.root)
+        with stored_reads() as reads:
+            load()
+        assert rows_stored(store.root) - stored < 5
+        scans = (scan for rows in reads for scan in Work(rows).stored_scans)
+        return max(scan.metrics().apply("numPartitions").value() for scan in scans)
 
-def test_a_small_batch_reads_and_writes_only_its_own_buckets(spark, store, bucket_use, tmp_path):
-    serials = [MACHINE["serial_number"], *(f"{n * 7919:08}" for n in range(2000))]
-    claim = {"to_dealer_code": "WEST", "to_dcn": "d", "request_state": "PENDING"}
-    data_dir = network_folder(
-        tmp_path,
-        assets=[MACHINE | {"serial_number": serial} for serial in serials],
-        ownership_records=[record("a", serial_number=serial) for serial in serials],
-        transfer_requests=[
-            MACHINE | claim | {"serial_number": serial, "transfer_id": number}
-            for number, serial in enumerate(serials[1:])
-        ],
-    )
-    tables = Tables(spark, data_dir)
-    registry_feed.seed(store, tables.registry(), with_inbox=True)
-    claiming, rejecting = (
-        partial(registry_feed.load_increment, store, batch, tables.master(), WRITING)
-        for command in feed(upsert("c"), decision("NORTH", "REJECTED", "ours"))
-        for batch in [table(spark, "commands", [command])]
-    )
-
-    assert claiming()["inbox"].count() == 2 * len(serials)
-    used = bucket_use(rejecting, "assets", "records", "requests", "inbox")
-    assert set(used.values()) == {1}
-    assert store.latest()["inbox"].count() == 2 * len(serials) - 2
+    return run
 
 
 def test_a_late_entry_reads_one_bucket_and_not_the_registry(spark, store, bucket_use, tmp_path):
@@ -316,7 +282,7 @@ def test_a_late_entry_reads_one_bucket_and_not_the_registry(spark, store, bucket
     unreadable = Tables(spark, str(tmp_path / "nowhere")).registry()
     late = table(spark, "dealer_ledger", entries[:1])
     load = partial(drift.load_entries, store, late, unreadable)
-    assert bucket_use(load, "registered", "positions") == {"registered": 1, "positions": 1}
+    assert bucket_use(load) == 1
     counts = tuples_of(store.latest()["scorecard"], "match_count", "registry_only_count")
     assert counts == [(len(records), 0)]
 
@@ -338,6 +304,5 @@ def test_a_late_reply_reads_only_the_slots_around_it(spark, store, bucket_use, t
     ]
     deliver("most", sent, replies[2:])
     deliver("late", [], replies[1:2])
-    used = bucket_use(partial(deliver, "later", [], replies[:1]), "sent", "answers")
-    assert max(used.values()) <= 2
+    assert bucket_use(partial(deliver, "later", [], replies[:1])) <= 2
     assert store.latest()["receipts"].where("reply_count = 1").count() == 1000

@@ -100,7 +100,7 @@ def test_sheets_come_back_annotated_and_a_rerun_mends_early_rows(spark, tables,
         None,
     ]
     assert cells("Annotated Sheets 2")[1][6] == "OK (200) - ACTIVE"
-    assert registry_store(spark, str(tmp_path)).latest().version == 2
+    assert registry_store(spark, str(tmp_path)).latest().version == 3
 
 
 def test_exported_commands_are_sparse_json_lines_per_route(spark, tmp_path):
