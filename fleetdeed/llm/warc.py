@@ -12,7 +12,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import accumulate, chain
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetdeed.llm.frames import bounded_sample
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.sources.files import Folder
 from fleetdeed.sources.scratch import materialize
@@ -38,7 +37,9 @@ _FRAME_HEADER = "<II"
 _DICTIONARY_FRAME = 0x184D2A5D
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_FEWEST_SAMPLES = 32
+_FEWEST_SAMPLES, _TRAINING_PIECE_BYTES = 32, 128 << 10
+# Left to itself the trainer picks segments of 50 bytes, which cut boilerplate into shreds.
+_SEGMENTS = {"k": 2000, "d": 8}
 _BATCH_BYTES = 4 << 20
 _INDEX = pa.schema(
     {"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -62,8 +63,8 @@ class ArchiveFormat:
     Attributes:
         revisit_bytes: From this size on, a payload is stored once and its copies revisit it.
         file_bytes: A file is closed once it is so large. A reader holds one file in memory.
-        sample_records, sample_record_bytes: The dictionary is trained on at most so many records,
-            from those with payloads of at most this size. Larger ones hardly need a dictionary.
+        sample_records, sample_bytes: The dictionary is trained on at most so many records, of any
+            size. If their payloads exceed these bytes, the longest give only their two ends.
     """
 
     revisit_bytes: int = 100
@@ -71,7 +72,7 @@ class ArchiveFormat:
     level: int = 6
     dictionary_bytes: int = 110 << 10
     sample_records: int = 2000
-    sample_record_bytes: int = 32 << 10
+    sample_bytes: int = 16 << 20
 
 
 def write_archives(
@@ -106,11 +107,7 @@ def write_archives(
     )
 
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    is_small = F.col("size") <= layout.sample_record_bytes
-    sample = bounded_sample(
-        captures.where(is_small), "page_id", layout.sample_records, summary.where(is_small).count()
-    )
-    records = [_record(capture, date) for capture in sample.toArrow().to_pylist()]
+    records = [_record(capture, date) for capture in _sample(captures, summary, layout)]
     writer = _Writer(target.uri(), _dictionary(records, layout), date, layout)
 
     index = (
@@ -212,12 +209,30 @@ def _record(capture: dict, date: str) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _sample(captures: DataFrame, summary: DataFrame, layout: ArchiveFormat) -> list[dict]:
+    """The captures to train on, chosen by their hash. `summary` lists all, without payloads."""
+    draw = F.xxhash64("page_id", "digest").alias("draw")
+    drawn = summary.select(draw, "size").orderBy("draw").take(layout.sample_records)
+    if not drawn:
+        return []
+    # The shortest payloads go in whole, and the others share what room is left equally.
+    used = accumulate(sorted(row["size"] for row in drawn)[:-1], initial=0)
+    room = max((layout.sample_bytes - total) // (len(drawn) - n) for n, total in enumerate(used))
+    ends = (F.substring("payload", start, room // 2) for start in (1, -(room // 2)))
+    payload = F.when(F.col("size") > room, F.concat(*ends)).otherwise(F.col("payload"))
+    chosen = captures.where(draw <= drawn[-1]["draw"]).withColumn("payload", payload)
+    return chosen.orderBy(draw, "url").limit(len(drawn)).toArrow().to_pylist()
+
+
 def _dictionary(records: list[bytes], layout: ArchiveFormat) -> bytes:
-    """Train on the records, or on an empty page. The trainer needs many, so a few are repeated."""
-    records = records or [_record({"page_id": 0, "url": None, "payload": b"", "digest": ""}, "")]
-    samples = records * -(-_FEWEST_SAMPLES // len(records))
-    trained = zstandard.train_dictionary(layout.dictionary_bytes, samples, level=layout.level)
-    return trained.as_bytes()
+    """Train on the records, if any. The trainer needs many pieces, so a few are repeated."""
+    if not records:
+        return b""
+    size = _TRAINING_PIECE_BYTES
+    pieces = [record[at : at + size] for record in records for at in range(0, len(record), size)]
+    samples = pieces * -(-_FEWEST_SAMPLES // len(pieces))
+    options = _SEGMENTS | {"level": layout.level}
+    return zstandard.train_dictionary(layout.dictionary_bytes, samples, **options).as_bytes()
 
 
 @dataclass(frozen=True)

@@ -76,6 +76,18 @@ def test_a_record_needs_only_its_offset_and_the_leading_dictionary(archive):
     assert with_dictionary < 0.7 * without
 
 
+@pytest.mark.parametrize("sample_bytes", [16 << 20, 1_500_000], ids=["whole", "ends"])
+def test_large_pages_alone_give_a_dictionary_that_holds_their_boilerplate(
+    spark, tmp_path, sample_bytes
+):
+    pages = [(n, "u", prose(-2, 1800) + prose(n, 2200) + prose(-3, 1800)) for n in range(60)]
+    assert min(len(html) for *_, html in pages) > 32 << 10
+    layout = ArchiveFormat(sample_bytes=sample_bytes)
+    index = rows_of(write_archives(frame(spark, pages, SCHEMA), str(tmp_path), layout))
+    without = sum(len(zstandard.compress(html.encode(), layout.level)) for *_, html in pages)
+    assert sum(entry["length"] for entry in index) < 0.6 * without
+
+
 def test_a_cut_off_file_is_not_read_as_a_shorter_one(spark, archive, tmp_path):
     folder, index = archive
     (tmp_path / "cut.warc.zst").write_bytes((folder / index[0]["file"]).read_bytes()[:-5])
