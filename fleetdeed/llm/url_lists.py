@@ -84,10 +84,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Every row comes back, repeats included. A null or empty URL matches nothing. A capture without
     a time counts as older than every date, so only entries without an `effective_at` apply to it.
+    The captures are read once and stored, so a time such as `current_timestamp()` is fixed once.
     """
     intervals = materialize(validity_intervals(entries))
     capture = F.struct("url", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
-    rows = stash(captures, capture=capture)
+    rows = materialize(stash(captures, capture=capture))
 
     patterns = _covering_patterns(rows.select("capture").distinct(), intervals)
     probes = skew_join(patterns, intervals.select(*_HISTORY).distinct(), ["kind", "pattern"])

@@ -1,4 +1,9 @@
-"""The parts of a URL, in one spelling. The scheme, user, port and fragment don't count."""
+"""The parts of a URL, in one spelling. The scheme, user, port and fragment don't count.
+
+As RFC 3986 has it, escapes of unreserved characters are decoded, other escapes are upper-cased, and
+the path segments "." and ".." are resolved. An international host is only lower-cased: it and its
+Punycode form count as two hosts, so a list has to name the forms that captures use.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +13,9 @@ _URL = (
     r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?"
     r"(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#]*)(?:\?([^#]*))?"
 )
+# The escape of a letter, a digit or one of "-._~", and any escape.
+_UNRESERVED_ESCAPE = r"(?i)^%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+_ESCAPE = r"(?i)^%[0-9A-F]{2}"
 
 
 def host_labels(url: Column) -> Column:
@@ -16,12 +24,19 @@ def host_labels(url: Column) -> Column:
 
 
 def path_segments(url: Column) -> Column:
-    """The parts of the path, as written, without the empty ones that extra slashes make."""
-    return F.array_remove(F.split(_part(url, 2), "/"), "")
+    """The parts of the path, without the empty ones that extra slashes make."""
+
+    def follow(reached: Column, segment: Column) -> Column:
+        parent = F.slice(reached, 1, F.greatest(F.size(reached) - 1, F.lit(0)))
+        onward = F.when(segment == ".", reached).otherwise(F.array_append(reached, segment))
+        return F.when(segment == "..", parent).otherwise(onward)
+
+    root = F.array().cast("array<string>")
+    return F.array_remove(F.aggregate(F.split(_part(url, 2), "/"), root, follow), "")
 
 
 def query_string(url: Column) -> Column:
-    """What follows the question mark, as written; empty if there is none."""
+    """What follows the question mark; empty if there is none."""
     return _part(url, 3)
 
 
@@ -32,4 +47,13 @@ def site_of(url: Column) -> tuple[Column, Column]:
 
 
 def _part(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.trim(url), _URL, group)
+    def respelt(piece: Column) -> Column:
+        digits, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(piece.rlike(_UNRESERVED_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+            .when(piece.rlike(_ESCAPE), F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(piece)
+        )
+
+    pieces = F.split(F.regexp_extract(F.trim(url), _URL, group), "(?=%)")
+    return F.array_join(F.transform(pieces, respelt), "")

@@ -2,6 +2,8 @@
 
 from random import Random
 
+from pyspark.sql import functions as F
+
 from fleetdeed.llm.url_lists import ACTIONS, KINDS, judge_captures, validity_intervals
 from tests.llm.corpus import frame, plan_text
 from tests.support import assert_same_rows, moment, rows_of, tuples_of
@@ -109,3 +111,21 @@ def test_empty_tables(spark):
     assert tuples_of(judge_captures(capture, entries(spark)), "blocked") == [(False,)]
     listed = entries(spark, ("x", "domain", "a.example", "block", None, None))
     assert rows_of(judge_captures(frame(spark, [], CAPTURES), listed)) == []
+
+
+def test_equivalent_urls_share_a_verdict_even_at_the_current_time(spark):
+    history = entries(
+        spark,
+        ("spam", "path", "a.example/x/../%61ds", "block", 1, None),
+        ("spam", "domain", "bad.example", "block", 1, None),
+        ("spam", "url", "a.example/a%2fb?q=%7e", "block", 1, None),
+        ("spam", "domain", "bücher.example", "block", 1, None),
+    )
+    blocked = ["/%61ds/x", "/./ads/x", "/ok/../ads/x", "/../%2e%2E/ads", "/ads//../x", "/a%2Fb?q=~"]
+    allowed = ["/ads/../ok", "/%2561ds", "/ads%2Fx", "/a/b?q=~", "/%", "/.../ads", "/%zz%6"]
+    verdicts = {f"http://a.example{path}": path in blocked for path in blocked + allowed}
+    verdicts |= {"http://b%41d%2Eexample": True, "http://BÜCHER.example": True}
+    verdicts |= {"http://xn--bcher-kva.example": False}
+    captures = frame(spark, [(url,) for url in verdicts], "url string")
+    judged = judge_captures(captures.withColumn("fetched_at", F.current_timestamp()), history)
+    assert dict(tuples_of(judged, "url", "blocked")) == verdicts
