@@ -6,7 +6,8 @@ lang, source, n_chars), `labels` (doc_id, quality, toxic), `pages` (page_id, url
 
 Jobs take `(spark, data_dir)` and report on a whole table. Stages take `(spark, docs, data_dir)` and
 act on the documents that they are given, so that they can be chained. A stage passes on any further
-columns unchanged, whatever their names, accepts nulls in every column, and gives no rows for none.
+columns unchanged, unless it has outputs of the same names, accepts nulls in every column, and gives
+no rows for none. A very long text is read whole and treated like any other; it must fit in a task.
 Classifiers learn from the folder's documents and labels, not from those given to the stage.
 """
 
@@ -20,7 +21,7 @@ from fleetdeed.llm.katz import fit_and_score
 from fleetdeed.llm.merkle import build_manifest, leaf_digest
 from fleetdeed.llm.minhash import MinHash, near_duplicate_classes
 from fleetdeed.llm.mixing import ANY, Recipe, mix
-from fleetdeed.llm.neighbours import build_index
+from fleetdeed.llm.neighbours import nearest_neighbours
 from fleetdeed.llm.periodic_runs import RunRule, collapse_runs
 from fleetdeed.llm.pieces import encode_texts
 from fleetdeed.llm.quality import fit_quality, pool_evidence
@@ -109,7 +110,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is divisible by 100."""
     vectors = table(spark, data_dir, "embeddings")
-    return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
 def collapse_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stage: drop the documents that the quality classifier rejects.
 
-    Null and empty texts go. Copies of a row share their fate.
+    Null and empty texts go. A very long one is judged whole. Copies of a row share their fate.
     """
     classifier = fit_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     weighed = stash(docs, "source", "lang", evidence=classifier.evidence())
@@ -141,7 +142,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stage: drop the documents that the toxicity model flags.
 
-    Null and empty texts score as texts without a known word do. Copies of a row share their fate.
+    Null and empty texts score as texts without a known word do, and every word of a very long one
+    counts. Copies of a row share their fate.
     """
     model = fit_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return restore(model.score(stash(docs, "text")).where(F.col("predicted") == 0))
@@ -150,7 +152,8 @@ def keep_non_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stage: of each group of near duplicates, keep the document with the smallest doc_id.
 
-    Null and empty texts are one group. Of the copies of a row, one stays at most.
+    Null and empty texts are one group, and a very long one is fingerprinted whole. Of the copies of
+    a row, one stays at most.
     """
     return drop_near_duplicates(docs, SIMHASH)
 
@@ -159,7 +162,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Stage: give each document as often as the recipe uses it, which may be never or twice.
 
     Null and empty texts go. A null source is one more web source, and a null language one more
-    language. Copies of a row share their fate.
+    language. A very long text is used whole or not at all. Copies of a row share their fate.
     """
     return restore(mix(_with_domain(stash(docs, "doc_id", "text", "lang", "source")), RECIPE))
 
@@ -169,7 +172,8 @@ def tokenize(
 ) -> DataFrame:
     """Stage: replace each `text` by its `ids`, `n_ids` and `round_trip`.
 
-    Every row stays; a null or empty text has no ids. The default model is in TOKENIZER_DIR.
+    Every row stays; a null or empty text has no ids, and a very long one has all of them. The three
+    outputs replace columns of the same names. The default model is in TOKENIZER_DIR.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return encode_texts(docs, model_file).drop("text")

@@ -7,17 +7,20 @@ k-th neighbour (Gao and Long, "High-Dimensional Approximate Nearest Neighbor Sea
 and Efficient Distance Comparison Operations", 2023). Survivors are measured exactly.
 
 Vectors are rows of `vec_id` and `embedding`; other columns are ignored. A row takes no part if its
-id or vector is null, if the vector is zero or has a null or non-finite component, or if its length
-isn't the commonest in the index. A repeated row counts once.
+id or vector is null, or if the vector is zero or has a null or non-finite component. A repeated row
+counts once. Vectors of different lengths have no distance, so each length has an index of its own.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import inf, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +30,17 @@ from fleetdeed.operators.ordering import first_per_key
 from fleetdeed.sources.scratch import materialize
 
 _COLUMNS_PER_BLOCK = 16
+_VALUES_AT_ONCE = 1 << 23
 _KMEANS_PASSES = 10
 _CALIBRATION_QUERIES = 400
+# There are so many lists per square root of the rows, as long as each has so many in the sample.
+_LISTS_PER_ROOT, _SAMPLED_PER_LIST = 4, 4
+# One in so many of the probed lists is scanned first, to bound the distance for the others.
+_FIRST_WAVE = 8
 # The limits of the single-precision numbers that column blocks hold.
 _LARGEST, _SMALLEST, _PRECISION = 3.4e38, 1.2e-38, 1.2e-7
 _HITS = "query_id long, vec_id long, score double"
+_RANKED_HITS = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -40,9 +49,10 @@ class IndexOptions:
 
     Attributes:
         k: How many neighbours a search returns.
-        target_recall: Searches probe as many lists as it takes to reach this on the sample.
+        target_recall: Searches probe as many lists as it takes to reach this for some hundreds
+            of trial queries, whose true neighbours are found in one pass over all rows.
         significance: The margin of the hypothesis test. At 2.1 it wrongly abandons well under 1%.
-        sample_rows, sample_values: Bounds on the sample that lists are fitted and calibrated on.
+        sample_rows, sample_values: Bounds on the sample that lists are fitted on.
         part_values: A list is cut into parts of about so many numbers, each scanned on its own.
     """
 
@@ -79,19 +89,21 @@ class _Geometry:
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """Every usable vector, in stored `parts` of inverted lists. A search probes `probes` lists."""
+    """The vectors of one length, in stored `parts` of inverted lists; `probes` are searched."""
 
     parts: DataFrame
     geometry: _Geometry
     probes: int
     options: IndexOptions
+    # If given, tasks add to it how many candidates they met, and how many values they read.
+    meter: Accumulator | None = None
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Each query's nearest rows other than its own: `query_id`, `rank`, `vec_id`, `score`.
 
         The score is the exact Euclidean distance, in double precision. Ranks count from 1, and ties
-        go to the smaller vec_id. The nearest list is scanned first, to learn how far away the k-th
-        neighbour can be at most. If it can't tell, having fewer than k rows, all lists are probed.
+        go to the smaller vec_id. The nearest lists are scanned first, to learn how far away the
+        k-th neighbour can be at most. If they have fewer than k rows, all lists are probed.
         """
         asked = materialize(_usable(queries, self.geometry.dimension).toDF("query_id", "embedding"))
         nearby = materialize(self._best(self._scan(asked.withColumn("radius", F.lit(inf)), True)))
@@ -113,21 +125,30 @@ class VectorIndex:
         hits, wanted = truth.agg(F.count("found"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
+    def effort(self, queries: DataFrame) -> tuple[float, float]:
+        """The share of the rows that a query meets, and the share of their values that it reads."""
+        context = self.parts.sparkSession.sparkContext
+        meter = context.accumulator(np.zeros(2), AddingAccumulatorParam(0))
+        asked = replace(self, meter=meter).search(queries).where("rank = 1").count()
+        (rows,), (met, read) = self.parts.agg(F.sum(F.size("members"))).first(), meter.value
+        return (met / (asked * rows), read / (met * self.geometry.dimension)) if asked else (0, 0)
+
     def _best(self, hits: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.options.k)
 
-    def _scan(self, queries: DataFrame, nearest_list: bool) -> DataFrame:
-        """The best hits in each part of the queries' nearest list, or else of their other lists."""
-        geometry, probes, options = self.geometry, self.probes, self.options
+    def _scan(self, queries: DataFrame, first_wave: bool) -> DataFrame:
+        """The best hits in each part of the queries' nearest lists, or else of their others."""
+        geometry, probes, options, meter = self.geometry, self.probes, self.options, self.meter
         batch_rows = max(1, options.part_values // max(geometry.centroids.shape))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _recut(batches, batch_rows):
                 ranks = _list_ranks(geometry.matrix(batch["embedding"]), geometry.centroids)
                 in_reach = (ranks < probes) | np.isinf(batch["radius"].to_numpy())[:, None]
-                visits = ranks == 0 if nearest_list else in_reach & (ranks > 0)
+                is_nearest = ranks <= probes // _FIRST_WAVE
+                visits = is_nearest if first_wave else in_reach & ~is_nearest
                 for number in np.flatnonzero(visits.any(axis=0)):
                     visitors = batch.filter(visits[:, number]).to_struct_array()
                     group = pa.ListArray.from_arrays([0, len(visitors)], visitors)
@@ -136,10 +157,10 @@ class VectorIndex:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _recut(batches, 1):
                 part = _Part(row, geometry, options)
-                ids, vectors, radii = row["visitors"].flatten().flatten()
-                hits = map(part.nearest, ids.to_numpy(), geometry.matrix(vectors), radii.to_numpy())
-                columns = [np.concatenate(column) for column in zip(*hits)]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+                visitors = pa.RecordBatch.from_struct_array(row["visitors"].flatten())
+                yield from map(part.nearest, _recut([visitors], part.visitors_at_once))
+                if meter is not None:
+                    meter.add(part.effort)
 
         visitor = queries.schema.simpleString()
         visits = queries.mapInArrow(route, f"list long, visitors array<{visitor}>")
@@ -147,14 +168,27 @@ class VectorIndex:
         return skew_join(per_part, self.parts, ["list", "part"]).mapInArrow(scan, _HITS)
 
 
-def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> VectorIndex:
-    """Fit lists on a bounded sample and index every usable row. No rows give an empty index."""
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = _usable(vectors, dimension)
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, options: IndexOptions = IndexOptions()
+) -> DataFrame:
+    """The rows of `VectorIndex.search` for each query, among the vectors of its own length."""
+    searches = (index.search(queries) for index in build_indexes(vectors, options).values())
+    no_hits = vectors.sparkSession.createDataFrame([], _RANKED_HITS)
+    return reduce(DataFrame.union, searches, no_hits.limit(0))
+
+
+def build_indexes(
+    vectors: DataFrame, options: IndexOptions = IndexOptions()
+) -> dict[int, VectorIndex]:
+    """An index for each length that usable rows have. Every one of those rows is indexed."""
+    lengths = _usable(vectors).groupBy(F.size("embedding")).count().collect()
+    return {size: _index(_usable(vectors, size), size, rows, options) for size, rows in lengths}
+
+
+def _index(usable: DataFrame, dimension: int, total: int, options: IndexOptions) -> VectorIndex:
     limit = min(options.sample_rows, max(2, options.sample_values // dimension))
-    sample = bounded_sample(usable, "vec_id", limit, total).toArrow().sort_by("vec_id")
-    geometry, probes = _fit(sample["embedding"], dimension, total, options)
+    sample = bounded_sample(usable, "vec_id", limit, total).toArrow()
+    geometry = _fit(sample["embedding"], dimension, total, options)
     part_rows = max(1, options.part_values // dimension)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +213,7 @@ def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> V
         .groupBy("list", "part")
         .applyInArrow(lay_out, f"list long, part long, members array<{member}>, columns binary")
     )
+    probes = _needed_probes(assigned, sample[:_CALIBRATION_QUERIES], geometry, options)
     return VectorIndex(materialize(parts), geometry, probes, options)
 
 
@@ -190,33 +225,52 @@ class _Part:
         self._ids, self._vectors = ids.to_numpy(), geometry.matrix(vectors)
         self._columns = np.frombuffer(row["columns"][0].as_buffer(), "<f4")
         self._geometry, self._options = geometry, options
-
-    def nearest(self, query_id: int, query: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
-        """The query's id, the ids of its best k within the radius, and their distances."""
-        k, size = self._options.k, len(self._ids)
-        rotated = self._geometry.rotated(query)
-        alive = np.flatnonzero(self._ids != query_id)
-        partial = np.zeros(len(alive))
-        for block in self._geometry.column_blocks():
-            columns = self._columns[block.start * size : block.stop * size].reshape(size, -1)
-            gaps = columns[alive] - rotated[block]
+        self.visitors_at_once = max(1, _VALUES_AT_ONCE // self._vectors.size)
+        self.effort = np.zeros(2)
+
+    def nearest(self, visitors: pa.RecordBatch) -> pa.RecordBatch:
+        """For each of some queries, its best k within its radius."""
+        query_ids, radii = visitors["query_id"].to_numpy(), visitors["radius"].to_numpy()
+        queries, k = self._geometry.matrix(visitors["embedding"]), self._options.k
+        rotated, (first, *others) = self._geometry.rotated(queries), self._geometry.column_blocks()
+
+        # Every pair needs the first block, so that is one product of matrices.
+        partial = _relative_distances(rotated[:, first], self._block(first))
+        partial += np.square(rotated[:, first]).sum(axis=1, keepdims=True)
+        partial[query_ids[:, None] == self._ids] = np.nan
+        self.effort += partial.size, partial.size * first.stop
+        if len(self._ids) > k and np.isinf(radii).any():
+            promising = self._vectors[np.argpartition(partial, k - 1)[:, :k]]
+            radii = np.minimum(radii, _distances(promising, queries[:, None]).max(axis=1))
+
+        asker, row = np.nonzero(partial <= self._plausible(queries, radii, first.stop)[:, None])
+        partial = partial[asker, row]
+        for block in others:
+            gaps = self._block(block)[row] - rotated[asker, block]
             partial += np.einsum("ij,ij->i", gaps, gaps)
-            if radius == inf and len(alive) > k:
-                radius = self._distances(alive[np.argpartition(partial, k)[:k]], query).max()
-            plausible = partial <= self._plausible_distance(query, radius, block.stop) ** 2
-            alive, partial = alive[plausible], partial[plausible]
-        distances = self._distances(alive, query)
-        best = np.lexsort((self._ids[alive], distances))[:k]
-        return np.full(len(best), query_id), self._ids[alive[best]], distances[best]
+            self.effort[1] += gaps.size
+            stays = partial <= self._plausible(queries, radii, block.stop)[asker]
+            asker, row, partial = asker[stays], row[stays], partial[stays]
 
-    def _plausible_distance(self, query: np.ndarray, radius: float, seen: int) -> float:
-        """How far a vector within the radius may seem in the first dimensions, with rounding."""
-        share = sqrt(seen / len(query)) * (1 + self._options.significance / sqrt(seen))
-        rounding = _PRECISION * (sqrt(query @ query) + radius) + _SMALLEST
-        return radius * min(share, 1.0) + rounding
+        distances = _distances(self._vectors[row], queries[asker])
+        best = np.lexsort((self._ids[row], distances, asker))
+        best = best[np.arange(len(best)) - np.searchsorted(asker, asker) < k]
+        hits = query_ids[asker[best]], self._ids[row[best]], distances[best]
+        return pa.record_batch(list(hits), ["query_id", "vec_id", "score"])
 
-    def _distances(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
+    def _block(self, block: slice) -> np.ndarray:
+        size = len(self._ids)
+        return self._columns[block.start * size : block.stop * size].reshape(size, -1).astype(float)
+
+    def _plausible(self, queries: np.ndarray, radii: np.ndarray, seen: int) -> np.ndarray:
+        """The largest partial sum that a vector within the radius may show, with rounding."""
+        share = sqrt(seen / queries.shape[1]) * (1 + self._options.significance / sqrt(seen))
+        rounding = _PRECISION * (np.linalg.norm(queries, axis=1) + radii) + _SMALLEST
+        return np.square(radii * min(share, 1.0) + rounding)
+
+
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(points - others).sum(axis=-1))
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
@@ -244,31 +298,48 @@ def _list_ranks(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return _relative_distances(points, centroids).argsort(axis=1, kind="stable").argsort(axis=1)
 
 
-def _fit(
-    sample: pa.ChunkedArray, dimension: int, total: int, options: IndexOptions
-) -> tuple[_Geometry, int]:
-    """Run k-means on one half of the sample, and see on the other how many lists to probe."""
+def _fit(sample: pa.ChunkedArray, dimension: int, total: int, options: IndexOptions) -> _Geometry:
+    """Draw a rotation, and place the lists by k-means on the sample."""
     random = np.random.default_rng(options.seed)
     rotation = np.linalg.qr(random.standard_normal((dimension, dimension))).Q
     single_list = _Geometry(rotation, np.zeros((1, dimension)))
     points = random.permutation(np.unique(single_list.matrix(sample), axis=0))
-    fitting, held_out = np.array_split(points, 2)
-    lists = min(isqrt(total) // 2, len(held_out) // (options.k + 1))
+    affordable = min(len(points) // _SAMPLED_PER_LIST, total // (2 * options.k))
+    lists = min(_LISTS_PER_ROOT * isqrt(total), affordable)
     if lists < 2:
-        return single_list, 1
+        return single_list
 
-    centroids = fitting[:lists].copy()
-    chunks = np.array_split(fitting, -(-len(fitting) * lists // options.part_values))
+    centroids = points[:lists].copy()
+    chunks = np.array_split(points, -(-len(points) * lists // options.part_values))
     for _ in range(_KMEANS_PASSES):
         homes = np.concatenate([_relative_distances(c, centroids).argmin(axis=1) for c in chunks])
         for number in np.unique(homes):
-            centroids[number] = fitting[homes == number].mean(axis=0)
-
-    def needed_ranks(query: np.ndarray) -> np.ndarray:
-        nearest = np.square(held_out - query).sum(axis=1).argsort()[1 : options.k + 1]
-        homes = _relative_distances(held_out[nearest], centroids).argmin(axis=1)
-        return _list_ranks(query[None], centroids)[0, homes]
-
-    ranks = [needed_ranks(query) for query in held_out[:_CALIBRATION_QUERIES]]
-    deepest = np.quantile(ranks, options.target_recall, method="higher")
-    return _Geometry(rotation, centroids), int(deepest) + 1
+            centroids[number] = points[homes == number].mean(axis=0)
+    return _Geometry(rotation, centroids)
+
+
+def _needed_probes(
+    assigned: DataFrame, trials: pa.Table, geometry: _Geometry, options: IndexOptions
+) -> int:
+    """How many lists it takes to reach the target share of some trial queries' true neighbours."""
+    ids, queries, k = trials["vec_id"].to_numpy(), geometry.matrix(trials["embedding"]), options.k
+    if len(geometry.centroids) == 1:
+        return 1
+
+    def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gaps, lists = np.full((len(ids), k), inf), np.zeros((len(ids), k), np.int64)
+        for batch in _recut(batches, _VALUES_AT_ONCE // (8 * len(ids))):
+            more = _relative_distances(queries, geometry.matrix(batch["embedding"]))
+            more[ids[:, None] == batch["vec_id"].to_numpy()] = inf
+            gaps = np.hstack([gaps, more])
+            lists = np.hstack([lists, np.broadcast_to(batch["list"], more.shape)])
+            best = np.argpartition(gaps, k - 1)[:, :k]
+            gaps, lists = (np.take_along_axis(table, best, axis=1) for table in (gaps, lists))
+        trial = np.repeat(np.arange(len(ids)), k)
+        yield pa.record_batch({"trial": trial, "gap": gaps.ravel(), "list": lists.ravel()})
+
+    place = F.row_number().over(Window.partitionBy("trial").orderBy("gap", "list"))
+    candidates = assigned.mapInArrow(nearest_in_task, "trial long, gap double, list long")
+    true = candidates.withColumn("place", place).where(F.col("place") <= k).toArrow()
+    ranks = _list_ranks(queries, geometry.centroids)[true["trial"], true["list"]]
+    return int(np.quantile(ranks, options.target_recall, method="higher")) + 1

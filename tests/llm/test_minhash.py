@@ -90,7 +90,7 @@ def test_a_family_and_the_texts_that_quote_it_are_not_compared_pair_by_pair(spar
         docs = frame(spark, list(enumerate([*texts, *strays])))
         classes = near_duplicate_classes(docs, jobs.MINHASH)
     assert classes.where("kept").count() == 1 + len(strays)
-    assert 0 < planned[0].where("visits").count() < 20
+    assert 0 < planned[0].where("visits").select("node").distinct().count() < len(strays) / 20
 
 
 def test_half_keys_agree_as_often_as_the_similarity_predicts():

@@ -6,7 +6,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from fleetdeed.llm.neighbours import IndexOptions, build_index
+from fleetdeed.llm.neighbours import IndexOptions, build_indexes, nearest_neighbours
 from tests.llm.corpus import frame
 from tests.support import rows_of, tuples_of
 
@@ -25,7 +25,8 @@ def brute_force(vectors: np.ndarray, queries: range, k: int = 10) -> list[tuple]
 
 def indexed(spark, vectors: np.ndarray, **options):
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
-    return build_index(rows, IndexOptions(**options)), rows.where("vec_id % 50 = 0")
+    (index,) = build_indexes(rows, IndexOptions(**options)).values()
+    return index, rows.where("vec_id % 50 = 0")
 
 
 def test_most_neighbours_are_found_without_probing_every_list(spark):
@@ -57,19 +58,31 @@ def test_a_vector_that_a_third_of_the_rows_share_is_split_and_ties_go_to_small_i
     assert found == brute_force(vectors, range(0, 900, 150))
 
 
-def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
+def test_unusable_rows_take_no_part_and_each_length_is_searched_apart(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [4, 4]), (3, [1, -5])]
-    unusable = [None, [], [0, 0], [1, None], [1, nan], [-inf, 1], [1, 2, 3]]
+    usable += [(4, [1, 2, 3]), (5, [1, 2, 5]), (6, [7])]
+    unusable = [None, [], [0, 0], [1, None], [1, nan], [-inf, 1]]
     rows = [*usable, (None, [1, 1]), *enumerate(unusable, 10)]
     vectors = frame(spark, rows, VECTORS, "list", "score")
-    assert tuples_of(build_index(vectors).search(vectors.where("vec_id <> 3")), *HIT) == [
+    assert tuples_of(nearest_neighbours(vectors, vectors.where("vec_id <> 3")), *HIT) == [
         (1, 1, 2, 5),
         (1, 2, 3, 5),
         (2, 1, 1, 5),
         (2, 2, 3, 90**0.5),
+        (4, 1, 5, 2),
+        (5, 1, 4, 2),
     ]
 
 
 def test_an_empty_index_finds_nothing(spark):
-    index = build_index(frame(spark, [], VECTORS))
-    assert rows_of(index.search(frame(spark, [(1, [1.0]), (2, [1.0, 2.0])], VECTORS))) == []
+    queries = frame(spark, [(1, [1.0]), (2, [1.0, 2.0])], VECTORS)
+    assert rows_of(nearest_neighbours(frame(spark, [], VECTORS), queries)) == []
+
+
+def test_a_query_meets_a_smaller_share_of_a_larger_index(spark):
+    random = np.random.default_rng(3)
+    # Like real embeddings, these vary in fewer directions than they have components.
+    vectors = random.standard_normal((16_000, 10)) @ random.standard_normal((10, 64))
+    searches = (indexed(spark, vectors[:rows]) for rows in (2000, 16_000))
+    (small, _), (large, values_read) = (index.effort(queries) for index, queries in searches)
+    assert large < 0.6 * small and large < 0.1 and values_read < 0.6
