@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetdeed.operators.search import search_once
 from fleetdeed.operators.search_requests import PROPERTIES
 from fleetdeed.plans.catalog import JOBS
+from fleetdeed.plans.upload_queue import follow_uploads
 from fleetdeed.session import build_session
 from fleetdeed.settings import HOME_DEALER, Settings, WritesDisabledError
 from fleetdeed.sources.lookup_table import lookup_store
@@ -28,6 +29,7 @@ STREAMS = {
     "commands": ["commands"],
     "deliveries": ["command_deliveries"],
     "journal": ["dealer_ledger"],
+    "uploads": ["dealer_files"],
     "intake": ["commands"],
     "drift": ["dealer_ledger"],
     "failures": ["responses"],
@@ -100,6 +102,9 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQue
         case "lookups":
             source = lookup_store(tables, args.output)
             return lookups.follow_lookups(*feeds, store, source, interval)
+        case "uploads":
+            registry, master = tables.registry(), tables.master()
+            return follow_uploads(*feeds, registry, master, args.output, settings, interval)
         case "intake":
             return intake.follow_intake(*feeds, store, tables.master(), settings, interval)
         case "drift":

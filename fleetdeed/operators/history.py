@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetdeed.operators.joins import having_key
 from fleetdeed.operators.merge.effects import asset_edits, record_changes, with_factory_values
 from fleetdeed.operators.ordering import running
-from fleetdeed.operators.records import describe, live_records
+from fleetdeed.operators.records import describe, details_of, live_records
 from fleetdeed.registry import MasterData
 from fleetdeed.schemas import ASSET_KEY, METADATA_FIELDS, NAME_FIELDS, RECORD_KEY, RECORD_STATE
 
@@ -29,8 +29,9 @@ def live_records_then(
 ) -> DataFrame:
     """Of rows of `ever_stored`, those that were live at their moment, described as they were then.
 
-    The effects have a column of the same name as `moment`, which rises with their seq.
+    The rows must be materialised. The effects have a column `moment` too, which rises with seq.
     """
+    assets, master = details_of(asked, assets, master)
     fields = RECORD_STATE + NAME_FIELDS
     records = as_of(asked, record_changes(effects, moment), RECORD_KEY, fields, moment)
     edits = asset_edits(effects).join(assets.select(*ASSET_KEY, "factory"), ASSET_KEY, "left")

@@ -61,14 +61,19 @@ def look_up_few(
 
 def look_up_stored(keys: DataFrame, table: LookupTable) -> DataFrame:
     """`look_up` in the lookup table, of which only the keys' own part is read, and only once."""
+    offered = stored_matches(keys, table)
+    return _sheet(_hits(keys, offered), _misses(keys, offered))
+
+
+def stored_matches(keys: DataFrame, table: LookupTable) -> DataFrame:
+    """The lookup table's rows that some key matches, once for each kind of key; materialised."""
 
     def of_kind(kind: str) -> DataFrame:
         found = table.under(kind, keys.where(F.col("key_kind") == kind))
         return _probed(found, [kind])
 
     found = reduce(DataFrame.union, map(of_kind, KEY_KINDS))
-    offered = materialize(having_key(found, _asked(keys), _PROBE))
-    return _sheet(_hits(keys, offered), _misses(keys, offered))
+    return materialize(having_key(found, _asked(keys), _PROBE))
 
 
 def look_up_during(

@@ -15,6 +15,7 @@ from fleetdeed.plans import (
     reports,
     searches,
     sheets,
+    upload_queue,
     uploads,
 )
 
@@ -25,6 +26,7 @@ _MODULES = (
     merges,
     sheets,
     uploads,
+    upload_queue,
     replies,
     journals,
     reports,

@@ -19,17 +19,41 @@ from fleetdeed.settings import READ_ONLY, WRITING, Settings
 from fleetdeed.sources.csv_sheets import read_csv_sheets
 from fleetdeed.sources.registry_store import registry_store
 from fleetdeed.sources.results import ResultFolder, side_by_side
-from fleetdeed.sources.snapshots import Replace, Snapshot
+from fleetdeed.sources.snapshots import Replace, Snapshot, SnapshotStore
 from fleetdeed.sources.tables import Tables
 from fleetdeed.streaming.registry_feed import commit_patch, replay_stored, seed
 
 
 class SheetRun(NamedTuple):
-    """Each row's result, the effects of the admitted rows, and the snapshot before them."""
+    """Each row's result, the admitted rows' effects, and the patch that they make to `parent`."""
 
     results: DataFrame
     effects: DataFrame
     parent: Snapshot
+    patch: Registry | None
+
+
+def decide_sheets(
+    sheet_rows: DataFrame,
+    registry: Registry,
+    master: MasterData,
+    store: SnapshotStore,
+    settings: Settings = READ_ONLY,
+) -> SheetRun:
+    """Work out what all sheets' rows do, in sheet and row order, to a store's registry.
+
+    An empty store is first given `registry`. With writes off it isn't, and there is no patch.
+    """
+    check = partial(_checked, sheets.bind_rows(sheet_rows), master, settings)
+    if settings.writes_enabled:
+        steps = partial(seed, store, registry), check
+        parent, (checked, profile) = side_by_side(store.spark, steps)
+        effects, patch = replay_stored(parent, admitted(checked, settings), settings, profile)
+    else:
+        parent, (checked, profile) = store.latest(), check()
+        effects, patch = replay(registry, admitted(checked, settings), settings, profile), None
+    results = _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
+    return SheetRun(results, effects, parent, patch)
 
 
 def apply_sheets(
@@ -38,23 +62,17 @@ def apply_sheets(
     master: MasterData,
     output_dir: str,
     settings: Settings = READ_ONLY,
-) -> SheetRun:
-    """Apply all sheets' rows in sheet and row order.
+) -> DataFrame:
+    """Apply all sheets' rows in sheet and row order, and return each row's result.
 
     If the settings enable writes, the changes are committed together with the `results`: to the
     registry in the output folder, which the first run there stores from the given one.
     """
     store = registry_store(sheet_rows.sparkSession, output_dir)
-    check = partial(_checked, sheets.bind_rows(sheet_rows), master, settings)
-    if not settings.writes_enabled:
-        checked, profile = check()
-        effects = replay(registry, admitted(checked, settings), settings, profile)
-        return SheetRun(_first_results(checked, effects), effects, store.latest())
-
-    parent, (checked, profile) = side_by_side(store.spark, [partial(seed, store, registry), check])
-    effects, patch = replay_stored(parent, admitted(checked, settings), settings, profile)
-    results = {"results": Replace(_first_results(checked, effects))}
-    return SheetRun(commit_patch(store, parent, patch, master, results)["results"], effects, parent)
+    results, _, parent, patch = decide_sheets(sheet_rows, registry, master, store, settings)
+    if patch is None:
+        return results
+    return commit_patch(store, parent, patch, master, {"results": Replace(results)})["results"]
 
 
 def run_sheets(
@@ -66,7 +84,7 @@ def run_sheets(
 ) -> DataFrame:
     """`apply_sheets`, which also stores the sheets with their results, a tally and any errors."""
     folder = ResultFolder(sheet_rows.sparkSession, output_dir)
-    results = apply_sheets(sheet_rows, registry, master, folder.path, settings).results
+    results = apply_sheets(sheet_rows, registry, master, folder.path, settings)
     _hand_back(folder, sheet_rows, results)
     return results
 
@@ -162,10 +180,6 @@ def _results(checked: DataFrame, effects: DataFrame, *carried: str) -> DataFrame
     return outcomes(checked, effects, *ROW_KEY, *carried).withColumn("result", sheets.result_text())
 
 
-def _first_results(checked: DataFrame, effects: DataFrame) -> DataFrame:
-    return _results(checked, effects).withColumn("first_outcome", F.col("outcome"))
-
-
 def _hand_back(folder: ResultFolder, sheet_rows: DataFrame, results: DataFrame) -> None:
     def store_tally() -> None:
         tally = folder.store("Sheet Tally", sheets.tally(sheet_rows, results))

@@ -15,13 +15,11 @@ from fleetdeed.operators import key_lists, lookup, sheets, worksheets
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.operators.ordering import number_rows
 from fleetdeed.operators.sheets import ROW_KEY
-from fleetdeed.operators.upload_states import HELD, file_states
 from fleetdeed.plans.lookups import KEY_HEADERS, SHEET_HEADERS, result_rows, store_tally
 from fleetdeed.plans.sheets import apply_sheets
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
 from fleetdeed.sources.lookup_table import LookupTable, kept_lookup_table
-from fleetdeed.sources.registry_store import stored_registry
 from fleetdeed.sources.results import ResultFolder, side_by_side
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.tables import Tables
@@ -31,47 +29,42 @@ from fleetdeed.sources.uploads import Uploads, read_uploads, upload_folder, writ
 ROWS_PER_SHEET = 1_048_575
 
 
-def run_queue(
-    files: DataFrame,
-    registry: Registry,
-    master: MasterData,
-    output_dir: str | None = None,
-    settings: Settings = READ_ONLY,
-) -> DataFrame:
-    """Work through files in the order of their ids, doing only what each sender stated.
+def sorted_uploads(files: DataFrame, folder: ResultFolder) -> tuple[Uploads, DataFrame]:
+    """Read and classify files, and store their problems as "File Errors"."""
+    uploads = read_uploads(files)
+    kinds = materialize(worksheets.classify(uploads))
+    folder.write("File Errors", worksheets.problems(uploads, kinds))
+    return uploads, kinds
 
-    A sheet is written only if its sender confirmed that and the settings enable writes. A list is
-    looked up in the registry as the files before it, and no later ones, left it. That order holds
-    in the result only: all sheets take one merge, and all lists one join to its history.
 
-    Returns each file's state and counts, which are stored as "File States". Sheets come back in
-    "Annotated Files", lists in "Lookup Files", and "File Errors" has the reasons for the rest.
-    "Held Files" has the unwritten sheets, each with the `row_count` that it would send. Pass those
-    rows in again with the purpose "write" to confirm them.
-    """
-    folder = ResultFolder(files.sparkSession, output_dir)
-    uploads, kinds = _sorted_uploads(files, folder)
-    is_sent = F.col("is_confirmed") & F.lit(settings.writes_enabled)
-    sent = kinds.where(is_sent)
-    sheet_rows = worksheets.add_update_rows(uploads, sent)
-    results, effects, parent = apply_sheets(sheet_rows, registry, master, folder.path, settings)
-
-    def look_up() -> DataFrame:
-        keys = materialize(key_lists.keys_and_blanks(worksheets.key_cells(uploads, kinds)))
-        before = stored_registry(parent) if parent.version else registry
-        changes = effects.withColumnRenamed("sheet_id", "list_id")
-        rows = lookup.look_up_during(keys.dropna(subset="query_key"), before, changes, master)
-        rows = materialize(rows)
-        _store_lookups(folder, kinds, rows)
-        return lookup.sheet_tally(keys, rows)
-
-    hand_back = partial(_store_annotated, folder, uploads, sent, results)
-    tally, _ = side_by_side(folder.spark, [look_up, hand_back])
-    unsent = sheets.bind_rows(worksheets.add_update_rows(uploads, kinds.where(~is_sent)))
-    states = folder.store("File States", file_states(files, kinds, unsent, results, tally))
-    held = states.where(F.col("file_state") == HELD).select("file_id", "row_count")
-    folder.write("Held Files", files.drop("row_count").join(held, "file_id"))
-    return states
+def store_annotated(
+    folder: ResultFolder, uploads: Uploads, kinds: DataFrame, results: DataFrame
+) -> str:
+    """Write the sheets among `kinds` with their results as "Annotated Files"; gives its path."""
+    shown = worksheets.add_update_rows(uploads, kinds, show_errors=True)
+    names = kinds.select(F.col("file_id").alias("sheet_id"), _csv_name().alias("file"))
+    annotated = skew_join(sheets.annotate(shown, results), names, ["sheet_id"])
+    path = f"{folder.path}/{folder.fresh_name('Annotated Files')}"
+    write_files(annotated.select("file", "row_no", "cells"), path)
+    return path
+
+
+def store_lookups(folder: ResultFolder, kinds: DataFrame, rows: DataFrame) -> DataFrame:
+    """Number each list's result rows, and write them as "Lookup Files"."""
+    numbered = materialize(
+        number_rows(rows, ["list_id"], lookup.ROW_ORDER).select(
+            F.col("list_id").alias("file_id"),
+            (F.col("position") + 1).alias("sheet_row"),
+            "key_kind",
+            F.col("ordinal").cast("int").alias("row_no"),
+            "query_key",
+            *RECORD_FIELDS,
+            "note",
+        )
+    )
+    path = f"{folder.path}/{folder.fresh_name('Lookup Files')}"
+    write_files(_result_files(numbered, kinds), path)
+    return numbered
 
 
 def run_add_update_files(
@@ -89,12 +82,12 @@ def run_add_update_files(
     each row. The rows that are returned hold the cells as read back from those files.
     """
     folder = ResultFolder(files.sparkSession, output_dir)
-    uploads, kinds = _sorted_uploads(files, folder)
+    uploads, kinds = sorted_uploads(files, folder)
     sheet_rows = worksheets.add_update_rows(uploads, kinds)
-    results = apply_sheets(sheet_rows, registry, master, folder.path, settings).results
+    results = apply_sheets(sheet_rows, registry, master, folder.path, settings)
 
     tally = sheets.tally(sheet_rows, results).withColumnRenamed("sheet_id", "file_id")
-    hand_back = partial(_store_annotated, folder, uploads, kinds, results)
+    hand_back = partial(store_annotated, folder, uploads, kinds, results)
     path, _ = side_by_side(folder.spark, [hand_back, partial(folder.write, "File Tally", tally)])
 
     shown = worksheets.add_update_rows(uploads, kinds, show_errors=True)
@@ -127,10 +120,10 @@ def run_lookup_files(
     a national fleet's, goes on in further files.
     """
     folder = ResultFolder(files.sparkSession, output_dir)
-    uploads, kinds = _sorted_uploads(files, folder)
+    uploads, kinds = sorted_uploads(files, folder)
     cells = worksheets.key_cells(uploads, kinds)
     rows, tally = result_rows(cells, key_lists.KEY_KINDS, registry, master, table)
-    stores = [partial(_store_lookups, folder, kinds, rows), partial(store_tally, folder, tally)]
+    stores = [partial(store_lookups, folder, kinds, rows), partial(store_tally, folder, tally)]
     numbered, _ = side_by_side(folder.spark, stores)
     return numbered
 
@@ -145,7 +138,7 @@ def read_file_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
 def classify_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each readable upload would be taken for, to check before any of them is run."""
     files = Tables(spark, data_dir)["dealer_files"]
-    return _sorted_uploads(files, ResultFolder(spark, output_dir))[1]
+    return sorted_uploads(files, ResultFolder(spark, output_dir))[1]
 
 
 def add_update_from_files(
@@ -166,21 +159,12 @@ def lookup_from_files(
     return run_lookup_files(tables["dealer_files"], registry, master, output_dir, table)
 
 
-def run_upload_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = WRITING
-) -> DataFrame:
-    """Take the uploads in order: write confirmed sheets, hold the others and answer lookups."""
-    tables = Tables(spark, data_dir)
-    files, registry = tables["dealer_files"], tables.registry()
-    return run_queue(files, registry, tables.master(), output_dir, settings)
-
-
 def read_workbook_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The keys and add/update rows in the uploads. Stores which files and cells can't be used."""
     files = Tables(spark, data_dir)["dealer_files"]
-    return worksheets.keys_and_upserts(*_sorted_uploads(files, ResultFolder(spark, output_dir)))
+    return worksheets.keys_and_upserts(*sorted_uploads(files, ResultFolder(spark, output_dir)))
 
 
 def ingest_workbooks(
@@ -196,49 +180,11 @@ def ingest_workbooks(
     files are lists of that kind, in `key_column` or else under their heading.
     """
     files = upload_folder(spark, folder, key_kind or None, key_column or None)
-    uploads, kinds = _sorted_uploads(files, ResultFolder(spark, output_dir))
+    uploads, kinds = sorted_uploads(files, ResultFolder(spark, output_dir))
     names = kinds.select("file_id", "file_name")
     return skew_join(worksheets.keys_and_upserts(uploads, kinds), names, ["file_id"])
 
 
-def _sorted_uploads(files: DataFrame, folder: ResultFolder) -> tuple[Uploads, DataFrame]:
-    """Read and classify files, and store their problems as "File Errors"."""
-    uploads = read_uploads(files)
-    kinds = materialize(worksheets.classify(uploads))
-    folder.write("File Errors", worksheets.problems(uploads, kinds))
-    return uploads, kinds
-
-
-def _store_annotated(
-    folder: ResultFolder, uploads: Uploads, kinds: DataFrame, results: DataFrame
-) -> str:
-    """Write the sheets among `kinds` with their results as "Annotated Files"; gives its path."""
-    shown = worksheets.add_update_rows(uploads, kinds, show_errors=True)
-    names = kinds.select(F.col("file_id").alias("sheet_id"), _csv_name().alias("file"))
-    annotated = skew_join(sheets.annotate(shown, results), names, ["sheet_id"])
-    path = f"{folder.path}/{folder.fresh_name('Annotated Files')}"
-    write_files(annotated.select("file", "row_no", "cells"), path)
-    return path
-
-
-def _store_lookups(folder: ResultFolder, kinds: DataFrame, rows: DataFrame) -> DataFrame:
-    """Number each list's result rows, and write them as "Lookup Files"."""
-    numbered = materialize(
-        number_rows(rows, ["list_id"], lookup.ROW_ORDER).select(
-            F.col("list_id").alias("file_id"),
-            (F.col("position") + 1).alias("sheet_row"),
-            "key_kind",
-            F.col("ordinal").cast("int").alias("row_no"),
-            "query_key",
-            *RECORD_FIELDS,
-            "note",
-        )
-    )
-    path = f"{folder.path}/{folder.fresh_name('Lookup Files')}"
-    write_files(_result_files(numbered, kinds), path)
-    return numbered
-
-
 def _csv_name(suffix: Column | None = None) -> Column:
     """A safe name that recalls the uploaded one, after the file's id, which keeps it unique."""
     stem = F.regexp_replace(F.regexp_replace("file_name", r"\.[^.]*$", ""), r"[^\w ()-]", "_")

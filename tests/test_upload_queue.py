@@ -10,21 +10,25 @@ from operator import itemgetter
 from random import Random
 from zipfile import ZIP_DEFLATED, ZipFile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetdeed import Tables
+from fleetdeed.cli import main
 from fleetdeed.functions.records import RECORD_FIELDS
 from fleetdeed.operators import worksheets
 from fleetdeed.plans import uploads
+from fleetdeed.plans.upload_queue import LOG, run_queue, run_upload_queue
 from fleetdeed.schemas import RECORD_KEY, TABLE_SCHEMAS, UPSERT_FIELDS
 from fleetdeed.settings import WRITING
 from fleetdeed.sources.registry_store import registry_store
 from fleetdeed.sources.uploads import read_uploads, upload_folder
 from tests import expected
 from tests.serial_registry import SHEETS_AS_COMMANDS, SerialRegistry, checked_commands
-from tests.small_network import network_folder, record
+from tests.small_network import large_network_folder, network_folder, record
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     data_folder,
     picked,
@@ -43,6 +47,7 @@ from tests.test_file_sources import (
     write_csv,
     write_workbook,
 )
+from tests.work import Work, stored_reads
 
 HEADER = ["Serial", "Make", "DCN", "Type", "Model", "Year"]
 
@@ -185,11 +190,11 @@ def test_a_queue_writes_holds_and_answers_in_order(spark, tmp_path):
     inputs = tables.registry(), tables.master(), str(tmp_path)
     store = registry_store(spark, str(tmp_path))
 
-    trial = uploads.run_queue(tables["dealer_files"], *inputs)
+    trial = run_queue(tables["dealer_files"], *inputs)
     assert tuples_of(trial.where("file_state = 'HELD'"), "file_id") == [(2,), (3,)]
     assert store.latest().version == 0
 
-    states = uploads.run_upload_queue(spark, tables.folder, str(tmp_path))
+    states = run_upload_queue(spark, tables.folder, str(tmp_path))
     assert [kind for _, kind in states.dtypes] == ["bigint", "string", *["bigint"] * 7]
     idle = ["NO_ROWS", "NO_ROWS", "NO_SERIAL_COLUMN", "NO_KEY_COLUMN", "UNREADABLE"]
     assert tuples_of(states, *states.columns) == [
@@ -208,11 +213,36 @@ def test_a_queue_writes_holds_and_answers_in_order(spark, tmp_path):
 
     held = spark.read.parquet(str(tmp_path / "Held Files 2"))
     assert tuples_of(held, "file_id", "row_count") == [(3, 1)]
-    uploads.run_queue(held.withColumn("purpose", F.lit("write")), *inputs, WRITING)
+    run_queue(held.withColumn("purpose", F.lit("write")), *inputs, WRITING)
     statuses = [("a", "EXPIRED"), ("b", "ACTIVE"), ("c", "PENDING")]
     assert tuples_of(store.latest()["records"], "dcn", "status") == statuses
 
 
+def test_arriving_files_run_once_and_read_only_what_they_ask_about(spark, tmp_path):
+    def sheet(file_id: int, dcn: str) -> dict:
+        rows = text_rows(HEADER, claim(dcn))
+        return upload(file_id, write_workbook(tmp_path / "a.xlsx", {"Batch Add-Update": rows}))
+
+    def deliver(name: str, *files: dict) -> None:
+        pq.write_table(arrow_table("dealer_files", files), tmp_path / "dealer_files" / name)
+        places = "--data", data_dir, "--feed", str(tmp_path), "--output", str(tmp_path)
+        main(["follow", "uploads", *places, "--enable-writes"])
+
+    data_dir = large_network_folder(tmp_path, 40_000)
+    (tmp_path / "dealer_files").mkdir()
+    first = sheet(1, "a")
+    deliver("1.parquet", first, sheet(2, "b"))
+    with stored_reads() as reads:
+        deliver("2.parquet", first, *[upload(3, csv_bytes(["DCN"], ["B"]))] * 2)
+
+    latest = registry_store(spark, str(tmp_path)).latest()
+    states = [(1, "WRITTEN", 0), (2, "WRITTEN", 0), (3, "LOOKED_UP", 1)]
+    assert tuples_of(latest[LOG], "file_id", "file_state", "record_rows") == states
+    held = latest["records"].where(F.col("serial_number") == SERIAL)
+    assert tuples_of(held, "dcn", "status") == [("a", "EXPIRED"), ("b", "ACTIVE")]
+    assert sum(Work(rows).rows_read() for rows in reads) < 4000
+
+
 @pytest.fixture(scope="module")
 def shuffled(spark, messy_dir, tmp_path_factory) -> tuple[str, list[dict]]:
     """The messy sheets and key lists cut into many files in random order, as tables and as CSV."""
@@ -260,7 +290,7 @@ def test_every_list_sees_the_brute_force_registry_as_the_files_before_it_left_it
     data_dir, files = shuffled
     tables, registry = Tables(spark, data_dir), SerialRegistry(data_dir)
     inputs = tables.registry(), tables.master(), str(tmp_path), WRITING
-    states = rows_of(uploads.run_queue(with_purposes(spark, files), *inputs).orderBy("file_id"))
+    states = rows_of(run_queue(with_purposes(spark, files), *inputs).orderBy("file_id"))
     answers = stored_csv(tmp_path / "Lookup Files")
 
     commands = checked_commands(data_dir, SHEETS_AS_COMMANDS)
