@@ -84,15 +84,25 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """One row of each group of `near_duplicate_groups`: that with the smallest doc_id.
 
-    All columns stay as they are. This holds for repeated rows and null ids too.
+    All columns stay as they are. This holds for repeated rows and null ids too. The choice is made
+    on fingerprints alone, so texts move at most once, and not at all if few have to go.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("content")
     )
     members = _grouped(docs, identity, simhash)
-    keepers = members.groupBy("group").agg(F.min("member").alias("member"))
-    distinct_rows = first_per_key(stash(docs, member=identity), ["member"])
-    return restore(distinct_rows.join(keepers, "member", "left_semi"))
+    groups = members.groupBy("group").agg(F.min("member").alias("keeper"), F.count("*").alias("n"))
+    stays = F.col("member").eqNullSafe(F.col("keeper"))
+    grouped = skew_join(members, groups.where("n > 1"), ["group"])
+    surplus = grouped.groupBy("member", "keeper").count().where(~stays | (F.col("count") > 1))
+    affected, seen = materialize_with(surplus, stay=F.count_if(stays))
+
+    rows = stash(docs, member=identity)
+    kept = skew_join(rows, affected, ["member"], "left_anti")
+    if seen["stay"]:
+        repeated = skew_join(rows, affected.where(stays), ["member"], "left_semi")
+        kept = kept.unionByName(first_per_key(repeated, ["member"]))
+    return restore(kept)
 
 
 def linked_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
