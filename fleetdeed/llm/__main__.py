@@ -11,6 +11,7 @@ from fleetdeed.sources.scratch import temporary_tables
 # Each job, and the name of the folder for the files that it leaves beside its result, if any.
 JOBS = {
     jobs.score_quality: None,
+    jobs.score_pages: None,
     jobs.score_toxicity: None,
     jobs.score_likelihood: "language_model",
     jobs.group_near_duplicates: None,

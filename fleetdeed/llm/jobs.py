@@ -27,6 +27,7 @@ from fleetdeed.llm.pieces import encode_texts
 from fleetdeed.llm.quality import fit_quality, pool_evidence
 from fleetdeed.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
 from fleetdeed.llm.toxicity import fit_toxicity
+from fleetdeed.llm.urls import site_of
 from fleetdeed.llm.warc import inventory, read_archives, write_archives
 from fleetdeed.sources.scratch import materialize, new_folder
 
@@ -55,6 +56,9 @@ RECIPE = Recipe(
     seed=1,
 )
 
+# Scripts, styles, comments, tags and entities.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -74,6 +78,15 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pooled_by_source(materialize(weighed), classifier.base_log_odds)
 
 
+def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every page's visible text, pooled over the host and path of its URL."""
+    classifier = fit_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    evidence = classifier.evidence(F.regexp_replace("html", _MARKUP, "\n")).alias("evidence")
+    weighed = materialize(table(spark, data_dir, "pages").select("page_id", "url", evidence))
+    host, path = site_of(F.col("url"))
+    return pool_evidence(weighed, F.col("evidence"), host, path, classifier.base_log_odds)
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id of its near duplicates."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), SIMHASH)

@@ -1,8 +1,10 @@
 """Document quality by hierarchical empirical Bayes.
 
-A logistic regression on the shape of a text gives its evidence, a log likelihood ratio. The prior
-that this evidence updates comes from the document's neighbours: the quality rate of its path,
-shrunk toward that of its host, which is shrunk toward that of the corpus. How hard each level
+A text's evidence is a log likelihood ratio of good to bad. It can be bad as the labelled ones are,
+which a logistic regression on its shape tells, or be gibberish, which its character trigrams tell.
+
+The prior that this evidence updates comes from the document's neighbours: the quality rate of its
+path, shrunk toward that of its host, which is shrunk toward that of the corpus. How hard each level
 shrinks is estimated from how much sites differ, so a sparse site stays near the global rate and a
 well-known one speaks for itself.
 """
@@ -11,10 +13,18 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.frames import labelled_sample, per_row, restore, stash, whole_text
+from fleetdeed.llm.frames import (
+    labelled_sample,
+    once_per_worker,
+    per_row,
+    restore,
+    stash,
+    whole_text,
+)
+from fleetdeed.llm.spelling import Spelling
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.sources.scratch import materialize
 
@@ -34,6 +44,8 @@ SIGNALS = (
 _SPARE_CHARACTERS, _SPARE_WORDS, _SPARE_LINES = 30, 5, 2
 _PROSE_ENDINGS = frozenset(".,;:?)\"'")
 _OVERLONG = 25
+# The log odds that a bad text is gibberish, and not like the labelled ones.
+_GIBBERISH_LOG_ODDS = -1.0
 # How many documents a prior counts for, at least and at most.
 _WEAKEST, _STRONGEST = 2.0, 10_000.0
 
@@ -68,18 +80,23 @@ def text_signals(text: str) -> list[float] | None:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A logistic regression on `SIGNALS`, and the log odds of good texts among its examples."""
+    """A logistic regression on `SIGNALS`, the log odds of its good examples, and their spelling."""
 
     weights: tuple[float, ...]
     intercept: float
     base_log_odds: float
+    spelling: Spelling
 
     def evidence(self, text: Column | str = "text") -> Column:
         """The log likelihood ratio of good to bad; null for a text without words."""
+        spelling = once_per_worker(SparkSession.active(), Spelling, self.spelling.counts)
+        weights, offset = self.weights, self.intercept - self.base_log_odds
 
         def weigh(text: str) -> float | None:
-            signals = text_signals(text)
-            return signals and np.dot(signals, self.weights) + self.intercept - self.base_log_odds
+            if not (signals := text_signals(text)):
+                return None
+            as_gibberish = _GIBBERISH_LOG_ODDS - spelling().fluency(text)
+            return -np.logaddexp(-np.dot(signals, weights) - offset, as_gibberish)
 
         return per_row(weigh, "double", whole_text(text))
 
@@ -89,15 +106,16 @@ def fit_quality(
 ) -> QualityClassifier:
     """Learn from at most `max_rows` documents that `labels` (`doc_id`, `quality` 0 or 1) covers.
 
-    Texts without words are left out. Unless both classes occur there is nothing to learn, and the
-    classifier finds every text with words good.
+    Texts without words are left out. Unless both classes occur there is no shape to learn, and the
+    classifier finds every text with words good that isn't gibberish.
     """
-    sample = labelled_sample(docs, labels, "quality", max_rows)
+    sample = materialize(labelled_sample(docs, labels, "quality", max_rows))
+    spelling = Spelling.learnt_from(sample.where("label = 1"))
     signals = per_row(text_signals, "array<double>", F.col("text")).alias("signals")
     examples = sample.select("doc_id", "label", signals).toArrow().drop_null().sort_by("doc_id")
     good = examples["label"].to_numpy()
     if len(set(good)) < 2:
-        return QualityClassifier((0.0,) * len(SIGNALS), intercept=3.0, base_log_odds=3.0)
+        return QualityClassifier((0.0,) * len(SIGNALS), 3.0, base_log_odds=3.0, spelling=spelling)
 
     inputs = np.column_stack([np.ones(len(good)), np.stack(examples["signals"].to_numpy())])
     fitted = np.zeros(inputs.shape[1])
@@ -110,7 +128,7 @@ def fit_quality(
             break
     intercept, *weights = fitted.tolist()
     base_log_odds = float(np.log(good.mean() / (1 - good.mean())))
-    return QualityClassifier(tuple(weights), intercept, base_log_odds)
+    return QualityClassifier(tuple(weights), intercept, base_log_odds, spelling)
 
 
 def pool_evidence(

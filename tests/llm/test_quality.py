@@ -1,9 +1,14 @@
 """The quality classifier on held-out labels, and how sites move its verdicts."""
 
+from collections import defaultdict
+from math import exp, log
+from random import Random
+from statistics import fmean, variance
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.jobs import table
+from fleetdeed.llm.jobs import score_pages, table
 from fleetdeed.llm.quality import fit_quality, pool_evidence
 from fleetdeed.llm.urls import site_of
 from tests.llm.corpus import DOCS, frame, odd_documents
@@ -25,6 +30,68 @@ def test_held_out_documents_are_judged_as_labelled(spark, sample_dir):
     assert verdicts.count((False, False)) >= 15
     assert sum(is_good == keep for is_good, keep in verdicts) >= 0.99 * len(verdicts)
 
+    # Gibberish made up for the test, of which the labels have none.
+    dice, alphabets = Random(1), ["bcdfghjklmnpqrstvwxz", "abcdefghijklmnopqrstuvwxyz"]
+    nonsense = [
+        " ".join("".join(dice.choices(letters, k=6)) for _ in range(words))
+        for letters in alphabets
+        for words in (5, 300)
+    ]
+    rows = frame(spark, list(enumerate([*nonsense, "asdfgh jklqw zxcvb"])), DOCS, "source", "lang")
+    assert tuples_of(judged(rows, classifier), "keep") == [(False,)] * 5
+
+
+def test_posteriors_equal_those_of_a_balanced_analysis_of_variance(spark):
+    dice, hosts, paths, pages = Random(2), 6, 4, 5
+    rows = []
+    for host in range(hosts):
+        level = dice.gauss(0, 0.4)
+        for path, mean in enumerate(dice.gauss(level, 0.7) for _ in range(paths)):
+            rows += [(host, path, dice.gauss(mean, 1.5)) for _ in range(pages)]
+    votes = defaultdict(list)
+    for host, path, evidence in rows:
+        for site in ((), (host,), (host, path)):
+            votes[site].append(1 / (1 + exp(-evidence)))
+
+    within = fmean(variance(some) for site, some in votes.items() if len(site) == 2)
+    by_path = fmean(variance(fmean(votes[h, p]) for p in range(paths)) for h in range(hosts))
+    by_host = variance(fmean(votes[(h,)]) for h in range(hosts))
+    strengths = within / (by_host - by_path / paths), within / (by_path - within / pages)
+    assert min(strengths) > 2
+
+    sited = frame(spark, rows, "host int, path int, llr double")
+    for row in rows_of(pool_evidence(sited, F.col("llr"), F.col("host"), F.col("path"))):
+        own, rate = 1 / (1 + exp(-row["llr"])), (sum(votes[()]) + 0.5) / (len(rows) + 1)
+        sites = {"host": votes[(row["host"],)], "path": votes[row["host"], row["path"]]}
+        for (level, some), strength in zip(sites.items(), strengths):
+            rate = (sum(some) - own + strength * rate) / (len(some) - 1 + strength)
+            assert row[f"{level}_posterior"] == pytest.approx(rate)
+        assert row["quality"] == pytest.approx(1 / (1 + exp(-row["llr"] - log(rate / (1 - rate)))))
+
+
+def test_the_hosts_of_pages_decide_the_same_doubtful_text_differently(spark, sample_dir, tmp_path):
+    for name in ("documents", "labels"):
+        table(spark, sample_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    labels = table(spark, sample_dir, "labels")
+    labelled = table(spark, sample_dir, "documents").join(labels, "doc_id")
+    good, bad = (tuples_of(labelled.where(f"quality = {n}"), "text")[:30] for n in (1, 0))
+    words = max(text for (text,) in good if len(text) > 1500).split()[:200]
+    # Made-up sites. Both have the same texts, which turn from prose into shouting step by step.
+    shouted = [f"{word.upper()}!!!" for word in words]
+    doubtful = [(" ".join(shouted[:n] + words[n:]),) for n in range(0, 201, 8)]
+    sites = {"good": doubtful + good * 4, "spam": doubtful + bad * 4}
+    pages = [
+        (n, f"https://{host}.example/a/{n}", f"<script>$$$</script><p>{text}</p>")
+        for host, texts in sites.items()
+        for n, (text,) in enumerate(texts)
+    ]
+    schema = "page_id long, url string, html string"
+    frame(spark, pages, schema).write.parquet(str(tmp_path / "pages.parquet"))
+
+    scored = score_pages(spark, str(tmp_path)).where(F.col("page_id") < len(doubtful))
+    verdicts = [keep for *_, keep in tuples_of(scored, "page_id", "url", "keep")]
+    assert set(zip(verdicts[::2], verdicts[1::2])) == {(True, True), (True, False), (False, False)}
+
 
 def test_sites_decide_a_doubtful_page_as_far_as_they_are_known(spark):
     # Made-up sites, with how many clearly good and clearly bad pages each has.
