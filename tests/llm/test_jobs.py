@@ -1,14 +1,50 @@
-"""The jobs that hold documents out, and the command line."""
+"""The jobs with their production settings, and the command line."""
 
+import re
+from math import exp
 from zlib import crc32
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fleetdeed.llm import jobs
 from fleetdeed.llm.__main__ import main
+from fleetdeed.llm.toxicity import fit_toxicity
 from tests.support import assert_same_rows, rows_of
 
 
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (jobs.mix_documents, "doc_id bigint, domain string, text string"),
+        (jobs.score_quality, "doc_id bigint, host_posterior double, quality double, keep boolean"),
+        (jobs.group_near_duplicates, "doc_id bigint, fingerprint string, component_id bigint"),
+        (jobs.tokenize_documents, "doc_id bigint, ids array<int>, round_trip boolean"),
+        (jobs.find_neighbours, "query_id bigint, rank int, vec_id bigint, score double"),
+    ],
+)
+def test_a_job_fills_its_columns(spark, tiny_dir, job, columns):
+    wanted = [tuple(column.split()) for column in columns.split(", ")]
+    result = job(spark, tiny_dir).select(*dict(wanted))
+    rows = rows_of(result)
+    assert result.dtypes == wanted and rows and not any(None in row.values() for row in rows)
+
+
+def test_toxicity_is_the_sum_of_the_weights_of_a_texts_distinct_features(spark, sample_dir):
+    docs = jobs.table(spark, sample_dir, "documents")
+    model = fit_toxicity(docs, jobs.table(spark, sample_dir, "labels"))
+    weights, odd = dict(zip(model.slots.tolist(), model.weights)), 0x9E3779B97F4A7C15
+    for row in rows_of(model.score(docs)):
+        words = list(map(xxhash.xxh32_intdigest, re.findall(r"\w+", row["text"].lower())))
+        slots = {2 << 20, *(word >> 12 for word in words)}
+        for gap in (1, 2, 3):
+            hashes = ((a * odd + b + (gap > 1)) * odd % 2**64 for a, b in zip(words, words[gap:]))
+            slots |= {(1 << 20) + (pair >> 44) for pair in hashes}
+        log_odds = sum(weights.get(slot, 0) for slot in slots)
+        assert row["score"] == pytest.approx(1 / (1 + exp(-log_odds)))
+
+
 def test_held_out_documents_are_likelier_under_the_model_than_under_unigrams(spark, tiny_dir):
     rows = rows_of(jobs.score_likelihood(spark, tiny_dir))
     assert all(row["held_out"] == (crc32(b"%d" % row["doc_id"]) % 7 == 2) for row in rows)

@@ -27,12 +27,24 @@ def ngrams(text: str | None, order: int) -> list[tuple]:
     return list(zip(*(padded[start:] for start in range(order))))
 
 
+def discounted(with_count: Counter) -> dict[int, float]:
+    """Katz's discounts, up to the highest count of at most 5 for which they all lie in (0, 1)."""
+    for limit in (5, 4, 3, 2):
+        counts = range(1, limit + 1)
+        if all(with_count[r] for r in counts):
+            reliable = (limit + 1) * with_count[limit + 1] / with_count[1]
+            turing = {r: (r + 1) * with_count[r + 1] / (r * with_count[r]) for r in counts}
+            if all(0 < reliable < ratio < 1 for ratio in turing.values()):
+                return {r: r * (ratio - reliable) / (1 - reliable) for r, ratio in turing.items()}
+    return {1: 0.5}
+
+
 class PlainKatz:
     def __init__(self, texts: list[str | None], order: int):
         self.order, self.followers, self.kept = order, defaultdict(dict), {}
         for length in range(1, order + 1):
             counts = Counter(ngram for text in texts for ngram in ngrams(text, length))
-            self.kept[length] = dict(enumerate(good_turing(Counter(counts.values())), 1))
+            self.kept[length] = discounted(Counter(counts.values()))
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
         self.totals = {context: sum(seen.values()) for context, seen in self.followers.items()}

@@ -66,18 +66,30 @@ def test_every_use_of_a_document_is_tokenized(outputs):
 @pytest.mark.parametrize(
     "name, wanted",
     [
-        ("quality", [None, 1003, 1004, 1004]),
-        ("toxicity", [None, 1000, 1001, 1002, 1003, 1004, 1004]),
-        ("near_duplicates", [None, 1000, 1003, 1004]),
-        ("mixing", [None, 1003, 1004, 1004]),
-        ("tokenizing", [None, 1000, 1001, 1002, 1003, 1004, 1004]),
+        ("quality", [None, 1003, 1004, 1004, 1005, 1006]),
+        ("toxicity", [None, 1000, 1001, 1002, 1003, 1004, 1004, 1005, 1006]),
+        ("near_duplicates", [None, 1000, 1003, 1004, 1005, 1006]),
+        ("mixing", [None, 1003, 1004, 1004, 1005, 1006]),
+        ("tokenizing", [None, 1000, 1001, 1002, 1003, 1004, 1004, 1005, 1006]),
     ],
 )
-def test_each_stage_on_blank_texts_repeats_and_nulls(spark, sample_dir, name, wanted):
-    rows = [(*doc, None, None) for doc in odd_documents(1000) if doc[0] not in (1005, 1006)]
-    docs = frame(spark, rows, f"{DOCS}, lang string, source string", *CLASHING)
+def test_each_stage_on_blank_odd_and_very_long_texts_repeats_and_nulls(
+    spark, sample_dir, labels, name, wanted
+):
+    texts = dict(tuples_of(table(spark, sample_dir, "documents"), "doc_id", "text"))
+    clean = {texts[doc_id] for doc_id, label in labels.items() if label["quality"] > label["toxic"]}
+    # The long text is one that no stage has a reason to drop.
+    in_place = {1006: "\n".join(sorted(clean)), None: min(clean)}
+    assert len(in_place[1006]) > 300_000
+    rows = [(n, in_place.get(n, text), None, None) for n, text in odd_documents(1000)]
+    own_outputs = "ids", "n_ids", "round_trip"
+    docs = frame(spark, rows, f"{DOCS}, lang string, source string", *CLASHING, *own_outputs)
+
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
     assert tuples_of(result, "doc_id", *CLASHING) == [(doc_id, *CLASHING) for doc_id in wanted]
+    kinds = [kind for column, kind in result.dtypes if column in own_outputs]
+    replaced = ["array<int>", "bigint", "boolean"]
+    assert kinds == (replaced if name == "tokenizing" else ["string"] * 3)
 
 
 def test_empty_tables_go_through(spark, sample_dir, tmp_path):
