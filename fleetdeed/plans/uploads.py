@@ -209,5 +209,5 @@ def _result_files(numbered: DataFrame, kinds: DataFrame) -> DataFrame:
 def _read_back(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv")
     file_id = F.regexp_extract("path", r"/(-?\d+)[^/]*$", 1).cast("bigint")
-    rows = read_uploads(files.withColumn("file_id", file_id)).rows
+    rows = read_uploads(files.withColumn("file_id", file_id)).rows.where(F.col("row_no") > 0)
     return rows.select(F.col("file_id").alias("sheet_id"), "row_no", "cells")
