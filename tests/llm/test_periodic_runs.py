@@ -95,7 +95,7 @@ def test_a_synchronising_set_is_sparse_dense_and_empty_inside_a_short_period():
 
 def test_odd_rows_and_clashing_names(spark, scattered):
     loops = [f"{prose(n, 9)}\n" + f"{prose(-n, n)}\t" * 5 + prose(n, 3) for n in range(1, 30)]
-    texts = [*loops, "a A a a a a", "a a " * 6, " x " * 6, "a a a a a a b " * 4]
+    texts = [*loops, "a A a a a a", "a\u00a0a " * 6, " x " * 6, "a a a a a a b " * 4]
     rows = [*enumerate(texts), *odd_documents(), (2000, f"{LONG_TEXT[:90_000]} " * 4)]
     docs = frame(spark, rows, DOCS, "RUNS", "collapsed", "row", "result")
 
