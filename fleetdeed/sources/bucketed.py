@@ -69,7 +69,9 @@ class Keys:
 
     def __init__(self, rows: DataFrame, column: str):
         self.values = rows.select(column).dropna().distinct()
-        self._hashes = dict(self.values.select(column, F.hash(column)).take(FEW_KEYS + 1))
+        # Through Arrow, an instant stays unambiguous whatever the local time zone.
+        first = self.values.select(column, F.hash(column)).limit(FEW_KEYS + 1).toArrow()
+        self._hashes = dict(zip(*first.to_pydict().values()))
         self.listed = list(self._hashes) if len(self._hashes) <= FEW_KEYS else None
 
     def known_buckets(self, buckets: int) -> set[int]:
@@ -145,4 +147,9 @@ class BucketedTable:
                 CLUSTERED BY ({self.by}) INTO {self.buckets} BUCKETS LOCATION :path""",
             {"path": Folder(self.spark, self.path).full_path()},
         )
-        self.spark.catalog.recoverPartitions(self._name())
+        try:
+            self.spark.catalog.recoverPartitions(self._name())
+        except Exception:
+            # An entry without its partitions would read as an empty table.
+            unregister(self.spark, self.path)
+            raise

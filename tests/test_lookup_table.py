@@ -63,7 +63,7 @@ def test_a_serial_is_a_pushed_filter_on_one_scan_of_a_page_or_two(spark, two_siz
     serial = nth_serial(4321)
     for built in two_sizes:
         register_lookups(built.table)
-        found = spark.sql("SELECT * FROM lookup_serial(?, 'WEST')", [f"​{serial.lower()} "])
+        found = spark.sql("SELECT * FROM lookup_serial(?, 'WEST')", [f"\u200b{serial.lower()} "])
         work = Work(found)
         assert (work.rows_out, len(work.scans), work.buckets_read()) == (1, 1, 1)
         assert work.rows_read() <= 2 * PAGE_ROWS

@@ -38,7 +38,7 @@ from tests.support import (
     table,
     tuples_of,
 )
-from tests.test_file_sources import (
+from tests.upload_files import (
     SERIAL,
     stored_csv,
     stored_errors,

@@ -39,7 +39,7 @@ def test_searches_fail_on_their_first_fault(result):
 
     cases = [
         ({"dcn": "a", "filters": [None]}, ("flat", 1, None)),
-        ({"dcn": "​ "}, ("filters", 0, "NO_FILTER")),
+        ({"dcn": "\u200b "}, ("filters", 0, "NO_FILTER")),
         ({"dcn": "a", "asset_name": "b", "make_code": "c"}, ("flat", 3, "TOO_MANY")),
         ({"filters": [equals("MAKECODE", "AA1")]}, ("filters", 1, "MAKE_ALONE")),
         ({"filters": [equals("dcn", "a"), equals("dcn", " ")]}, ("filters", 2, "BAD_FILTER")),
@@ -145,7 +145,7 @@ SUBSCRIBED = [
 
 def test_journal_entries_gain_their_owner_and_keep_their_number(result):
     entries = [
-        MACHINE | {"entry_id": 1, "dealer_code": "WEST", "serial_number": f" {SERIAL}﻿"},
+        MACHINE | {"entry_id": 1, "dealer_code": "WEST", "serial_number": f" {SERIAL}\ufeff"},
         *[MACHINE | {"entry_id": 2, "dealer_code": "SOUTH"}] * 2,
         MACHINE | {"entry_id": 3, "dealer_code": "WEST", "serial_number": SERIAL.lower()},
     ]
