@@ -14,6 +14,7 @@ from fleetdeed.functions.replies import is_success, is_transient, result_message
 from fleetdeed.functions.text import blank_to_null
 from fleetdeed.operators.lookup import empty_note
 from fleetdeed.sources.reply_bodies import body_records, body_summary
+from fleetdeed.sources.scratch import stored_bytes
 
 # How the note of a failed lookup starts, and how it goes on if a 200 had no record array.
 LOOKUP_FAILED = "LOOKUP FAILED: "
@@ -21,6 +22,8 @@ UNEXPECTED_RESPONSE = "unexpected response"
 
 # Repeated replies are known by their ids modulo this, which bounds what is broadcast.
 _ID_SLOTS = 1 << 22
+# In a log of fewer bytes, finding them takes longer than shuffling every record.
+SMALL_LOG_BYTES = 32 << 20
 
 
 def envelopes(replies: DataFrame) -> DataFrame:
@@ -167,6 +170,8 @@ def lookup_counts(results: DataFrame) -> DataFrame:
 
 def _records_once(bodies: DataFrame, fields: Sequence[str]) -> DataFrame:
     """`body_records` without copies. Only those of replies that may be repeated are shuffled."""
+    if stored_bytes(bodies) < SMALL_LOG_BYTES:
+        return body_records(bodies, fields).distinct()
     slotted = bodies.withColumn("slot", F.pmod("reply_id", _ID_SLOTS))
     repeated = slotted.groupBy("slot", "reply_id").count().where("count > 1")
     slots = F.broadcast(repeated.select("slot").distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetdeed.sources.scratch import stored_bytes
 
 # Rows count as few if for each of them the machines take this many bytes, as about a hundred do.
-_ASSET_BYTES_PER_ROW = 1200
+ASSET_BYTES_PER_ROW = 1200
 
 
 @dataclass(frozen=True)
@@ -53,4 +53,4 @@ class Registry:
 
         This chooses a plan and never affects a result, so the size of the files is measure enough.
         """
-        return 0 < row_count * _ASSET_BYTES_PER_ROW < stored_bytes(self.assets)
+        return 0 < row_count * ASSET_BYTES_PER_ROW < stored_bytes(self.assets)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.sources.files import Folder
+from fleetdeed.sources.scratch import stored_bytes
 
 BUCKET = "bucket_no"
 # Buckets hold about this much, until there are so many that they grow instead. That bounds what the
@@ -69,11 +70,18 @@ class Keys:
 
     def __init__(self, rows: DataFrame, column: str):
         self.values = rows.select(column).dropna().distinct()
+        self._bytes = stored_bytes(self.values)
         # Through Arrow, an instant stays unambiguous whatever the local time zone.
         first = self.values.select(column, F.hash(column)).limit(FEW_KEYS + 1).toArrow()
         self._hashes = dict(zip(*first.to_pydict().values()))
         self.listed = list(self._hashes) if len(self._hashes) <= FEW_KEYS else None
 
+    def dealt(self, buckets: int) -> DataFrame:
+        """The values in one partition per bucket, unless Spark is going to broadcast them."""
+        if self._bytes <= self.values.sparkSession._jconf.autoBroadcastJoinThreshold():
+            return self.values
+        return self.values.repartition(buckets, *self.values.columns)
+
     def known_buckets(self, buckets: int) -> set[int]:
         """The buckets of the keys if they are few enough to be `listed`, or else of some keys."""
         return {hashed % buckets for hashed in self._hashes.values()}
@@ -134,7 +142,7 @@ class BucketedTable:
             rows = rows.join(F.broadcast(wanted), BUCKET, "left_semi")
         if is_lopsided:
             return skew_join(rows, keys.values, [self.by], "left_semi")
-        return rows.join(keys.values.repartition(self.buckets, self.by), self.by, "left_semi")
+        return rows.join(keys.dealt(self.buckets), self.by, "left_semi")
 
     def _name(self) -> str:
         return _catalog_name(self.spark, self.path)

@@ -115,6 +115,11 @@ class Snapshot:
     def __getitem__(self, table: str) -> DataFrame:
         return self.read(self.layouts[table])
 
+    def size(self, table: str) -> int:
+        """The bytes of a table with a key."""
+        layout = self.layouts[table]
+        return sum(part.slice_bytes * len(part.slices) for part in (*layout.base, *layout.recent))
+
     def near(self, table: str, keys: DataFrame | Keys) -> DataFrame:
         """Only those rows of a table whose column `by` holds one of the keys' values of it."""
         layout = self.layouts[table]

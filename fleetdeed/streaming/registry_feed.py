@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetdeed.operators import transfers
 from fleetdeed.operators.commands import first_deliveries, normalize
 from fleetdeed.operators.ledger import entry_commands
-from fleetdeed.operators.merge.effects import with_factory_values
+from fleetdeed.operators.merge.effects import merge, with_factory_values
 from fleetdeed.operators.merge.openings import materialized
-from fleetdeed.operators.merge.replay import Profile, profiled, replay_as_patch
+from fleetdeed.operators.merge.replay import Profile, profiled, replay, replay_as_patch
 from fleetdeed.operators.validation import valid_only, validate
-from fleetdeed.registry import MasterData, Registry
+from fleetdeed.registry import ASSET_BYTES_PER_ROW, MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, Settings
 from fleetdeed.sources import lookup_table
@@ -76,9 +76,14 @@ def replay_stored(
 ) -> tuple[DataFrame, Registry]:
     """The effects of valid commands on a stored registry, and the patch that they make to it.
 
-    The commands' serials go to the registry's buckets, so only their own machines' rows move.
+    The commands' serials go to the registry's buckets, so only their own machines' rows move. Few
+    commands have those rows written down once; for many, reading the buckets again costs less.
     """
-    return replay_as_patch(stored_registry(parent, commands), commands, settings, profile)
+    machines = stored_registry(parent, commands)
+    if profile.count * ASSET_BYTES_PER_ROW < parent.size("assets"):
+        return replay_as_patch(machines, commands, settings, profile)
+    effects = replay(machines, commands, settings, profile)
+    return effects, merge(machines, effects)
 
 
 def commit_patch(

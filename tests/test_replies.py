@@ -101,7 +101,8 @@ def test_each_record_is_decoded_once():
     assert parser._decode.call_count == 1 + 100
 
 
-def test_only_the_records_of_repeated_replies_are_shuffled(spark):
+def test_only_the_records_of_repeated_replies_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(replies, "SMALL_LOG_BYTES", 0)
     once = log(spark, *['{"ownershipRecords":[%s]}' % ",".join(["{}"] * 100)] * 50)
     work = Work(replies.flat_records(once.union(once.where("reply_id = 7"))))
     assert work.rows_out == 5000 and work.rows_shuffled() < 300
