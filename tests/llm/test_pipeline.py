@@ -66,7 +66,8 @@ def test_every_use_of_a_document_is_tokenized(outputs):
 @pytest.mark.parametrize(
     "name, wanted",
     [
-        ("quality", [None, 1003, 1004, 1004, 1005, 1006]),
+        # 1005 is lone letters, a symbol and a control character, which is junk.
+        ("quality", [None, 1003, 1004, 1004, 1006]),
         ("toxicity", [None, 1000, 1001, 1002, 1003, 1004, 1004, 1005, 1006]),
         ("near_duplicates", [None, 1000, 1003, 1004, 1005, 1006]),
         ("mixing", [None, 1003, 1004, 1004, 1005, 1006]),
