@@ -34,7 +34,7 @@ from fleetdeed.sources.scratch import materialize, new_folder
 SIMHASH = SimHash(shingle_words=3, max_distance=3)
 MINHASH = MinHash(shingle_words=3, min_percent=85)
 RUN_RULE = RunRule(min_exponent=4, min_length=6)
-NGRAM_ORDER = 2
+NGRAM_ORDER = 3
 PIECE_MODEL = "piece_bpe_32k.model"
 # The fields of a document that its leaf in the manifest covers, in order.
 MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")

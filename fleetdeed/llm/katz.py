@@ -9,14 +9,16 @@ whole, it would make gibberish likelier than prose. Every n-gram is kept, howeve
 The model is a folder of Parquet tables, of any size:
 
 - `vocabulary`: `word`, `id`, `count`.
-- `probabilities/order=k`: the ids `w1` to `wk`, and their `log10` probability.
-- `backoffs/order=k`: the ids of a context of k words, and its `log10` backoff weight.
+- `counts/order=k`: in shards, the ids `w1` to `wk` of each n-gram, and its `count`.
+- `contexts/order=k`: in shards, each context of k words, its `total` count and `backoff` weight.
+- `layout`: the size of those shards.
 
-Work is sharded by the hash of whole n-grams, so a frequent context burdens no task.
+Counts take a fraction of the room of probabilities, so a token's probability is put together when
+it is scored. `KatzModel.table` spells out the probabilities and weights as ordinary rows.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from math import log10
 
@@ -26,7 +28,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.packets import PACKETS, Batches, Dealt, Route, Sharding, meet, pack, totals
+from fleetdeed.llm.good_turing import LARGEST_DISCOUNTED, discounts, unseen_words
+from fleetdeed.llm.ngram_tables import Rows, ShardedTable, as_packet, summed
+from fleetdeed.llm.packets import PACKETS, Batches, Route, Sharding, totals
 from fleetdeed.llm.word_ids import (
     END,
     START,
@@ -40,16 +44,9 @@ from fleetdeed.llm.word_ids import (
 from fleetdeed.operators.joins import skew_join
 from fleetdeed.sources.scratch import materialize, new_folder, shuffles_released, temporary_tables
 
-_ROWS_PER_BATCH = 1 << 16
-
-# Counts above this are taken as reliable, as Katz suggests.
-_LARGEST_DISCOUNTED = 5
-# Even those give up a little, or a context whose followers are all frequent would allow no other.
-_RESERVE = 0.01
-# Scores are summed in whole multiples of this, so that they don't depend on the order of addition.
-_LOG_UNIT = 1e-7
-# What is asked about an n-gram.
-_PROBABILITY, _BACKOFF = 0, 1
+# Logarithms and discounts are summed in whole multiples of these, so that no result depends on the
+# order of addition.
+_LOG_UNIT, _DISCOUNT_UNIT = 2.0**-25, 2.0**-29
 
 
 @dataclass(frozen=True)
@@ -61,28 +58,71 @@ class KatzModel:
     order: int
     sharding: Sharding = Sharding()
 
+    def score(self, docs: DataFrame) -> DataFrame:
+        """One row for each row of `docs` (`doc_id`, `text`); other columns are ignored.
+
+        It has `doc_id`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, the log10
+        probability `score`, and for comparison `base_score`, that of add-one smoothed unigrams.
+        A null or empty text is its end token alone. Repeated rows and null ids are scored like any
+        other. A model that has seen nothing scores every text 0.
+        """
+        return _scores(self, _encoded(self, docs))
+
     def table(self, name: str, order: int | None = None) -> DataFrame:
-        """The vocabulary, or one order of the probabilities or backoffs."""
+        """The `vocabulary`, or one order of the `probabilities` or `backoffs`: ids and `log10`."""
+        if name == "probabilities":
+            return _probabilities(self, order)
+        if name == "backoffs":
+            weight = (F.col("backoff") * _LOG_UNIT).alias("log10")
+            return self.contexts(order).frame().select(*_words(order), weight)
         return self.spark.read.parquet(self.path(name, order))
 
     def path(self, name: str, order: int | None = None) -> str:
-        """Where that table is stored."""
+        """Where one of the folder's tables is stored."""
         return f"{self.folder}/{name}" + (f"/order={order}" if order else "")
 
+    def counts(self, order: int) -> ShardedTable:
+        """The n-grams of two or more words."""
+        return ShardedTable(self.table("counts", order), self.route(order, "count"))
+
+    def contexts(self, order: int) -> ShardedTable:
+        """The contexts of one or more words."""
+        return ShardedTable(self.table("contexts", order), self.route(order, "total", "backoff"))
+
+    def route(self, order: int, *values: str) -> Route:
+        """The way of n-grams with some values to the model's shards."""
+        words = _words(order)
+        return Route([*words, *values], words, self.word_counts.tokens, self._stored_sharding)
+
+    def discounts(self, order: int) -> np.ndarray:
+        """What an n-gram of one order gives up, by its count."""
+        if order == 1:
+            return discounts(self.word_counts.count_of_counts)
+        tallies = self.table("counts", order).select(F.posexplode("tally").alias("count", "ngrams"))
+        return discounts(dict(tallies.groupBy("count").sum("ngrams").collect()))
+
     @cached_property
     def word_counts(self) -> WordCounts:
         """The training counts of the words."""
         return WordCounts.of(self.table("vocabulary"))
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """One row for each row of `docs` (`doc_id`, `text`); other columns are ignored.
+    @cached_property
+    def documents(self) -> int:
+        """The number of training texts."""
+        ends = self.table("vocabulary").where(F.col("word") == END).first()
+        return ends["count"] if ends else 0
 
-        It has `doc_id`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, the log10
-        probability `score`, and for comparison `base_score`, that of add-one smoothed unigrams.
-        A null or empty text is its end token alone. Repeated rows and null ids are scored like any
-        other. A model that has seen nothing scores every text 0.
-        """
-        return _scores(self, _encoded(self, docs))
+    @cached_property
+    def unknown_probability(self) -> float:
+        """The unigram probability of each word that was never seen."""
+        known = self.word_counts
+        freed = self.discounts(1).take(known.counts, mode="clip") @ known.words
+        left_over = float(freed) / known.tokens if known.tokens else 1.0
+        return left_over / unseen_words(known.count_of_counts)
+
+    @cached_property
+    def _stored_sharding(self) -> Sharding:
+        return replace(self.sharding, **self.table("layout").first().asDict())
 
 
 def fit_and_score(
@@ -95,44 +135,29 @@ def fit_and_score(
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
-    model = KatzModel(docs.sparkSession, folder, order, sharding)
+    spark = docs.sparkSession
+    model = KatzModel(spark, folder, order, sharding)
+    layout = spark.range(1).select(F.lit(sharding.rows_per_shard).alias("rows_per_shard"))
+    layout.coalesce(1).write.parquet(model.path("layout"))
     corpus = _encoded(model, docs, training)
-    _estimate_unigrams(model)
-    for length in range(2, order + 1):
-        with temporary_tables(model.spark), shuffles_released(model.spark):
-            _estimate_ngrams(model, corpus, length)
+    with shuffles_released(spark):
+        for length in range(2, order + 1):
+            _count_ngrams(model, corpus, length)
+            _weigh_contexts(model, length)
     return model, _scores(model, corpus)
 
 
-def good_turing(count_of_counts: Mapping[int, int]) -> list[float]:
-    """What remains of a count of 1, 2 and so on, as far as counts are discounted.
-
-    The discounts add up to the number of singletons. Where the counts are too irregular for that,
-    as copied documents make them, fewer are discounted; at worst a singleton just counts half.
-    """
-    n = [count_of_counts.get(count, 0) for count in range(_LARGEST_DISCOUNTED + 2)]
-    for largest in range(_LARGEST_DISCOUNTED, 1, -1):
-        if all(n[1 : largest + 2]) and (spared := (largest + 1) * n[largest + 1] / n[1]) < 1:
-            counts = range(1, largest + 1)
-            kept = [((r + 1) * n[r + 1] / n[r] - r * spared) / (1 - spared) for r in counts]
-            if all(0 < remainder < r for r, remainder in zip(counts, kept)):
-                return kept
-    return [0.5]
-
-
-def unseen_words(count_of_counts: Mapping[int, int]) -> int:
-    """How many words the training texts missed, by Chao's bias-corrected estimate; at least 1."""
-    once, twice = count_of_counts.get(1, 0), count_of_counts.get(2, 0)
-    return max(1, once * (once - 1) // (2 * (twice + 1)))
-
-
 def _words(order: int) -> list[str]:
     return [f"w{place}" for place in range(1, order + 1)]
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _log_units(values: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64)
 
 
 def _encoded(model: KatzModel, docs: DataFrame, training: Column | None = None) -> DataFrame:
@@ -145,171 +170,170 @@ def _encoded(model: KatzModel, docs: DataFrame, training: Column | None = None)
         return _store(encoded, new_folder(model.spark, "word-ids"))
 
 
-def _kept(count: str, count_of_counts: Mapping[int, int]) -> Column:
-    """What remains of a count, among n-grams of one order with these counts of counts."""
-    n, kept = F.col(count), good_turing(count_of_counts)
-    return F.when(n > len(kept), n - _RESERVE).otherwise(F.lit(kept)[n.cast("int") - 1])
+def _count_ngrams(model: KatzModel, corpus: DataFrame, order: int) -> None:
+    """Store the training n-grams of one order, counted first in each block, then in each shard."""
+    route = model.route(order, "count")
+
+    def count_in_blocks(batches: Batches) -> Batches:
+        for block in Block.each(batches):
+            ngrams = pa.table([*block.ngrams(order), np.ones_like(block.ids)], route.columns)
+            yield route.deal(totals(ngrams.filter(block.per_token(block.training)), route.key))
 
+    counts = summed(route, corpus.mapInArrow(count_in_blocks, PACKETS), LARGEST_DISCOUNTED + 1)
+    _store(counts, model.path("counts", order))
 
-def _estimate_unigrams(model: KatzModel) -> None:
-    vocabulary, tokens = model.table("vocabulary"), model.word_counts.tokens
-    kept = _kept("count", model.word_counts.count_of_counts)
-    known = vocabulary.select(F.col("id").alias("w1"), F.log10(kept / tokens).alias("log10"))
-    left_over = F.coalesce(F.sum((F.col("count") - kept) / tokens), F.lit(1.0))
-    share = left_over / unseen_words(model.word_counts.count_of_counts)
-    unknown = vocabulary.agg(F.log10(share).alias("log10")).withColumn("w1", F.lit(UNKNOWN))
-    _store(known.unionByName(unknown), model.path("probabilities", 1))
 
+def _weigh_contexts(model: KatzModel, order: int) -> None:
+    """Store the total and the backoff weight of each context of the n-grams of one order.
 
-def _estimate_ngrams(model: KatzModel, corpus: DataFrame, order: int) -> None:
-    """Store the probabilities of one order, and the backoff weights of its contexts."""
+    The weight is the share that the context's followers have `freed`, over the share that the same
+    words leave to all others after the shorter context, where they have a `count` and a `discount`.
+    """
     words, context = _words(order), _words(order - 1)
-    counts, count_of_counts = _ngram_counts(model, corpus, order)
-    # Each n-gram needs the `total` of its context, and its probability after a `shorter` one.
-    if order == 2:
-        # Both follow from word counts, which the ids tell, so bigrams need no join.
-        kept_of_word = _kept("last_word_count", model.word_counts.count_of_counts)
-        shorter = kept_of_word / model.word_counts.tokens
-        ngrams = counts.withColumns({"total": F.col("first_word_count"), "shorter": shorter})
-    else:
-        context_totals = counts.groupBy(*context).agg(F.sum("count").alias("total"))
-        suffixes = model.table("probabilities", order - 1).toDF(*words[1:], "log10")
-        ngrams = skew_join(skew_join(counts, context_totals, context), suffixes, words[1:])
-        ngrams = ngrams.withColumn("shorter", F.pow(10, "log10"))
-
-    kept = _kept("count", count_of_counts)
-    probability = F.log10(kept / F.col("total")).alias("log10")
-    _store(ngrams.select(*words, probability), model.path("probabilities", order))
-    freed = F.sum((F.col("count") - kept) / F.col("total"))
-    weights = ngrams.groupBy(*context).agg(F.log10(freed / (1 - F.sum("shorter"))).alias("log10"))
-    _store(weights, model.path("backoffs", order - 1))
-
-
-def _ngram_counts(
-    model: KatzModel, corpus: DataFrame, order: int
-) -> tuple[DataFrame, dict[int, int]]:
-    """Each training n-gram with its `count`, `first_word_count` and `last_word_count`.
-
-    Beside them comes how many n-grams have each of the low counts that Good-Turing needs.
+    sums = model.route(order - 1, "total", "freed", "shorter_count", "shorter_discount")
+    weights = model.route(order - 1, "total", "backoff")
+    own_units, shorter_units = (
+        np.ceil(model.discounts(length) / _DISCOUNT_UNIT).astype(np.int64)
+        for length in (order, order - 1)
+    )
+
+    def add_up(ngrams: pa.Table, shorter: np.ndarray) -> pa.RecordBatch:
+        own = ngrams["own"].to_numpy()
+        parts = [own, own_units.take(own, mode="clip")]
+        parts += [shorter, shorter_units.take(shorter, mode="clip")]
+        rows = pa.table([*ngrams.select(context).columns, *parts], sums.columns)
+        return sums.deal(totals(rows, context))
+
+    def normalise(contexts: pa.Table, shorter_total: np.ndarray) -> pa.RecordBatch:
+        total, freed, count, discount = (contexts[name].to_numpy() for name in sums.columns[-4:])
+        left_over = (shorter_total - count + discount * _DISCOUNT_UNIT) / shorter_total
+        backoff = _log_units(freed * _DISCOUNT_UNIT / total / left_over)
+        return weights.deal(contexts.append_column("backoff", pa.array(backoff)))
+
+    ngrams = model.counts(order).scan().select(**dict(zip(words, words)), own="count")
+    for wave in range(waves := model.sharding.waves if order > 2 else 1):
+        with temporary_tables(model.spark):
+            parts = _with_counts(model, ngrams.in_wave(sums, wave, waves), words[1:], add_up)
+            contexts = Rows.unpacked(materialize(summed(sums, parts)), sums.columns)
+            weighed = weights.deliver(_with_counts(model, contexts, context[1:], normalise))
+            _store(weighed, f"{model.path('contexts', order - 1)}/wave={wave}")
+
+
+def _with_counts(
+    model: KatzModel,
+    rows: Rows,
+    words: Sequence[str],
+    step: Callable[[pa.Table, np.ndarray], pa.RecordBatch],
+) -> DataFrame:
+    """The packets that `step` makes of some rows and of how often their `words` were seen.
+
+    An id tells its word's count, so only two or more words have to be looked up.
     """
-    words, word_counts = _words(order), model.word_counts
-    route = Route([*words, "count"], words, word_counts.tokens, model.sharding)
-    ends = model.table("vocabulary").where(F.col("word") == END).first()
-    documents = ends["count"] if ends else 0
+    word_counts, documents = model.word_counts, model.documents
 
-    def count_in_blocks(batches: Batches) -> Batches:
-        for block in Block.each(batches):
-            ngrams = pa.table([*block.ngrams(order), np.ones_like(block.ids)], route.columns)
-            yield route.deal(totals(ngrams.filter(block.per_token(block.training)), words))
-
-    def count_in_shard(batches: Batches) -> Batches:
-        columns = [column.to_numpy() for column in route.gather_totals(batches).columns]
-        by_first_word = np.argsort(columns[0])
-        packet = pack([column[by_first_word] for column in columns])
-        low_counts = columns[-1][columns[-1] <= _LARGEST_DISCOUNTED + 1]
-        yield pa.record_batch({"packet": [packet], "with_count": [np.bincount(low_counts)]})
-
-    def as_rows(batches: Batches) -> Batches:
-        for packet in (packet for batch in batches for packet in batch["packet"]):
-            counts = route.gather([packet])
-            first, last = counts[words[0]].to_numpy(), counts[words[-1]].to_numpy()
-            first_count = np.where(first == START, documents, word_counts[first])
-            counts = counts.append_column("first_word_count", pa.array(first_count))
-            counts = counts.append_column("last_word_count", pa.array(word_counts[last]))
-            yield from counts.to_batches(_ROWS_PER_BATCH)
-
-    packed = materialize(
-        route.deliver(corpus.mapInArrow(count_in_blocks, PACKETS))
-        .groupBy("shard")
-        .applyInArrow(count_in_shard, "packet binary, with_count array<long>")
-    )
-    columns = [*words, "count", "first_word_count", "last_word_count"]
-    counts = packed.mapInArrow(as_rows, ", ".join(f"{name} long" for name in columns))
-    histogram = packed.select(F.posexplode("with_count").alias("count", "ngrams"))
-    return counts, dict(histogram.groupBy("count").sum("ngrams").collect())
+    def counted(table: pa.Table) -> pa.RecordBatch:
+        if not words:
+            return step(table, np.full(len(table), word_counts.tokens))
+        last = table[words[-1]].to_numpy()
+        counts = word_counts[last] if len(words) == 1 else table["count"].fill_null(0).to_numpy()
+        return step(table, np.where(last == START, documents, counts))
+
+    if len(words) < 2:
+        return rows.apply(counted)
+    return model.counts(len(words)).look_up([rows], words, counted)
+
+
+def _probabilities(model: KatzModel, order: int) -> DataFrame:
+    count, given_up = F.col("count"), model.discounts(order).tolist()
+    kept = count - F.lit(given_up)[F.least(count, F.lit(len(given_up) - 1)).cast("int")]
+    if order == 1:
+        known = model.table("vocabulary").select("id", F.log10(kept / model.word_counts.tokens))
+        unknown = F.lit(UNKNOWN), F.lit(log10(model.unknown_probability))
+        return known.union(model.spark.range(1).select(*unknown)).toDF("w1", "log10")
+    contexts = model.contexts(order - 1).frame()
+    ngrams = skew_join(model.counts(order).frame(), contexts, _words(order - 1))
+    return ngrams.select(*_words(order), F.log10(kept / F.col("total")).alias("log10"))
 
 
 def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
-    """Ask for every token's n-gram, then order by order for whatever had to back off."""
+    """Each document's statistics, with the sum of the terms of all its tokens."""
     tokens = corpus.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0]
-    routes = _Routes(max(tokens or 0, model.word_counts.tokens), model.sharding)
-    order = model.order
+    sums = Route(["serial", "units"], ["serial"], tokens or 0, model.sharding)
+    order, columns = model.order, ["serial", *_words(model.order)]
 
-    def ask(batches: Batches) -> Iterator[pa.Table]:
+    def ngrams(batches: Batches) -> Iterator[pa.Table]:
         for block in Block.each(batches):
-            asker = [block.per_token(block.serials), np.full_like(block.ids, _PROBABILITY)]
-            yield pa.table([*asker, *block.ngrams(order)], routes.questions(order).columns)
+            yield pa.table([block.per_token(block.serials), *block.ngrams(order)], columns)
+
+    def per_document(rows: pa.Table, units: np.ndarray) -> pa.RecordBatch:
+        return sums.deal(totals(pa.table([rows["serial"], units], sums.columns), sums.key))
 
     def add_up(batches: Batches) -> Batches:
-        yield from routes.sums().gather_totals(batches).to_batches()
+        yield from sums.gather_totals(batches).to_batches()
 
-    questions, answers = routes.questions(order).send(corpus, ask), []
     with shuffles_released(model.spark):
-        for length in range(order, 0, -1):
-            results = materialize(_look_up(model, questions, length, routes))
-            answers.append(results.where("answered"))
-            still_open = routes.questions(length - 1).deliver(results.where("NOT answered"))
-            questions = Dealt(packets=still_open, sizes=still_open)
-    sums = routes.sums().deliver(reduce(DataFrame.union, answers)).groupBy("shard")
+        terms = _terms(model, Rows(corpus, ngrams, columns), per_document, model.sharding.waves)
+    shards = sums.deliver(terms).groupBy("shard")
     return (
         _unigram_statistics(corpus, model.word_counts)
-        .join(sums.applyInArrow(add_up, "serial long, units long"), "serial")
+        .join(shards.applyInArrow(add_up, "serial long, units long"), "serial")
         .withColumn("score", F.col("units") * _LOG_UNIT)
         .drop("serial", "units")
     )
 
 
-@dataclass(frozen=True)
-class _Routes:
-    """The three kinds of rows that scoring moves. A question and its entry have the same key."""
-
-    tokens: int
-    sharding: Sharding
-
-    def questions(self, order: int) -> Route:
-        key = ["asks", *_words(order)]
-        return Route(["serial", *key], key, self.tokens, self.sharding)
-
-    def entries(self, order: int) -> Route:
-        key = ["asks", *_words(order)]
-        return Route([*key, "units"], key, self.tokens, self.sharding)
-
-    def sums(self) -> Route:
-        return Route(["serial", "units"], ["serial"], self.tokens, self.sharding)
-
-
-def _look_up(model: KatzModel, questions: Dealt, order: int, routes: _Routes) -> DataFrame:
-    """One step of Katz's recursion, on packets of questions about n-grams of one order.
+def _terms(
+    model: KatzModel,
+    ngrams: Rows,
+    per_document: Callable[[pa.Table, np.ndarray], pa.RecordBatch],
+    waves: int = 1,
+) -> DataFrame:
+    """Katz's recursion: packets of terms that add up to the log probabilities of some tokens.
 
-    What the tables hold is `answered`, as sums per document. A probability that they lack becomes
-    two questions for the next order: its context's backoff weight, and the shorter probability. A
-    backoff weight that they lack is 1.
+    A token whose n-gram was seen gets the discounted count. Every token is divided by the total of
+    its context, so that this question needs no answer to the first and is never stored. A token
+    that has to back off gets that total back, with the weight, and goes on with a shorter n-gram.
+    A context that was never seen changes nothing.
     """
-    words, entries, onward = _words(order), routes.entries(order), routes.questions(order - 1)
-
-    def answer(packets: pa.Table) -> pa.Table:
-        wanted = routes.questions(order).gather(packets["questions"])
-        found = wanted.join(entries.gather(packets["entries"]), entries.key, use_threads=False)
-        sums = totals(found.select(["serial", "units"]).drop_null(), ["serial"])
-        results = [_marked(routes.sums().deal(sums), answered=True)]
-        missed = found.filter(pc.field("units").is_null() & (pc.field("asks") == _PROBABILITY))
-        for asks, about in ((_BACKOFF, words[:-1]), (_PROBABILITY, words[1:])):
-            asker = [missed["serial"], pa.repeat(asks, len(missed))]
-            shorter = pa.table([*asker, *missed.select(about).columns], onward.columns)
-            results.append(_marked(onward.deal(shorter), answered=False))
-        return pa.Table.from_batches(results)
-
-    table = model.table("probabilities", order).withColumn("asks", F.lit(_PROBABILITY))
-    if order < model.order:
-        backoffs = model.table("backoffs", order).withColumn("asks", F.lit(_BACKOFF))
-        table = table.unionByName(backoffs)
-    units = F.rint(F.col("log10") / _LOG_UNIT).cast("long").alias("units")
-    together = meet(questions, entries.send(table.select(*entries.key, units)), model.sharding)
-    return together.applyInArrow(answer, f"{PACKETS}, answered boolean")
-
-
-def _marked(packets: pa.RecordBatch, answered: bool) -> pa.RecordBatch:
-    return packets.append_column("answered", pa.repeat(answered, len(packets)))
+    words = ngrams.columns[1:]
+    order, given_up = len(words), model.discounts(len(words))
+    word_counts, unknown = model.word_counts, model.unknown_probability
+
+    def kept(counts: np.ndarray) -> np.ndarray:
+        return counts - given_up.take(counts, mode="clip")
+
+    def by_word(rows: pa.Table) -> pa.RecordBatch:
+        known = kept(word_counts[rows["w1"].to_numpy()]) / max(word_counts.tokens, 1)
+        return per_document(rows, _log_units(np.where(known, known, unknown)))
+
+    def by_count(rows: pa.Table) -> pa.RecordBatch:
+        seen = rows.select(["serial", "count"]).drop_null()
+        answers = per_document(seen, _log_units(kept(seen["count"].to_numpy())))
+        unseen = as_packet(rows.select(["serial", *words]).filter(pc.is_null(rows["count"])))
+        packets = pa.concat_batches([answers, unseen])
+        return packets.append_column("answered", pa.array(np.arange(len(packets)) < len(answers)))
+
+    def by_context(rows: pa.Table) -> pa.RecordBatch:
+        seen = rows.select(["serial", "backs_off", "total", "backoff"]).drop_null()
+        backs_off, total, backoff = (column.to_numpy() for column in seen.columns[1:])
+        log_total = _log_units(total)
+        return per_document(seen, np.where(backs_off, backoff + log_total, -log_total))
+
+    def ask(table: ShardedTable, questions: list[Rows], step: Callable, schema: str) -> DataFrame:
+        key = table.route.key
+        turns = (table.look_up(questions, key, step, schema, wave, waves) for wave in range(waves))
+        return reduce(DataFrame.union, map(materialize, turns))
+
+    if order == 1:
+        return ngrams.apply(by_word)
+    found = ask(model.counts(order), [ngrams], by_count, f"{PACKETS}, answered boolean")
+    missed = Rows.unpacked(found.where("NOT answered"), ngrams.columns)
+    context = {name: name for name in ngrams.columns[:-1]}
+    asked = [ngrams.select(**context, backs_off=0), missed.select(**context, backs_off=1)]
+    weighed = ask(model.contexts(order - 1), asked, by_context, PACKETS)
+    shorter = missed.select(serial="serial", **dict(zip(words, words[1:])))
+    answered = found.where("answered").drop("answered")
+    return answered.union(weighed).union(_terms(model, shorter, per_document))
 
 
 def _unigram_statistics(corpus: DataFrame, word_counts: WordCounts) -> DataFrame:

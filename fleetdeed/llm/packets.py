@@ -38,10 +38,13 @@ class Sharding:
         rows_per_shard: About how many rows a task holds at a time.
         fan_out: Into how many packets a task cuts its rows at most, so that they stay full. More
             shards than that are reached in several shuffles, each to a narrower range of them.
+        waves: In how many turns the largest steps visit the shards. Only one turn's shuffle files
+            are on disk at a time.
     """
 
     rows_per_shard: int = 1_000_000
     fan_out: int = 1024
+    waves: int = 2
 
 
 class Dealt(NamedTuple):
@@ -66,13 +69,21 @@ class Route:
         by_value: bool = False,
     ):
         self.columns, self.key = list(columns), list(key)
-        self._sharding, self._by_value = sharding, by_value
+        self.sharding, self._rows, self._by_value = sharding, rows, by_value
         self._shards = 1 + max(rows // sharding.rows_per_shard, min(rows // _FEW_ROWS, _FEW_SHARDS))
         # How many shards a packet is bound for, from the first shuffle to the last.
         self._ranges = [1]
         while self._ranges[0] * sharding.fan_out < self._shards:
             self._ranges.insert(0, self._ranges[0] * sharding.fan_out)
 
+    def alike(self, columns: Sequence[str], key: Sequence[str]) -> "Route":
+        """The route of other rows, on which equal values of a key reach the same shard."""
+        return Route(columns, key, self._rows, self.sharding, self._by_value)
+
+    def in_wave(self, table: Table, wave: int, waves: int) -> Table:
+        """In a task: the rows whose shard leaves the remainder `wave`."""
+        return table.filter(self._destinations(table, 1) % waves == wave)
+
     def deal(self, table: Table) -> pa.RecordBatch:
         """In a task: a table as `PACKETS`, to be passed to `deliver`."""
         return self._split(table, self._ranges[0])
@@ -124,7 +135,7 @@ class Route:
         packets = (packet.as_py() for batch in batches for packet in batch["packet"])
         columns = (list(unpack(packet, len(self.columns))) for packet in packets)
         tables = (pa.record_batch(each, self.columns) for each in columns)
-        return full_batches(tables, self._sharding.rows_per_shard)
+        return full_batches(tables, self.sharding.rows_per_shard)
 
     def _resplit(self, shards_per_packet: int) -> Callable[[Batches], Batches]:
         def resplit(batches: Batches) -> Batches:
@@ -174,10 +185,11 @@ def meet(questions: Dealt, entries: Dealt, sharding: Sharding) -> GroupedData:
 
 
 def totals(table: pa.Table, key: Sequence[str]) -> pa.Table:
-    """A table of a key and a last column, with that column summed for each key."""
-    value = table.column_names[-1]
-    summed = table.group_by(key, use_threads=False).aggregate([(value, "sum")])
-    return summed.select([*key, f"{value}_sum"]).rename_columns([*key, value])
+    """A table's distinct keys, and for each the sums of the other columns."""
+    values = [name for name in table.column_names if name not in key]
+    summed = table.group_by(key, use_threads=False).aggregate([(name, "sum") for name in values])
+    sums = (f"{name}_sum" for name in values)
+    return summed.select([*key, *sums]).rename_columns([*key, *values])
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:

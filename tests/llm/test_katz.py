@@ -2,14 +2,16 @@
 
 from collections import Counter, defaultdict
 from functools import cache
-from math import comb, log10
+from math import comb, log, log10
+from statistics import linear_regression
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.katz import KatzModel, fit_and_score, good_turing, unseen_words
+from fleetdeed.llm.good_turing import good_turing, unseen_words
+from fleetdeed.llm.katz import KatzModel, fit_and_score
 from fleetdeed.llm.packets import Route, Sharding
 from fleetdeed.llm.word_ids import UNKNOWN
 from tests.llm.corpus import DOCS, frame, odd_documents, prose
@@ -28,6 +30,14 @@ def ngrams(text: str | None, order: int) -> list[tuple]:
 
 
 def discounted(with_count: Counter) -> dict[int, float]:
+    """What remains of low counts, by the counts of counts themselves or else by a fitted curve."""
+    points = [(log(r), log(with_count[r])) for r in range(1, 7) if with_count[r]]
+    slope = linear_regression(*zip(*points)).slope if len(points) > 1 else 0
+    curve = Counter({r: r**slope for r in range(1, 7) if slope < -1.01})
+    return katz_counts(with_count) or katz_counts(curve) or {1: 0.5}
+
+
+def katz_counts(with_count: Counter) -> dict[int, float]:
     """Katz's discounts, up to the highest count of at most 5 for which they all lie in (0, 1)."""
     for limit in (5, 4, 3, 2):
         counts = range(1, limit + 1)
@@ -36,7 +46,7 @@ def discounted(with_count: Counter) -> dict[int, float]:
             turing = {r: (r + 1) * with_count[r + 1] / (r * with_count[r]) for r in counts}
             if all(0 < reliable < ratio < 1 for ratio in turing.values()):
                 return {r: r * (ratio - reliable) / (1 - reliable) for r, ratio in turing.items()}
-    return {1: 0.5}
+    return {}
 
 
 class PlainKatz:
@@ -94,7 +104,17 @@ def test_discounts_free_just_the_mass_of_the_singletons():
     assert good_turing({}) == good_turing({2: 50}) == [0.5]
 
 
-@pytest.mark.parametrize("order, sharding", [(2, Sharding(400, fan_out=4)), (3, Sharding(20_000))])
+def test_counts_of_counts_that_copied_documents_distort_are_smoothed():
+    distorted = {1: 1000, 2: 700, 3: 40, 4: 90, 5: 10, 6: 12}
+    kept = good_turing(distorted)
+    assert kept == pytest.approx(list(discounted(Counter(distorted)).values()))
+    assert len(kept) == 5 and all(0 < rest < count for count, rest in enumerate(kept, 1))
+
+
+@pytest.mark.parametrize(
+    "order, sharding",
+    [(2, Sharding(400, fan_out=4)), (3, Sharding(20_000)), (4, Sharding(9000, fan_out=4, waves=3))],
+)
 def test_scores_follow_the_recursion_over_hot_and_odd_rows(spark, tmp_path, order, sharding):
     rows = [(n, f"{prose(n, 60)} word{n % 90} {'la la ' * 150}") for n in range(150)]
     rows += odd_documents()
@@ -118,6 +138,15 @@ def test_a_stored_model_scores_other_documents(spark, tmp_path):
     assert_scores(scores, PlainKatz(texts, 1), others)
 
 
+def test_a_reader_finds_the_shards_of_a_model_whatever_its_own_settings(spark, tmp_path):
+    texts = [prose(n, 30) for n in range(20)]
+    docs = frame(spark, list(enumerate(texts)))
+    fit_and_score(docs, F.lit(True), str(tmp_path), 3, Sharding(100, waves=1))
+    others = [(1, f"never seen {texts[3]}"), (2, prose(77)), (3, None)]
+    scores = KatzModel(spark, str(tmp_path), order=3).score(frame(spark, others))
+    assert_scores(scores, PlainKatz(texts, 3), others)
+
+
 def test_gibberish_is_less_likely_than_prose_and_the_stored_model_sums_to_one(spark, tmp_path):
     texts = [prose(n, 60) + "".join(f" name{n}.{i}" for i in range(8)) for n in range(100)]
     model, _ = fit_and_score(frame(spark, list(enumerate(texts))), F.lit(True), str(tmp_path), 2)
