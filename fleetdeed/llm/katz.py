@@ -240,7 +240,7 @@ def _with_counts(
 
     if len(words) < 2:
         return rows.apply(counted)
-    return model.counts(len(words)).look_up([rows], words, counted)
+    return next(model.counts(len(words)).look_up([rows], words, counted))
 
 
 def _probabilities(model: KatzModel, order: int) -> DataFrame:
@@ -320,8 +320,7 @@ def _terms(
         return per_document(seen, np.where(backs_off, backoff + log_total, -log_total))
 
     def ask(table: ShardedTable, questions: list[Rows], step: Callable, schema: str) -> DataFrame:
-        key = table.route.key
-        turns = (table.look_up(questions, key, step, schema, wave, waves) for wave in range(waves))
+        turns = table.look_up(questions, table.route.key, step, schema, waves)
         return reduce(DataFrame.union, map(materialize, turns))
 
     if order == 1:

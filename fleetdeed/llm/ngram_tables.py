@@ -13,7 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.packets import PACKETS, Batches, Dealt, Route, meet, pack, unpack
+from fleetdeed.llm.packets import (
+    PACKETS,
+    Batches,
+    Dealt,
+    Route,
+    left_join,
+    meet,
+    pack,
+    shard_copies,
+    unpack,
+)
 
 _ROWS_PER_BATCH = 1 << 16
 
@@ -63,6 +73,8 @@ class Rows:
 
     def in_wave(self, route: Route, wave: int, waves: int) -> "Rows":
         """The rows that a route takes to every so many of its shards."""
+        if waves == 1:
+            return self
         return self._changed(partial(route.in_wave, wave=wave, waves=waves), self.columns)
 
     def apply(self, step: Callable[[pa.Table], pa.RecordBatch]) -> DataFrame:
@@ -103,25 +115,27 @@ class ShardedTable:
         key: Sequence[str],
         step: Callable[[pa.Table], pa.RecordBatch],
         schema: str = PACKETS,
-        wave: int = 0,
         waves: int = 1,
-    ) -> DataFrame:
+    ) -> Iterator[DataFrame]:
         """Left-join questions to the table by their columns `key`; give what `step` makes of that.
 
-        Of several `waves`, each moves only its own share of the questions and of the table.
+        There is a result for each of the `waves`, which moves only its own share of both sides.
         """
         entries, asking = self.route, self.route.alike(questions[0].columns, key)
 
         def answer(packets: pa.Table) -> pa.Table:
             wanted, known = asking.gather(packets["questions"]), entries.gather(packets["entries"])
-            return pa.table(step(wanted.join(known, asking.key, entries.key, use_threads=False)))
-
-        if waves > 1:
-            questions = [rows.in_wave(asking, wave, waves) for rows in questions]
-        sent = (asking.send(rows.source, rows.tables) for rows in questions)
-        asked = Dealt(*(reduce(DataFrame.union, parts) for parts in zip(*sent)))
-        stored = self.packets.where(F.col("shard") % waves == wave)
-        return meet(asked, Dealt(stored, stored), entries.sharding).applyInArrow(answer, schema)
+            return pa.table(step(left_join(wanted, asking.key, known, entries.key)))
+
+        def sent(parts: Sequence[Rows]) -> Dealt:
+            each = (asking.send(rows.source, rows.tables) for rows in parts)
+            return Dealt(*(reduce(DataFrame.union, frames) for frames in zip(*each)))
+
+        copies = shard_copies(sent(questions).sizes, entries.sharding)
+        for wave in range(waves):
+            asked = sent([rows.in_wave(asking, wave, waves) for rows in questions])
+            stored = self.packets.where(F.col("shard") % waves == wave)
+            yield meet(asked.packets, stored, copies).applyInArrow(answer, schema)
 
 
 def summed(route: Route, dealt: DataFrame, tallied: int = 0) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
@@ -112,8 +113,8 @@ class Route:
 
         def sizes(batches: Batches) -> Batches:
             for table in tables(batches):
-                used, counts = np.unique(self._destinations(table, 1), return_counts=True)
-                yield pa.record_batch({"shard": used.astype(np.int64), "rows": counts})
+                used, counts = pa.array(self._destinations(table, 1)).value_counts().flatten()
+                yield pa.record_batch({"shard": used.cast(pa.int64()), "rows": counts})
 
         dealt = rows.mapInArrow(packets, PACKETS)
         return Dealt(self.deliver(dealt), rows.mapInArrow(sizes, "shard long, rows long"))
@@ -146,37 +147,46 @@ class Route:
     def _split(self, table: Table, shards_per_packet: int) -> pa.RecordBatch:
         destinations = self._destinations(table, shards_per_packet)
         order = np.argsort(destinations, kind="stable")
-        used, starts, sizes = np.unique(destinations[order], return_index=True, return_counts=True)
+        used, sizes = map(np.asarray, pa.array(destinations[order]).value_counts().flatten())
+        ends = np.cumsum(sizes)
         columns = [table[name].to_numpy().take(order) for name in self.columns]
-        groups = map(slice, starts, starts + sizes)
+        groups = map(slice, ends - sizes, ends)
         packets = pa.array([pack([each[rows] for each in columns]) for rows in groups], "binary")
         return pa.record_batch({"shard": used.astype(np.int64), "rows": sizes, "packet": packets})
 
     def _destinations(self, table: Table, shards_per_packet: int) -> np.ndarray:
         if self._by_value and shards_per_packet == 1:
             return table[self.key[0]].to_numpy()
-        mixed = np.zeros(len(table), np.uint64)
-        for name in self.key:
-            mixed += np.asarray(table[name], np.int64).view(np.uint64)
-            mixed *= _MULTIPLIER
-        shard = (mixed >> 32) * self._shards >> 32
+        shard = (_mixed(table, self.key) >> 32) * self._shards >> 32
         return shard.astype(np.min_scalar_type(self._shards)) // shards_per_packet
 
 
-def meet(questions: Dealt, entries: Dealt, sharding: Sharding) -> GroupedData:
+def _mixed(table: Table, key: Sequence[str]) -> np.ndarray:
+    mixed = np.zeros(len(table), np.uint64)
+    for name in key:
+        mixed += np.asarray(table[name], np.int64).view(np.uint64)
+        mixed *= _MULTIPLIER
+    return mixed
+
+
+def shard_copies(sizes: DataFrame, sharding: Sharding) -> DataFrame:
+    """Each `shard` that is asked at all, and how many `copies` of it its questions call for."""
+    needed = F.greatest(F.round(F.sum("rows") / sharding.rows_per_shard).cast("int"), F.lit(1))
+    return materialize(sizes.groupBy("shard").agg(needed.alias("copies")))
+
+
+def meet(questions: DataFrame, entries: DataFrame, copies: DataFrame) -> GroupedData:
     """Groups of packets, as `questions` or as `entries`, each with all the entries of its shard.
 
     A shard that is asked far more often than its share, for a very frequent key, is copied, and its
     questions are spread over the copies.
     """
-    needed = F.greatest(F.round(F.sum("rows") / sharding.rows_per_shard).cast("int"), F.lit(1))
-    copies = materialize(questions.sizes.groupBy("shard").agg(needed.alias("copies")))
-    asked = skew_join(questions.packets, copies, ["shard"]).select(
+    asked = skew_join(questions, copies, ["shard"]).select(
         "shard",
         F.pmod(F.hash("packet"), F.col("copies")).alias("copy"),
         F.col("packet").alias("questions"),
     )
-    stored = skew_join(entries.packets, copies, ["shard"]).select(
+    stored = skew_join(entries, copies, ["shard"]).select(
         "shard",
         F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
         F.col("packet").alias("entries"),
@@ -184,6 +194,24 @@ def meet(questions: Dealt, entries: Dealt, sharding: Sharding) -> GroupedData:
     return asked.unionByName(stored, allowMissingColumns=True).groupBy("shard", "copy")
 
 
+def left_join(
+    rows: pa.Table, key: Sequence[str], entries: pa.Table, entry_key: Sequence[str]
+) -> pa.Table:
+    """Some rows, with the other columns of the one entry that has their key, or with nulls.
+
+    Finding a key by its hash and then comparing it takes half the time of a join on its columns.
+    """
+    hashes = pd.Index(_mixed(entries, entry_key))
+    if hashes.empty or not hashes.is_unique:
+        return rows.join(entries, key, entry_key, use_threads=False)
+    places, differs = hashes.get_indexer(_mixed(rows, key)), np.zeros(len(rows), bool)
+    for own, other in zip(key, entry_key):
+        differs |= rows[own].to_numpy() != entries[other].to_numpy()[places]
+    for name in entries.drop_columns(entry_key).column_names:
+        rows = rows.append_column(name, pa.array(entries[name].to_numpy()[places], mask=differs))
+    return rows
+
+
 def totals(table: pa.Table, key: Sequence[str]) -> pa.Table:
     """A table's distinct keys, and for each the sums of the other columns."""
     values = [name for name in table.column_names if name not in key]

@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.llm.frames import byte_ranges, whole_text
-from fleetdeed.llm.packets import PACKETS, Batches, Route, Sharding, meet, pack, unpack
+from fleetdeed.llm.packets import (
+    PACKETS,
+    Batches,
+    Route,
+    Sharding,
+    meet,
+    pack,
+    shard_copies,
+    unpack,
+)
 from fleetdeed.operators.ordering import number_rows
 from fleetdeed.sources.scratch import materialize
 
@@ -116,7 +125,8 @@ def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, sharding: Sharding)
 
     hashed = blocks.select("block", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
     hashed_vocabulary = vocabulary.select(F.xxhash64("word").alias("word"), "id")
-    together = meet(questions.send(hashed, ask), entries.send(hashed_vocabulary), sharding)
+    asked, stored = questions.send(hashed, ask), entries.send(hashed_vocabulary)
+    together = meet(asked.packets, stored.packets, shard_copies(asked.sizes, sharding))
     found = (
         answers.deliver(together.applyInArrow(answer, PACKETS))
         .groupBy(F.col("shard").alias("block"))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetdeed.llm.packets import Route, Sharding
+from fleetdeed.llm.packets import Route, Sharding, left_join
 
 ROUTE = Route(["word", "place"], ["word"], 3000, Sharding(rows_per_shard=200, fan_out=3))
 # A third of the rows share one word.
@@ -32,5 +32,14 @@ def test_every_row_arrives_once_and_a_key_in_one_shard(spark, dealt):
     assert len(homes) == len(ROWS["word"].unique())
 
 
+@pytest.mark.parametrize("known, found", [(0, [None, None]), (1, [7, None]), (2, [7, 8])])
+def test_keys_with_the_same_hash_are_told_apart(known, found):
+    # Made for the test: the second key has the hash's multiplier in the place of the first one's 1.
+    rows = pa.table({"a": [1, 0], "b": [0, 0x9E3779B97F4A7C15 - 2**64]})
+    entries = rows.rename_columns(["x", "y"]).append_column("value", pa.array([7, 8]))[:known]
+    joined = left_join(rows, ["a", "b"], entries, ["x", "y"]).sort_by([("a", "descending")])
+    assert joined.to_pydict() == rows.to_pydict() | {"value": found}
+
+
 def test_packets_are_cut_alike_in_whatever_order_they_are_fetched(spark, dealt):
     assert delivered(spark, dealt) == delivered(spark, dealt[::-1])
