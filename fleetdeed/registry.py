@@ -1,10 +1,11 @@
 """The two groups of tables that most jobs work on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetdeed.sources.bucketed import Keys
 from fleetdeed.sources.scratch import stored_bytes
 
 # Rows count as few if for each of them the machines take this many bytes, as about a hundred do.
@@ -19,6 +20,17 @@ class MasterData:
     dealers: DataFrame
     accounts: DataFrame
 
+    def near(self, commands: DataFrame) -> "MasterData":
+        """Enough of the master data to check a batch of normalised commands.
+
+        Checking joins the accounts from the outside, which shuffles them all for even one command,
+        unless they are so few that Spark broadcasts them.
+        """
+        broadcast_limit = commands.sparkSession._jconf.autoBroadcastJoinThreshold()
+        if stored_bytes(self.accounts) <= broadcast_limit:
+            return self
+        return replace(self, accounts=Keys(commands, "dcn").narrow(self.accounts))
+
 
 @dataclass(frozen=True)
 class Registry:

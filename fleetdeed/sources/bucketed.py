@@ -78,14 +78,24 @@ class Keys:
 
     def dealt(self, buckets: int) -> DataFrame:
         """The values in one partition per bucket, unless Spark is going to broadcast them."""
-        if self._bytes <= self.values.sparkSession._jconf.autoBroadcastJoinThreshold():
+        if self._fit_a_broadcast():
             return self.values
         return self.values.repartition(buckets, *self.values.columns)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """A plain table without the rows of other keys, if leaving those out takes no shuffle."""
+        (column,) = self.values.columns
+        if self.listed is not None:
+            return rows.where(F.col(column).isin(self.listed))
+        return rows.join(self.values, column, "left_semi") if self._fit_a_broadcast() else rows
+
     def known_buckets(self, buckets: int) -> set[int]:
         """The buckets of the keys if they are few enough to be `listed`, or else of some keys."""
         return {hashed % buckets for hashed in self._hashes.values()}
 
+    def _fit_a_broadcast(self) -> bool:
+        return self._bytes <= self.values.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
 @dataclass(frozen=True)
 class BucketedTable:

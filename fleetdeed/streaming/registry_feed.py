@@ -128,7 +128,8 @@ def load_increment(
         return parent
 
     with temporary_tables(store.spark):
-        checked = validate(normalize(raw_commands, settings), master, check_callers)
+        commands = normalize(raw_commands, settings)
+        checked = validate(commands, master.near(commands), check_callers)
         checked, profile = profiled(refuse_overtaken(checked, raw_commands, parent))
         effects, patch = replay_stored(parent, valid_only(checked), settings, profile)
         logs = log_entries(raw_commands, checked, effects)
