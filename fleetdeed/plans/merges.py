@@ -20,6 +20,7 @@ from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
 from fleetdeed.sources import lookup_table
+from fleetdeed.sources.lookup_names import sync_names
 from fleetdeed.sources.lookup_table import LookupTable
 from fleetdeed.sources.registry_store import registry_store, stored_registry
 from fleetdeed.sources.results import ResultFolder, side_by_side
@@ -69,7 +70,8 @@ def run_commands(
     parent = store.latest()
     is_first = "outcomes" not in parent
     fresh = raw_commands if is_first else new_arrivals(raw_commands, "seq", parent, "outcomes").rows
-    checked = validate(normalize(fresh, settings), master)
+    commands = normalize(fresh, settings)
+    checked = validate(commands, master.near(commands) if parent.version else master)
     check = partial(profiled, refuse_overtaken(checked, fresh, parent))
     parent, (checked, profile) = side_by_side(store.spark, [partial(seed, store, registry), check])
     effects, patch = replay_stored(parent, valid_only(checked), settings, profile)
@@ -196,7 +198,7 @@ def refresh_lookup_table(
 def rebuild_lookup_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the stored lookup table anew, as is due when makes, dealers or customers are renamed.
+    """Build the stored lookup table anew, with current names and buckets that suit its size.
 
     No command is applied. Returns how many live records, machines and accounts each dealer has.
     """
@@ -212,6 +214,20 @@ def rebuild_lookup_table(
     )
 
 
+def sync_lookup_names(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry renamed makes, dealers and customers into the stored lookup table, as a patch.
+
+    Returns each replaced name with its successor and its number of records. An output folder that
+    has no lookup table yet gets one, in which no name is outdated.
+    """
+    tables = Tables(spark, data_dir)
+    store, master = registry_store(spark, ResultFolder(spark, output_dir).path), tables.master()
+    seed(store, tables.registry(), lookups_from=master)
+    return sync_names(store, master)
+
+
 def registry_change_feed(
     spark: SparkSession,
     data_dir: str,

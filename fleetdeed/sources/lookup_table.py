@@ -103,6 +103,12 @@ def refreshed(parent: Snapshot, patch: Registry, master: MasterData) -> dict[str
     return {name: Upsert(rows, key, key[0], cleared=ended) for name, key in _COPIES.values()}
 
 
+def patched(described: DataFrame) -> dict[str, Upsert]:
+    """The changes by which some live records, with all their details, replace the stored ones."""
+    rows = materialize(described.select(*_folded_keys(), *report_fields()))
+    return {name: Upsert(rows, key, key[0]) for name, key in _COPIES.values()}
+
+
 def _described(records: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
     return describe(live_records(records), assets, master).select(*_folded_keys(), *report_fields())
 
