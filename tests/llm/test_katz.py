@@ -2,8 +2,7 @@
 
 from collections import Counter, defaultdict
 from functools import cache
-from math import comb, log, log10
-from statistics import linear_regression
+from math import comb, log10
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +29,6 @@ def ngrams(text: str | None, order: int) -> list[tuple]:
 
 
 def discounted(with_count: Counter) -> dict[int, float]:
-    """What remains of low counts, by the counts of counts themselves or else by a fitted curve."""
-    points = [(log(r), log(with_count[r])) for r in range(1, 7) if with_count[r]]
-    slope = linear_regression(*zip(*points)).slope if len(points) > 1 else 0
-    curve = Counter({r: r**slope for r in range(1, 7) if slope < -1.01})
-    return katz_counts(with_count) or katz_counts(curve) or {1: 0.5}
-
-
-def katz_counts(with_count: Counter) -> dict[int, float]:
     """Katz's discounts, up to the highest count of at most 5 for which they all lie in (0, 1)."""
     for limit in (5, 4, 3, 2):
         counts = range(1, limit + 1)
@@ -46,7 +37,7 @@ def katz_counts(with_count: Counter) -> dict[int, float]:
             turing = {r: (r + 1) * with_count[r + 1] / (r * with_count[r]) for r in counts}
             if all(0 < reliable < ratio < 1 for ratio in turing.values()):
                 return {r: r * (ratio - reliable) / (1 - reliable) for r, ratio in turing.items()}
-    return {}
+    return {1: 0.5}
 
 
 class PlainKatz:
@@ -104,13 +95,6 @@ def test_discounts_free_just_the_mass_of_the_singletons():
     assert good_turing({}) == good_turing({2: 50}) == [0.5]
 
 
-def test_counts_of_counts_that_copied_documents_distort_are_smoothed():
-    distorted = {1: 1000, 2: 700, 3: 40, 4: 90, 5: 10, 6: 12}
-    kept = good_turing(distorted)
-    assert kept == pytest.approx(list(discounted(Counter(distorted)).values()))
-    assert len(kept) == 5 and all(0 < rest < count for count, rest in enumerate(kept, 1))
-
-
 @pytest.mark.parametrize(
     "order, sharding",
     [(2, Sharding(400, fan_out=4)), (3, Sharding(20_000)), (4, Sharding(9000, fan_out=4, waves=3))],
