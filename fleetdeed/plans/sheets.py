@@ -172,7 +172,9 @@ def _checked(
 ) -> tuple[DataFrame, Profile]:
     """Sheet rows as screened upserts, whose `seq` follows the order of sheets and rows."""
     acting = bound_rows.withColumn("dealer_code", settings.acting_dealer("dealer_code"))
-    checked = screen(sheets.as_upserts(acting), master, settings, check_callers=False)
+    upserts = sheets.as_upserts(acting)
+    needed = master.near(upserts) if settings.writes_enabled else master
+    checked = screen(upserts, needed, settings, check_callers=False)
     return profiled(sequenced(checked, ROW_KEY))
 
 

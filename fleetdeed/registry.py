@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.sources.bucketed import Keys
-from fleetdeed.sources.scratch import stored_bytes
+from fleetdeed.sources.scratch import materialize, stored_bytes
 
 # Rows count as few if for each of them the machines take this many bytes, as about a hundred do.
 ASSET_BYTES_PER_ROW = 1200
@@ -20,16 +20,18 @@ class MasterData:
     dealers: DataFrame
     accounts: DataFrame
 
-    def near(self, commands: DataFrame) -> "MasterData":
-        """Enough of the master data to check a batch of normalised commands.
+    def near(self, rows: DataFrame) -> "MasterData":
+        """Enough of the master data to check or describe some rows that have a clean `dcn`.
 
-        Checking joins the accounts from the outside, which shuffles them all for even one command,
-        unless they are so few that Spark broadcasts them.
+        Both join the accounts from the outside, which shuffles them all for even one row, unless
+        they are so few that Spark broadcasts them.
         """
-        broadcast_limit = commands.sparkSession._jconf.autoBroadcastJoinThreshold()
+        broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
         if stored_bytes(self.accounts) <= broadcast_limit:
             return self
-        return replace(self, accounts=Keys(commands, "dcn").narrow(self.accounts))
+        # Written down, the numbers have a true size even if the rows come out of a join.
+        numbers = materialize(rows.select("dcn").distinct())
+        return replace(self, accounts=Keys(numbers, "dcn").narrow(self.accounts))
 
 
 @dataclass(frozen=True)

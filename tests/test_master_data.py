@@ -1,6 +1,7 @@
 """Master data beside a stored registry: what a rename rewrites, and what a batch reads of it."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from fleetdeed import Tables
 from fleetdeed.operators.commands import normalize
 from fleetdeed.operators.validation import validate
+from fleetdeed.plans import sheets
+from fleetdeed.settings import WRITING
 from fleetdeed.sources.lookup_names import LOG, sync_names
 from fleetdeed.sources.lookup_table import LookupTable, built
 from fleetdeed.sources.registry_store import registry_store, stored_registry
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.streaming.registry_feed import seed
 from tests.small_network import feed, large_network_folder, network_folder, record, upsert
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, table, tuples_of
 from tests.work import Work, rows_stored
 
 ACCOUNTS = 50_000
@@ -48,13 +51,18 @@ def test_renames_rewrite_only_their_own_rows_and_equal_a_rebuild(spark, tmp_path
     assert store.latest().version == seeded.version + 1
 
 
-@pytest.mark.parametrize("size", [3, 600])
-def test_a_batch_is_checked_without_moving_all_accounts(spark, tmp_path, configure, size):
+@pytest.fixture(scope="module")
+def many_accounts(spark, tmp_path_factory) -> Tables:
     accounts = [
         {"dealer_code": "NORTH", "dcn": f"K{n}", "ccid": f"C{n}", "is_active": n % 2 == 0}
         for n in range(ACCOUNTS)
     ]
-    master = Tables(spark, network_folder(tmp_path, dealer_customers=accounts)).master()
+    return Tables(spark, network_folder(tmp_path_factory.mktemp("many"), dealer_customers=accounts))
+
+
+@pytest.mark.parametrize("size", [3, 600])
+def test_a_batch_is_checked_without_moving_all_accounts(spark, many_accounts, configure, size):
+    master = many_accounts.master()
     numbers = [None, "unknown", *(f"K{n}" for n in range(size))]
     sent = feed(*(upsert("a") | {"dcn": dcn} for dcn in numbers))
     commands = materialize(normalize(table(spark, "commands", sent)).coalesce(1))
@@ -64,3 +72,24 @@ def test_a_batch_is_checked_without_moving_all_accounts(spark, tmp_path, configu
     assert Work(narrow).rows_shuffled() <= 3 * len(sent) < ACCOUNTS / 2
     assert Work(whole).rows_shuffled() >= ACCOUNTS / 2
     assert_same_rows(narrow, rows_of(whole))
+
+
+@pytest.mark.parametrize("size", [4, 600])
+def test_a_sheet_is_checked_against_its_own_accounts(
+    spark, many_accounts, tmp_path, configure, size
+):
+    header = ["Serial", "Make", "DCN", "Type", "Model", "Year"]
+    lines = [[f"2AB{n:05}", "AA1", f" K{n} ", "owned", "M1", "2006"] for n in range(size)]
+    sheet = [
+        {"sheet_id": 1, "dealer_code": "NORTH", "row_no": row_no, "cells": cells}
+        for row_no, cells in enumerate([header, *lines], 1)
+    ]
+    inputs = table(spark, "sheet_rows", sheet), many_accounts.registry(), many_accounts.master()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+
+    with patch.object(sheets, "screen", wraps=sheets.screen) as screen:
+        results = sheets.apply_sheets(*inputs, str(tmp_path), WRITING)
+    assert screen.call_args.args[1].accounts.count() == size
+    assert tuples_of(results, "row_no", "error_code") == [
+        (n + 2, "400.210" if n % 2 else None) for n in range(size)
+    ]
