@@ -14,7 +14,7 @@ from fleetdeed.plans.catalog import JOBS
 from fleetdeed.plans.upload_queue import follow_uploads
 from fleetdeed.session import build_session
 from fleetdeed.settings import HOME_DEALER, Settings, WritesDisabledError
-from fleetdeed.sources.lookup_table import lookup_store
+from fleetdeed.sources.lookup_table import kept_lookup_table, lookup_store
 from fleetdeed.sources.registry_store import compact, registry_store
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import temporary_tables
@@ -76,9 +76,10 @@ def _search(args: argparse.Namespace) -> None:
     tables = Tables(spark, args.data)
     columns = (*PROPERTIES.values(), "case_sensitive", *_SEARCH_LISTS)
     request = {name: getattr(args, name) for name in columns}
+    registry, master, table = tables.registry(), tables.master(), kept_lookup_table(tables)
     with temporary_tables(spark):
         try:
-            result = search_once(tables.registry(), tables.master(), _settings(args), **request)
+            result = search_once(registry, master, _settings(args), table, **request)
         except ValueError as error:
             raise SystemExit(str(error)) from error
         name = ResultFolder(spark, args.output).write("Search Results", result, args.format)

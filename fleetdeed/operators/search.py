@@ -1,6 +1,10 @@
-"""Exact searches on one or two of four fields, answered for a whole table of requests at once."""
+"""Exact searches on one or two of four fields, answered for a whole table of requests at once.
 
-from functools import partial
+They run on the registry's records or on the lookup table. There, a search by serial or customer
+number reads only that key's rows, and no search needs a join for its details.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,37 +24,48 @@ from fleetdeed.operators.search_requests import (
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import RECORD_KEY
 from fleetdeed.settings import READ_ONLY, Settings
+from fleetdeed.sources.lookup_table import LookupTable
+from fleetdeed.sources.registry_store import stored_registry
 from fleetdeed.sources.scratch import materialize
 
 _FIELDS = list(PROPERTIES.values())
 # The values of two terms are paired only if one has at most this many. Else each is matched alone.
 _SHORT_LIST = 16
+# The fields by which the lookup table is stored, and its names for those kinds of key.
+_KEY_KINDS = {"serial_number": "serial", "dcn": "dcn"}
+
+Searchable = DataFrame | LookupTable
 
 
-def match_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
+def match_requests(requests: DataFrame, records: Searchable) -> DataFrame:
     """One row per valid request of `read_requests` and live record that passes all its terms."""
     return _planned_matches(requests, records, _overview(requests))
 
 
 def sorted_results(matches: DataFrame, assets: DataFrame, master: MasterData) -> DataFrame:
     """The report columns of `match_requests`, numbered in each request's own order."""
-    order = []
-    for place in range(MAX_SORT_KEYS):
-        # Directions vary by request, so each sort key fills one of two columns.
-        key, rising, falling = F.get("sort_keys", place), f"rising_{place}", f"falling_{place}"
-        value = F.col(rising)
-        matches = matches.withColumn(rising, blank_to_null(_shown(key.field))).withColumns(
-            {rising: F.when(~key.descending, value), falling: F.when(key.descending, value)}
-        )
-        order += [F.asc_nulls_last(rising), F.desc_nulls_last(falling)]
+    return _reported(shown_to(F.col("viewer"), _ranked(matches), assets, master))
 
-    ranked = number_rows(matches.drop("sort_keys"), ["request_id"], [*order, *RECORD_KEY])
-    shown = shown_to(F.col("viewer"), ranked, assets, master)
-    return shown.select("request_id", F.col("position").cast("int"), *report_fields())
 
+def published_matches(matches: DataFrame, table: LookupTable, master: MasterData) -> DataFrame:
+    """Materialised matches from the lookup table, as published to each request's viewer.
+
+    The table has only the report columns, and doesn't tell missing from empty. So the records come
+    from the registry of the same snapshot, of which only the matched serials are read.
+    """
+    stored = stored_registry(table.snapshot, matches)
+    asked = matches.select("request_id", "viewer", *RECORD_KEY)
+    records = skew_join(asked, live_records(stored.records), RECORD_KEY)
+    return shown_to(F.col("viewer"), records, stored.assets, master.near(matches))
 
-def answer(requests: DataFrame, registry: Registry, master: MasterData) -> DataFrame:
-    """The `sorted_results` of the output of `read_requests`."""
+
+def answer(
+    requests: DataFrame, registry: Registry, master: MasterData, table: LookupTable | None = None
+) -> DataFrame:
+    """The `sorted_results` of the output of `read_requests`, from the lookup table if given."""
+    if table:
+        ranked = _ranked(materialize(match_requests(requests, table)))
+        return _reported(ranked.withColumn("dcn", visible_dcn(F.col("viewer"))))
     overview = _overview(requests)
     matches = _planned_matches(requests, registry.records, overview)
     if not registry.dwarfs(overview.requests):
@@ -60,7 +75,11 @@ def answer(requests: DataFrame, registry: Registry, master: MasterData) -> DataF
 
 
 def search_once(
-    registry: Registry, master: MasterData, settings: Settings = READ_ONLY, **request
+    registry: Registry,
+    master: MasterData,
+    settings: Settings = READ_ONLY,
+    table: LookupTable | None = None,
+    **request,
 ) -> DataFrame:
     """Answer one search, given as keyword arguments named like the columns of a request.
 
@@ -71,7 +90,7 @@ def search_once(
     checked = materialize(read_requests(requests, settings))
     if error_code := checked.first().error_code:
         raise ValueError(f"Invalid search: {error_code}")
-    results = answer(checked, registry, master)
+    results = answer(checked, registry, master, table)
     return trim_to_attributes(results, requests).drop("request_id").orderBy("position")
 
 
@@ -118,6 +137,24 @@ def reply_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(matches: DataFrame) -> DataFrame:
+    """Matches with their `position` in their request's own order."""
+    order = []
+    for place in range(MAX_SORT_KEYS):
+        # Directions vary by request, so each sort key fills one of two columns.
+        key, rising, falling = F.get("sort_keys", place), f"rising_{place}", f"falling_{place}"
+        value = F.col(rising)
+        matches = matches.withColumn(rising, blank_to_null(_shown(key.field))).withColumns(
+            {rising: F.when(~key.descending, value), falling: F.when(key.descending, value)}
+        )
+        order += [F.asc_nulls_last(rising), F.desc_nulls_last(falling)]
+    return number_rows(matches.drop("sort_keys"), ["request_id"], [*order, *RECORD_KEY])
+
+
+def _reported(shown: DataFrame) -> DataFrame:
+    return shown.select("request_id", F.col("position").cast("int"), *report_fields())
+
+
 def _has_long_lists() -> Column:
     return (F.size("choices") > 1) & F.forall("choices", lambda term: F.size(term) > _SHORT_LIST)
 
@@ -137,7 +174,7 @@ def _overview(requests: DataFrame) -> Row:
     )
 
 
-def _planned_matches(requests: DataFrame, records: DataFrame, overview: Row) -> DataFrame:
+def _planned_matches(requests: DataFrame, records: Searchable, overview: Row) -> DataFrame:
     valid = requests.where(F.isnull("error_code"))
     match = partial(_matches, records=records, first_fields=sorted(overview.fields))
     if not overview.has_long_lists:
@@ -150,7 +187,7 @@ def _planned_matches(requests: DataFrame, records: DataFrame, overview: Row) ->
     return match(valid.where(~_has_long_lists())).unionByName(by_both)
 
 
-def _matches(requests: DataFrame, records: DataFrame, first_fields: list[int]) -> DataFrame:
+def _matches(requests: DataFrame, records: Searchable, first_fields: list[int]) -> DataFrame:
     """Join requests and records on both terms at once.
 
     Joining on one term and filtering by the other would pair every request for one machine of a
@@ -167,8 +204,7 @@ def _matches(requests: DataFrame, records: DataFrame, first_fields: list[int]) -
         return _term_key(F.col(field), stored(field), F.col("dealer_code"))
 
     offered = (
-        live_records(records)
-        .withColumn("first_field", F.explode(F.lit(first_fields).cast("array<int>")))
+        _by_first_field(records, probes, first_fields)
         .where(stored("first_field").isNotNull())
         .withColumn("first_key", key("first_field"))
     )
@@ -182,6 +218,26 @@ def _matches(requests: DataFrame, records: DataFrame, first_fields: list[int]) -
     )
 
 
+def _by_first_field(records: Searchable, probes: DataFrame, fields: list[int]) -> DataFrame:
+    """Live records, once for each `first_field` by which some probe may find them."""
+
+    def under_each(rows: DataFrame, fields: list[int]) -> DataFrame:
+        return rows.withColumn("first_field", F.explode(F.lit(fields).cast("array<int>")))
+
+    def picked(field: int) -> DataFrame:
+        asked = probes.where(F.col("first.field") == field)
+        keys = materialize(asked.select(F.col("first.value").alias("query_key")))
+        return under_each(records.under(_KEY_KINDS[_FIELDS[field]], keys), [field])
+
+    if not isinstance(records, LookupTable):
+        return under_each(live_records(records), fields)
+    parts = [picked(field) for field in fields if _FIELDS[field] in _KEY_KINDS]
+    if scanned := [field for field in fields if _FIELDS[field] not in _KEY_KINDS]:
+        parts.append(under_each(records.records(), scanned))
+    parts = parts or [under_each(records.records().limit(0), [])]
+    return reduce(DataFrame.unionByName, parts).drop("serial_key", "dcn_key")
+
+
 def _probes(requests: DataFrame) -> DataFrame:
     """One row per request and choice of a value for each term; no record can match two."""
 

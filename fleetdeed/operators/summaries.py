@@ -8,6 +8,7 @@ from fleetdeed.functions.text import cleaned, null_to_blank
 from fleetdeed.operators.joins import having_key, skew_join
 from fleetdeed.operators.lookup import NO_SERIAL_NOTE
 from fleetdeed.settings import READ_ONLY, Settings
+from fleetdeed.sources.lookup_table import LookupTable
 
 # The texts of a summary with and without records, and of the line for one record.
 FOUND_SUMMARY = "%d record(s):%s"
@@ -20,10 +21,18 @@ _LINE_FIELDS = ["dealer_code", "ownership_type", "status"]
 
 
 def ownership_summaries(
-    requests: DataFrame, records: DataFrame, dealers: DataFrame, settings: Settings = READ_ONLY
+    requests: DataFrame,
+    records: DataFrame | LookupTable,
+    dealers: DataFrame,
+    settings: Settings = READ_ONLY,
 ) -> DataFrame:
-    """For each request with a serial, how many records it has and a line for each of them."""
+    """For each request with a serial, how many records it has and a line for each of them.
+
+    Of a lookup table, only the asked serials are read.
+    """
     asked = _questions(requests, settings)
+    if isinstance(records, LookupTable):
+        records = records.under("serial", asked.select(F.col("serial").alias("query_key")))
     answers = _answers(having_key(_answering(records), asked, _QUESTION), dealers)
     summary = F.when(F.isnull("records"), F.format_string(EMPTY_SUMMARY, "serial")).otherwise(
         F.format_string(FOUND_SUMMARY, "records", "lines")

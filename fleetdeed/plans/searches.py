@@ -1,4 +1,7 @@
-"""Jobs that search the registry, for a table of requests or from SQL."""
+"""Jobs that search the registry, for a table of requests or from SQL.
+
+If the data folder keeps a lookup table, the jobs on requests answer from that.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from fleetdeed.operators.sql_functions import (
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
 from fleetdeed.settings import HOME_DEALER, READ_ONLY, Settings
-from fleetdeed.sources.lookup_table import LookupTable, lookup_store
+from fleetdeed.sources.lookup_table import LookupTable, kept_lookup_table, lookup_store
 from fleetdeed.sources.results import ResultFolder
 from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.tables import Tables
@@ -33,6 +36,7 @@ def run_searches(
     output_dir: str | None = None,
     settings: Settings = READ_ONLY,
     form: str | None = None,
+    table: LookupTable | None = None,
 ) -> DataFrame:
     """Answer a table of searches, and store the invalid ones' ids with their error codes.
 
@@ -43,7 +47,7 @@ def run_searches(
     checked = materialize(checked.where(F.col("form") == form) if form else checked)
     invalid = checked.where(F.isnotnull("error_code")).select("request_id", "form", "error_code")
     ResultFolder(requests.sparkSession, output_dir).write("Invalid Searches", invalid)
-    return search.answer(checked, registry, master)
+    return search.answer(checked, registry, master, table)
 
 
 def validate_searches(
@@ -101,8 +105,12 @@ def proxy_search(
     tables, results = Tables(spark, data_dir), ResultFolder(spark, output_dir)
     restricted = serial_and_dcn_only(tables["search_requests"])
     requests = materialize(read_requests(restricted, Settings(forced_dealer=dealer)))
-    matches = materialize(search.match_requests(requests, tables["ownership_records"]))
-    shown = shown_to(F.col("viewer"), matches, tables["assets"], tables.master())
+    table = kept_lookup_table(tables)
+    matches = materialize(search.match_requests(requests, table or tables["ownership_records"]))
+    if table:
+        shown = search.published_matches(matches, table, tables.master())
+    else:
+        shown = shown_to(F.col("viewer"), matches, tables["assets"], tables.master())
     advice = F.when(F.isnotnull("error_code"), "A search needs a serial, a dcn or both.")
     outputs = {
         "Replies": search.reply_counts(requests, matches).withColumn("error", advice),
@@ -116,8 +124,9 @@ def check_ownership(
 ) -> DataFrame:
     """A few lines of text on who holds each asked serial, to read before changing anything."""
     tables = Tables(spark, data_dir)
+    records = kept_lookup_table(tables) or tables["ownership_records"]
     return summaries.ownership_summaries(
-        tables["search_requests"], tables["ownership_records"], tables["dealers"], settings
+        tables["search_requests"], records, tables["dealers"], settings
     )
 
 
@@ -190,5 +199,6 @@ def sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def _searches_of_form(
     tables: Tables, form: str, output_dir: str | None, settings: Settings
 ) -> DataFrame:
-    requests = tables["search_requests"]
-    return run_searches(requests, tables.registry(), tables.master(), output_dir, settings, form)
+    requests, table = tables["search_requests"], kept_lookup_table(tables)
+    registry, master = tables.registry(), tables.master()
+    return run_searches(requests, registry, master, output_dir, settings, form, table)
