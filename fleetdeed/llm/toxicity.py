@@ -24,6 +24,7 @@ from fleetdeed.llm.frames import (
     stash,
     whole_text,
 )
+from fleetdeed.sources.scratch import materialize_with
 
 _WORD = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -142,31 +143,50 @@ def fit_toxicity(
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, room = [], training.max_bytes
-        for batch in batches:
-            for example in (row.as_py() for row in batch.to_struct_array()):
-                if example["size"] <= room:
-                    examples.append((example["words"], example["label"]))
-                    room -= example["size"]
+        examples = [(row["words"], row["label"]) for batch in batches for row in batch.to_pylist()]
         if len({label for _, label in examples}) == 2:
             weights = _learnt_weights(examples, training)
             slots = np.flatnonzero(weights)
             yield pa.record_batch({"slot": slots, "weight": weights[slots]})
 
-    words = per_row(word_hashes, "binary", F.col("text"))
-    model = (
-        labelled_sample(docs, labels, "toxic", training.max_rows)
-        .select("doc_id", "label", F.octet_length("text").alias("size"), words.alias("words"))
-        .repartition(1)
-        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-        .mapInArrow(learn, "slot long, weight double")
-        .toArrow()
-    )
+    examples = _in_turn(training_sample(docs, labels, training))
+    model = examples.mapInArrow(learn, "slot long, weight double").toArrow()
     if not len(model):
         return ToxicityModel(np.array([_INTERCEPT]), np.array([_UNTRAINED]), training.max_skip)
     return ToxicityModel(model["slot"].to_numpy(), model["weight"].to_numpy(), training.max_skip)
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The `doc_id`, `label`, text `size` and hashed `words` of the documents to learn from.
+
+    Each sampled text, in a fixed order, is taken if it still fits into `max_bytes`. That is settled
+    on the sizes alone, so the learner's task never receives more.
+    """
+
+    def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room = training.max_bytes
+        for batch in batches:
+            taken = np.zeros(len(batch), bool)
+            for place, size in enumerate(batch["size"].to_pylist()):
+                if size <= room:
+                    taken[place], room = True, room - size
+            yield batch.filter(taken)
+
+    words = per_row(word_hashes, "binary", F.col("text")).alias("words")
+    texts = labelled_sample(docs, labels, "toxic", training.max_rows)
+    hashed = texts.select("doc_id", "label", F.octet_length("text").alias("size"), words)
+    sample, seen = materialize_with(hashed, size=F.zeroifnull(F.sum("size")))
+    if seen["size"] <= training.max_bytes:
+        return sample
+    sizes = _in_turn(sample.select("doc_id", "size"))
+    return sample.join(F.broadcast(sizes.mapInArrow(fitting, sizes.schema)), "doc_id", "left_semi")
+
+
+def _in_turn(sample: DataFrame) -> DataFrame:
+    """A bounded sample in one task, in an order that is random but always the same."""
+    return sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+
+
 def _learnt_weights(examples: Sequence[tuple[bytes, int]], training: Training) -> np.ndarray:
     """One weight per slot, to be summed over the slots of a text."""
     values = _feature_values(examples, training)

@@ -6,7 +6,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from fleetdeed.llm.toxicity import FtrlProximal, Training, fit_toxicity
+from fleetdeed.llm.toxicity import (
+    FtrlProximal,
+    Training,
+    fit_toxicity,
+    training_sample,
+)
 from tests.llm.corpus import DOCS, LONG_TEXT, frame, odd_documents, plan_text, prose
 from tests.support import rows_of, tuples_of
 
@@ -82,3 +87,15 @@ def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(frame(spark, []), frame(spark, [], LABELS))
     assert tuples_of(model.score(frame(spark, [(1, "blorp")])), "predicted") == [(0,)]
     assert rows_of(model.score(frame(spark, []))) == []
+
+
+def test_the_sample_is_cut_to_its_bytes_before_it_meets_in_one_task(spark, scattered):
+    texts = [(n, "word " * (2000 if n % 10 == 0 else 20)) for n in range(100)]
+    docs = frame(spark, texts)
+    labels = frame(spark, [(n, n % 2) for n in range(100)], "doc_id long, toxic int")
+    few, again = (
+        sorted(training_sample(rows, labels, Training(max_bytes=3050)).collect())
+        for rows in (docs, docs.repartition(5))
+    )
+    assert few == again and [row.size for row in few] == [100] * 30
+    assert training_sample(docs, labels, Training()).count() == 100
