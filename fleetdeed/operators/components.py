@@ -28,6 +28,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """In a task: add edges between numbered nodes, in place, to `root`, the least each reaches."""
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root[:] = root[root]
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
     """Distinct edges from the greater node to the lesser, without loops."""
     a, b = edges.columns
@@ -68,11 +77,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
             ids = pc.unique(pa.concat_arrays(batch.columns)).sort()
             left, right = (pc.index_in(column, ids).to_numpy() for column in batch.columns)
             parent = np.arange(len(ids))
-            while (parent[left] != parent[right]).any():
-                a, b = parent[left], parent[right]
-                np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-                while (parent != parent[parent]).any():
-                    parent = parent[parent]
+            merge_roots(parent, left, right)
             nodes = np.flatnonzero(parent != np.arange(len(ids)))
             yield pa.record_batch([ids.take(nodes), ids.take(parent[nodes])], batch.schema.names)
 
