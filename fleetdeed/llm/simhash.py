@@ -2,7 +2,8 @@
 
 Copies collapse into one fingerprint before the search. Distinct fingerprints are joined on their
 fuzzy keys and verified by bit distance. The tasks that do so pass on only a spanning forest, so a
-family of near copies never turns into all of its pairs. No link is missed.
+family of near copies never turns into all of its pairs. A large family would crowd dozens of buckets
+with much the same members. So those are pooled, and split again by `bit_cells`. No link is missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetdeed.llm.bit_cells import Forest, bounded_cells
 from fleetdeed.llm.frames import full_batches, per_row, restore, stash, whole_text
 from fleetdeed.llm.golay import MAX_DISTANCE, fuzzy_keys
 from fleetdeed.operators.components import component_roots
@@ -24,8 +26,8 @@ from fleetdeed.operators.ordering import first_per_key
 from fleetdeed.sources.scratch import materialize, materialize_with
 
 _SHINGLE_SEED = 42
-# About so many fingerprints of a full slice are looked at to tell that its bucket is crowded.
-_SEEN_PER_SLICE = 32
+# About so many fingerprints of a full bucket are looked at to tell that it is crowded.
+_SEEN_PER_BUCKET = 3
 # A fingerprint becomes dozens of keys, so those tasks mustn't be sized by the bytes that they read.
 _FINGERPRINTS_PER_TASK = 30_000
 _LINKS = "node long, root long"
@@ -38,19 +40,23 @@ class SimHash:
     Attributes:
         shingle_words: The words in a shingle. A shorter text is one shingle.
         max_distance: In how many bits linked fingerprints differ at most; up to 3.
-        slice_rows: A bucket with more fingerprints is cut into slices of about this size, which
-            meet pairwise in different tasks. It affects the balance of work, never the result.
-        links_per_task: How many links a task merges in memory. It too leaves the result alone.
+        bucket_rows: From about so many fingerprints on, a key's bucket counts as crowded.
+        cell_rows: How many fingerprints of crowded buckets one task searches together.
+        links_per_task: How many links a task merges in memory. Like the two sizes before it, this
+            affects the balance of work, never the result.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
-    slice_rows: int = 1024
+    bucket_rows: int = 96
+    cell_rows: int = 50_000
     links_per_task: int = 1_000_000
 
     def __post_init__(self):
         if not 0 <= self.max_distance <= MAX_DISTANCE:
             raise ValueError(f"The fuzzy keys cover distances of 0 to {MAX_DISTANCE} bits.")
+        if self.cell_rows < 2**self.max_distance:
+            raise ValueError(f"Cells of {2**self.max_distance} fingerprints can't always be split.")
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that are set in over half of the shingles' hashes, as a signed number.
@@ -110,42 +116,48 @@ def linked_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in full_batches(batches, simhash.links_per_task):
-            forest = _Forest(np.concatenate(batch.columns))
+            forest = Forest(np.concatenate(batch.columns))
             forest.link(np.arange(len(batch)), np.arange(len(batch)) + len(batch))
             yield forest.stars()
 
-    distinct, tasks = _sized(fingerprints.select("fingerprint").distinct(), _FINGERPRINTS_PER_TASK)
-    links, tasks = _sized(_spanning_links(distinct, tasks, simhash), simhash.links_per_task)
+    cells = candidate_cells(fingerprints, simhash)
+    links, tasks = _sized(_spanning_links(cells, simhash.max_distance), simhash.links_per_task)
     stars = materialize(links.coalesce(tasks).mapInArrow(contract, _LINKS))
     # The stars of different tasks can still touch each other.
     return (component_roots(stars) if tasks > 1 else stars).toDF("fingerprint", "root")
 
 
+def candidate_cells(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Each distinct `fingerprint` under several values of `cell`; linked ones share one of them.
+
+    A cell is the bucket of a fuzzy key, or a part of the pool that the crowded buckets make.
+    """
+    distinct, tasks = _sized(fingerprints.select("fingerprint").distinct(), _FINGERPRINTS_PER_TASK)
+    buckets = _keyed(distinct.repartition(tasks))
+    crowded, seen = materialize_with(_crowded(distinct, simhash.bucket_rows), keys=F.count("*"))
+    if not seen["keys"]:
+        return buckets
+    pool = skew_join(buckets, crowded, ["cell"], "left_semi").select("fingerprint").distinct()
+    parts = bounded_cells(pool, simhash.max_distance, simhash.cell_rows)
+    return skew_join(buckets, crowded, ["cell"], "left_anti").unionByName(parts)
+
+
 def _sized(rows: DataFrame, rows_per_task: int) -> tuple[DataFrame, int]:
     """The rows materialised, and how many tasks they call for."""
     stored, totals = materialize_with(rows, count=F.count("*"))
     return stored, max(1, ceil(totals["count"] / rows_per_task))
 
 
-def _spanning_links(fingerprints: DataFrame, tasks: int, simhash: SimHash) -> DataFrame:
-    """Pairs that connect the fingerprints just as all their links would."""
+def _spanning_links(cells: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs that connect the fingerprints just as all the links within their cells would."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, members in _whole_cells(batches):
-            yield _verified(cells, members, simhash.max_distance)
-
-    slices = F.coalesce("slices", F.lit(1))
-    own, other = F.pmod(F.hash("fingerprint"), slices), F.col("other_slice")
-    cell = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
-    keyed = _keyed(fingerprints.repartition(tasks))
-    return (
-        skew_join(keyed, _crowded(fingerprints, simhash.slice_rows), ["key"], "left")
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select(F.when(slices > 1, cell).otherwise(F.col("key")).alias("cell"), "fingerprint")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(verify, _LINKS)
-    )
+        for cell_ids, members in _whole_cells(batches):
+            forest = Forest(members)
+            forest.link_within(cell_ids, max_distance)
+            yield forest.stars()
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, _LINKS)
 
 
 def _grouped(docs: DataFrame, member: Column, simhash: SimHash) -> DataFrame:
@@ -162,20 +174,19 @@ def _keyed(fingerprints: DataFrame) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, owners = fuzzy_keys(batch["fingerprint"].to_numpy())
-            yield pa.record_batch({"key": keys, "fingerprint": owners})
+            yield pa.record_batch({"cell": keys, "fingerprint": owners})
 
-    return fingerprints.mapInArrow(expand, "key long, fingerprint long")
+    return fingerprints.mapInArrow(expand, "cell long, fingerprint long")
 
 
-def _crowded(fingerprints: DataFrame, slice_rows: int) -> DataFrame:
-    """The keys whose buckets need several `slices`.
+def _crowded(fingerprints: DataFrame, bucket_rows: int) -> DataFrame:
+    """The keys, as `cell`, whose buckets have about so many fingerprints or more.
 
     Sizes are estimated from a share of the fingerprints, as the cuts of a range partitioning are.
     """
-    stride = max(1, slice_rows // _SEEN_PER_SLICE)
+    stride = max(1, bucket_rows // _SEEN_PER_BUCKET)
     seen = _keyed(fingerprints.where(F.pmod(F.xxhash64("fingerprint", F.lit(1)), stride) == 0))
-    sizes = seen.groupBy("key").agg(F.ceil(F.count("*") * stride / slice_rows).alias("slices"))
-    return materialize(sizes.where(F.col("slices") > 1))
+    return seen.groupBy("cell").count().where(F.col("count") * stride >= bucket_rows).select("cell")
 
 
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -186,35 +197,3 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         finished, held = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1])])
         yield finished
     yield held
-
-
-def _verified(cells: np.ndarray, members: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Compare the members of each cell, and tie every linked one to the least that it reaches."""
-    forest, bits = _Forest(members), members.view(np.uint64)
-    cell_end = np.searchsorted(cells, cells, side="right")
-    rows, gap = np.arange(len(cells)), 1
-    while len(rows := rows[rows + gap < cell_end[rows]]):
-        linked = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= max_distance]
-        forest.link(linked, linked + gap)
-        gap += 1
-    return forest.stars()
-
-
-class _Forest:
-    """The components of some fingerprints, which are linked by their places in an array."""
-
-    def __init__(self, fingerprints: np.ndarray):
-        self._nodes, self._node_at = np.unique(fingerprints, return_inverse=True)
-        self._root = np.arange(len(self._nodes))
-
-    def link(self, places: np.ndarray, other_places: np.ndarray) -> None:
-        root, left, right = self._root, self._node_at[places], self._node_at[other_places]
-        while (root[left] != root[right]).any():
-            ends = root[left], root[right]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-            while (root != root[root]).any():
-                root[:] = root[root]
-
-    def stars(self) -> pa.RecordBatch:
-        tied = self._root != np.arange(len(self._nodes))
-        return pa.record_batch({"node": self._nodes[tied], "root": self._nodes[self._root[tied]]})

@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 import xxhash
 
+from fleetdeed.llm import bit_cells
+from fleetdeed.llm.bit_cells import Forest, bounded_cells
 from fleetdeed.llm.golay import fuzzy_keys, nearby_codewords
 from fleetdeed.llm.simhash import (
     SimHash,
+    candidate_cells,
     drop_near_duplicates,
     linked_fingerprints,
     near_duplicate_groups,
@@ -40,6 +43,30 @@ def all_links(fingerprints, distance: int = 3) -> list[tuple[int, int]]:
     return [(a, b) for a, b in pairs if (a ^ b).bit_count() <= distance]
 
 
+def family(size: int, noise: float, seed: int = 0) -> np.ndarray:
+    """Distinct fingerprints of one template, whose votes each copy shifts a little."""
+    dice = np.random.default_rng(seed)
+    votes = dice.normal(size=64) + noise * dice.normal(size=(4 * size, 64))
+    return dice.permutation(np.unique(np.packbits(votes > 0).view(np.int64)))[:size]
+
+
+def roots_by_all_pairs(fingerprints: np.ndarray, distance: int = 3) -> list[tuple[int, int]]:
+    """Each fingerprint with the least that it reaches, if another, by a breadth-first search."""
+    left, tied = np.sort(fingerprints), []
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        for each in reached:
+            near = np.bitwise_count((left ^ each).view(np.uint64)) <= distance
+            reached.extend(left[near])
+            left = left[~near]
+        tied += [(int(each), int(reached[0])) for each in reached[1:]]
+    return sorted(tied)
+
+
+def roots_of(forest: Forest) -> list[tuple[int, int]]:
+    return list(zip(*forest.stars().to_pydict().values()))
+
+
 @pytest.fixture(scope="module")
 def documents() -> list[tuple]:
     """Families of texts that differ in a few words, among odd rows."""
@@ -98,13 +125,52 @@ def test_crowds_are_spread_over_tasks_without_losing_a_link(spark, configure, di
     crowd = {sum(1 << 3 * bit for bit in dice.sample(range(20), 2 + distance)) for _ in range(400)}
     crowd |= {0, 1, *(dice.getrandbits(63) for _ in range(50))}
     rows = frame(spark, [(each,) for each in crowd], "fingerprint long")
-    simhash = SimHash(max_distance=distance, slice_rows=32, links_per_task=per_task)
+    simhash = SimHash(max_distance=distance, bucket_rows=32, cell_rows=32, links_per_task=per_task)
     groups = components(crowd, all_links(crowd, distance))
     assert tuples_of(linked_fingerprints(rows, simhash), "fingerprint", "root") == sorted(
         (node, min(group)) for node, group in groups.items() if node != min(group)
     )
 
 
+@pytest.mark.parametrize("distance", range(4))
+@pytest.mark.parametrize("noise", [0.1, 0.25, 0.4])
+def test_splitting_a_cell_loses_no_link(monkeypatch, distance, noise):
+    monkeypatch.setattr(bit_cells, "_FEW_OUTSIDERS", 8)
+    monkeypatch.setattr(bit_cells, "_MEMBERS_AT_ONCE", 1000)
+    members = np.unique(np.concatenate([family(1000, noise, seed) for seed in range(3)]))
+    forest = Forest(members)
+    forest.link_within(np.zeros_like(members), distance)
+    assert roots_of(forest) == roots_by_all_pairs(members, distance)
+
+
+@pytest.mark.parametrize("noise", [0.2, 0.35])
+def test_a_family_takes_far_fewer_comparisons_than_it_has_pairs(spark, noise):
+    comparisons = []
+    for size in (4000, 16_000):
+        members = family(size, noise)
+        rows = frame(spark, [(each,) for each in members.tolist()], "fingerprint long")
+        cells = candidate_cells(rows).toArrow().sort_by("cell")
+        forest = Forest(cells["fingerprint"].to_numpy())
+        forest.link_within(cells["cell"].to_numpy(), 3)
+        assert len(members) == size and roots_of(forest) == roots_by_all_pairs(members)
+        comparisons.append(forest.comparisons)
+    assert comparisons[1] < 4**1.35 * comparisons[0]
+    assert comparisons[1] < 0.1 * 16_000**2 / 2
+
+
+def test_bounded_cells_are_small_and_keep_every_linked_pair_together(spark):
+    members = family(600, 0.2).tolist()
+    rows = frame(spark, [(each,) for each in members], "fingerprint long")
+    placed = tuples_of(bounded_cells(rows, 3, 100), "cell", "fingerprint")
+    assert max(Counter(cell for cell, _ in placed).values()) <= 100
+    cells = {each: set() for each in members}
+    for cell, each in placed:
+        cells[each].add(cell)
+    links = all_links(each % 2**64 for each in members)
+    unsigned = {each % 2**64: found for each, found in cells.items()}
+    assert links and all(unsigned[a] & unsigned[b] for a, b in links)
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows_of(near_duplicate_groups(frame(spark, []))) == []
 
@@ -112,3 +178,8 @@ def test_no_documents_give_no_groups(spark):
 def test_a_distance_that_the_keys_cannot_cover_is_refused():
     with pytest.raises(ValueError):
         SimHash(max_distance=4)
+
+
+def test_cells_too_small_to_be_reached_are_refused():
+    with pytest.raises(ValueError):
+        SimHash(cell_rows=7)
