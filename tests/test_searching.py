@@ -10,6 +10,7 @@ from fleetdeed.functions.text import cleaned
 from fleetdeed.operators.search import search_once
 from fleetdeed.operators.sql_functions import register_lookups
 from fleetdeed.plans import lookups, searches
+from fleetdeed.sources.lookup_table import LookupTable, lookup_store
 from tests.small_network import MACHINE, network_folder, record
 from tests.support import moment, tuples_of
 
@@ -141,7 +142,7 @@ def test_an_invalid_single_search_raises(tables, arguments, code):
     ],
 )
 def test_the_sql_functions_take_any_arguments(spark, tables, function, key, dealer, wanted):
-    register_lookups(tables.registry(), tables.master())
+    register_lookups(LookupTable(lookup_store(tables).latest()))
     result = spark.sql(f"SELECT * FROM {function}(?, ?)", [key, dealer])
     assert tuples_of(result, "dealer_code", "dcn") == wanted
 
