@@ -98,7 +98,7 @@ class Forest:
 
     def link_within(self, cell_ids: np.ndarray, max_distance: int) -> None:
         """Join the fingerprints as all links inside their cells would. The cells are sorted."""
-        pending = [_Cells.of(self._node_at, cell_ids)]
+        pending = [_Cells.of(self._node_at, cell_ids)] if len(cell_ids) else []
         while pending:
             cells = pending.pop()
             cells = self._settle(cells.where(cells.sizes > 1), max_distance)

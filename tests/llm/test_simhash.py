@@ -118,6 +118,13 @@ def test_one_row_of_each_group_stays(spark, documents, groups):
     assert tuples_of(kept, "doc_id", "member") == [(n, "member") for n in (None, None, *named)]
 
 
+def test_one_row_stays_of_a_family_that_fills_several_batches(spark, configure, documents, groups):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    kept = drop_near_duplicates(frame(spark, documents), SimHash(bucket_rows=1))
+    named = sorted({row["component_id"] for row in groups} - {None})
+    assert tuples_of(kept, "doc_id") == [(n,) for n in (None, None, *named)]
+
+
 @pytest.mark.parametrize("distance, per_task", [(1, 100), (3, 2000), (3, 10**6)])
 def test_crowds_are_spread_over_tasks_without_losing_a_link(spark, configure, distance, per_task):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500})
