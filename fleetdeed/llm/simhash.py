@@ -190,10 +190,14 @@ def _crowded(fingerprints: DataFrame, bucket_rows: int) -> DataFrame:
 
 
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Recut batches that are sorted by cell, so that no cell is spread over two."""
+    """Recut batches that are sorted by cell, so that no cell is spread over two.
+
+    A batch that lies wholly inside one cell finishes none, and gives nothing.
+    """
     held = np.empty((2, 0), np.int64)
-    for batch in batches:
+    for batch in filter(len, batches):
         rows = np.hstack([held, [column.to_numpy() for column in batch.columns]])
         finished, held = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1])])
-        yield finished
+        if finished.size:
+            yield finished
     yield held

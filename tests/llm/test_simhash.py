@@ -165,6 +165,14 @@ def test_a_family_takes_far_fewer_comparisons_than_it_has_pairs(spark, noise):
     assert comparisons[1] < 0.1 * 16_000**2 / 2
 
 
+def test_a_pool_that_spans_several_batches_is_searched_whole(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500})
+    members = family(2000, 0.15)
+    rows = frame(spark, [(each,) for each in members.tolist()], "fingerprint long")
+    linked = linked_fingerprints(rows)
+    assert tuples_of(linked, "fingerprint", "root") == roots_by_all_pairs(members)
+
+
 def test_bounded_cells_are_small_and_keep_every_linked_pair_together(spark):
     members = family(600, 0.2).tolist()
     rows = frame(spark, [(each,) for each in members], "fingerprint long")
