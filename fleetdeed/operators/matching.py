@@ -155,7 +155,7 @@ def _nearest_names(names: DataFrame, threshold: float) -> DataFrame:
     most_shared = F.least("size", "other_size", (sizes - unshared) / 2)
     shared = F.size(F.array_intersect(_trigrams("name"), _trigrams("other_name")))
     return (
-        asked.join(offered, ["signature", "dealer_code"])
+        asked.join(_never_broadcast(offered), ["signature", "dealer_code"])
         .where(most_shared >= threshold / (1 + threshold) * sizes - _SLACK)
         .select(*_NAME, "size", "other_name", "other_size", "dcn")
         .distinct()
@@ -174,7 +174,7 @@ def _ranked_trigrams(names: DataFrame) -> DataFrame:
     grams = names.withColumn("gram", F.explode(_trigrams("name")))
     frequencies = grams.groupBy(*_BUCKET).agg(F.count("dcn").alias("frequency"))
     return (
-        skew_join(grams, frequencies, _BUCKET)
+        skew_join(grams, _never_broadcast(frequencies), _BUCKET)
         .groupBy(*_NAME, "dcn")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "gram"))).gram.alias("grams"),
@@ -197,5 +197,14 @@ def _signatures(names: DataFrame, threshold: float) -> DataFrame:
     return rows
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle both of its sides.
+
+    Spark takes exploded names to be no larger than their compressed file. They are hundreds of
+    times that, and a broadcast would gather them all in one process.
+    """
+    return rows.hint("merge")
+
+
 def _least_overlap(size: Column, threshold: float) -> Column:
     return F.ceil(threshold * size - _SLACK).cast("int")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetdeed import Registry, Tables
-from fleetdeed.operators import key_lists, lookup
+from fleetdeed.operators import key_lists, lookup, matching
 from fleetdeed.operators.commands import normalize, of_kind
 from fleetdeed.operators.components import component_roots
 from fleetdeed.operators.joins import skew_join
@@ -137,6 +137,25 @@ def test_names_that_meet_in_the_join_grow_in_step_with_a_dealers_names(spark):
     assert 200 <= (few := meetings(2000)) and meetings(8000) < 5 * few
 
 
+def test_trigrams_and_signatures_of_names_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(matching, "materialize", recorded)
+    account = {"dealer_code": "D000", "dcn": "a", "dcn_name": "Northern Quarry", "is_active": True}
+    entry = {"entry_id": 1, "dealer_code": "D000", "customer_name": "Northern Quarrys"}
+    matched = matching.accounts_by_name(
+        table(spark, "dealer_ledger", [entry]), table(spark, "dealer_customers", [account])
+    )
+    steps = "\n".join([*plans, plan_of(matched)]).splitlines()
+    joins = [step for step in steps if "Join" in step and ("gram#" in step or "signature#" in step)]
+    assert len(joins) == 2 and all("SortMergeJoin" in join for join in joins)
+    assert tuples_of(matched, "entry_id", "dcn") == [(1, "a")]
+
+
 def test_names_of_any_length_find_their_best_account(spark, tmp_path):
     dice = Random(9)
     known = ["".join(dice.choices("abcdefgh", k=length)) for length in range(3, 100)]
