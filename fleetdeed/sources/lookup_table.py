@@ -20,7 +20,7 @@ from fleetdeed.operators.records import describe, details_of, live_records
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY
 from fleetdeed.sources.registry_store import registry_store, stored_registry
-from fleetdeed.sources.scratch import materialize, shared_folder, temporary_tables
+from fleetdeed.sources.scratch import materialize, shared_folder, small_tasks, temporary_tables
 from fleetdeed.sources.snapshots import Replace, Snapshot, SnapshotStore, Upsert
 from fleetdeed.sources.tables import Tables
 
@@ -83,7 +83,8 @@ def lookup_store(tables: Tables, folder: str | None = None) -> SnapshotStore:
 
 def built(registry: Registry, master: MasterData) -> dict[str, Replace]:
     """The changes that store the whole table."""
-    rows = materialize(_described(registry.records, registry.assets, master))
+    with small_tasks(registry.records.sparkSession):
+        rows = materialize(_described(registry.records, registry.assets, master))
     return {name: Replace(rows, key, key[0]) for name, key in _COPIES.values()}
 
 

@@ -14,6 +14,11 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # What Spark assumes of a source that it can't measure.
 _UNKNOWN_SIZE = 2**63 - 1
+# The shuffled bytes that a small task gets, and from how many on a join's partition is split.
+_SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -98,3 +103,22 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have Spark cut shuffles into tasks that can sort wide rows of short texts in memory.
+
+    It sizes tasks by compressed bytes, and such rows take up to twelve times that once unpacked.
+    Tasks of the default size would spill them all. A session's own lower limits stay.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    current = {name: spark.conf.get(name) for name in _SMALL_TASKS}
+    lowered = {name: size for name, size in current.items() if in_bytes(size) > _SMALL_TASKS[name]}
+    for name in lowered:
+        spark.conf.set(name, _SMALL_TASKS[name])
+    try:
+        yield
+    finally:
+        for name, size in lowered.items():
+            spark.conf.set(name, size)

@@ -24,7 +24,7 @@ from fleetdeed.sources import bucketed
 from fleetdeed.sources.bucketed import BUCKET, BucketedTable, Keys
 from fleetdeed.sources.files import Folder, TemporaryFolder
 from fleetdeed.sources.results import side_by_side
-from fleetdeed.sources.scratch import input_bytes
+from fleetdeed.sources.scratch import input_bytes, small_tasks
 
 # A table's recent appends or patches are gathered into one part when there are this many.
 CHANGES_PER_COMPACTION = 8
@@ -200,7 +200,8 @@ class SnapshotStore:
         """
         made = {name: partial(self._changed, parent, name, c) for name, c in changes.items() if c}
         layouts = {name: layout for name, layout in parent.layouts.items() if name not in changes}
-        layouts |= zip(made, side_by_side(self.spark, made.values()))
+        with small_tasks(self.spark):
+            layouts |= zip(made, side_by_side(self.spark, made.values()))
 
         version, progress = parent.version + 1, {**parent.progress, **progress}
         described = {table: asdict(layout) for table, layout in layouts.items()}
