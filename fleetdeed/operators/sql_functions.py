@@ -29,13 +29,15 @@ from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, METADATA_FIELDS
 from fleetdeed.sources.lookup_table import LookupTable
 
 REPORT_COLUMNS = ", ".join(f"coalesce({name}, '') AS {name}" for name in RECORD_FIELDS)
-# Adds to rows of `search_ownership` all that `REPORT_COLUMNS` needs.
+# Adds to rows of `search_ownership` all that `REPORT_COLUMNS` needs. Accounts come first, so that
+# their key isn't carried through the other joins.
 DETAIL_JOINS = """
-    LEFT JOIN machine_details USING (make_code, serial_number)
     LEFT JOIN account_details USING (account_key)
+    LEFT JOIN machine_details USING (make_code, serial_number)
     LEFT JOIN make_details USING (make_code)
     LEFT JOIN dealer_details USING (dealer_code)"""
 
+_ACCOUNT_KEY_BYTES = 16
 _VISIBLE_DCN = "if(dealer_code = acting_dealer, dcn, '') AS dcn"
 
 
@@ -59,8 +61,10 @@ def register_lookups(table: LookupTable) -> None:
 
 def register_search(registry: Registry, master: MasterData) -> None:
     """Define `search_ownership` and the views of details in the registry's session."""
-    # Identifies an account without showing its customer number, which may be withheld.
-    account_key = F.sha2(F.to_json(F.array(*ACCOUNT_KEY)), 256).alias("account_key")
+    # Identifies an account without showing its customer number, which may be withheld. A digest
+    # doesn't compress, so in hex it would outweigh the rest of a shuffled record.
+    digest = F.unhex(F.sha2(F.to_json(F.array(*ACCOUNT_KEY)), 256))
+    account_key = F.substring(digest, 1, _ACCOUNT_KEY_BYTES).alias("account_key")
     views = {
         "searchable_records": live_records(registry.records).select("*", account_key),
         "machine_details": registry.assets.select(*ASSET_KEY, *METADATA_FIELDS),
@@ -76,11 +80,16 @@ def register_search(registry: Registry, master: MasterData) -> None:
         f"""SELECT serial_number, make_code, asset_name, dealer_code, {_VISIBLE_DCN},
                    ccid, ownership_type, status, account_key
             FROM searchable_records
-            WHERE lower(serial_number) = {_folded("asked_serial")}
-              AND coalesce(lower(make_code) = {_folded("asked_make")}, true)""",
+            WHERE {search_condition("asked_serial", "asked_make")}""",
     )
 
 
+def search_condition(serial: str, make: str) -> str:
+    """SQL for whether a search with these arguments finds a row of `searchable_records`."""
+    return f"""lower(serial_number) = {_folded(serial)}
+               AND coalesce(lower(make_code) = {_folded(make)}, true)"""
+
+
 def _define(spark: SparkSession, signature: str, query: str) -> None:
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE READS SQL DATA "

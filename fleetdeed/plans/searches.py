@@ -15,6 +15,7 @@ from fleetdeed.operators.sql_functions import (
     REPORT_COLUMNS,
     register_lookups,
     register_search,
+    search_condition,
 )
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.schemas import ASSET_KEY
@@ -186,11 +187,17 @@ def sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
             FROM {{entries}} entry
             JOIN LATERAL
                 search_ownership(entry.serial_number, entry.make_code, entry.dealer_code) found
+        ),
+        answered AS (
+            SELECT DISTINCT entry_id
+            FROM (SELECT entry_id, serial_number AS serial, make_code AS make FROM {{entries}})
+            SEMI JOIN (SELECT DISTINCT serial_number, make_code FROM searchable_records)
+                ON {search_condition("serial", "make")}
         )
         SELECT entry_id, true AS is_found, {REPORT_COLUMNS} FROM hits {DETAIL_JOINS}
         UNION ALL
         SELECT entry_id, false, {", ".join(["''"] * len(RECORD_FIELDS))}
-        FROM {{entries}} ANTI JOIN (SELECT DISTINCT entry_id FROM hits) USING (entry_id)
+        FROM {{entries}} ANTI JOIN answered USING (entry_id)
         """,
         entries=entries,
     )

@@ -123,6 +123,18 @@ def test_a_search_from_sql_splits_a_serial_that_a_third_of_the_records_share(
     assert len(result.collect()) == 3000
 
 
+def test_a_search_from_sql_pairs_entries_and_records_once_under_a_short_key(spark, tmp_path):
+    asked = [MACHINE, MACHINE | {"make_code": " "}, MACHINE | {"make_code": "BB2"}, {}]
+    entries = [row | {"entry_id": n, "dealer_code": "WEST"} for n, row in enumerate(asked)]
+    data_dir = network_folder(tmp_path, ownership_records=[record("a")], dealer_ledger=entries)
+
+    result = JOBS["sql_search"](spark, data_dir)
+    assert tuples_of(result, "entry_id", "is_found") == list(enumerate([True, True, False, False]))
+    steps = plan_of(result).splitlines()
+    assert sum("Inner" in step and "lower(make_code" in step for step in steps) == 1
+    assert len(spark.table("searchable_records").first().account_key) == 16
+
+
 def test_names_that_meet_in_the_join_grow_in_step_with_a_dealers_names(spark):
     def meetings(accounts: int) -> int:
         dice = Random(accounts)
