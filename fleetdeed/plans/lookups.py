@@ -11,7 +11,7 @@ from fleetdeed.operators import key_lists, lookup, matching, sketches
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.sources.lookup_table import LookupTable, kept_lookup_table
 from fleetdeed.sources.results import ResultFolder, side_by_side
-from fleetdeed.sources.scratch import materialize, materialize_with
+from fleetdeed.sources.scratch import materialize, materialize_with, small_tasks
 from fleetdeed.sources.tables import Tables
 
 # For each kind of key, the base name of its result sheet and the header of its key column.
@@ -151,7 +151,8 @@ def write_results(
             for name in names
         ]
 
-    exported = side_by_side(spark, [partial(export, kind) for kind in dict.fromkeys(kinds)])
+    with small_tasks(spark):
+        exported = side_by_side(spark, [partial(export, kind) for kind in dict.fromkeys(kinds)])
     return (
         reduce(DataFrame.unionByName, (sheet for sheets in exported for sheet in sheets))
         .groupBy("output_name", "list_id")
