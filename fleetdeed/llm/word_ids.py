@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.llm.frames import byte_ranges, whole_text
+from fleetdeed.llm.frames import byte_ranges, send_small_batches, whole_text
 from fleetdeed.llm.packets import (
     PACKETS,
     Batches,
@@ -47,6 +47,7 @@ def cut_blocks(docs: DataFrame, training: Column) -> DataFrame:
             for start, size in byte_ranges(batch["text"], _BLOCK_BYTES):
                 yield _tokenized(batch.slice(start, size))
 
+    send_small_batches(docs.sparkSession)
     rows = docs.select(
         F.monotonically_increasing_id().alias("serial"),
         "doc_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetdeed.llm.good_turing import good_turing, unseen_words
 from fleetdeed.llm.katz import KatzModel, fit_and_score
 from fleetdeed.llm.packets import Route, Sharding
-from fleetdeed.llm.word_ids import UNKNOWN
+from fleetdeed.llm.word_ids import UNKNOWN, cut_blocks
 from tests.llm.corpus import DOCS, frame, odd_documents, prose
 from tests.support import rows_of
 
@@ -169,3 +169,9 @@ def test_packets_stay_full_and_bring_each_key_to_one_shard(spark):
     assert sorted(zip(*totals.to_pydict().values())) == sorted(Counter(keys.tolist()).items())
     sizes = sorted(dealt.sizes.groupBy("shard").sum("rows").collect())
     assert sizes == [(n, shard["rows"].to_numpy().sum()) for n, shard in enumerate(shards)]
+
+
+def test_texts_reach_the_tokenizer_a_few_megabytes_at_a_time(spark):
+    session = spark.newSession()
+    assert cut_blocks(frame(session, [(1, prose(1))]), F.lit(True)).count() == 1
+    assert session._jconf.arrowMaxBytesPerBatch() <= 8 << 20
