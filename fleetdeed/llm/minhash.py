@@ -10,9 +10,10 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 1. Copies of a text collapse into one node.
 2. Each candidate is compared with its *anchor*, the most typical text in any of its buckets. That
    joins a family of near copies with one comparison for each member.
-3. From the buckets that still hold several components go the texts that have too many shingles all
-   to themselves to link there, as do those that merely quote a common passage.
-4. The others are compared with all texts of the other components, in blocks of bounded size. So no
+3. In the buckets that still hold several components, each text is given its *prefix*: its rarest
+   shingles, of which two linked texts must share one. The template of a family, or a passage that
+   many quote, is too common to be in the prefix of a text that strays from it.
+4. Texts of different components whose prefixes meet are compared, in blocks of bounded size. So no
    link between candidates is lost.
 """
 
@@ -24,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetdeed.llm.frames import whole_text
@@ -213,8 +214,8 @@ def open_comparisons(members: DataFrame, nodes: DataFrame, minhash: MinHash) ->
     """Which nodes are put on which `shelf`, and which node `visits` it to be compared with them.
 
     Nodes with one anchor share shelves of bounded size, so two nodes meet once however many buckets
-    they share. Of two groups the smaller visits the larger: a few strays around a huge family cost
-    a pass over its shelves, and its own members are not compared at all.
+    they share. Of two groups the smaller visits the larger: a stray near a huge family visits only
+    the shelves where its prefix meets another, and the family's members are not compared at all.
     """
     sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
     needed = F.ceil(F.sum("n_shingles") / minhash.shelf_shingles).alias("shelves")
@@ -226,17 +227,25 @@ def open_comparisons(members: DataFrame, nodes: DataFrame, minhash: MinHash) ->
         F.xxhash64("anchor", F.pmod(F.hash("node"), F.col("shelves"))).alias("shelf"),
     )
     ranked = members.select("key", "node").join(materialize(placed), "node")
-    buckets = ranked.groupBy("key").agg(
-        F.min("standing").alias("low"),
-        F.max("standing").alias("top"),
-        F.min("n_shingles").alias("smallest"),
+    span = F.min("standing").alias("low"), F.max("standing").alias("top")
+    buckets = ranked.groupBy("key").agg(*span, F.min("n_shingles").alias("smallest"))
+    mixed = skew_join(ranked, buckets.where("low < top"), ["key"])
+    undecided = materialize(mixed.groupBy(*placed.columns).agg(F.min("smallest").alias("smallest")))
+
+    prefixes = materialize(_prefixes(undecided, nodes, minhash))
+    # The shingles of one passage have the same holders, so one of them stands for all.
+    contested = (
+        prefixes.groupBy("shingle")
+        .agg(*span, F.bit_xor(F.xxhash64("node")).alias("holders"))
+        .where("low < top")
+        .groupBy("holders", "low", "top")
+        .agg(F.min("shingle").alias("shingle"))
     )
-    mixed = materialize(skew_join(ranked, buckets.where("low < top"), ["key"]))
-    hopeful = materialize(_within_reach(mixed, nodes, minhash))
+    hopeful = materialize(skew_join(prefixes, contested, ["shingle"]))
 
     shelved, visitors = hopeful.where("standing > low"), hopeful.where("standing < top")
-    shelves = shelved.groupBy("key", "shelf").agg(F.max("standing").alias("best"))
-    visits = skew_join(visitors.drop("shelf"), shelves, ["key"]).where("standing < best")
+    shelves = shelved.groupBy("shingle", "shelf").agg(F.max("standing").alias("best"))
+    visits = skew_join(visitors.drop("shelf"), shelves, ["shingle"]).where("standing < best")
 
     def listed(rows: DataFrame, is_visit: bool) -> DataFrame:
         return rows.select("shelf", F.lit(is_visit).alias("visits"), "node", "standing.group")
@@ -244,23 +253,26 @@ def open_comparisons(members: DataFrame, nodes: DataFrame, minhash: MinHash) ->
     return listed(shelved, False).union(listed(visits, True)).distinct()
 
 
-def _within_reach(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that would link with their bucket's `smallest` set, if it had all they share.
+def _prefixes(undecided: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each node with every `shingle` that can be the rarest it shares with a linked candidate.
 
-    No other can link with anything in that bucket, since a larger set would need to share more.
+    The two then share at most that shingle and the commoner ones. Those must suffice for a link
+    with the `smallest` set in the node's buckets, since a larger set would need to share more.
     """
-    private = (
-        having_key(nodes, members, ["node"])
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
+    held = having_key(nodes, undecided, ["node"]).select(
+        "node", F.explode("shingles").alias("shingle")
+    )
+    # Spark sizes exploded sets by their compressed file, and might else broadcast them.
+    shared = held.groupBy("shingle").count().where("count > 1").hint("merge")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    at_most = F.col("at_most")
+    return (
+        skew_join(held, shared, ["shingle"])
+        .withColumn("at_most", F.row_number().over(commonest_first).cast("long"))
+        .join(undecided, "node")
+        .where(minhash.links(at_most, F.col("n_shingles"), F.greatest("smallest", at_most)))
+        .select("shingle", "node", "standing", "shelf")
     )
-    size = F.col("n_shingles")
-    could_link = minhash.links(size - F.zeroifnull("private"), size, F.col("smallest"))
-    return members.join(private, "node", "left").where(could_link)
 
 
 def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:

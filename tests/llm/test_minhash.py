@@ -93,6 +93,22 @@ def test_a_family_and_the_texts_that_quote_it_are_not_compared_pair_by_pair(spar
     assert 0 < planned[0].where("visits").select("node").distinct().count() < len(strays) / 20
 
 
+def test_strays_that_share_their_edits_do_not_visit_every_shelf_of_a_family(spark):
+    options, template = replace(jobs.MINHASH, shelf_shingles=2000), prose(6, 200)
+    family = [template, *(edited(template, 2, n) for n in range(300))]
+    strays = [f"{edited(template, 9, -n)} {end}" for n in range(1000, 1040) for end in "ab"]
+    rows, planned = list(enumerate([*family, *strays])), []
+
+    def recorded(*arguments, plan=minhash.open_comparisons):
+        planned.append(plan(*arguments))
+        return planned[0]
+
+    with patch.object(minhash, "open_comparisons", recorded):
+        classes = near_duplicate_classes(frame(spark, rows), options)
+    assert_same_rows(classes, worked_out(rows, options))
+    assert planned[0].where("visits").count() < len(strays)
+
+
 def test_half_keys_agree_as_often_as_the_similarity_predicts():
     options = replace(jobs.MINHASH, shingle_words=1)
     words = [[f"{pair}-{n}" for n in range(100)] for pair in range(3000)]
