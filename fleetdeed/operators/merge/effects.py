@@ -1,5 +1,8 @@
 """Turning the effects of a replay into the new registry tables."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,18 @@ from fleetdeed.schemas import (
 )
 
 
-def merge(registry: Registry, effects: DataFrame) -> Registry:
-    """A registry, or its working set, after the effects. Rows are never deleted."""
+def merge(registry: Registry, effects: DataFrame, only_changed: bool = False) -> Registry:
+    """A registry, or its working set, after the effects. Rows are never deleted.
+
+    With `only_changed`, the machines and records that stay as they were are left out.
+    """
+    fields = RECORD_STATE + NAME_FIELDS
+    assets = _overlay(
+        registry.assets, asset_edits(effects), ASSET_KEY, METADATA_FIELDS, only_changed
+    )
     return Registry(
-        _merge_assets(registry.assets, effects),
-        _overlay(registry.records, record_changes(effects), RECORD_KEY, RECORD_STATE + NAME_FIELDS),
+        with_factory_values(assets),
+        _overlay(registry.records, record_changes(effects), RECORD_KEY, fields, only_changed),
         _merge_requests(registry.requests, effects, registry.generation + 1),
         registry.generation + 1,
     )
@@ -54,20 +64,21 @@ def last_supplied(name: str) -> Column:
     return F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name)
 
 
-def _overlay(stored: DataFrame, edits: DataFrame, key: list[str], fields: list[str]) -> DataFrame:
+def _overlay(
+    stored: DataFrame, edits: DataFrame, key: list[str], fields: list[str], only_changed: bool
+) -> DataFrame:
     """Patch rows by key, field by field; a null leaves a field alone, and a new key adds a row."""
     # The serial leads, because a sort is fastest when its first column tells most rows apart.
     key = sorted(key, key=lambda name: name != "serial_number")
     patches = edits.groupBy(*key).agg(F.struct(*map(last_supplied, fields)).alias("patch"))
-    return (
-        stored.join(patches, key, "full")
-        .withColumns({name: F.coalesce(F.col("patch")[name], name) for name in fields})
-        .select(*stored.columns)
-    )
-
-
-def _merge_assets(assets: DataFrame, effects: DataFrame) -> DataFrame:
-    return with_factory_values(_overlay(assets, asset_edits(effects), ASSET_KEY, METADATA_FIELDS))
+    values = {name: F.coalesce(F.col("patch")[name], name) for name in fields}
+    if only_changed:
+        differences = (~value.eqNullSafe(F.col(name)) for name, value in values.items())
+        rows = stored.withColumn("is_stored", F.lit(True)).join(patches, key, "right")
+        rows = rows.where(reduce(or_, differences, F.isnull("is_stored")))
+    else:
+        rows = stored.join(patches, key, "full")
+    return rows.withColumns(values).select(*stored.columns)
 
 
 def _closures(effects: DataFrame) -> DataFrame:

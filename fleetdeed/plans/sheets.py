@@ -13,7 +13,7 @@ from fleetdeed.operators.merge.reports import outcomes
 from fleetdeed.operators.ordering import number_rows, sequenced
 from fleetdeed.operators.sheets import ROW_KEY
 from fleetdeed.operators.validation import admitted, screen
-from fleetdeed.registry import MasterData, Registry
+from fleetdeed.registry import MasterData, Patch, Registry
 from fleetdeed.schemas import UPSERT_FIELDS
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
 from fleetdeed.sources.csv_sheets import read_csv_sheets
@@ -30,7 +30,7 @@ class SheetRun(NamedTuple):
     results: DataFrame
     effects: DataFrame
     parent: Snapshot
-    patch: Registry | None
+    patch: Patch | None
 
 
 def decide_sheets(

@@ -68,3 +68,17 @@ class Registry:
         This chooses a plan and never affects a result, so the size of the files is measure enough.
         """
         return 0 < row_count * ASSET_BYTES_PER_ROW < stored_bytes(self.assets)
+
+
+@dataclass(frozen=True)
+class Patch:
+    """What some commands do to a stored registry.
+
+    Attributes:
+        before: What they started from, materialised: their serials' machines, claims and open
+            requests, and the records that they address.
+        changed: The machines and records that are new or differ, and those requests with the new.
+    """
+
+    before: Registry
+    changed: Registry

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.functions.records import report_fields
+from fleetdeed.functions.records import is_live, report_fields
 from fleetdeed.operators.joins import having_key, replace_rows
-from fleetdeed.operators.records import describe, details_of, live_records
-from fleetdeed.registry import MasterData, Registry
+from fleetdeed.operators.records import describe, live_records
+from fleetdeed.registry import MasterData, Patch, Registry
 from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY
 from fleetdeed.sources.registry_store import registry_store, stored_registry
 from fleetdeed.sources.scratch import materialize, shared_folder, small_tasks, temporary_tables
@@ -88,19 +88,21 @@ def built(registry: Registry, master: MasterData) -> dict[str, Replace]:
     return {name: Replace(rows, key, key[0]) for name, key in _COPIES.values()}
 
 
-def refreshed(parent: Snapshot, patch: Registry, master: MasterData) -> dict[str, Upsert]:
+def refreshed(parent: Snapshot, patch: Patch, master: MasterData) -> dict[str, Upsert]:
     """The changes that keep a snapshot's table in step with a materialised patch to its registry.
 
-    They cover the patched records and, of a machine with a new model or year, all other records
+    They cover the changed records and, of a machine with a new model or year, all other live ones
     too. Names of makes, dealers and customers are taken anew for those rows only.
     """
-    stored = stored_registry(parent, patch.assets)
-    altered = patch.assets.select(_SHOWN_METADATA).subtract(stored.assets.select(_SHOWN_METADATA))
-    bystanders = having_key(stored.records, altered, ASSET_KEY)
-    records = materialize(replace_rows(bystanders, patch.records, RECORD_KEY))
-
-    rows = materialize(_described(records, *details_of(records, patch.assets, master)))
-    ended = records.join(rows, RECORD_KEY, "left_anti").select(*_folded_keys(), *RECORD_KEY)
+    old, new = (side.assets.select(_SHOWN_METADATA) for side in (patch.before, patch.changed))
+    assets = replace_rows(patch.before.assets, patch.changed.assets, ASSET_KEY)
+    with small_tasks(parent.spark):
+        altered = materialize(new.subtract(old))
+        live = parent.near("records", altered).where(is_live())
+        bystanders = having_key(live, altered, ASSET_KEY)
+        records = materialize(replace_rows(bystanders, patch.changed.records, RECORD_KEY))
+        rows = materialize(_described(records, assets, master.near(records)))
+    ended = records.where(~is_live()).select(*_folded_keys(), *RECORD_KEY)
     return {name: Upsert(rows, key, key[0], cleared=ended) for name, key in _COPIES.values()}
 
 

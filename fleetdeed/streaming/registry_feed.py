@@ -3,7 +3,7 @@
 Beside the registry's three tables, the store holds `outcomes`, with one row per loaded command,
 `quarantine`, with the invalid ones as they were sent, and optionally the dealers' transfer `inbox`
 and the lookup table. An increment reads only the rows of its own serials, writes only the rows that
-it works on, and commits all of these tables together. Batch runs take the same steps.
+it changes, and commits all of these tables together. Batch runs take the same steps.
 """
 
 from collections.abc import Mapping
@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators import transfers
 from fleetdeed.operators.commands import first_deliveries, normalize
+from fleetdeed.operators.joins import replace_rows
 from fleetdeed.operators.ledger import entry_commands
 from fleetdeed.operators.merge.effects import merge, with_factory_values
-from fleetdeed.operators.merge.openings import materialized
-from fleetdeed.operators.merge.replay import Profile, profiled, replay, replay_as_patch
+from fleetdeed.operators.merge.openings import materialized, working_set
+from fleetdeed.operators.merge.replay import Profile, profiled, replay
 from fleetdeed.operators.validation import valid_only, validate
-from fleetdeed.registry import ASSET_BYTES_PER_ROW, MasterData, Registry
-from fleetdeed.schemas import ASSET_KEY
+from fleetdeed.registry import MasterData, Patch, Registry
+from fleetdeed.schemas import ASSET_KEY, RECORD_KEY
 from fleetdeed.settings import READ_ONLY, Settings
 from fleetdeed.sources import lookup_table
 from fleetdeed.sources.lookup_table import LookupTable
@@ -73,23 +74,21 @@ def seed(
 
 def replay_stored(
     parent: Snapshot, commands: DataFrame, settings: Settings, profile: Profile
-) -> tuple[DataFrame, Registry]:
+) -> tuple[DataFrame, Patch]:
     """The effects of valid commands on a stored registry, and the patch that they make to it.
 
-    The commands' serials go to the registry's buckets, so only their own machines' rows move. Few
-    commands have those rows written down once; for many, reading the buckets again costs less.
+    The commands' serials go to the registry's buckets, which are read once. Only the rows that the
+    commands can depend on or change leave them.
     """
-    machines = stored_registry(parent, commands)
-    if profile.count * ASSET_BYTES_PER_ROW < parent.size("assets"):
-        return replay_as_patch(machines, commands, settings, profile)
-    effects = replay(machines, commands, settings, profile)
-    return effects, merge(machines, effects)
+    before = materialized(working_set(stored_registry(parent, commands), commands))
+    effects = replay(before, commands, settings, profile)
+    return effects, Patch(before, merge(before, effects, only_changed=True))
 
 
 def commit_patch(
     store: SnapshotStore,
     parent: Snapshot,
-    patch: Registry,
+    patch: Patch,
     master: MasterData,
     alongside: Mapping[str, Change],
     **progress: int | None,
@@ -99,13 +98,16 @@ def commit_patch(
     A run's `tally` isn't carried over to the next snapshot.
     """
     derived: dict[str, Change | None] = {"tally": None}
+    changed = patch.changed
     if LookupTable.is_in(parent):
-        patch = materialized(patch)
-        derived |= lookup_table.refreshed(parent, patch, master)
+        changed = materialized(changed)
+        derived |= lookup_table.refreshed(parent, replace(patch, changed=changed), master)
     if "inbox" in parent:
-        derived["inbox"] = Upsert(_inbox(patch), ASSET_KEY, BY_MACHINE, cleared=patch.requests)
-    changes = {**as_patches(patch), **derived, **alongside}
-    return store.commit(parent, changes, generation=patch.generation, **progress)
+        claims = replace_rows(patch.before.records, changed.records, RECORD_KEY)
+        inbox = _inbox(replace(changed, records=claims))
+        derived["inbox"] = Upsert(inbox, ASSET_KEY, BY_MACHINE, cleared=changed.requests)
+    changes = {**as_patches(changed), **derived, **alongside}
+    return store.commit(parent, changes, generation=changed.generation, **progress)
 
 
 def load_increment(
