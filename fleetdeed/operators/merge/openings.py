@@ -5,6 +5,7 @@ and pending records and its open requests. All other records stay out of the rep
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetdeed.functions.records import is_open, is_owning
 from fleetdeed.operators.joins import having_key
 from fleetdeed.registry import Registry
-from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_STATE
+from fleetdeed.schemas import ACCOUNT_KEY, ASSET_KEY, RECORD_KEY, RECORD_STATE
 from fleetdeed.sources.results import side_by_side
 from fleetdeed.sources.scratch import materialize
 
@@ -41,6 +42,33 @@ def working_set(registry: Registry, commands: DataFrame) -> Registry:
     )
 
 
+def named_serials(commands: DataFrame) -> DataFrame:
+    """Each serial with its number of `commands`, and a 64-bit mask of the records `addressed`."""
+    return commands.groupBy("serial_number").agg(
+        F.count("*").alias("commands"), F.bit_or(_record_bit()).alias("addressed")
+    )
+
+
+def shortlist(near: Registry, serials: DataFrame) -> Registry:
+    """Of the rows under some `named_serials`, the working set and a few more.
+
+    Unlike `working_set`, this joins by serial alone, so stored rows are sifted in their buckets.
+    """
+    masks = serials.select(F.col("serial_number").alias("named"), "addressed")
+    may_matter = is_claim() | (F.col("addressed").bitwiseAND(_record_bit()) != 0)
+    is_named = F.col("serial_number") == F.col("named")
+    records = near.records.join(masks, is_named & may_matter, "left_semi")
+    return replace(near, records=records, requests=near.requests.where(is_open()))
+
+
+def without_bystanders(shortlisted: Registry, commands: DataFrame) -> Registry:
+    """A materialised `shortlist` without the records that only share a bit with addressed ones."""
+    records, claims = shortlisted.records, is_claim().eqNullSafe(True)
+    key = sorted(RECORD_KEY, key=lambda name: name != "serial_number")
+    addressed = records.where(~claims).join(commands.select(key).distinct(), key, "left_semi")
+    return replace(shortlisted, records=records.where(claims).unionByName(addressed))
+
+
 def materialized(registry: Registry) -> Registry:
     """Part of a registry, written down so that it can be used often without another scan."""
     tables = registry.assets, registry.records, registry.requests
@@ -77,3 +105,7 @@ def stored_openings(working: Registry) -> DataFrame:
     claimant = {"to_dealer_code": "dealer_code", "to_dcn": "dcn"}
     requests = working.requests.where(is_open()).withColumnsRenamed(claimant)
     return as_events(working.records, requests, ASSET_KEY).withColumn("segment", F.lit(0))
+
+
+def _record_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*RECORD_KEY), 64))

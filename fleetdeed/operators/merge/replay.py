@@ -20,11 +20,15 @@ from fleetdeed.sources.scratch import materialize, materialize_with
 
 
 class Profile(NamedTuple):
-    """The number and kind of a feed's valid commands, which choose the plan, and its last seq."""
+    """The number and kind of a feed's valid commands, which choose the plan, and its last seq.
+
+    `busiest`, if known, is a number of commands that no machine exceeds.
+    """
 
     count: int
     only_expires: bool
     highest_seq: int | None
+    busiest: int | None = None
 
 
 def profiled(checked: DataFrame) -> tuple[DataFrame, Profile]:
@@ -50,7 +54,7 @@ def replay(
     The commands are read several times, so pass stored or materialised ones. The result is
     materialised. The registry itself is not changed; `effects.merge` gives the new one.
     """
-    return _effects(working_set(registry, commands), commands, settings, profile)
+    return replay_working(working_set(registry, commands), commands, settings, profile)
 
 
 def replay_as_patch(
@@ -61,7 +65,7 @@ def replay_as_patch(
 ) -> tuple[DataFrame, Registry]:
     """The effects of `replay`, and the commands' working set after them, to be upserted."""
     working = materialized(working_set(registry, commands))
-    effects = _effects(working, commands, settings, profile)
+    effects = replay_working(working, commands, settings, profile)
     return effects, merge(working, effects)
 
 
@@ -107,12 +111,13 @@ def retry_until_stable(
     )
 
 
-def _effects(
+def replay_working(
     working: Registry, commands: DataFrame, settings: Settings, profile: Profile | None
 ) -> DataFrame:
+    """`replay` on a registry that has been narrowed to the commands already."""
     if profile and profile.only_expires:
         decided = settle_expires(working, commands)
-    elif profile and profile.count <= settings.segment_rows:
+    elif profile and (profile.busiest or profile.count) <= settings.segment_rows:
         decided = _decided_in_order(working, uncut(commands), None)
     else:
         decided = _decided_in_order(working, *split_busy(commands, settings.segment_rows))

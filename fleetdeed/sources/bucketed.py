@@ -68,8 +68,9 @@ def _catalog_name(spark: SparkSession, path: str) -> str:
 class Keys:
     """The distinct values of a column, to be looked for in any number of tables."""
 
-    def __init__(self, rows: DataFrame, column: str):
-        self.values = rows.select(column).dropna().distinct()
+    def __init__(self, rows: DataFrame, column: str, are_distinct: bool = False):
+        values = rows.select(column).dropna()
+        self.values = values if are_distinct else values.distinct()
         self._bytes = stored_bytes(self.values)
         # Through Arrow, an instant stays unambiguous whatever the local time zone.
         first = self.values.select(column, F.hash(column)).limit(FEW_KEYS + 1).toArrow()

@@ -19,11 +19,11 @@ def registry_store(spark: SparkSession, folder: str, keep: int | None = None) ->
     return SnapshotStore(spark, f"{folder}/registry", keep)
 
 
-def stored_registry(snapshot: Snapshot, near: DataFrame | None = None) -> Registry:
+def stored_registry(snapshot: Snapshot, near: DataFrame | Keys | None = None) -> Registry:
     """The registry as of a snapshot, or just what it holds under the serials of some rows."""
     if "records" not in snapshot:
         raise FileNotFoundError(f"No registry has been committed to {snapshot.root}")
-    serials = None if near is None else Keys(near, BY_MACHINE)
+    serials = Keys(near, BY_MACHINE) if isinstance(near, DataFrame) else near
     tables = (snapshot.near(table, serials) if serials else snapshot[table] for table in _KEYS)
     return Registry(*tables, snapshot.progress["generation"])
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators import transfers
@@ -17,16 +18,22 @@ from fleetdeed.operators.commands import first_deliveries, normalize
 from fleetdeed.operators.joins import replace_rows
 from fleetdeed.operators.ledger import entry_commands
 from fleetdeed.operators.merge.effects import merge, with_factory_values
-from fleetdeed.operators.merge.openings import materialized, working_set
-from fleetdeed.operators.merge.replay import Profile, profiled, replay
+from fleetdeed.operators.merge.openings import (
+    materialized,
+    named_serials,
+    shortlist,
+    without_bystanders,
+)
+from fleetdeed.operators.merge.replay import Profile, profiled, replay_working
 from fleetdeed.operators.validation import valid_only, validate
 from fleetdeed.registry import MasterData, Patch, Registry
 from fleetdeed.schemas import ASSET_KEY, RECORD_KEY
 from fleetdeed.settings import READ_ONLY, Settings
 from fleetdeed.sources import lookup_table
+from fleetdeed.sources.bucketed import Keys
 from fleetdeed.sources.lookup_table import LookupTable
 from fleetdeed.sources.registry_store import BY_MACHINE, as_patches, as_tables, stored_registry
-from fleetdeed.sources.scratch import temporary_tables
+from fleetdeed.sources.scratch import materialize_with, temporary_tables
 from fleetdeed.sources.snapshots import Change, Replace, Snapshot, SnapshotStore, Upsert
 from fleetdeed.streaming.feeds import follow, new_arrivals
 from fleetdeed.streaming.outcome_log import log_entries, refuse_overtaken
@@ -80,8 +87,11 @@ def replay_stored(
     The commands' serials go to the registry's buckets, which are read once. Only the rows that the
     commands can depend on or change leave them.
     """
-    before = materialized(working_set(stored_registry(parent, commands), commands))
-    effects = replay(before, commands, settings, profile)
+    serials, observed = materialize_with(named_serials(commands), busiest=F.max("commands"))
+    near = stored_registry(parent, Keys(serials, BY_MACHINE, are_distinct=True))
+    before = materialized(shortlist(near, serials))
+    working = without_bystanders(before, commands)
+    effects = replay_working(working, commands, settings, profile._replace(**observed))
     return effects, Patch(before, merge(before, effects, only_changed=True))
 
 

@@ -1,5 +1,7 @@
 """What a batch that is large beside the stored tables reads, moves and writes."""
 
+from unittest.mock import patch
+
 import pytest
 
 from fleetdeed import Tables
@@ -9,7 +11,7 @@ from fleetdeed.sources.registry_store import stored_registry
 from fleetdeed.sources.snapshots import SnapshotStore
 from fleetdeed.streaming import registry_feed
 from tests.small_network import MACHINE, expire, feed, network_folder, record, upsert
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, table, tuples_of
 from tests.work import rows_stored
 
 
@@ -38,3 +40,22 @@ def test_only_changed_rows_are_written_and_refreshed(spark, store, much_rented):
         assert rows_stored(f"{store.root}/{part.folder}") == rows
     rebuilt = rows_of(built(stored_registry(latest), master)["by_serial"].rows)
     assert_same_rows(LookupTable(latest).records(), rebuilt)
+
+
+def test_the_replay_gets_claims_and_addressed_records_without_another_scan(
+    spark, store, much_rented
+):
+    registry_feed.seed(store, much_rented.registry())
+    numbers = [f"K{n}" for n in range(10)]
+    sent = table(spark, "commands", feed(*(expire("b") | {"dcn": dcn} for dcn in numbers)))
+    seen = []
+
+    def replay(working, *arguments, decide=registry_feed.replay_working):
+        assert not any(store.root in file for file in working.records.inputFiles())
+        seen.extend(dcn for (dcn,) in tuples_of(working.records, "dcn"))
+        return decide(working, *arguments)
+
+    with patch.object(registry_feed, "replay_working", replay):
+        latest = registry_feed.load_increment(store, sent, much_rented.master(), WRITING)
+    assert seen == [*numbers, "a"]
+    assert latest["records"].where("status = 'EXPIRED'").count() == len(numbers)
