@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetdeed.operators.joins import having_key, lacking_key
 from fleetdeed.schemas import TABLE_SCHEMAS
-from fleetdeed.sources.scratch import temporary_tables
+from fleetdeed.sources.scratch import materialize, temporary_tables
 from fleetdeed.sources.snapshots import Snapshot, SnapshotStore
 
 
@@ -60,5 +60,7 @@ def new_arrivals(batch: DataFrame, id_column: str, snapshot: Snapshot, log: str)
     if mark is None or lowest > mark:
         return Arrivals(batch, highest)
     logged = snapshot[log].select(id_column).where(F.col(id_column) >= lowest)
-    repeated = having_key(logged, batch.where(F.col(id_column) <= mark), [id_column])
+    older = batch.where(F.col(id_column) <= mark)
+    # Written down, the ids are found once for all readers, and if few they take no shuffle.
+    repeated = materialize(having_key(logged, older, [id_column]))
     return Arrivals(lacking_key(batch, repeated, [id_column]), max(mark, highest))

@@ -134,12 +134,12 @@ def load_increment(
     """
     settings.require_writes()
     parent = store.latest()
-    raw_commands, high_water = new_arrivals(raw_commands, "seq", parent, "outcomes")
-    mark = parent.progress.get("high_water")
-    if "outcomes" in parent and high_water == mark and raw_commands.isEmpty():
-        return parent
-
     with temporary_tables(store.spark):
+        raw_commands, high_water = new_arrivals(raw_commands, "seq", parent, "outcomes")
+        mark = parent.progress.get("high_water")
+        if "outcomes" in parent and high_water == mark and raw_commands.isEmpty():
+            return parent
+
         commands = normalize(raw_commands, settings)
         checked = validate(commands, master.near(commands), check_callers)
         checked, profile = profiled(refuse_overtaken(checked, raw_commands, parent))

@@ -8,8 +8,9 @@ from fleetdeed import Tables
 from fleetdeed.settings import WRITING
 from fleetdeed.sources.lookup_table import LookupTable, built
 from fleetdeed.sources.registry_store import stored_registry
-from fleetdeed.sources.snapshots import SnapshotStore
+from fleetdeed.sources.snapshots import Append, SnapshotStore
 from fleetdeed.streaming import registry_feed
+from fleetdeed.streaming.feeds import new_arrivals
 from tests.small_network import MACHINE, expire, feed, network_folder, record, upsert
 from tests.support import assert_same_rows, rows_of, table, tuples_of
 from tests.work import rows_stored
@@ -59,3 +60,10 @@ def test_the_replay_gets_claims_and_addressed_records_without_another_scan(
         latest = registry_feed.load_increment(store, sent, much_rented.master(), WRITING)
     assert seen == [*numbers, "a"]
     assert latest["records"].where("status = 'EXPIRED'").count() == len(numbers)
+
+
+def test_readers_of_a_batch_with_repeats_do_not_search_the_log_again(spark, store):
+    loaded = store.commit(store.latest(), {"log": Append(spark.range(100))}, high_water=99)
+    fresh, high_water = new_arrivals(spark.range(90, 103), "id", loaded, "log")
+    assert (tuples_of(fresh, "id"), high_water) == ([(100,), (101,), (102,)], 102)
+    assert not any(store.root in file for file in fresh.inputFiles())
