@@ -108,9 +108,9 @@ def commit_patch(
     A run's `tally` isn't carried over to the next snapshot.
     """
     derived: dict[str, Change | None] = {"tally": None}
-    changed = patch.changed
+    has_readers = LookupTable.is_in(parent) or "inbox" in parent
+    changed = materialized(patch.changed) if has_readers else patch.changed
     if LookupTable.is_in(parent):
-        changed = materialized(changed)
         derived |= lookup_table.refreshed(parent, replace(patch, changed=changed), master)
     if "inbox" in parent:
         claims = replace_rows(patch.before.records, changed.records, RECORD_KEY)

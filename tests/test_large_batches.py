@@ -13,7 +13,7 @@ from fleetdeed.streaming import registry_feed
 from fleetdeed.streaming.feeds import new_arrivals
 from tests.small_network import MACHINE, expire, feed, network_folder, record, upsert
 from tests.support import assert_same_rows, rows_of, table, tuples_of
-from tests.work import rows_stored
+from tests.work import plan_of, rows_stored
 
 
 @pytest.fixture
@@ -67,3 +67,18 @@ def test_readers_of_a_batch_with_repeats_do_not_search_the_log_again(spark, stor
     fresh, high_water = new_arrivals(spark.range(90, 103), "id", loaded, "log")
     assert (tuples_of(fresh, "id"), high_water) == ([(100,), (101,), (102,)], 102)
     assert not any(store.root in file for file in fresh.inputFiles())
+
+
+def test_the_inbox_takes_the_merged_rows_and_keeps_an_unchanged_owner(spark, store, much_rented):
+    registry_feed.seed(store, much_rented.registry(), with_inbox=True)
+    sent = table(spark, "commands", feed(upsert("c")))
+    transfers = registry_feed.transfers
+
+    def inbox(requests, records, derive=transfers.inbox):
+        assert "max_by" not in plan_of(records)
+        return derive(requests, records)
+
+    with patch.object(transfers, "inbox", inbox):
+        latest = registry_feed.load_increment(store, sent, much_rented.master(), WRITING)
+    sides = tuples_of(latest["inbox"], "side", "dealer_code")
+    assert sides == [("RECEIVED", "NORTH"), ("SENT", "SOUTH")]
