@@ -96,7 +96,8 @@ def validate(commands: DataFrame, master: MasterData, check_callers: bool = True
     )
     usable_accounts = master.accounts.where("is_active").select(*ACCOUNT_KEY, "ccid")
     account_fault = F.when(upsert & F.isnull("ccid"), ACCOUNT_UNUSABLE)
-    return judged.join(usable_accounts, ACCOUNT_KEY, "left").select(
+    # The number leads, because a sort is fastest when its first column tells most rows apart.
+    return judged.join(usable_accounts, ["dcn", "dealer_code"], "left").select(
         *commands.columns,
         "ccid",
         *_verdict(F.col("skip_reason"), F.coalesce("fault", account_fault)),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetdeed.sources.bucketed import Keys
-from fleetdeed.sources.scratch import materialize, stored_bytes
+from fleetdeed.sources.scratch import input_bytes, materialize, stored_bytes
 
 # Rows count as few if for each of them the machines take this many bytes, as about a hundred do.
 ASSET_BYTES_PER_ROW = 1200
@@ -24,10 +24,11 @@ class MasterData:
         """Enough of the master data to check or describe some rows that have a clean `dcn`.
 
         Both join the accounts from the outside, which shuffles them all for even one row, unless
-        they are so few that Spark broadcasts them.
+        they are so few that Spark broadcasts them. For rows that outweigh the accounts, that costs
+        less than another pass over the rows.
         """
         broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-        if stored_bytes(self.accounts) <= broadcast_limit:
+        if stored_bytes(self.accounts) <= max(broadcast_limit, input_bytes(rows)):
             return self
         # Written down, the numbers have a true size even if the rows come out of a join.
         numbers = materialize(rows.select("dcn").distinct())

@@ -8,6 +8,7 @@ from fleetdeed import Tables
 from fleetdeed.settings import WRITING
 from fleetdeed.sources.lookup_table import LookupTable, built
 from fleetdeed.sources.registry_store import stored_registry
+from fleetdeed.sources.scratch import materialize
 from fleetdeed.sources.snapshots import Append, SnapshotStore
 from fleetdeed.streaming import registry_feed
 from fleetdeed.streaming.feeds import new_arrivals
@@ -82,3 +83,9 @@ def test_the_inbox_takes_the_merged_rows_and_keeps_an_unchanged_owner(spark, sto
         latest = registry_feed.load_increment(store, sent, much_rented.master(), WRITING)
     sides = tuples_of(latest["inbox"], "side", "dealer_code")
     assert sides == [("RECEIVED", "NORTH"), ("SENT", "SOUTH")]
+
+
+def test_rows_that_outweigh_the_accounts_take_no_pass_to_narrow_them(spark, much_rented, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    master = much_rented.master()
+    assert master.near(materialize(spark.range(20_000).selectExpr("string(id) AS dcn"))) is master
