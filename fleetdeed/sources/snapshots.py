@@ -141,12 +141,23 @@ class Snapshot:
         def together(parts: Sequence[_Part]) -> DataFrame:
             return reduce(DataFrame.union, map(read_part, range(len(parts), 0, -1), parts))
 
+        def newest(rows: DataFrame) -> DataFrame:
+            versions = Window.partitionBy(*dict.fromkeys([layout.by, *key]))
+            return rows.withColumn("_last", F.min("_age").over(versions)).where("_age = _last")
+
         rows = patches = together(layout.recent or layout.base)
-        if len(layout.recent) > 1:
-            age = F.rank().over(Window.partitionBy(key).orderBy("_age"))
-            rows = patches.withColumn("_age", age).where("_age = 1")
-        if layout.recent and layout.base:
-            rows = rows.unionByName(together(layout.base).join(patches.select(key), key, "anti"))
+        if self._merges_in_buckets(layout, keys):
+            (base,) = layout.base
+            # Spark sees that both sides share their buckets only if no table name qualifies `by`.
+            dealt = patches.toDF(*patches.columns).repartition(base.buckets, layout.by)
+            rows = newest(dealt.union(read_part(len(layout.recent) + 1, base))).drop("_last")
+        else:
+            if len(layout.recent) > 1:
+                age = F.rank().over(Window.partitionBy(key).orderBy("_age"))
+                rows = patches.withColumn("_age", age).where("_age = 1")
+            if layout.recent and layout.base:
+                kept = together(layout.base).join(patches.select(key), key, "anti")
+                rows = rows.unionByName(kept)
         rows = rows.drop("_age")
         return rows if markers else rows.where(F.isnull(_CLEARED)).drop(_CLEARED)
 
@@ -156,6 +167,19 @@ class Snapshot:
         schema.add(_CLEARED, "boolean")
         return BucketedTable(self.spark, path, schema, layout.by, part.buckets)
 
+    def _merges_in_buckets(self, layout: _Layout, keys: Keys | None) -> bool:
+        """Whether to send the patches to the buckets of the base, which then isn't shuffled.
+
+        That pays once they outgrow a broadcast, as long as every bucket still suits one task.
+        """
+        if len(layout.base) != 1 or layout.by not in layout.key or (keys and keys.listed):
+            return False
+        if any(part.is_lopsided for part in (*layout.base, *layout.recent)):
+            return False
+        patched = sum(part.slice_bytes * len(part.slices) for part in layout.recent)
+        broadcast_limit = max(self.spark._jconf.autoBroadcastJoinThreshold(), 0)
+        return broadcast_limit < patched <= layout.base[0].buckets * bucketed.BUCKET_BYTES
+
 
 class SnapshotStore:
     """A folder of numbered snapshots.

@@ -9,12 +9,12 @@ from fleetdeed.settings import WRITING
 from fleetdeed.sources.lookup_table import LookupTable, built
 from fleetdeed.sources.registry_store import stored_registry
 from fleetdeed.sources.scratch import materialize
-from fleetdeed.sources.snapshots import Append, SnapshotStore
+from fleetdeed.sources.snapshots import Append, Replace, SnapshotStore, Upsert
 from fleetdeed.streaming import registry_feed
 from fleetdeed.streaming.feeds import new_arrivals
 from tests.small_network import MACHINE, expire, feed, network_folder, record, upsert
 from tests.support import assert_same_rows, rows_of, table, tuples_of
-from tests.work import plan_of, rows_stored
+from tests.work import Work, plan_of, rows_stored
 
 
 @pytest.fixture
@@ -89,3 +89,21 @@ def test_rows_that_outweigh_the_accounts_take_no_pass_to_narrow_them(spark, much
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     master = much_rented.master()
     assert master.near(materialize(spark.range(20_000).selectExpr("string(id) AS dcn"))) is master
+
+
+def test_large_patches_go_to_the_buckets_and_the_base_stays(spark, store, configure):
+    def rows(start: int, stop: int, load: int):
+        return spark.range(start, stop).selectExpr("id", "id DIV 3 AS serial", f"{load} AS load")
+
+    key = ["id", "serial"]
+    latest = store.commit(store.latest(), {"rows": Replace(rows(0, 3000, 0), key, "serial")})
+    latest = store.commit(latest, {"rows": Upsert(rows(0, 100, 1), key, "serial")})
+    last = Upsert(rows(50, 70, 2), key, "serial", cleared=rows(60, 110, 2))
+    latest = store.commit(latest, {"rows": last})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    kept = [(n, 1 + (n >= 50)) for n in range(70)] + [(n, 0) for n in range(110, 3000)]
+    assert tuples_of(latest["rows"], "id", "load") == kept
+    assert Work(latest["rows"]).rows_shuffled() == 100 + 20 + 50
+    near = latest.near("rows", rows(0, 1500, 0))
+    assert tuples_of(near, "id", "load") == [row for row in kept if row[0] < 1500]
