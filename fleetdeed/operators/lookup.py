@@ -69,11 +69,12 @@ def stored_matches(keys: DataFrame, table: LookupTable) -> DataFrame:
     """The lookup table's rows that some key matches, once for each kind of key; materialised."""
 
     def of_kind(kind: str) -> DataFrame:
-        found = table.under(kind, keys.where(F.col("key_kind") == kind))
-        return _probed(found, [kind])
+        own = keys.where(F.col("key_kind") == kind)
+        found = _probed(table.under(kind, own), [kind])
+        # A serial matches at every dealer, so only customer numbers need a second look.
+        return having_key(found, _asked(own), _PROBE) if kind == "dcn" else found
 
-    found = reduce(DataFrame.union, map(of_kind, KEY_KINDS))
-    return materialize(having_key(found, _asked(keys), _PROBE))
+    return materialize(reduce(DataFrame.unionByName, map(of_kind, KEY_KINDS)))
 
 
 def look_up_during(

@@ -40,7 +40,7 @@ _FILE_OPTIONS = {
     "parquet.bloom.filter.enabled#{by}": True,
     "parquet.bloom.filter.candidates.number#{by}": 11,
 }
-# A table is lopsided if one bucket is so many times as large as it should be.
+# A bucket is heavy, and its table lopsided, if it is so many times as large as it should be.
 _LOPSIDED = 4
 _registering = Lock()
 
@@ -108,8 +108,8 @@ class BucketedTable:
     by: str
     buckets: int
 
-    def write(self, rows: DataFrame, order: Sequence[str]) -> tuple[int, bool]:
-        """Create the table, sorted by `by` and `order`. Tells its bytes, and if it is lopsided.
+    def write(self, rows: DataFrame, order: Sequence[str]) -> tuple[int, list[int]]:
+        """Create the table, sorted by `by` and `order`. Tells its bytes and its heavy buckets.
 
         Rebalancing spreads a dominant key over many tasks, each of which writes a file of its own.
         """
@@ -121,9 +121,11 @@ class BucketedTable:
         folder = Folder(self.spark, self.path)
         writer.saveAsTable(self._name(), "parquet", path=folder.full_path())
 
-        sizes = [folder.size(name) for name in folder.names() if name.startswith(BUCKET)]
-        fair_share = max(sum(sizes) / self.buckets, BUCKET_BYTES)
-        return sum(sizes), max(sizes, default=0) > _LOPSIDED * fair_share
+        names = (name for name in folder.names() if name.startswith(BUCKET))
+        sizes = {int(name.partition("=")[2]): folder.size(name) for name in names}
+        total = sum(sizes.values())
+        limit = _LOPSIDED * max(total / self.buckets, BUCKET_BYTES)
+        return total, sorted(bucket for bucket, size in sizes.items() if size > limit)
 
     def rows(self) -> DataFrame:
         """All rows with their `BUCKET`.
@@ -137,11 +139,11 @@ class BucketedTable:
         rows = self.spark.table(self._name())
         return rows.where(F.col(BUCKET) == bucket_of(self.by, self.buckets))
 
-    def having(self, keys: Keys, is_lopsided: bool = False) -> DataFrame:
+    def having(self, keys: Keys, heavy: Sequence[int] = ()) -> DataFrame:
         """The rows of some keys.
 
-        Spark can't split a bucket in a join. So a lopsided table forgoes the last of the three
-        savings, and leaves it to adaptive execution to broadcast the keys or to split the hot one.
+        Spark can't split a bucket in a join. So the `heavy` buckets forgo the last of the three
+        savings, and leave it to adaptive execution to broadcast the keys or to split the hot one.
         """
         rows, known = self.rows(), keys.known_buckets(self.buckets)
         if keys.listed is not None:
@@ -151,9 +153,13 @@ class BucketedTable:
             bucket = bucket_of(self.by, self.buckets).alias(BUCKET)
             wanted = keys.values.select(bucket).distinct().where(F.col(BUCKET) < self.buckets)
             rows = rows.join(F.broadcast(wanted), BUCKET, "left_semi")
-        if is_lopsided:
-            return skew_join(rows, keys.values, [self.by], "left_semi")
-        return rows.join(keys.dealt(self.buckets), self.by, "left_semi")
+        if not heavy:
+            return rows.join(keys.dealt(self.buckets), self.by, "left_semi")
+        is_heavy = F.col(BUCKET).isin(*heavy)
+        hot_keys = keys.values.where(bucket_of(self.by, self.buckets).isin(*heavy))
+        split = skew_join(rows.where(is_heavy), hot_keys, [self.by], "left_semi")
+        others = rows.where(~is_heavy).join(keys.dealt(self.buckets), self.by, "left_semi")
+        return others.unionByName(split)
 
     def _name(self) -> str:
         return _catalog_name(self.spark, self.path)

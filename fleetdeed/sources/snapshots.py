@@ -82,6 +82,11 @@ class _Part(NamedTuple):
     buckets: int = 0
     slice_bytes: int = 0
     is_lopsided: bool = False
+    heavy: Sequence[int] = ()
+
+    def heavy_buckets(self) -> Sequence[int]:
+        """The buckets too large for one task. If a lopsided part names none, any may be."""
+        return self.heavy or range(self.buckets if self.is_lopsided else 0)
 
 
 @dataclass(frozen=True)
@@ -134,7 +139,7 @@ class Snapshot:
 
         def read_part(age: int, part: _Part) -> DataFrame:
             table = self.table(layout, part)
-            rows = table.having(keys, part.is_lopsided) if keys else table.rows()
+            rows = table.having(keys, part.heavy_buckets()) if keys else table.rows()
             counts = (F.col(BUCKET) % len(_SLICES)).isin(*part.slices)
             return rows.where(counts).select(*table.schema.names, F.lit(age).alias("_age"))
 
@@ -246,8 +251,9 @@ class SnapshotStore:
         fewest = 1 if layout.base and slices == _SLICES else len(_SLICES)
         part = part._replace(buckets=max(bucketed.bucket_count(size or input_bytes(rows)), fewest))
         stored = self.at(0).table(layout, part)
-        written, is_lopsided = stored.write(rows.to(stored.schema.toNullable()), layout.key)
-        return part._replace(slice_bytes=written // len(slices), is_lopsided=is_lopsided)
+        written, heavy = stored.write(rows.to(stored.schema.toNullable()), layout.key)
+        slice_bytes = written // len(slices)
+        return part._replace(slice_bytes=slice_bytes, is_lopsided=bool(heavy), heavy=heavy)
 
     def _changed(self, parent: Snapshot, table: str, change: Change) -> _Layout:
         rows, layout = change.rows, parent.layouts.get(table)

@@ -6,6 +6,7 @@ import pytest
 
 from fleetdeed import Tables
 from fleetdeed.settings import WRITING
+from fleetdeed.sources import bucketed
 from fleetdeed.sources.lookup_table import LookupTable, built
 from fleetdeed.sources.registry_store import stored_registry
 from fleetdeed.sources.scratch import materialize
@@ -107,3 +108,15 @@ def test_large_patches_go_to_the_buckets_and_the_base_stays(spark, store, config
     assert Work(latest["rows"]).rows_shuffled() == 100 + 20 + 50
     near = latest.near("rows", rows(0, 1500, 0))
     assert tuples_of(near, "id", "load") == [row for row in kept if row[0] < 1500]
+
+
+def test_of_a_lopsided_table_only_the_heavy_bucket_is_shuffled(
+    spark, store, configure, monkeypatch
+):
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 16 << 10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) dcn", "md5(string(id)) note")
+    stored = store.commit(store.latest(), {"rows": Replace(rows, ["id"], "dcn", size=500_000)})
+
+    work = Work(stored.near("rows", rows.where("id < 900")))
+    assert work.rows_out == 10_600 and work.rows_shuffled() < 15_000
