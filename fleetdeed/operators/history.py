@@ -1,21 +1,25 @@
 """The registry as it stood at moments during a run, without storing it once for each of them.
 
 Whoever asks, and every command, has a *moment*, such as the number of its file. A question sees the
-commands of all earlier moments and no others. Questions and changes are sorted into one timeline,
-which is cut into even blocks, so a much-asked and much-changed machine burdens no task.
+commands of all earlier moments and no others. Changes, and the questions about what they changed,
+are sorted into one timeline, which is cut into even blocks, so a much-asked and much-changed
+machine burdens no task.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeed.operators.joins import having_key
+from fleetdeed.operators.joins import having_key, skew_join
 from fleetdeed.operators.merge.effects import asset_edits, record_changes, with_factory_values
 from fleetdeed.operators.ordering import running
 from fleetdeed.operators.records import describe, details_of, live_records
 from fleetdeed.registry import MasterData
 from fleetdeed.schemas import ASSET_KEY, METADATA_FIELDS, NAME_FIELDS, RECORD_KEY, RECORD_STATE
+from fleetdeed.sources.results import side_by_side
+from fleetdeed.sources.scratch import input_bytes, materialize
 
 
 def ever_stored(records: DataFrame, effects: DataFrame) -> DataFrame:
@@ -31,33 +35,42 @@ def live_records_then(
 
     The rows must be materialised. The effects have a column `moment` too, which rises with seq.
     """
-    assets, master = details_of(asked, assets, master)
-    fields = RECORD_STATE + NAME_FIELDS
-    records = as_of(asked, record_changes(effects, moment), RECORD_KEY, fields, moment)
-    edits = asset_edits(effects).join(assets.select(*ASSET_KEY, "factory"), ASSET_KEY, "left")
-    described = describe(live_records(records), assets, master)
-    return as_of(described, with_factory_values(edits), ASSET_KEY, METADATA_FIELDS, moment)
+    factories = having_key(assets, effects, ASSET_KEY).select(*ASSET_KEY, "factory")
+    edits = with_factory_values(asset_edits(effects).join(factories, ASSET_KEY, "left"))
+    writes = record_changes(effects, moment)
+    timelines = (
+        partial(changed_by_then, asked, writes, RECORD_KEY, RECORD_STATE + NAME_FIELDS, moment),
+        partial(changed_by_then, asked, edits, ASSET_KEY, METADATA_FIELDS, moment),
+    )
+    of_records, of_assets = side_by_side(asked.sparkSession, timelines)
+    if input_bytes(asked) < input_bytes(assets):
+        assets, master = details_of(asked, assets, master)
+    records = live_records(_overlaid(asked, of_records, [*RECORD_KEY, moment]))
+    return _overlaid(describe(records, assets, master), of_assets, [*ASSET_KEY, moment])
 
 
-def as_of(
+def changed_by_then(
     rows: DataFrame, changes: DataFrame, key: Sequence[str], fields: Sequence[str], moment: str
 ) -> DataFrame:
-    """Patch each row's fields with its key's changes of earlier moments, in the order of `seq`.
+    """For the rows' keys that ever change, a `patch` at each of their moments; materialised.
 
-    A change leaves alone the fields in which it is null.
+    It has each field's last value among the changes of earlier moments, in the order of `seq`. A
+    change leaves alone the fields in which it is null.
     """
-    patches = having_key(changes, rows, key).select(*key, moment, "seq", *fields)
-    timeline = rows.unionByName(patches, allowMissingColumns=True)
+    questions = having_key(rows.select(*key, moment), changes, key).distinct()
+    patches = changes.select(*key, moment, "seq", *fields)
+    timeline = questions.unionByName(patches, allowMissingColumns=True)
     seq = F.col("seq")
     latest = {
         f"_{name}": (F.max, F.when(seq.isNotNull() & F.isnotnull(name), F.struct(seq, name)))
         for name in fields
     }
-    # The hash only lets blocks be cut between the questions of one moment.
-    order = [moment, seq.asc_nulls_first(), F.hash(*rows.columns)]
-    return (
-        running(timeline, key, order, **latest)
-        .where(seq.isNull())
-        .withColumns({name: F.coalesce(F.col(f"_{name}")[name], name) for name in fields})
-        .select(*rows.columns)
-    )
+    patch = F.struct(*(F.col(f"_{name}")[name].alias(name) for name in fields)).alias("patch")
+    answers = running(timeline, key, [moment, seq.asc_nulls_first()], **latest).where(seq.isNull())
+    return materialize(answers.select(*key, moment, patch))
+
+
+def _overlaid(rows: DataFrame, patches: DataFrame, on: Sequence[str]) -> DataFrame:
+    fields = patches.schema["patch"].dataType.names
+    values = {name: F.coalesce(F.col("patch")[name], name) for name in fields}
+    return skew_join(rows, patches, on, "left").withColumns(values).select(*rows.columns)

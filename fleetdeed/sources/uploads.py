@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from fleetdeed.operators.ordering import number_rows
 from fleetdeed.sources import workbooks
 from fleetdeed.sources.files import Folder
-from fleetdeed.sources.scratch import materialize
+from fleetdeed.sources.scratch import input_bytes, materialize
 from fleetdeed.sources.workbooks import SheetRow
 
 # The purposes that a sender can state for a file.
@@ -35,6 +35,8 @@ _ROWS = """file_id bigint, damage string, sheet_no int, sheet_name string, is_ac
     row_no int, cells array<string>, error_columns array<int>"""
 _ROWS_PER_BATCH, _CHARACTERS_PER_BATCH = 10_000, 1 << 24
 _DAMAGE_CHARACTERS = 500
+# Workbooks are compressed and slow to parse, so a task gets few bytes of them.
+_BYTES_PER_TASK = 4 << 20
 _UPLOAD_NAMES = "*.{[cC][sS][vV],[xX][lL][sS][xXmM]}"
 
 
@@ -94,7 +96,9 @@ def read_uploads(files: DataFrame) -> Uploads:
         for batch in _batched(rows):
             yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
 
-    rows = materialize(files.select("file_id", "content").mapInArrow(unpack, schema))
+    contents, context = files.select("file_id", "content"), files.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, input_bytes(contents) // _BYTES_PER_TASK)
+    rows = materialize(contents.repartition(tasks, "file_id").mapInArrow(unpack, schema))
     unreadable = rows.where(F.isnotnull("damage")).select("file_id", "damage")
     sound = rows.drop("damage").join(unreadable, "file_id", "left_anti")
     if "purpose" not in files.columns:
@@ -123,7 +127,7 @@ def write_files(rows: DataFrame, folder: str) -> None:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-        partition = (row for batch in batches for row in batch.to_pylist())
+        partition = chain.from_iterable(map(_lines, batches))
         for name, file_rows in groupby(partition, itemgetter("file")):
             path, draft = f"{root}/{name}", f"{root}/_draft-{uuid4().hex}"
             storage.create_dir(path.rpartition("/")[0])
@@ -136,6 +140,13 @@ def write_files(rows: DataFrame, folder: str) -> None:
     ordered.mapInArrow(write_partition, "file string").write.parquet(f"{folder}/_files")
 
 
+def _lines(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows to write. NumPy converts their cells many times faster than `to_pylist` does."""
+    columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("file", "row_no", "cells"))
+    for file, row_no, cells in zip(*columns):
+        yield {"file": file, "row_no": row_no, "cells": None if cells is None else cells.tolist()}
+
+
 def _rows(file_id: int, content: bytes | None) -> Iterator[tuple[tuple, int]]:
     """A file's rows with their sizes. If it turns out to be broken, a last row tells the damage.
 
