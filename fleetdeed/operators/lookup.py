@@ -67,14 +67,12 @@ def look_up_stored(keys: DataFrame, table: LookupTable) -> DataFrame:
 
 def stored_matches(keys: DataFrame, table: LookupTable) -> DataFrame:
     """The lookup table's rows that some key matches, once for each kind of key; materialised."""
+    return materialize(_stored_matches(keys, table))
 
-    def of_kind(kind: str) -> DataFrame:
-        own = keys.where(F.col("key_kind") == kind)
-        found = _probed(table.under(kind, own), [kind])
-        # A serial matches at every dealer, so only customer numbers need a second look.
-        return having_key(found, _asked(own), _PROBE) if kind == "dcn" else found
 
-    return materialize(reduce(DataFrame.unionByName, map(of_kind, KEY_KINDS)))
+def matched_serials(keys: DataFrame, table: LookupTable) -> DataFrame:
+    """The `serial_number` of each of the `stored_matches`, whose details aren't read."""
+    return _stored_matches(keys, table).select("serial_number")
 
 
 def look_up_during(
@@ -118,6 +116,16 @@ def sheet_tally(keys: DataFrame, sheet: DataFrame) -> DataFrame:
     return _tally(keys, sheet.withColumn("matches", (F.col("note") == "").cast("int")))
 
 
+def _stored_matches(keys: DataFrame, table: LookupTable) -> DataFrame:
+    def of_kind(kind: str) -> DataFrame:
+        own = keys.where(F.col("key_kind") == kind)
+        found = _probed(table.under(kind, own), [kind])
+        # A serial matches at every dealer, so only customer numbers need a second look.
+        return having_key(found, _asked(own), _PROBE) if kind == "dcn" else found
+
+    return reduce(DataFrame.unionByName, map(of_kind, KEY_KINDS))
+
+
 def _tally(keys: DataFrame, matched: DataFrame) -> DataFrame:
     both = keys.select(*LIST_KEY, "query_key").unionByName(
         matched.select(*LIST_KEY, "matches"), allowMissingColumns=True

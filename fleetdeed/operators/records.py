@@ -24,14 +24,15 @@ def describe(rows: DataFrame, assets: DataFrame, master: MasterData) -> DataFram
     that someone asked for pay for the joins.
     """
     machines = assets.select(*ASSET_KEY, *METADATA_FIELDS)
-    return with_names(rows.join(machines, ASSET_KEY, "left"), master)
+    # The serial leads, because a sort is fastest when its first column tells most rows apart.
+    return with_names(rows.join(machines, ["serial_number", "make_code"], "left"), master)
 
 
 def with_names(rows: DataFrame, master: MasterData) -> DataFrame:
     """Add the names of each record's account, customer, make and dealer."""
     accounts = master.accounts.select(*ACCOUNT_KEY, "dcn_name", "ccid_name")
     return (
-        rows.join(accounts, ACCOUNT_KEY, "left")
+        rows.join(accounts, ["dcn", "dealer_code"], "left")
         .join(master.makes.select("make_code", "make_name"), "make_code", "left")
         .join(master.dealers.select("dealer_code", "dealer_name"), "dealer_code", "left")
     )

@@ -19,6 +19,7 @@ from fleetdeed.plans.sheets import SheetRun, decide_sheets
 from fleetdeed.plans.uploads import sorted_uploads, store_annotated, store_lookups
 from fleetdeed.registry import MasterData, Registry
 from fleetdeed.settings import READ_ONLY, WRITING, Settings
+from fleetdeed.sources.bucketed import Keys
 from fleetdeed.sources.lookup_table import LookupTable
 from fleetdeed.sources.registry_store import BY_MACHINE, registry_store, stored_registry
 from fleetdeed.sources.results import ResultFolder, side_by_side
@@ -140,8 +141,9 @@ def _looked_up(keys: DataFrame, run: SheetRun, given: Registry, master: MasterDa
     """The lists' result rows. A lookup table tells which machines can be among them."""
     near = None
     if LookupTable.is_in(run.parent):
-        found = lookup.stored_matches(keys, LookupTable(run.parent))
-        near = found.select(BY_MACHINE).union(run.effects.select(BY_MACHINE))
+        found = lookup.matched_serials(keys, LookupTable(run.parent))
+        serials = materialize(found.union(run.effects.select(BY_MACHINE)).distinct())
+        near = Keys(serials, BY_MACHINE, are_distinct=True)
     before = stored_registry(run.parent, near) if run.parent.version else given
     changes = run.effects.withColumnRenamed("sheet_id", "list_id")
     return lookup.look_up_during(keys, before, changes, master)

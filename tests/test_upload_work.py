@@ -2,9 +2,13 @@
 
 from unittest.mock import patch
 
-from fleetdeed.operators import history
+from fleetdeed import Tables
+from fleetdeed.operators import history, lookup
+from fleetdeed.sources.lookup_table import LookupTable, lookup_store
 from fleetdeed.sources.uploads import read_uploads
+from tests.small_network import network_folder, record
 from tests.support import tuples_of
+from tests.work import Work
 
 
 def test_files_that_are_stored_together_are_parsed_by_several_tasks(spark):
@@ -25,3 +29,16 @@ def test_only_questions_about_changed_keys_enter_the_timeline(spark):
     assert running.call_args.args[0].count() == 7
     names = tuples_of(patches.select("key", "moment", "patch.name"), "key", "moment", "name")
     assert names == [(7, 0, None), (7, 1, "first"), (7, 2, "second")]
+
+
+def test_the_machines_of_a_list_are_found_without_reading_their_details(spark, tmp_path):
+    records = [record(dcn, serial_number=f"S{dcn}") for dcn in "abcd"]
+    tables = Tables(spark, network_folder(tmp_path, ownership_records=records))
+    keys = spark.createDataFrame(
+        [("serial", "WEST", "sA"), ("dcn", "NORTH", "B"), ("dcn", "NORTH", "c")],
+        "key_kind string, party_number string, query_key string",
+    )
+    serials = lookup.matched_serials(keys, LookupTable(lookup_store(tables).latest()))
+    assert tuples_of(serials, "serial_number") == [("Sa",), ("Sb",)]
+    read = {name for scan in Work(serials).scans for name in scan.requiredSchema().fieldNames()}
+    assert read == {"serial_key", "dcn_key", "serial_number", "dealer_code", "dcn", "is_cleared"}
