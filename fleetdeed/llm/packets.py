@@ -5,14 +5,17 @@ the size of the text. So a task groups its rows by the shard that they go to, an
 group column by column. Spark then shuffles one row per packet, at a few bytes per token.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ PACKETS = "shard long, rows long, packet binary"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FEW_VALUES = 256
+# Bytes of ids gain from entropy coding but hardly repeat, so the search for repeats is kept short.
+_COMPRESSION = {"window_log": 17, "hash_log": 6, "min_match": 7}
 # To keep cores busy, a small corpus gets so many shards, as long as each has so many rows.
 _FEW_SHARDS, _FEW_ROWS = 48, 25_000
 
@@ -151,7 +156,9 @@ class Route:
         ends = np.cumsum(sizes)
         columns = [table[name].to_numpy().take(order) for name in self.columns]
         groups = map(slice, ends - sizes, ends)
-        packets = pa.array([pack([each[rows] for each in columns]) for rows in groups], "binary")
+        compressor = _new_compressor()
+        packed = [pack([each[rows] for each in columns], compressor) for rows in groups]
+        packets = pa.array(packed, "binary")
         return pa.record_batch({"shard": used.astype(np.int64), "rows": sizes, "packet": packets})
 
     def _destinations(self, table: Table, shards_per_packet: int) -> np.ndarray:
@@ -213,14 +220,52 @@ def left_join(
 
 
 def totals(table: pa.Table, key: Sequence[str]) -> pa.Table:
-    """A table's distinct keys, and for each the sums of the other columns."""
+    """A table's distinct keys, and for each the sums of the other columns.
+
+    Keys of several columns are mostly distinct, and outgrow a core's cache in a hash table. So they
+    are sorted by their hashes, and only those that share one with another key go into a table.
+    """
+    if len(key) == 1 or not len(table):
+        return _grouped_totals(table, key)
+    # With each row's place in the low bits, a plain sort does the work of the far slower `argsort`.
+    low_bits = np.uint64((1 << len(table).bit_length()) - 1)
+    hashes = _mixed(table, key)
+    hashes &= ~low_bits
+    hashes |= np.arange(len(table), dtype=np.uint64)
+    hashes.sort()
+    order = (hashes & low_bits).view(np.int64)
+
+    keys = {name: table[name].to_numpy().take(order) for name in key}
+    differs = reduce(np.logical_or, (column[1:] != column[:-1] for column in keys.values()))
+    ends = np.flatnonzero(np.append(differs, True))
+    runs = {name: column.take(ends) for name, column in keys.items()}
+    for name in table.drop_columns(key).column_names:
+        runs[name] = np.diff(table[name].to_numpy().take(order).cumsum().take(ends), prepend=0)
+
+    summed, hashes = pa.table(runs), hashes.take(ends) | low_bits
+    clashes = hashes[1:] == hashes[:-1]
+    if not clashes.any():
+        return summed
+    shared = np.append(clashes, False) | np.append(False, clashes)
+    parts = summed.filter(~shared), _grouped_totals(summed.filter(shared), key)
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _grouped_totals(table: pa.Table, key: Sequence[str]) -> pa.Table:
     values = [name for name in table.column_names if name not in key]
     summed = table.group_by(key, use_threads=False).aggregate([(name, "sum") for name in values])
     sums = (f"{name}_sum" for name in values)
     return summed.select([*key, *sums]).rename_columns([*key, *values])
 
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
+def _new_compressor() -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, **_COMPRESSION)
+    return zstandard.ZstdCompressor(compression_params=parameters)
+
+
+def pack(
+    columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor | None = None
+) -> bytes:
     """Compress integer columns of one length, which isn't 0.
 
     Bytes of equal significance are coded together. Most are the same in all rows, so a packet holds
@@ -230,7 +275,8 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     varying = np.bitwise_or.reduce(values, axis=1) ^ np.bitwise_and.reduce(values, axis=1)
     head = np.array([values.shape[1], *values[:, 0], *varying], "<i8")
     planes = _varying_planes(values, varying)
-    stream = zstandard.ZstdCompressor(1).compressobj(size=head.nbytes + sum(map(len, planes)))
+    size = head.nbytes + sum(map(len, planes))
+    stream = (compressor or _new_compressor()).compressobj(size=size)
     parts = [stream.compress(head)]
     for plane in planes:
         parts.append(stream.compress(plane.copy()))
@@ -241,6 +287,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 
 def unpack(packet: bytes, width: int) -> np.ndarray:
     """The `width` columns that were packed."""
+    _freeze_imports()
     content = zstandard.decompress(packet)
     head = np.frombuffer(content, "<i8", 1 + 2 * width)
     first_row, varying = head[1:].reshape(2, width)
@@ -252,6 +299,17 @@ def unpack(packet: bytes, width: int) -> np.ndarray:
     return values
 
 
+@cache
+def _freeze_imports() -> None:
+    """Once in each Python worker: exempt what it has loaded so far from garbage collection.
+
+    A worker collects after every task, and for a short one that is a good share of its time.
+    """
+    if TaskContext.get():
+        gc.collect()
+        gc.freeze()
+
+
 def _varying_planes(values: np.ndarray, varying: np.ndarray) -> list[np.ndarray]:
     """For each byte of each column that the mask marks, a view of that byte in all rows."""
     marked = np.flatnonzero(varying.astype("<i8").view(np.uint8)).tolist()

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from fleetdeed.llm.packets import (
     shard_copies,
     unpack,
 )
+from fleetdeed.llm.words import Words
 from fleetdeed.operators.ordering import number_rows
 from fleetdeed.sources.scratch import materialize
 
@@ -63,11 +65,10 @@ def cut_blocks(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def _tokenized(docs: pa.RecordBatch) -> pa.RecordBatch:
-    end = END.encode()
-    texts = [pa.array([*text.as_py().lower().split(), end], pa.binary()) for text in docs["text"]]
-    lengths = np.array([len(words) for words in texts])
-    coded = pa.concat_arrays(texts).dictionary_encode()
-    places = coded.indices.to_numpy()
+    found = Words.of(pc.ascii_lower(docs["text"].cast(pa.string())))
+    coded, lengths = found.values.dictionary_encode(), found.lengths + 1
+    words = pa.concat_arrays([coded.dictionary, pa.array([END])])
+    places = np.insert(coded.indices.to_numpy(), np.cumsum(found.lengths), len(words) - 1)
     counted = np.repeat(docs["training"].to_numpy(zero_copy_only=False), lengths)
     return pa.record_batch(
         {
@@ -76,8 +77,8 @@ def _tokenized(docs: pa.RecordBatch) -> pa.RecordBatch:
             "training": _one_list(docs["training"]),
             "lengths": _one_list(lengths),
             "tokens": [pack([places])],
-            "words": _one_list(coded.dictionary.cast(pa.string())),
-            "counts": _one_list(np.bincount(places[counted], minlength=len(coded.dictionary))),
+            "words": _one_list(words),
+            "counts": _one_list(np.bincount(places[counted], minlength=len(words))),
         }
     )
 

@@ -1,10 +1,13 @@
 """Packets reach their shards whole, and a task that runs again cuts the same ones."""
 
+from collections import Counter
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetdeed.llm.packets import Route, Sharding, left_join
+from fleetdeed.llm.packets import Route, Sharding, _grouped_totals, left_join, totals
 
 ROUTE = Route(["word", "place"], ["word"], 3000, Sharding(rows_per_shard=200, fan_out=3))
 # A third of the rows share one word.
@@ -43,3 +46,19 @@ def test_keys_with_the_same_hash_are_told_apart(known, found):
 
 def test_packets_are_cut_alike_in_whatever_order_they_are_fetched(spark, dealt):
     assert delivered(spark, dealt) == delivered(spark, dealt[::-1])
+
+
+def test_totals_are_exact_and_only_keys_that_share_a_hash_need_a_table():
+    # Made for the test: these two keys have the same hash.
+    twins = [(1, 0), (0, 0x9E3779B97F4A7C15 - 2**64)]
+    keys = [(n % 50 + 2, n % 7) for n in range(2000)] + twins * 3
+    wanted = Counter()
+    for value, key in enumerate(keys, -1000):
+        wanted[key] += value
+    rows = pa.table([*map(list, zip(*keys)), np.arange(len(keys)) - 1000], ["a", "b", "value"])
+
+    with patch("fleetdeed.llm.packets._grouped_totals", wraps=_grouped_totals) as grouped:
+        summed = totals(rows, ["a", "b"])
+    assert len(grouped.call_args.args[0]) == 6
+    found = [((a, b), value) for a, b, value in zip(*summed.to_pydict().values())]
+    assert sorted(found) == sorted(wanted.items())
