@@ -148,18 +148,19 @@ class BucketedTable:
         rows, known = self.rows(), keys.known_buckets(self.buckets)
         if keys.listed is not None:
             return rows.where(F.col(BUCKET).isin(known) & F.col(self.by).isin(keys.listed))
+        is_heavy = F.col(BUCKET).isin(list(heavy))
+        light = rows.where(~is_heavy) if heavy else rows
         if len(known) < self.buckets:
             # Spark prunes by the other side of a join only if that has a filter, whatever it keeps.
             bucket = bucket_of(self.by, self.buckets).alias(BUCKET)
             wanted = keys.values.select(bucket).distinct().where(F.col(BUCKET) < self.buckets)
-            rows = rows.join(F.broadcast(wanted), BUCKET, "left_semi")
-        if not heavy:
-            return rows.join(keys.dealt(self.buckets), self.by, "left_semi")
-        is_heavy = F.col(BUCKET).isin(*heavy)
-        hot_keys = keys.values.where(bucket_of(self.by, self.buckets).isin(*heavy))
-        split = skew_join(rows.where(is_heavy), hot_keys, [self.by], "left_semi")
-        others = rows.where(~is_heavy).join(keys.dealt(self.buckets), self.by, "left_semi")
-        return others.unionByName(split)
+            light = light.join(F.broadcast(wanted), BUCKET, "left_semi")
+        found = light.join(keys.dealt(self.buckets), self.by, "left_semi")
+        hot_keys = keys.values.where(bucket_of(self.by, self.buckets).isin(list(heavy)))
+        if not heavy or hot_keys.isEmpty():
+            return found
+        # Behind the pruning join, a heavy bucket would be read by a single task.
+        return found.unionByName(skew_join(rows.where(is_heavy), hot_keys, [self.by], "left_semi"))
 
     def _name(self) -> str:
         return _catalog_name(self.spark, self.path)
